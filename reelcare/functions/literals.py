@@ -1,28 +1,28 @@
 """Lists of records stored as Python-literal text, such as ``[{'name': "O'Neil", 'job': None}]``.
 
 This is not JSON: it has two quote styles, its own escapes, and None, True and False, which may
-also occur inside names. Patterns check the text and pick out just the wanted keys, so the long
-credit lists never leave the JVM. A record's values are strings, numbers or those three words.
+also occur inside names. One pattern checks the text and picks out the wanted keys in a single
+pass, so the long credit lists never leave the JVM. A record's values are strings, numbers or
+those three words.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelcare.sources.schemas import quoted
+from reelcare.functions.sql import let, quoted, text_literal
 
-# Repetition is possessive throughout, so that a list of any length matches in constant stack.
+# Groups repeat possessively, so that a list of any length matches in constant stack.
 _CODE_POINT = r"x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}"
-_ESCAPE = rf"\\(?:{_CODE_POINT}|[^xuU])"
+_ESCAPE = rf"\\(?:{_CODE_POINT}|[^xuU\r])"
 _STRING = "|".join(
-    rf"{quote}[^{quote}\\\n\r]*+(?:{_ESCAPE}[^{quote}\\\n\r]*+)*+{quote}" for quote in "'\""
+    rf"{quote}[^{quote}\\\n\r]*(?:{_ESCAPE}[^{quote}\\\n\r]*)*+{quote}" for quote in "'\""
 )
 _VALUE = rf"(?:{_STRING}|None|True|False|[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?)"
-_RECORD = rf"\{{\s*+(?:{_VALUE}\s*+:\s*+{_VALUE}\s*+(?:,\s*+|(?=\}})))*+\}}"
-_LIST = rf"\A\s*+\[\s*+(?:{_RECORD}\s*+(?:,\s*+|(?=\])))*+\]\s*+\z"
 
 _PIECE = rf"(?s)\\(?:{_CODE_POINT}|[0-7]{{1,3}}|.)|[^\\]++"
 # Python's one-letter escapes and the characters they stand for.
@@ -31,7 +31,8 @@ _ESCAPE_LETTERS, _ESCAPED_CHARACTERS = "\\'\"abfnrtv", "\\'\"\a\b\f\n\r\t\v"
 
 def is_record_list(column: str) -> Column:
     """Whether a column holds one complete list of records. Null and cut-off text do not."""
-    return F.coalesce(F.col(quoted(column)).rlike(_LIST), F.lit(False))
+    whole = text_literal(rf"\A\s*\[\s*(?:{_list_item([])})*+\]\s*\z")
+    return F.expr(f"coalesce({quoted(column)} RLIKE {whole}, false)")
 
 
 def record_values(column: str, key: str) -> Column:
@@ -39,49 +40,64 @@ def record_values(column: str, key: str) -> Column:
 
     None and an absent key give a null item. True and False come back as those words.
     """
-    return F.when(is_record_list(column), F.expr(_values_sql(column, key)))
+    return F.expr(_values(column, [key]))
 
 
 def records(column: str, *keys: str) -> Column:
     """As ``record_values``, for several keys: an array of structs with one text field per key."""
-    zipped = F.arrays_zip(*(F.expr(_values_sql(column, key)) for key in keys))
-    fields = ", ".join(f"{quoted(key)}: string" for key in keys)
-    return F.when(is_record_list(column), zipped.cast(f"array<struct<{fields}>>"))
+    fields = ", ".join(
+        f"cells[i * {len(keys)} + {at}] AS {quoted(key)}" for at, key in enumerate(keys)
+    )
+    one_per_record = f"slice(cells, 1, int(size(cells) DIV {len(keys)}))"
+    grouped = f"transform({one_per_record}, (cell, i) -> struct({fields}))"
+    return F.expr(let("cells", _values(column, keys), grouped))
 
 
-def _values_sql(column: str, key: str) -> str:
-    wanted = rf"""(?:'{re.escape(key)}'|"{re.escape(key)}")\s*+:\s*+({_VALUE})"""
-    record = rf"\{{\s*+(?:(?:{wanted}|{_VALUE}\s*+:\s*+{_VALUE})[\s,]*+)*+\}}"
+def _list_item(keys: Sequence[str]) -> str:
+    """A pattern for one record and its comma, with a group for the value of each key."""
+    wanted = (rf"""(?:'{key}'|"{key}")\s*:\s*({_VALUE})""" for key in map(re.escape, keys))
+    entry = "|".join([*wanted, rf"{_VALUE}\s*:\s*{_VALUE}"])
+    return rf"\{{\s*(?:(?:{entry})\s*(?:,\s*|(?=\}})))*+\}}\s*(?:,\s*|(?=\]))"
+
+
+def _values(column: str, keys: Sequence[str]) -> str:
+    """SQL for the decoded values of the keys, record after record.
+
+    Each record is rewritten to its wanted values, each followed by a carriage return, which no
+    literal can hold. The closing bracket is kept only if the records lead right up to it.
+    """
+    place = r"\G(?:\A\s*\[\s*|(?!\A))"
+    pattern = rf"(?s){place}(?:{_list_item(keys)}|(\])\s*\z)|.+"
+    template = "\r".join(f"${group}" for group in range(1, len(keys) + 2))
+    compact = f"regexp_replace({quoted(column)}, {text_literal(pattern)}, {text_literal(template)})"
+    values = f"transform(slice(tokens, 1, size(tokens) - {len(keys) + 1}), token -> {_decode()})"
+    return let("tokens", f"split({compact}, chr(13))", f"if(element_at(tokens, -1) = ']', {values}, NULL)")
+
+
+def _decode() -> str:
     inside = "substr(token, 2, length(token) - 2)"
-    return rf"""
-        transform(regexp_extract_all({quoted(column)}, {_literal(record)}, 1), token -> CASE
-            WHEN token IN ('', 'None') THEN NULL
-            WHEN left(token, 1) NOT IN (chr(34), chr(39)) THEN token
-            WHEN NOT contains(token, chr(92)) THEN {inside}
-            ELSE {_unescape_sql(inside)}
-        END)"""
-
-
-def _unescape_sql(text: str) -> str:
-    letters, characters = _literal(_ESCAPE_LETTERS), _literal(_ESCAPED_CHARACTERS)
-    return rf"""
-        array_join(transform(regexp_extract_all({text}, {_literal(_PIECE)}, 0), piece -> CASE
-            WHEN left(piece, 1) <> chr(92) THEN piece
-            WHEN substr(piece, 2, 1) IN ('x', 'u', 'U')
-                THEN {_character_sql("substr(piece, 3)")}
-            WHEN substr(piece, 2, 1) BETWEEN '0' AND '7'
-                THEN {_character_sql("conv(substr(piece, 2), 8, 16)")}
-            WHEN substr(piece, 2) = chr(10) THEN ''
-            WHEN contains({letters}, substr(piece, 2))
-                THEN translate(substr(piece, 2), {letters}, {characters})
-            ELSE piece
-        END), '')"""
-
-
-def _character_sql(hex_digits: str) -> str:
+    return f"""CASE
+        WHEN contains(token, chr(92)) THEN {_unescape(inside)}
+        WHEN startswith(token, chr(39)) OR startswith(token, chr(34)) THEN {inside}
+        WHEN token <> '' AND token <> 'None' THEN token
+    END"""
+
+
+def _unescape(text: str) -> str:
+    letters, characters = text_literal(_ESCAPE_LETTERS), text_literal(_ESCAPED_CHARACTERS)
+    pieces = f"regexp_extract_all({text}, {text_literal(_PIECE)}, 0)"
+    return f"""array_join(transform({pieces}, piece -> CASE
+        WHEN NOT startswith(piece, chr(92)) THEN piece
+        WHEN substr(piece, 2, 1) IN ('x', 'u', 'U') THEN {_character("substr(piece, 3)")}
+        WHEN substr(piece, 2, 1) BETWEEN '0' AND '7'
+            THEN {_character("conv(substr(piece, 2), 8, 16)")}
+        WHEN substr(piece, 2) = chr(10) THEN ''
+        WHEN contains({letters}, substr(piece, 2))
+            THEN translate(substr(piece, 2), {letters}, {characters})
+        ELSE piece
+    END), '')"""
+
+
+def _character(hex_digits: str) -> str:
     """The decoder swallows a leading byte order mark, so one is put in front of the character."""
     return f"decode(unhex('0000FEFF' || lpad({hex_digits}, 8, '0')), 'UTF-32')"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

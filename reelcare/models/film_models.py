@@ -7,7 +7,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcare.functions.literals import record_values
 from reelcare.functions.names import edit_names
 from reelcare.functions.parsing import numeric_id, whole_number
 from reelcare.models.training import ModelRun, data_split, token, tokens

@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.operators.joins import skew_join
-from reelcare.operators.ordering import append_in_order
+from reelcare.operators.stacking import append_in_order
 from reelcare.workspace import Stage
 
 _RANK_STEPS_PER_STAGE = 5
@@ -67,19 +67,18 @@ def hub_distances(memberships: DataFrame, start: DataFrame) -> DataFrame:
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """``node``, ``degree`` and ``rank`` for the undirected graph with the links ``a`` to ``b``.
 
-    Iteration stops once no node's equation is off by more than ``tolerance`` of the teleport
-    term, which proves that every rank is within that share of its true value. An undirected
-    graph has a real spectrum, so Chebyshev weights apply and save about two steps in three.
+    Iteration goes on until every rank is proven to be within ``tolerance`` of its true value. An
+    undirected graph has a real spectrum, so Chebyshev weights apply and save two steps in three.
     """
     # A node's route to itself carries its own state through a step's only aggregation.
     with Stage(_neighbourhoods(links.where("a <> b")).distinct()) as routes:
         degrees = routes.rows.groupBy("node").agg(F.expr("count(*) - 1 AS degree"))
         state, stored = degrees.selectExpr("*", "1D AS rank", "1D AS previous"), None
         weights = _chebyshev_weights(damping)
-        while stored is None or (stored.measured["residual"] or 0) > tolerance * (1 - damping):
+        while stored is None or (stored.measured["error"] or 0) > tolerance / (1 + tolerance):
             for weight in islice(weights, _RANK_STEPS_PER_STAGE):
                 state = _rank_step(state, routes.rows, damping, weight)
-            earlier, stored = stored, Stage(state, residual=F.expr("max(abs(plain - previous))"))
+            earlier, stored = stored, Stage(state, error=_rank_error(damping))
             state = stored.rows
             if earlier:
                 earlier.drop()
@@ -135,3 +134,15 @@ def _rank_step(state: DataFrame, routes: DataFrame, damping: float, weight: floa
         f"previous + {weight}D * (plain - previous) AS rank",
         "rank AS previous",
     )
+
+
+def _rank_error(damping: float) -> Column:
+    """A bound on every rank's relative error, from how far the nodes' equations are off.
+
+    Errors spread like rank does. So residuals below a share of the teleport term keep errors
+    below that share of the ranks, and residuals in proportion to the degrees keep errors in that
+    proportion. The second bound is the tighter one if the graph has a very large hub.
+    """
+    residual = "abs(plain - previous)"
+    by_degree = f"try_divide(max({residual} / degree), greatest(min(previous / degree), 0))"
+    return F.expr(f"least(max({residual}), {by_degree}) / (1 - {damping}D)")

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcare.functions.rules import all_hold
+from reelcare.functions.sql import quoted
+from reelcare.operators.stacking import stack
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -22,7 +23,7 @@ def skew_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    condition: Column | None = None,
+    condition: str | None = None,
     match_nulls: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join whose hot keys adaptive execution can always split.
@@ -32,20 +33,40 @@ def skew_join(
     key, which is the usual lookup table, silently rules that out. Joining on the key's hash as
     well gives the join a shuffle of its own, and changes nothing if a side is broadcast.
 
-    The result has the left columns and then the right ones without the keys.
+    ``condition`` is a further SQL test on a pair of rows. The result has the left columns and
+    then the right ones without the keys.
     """
-    key_hash = F.xxhash64(*keys)
-    twins = {key: f"_right_{key}" for key in ("_hash", *keys)}
-    equals = "<=>" if match_nulls else "="
-    same = F.expr(
-        " AND ".join(["_hash = _right__hash", *(f"`{k}` {equals} `{twins[k]}`" for k in keys)])
+    names = [quoted(key) for key in keys]
+    twins = [f"_key{at}" for at in range(len(keys))]
+    key_hash = f"xxhash64({', '.join(names)})"
+    lookup = right.selectExpr(
+        f"{key_hash} AS _right_hash",
+        *(f"{name} AS {twin}" for name, twin in zip(names, twins)),
+        *(quoted(name) for name in right.columns if name not in keys),
     )
-    joined = left.withColumn("_hash", key_hash).join(
-        right.withColumn("_hash", key_hash).withColumnsRenamed(twins),
-        same if condition is None else same & condition,
-        how,
+    equals = "<=>" if match_nulls else "="
+    tests = ["_hash = _right_hash", *(f"{name} {equals} {twin}" for name, twin in zip(names, twins))]
+    on = F.expr(" AND ".join([*tests, f"({condition})"] if condition else tests))
+    joined = left.selectExpr("*", f"{key_hash} AS _hash").join(lookup, on, how)
+    return joined.drop("_hash", "_right_hash", *twins)
+
+
+def combine_lookups(lookups: Sequence[DataFrame], key: str) -> DataFrame:
+    """The full outer join of several tables' distinct rows, in one shuffle instead of one each.
+
+    It is meant for columns with a short list of possible values, such as bands and statuses: a
+    key's distinct rows are gathered, while its repeated rows collapse before the shuffle.
+    """
+    parts = {}
+    for at, lookup in enumerate(lookups):
+        values = ", ".join(quoted(name) for name in lookup.columns if name != key)
+        parts[f"_part{at}"] = lookup.selectExpr(key, f"struct({values}) AS _part{at}")
+    gathered = (
+        stack(list(parts.values()))
+        .groupBy(key)
+        .agg(*(F.expr(f"collect_set({part}) AS {part}") for part in parts))
     )
-    return joined.drop("_hash", *twins.values())
+    return gathered.selectExpr(key, *(f"inline_outer({part})" for part in parts))
 
 
 def anti_join_null_aware(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -86,8 +107,7 @@ def as_of_join(
         periods = periods.withColumn("_month", F.explode(F.expr(months)))
         facts = facts.withColumn("_month", F.trunc(fact_date, "month"))
         keys = [*keys, "_month"]
-    date = F.col(fact_date)
-    holds = all_hold([date >= F.col(history_date), F.isnull("_until") | (date < F.col("_until"))])
+    holds = f"{fact_date} >= {history_date} AND (_until IS NULL OR {fact_date} < _until)"
     return skew_join(facts, periods, keys, "left", condition=holds).drop("_until", "_month")
 
 

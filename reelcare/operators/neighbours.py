@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcare.operators.joins import skew_join
-from reelcare.operators.ordering import stack
 from reelcare.operators.ranking import top_per_group, top_with_ties
+from reelcare.operators.stacking import stack
 from reelcare.workspace import Stage, materialize
 
 _ITEM = ("id", "features", "year")

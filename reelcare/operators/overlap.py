@@ -33,7 +33,7 @@ def jaccard_pairs(
         "id_a", "size_a", "room_a", "signature"
     )
     larger = signatures.toDF("id_b", "size_b", "room_b", "signature")
-    feasible = F.expr(
+    feasible = (
         "(size_a < size_b OR size_a = size_b AND id_a < id_b)"
         f" AND least(room_a, room_b) >= {own_share / 2}D * (size_a + size_b)"
     )

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.functions.rules import first_match
+from reelcare.functions.sql import quoted
 from reelcare.operators.joins import skew_join
 from reelcare.operators.ordering import with_place, with_running_total
-from reelcare.sources.schemas import quoted
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.operators.joins import skew_join
-from reelcare.operators.ordering import stack
+from reelcare.operators.stacking import labelled, stack
 from reelcare.workspace import Stage, materialize_all
 
 
@@ -25,7 +25,7 @@ def edit_distance_join(
     right_text: str,
     max_distance: int,
     keys: Sequence[str] = (),
-    block_limit: int = 100,
+    block_limit: int = 30,
 ) -> DataFrame:
     """All distinct pairs with equal ``keys`` whose texts are at most ``max_distance`` edits apart.
 
@@ -47,7 +47,7 @@ def edit_distance_join(
     while True:
         probes = _cut(probes, max_distance, shifted=True)
         entries = _cut(entries, max_distance, shifted=False)
-        crowded = Stage(_crowded_blocks(entries, max_distance, block_limit))
+        crowded = Stage(_crowded_blocks(probes, entries, max_distance, block_limit))
         if not crowded.count:
             candidates.append(pairs(probes, entries))
             break
@@ -89,12 +89,14 @@ def _cut(texts: DataFrame, edits: int, shifted: bool) -> DataFrame:
     )
 
 
-def _crowded_blocks(entries: DataFrame, edits: int, block_limit: int) -> DataFrame:
-    """Blocks to cut again. A rest that the edits could replace whole narrows nothing down."""
+def _crowded_blocks(probes: DataFrame, entries: DataFrame, edits: int, limit: int) -> DataFrame:
+    """Blocks to cut again: those with many texts on both sides, and enough left of them to cut."""
     return (
-        entries.groupBy("_block")
-        .agg(F.expr("count(*) AS entries"), F.expr("min(length(_rest)) AS shortest"))
-        .where(f"entries > {block_limit} AND shortest > {edits}")
+        labelled({"probe": probes, "entry": entries}, "_side")
+        .where(f"length(_rest) - _surplus > {edits}")
+        .groupBy("_block")
+        .agg(F.expr("least(count_if(_side = 'probe'), count_if(_side = 'entry')) AS fewer"))
+        .where(f"fewer > {limit}")
         .select("_block")
     )
 

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcare.functions.rules import flag
+from reelcare.functions.sql import quoted
 from reelcare.operators.joins import skew_join
 from reelcare.plans.claims.code_sets import cohort_codes, comorbidity_codes
 from reelcare.plans.claims.study import DEFAULT_STUDY, Study
-from reelcare.sources.schemas import quoted
 from reelcare.sources.tables import read_table
 
 # A hit in any of these admits a patient to the study population.
@@ -70,11 +70,10 @@ def ever_flagged(flagged: DataFrame, keys: Sequence[str], flags: Sequence[str])
     return flagged.groupBy(*keys).agg(*(F.expr(f"max({n}) AS {n}") for n in map(quoted, flags)))
 
 
-def patient_flags(claims: DataFrame, code_sets: DataFrame, study: Study) -> DataFrame:
+def patient_flags(claims: DataFrame, code_sets: DataFrame, window: ClaimsWindow) -> DataFrame:
     """The study and comorbidity flags of each identity, from one pass over one window."""
     cohorts = (*STUDY_COHORTS, *COMORBIDITY_COHORTS)
-    flagged = flag_claims(claims, code_sets, cohorts, claims_window(claims, study))
-    return ever_flagged(flagged, IDENTITY, cohorts)
+    return ever_flagged(flag_claims(claims, code_sets, cohorts, window), IDENTITY, cohorts)
 
 
 def claim_cohort_flags(

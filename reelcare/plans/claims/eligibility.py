@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcare.functions.rules import bucketize
-from reelcare.operators.joins import repeat_rows, skew_join
+from reelcare.operators.joins import combine_lookups, repeat_rows, skew_join
 from reelcare.operators.mapping import chained_flags
 from reelcare.plans.claims import code_sets
 from reelcare.plans.claims.cohorts import (
     COMORBIDITY_COHORTS,
     IDENTITY,
     STUDY_COHORTS,
+    claims_window,
     ever_flagged,
     patient_flags,
 )
@@ -80,13 +81,6 @@ def age_band() -> Column:
     return bucketize(F.col("age"), AGE_BANDS, NO_MATCH)
 
 
-def read_patient_flags(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
-    """``patient_flags`` of a data folder."""
-    lists = read_table(spark, data_dir, "code_lists")
-    codes = code_sets.cohort_codes(lists, study).union(code_sets.comorbidity_codes(lists))
-    return patient_flags(read_table(spark, data_dir, "claims"), codes, study)
-
-
 def counted_profile(
     spark: SparkSession, data_dir: str, study: Study, flags: DataFrame | None = None
 ) -> DataFrame:
@@ -95,22 +89,16 @@ def counted_profile(
     ``flags`` is a stored copy of ``patient_flags``, which is read twice.
     """
     if flags is None:
-        flags = materialize(read_patient_flags(spark, data_dir, study))
+        lists = read_table(spark, data_dir, "code_lists")
+        codes = code_sets.cohort_codes(lists, study).union(code_sets.comorbidity_codes(lists))
+        claims = read_table(spark, data_dir, "claims")
+        flags = materialize(patient_flags(claims, codes, claims_window(claims, study)))
     members = flags.where(f"1 IN ({', '.join(STUDY_COHORTS)})").drop(*COMORBIDITY_COHORTS)
     rows = read_resolved(spark, data_dir, members, study)
     rows = skew_join(rows, _patient_traits(spark, data_dir, flags), ["patient_id"], "left")
-    statuses = formulary_status(spark, data_dir, study)
-    for column, brand in {"focus_status": study.focus_brand, "rival_status": study.rival_brand}.items():
-        status = statuses.where(F.col("brand") == brand)
-        status = status.selectExpr("plan_id AS final_plan", f"coverage_status AS {column}")
-        rows = skew_join(rows, status, ["final_plan"], "left")
-    answers = plan_opt_in(spark, data_dir, study).withColumnRenamed("plan_id", "final_plan")
-    return (
-        skew_join(rows, answers, ["final_plan"], "left")
-        .fillna(NO_MATCH, _TEXT_COLUMNS)
-        .fillna(0, COMORBIDITY_COHORTS)
-        .selectExpr(*PROFILE_COLUMNS, "copies")
-    )
+    rows = skew_join(rows, _plan_terms(spark, data_dir, study), ["final_plan"], "left")
+    filled = rows.fillna(NO_MATCH, _TEXT_COLUMNS).fillna(0, COMORBIDITY_COHORTS)
+    return filled.selectExpr(*PROFILE_COLUMNS, "copies")
 
 
 def with_eligibility(profile: DataFrame) -> DataFrame:
@@ -133,27 +121,34 @@ def patient_eligibility(
     a stopped run is simply run again.
     """
     folder = output_folder(spark, output_dir)
-
-    def store_patients() -> DataFrame:
-        with Stage(read_patient_flags(spark, data_dir, study)) as flags:
-            profile = repeat_rows(counted_profile(spark, data_dir, study, flags.rows), "copies")
-            return replace_table(with_eligibility(profile), folder, "patient_eligibility")
-
-    patients, *_ = run_together(
+    claims = read_table(spark, data_dir, "claims")
+    cohorts, comorbidities, window = run_together(
         spark,
-        store_patients,
         lambda: code_sets.cohort_code_sets(spark, data_dir, folder, study),
         lambda: code_sets.comorbidity_code_sets(spark, data_dir, folder),
+        lambda: claims_window(claims, study),
     )
-    return patients
+    with Stage(patient_flags(claims, cohorts.union(comorbidities), window)) as flags:
+        profile = repeat_rows(counted_profile(spark, data_dir, study, flags.rows), "copies")
+        return replace_table(with_eligibility(profile), folder, "patient_eligibility")
 
 
 def _patient_traits(spark: SparkSession, data_dir: str, flags: DataFrame) -> DataFrame:
-    """All that is looked up by the exact patient id. Each part has few rows per patient."""
+    """All that is looked up by the exact patient id."""
     register = read_table(spark, data_dir, "patient_ref").fillna(NO_MATCH, ["gender"])
     demographics = register.select("patient_id", age_band().alias("age_band"), "gender")
-    return (
-        ever_flagged(flags, ["patient_id"], COMORBIDITY_COHORTS)
-        .join(demographics.distinct(), "patient_id", "left")
-        .join(read_table(spark, data_dir, "patient_bmi").distinct(), "patient_id", "left")
-    )
+    recorded = combine_lookups([demographics, read_table(spark, data_dir, "patient_bmi")], "patient_id")
+    comorbidities = ever_flagged(flags, ["patient_id"], COMORBIDITY_COHORTS)
+    return comorbidities.join(recorded, "patient_id", "left")
+
+
+def _plan_terms(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    """All that is looked up by the plan."""
+    statuses = formulary_status(spark, data_dir, study)
+    brands = {"focus_status": study.focus_brand, "rival_status": study.rival_brand}
+    terms = [
+        statuses.where(F.col("brand") == brand).selectExpr("plan_id", f"coverage_status AS {name}")
+        for name, brand in brands.items()
+    ]
+    terms.append(plan_opt_in(spark, data_dir, study))
+    return combine_lookups(terms, "plan_id").withColumnRenamed("plan_id", "final_plan")

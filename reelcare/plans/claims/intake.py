@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelcare.functions.rules import first_match
 from reelcare.operators.joins import skew_join
-from reelcare.operators.ordering import stack
 from reelcare.operators.ranking import nulls_last
+from reelcare.operators.stacking import stack
 from reelcare.plans.claims.payers import with_plan_source
 from reelcare.plans.claims.study import DEFAULT_STUDY, Study
 from reelcare.sources.keyed_table import KeyedTable

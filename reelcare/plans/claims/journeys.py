@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcare.operators.joins import skew_join
-from reelcare.operators.ordering import stack
+from reelcare.operators.stacking import stack
 from reelcare.plans.claims.code_sets import (
     drug_brands,
     in_list,

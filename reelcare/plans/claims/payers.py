@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from reelcare.functions.rules import recode
 from reelcare.operators.joins import repeat_rows, skew_join
-from reelcare.operators.ordering import stack
 from reelcare.operators.ranking import first_per_group, nulls_last
+from reelcare.operators.stacking import stack
 from reelcare.plans.claims.cohorts import IDENTITY, patient_cohort_flags
 from reelcare.plans.claims.study import DEFAULT_STUDY, Study
 from reelcare.sources.tables import read_table

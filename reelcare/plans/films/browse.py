@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelcare.functions.rules import matching_labels
 from reelcare.functions.text import split_tokens, words
-from reelcare.operators.ordering import labelled, slice_rows, tail_rows, with_position
+from reelcare.operators.ordering import slice_rows, tail_rows, with_position
+from reelcare.operators.stacking import labelled
 from reelcare.plans.films.catalog import final_rows
 from reelcare.plans.films.flat import FLAT_ORDER, flat_rows, read_flat
 from reelcare.plans.films.rules import ACTOR_COLUMNS, CATALOG_COLUMNS, DEFAULT_RULES, CatalogRules

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from reelcare.functions.text import empty_to_null
 from reelcare.operators.mapping import map_columns
-from reelcare.operators.ordering import append_in_order, with_position
+from reelcare.operators.ordering import with_position
 from reelcare.operators.ranking import last_per_group
+from reelcare.operators.stacking import append_in_order
 from reelcare.plans.films.flat import FLAT_ORDER, flat_rows, read_flat
 from reelcare.plans.films.handoff import HANDOFF_ORDER, Handoff
 from reelcare.plans.films.nested import NESTED_ORDER, checked_nested, last_nested_rows, read_nested

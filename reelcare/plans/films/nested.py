@@ -15,8 +15,8 @@ from reelcare.functions.parsing import iso_date, numeric_id, without_nan
 from reelcare.functions.rules import all_hold, matching_labels
 from reelcare.operators.joins import skew_join
 from reelcare.operators.mapping import compute_once, map_columns
-from reelcare.operators.ordering import stack
 from reelcare.operators.ranking import last_per_group
+from reelcare.operators.stacking import stack
 from reelcare.plans.films.rules import (
     ABSENT,
     ACTOR_COLUMNS,
@@ -135,7 +135,7 @@ def read_nested(
     spark: SparkSession, data_dir: str, rules: CatalogRules = DEFAULT_RULES
 ) -> tuple[DataFrame, DataFrame]:
     """The parsed films and the parsed credits of a data folder."""
-    metadata = read_table(spark, data_dir, "films_nested", _METADATA_COLUMNS)
+    metadata = read_table(spark, data_dir, "films_nested", _METADATA_COLUMNS, spread=True)
     credits = read_table(spark, data_dir, "film_credits", spread=True)
     return parse_films(metadata, rules), parse_credits(credits)
 

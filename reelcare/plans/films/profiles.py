@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from reelcare.functions.parsing import whole_number
 from reelcare.functions.text import split_tokens
 from reelcare.operators import profiling
-from reelcare.operators.ordering import labelled, with_place
+from reelcare.operators.ordering import with_place
+from reelcare.operators.stacking import labelled
 from reelcare.plans.films.flat import FLAT_ORDER, flat_filters, flat_rows, read_flat
 from reelcare.plans.films.nested import (
     NESTED_ORDER,

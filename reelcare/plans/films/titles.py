@@ -7,18 +7,12 @@ from pyspark.sql import functions as F
 
 from reelcare.functions.parsing import whole_number
 from reelcare.functions.text import words
-from reelcare.operators.ordering import labelled
 from reelcare.operators.ranking import first_per_group
 from reelcare.operators.spelling import edit_distance_join
+from reelcare.operators.stacking import labelled
 from reelcare.plans.films.flat import flat_rows, read_flat
 from reelcare.plans.films.nested import counted_nested_rows, read_nested, release_year
-from reelcare.plans.films.rules import (
-    ABSENT,
-    CATALOG_COLUMNS,
-    DEFAULT_RULES,
-    UNKNOWN,
-    CatalogRules,
-)
+from reelcare.plans.films.rules import ABSENT, CATALOG_COLUMNS, DEFAULT_RULES, UNKNOWN, CatalogRules
 from reelcare.plans.films.scraped import read_scraped
 from reelcare.plans.films.updates import last_flat_per_title, last_nested_per_title
 from reelcare.sources.tables import read_table

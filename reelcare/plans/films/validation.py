@@ -12,7 +12,7 @@ from reelcare.functions.parsing import iso_date, numeric_id
 from reelcare.functions.rules import matching_labels
 from reelcare.functions.text import empty_to_null
 from reelcare.operators.joins import skew_join
-from reelcare.operators.ordering import labelled
+from reelcare.operators.stacking import labelled
 from reelcare.sources.tables import read_table, replace_table
 from reelcare.workspace import materialize, output_folder, run_together
 

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The longer jobs compile more than the default of 100 classes, and would evict their own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column costs about twenty JVM calls per column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

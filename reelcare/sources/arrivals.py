@@ -29,7 +29,7 @@ def read_arrivals(spark: SparkSession, data_dir: str, name: str, work_dir: str)
     batches = max(_BACKLOG_BATCHES, math.ceil(extent.size / (cores * _BATCH_BYTES_PER_CORE)))
     table = read_table(spark, data_dir, name)
     if extent.is_folder and path.endswith(".parquet"):
-        files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+        files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
     else:
         files_per_batch = min(cores, math.ceil(extent.size / (batches * _LEAST_FILE_BYTES)))
         path = f"{work_dir}/arrivals"

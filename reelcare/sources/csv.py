@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from reelcare.sources.schemas import match_columns, quoted
+from reelcare.functions.sql import quoted
+from reelcare.sources.schemas import match_columns
 
 # Whole fields that spreadsheet and data-frame exports use for "no value".
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")

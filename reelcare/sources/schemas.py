@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
+from reelcare.functions.sql import quoted
+
 SCHEMAS: dict[str, dict[str, str]] = {
     "films_flat": {
         "row_no": "bigint",
@@ -103,11 +105,6 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the job needs."""
 
 
-def quoted(name: str) -> str:
-    """A column name that Spark reads literally, even with spaces or dots in it."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def ddl(schema: Mapping[str, str]) -> str:
     """A schema as the text that Spark's readers accept."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())

@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcare.operators.ordering import with_position
@@ -41,7 +42,7 @@ def read_table(
     if path.endswith(".csv"):
         table = _read_csv_table(spark, path, schema)
     else:
-        found = match_columns(path, _stored_columns(spark, path, extent), schema)
+        found = match_columns(path, _stored_columns(spark, path, extent) or list(schema), schema)
         declared = ddl({found[column]: kind for column, kind in schema.items()})
         table = spark.read.schema(declared).parquet(path)
         if table.columns != list(schema):
@@ -76,8 +77,16 @@ def replace_table(
 
 @lru_cache(maxsize=64)
 def _stored_columns(spark: SparkSession, path: str, extent: files.Extent) -> tuple[str, ...]:
-    """A Parquet table's column names. ``extent`` makes the cache notice a rewritten table."""
-    return tuple(spark.read.parquet(path).columns)
+    """A Parquet table's column names; none if it has no files yet.
+
+    ``extent`` makes the cache notice a rewritten table.
+    """
+    try:
+        return tuple(spark.read.parquet(path).columns)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return ()
+        raise
 
 
 def _read_csv_table(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFrame:

@@ -62,4 +62,6 @@ class StreamJob:
                 apply(batch, label)
 
         self.run(changes.writeStream.outputMode("update").foreachBatch(apply_once))
+        if not result.exists():
+            apply(self._spark.createDataFrame([], changes.schema), "nothing-arrived")
         return result.read()

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +36,20 @@ def day(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
 
+def claim(patient_id: str | None, date: str, **changes: Any) -> dict[str, Any]:
+    """A made-up claim line of the anchor feed, with an obesity diagnosis."""
+    line = {
+        "claim_id": 1,
+        "line_no": 1,
+        "feed": "pharmacy_a",
+        "patient_id": patient_id,
+        "service_date": day(date),
+        "code": "E66",
+        "loaded_at": dt.datetime(2025, 1, 1),
+    }
+    return {**line, **changes}
+
+
 def frame(spark: SparkSession, schema: str, values: Iterable[Sequence[Any]]) -> DataFrame:
     """A small frame that needs no Python worker."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -111,3 +128,26 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 def executed_plan(result: DataFrame) -> str:
     """The physical plan; once the frame has been collected, the one that really ran."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for the death of a job."""
+
+
+@contextmanager
+def stopping_at(
+    monkeypatch: pytest.MonkeyPatch, owner: Any, name: str, call: int = 1, after: bool = False
+) -> Iterator[None]:
+    """Let the job die at the given call of a function: before it has run, or just after."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stop(*args: Any, **kwargs: Any) -> Any:
+        is_due = next(calls) == call
+        result = original(*args, **kwargs) if after or not is_due else None
+        if is_due:
+            raise Stopped
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(owner, name, stop)
+        yield
