@@ -71,7 +71,8 @@ def _values(column: str, keys: Sequence[str]) -> str:
     template = "\r".join(f"${group}" for group in range(1, len(keys) + 2))
     compact = f"regexp_replace({quoted(column)}, {text_literal(pattern)}, {text_literal(template)})"
     values = f"transform(slice(tokens, 1, size(tokens) - {len(keys) + 1}), token -> {_decode()})"
-    return let("tokens", f"split({compact}, chr(13))", f"if(element_at(tokens, -1) = ']', {values}, NULL)")
+    if_complete = f"if(element_at(tokens, -1) = ']', {values}, NULL)"
+    return let("tokens", f"split({compact}, chr(13))", if_complete)
 
 
 def _decode() -> str:

@@ -40,7 +40,8 @@ def join_names(names: Column | str, default: str) -> Column:
 def json_names(document: Column | str, key: str) -> Column:
     """The ``name`` of each entry in a JSON object's top-level list; null for invalid JSON."""
     # The parser stops at the end of the first value. Only inside a list does it see what trails.
-    wrapped = F.from_json(F.concat(F.lit("["), document, F.lit(",0]")), "array<string>", _STRICT_JSON)
+    wrapped = F.concat(F.lit("["), document, F.lit(",0]"))
+    is_valid = F.array_size(F.from_json(wrapped, "array<string>", _STRICT_JSON)) == 2
     entries = F.from_json(document, f"`{key}` array<string>", _STRICT_JSON)[key]
     names = F.transform(entries, lambda entry: F.get_json_object(entry, "$.name"))
-    return F.when(F.array_size(wrapped) == 2, names)
+    return F.when(is_valid, names)

@@ -62,6 +62,7 @@ SUBJECTS = {
         scraped.film_page_gaps,
         titles.film_source_conflicts,
         titles.film_title_collisions,
+        titles.catalog_source_mix,
         titles.film_title_fuzzy_matches,
     ),
     "Film analysis and recommendations": (
@@ -102,6 +103,7 @@ SUBJECTS = {
         journeys.patient_plan_years,
         journeys.diagnosis_to_treatment,
         journeys.brand_switches,
+        journeys.treatment_persistence,
         journeys.frequent_diagnosis_sets,
         estimates.approx_plan_patients,
         estimates.approx_claim_lag_quantiles,
@@ -114,6 +116,7 @@ SUBJECTS = {
         audits.claims_window_coverage,
         audits.claims_feed_overlap,
         audits.unlisted_claim_codes,
+        audits.code_set_usage,
         audits.patient_id_match_audit,
         audits.plan_guess_agreement,
         audits.patient_identity_clusters,

@@ -24,7 +24,7 @@ def film_embedding_neighbours(
     data_dir: str,
     output_dir: str | None = None,
     count: int = 5,
-    dimensions: int = 32,
+    dimensions: int = 24,
 ) -> DataFrame:
     """Learn a vector per film id from its cast, crew, genres, year and rating; list near films.
 
@@ -39,7 +39,8 @@ def film_embedding_neighbours(
     )
     own = films.selectExpr("film_key AS id", "title", "people")
     other = own.toDF("other_id", "other_title", "other_people")
-    return skew_join(nearest_vectors(vectors, count).join(own, "id"), other, ["other_id"]).selectExpr(
+    nearest = nearest_vectors(vectors, count).join(own, "id")
+    return skew_join(nearest, other, ["other_id"]).selectExpr(
         "id AS film_id",
         "title",
         "place",
@@ -57,7 +58,7 @@ def _film_features(spark: SparkSession, data_dir: str) -> DataFrame:
         return tokens(kind, F.array(band, F.try_add(band, F.lit(1))))
 
     facts = latest_per_film(
-        read_table(spark, data_dir, "films_nested"),
+        read_table(spark, data_dir, "films_nested", spread=True),
         title=F.col("title"),
         genres=tokens("genre", genre_set()),
         period=bands("period", release_year(), 10),

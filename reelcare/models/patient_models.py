@@ -51,7 +51,9 @@ def bmi_band_model(spark: SparkSession, data_dir: str, output_dir: str | None =
         fallback = f"'{MEASURED_BANDS[len(MEASURED_BANDS) // 2]}'"
         scored, commonest = run.classify(F.col("known_band"), _logistic(run, 15), fallback)
         predictions = run.store(
-            scored.selectExpr("patient_id", "data_split", "known_band", "predicted AS predicted_band")
+            scored.selectExpr(
+                "patient_id", "data_split", "known_band", "predicted AS predicted_band"
+            )
         )
         known = F.col("known_band")
         run.report(
@@ -119,7 +121,9 @@ def _with_tokens(spark: SparkSession, data_dir: str, patients: DataFrame) -> Dat
         .groupBy("patient_id")
         .agg(F.expr("max(age) DIV 10 AS age_decade"), F.expr("min(gender) AS gender"))
     )
-    features = F.concat(tokens("code", "codes"), token("age", "age_decade"), token("gender", "gender"))
+    features = F.concat(
+        tokens("code", "codes"), token("age", "age_decade"), token("gender", "gender")
+    )
     return patients.join(demographics, "patient_id", "left").withColumn("tokens", features)
 
 

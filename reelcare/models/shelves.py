@@ -13,7 +13,7 @@ from reelcare.operators.mapping import compute_once
 from reelcare.operators.ordering import with_position
 from reelcare.plans.films.nested import genre_set
 from reelcare.sources.tables import read_table, replace_table
-from reelcare.workspace import Stage, materialize, output_folder
+from reelcare.workspace import materialize, output_folder
 
 
 def film_genre_clusters(
@@ -24,9 +24,9 @@ def film_genre_clusters(
     K-means runs on the distinct genre mixes, weighted by their films; there are far fewer mixes
     than films. The table ``shelf_centres`` holds the share of each shelf's films in each genre.
     """
-    parsed = compute_once(read_table(spark, data_dir, "films_nested"), mix=genre_set())
-    films = parsed.where("size(mix) > 0").select("row_no", "mix")
-    mixes = materialize(_cluster(Stage(films.groupBy("mix").count()), shelves))
+    parsed = compute_once(read_table(spark, data_dir, "films_nested", spread=True), mix=genre_set())
+    films = materialize(parsed.where("size(mix) > 0").select("row_no", "mix"))
+    mixes = materialize(_cluster(materialize(films.groupBy("mix").count()), shelves))
     entries = mixes.selectExpr("*", "explode(mix) AS genre")
     sizes = mixes.groupBy("cluster_id").agg(F.expr("sum(count) AS shelf_size"))
     shares = (
@@ -45,10 +45,11 @@ def film_genre_clusters(
     return skew_join(films, distances, ["mix"]).select("row_no", "cluster_id", "squared_distance")
 
 
-def _cluster(mixes: Stage, shelves: int) -> DataFrame:
-    if mixes.count <= shelves:
-        return with_position(mixes.rows, ["mix"]).selectExpr("mix", "count", "int(row_pos) AS cluster_id")
+def _cluster(mixes: DataFrame, shelves: int) -> DataFrame:
+    if mixes.count() <= shelves:
+        numbered = with_position(mixes, ["mix"])
+        return numbered.selectExpr("mix", "count", "int(row_pos) AS cluster_id")
     vectors = CountVectorizer(inputCol="mix", outputCol="features")
     means = KMeans(k=shelves, weightCol="count", predictionCol="cluster_id", maxIter=10, seed=1)
-    model = Pipeline(stages=[vectors, means]).fit(mixes.rows)
-    return model.transform(mixes.rows).drop("features")
+    model = Pipeline(stages=[vectors, means]).fit(mixes)
+    return model.transform(mixes).drop("features")

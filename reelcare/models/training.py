@@ -11,11 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.sources.tables import replace_table
-from reelcare.workspace import Stage, output_folder
+from reelcare.workspace import Scratch, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -40,25 +40,19 @@ def tokens(kind: str, values: Column | str) -> Column:
     return F.transform(known, lambda value: F.concat_ws(":", F.lit(kind), value))
 
 
-class ModelRun:
+class ModelRun(Scratch):
     """One model's way from examples to stored predictions.
 
     The examples are computed once, and removed again when the ``with`` block ends.
     """
 
     def __init__(self, name: str, examples: DataFrame, output_dir: str | None) -> None:
+        super().__init__(examples.sparkSession)
         self._name = name
-        self._spark: SparkSession = examples.sparkSession
-        self._folder = f"{output_folder(self._spark, output_dir)}/{name}"
-        self._stage = Stage(examples, training=F.count_if(F.expr(IS_TRAIN)))
-        self.training = self._stage.rows.where(IS_TRAIN)
-        self.training_count: int = self._stage.measured["training"]
-
-    def __enter__(self) -> ModelRun:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._stage.drop()
+        self._output = f"{output_folder(examples.sparkSession, output_dir)}/{name}"
+        self._examples = self.keep(examples)
+        self.training = self._examples.where(IS_TRAIN)
+        self.training_count = self.training.count()
 
     def penalty(self, examples: float) -> float:
         """A ridge penalty that weighs as much as this many examples, whatever the data's size."""
@@ -72,12 +66,13 @@ class ModelRun:
         With nothing to learn from, the stored model adds the SQL expression ``fallback``.
         """
         if self.training_count:
-            stages = [CountVectorizer(inputCol="tokens", outputCol="features", binary=True), *stages]
+            vectors = CountVectorizer(inputCol="tokens", outputCol="features", binary=True)
+            stages = [vectors, *stages]
         else:
             stages = [SQLTransformer(statement=f"SELECT *, {fallback} FROM __THIS__")]
-        path = f"{self._folder}/model"
+        path = f"{self._output}/model"
         Pipeline(stages=stages).fit(labelled).write().overwrite().save(path)
-        return PipelineModel.load(path).transform(self._stage.rows)
+        return PipelineModel.load(path).transform(self._examples)
 
     def classify(
         self, label: Column, classifier: Estimator, fallback: str
@@ -93,12 +88,12 @@ class ModelRun:
 
     def store(self, predictions: DataFrame) -> DataFrame:
         """Replace the stored predictions and return them."""
-        return replace_table(predictions, self._folder, "predictions")
+        return replace_table(predictions, self._output, "predictions")
 
     def report(self, predictions: DataFrame, **measures: Column) -> None:
         """Store and log aggregates over the held-out predictions."""
         columns = (measure.alias(name) for name, measure in measures.items())
         summary = predictions.where(IS_TEST).agg(F.expr("count(*) AS test_rows"), *columns)
-        stored = replace_table(summary, self._folder, "report")
+        stored = replace_table(summary, self._output, "report")
         if logger.isEnabledFor(logging.INFO):
             logger.info("%s: %s", self._name, stored.first().asDict())

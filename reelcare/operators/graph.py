@@ -8,6 +8,7 @@ lost with an executor.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 
 from reelcare.operators.joins import skew_join
 from reelcare.operators.stacking import append_in_order
-from reelcare.workspace import Stage
+from reelcare.workspace import Scratch, materialize
 
-_RANK_STEPS_PER_STAGE = 5
+_MOST_CHAINED_STEPS = 9
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -34,16 +35,17 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         .where("a < highest")
     )
     spokes = skew_join(memberships, hubs, ["hub"]).selectExpr("a", "node AS b")
-    links = Stage(spokes.where("a < b").distinct())
-    merges = []
-    while links.count:
-        # A star needs two passes under one hash; a chain needs the hash to change.
-        merges.append(_lowest_neighbours(links.rows, seed=len(merges) // 2))
-        links = Stage(_contract(links.rows, merges[-1]))
-    labels = None
-    for merge in reversed(merges):
-        labels = _follow(merge, "leader", labels)
-    return _follow(memberships.withColumn("component", F.col("node")), "component", labels)
+    with Scratch(memberships.sparkSession) as scratch:
+        links, merges = scratch.keep(spokes.where("a < b").distinct()), []
+        while not links.isEmpty():
+            # A star needs two passes under one hash; a chain needs the hash to change.
+            merges.append(_lowest_neighbours(links, seed=len(merges) // 2))
+            links = scratch.keep(_contract(links, merges[-1]))
+        labels = None
+        for merge in reversed(merges):
+            labels = _follow(merge, "leader", labels)
+        own = memberships.selectExpr("*", "node AS component")
+        return materialize(_follow(own, "component", labels))
 
 
 def hub_distances(memberships: DataFrame, start: DataFrame) -> DataFrame:
@@ -57,10 +59,10 @@ def hub_distances(memberships: DataFrame, start: DataFrame) -> DataFrame:
         hubs = skew_join(remaining, frontier, ["node"], "left_semi").select("hub").distinct()
         others = skew_join(remaining, frontier, ["node"], "left_anti")
         marked = skew_join(others, hubs.withColumn("reached", F.lit(True)), ["hub"], "left")
-        step = Stage(marked, reached=F.count("reached"))
-        levels.append(step.rows.where("reached").select("node"))
-        remaining = step.rows.where("reached IS NULL").drop("reached")
-        if step.measured["reached"] in (0, step.count):
+        step = materialize(marked)
+        levels.append(step.where("reached").select("node"))
+        remaining = step.where("reached IS NULL").drop("reached")
+        if levels[-1].isEmpty() or remaining.isEmpty():
             return append_in_order(levels, "distance").distinct()
 
 
@@ -70,19 +72,22 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     Iteration goes on until every rank is proven to be within ``tolerance`` of its true value. An
     undirected graph has a real spectrum, so Chebyshev weights apply and save two steps in three.
     """
-    # A node's route to itself carries its own state through a step's only aggregation.
-    with Stage(_neighbourhoods(links.where("a <> b")).distinct()) as routes:
-        degrees = routes.rows.groupBy("node").agg(F.expr("count(*) - 1 AS degree"))
-        state, stored = degrees.selectExpr("*", "1D AS rank", "1D AS previous"), None
-        weights = _chebyshev_weights(damping)
-        while stored is None or (stored.measured["error"] or 0) > tolerance / (1 + tolerance):
-            for weight in islice(weights, _RANK_STEPS_PER_STAGE):
-                state = _rank_step(state, routes.rows, damping, weight)
-            earlier, stored = stored, Stage(state, error=_rank_error(damping))
-            state = stored.rows
-            if earlier:
-                earlier.drop()
-    return state.selectExpr("node", "degree", f"plain / {max(stored.count, 1)} AS rank")
+    goal = tolerance / (1 + tolerance)
+    shrinkage = damping / (1 + math.sqrt(1 - damping**2))
+    weights = _chebyshev_weights(damping)
+    with Scratch(links.sparkSession) as scratch:
+        # A node's route to itself carries its own state through a step's only aggregation.
+        routes = scratch.keep(_neighbourhoods(links.where("a <> b")).distinct())
+        degrees = routes.groupBy("node").agg(F.expr("count(*) - 1 AS degree"))
+        state, steps = degrees.selectExpr("*", "1D AS rank", "1D AS previous"), _MOST_CHAINED_STEPS
+        while True:
+            for weight in islice(weights, steps):
+                state = _rank_step(state, routes, damping, weight)
+            state = materialize(state)
+            nodes, error = state.agg(F.count("*"), _rank_error(damping)).first()
+            if not nodes or error <= goal:
+                return state.selectExpr("node", "degree", f"plain / {max(nodes, 1)} AS rank")
+            steps = min(math.ceil(math.log(goal / error, shrinkage)), _MOST_CHAINED_STEPS)
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
@@ -119,20 +124,16 @@ def _chebyshev_weights(radius: float) -> Iterator[float]:
 
 def _rank_step(state: DataFrame, routes: DataFrame, damping: float, weight: float) -> DataFrame:
     """One step with ranks scaled to a mean of 1. ``plain`` is the step without acceleration."""
-    messages = skew_join(state, routes, ["node"]).selectExpr(
-        "neighbour AS node", "node = neighbour AS own", "degree", "rank", "previous"
+    degree, rank, previous = (
+        f"sum(if(node = neighbour, {name}, 0))" for name in ("degree", "rank", "previous")
     )
-    inflow = "sum(if(own, 0, rank / degree))"
-    gathered = messages.groupBy("node").agg(
-        *(F.expr(f"sum(if(own, {name}, 0)) AS {name}") for name in ("degree", "rank", "previous")),
-        F.expr(f"1 - {damping}D + {damping}D * {inflow} AS plain"),
-    )
-    return gathered.selectExpr(
-        "node",
-        "degree",
-        "plain",
-        f"previous + {weight}D * (plain - previous) AS rank",
-        "rank AS previous",
+    plain = f"1 - {damping}D + {damping}D * sum(if(node = neighbour, 0, rank / degree))"
+    accelerated = f"{previous} + {weight}D * ({plain} - {previous})"
+    return (
+        skew_join(state, routes, ["node"])
+        .groupBy("neighbour")
+        .agg(*map(F.expr, (degree, plain, accelerated, rank)))
+        .toDF("node", "degree", "plain", "rank", "previous")
     )
 
 

@@ -23,7 +23,7 @@ def skew_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    condition: str | None = None,
+    condition: str = "true",
     match_nulls: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join whose hot keys adaptive execution can always split.
@@ -45,8 +45,8 @@ def skew_join(
         *(quoted(name) for name in right.columns if name not in keys),
     )
     equals = "<=>" if match_nulls else "="
-    tests = ["_hash = _right_hash", *(f"{name} {equals} {twin}" for name, twin in zip(names, twins))]
-    on = F.expr(" AND ".join([*tests, f"({condition})"] if condition else tests))
+    same_keys = (f"{name} {equals} {twin}" for name, twin in zip(names, twins))
+    on = F.expr(" AND ".join(["_hash = _right_hash", *same_keys, f"({condition})"]))
     joined = left.selectExpr("*", f"{key_hash} AS _hash").join(lookup, on, how)
     return joined.drop("_hash", "_right_hash", *twins)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelcare.operators.joins import skew_join
 from reelcare.operators.ranking import top_per_group, top_with_ties
 from reelcare.operators.stacking import stack
-from reelcare.workspace import Stage, materialize
+from reelcare.workspace import materialize
 
 _ITEM = ("id", "features", "year")
 
@@ -42,12 +42,12 @@ def nearest_neighbours(items: DataFrame, k: int, block_limit: int = 64) -> DataF
     candidates = []
     while True:
         sizes = members.groupBy("block", "parent_size").count()
-        crowded = Stage(sizes.where(f"count > {block_limit}"))
-        if not crowded.count:
+        crowded = materialize(sizes.where(f"count > {block_limit}"))
+        if crowded.isEmpty():
             candidates.append(members.join(_as_other(members), "block"))
             break
-        roomy = skew_join(members, crowded.rows.select("block"), ["block"], "left_anti")
-        packed = materialize(skew_join(members, _worth_splitting(crowded.rows), ["block"]))
+        roomy = skew_join(members, crowded.select("block"), ["block"], "left_anti")
+        packed = materialize(skew_join(members, _worth_splitting(crowded), ["block"]))
         candidates += [roomy.join(_as_other(roomy), "block"), _offer_front_runners(packed, k)]
         members = _split(packed)
     scored = stack([_score(pairs) for pairs in candidates])

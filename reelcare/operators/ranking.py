@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcare.functions.sql import quoted
+
 Order = Sequence[Column | str]
 
 
@@ -58,6 +60,8 @@ def top_per_group(
 def _pick(
     frame: DataFrame, keys: Sequence[str], order: Order, extreme: Callable[..., Column]
 ) -> DataFrame:
-    others = [name for name in frame.columns if name not in keys]
-    row = extreme(F.struct(*others), F.struct(*order))
-    return frame.groupBy(*keys).agg(row.alias("_row")).select(*keys, "_row.*")
+    others = ", ".join(quoted(name) for name in frame.columns if name not in keys)
+    row = extreme(F.expr(f"struct({others})"), F.struct(*order))
+    # This aggregation sorts by its keys, and is fastest if their first eight bytes differ.
+    picked = frame.groupBy(F.xxhash64(*keys), *keys).agg(row.alias("_row"))
+    return picked.selectExpr(*map(quoted, keys), "_row.*")

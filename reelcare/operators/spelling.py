@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelcare.operators.joins import skew_join
 from reelcare.operators.stacking import labelled, stack
-from reelcare.workspace import Stage, materialize_all
+from reelcare.workspace import materialize, materialize_all
 
 
 def edit_distance_join(
@@ -47,12 +47,12 @@ def edit_distance_join(
     while True:
         probes = _cut(probes, max_distance, shifted=True)
         entries = _cut(entries, max_distance, shifted=False)
-        crowded = Stage(_crowded_blocks(probes, entries, max_distance, block_limit))
-        if not crowded.count:
+        crowded = materialize(_crowded_blocks(probes, entries, max_distance, block_limit))
+        if crowded.isEmpty():
             candidates.append(pairs(probes, entries))
             break
-        candidates.append(pairs(probes, skew_join(entries, crowded.rows, ["_block"], "left_anti")))
-        probes, entries = _keep_blocks([probes, entries], crowded.rows)
+        candidates.append(pairs(probes, skew_join(entries, crowded, ["_block"], "left_anti")))
+        probes, entries = _keep_blocks([probes, entries], crowded)
     distance = F.levenshtein(left_text, right_text, max_distance)
     measured = stack(candidates).withColumn("edit_distance", distance)
     return measured.where("edit_distance >= 0").distinct()

@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SIGNATURE_BITS = 48
 
 
-def latent_vectors(entries: DataFrame, dimensions: int, passes: int = 2) -> DataFrame:
+def latent_vectors(entries: DataFrame, dimensions: int, passes: int = 1) -> DataFrame:
     """A unit ``vector`` per ``id``, from sparse rows of ``id``, ``feature`` and ``weight``.
 
     Items are projected on the leading singular directions of that matrix, which subspace
@@ -51,7 +51,7 @@ def latent_vectors(entries: DataFrame, dimensions: int, passes: int = 2) -> Data
 
 
 def nearest_vectors(
-    items: DataFrame, k: int, orderings: int = 6, block_size: int = 2048
+    items: DataFrame, k: int, orderings: int = 6, block_size: int = 1024
 ) -> DataFrame:
     """About the ``k`` nearest of each unit vector: ``id``, ``other_id``, ``cosine``, ``place``.
 
@@ -63,7 +63,7 @@ def nearest_vectors(
     def search(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
         vectors = _to_matrix(block["vector"].combine_chunks())
-        cosines = np.round(vectors @ vectors.T, 9)
+        cosines = vectors @ vectors.T
         np.fill_diagonal(cosines, -np.inf)
         own = np.arange(len(vectors))
         others, found = np.empty((2, min(k, len(own) - 1), len(own)))
@@ -75,7 +75,7 @@ def nearest_vectors(
             {
                 "id": block["id"].take(np.tile(own, len(others))),
                 "other_id": block["id"].take(others.ravel().astype(int)),
-                "cosine": found.ravel(),
+                "cosine": found.ravel().round(9),
             }
         )
 

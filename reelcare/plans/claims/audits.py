@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcare.operators.graph import connected_components
 from reelcare.operators.joins import skew_join
+from reelcare.plans.claims.code_sets import all_codes
 from reelcare.plans.claims.cohorts import IDENTITY, claims_window
 from reelcare.plans.claims.payers import best_guess_plan, latest_recorded, padded_id
 from reelcare.plans.claims.study import DEFAULT_STUDY, Study
@@ -69,6 +70,28 @@ def unlisted_claim_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return unlisted.select("*", loose).join(suggestions, "loose_code", "left").drop("loose_code")
 
 
+def code_set_usage(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Show what each code adds to each of its cohorts in the window, to maintain the code sets.
+
+    A code without claims is listed with zeros. ``sole_patients`` would leave the cohort if the
+    code were removed from it.
+    """
+    claims = read_table(spark, data_dir, "claims")
+    codes = materialize(all_codes(read_table(spark, data_dir, "code_lists"), study).dropna())
+    recent = claims.where(claims_window(claims, study).holds() & F.isnotnull("patient_id"))
+    hits = skew_join(recent, codes, ["code"]).groupBy("patient_id", "cohort", "code").count()
+    usage = (
+        hits.withColumn("own_codes", F.count("*").over(Window.partitionBy("patient_id", "cohort")))
+        .groupBy("cohort", "code")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("count(*) AS patient_count"),
+            F.expr("count_if(own_codes = 1) AS sole_patients"),
+        )
+    )
+    return codes.join(usage, ["cohort", "code"], "left").fillna(0)
+
+
 def patient_id_match_audit(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -109,9 +132,10 @@ def plan_guess_agreement(
     for kind in kinds:
         tests[f"{kind}_known"] = f"kind = '{kind}'"
         tests[f"{kind}_agrees"] = f"kind = '{kind}' AND recorded_plan = plan_id"
-    guesses = best_guess_plan(spark, data_dir, study).withColumn("padded_id", padded_id(study))
+    guesses = best_guess_plan(spark, data_dir, study=study)
+    padded = guesses.withColumn("padded_id", padded_id(study))
     return (
-        skew_join(guesses, recorded, ["padded_id"], "left")
+        skew_join(padded, recorded, ["padded_id"], "left")
         .groupBy("patient_id", "payment_method")
         .agg(*(F.expr(f"bool_or({test}) AS {name}") for name, test in tests.items()))
         .groupBy("payment_method")

@@ -99,6 +99,11 @@ def comorbidity_codes(lists: DataFrame) -> DataFrame:
     return _apply_rules(lists, rules).union(additional).distinct()
 
 
+def all_codes(lists: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """``cohort_codes`` and ``comorbidity_codes`` together."""
+    return cohort_codes(lists, study).union(comorbidity_codes(lists))
+
+
 def with_listed_code(claims: DataFrame, lists: DataFrame, list_name: str) -> DataFrame:
     """The claims whose code is in the named list."""
     codes = lists.where(in_list(list_name)).select("code").distinct()
@@ -107,7 +112,8 @@ def with_listed_code(claims: DataFrame, lists: DataFrame, list_name: str) -> Dat
 
 def drug_brands(lists: DataFrame, markets: Sequence[str] = ("drugs_a",)) -> DataFrame:
     """Distinct ``code`` and ``brand`` of the named drug lists, without nulls."""
-    return lists.where(F.col("list_name").isin(*markets)).select("code", "brand").dropna().distinct()
+    drugs = lists.where(F.col("list_name").isin(*markets))
+    return drugs.select("code", "brand").dropna().distinct()
 
 
 def injectable_brands(lists: DataFrame, study: Study) -> DataFrame:

@@ -70,12 +70,6 @@ def ever_flagged(flagged: DataFrame, keys: Sequence[str], flags: Sequence[str])
     return flagged.groupBy(*keys).agg(*(F.expr(f"max({n}) AS {n}") for n in map(quoted, flags)))
 
 
-def patient_flags(claims: DataFrame, code_sets: DataFrame, window: ClaimsWindow) -> DataFrame:
-    """The study and comorbidity flags of each identity, from one pass over one window."""
-    cohorts = (*STUDY_COHORTS, *COMORBIDITY_COHORTS)
-    return ever_flagged(flag_claims(claims, code_sets, cohorts, window), IDENTITY, cohorts)
-
-
 def claim_cohort_flags(
     spark: SparkSession,
     data_dir: str,

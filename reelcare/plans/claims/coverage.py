@@ -29,7 +29,8 @@ def current_statuses(formulary: DataFrame) -> DataFrame:
 def monthly_statuses(formulary: DataFrame) -> DataFrame:
     """One dominant status per plan, brand and snapshot. Ties go to the smallest status."""
     order = [F.desc_nulls_last("lives"), F.asc_nulls_last("coverage_status")]
-    return top_with_ties(_largest_groups(formulary), _SNAPSHOT, order).select(*_SNAPSHOT, "coverage_status")
+    dominant = top_with_ties(_largest_groups(formulary), _SNAPSHOT, order)
+    return dominant.select(*_SNAPSHOT, "coverage_status")
 
 
 def formulary_status(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -55,11 +56,12 @@ def formulary_status_spells(
         .withColumn("snapshot_month", F.trunc("snapshot_month", "month"))
     )
     # Stepping back one month per earlier row maps a run of consecutive months to one value.
-    earlier = F.row_number().over(Window.partitionBy(*OFFER, "coverage_status").orderBy("snapshot_month"))
+    same_status = Window.partitionBy(*OFFER, "coverage_status").orderBy("snapshot_month")
+    run = F.add_months("snapshot_month", -F.row_number().over(same_status))
     latest_month = formulary.agg(F.max("snapshot_month")).scalar()
     spells = (
         monthly_statuses(formulary)
-        .withColumn("run", F.add_months("snapshot_month", -earlier))
+        .withColumn("run", run)
         .groupBy(*OFFER, "coverage_status", "run")
         .agg(
             F.expr("min(snapshot_month) AS first_month"),
@@ -78,9 +80,10 @@ def fills_with_coverage(
     """Give every injectable fill the status that its plan had for the brand at the time."""
     brands = injectable_brands(read_table(spark, data_dir, "code_lists"), study)
     claims = read_table(spark, data_dir, "claims").where("service_date IS NOT NULL")
-    fills = skew_join(claims, brands, ["code"]).select("claim_id", "plan_id", "service_date", "brand")
+    lines = skew_join(claims, brands, ["code"])
+    fills = lines.select("claim_id", "plan_id", "service_date", "brand").distinct()
     history = monthly_statuses(read_table(spark, data_dir, "formulary").dropna(subset=_SNAPSHOT))
-    return as_of_join(fills.distinct(), history, OFFER, "service_date", "snapshot_month")
+    return as_of_join(fills, history, OFFER, "service_date", "snapshot_month")
 
 
 def _largest_groups(formulary: DataFrame) -> DataFrame:

@@ -12,20 +12,25 @@ from pyspark.sql import functions as F
 from reelcare.functions.rules import bucketize
 from reelcare.operators.joins import combine_lookups, repeat_rows, skew_join
 from reelcare.operators.mapping import chained_flags
-from reelcare.plans.claims import code_sets
+from reelcare.plans.claims.code_sets import all_codes, cohort_code_sets, comorbidity_code_sets
 from reelcare.plans.claims.cohorts import (
     COMORBIDITY_COHORTS,
     IDENTITY,
     STUDY_COHORTS,
-    claims_window,
+    claim_cohort_flags,
     ever_flagged,
-    patient_flags,
 )
 from reelcare.plans.claims.coverage import formulary_status
-from reelcare.plans.claims.payers import PLAN_COLUMNS, plan_opt_in, read_resolved
+from reelcare.plans.claims.payers import (
+    PLAN_COLUMNS,
+    plan_opt_in,
+    read_guesses,
+    read_recorded_plans,
+    resolve_plans,
+)
 from reelcare.plans.claims.study import DEFAULT_STUDY, NO_MATCH, Study
 from reelcare.sources.tables import read_table, replace_table
-from reelcare.workspace import Stage, materialize, output_folder, run_together
+from reelcare.workspace import Scratch, output_folder, run_together
 
 _TEXT_COLUMNS = (
     *PLAN_COLUMNS,
@@ -82,21 +87,27 @@ def age_band() -> Column:
 
 
 def counted_profile(
-    spark: SparkSession, data_dir: str, study: Study, flags: DataFrame | None = None
+    spark: SparkSession, data_dir: str, study: Study, scratch: Scratch | None = None
 ) -> DataFrame:
     """``PROFILE_COLUMNS``, and ``copies`` for how many rows of the profile each row stands for.
 
-    ``flags`` is a stored copy of ``patient_flags``, which is read twice.
+    The passes over the claims and the formulary run side by side. Their results are kept in
+    ``scratch``, so that nothing later can cause them to be repeated.
     """
-    if flags is None:
-        lists = read_table(spark, data_dir, "code_lists")
-        codes = code_sets.cohort_codes(lists, study).union(code_sets.comorbidity_codes(lists))
-        claims = read_table(spark, data_dir, "claims")
-        flags = materialize(patient_flags(claims, codes, claims_window(claims, study)))
+    keep = (scratch or Scratch(spark)).keep
+    flags, guesses, terms, recorded, traits = run_together(
+        spark,
+        lambda: keep(_patient_flags(spark, data_dir, study)),
+        lambda: keep(read_guesses(spark, data_dir, study)),
+        lambda: keep(_plan_terms(spark, data_dir, study)),
+        lambda: keep(read_recorded_plans(spark, data_dir, study)),
+        lambda: keep(_patient_traits(spark, data_dir)),
+    )
     members = flags.where(f"1 IN ({', '.join(STUDY_COHORTS)})").drop(*COMORBIDITY_COHORTS)
-    rows = read_resolved(spark, data_dir, members, study)
-    rows = skew_join(rows, _patient_traits(spark, data_dir, flags), ["patient_id"], "left")
-    rows = skew_join(rows, _plan_terms(spark, data_dir, study), ["final_plan"], "left")
+    comorbidities = ever_flagged(flags, ["patient_id"], COMORBIDITY_COHORTS)
+    rows = resolve_plans(members, recorded, guesses, study)
+    rows = skew_join(rows, comorbidities.join(traits, "patient_id", "left"), ["patient_id"], "left")
+    rows = skew_join(rows, terms, ["final_plan"], "left")
     filled = rows.fillna(NO_MATCH, _TEXT_COLUMNS).fillna(0, COMORBIDITY_COHORTS)
     return filled.selectExpr(*PROFILE_COLUMNS, "copies")
 
@@ -121,25 +132,34 @@ def patient_eligibility(
     a stopped run is simply run again.
     """
     folder = output_folder(spark, output_dir)
-    claims = read_table(spark, data_dir, "claims")
-    cohorts, comorbidities, window = run_together(
+
+    def store_patients() -> DataFrame:
+        with Scratch(spark) as scratch:
+            profile = repeat_rows(counted_profile(spark, data_dir, study, scratch), "copies")
+            return replace_table(with_eligibility(profile), folder, "patient_eligibility")
+
+    patients, *_ = run_together(
         spark,
-        lambda: code_sets.cohort_code_sets(spark, data_dir, folder, study),
-        lambda: code_sets.comorbidity_code_sets(spark, data_dir, folder),
-        lambda: claims_window(claims, study),
+        store_patients,
+        lambda: cohort_code_sets(spark, data_dir, folder, study),
+        lambda: comorbidity_code_sets(spark, data_dir, folder),
     )
-    with Stage(patient_flags(claims, cohorts.union(comorbidities), window)) as flags:
-        profile = repeat_rows(counted_profile(spark, data_dir, study, flags.rows), "copies")
-        return replace_table(with_eligibility(profile), folder, "patient_eligibility")
+    return patients
+
 
+def _patient_flags(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    """The study and comorbidity flags of each identity, from one pass over one window."""
+    codes = all_codes(read_table(spark, data_dir, "code_lists"), study)
+    cohorts = (*STUDY_COHORTS, *COMORBIDITY_COHORTS)
+    flagged = claim_cohort_flags(spark, data_dir, codes, cohorts, study=study)
+    return ever_flagged(flagged, IDENTITY, cohorts)
 
-def _patient_traits(spark: SparkSession, data_dir: str, flags: DataFrame) -> DataFrame:
-    """All that is looked up by the exact patient id."""
+
+def _patient_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's age bands and genders, combined with their BMI bands."""
     register = read_table(spark, data_dir, "patient_ref").fillna(NO_MATCH, ["gender"])
     demographics = register.select("patient_id", age_band().alias("age_band"), "gender")
-    recorded = combine_lookups([demographics, read_table(spark, data_dir, "patient_bmi")], "patient_id")
-    comorbidities = ever_flagged(flags, ["patient_id"], COMORBIDITY_COHORTS)
-    return comorbidities.join(recorded, "patient_id", "left")
+    return combine_lookups([demographics, read_table(spark, data_dir, "patient_bmi")], "patient_id")
 
 
 def _plan_terms(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:

@@ -115,11 +115,8 @@ def approx_brand_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         .repartition("brand_a")
         .join(sketches.toDF("brand_a", "a"), "brand_a")
         .join(sketches.toDF("brand_b", "b"), "brand_b")
-        .withColumn("either_estimate", F.expr("theta_sketch_estimate(theta_union(a, b))"))
-        .selectExpr(
-            "brand_a",
-            "brand_b",
-            "least(theta_sketch_estimate(theta_intersection(a, b)), either_estimate) AS both_estimate",
-            "either_estimate",
-        )
+        .withColumn("both_estimate", F.theta_sketch_estimate(F.theta_intersection("a", "b")))
+        .withColumn("either_estimate", F.theta_sketch_estimate(F.theta_union("a", "b")))
+        .withColumn("both_estimate", F.least("both_estimate", "either_estimate"))
+        .select("brand_a", "brand_b", "both_estimate", "either_estimate")
     )

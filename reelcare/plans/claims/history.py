@@ -50,12 +50,13 @@ def cohort_monthly_backfill(
         .groupBy("cohort", "run")
         .agg(F.expr("sum(enters) AS entered_count"), F.expr("sum(1 - enters) AS exited_count"))
     )
-    size = F.sum(F.expr("entered_count - exited_count")).over(Window.partitionBy("cohort").orderBy("run"))
+    so_far = Window.partitionBy("cohort").orderBy("run")
+    size = F.sum(F.expr("entered_count - exited_count")).over(so_far).alias("patient_count")
     return (
         runs.withColumn("cohort", F.explode(F.lit(list(cohort_rules(study)))))
         .join(turnover, ["cohort", "run"], "left")
         .fillna(0)
-        .select("window_end", "cohort", size.alias("patient_count"), "entered_count", "exited_count")
+        .select("window_end", "cohort", size, "entered_count", "exited_count")
     )
 
 

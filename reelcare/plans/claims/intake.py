@@ -15,7 +15,8 @@ from reelcare.sources.keyed_table import KeyedTable
 from reelcare.sources.tables import read_table, replace_table
 from reelcare.workspace import output_folder, run_together
 
-LINE_KEY = ("feed", "claim_id", "line_no")
+# The claim id comes first because sorts and merges compare the first key column fastest.
+LINE_KEY = ("claim_id", "line_no", "feed")
 _LINE_VALUES = ("patient_id", "person_id", "plan_id", "service_date", "code")
 
 ACCEPTED = "accepted"
@@ -51,7 +52,8 @@ def claims_load_validation(
 
     def store_accepted() -> DataFrame:
         parts = ["feed", "service_month"]
-        rows = judged.where(is_accepted).withColumn("service_month", F.trunc("service_date", "month"))
+        month = F.trunc("service_date", "month")
+        rows = judged.where(is_accepted).withColumn("service_month", month)
         # Rebalancing gives each folder few files, yet splits a large month over many tasks.
         stored = replace_table(rows.hint("rebalance", *parts), folder, "accepted_claims", parts)
         # A folder name cannot tell an empty feed name from null.
@@ -93,15 +95,18 @@ def merge_delivery(table: KeyedTable, delivery: DataFrame, label: str) -> None:
 def claims_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``current_claims`` by merging one delivery per year of loading.
 
-    A delivery is named by its year and size. A rerun goes on with the first one not yet applied,
-    and merges a year again if it has gained rows.
+    A delivery is named by its last load time and its size. A rerun goes on with the first one
+    not yet applied, and merges a year again if it has gained rows.
     """
     claims = read_table(spark, data_dir, "claims")
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/current_claims", LINE_KEY)
-    for year, size in sorted(claims.groupBy(F.year("loaded_at")).count().collect()):
+    deliveries = claims.groupBy(F.year("loaded_at")).agg(F.max("loaded_at"), F.count("*"))
+    for year, last_load, size in sorted(deliveries.collect()):
         start = f"TIMESTAMP_NTZ '{year:04d}-01-01 00:00:00'"
         delivery = claims.where(f"loaded_at >= {start} AND loaded_at < {start} + INTERVAL 1 YEAR")
-        merge_delivery(table, delivery, f"{year}-{size}")
+        merge_delivery(table, delivery, f"{last_load:%Y%m%dT%H%M%S%f}-{size}")
     if not table.exists():
         merge_delivery(table, claims, "empty")
-    return table.read()
+    return table.read().select(
+        "feed", "claim_id", "line_no", *_LINE_VALUES, "loaded_at", "first_loaded_at"
+    )

@@ -13,7 +13,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelcare.operators.intervals import merge_intervals
 from reelcare.operators.joins import skew_join
+from reelcare.operators.ranking import first_per_group
 from reelcare.operators.stacking import stack
 from reelcare.plans.claims.code_sets import (
     drug_brands,
@@ -21,9 +23,10 @@ from reelcare.plans.claims.code_sets import (
     injectable_brands,
     with_listed_code,
 )
+from reelcare.plans.claims.cohorts import claims_window
 from reelcare.plans.claims.study import DEFAULT_STUDY, Study
 from reelcare.sources.tables import read_table
-from reelcare.workspace import Stage
+from reelcare.workspace import materialize
 
 
 def dated_claims(claims: DataFrame) -> DataFrame:
@@ -68,12 +71,14 @@ def diagnosis_to_treatment(
         .groupBy("patient_id", "brand", F.expr("nvl2(brand, service_date, NULL) AS fill_date"))
         .agg(F.expr("min(nvl2(brand, NULL, service_date)) AS diagnosed"))
     )
+    first_diagnosis = F.min("diagnosed").over(Window.partitionBy("patient_id"))
+    next_fill = "min(struct(fill_date, brand)) FILTER (WHERE fill_date >= diagnosis_date)"
     return (
-        events.withColumn("diagnosis_date", F.min("diagnosed").over(Window.partitionBy("patient_id")))
+        events.withColumn("diagnosis_date", first_diagnosis)
         .where("diagnosis_date IS NOT NULL")
         .groupBy("patient_id", "diagnosis_date")
         .agg(
-            F.expr("min(struct(fill_date, brand)) FILTER (WHERE fill_date >= diagnosis_date) AS fill"),
+            F.expr(f"{next_fill} AS fill"),
             F.expr("count_if(fill_date < diagnosis_date) > 0 AS treated_before"),
         )
         .selectExpr(
@@ -99,7 +104,40 @@ def brand_switches(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .withColumn("from_brand", F.lag("to_brand").over(history))
         .groupBy(F.expr("trunc(service_date, 'month') AS service_month"), "from_brand", "to_brand")
-        .agg(F.expr("count(*) AS fill_count"), F.expr("count(DISTINCT patient_id) AS patient_count"))
+        .agg(
+            F.expr("count(*) AS fill_count"), F.expr("count(DISTINCT patient_id) AS patient_count")
+        )
+    )
+
+
+def treatment_persistence(
+    spark: SparkSession, data_dir: str, max_gap_days: int = 60, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Trace how many patients stay on each injectable, by 30-day period since their first fill.
+
+    A first episode has stopped once more than ``max_gap_days`` pass without a fill. One that may
+    still run at the end of the claims window is censored. ``persistence`` is the Kaplan-Meier
+    estimate of the share whose fills go on beyond the period.
+    """
+    claims = read_table(spark, data_dir, "claims")
+    _, end = claims_window(claims, study).bounds()
+    brands = injectable_brands(read_table(spark, data_dir, "code_lists"), study)
+    days = (
+        skew_join(dated_claims(claims).where(F.col("service_date") <= end), brands, ["code"])
+        .selectExpr("patient_id", "brand", "service_date AS began", "service_date AS ended")
+        .distinct()
+    )
+    course = ["patient_id", "brand"]
+    episodes = merge_intervals(days, course, "began", "ended", max_gap_days)
+    has_stopped = F.datediff(end, "ended") > max_gap_days
+    so_far = Window.partitionBy("brand").orderBy("period")
+    from_here = Window.partitionBy("brand").orderBy(F.desc("period"))
+    return (
+        first_per_group(episodes, course, ["began"])
+        .groupBy("brand", F.expr("int(datediff(ended, began) DIV 30) AS period"))
+        .agg(F.count_if(has_stopped).alias("stopped"), F.count_if(~has_stopped).alias("censored"))
+        .withColumn("at_risk", F.sum(F.expr("stopped + censored")).over(from_here))
+        .withColumn("persistence", F.product(F.expr("1 - stopped / at_risk")).over(so_far))
     )
 
 
@@ -112,13 +150,14 @@ def frequent_diagnosis_sets(
     """
     claims = read_table(spark, data_dir, "claims").where("patient_id IS NOT NULL")
     diagnoses = with_listed_code(claims, read_table(spark, data_dir, "code_lists"), "diagnosis_dim")
-    baskets = Stage(diagnoses.groupBy("patient_id").agg(F.expr("collect_set(code) AS items")))
-    patients = max(baskets.count, 1)
+    per_patient = diagnoses.groupBy("patient_id").agg(F.expr("collect_set(code) AS items"))
+    baskets = materialize(per_patient.select("items"))
+    patients = max(baskets.count(), 1)
     needed = max(min_patients, math.ceil(Fraction(str(min_support)) * patients))
     # Half a patient less keeps floating-point error from raising the miner's threshold.
     miner = FPGrowth(minSupport=min((needed - 0.5) / patients, 1.0))
     return (
-        miner.fit(baskets.rows)
+        miner.fit(baskets)
         .freqItemsets.where(f"size(items) > 1 AND freq >= {needed}")
         .selectExpr(
             "array_join(sort_array(items), ',') AS code_set",

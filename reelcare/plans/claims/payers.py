@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 from reelcare.functions.rules import recode
 from reelcare.operators.joins import repeat_rows, skew_join
 from reelcare.operators.ranking import first_per_group, nulls_last
-from reelcare.operators.stacking import stack
-from reelcare.plans.claims.cohorts import IDENTITY, patient_cohort_flags
+from reelcare.operators.stacking import labelled
+from reelcare.plans.claims.code_sets import cohort_codes
+from reelcare.plans.claims.cohorts import (
+    IDENTITY,
+    STUDY_COHORTS,
+    claims_window,
+    flag_claims,
+    patient_cohort_flags,
+)
 from reelcare.plans.claims.study import DEFAULT_STUDY, Study
 from reelcare.sources.tables import read_table
 
@@ -35,7 +42,8 @@ def latest_recorded(kind: str) -> Column:
 
 def with_plan_source(claims: DataFrame, study: Study) -> DataFrame:
     """Name the plan table in which each claim's plan is looked up."""
-    return claims.withColumn("plan_source", recode("feed", study.feed_plan_sources, study.plan_source))
+    source = recode("feed", study.feed_plan_sources, study.plan_source)
+    return claims.withColumn("plan_source", source)
 
 
 def with_payment_methods(claims: DataFrame, plans: DataFrame, study: Study) -> DataFrame:
@@ -44,14 +52,13 @@ def with_payment_methods(claims: DataFrame, plans: DataFrame, study: Study) -> D
     return skew_join(with_plan_source(claims, study), methods, ["plan_source", "plan_id"], "left")
 
 
-def pool_feeds(feeds: Sequence[tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """As ``with_payment_methods``, for separate feeds that each come with their plan table."""
-    return stack(
-        [
-            skew_join(feed, plans.select("plan_id", "payment_method").distinct(), ["plan_id"], "left")
-            for feed, plans in feeds
-        ]
-    )
+def pool_feeds(feeds: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """As ``with_payment_methods``, for named feeds that each come with their own plan table."""
+    pooled = {}
+    for name, (claims, plans) in feeds.items():
+        methods = plans.select("plan_id", "payment_method").distinct()
+        pooled[name] = skew_join(claims.drop("feed"), methods, ["plan_id"], "left")
+    return labelled(pooled, "feed")
 
 
 def counted_claims(claims: DataFrame, since: dt.date) -> DataFrame:
@@ -81,46 +88,49 @@ def read_guesses(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
     return guess_plans(with_payment_methods(claims, plans, study), study.plans_since)
 
 
-def resolve_plans(
-    members: DataFrame, guesses: DataFrame, register: DataFrame, plans: DataFrame, study: Study
-) -> DataFrame:
-    """Add ``PLAN_COLUMNS`` and ``copies`` to rows that have a ``patient_id``.
+def read_recorded_plans(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    """The register's plan and its payment method for each ``padded_id``.
 
-    Plan and method each fall back to the guess on their own, so they may describe different
-    plans. Every matching register row and plan row counts, even identical ones; those are
-    carried as ``copies`` so that a much repeated row does not swell one task.
+    Every register row and plan row counts, even identical ones. Those are carried as ``copies``,
+    so that a much repeated row does not swell one task.
     """
-    recorded = register.groupBy(
-        padded_id(study).alias("padded_id"), latest_recorded("frequent").alias("recorded_plan")
-    ).agg(F.expr("count(*) AS register_rows"))
+    plan = latest_recorded("frequent").alias("recorded_plan")
+    recorded = (
+        read_table(spark, data_dir, "patient_ref")
+        .groupBy(padded_id(study).alias("padded_id"), plan)
+        .agg(F.expr("count(*) AS register_rows"))
+    )
     methods = (
-        plans.where(F.col("plan_source") == study.plan_source)
-        .selectExpr("plan_id AS recorded_plan", "payment_method AS recorded_method")
-        .groupBy("recorded_plan", "recorded_method")
+        read_table(spark, data_dir, "payer_plans")
+        .where(F.col("plan_source") == study.plan_source)
+        .groupBy(F.expr("plan_id AS recorded_plan"), F.expr("payment_method AS recorded_method"))
         .agg(F.expr("count(*) AS plan_rows"))
     )
-    guessed = guesses.selectExpr(
-        "patient_id", "plan_id AS guessed_plan", "payment_method AS guessed_method"
-    )
-    rows = skew_join(members, guessed, ["patient_id"], "left").withColumn("padded_id", padded_id(study))
-    records = skew_join(recorded, methods, ["recorded_plan"], "left")
-    return skew_join(rows, records, ["padded_id"], "left").selectExpr(
+    copies = "register_rows * coalesce(plan_rows, 1) AS copies"
+    matched = skew_join(recorded, methods, ["recorded_plan"], "left")
+    return matched.selectExpr("padded_id", "recorded_plan", "recorded_method", copies)
+
+
+def resolve_plans(
+    members: DataFrame, recorded: DataFrame, guesses: DataFrame, study: Study
+) -> DataFrame:
+    """Add ``PLAN_COLUMNS`` and ``copies`` to rows that have a ``patient_id``.
+
+    Plan and method each fall back to the guess on their own, so they may describe different plans.
+    """
+    guessed = skew_join(members, guesses, ["patient_id"], "left")
+    padded = guessed.withColumn("padded_id", padded_id(study))
+    return skew_join(padded, recorded, ["padded_id"], "left").selectExpr(
         *members.columns,
         "recorded_plan",
         "recorded_method",
-        "guessed_method",
-        "coalesce(recorded_method, guessed_method) AS final_method",
-        "coalesce(recorded_plan, guessed_plan) AS final_plan",
-        "coalesce(register_rows, 1) * coalesce(plan_rows, 1) AS copies",
+        "payment_method AS guessed_method",
+        "coalesce(recorded_method, payment_method) AS final_method",
+        "coalesce(recorded_plan, plan_id) AS final_plan",
+        "coalesce(copies, 1) AS copies",
     )
 
 
-def read_resolved(spark: SparkSession, data_dir: str, members: DataFrame, study: Study) -> DataFrame:
-    """``resolve_plans`` with the claims, register and plans of a data folder."""
-    register, plans = (read_table(spark, data_dir, name) for name in ("patient_ref", "payer_plans"))
-    return resolve_plans(members, read_guesses(spark, data_dir, study), register, plans, study)
-
-
 def opt_in_answers(sheet: DataFrame, bridge: DataFrame, forced: Mapping[str, str]) -> DataFrame:
     """Distinct ``plan_id`` and ``opt_in`` of the plans whose name is in the sheet, in any case.
 
@@ -134,19 +144,34 @@ def opt_in_answers(sheet: DataFrame, bridge: DataFrame, forced: Mapping[str, str
     return skew_join(plans, answers, ["name"]).select("plan_id", answer).distinct()
 
 
-def best_guess_plan(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def best_guess_plan(
+    spark: SparkSession,
+    data_dir: str,
+    feeds: Mapping[str, tuple[DataFrame, DataFrame]] | None = None,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
     """Guess each study patient's plan and payment method from their most distinct claims.
 
+    ``feeds`` may give each feed's claims and plan table by name, in place of the stacked tables.
     The population is applied after counting, when a busy patient is down to one row.
     """
-    population = patient_cohort_flags(spark, data_dir, study).select("patient_id").distinct()
-    return read_guesses(spark, data_dir, study).join(population, "patient_id")
+    if feeds:
+        claims = paid = pool_feeds(feeds)
+    else:
+        claims = read_table(spark, data_dir, "claims")
+        paid = with_payment_methods(claims, read_table(spark, data_dir, "payer_plans"), study)
+    codes = cohort_codes(read_table(spark, data_dir, "code_lists"), study)
+    hits = flag_claims(claims, codes, STUDY_COHORTS, claims_window(claims, study))
+    population = hits.select("patient_id").distinct()
+    return guess_plans(paid, study.plans_since).join(population, "patient_id")
 
 
 def resolved_plan(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Settle each study patient's plan and payment method: the recorded one, else the guess."""
     members = patient_cohort_flags(spark, data_dir, study).select(*IDENTITY)
-    return repeat_rows(read_resolved(spark, data_dir, members, study), "copies")
+    recorded = read_recorded_plans(spark, data_dir, study)
+    resolved = resolve_plans(members, recorded, read_guesses(spark, data_dir, study), study)
+    return repeat_rows(resolved, "copies")
 
 
 def plan_opt_in(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -46,9 +46,11 @@ def eligibility_funnel_counts(
     """
     flags = (*STUDY_COHORTS, *COMORBIDITY_COHORTS, *ELIGIBILITY_RULES)
     measures = ("population", *flags)
-    rows = with_eligibility(_known_patients(spark, data_dir, study)).withColumn("population", F.lit(1))
-    patients = rows.groupBy("patient_id").agg(
-        *(F.expr(f"sum({name} * copies) AS {name}") for name in measures)
+    rows = with_eligibility(_known_patients(spark, data_dir, study))
+    patients = (
+        rows.withColumn("population", F.lit(1))
+        .groupBy("patient_id")
+        .agg(*(F.expr(f"sum({name} * copies) AS {name}") for name in measures))
     )
     totals = ", ".join(
         f"""struct(

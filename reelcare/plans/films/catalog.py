@@ -17,9 +17,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcare.functions.rules import recode
 from reelcare.functions.text import empty_to_null
 from reelcare.operators.mapping import map_columns
 from reelcare.operators.ordering import with_position
@@ -27,16 +28,19 @@ from reelcare.operators.ranking import last_per_group
 from reelcare.operators.stacking import append_in_order
 from reelcare.plans.films.flat import FLAT_ORDER, flat_rows, read_flat
 from reelcare.plans.films.handoff import HANDOFF_ORDER, Handoff
-from reelcare.plans.films.nested import NESTED_ORDER, checked_nested, last_nested_rows, read_nested
+from reelcare.plans.films.nested import (
+    NESTED_ORDER,
+    NESTED_TABLES,
+    checked_nested,
+    last_nested_rows,
+    read_nested,
+)
 from reelcare.plans.films.rules import CATALOG_COLUMNS, DEFAULT_RULES, TEXT_COLUMNS, CatalogRules
 from reelcare.plans.films.scraped import SCRAPED_ORDER, film_catalog_scraped, read_scraped
 from reelcare.sources.csv import write_csv
-from reelcare.sources.tables import replace_table
+from reelcare.sources.tables import fingerprint, replace_table
 from reelcare.workspace import output_folder, run_together
 
-_FLAT_INPUTS = ("films_flat",)
-_MERGED_INPUTS = (*_FLAT_INPUTS, "films_nested", "film_credits")
-
 
 class OrderedRows(NamedTuple):
     """Catalog rows with the further columns that put them in order."""
@@ -78,6 +82,11 @@ def final_rows(
     return merge_pages(scraped, OrderedRows(as_handed_off(merged.rows), merged.order))
 
 
+def winning_source() -> Column:
+    """'flat', 'nested' or 'scraped', for a row of ``final_rows``."""
+    return recode("file_rank", {0: "flat", 1: "nested"}, "scraped")
+
+
 def film_catalog_flat(
     spark: SparkSession,
     data_dir: str,
@@ -144,10 +153,12 @@ def film_catalog_final(
 
 
 def _flat_handoff(spark: SparkSession, data_dir: str, folder: str, rules: CatalogRules) -> Handoff:
-    return Handoff(spark, f"{folder}/catalog_flat", data_dir, _FLAT_INPUTS, rules, indexed=True)
+    origin = fingerprint(spark, data_dir, ["films_flat"], rules)
+    return Handoff(spark, f"{folder}/catalog_flat", origin, indexed=True)
 
 
 def _merged_handoff(
     spark: SparkSession, data_dir: str, folder: str, rules: CatalogRules
 ) -> Handoff:
-    return Handoff(spark, f"{folder}/catalog_merged", data_dir, _MERGED_INPUTS, rules)
+    origin = fingerprint(spark, data_dir, ["films_flat", *NESTED_TABLES], rules)
+    return Handoff(spark, f"{folder}/catalog_merged", origin)

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcare.plans.films.rules import TEXT_COLUMNS, CatalogRules
+from reelcare.plans.films.rules import TEXT_COLUMNS
 from reelcare.sources import files
 from reelcare.sources.csv import read_csv, write_csv
-from reelcare.sources.tables import table_path
 
 HANDOFF_ORDER = "handoff_order"
 _CATALOG_TYPES = {**dict.fromkeys(TEXT_COLUMNS, "string"), "title_year": "int"}
@@ -19,25 +15,15 @@ _CATALOG_TYPES = {**dict.fromkeys(TEXT_COLUMNS, "string"), "title_year": "int"}
 class Handoff:
     """A stage's output, which counts as complete only once it is sealed.
 
-    The seal is written last and is named after the stage's inputs and rules. A restarted job
-    therefore reuses neither a half-written folder nor one made from other data.
+    The seal is written last, and is named after ``origin``: a fingerprint of the stage's inputs
+    and rules. A restarted job thus reuses neither a half-written folder nor an outdated one.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        data_dir: str,
-        inputs: Sequence[str],
-        rules: CatalogRules,
-        indexed: bool = False,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, origin: str, indexed: bool = False) -> None:
         self._spark = spark
         self._path = path
         self._indexed = indexed
-        sources = [table_path(spark, data_dir, name) for name in inputs]
-        origin = repr([rules, *((source, files.extent(spark, source)) for source in sources)])
-        self._seal = f"{path}/_SEALED-{hashlib.sha256(origin.encode()).hexdigest()[:16]}"
+        self._seal = f"{path}/_SEALED-{origin}"
 
     def is_complete(self) -> bool:
         """Whether the folder was written to the end, from the present inputs and rules."""

@@ -28,6 +28,7 @@ from reelcare.plans.films.rules import (
 from reelcare.sources.tables import read_table, replace_table
 from reelcare.workspace import materialize_all, output_folder
 
+NESTED_TABLES = ("films_nested", "film_credits")
 NESTED_ORDER = ("film_row", "credit_row")
 _METADATA_COLUMNS = (
     "row_no",

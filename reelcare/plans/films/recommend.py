@@ -15,7 +15,7 @@ from reelcare.operators.neighbours import by_score, cosine, nearest_neighbours
 from reelcare.operators.ranking import top_per_group
 from reelcare.plans.films.catalog import final_rows
 from reelcare.plans.films.nested import viewer_rating
-from reelcare.plans.films.rules import ABSENT, ACTOR_COLUMNS, DEFAULT_RULES, UNKNOWN, CatalogRules
+from reelcare.plans.films.rules import ACTOR_COLUMNS, DEFAULT_RULES, PLACEHOLDERS, CatalogRules
 from reelcare.sources.tables import read_table, replace_table
 from reelcare.workspace import materialize, output_folder
 
@@ -47,7 +47,7 @@ def film_features() -> Column:
         "director:": F.array("director_name"),
         "genre:": split_tokens("genres"),
     }
-    placeholders = F.lit(["", ABSENT, UNKNOWN])
+    placeholders = F.lit(list(PLACEHOLDERS))
 
     def tagged(tag: str) -> Column:
         known = F.array_except(kinds[tag], placeholders)

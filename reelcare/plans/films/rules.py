@@ -13,6 +13,7 @@ CATALOG_COLUMNS = (*TEXT_COLUMNS, "title_year")
 # Placeholders: a field that the flat file leaves empty, and a person or genre that a film lacks.
 UNKNOWN = "unknown"
 ABSENT = " "
+PLACEHOLDERS = ("", ABSENT, UNKNOWN)
 
 
 @dataclass(frozen=True)

@@ -10,9 +10,17 @@ from reelcare.functions.text import words
 from reelcare.operators.ranking import first_per_group
 from reelcare.operators.spelling import edit_distance_join
 from reelcare.operators.stacking import labelled
+from reelcare.plans.films.catalog import final_rows, winning_source
 from reelcare.plans.films.flat import flat_rows, read_flat
 from reelcare.plans.films.nested import counted_nested_rows, read_nested, release_year
-from reelcare.plans.films.rules import ABSENT, CATALOG_COLUMNS, DEFAULT_RULES, UNKNOWN, CatalogRules
+from reelcare.plans.films.rules import (
+    ABSENT,
+    CATALOG_COLUMNS,
+    DEFAULT_RULES,
+    PLACEHOLDERS,
+    UNKNOWN,
+    CatalogRules,
+)
 from reelcare.plans.films.scraped import read_scraped
 from reelcare.plans.films.updates import last_flat_per_title, last_nested_per_title
 from reelcare.sources.tables import read_table
@@ -70,6 +78,21 @@ def film_title_collisions(
     )
 
 
+def catalog_source_mix(
+    spark: SparkSession, data_dir: str, rules: CatalogRules = DEFAULT_RULES
+) -> DataFrame:
+    """Count each year's published titles by the source that won, and their placeholder values.
+
+    A year that one source alone feeds, or feeds poorly, gets weak recommendations.
+    """
+    gaps = {"no_director": "director_name", "no_actor": "actor_1_name", "no_genre": "genres"}
+    counts = (F.count_if(F.col(cell).isin(*PLACEHOLDERS)).alias(gap) for gap, cell in gaps.items())
+    catalog = final_rows(spark, data_dir, rules).rows
+    return catalog.groupBy("title_year", winning_source().alias("origin")).agg(
+        F.expr("count(*) AS title_count"), *counts
+    )
+
+
 def film_title_fuzzy_matches(
     spark: SparkSession,
     data_dir: str,

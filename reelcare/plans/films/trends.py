@@ -13,7 +13,7 @@ from reelcare.sources.tables import read_table
 def genre_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each genre's number, share and vote-weighted rating of films per release year."""
     films = latest_per_film(
-        read_table(spark, data_dir, "films_nested"),
+        read_table(spark, data_dir, "films_nested", spread=True),
         release_year=release_year(),
         genres=genre_set(),
         rating=viewer_rating(),

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from reelcare.operators.ranking import last_per_group
 from reelcare.plans.films.flat import FLAT_ORDER, flat_rows, read_flat
-from reelcare.plans.films.nested import NESTED_ORDER, last_nested_rows, read_nested
+from reelcare.plans.films.nested import NESTED_ORDER, NESTED_TABLES, last_nested_rows, read_nested
 from reelcare.plans.films.rules import CATALOG_COLUMNS, DEFAULT_RULES, CatalogRules
 from reelcare.sources.keyed_table import KeyedTable
+from reelcare.sources.tables import fingerprint
 from reelcare.workspace import output_folder
 
 
@@ -54,8 +55,14 @@ def film_catalog_upsert(
     output_dir: str | None = None,
     rules: CatalogRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Store the flat catalog, merge the nested films into it by title, and say what changed."""
+    """Merge the nested films into the table ``stored_catalog`` by title, and say what changed.
+
+    A first run starts the table from the flat file.
+    """
     path = f"{output_folder(spark, output_dir)}/stored_catalog"
     catalog = KeyedTable(spark, path, ["movie_title"])
-    deliver(catalog, last_flat_per_title(spark, data_dir, rules).where("movie_title <> ''"), "flat")
-    return deliver(catalog, last_nested_per_title(spark, data_dir, rules), "nested")
+    if not catalog.exists():
+        start = last_flat_per_title(spark, data_dir, rules).where("movie_title <> ''")
+        deliver(catalog, start, "start")
+    label = fingerprint(spark, data_dir, NESTED_TABLES, rules)
+    return deliver(catalog, last_nested_per_title(spark, data_dir, rules), label)

@@ -13,11 +13,10 @@ from reelcare.functions.rules import matching_labels
 from reelcare.functions.text import empty_to_null
 from reelcare.operators.joins import skew_join
 from reelcare.operators.stacking import labelled
+from reelcare.plans.films.nested import NESTED_TABLES
 from reelcare.sources.tables import read_table, replace_table
 from reelcare.workspace import materialize, output_folder, run_together
 
-_TABLES = ("films_nested", "film_credits")
-
 
 def film_source_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -33,7 +32,7 @@ def film_source_validation(
         name: read_table(spark, data_dir, name, spread=True).withColumn(
             "film_key", numeric_id("film_id")
         )
-        for name in _TABLES
+        for name in NESTED_TABLES
     }
     suspects = materialize(_suspect_ids(tables))
 
@@ -49,8 +48,8 @@ def film_source_validation(
         quarantine = stored.where("verdict = 'quarantine'")
         return quarantine.selectExpr("row_no", "explode(faults) AS fault")
 
-    faults = run_together(spark, *(partial(check, name) for name in _TABLES))
-    return labelled(dict(zip(_TABLES, faults)), "source_table")
+    faults = run_together(spark, *(partial(check, name) for name in NESTED_TABLES))
+    return labelled(dict(zip(NESTED_TABLES, faults)), "source_table")
 
 
 def _suspect_ids(tables: dict[str, DataFrame]) -> DataFrame:

@@ -3,38 +3,50 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcare.sources import files
-from reelcare.sources.schemas import SCHEMAS, ddl
-from reelcare.sources.tables import read_table, replace_table, table_path
+from reelcare.sources.tables import fingerprint, read_table, table_path
 
 # A backlog is worked off in at least this many batches, and in more if they would exceed the
 # given size per core. A stop then loses only the batch in progress.
 _BACKLOG_BATCHES = 3
 _BATCH_BYTES_PER_CORE = 1 << 30
-_LEAST_FILE_BYTES = 512 << 10
+_LEAST_FILE_BYTES = 256 << 10
 
 
-def read_arrivals(spark: SparkSession, data_dir: str, name: str, work_dir: str) -> DataFrame:
-    """Stream an input table with its declared schema.
+def read_arrivals(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], work_dir: str
+) -> DataFrame:
+    """Stream the given columns of an input table, or all of them, with their declared types.
 
     A folder of Parquet files is followed where it lies, so a later run picks up the files added
     since. Any other table is first cut into files under ``work_dir``, once.
     """
-    path = table_path(spark, data_dir, name)
+    table, path = read_table(spark, data_dir, name, columns), table_path(spark, data_dir, name)
     extent = files.extent(spark, path)
     cores = spark.sparkContext.defaultParallelism
     batches = max(_BACKLOG_BATCHES, math.ceil(extent.size / (cores * _BATCH_BYTES_PER_CORE)))
-    table = read_table(spark, data_dir, name)
-    if extent.is_folder and path.endswith(".parquet"):
-        files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
-    else:
-        files_per_batch = min(cores, math.ceil(extent.size / (batches * _LEAST_FILE_BYTES)))
+    if not (extent.is_folder and path.endswith(".parquet")):
+        pieces = batches * min(cores, math.ceil(extent.size / (batches * _LEAST_FILE_BYTES)))
         path = f"{work_dir}/arrivals"
-        if not files.exists(spark, f"{path}/_COMPLETE"):
-            replace_table(table.repartition(batches * files_per_batch), work_dir, "arrivals")
-            files.publish_text(spark, f"{path}/_COMPLETE", "")
-    reader = spark.readStream.schema(ddl(SCHEMAS[name]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        _cut_once(table, path, pieces, fingerprint(spark, data_dir, [name]))
+        table = spark.read.schema(table.schema).parquet(path)
+    files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def _cut_once(table: DataFrame, path: str, pieces: int, origin: str) -> None:
+    spark, marker = table.sparkSession, f"{path}/_ORIGIN"
+    if not files.exists(spark, marker):
+        rows_per_file = math.ceil(table.count() / pieces)
+        table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path)
+        files.publish_text(spark, marker, origin)
+    elif files.read_text(spark, marker) != origin:
+        raise ValueError(
+            f"the input has changed since it was copied to {path};"
+            " to add rows to a stream, let them arrive as new files in a Parquet folder"
+        )

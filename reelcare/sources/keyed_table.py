@@ -96,16 +96,13 @@ class KeyedTable:
         label: str,
         note: str | None = None,
     ) -> None:
-        """Upsert ``combine`` of the changes and the stored rows that have their keys."""
-        if not self.exists():
-            self.upsert(combine(changes), label, note)
-            return
-        changes.persist()
-        try:
-            stored = self.read(changes.select(*self._keys))
-            self.upsert(combine(stored.unionByName(changes)), label, note)
-        finally:
-            changes.unpersist()
+        """Upsert ``combine`` of the changes and the stored rows that have their keys.
+
+        ``changes`` is read twice.
+        """
+        if self.exists():
+            changes = self.read(changes.select(*self._keys)).unionByName(changes)
+        self.upsert(combine(changes), label, note)
 
     def _commit_names(self) -> list[str]:
         return files.list_names(self._spark, f"{self._path}/commits")

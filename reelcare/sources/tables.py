@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Sequence
 from functools import lru_cache
@@ -32,9 +33,9 @@ def read_table(
 ) -> DataFrame:
     """Read ``<name>.parquet``, or else ``<name>.csv``, with its declared types.
 
-    Either may be one file or a folder of files. ``columns`` narrows what the source must
-    have. ``spread`` is for callers that parse long texts: it shares a table out among the
-    cores if, and only if, it is too small for the scan to do that.
+    Either may be one file or a folder of files. ``columns`` narrows what the source must have.
+    ``spread`` is for callers that parse long texts: if the table is too small for the scan to use
+    all cores, it is shared out among them by its first column.
     """
     schema = {column: SCHEMAS[name][column] for column in columns or SCHEMAS[name]}
     path = table_path(spark, data_dir, name)
@@ -42,17 +43,12 @@ def read_table(
     if path.endswith(".csv"):
         table = _read_csv_table(spark, path, schema)
     else:
-        found = match_columns(path, _stored_columns(spark, path, extent) or list(schema), schema)
-        declared = ddl({found[column]: kind for column, kind in schema.items()})
-        table = spark.read.schema(declared).parquet(path)
-        if table.columns != list(schema):
-            table = table.withColumnsRenamed({old: new for new, old in found.items()})
-            table = table.select(*schema)
+        table = _read_parquet_table(spark, path, schema, extent)
     if spread:
         cores = spark.sparkContext.defaultParallelism
         tasks = min(cores, math.ceil(extent.size / _LEAST_BYTES_PER_TASK))
         if extent.files < tasks and extent.size < cores * _AMPLE_BYTES_PER_CORE:
-            return table.repartition(tasks)
+            return table.repartition(tasks, next(iter(schema)))
     return table
 
 
@@ -65,6 +61,15 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
 
 
+def fingerprint(
+    spark: SparkSession, data_dir: str, names: Sequence[str], settings: object = None
+) -> str:
+    """A short text that changes with the files of the named tables, or with the settings."""
+    paths = [table_path(spark, data_dir, name) for name in names]
+    origin = repr([settings, *((path, files.extent(spark, path)) for path in paths)])
+    return hashlib.sha256(origin.encode()).hexdigest()[:16]
+
+
 def replace_table(
     frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -75,6 +80,18 @@ def replace_table(
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _read_parquet_table(
+    spark: SparkSession, path: str, schema: dict[str, str], extent: files.Extent
+) -> DataFrame:
+    """Spark would read an absent column as null, so the stored names are checked first."""
+    found = match_columns(path, _stored_columns(spark, path, extent) or list(schema), schema)
+    declared = ddl({found[column]: kind for column, kind in schema.items()})
+    table = spark.read.schema(declared).parquet(path)
+    if table.columns == list(schema):
+        return table
+    return table.withColumnsRenamed({old: new for new, old in found.items()}).select(*schema)
+
+
 @lru_cache(maxsize=64)
 def _stored_columns(spark: SparkSession, path: str, extent: files.Extent) -> tuple[str, ...]:
     """A Parquet table's column names; none if it has no files yet.

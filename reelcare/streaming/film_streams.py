@@ -12,8 +12,8 @@ from reelcare.plans.films.scraped import (
     scraped_rows,
     title_genre_lookup,
 )
-from reelcare.streaming.runner import StreamJob
-from reelcare.workspace import Stage
+from reelcare.streaming.runner import StreamJob, merge_batch
+from reelcare.workspace import Scratch
 
 
 def stream_film_pages(
@@ -33,11 +33,12 @@ def stream_film_pages(
     def latest(rows: DataFrame) -> DataFrame:
         return last_per_group(rows, ["movie_title"], SCRAPED_ORDER)
 
-    with Stage(title_genre_lookup(spark, data_dir, rules)) as genres:
+    with Scratch(spark) as scratch:
+        genres = scratch.keep(title_genre_lookup(spark, data_dir, rules))
 
         def apply(pages: DataFrame, label: str) -> None:
-            rows = scraped_rows(quarterly_tables(pages, rules), genres.rows)
-            table.merge(rows.dropna(subset=CATALOG_COLUMNS), latest, label)
+            rows = scraped_rows(quarterly_tables(pages, rules), genres)
+            merge_batch(table, latest, rows.dropna(subset=CATALOG_COLUMNS), label)
 
         catalog = job.maintain(job.source(data_dir, "film_pages"), table, apply)
     return catalog.select(*CATALOG_COLUMNS, "page_id")

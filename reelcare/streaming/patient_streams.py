@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcare.functions.rules import recode
 from reelcare.operators.intervals import merge_intervals
 from reelcare.operators.joins import as_of_join, skew_join
 from reelcare.plans.claims.code_sets import cohort_codes, with_listed_code
@@ -16,9 +17,10 @@ from reelcare.plans.claims.journeys import dated_claims
 from reelcare.plans.claims.study import DEFAULT_STUDY, Study
 from reelcare.sources.keyed_table import REMOVED
 from reelcare.sources.tables import read_table
-from reelcare.streaming.runner import StreamJob
-from reelcare.workspace import materialize
+from reelcare.streaming.runner import StreamJob, merge_batch
+from reelcare.workspace import Scratch, materialize
 
+_EVENT = ("patient_id", "service_date", "code")
 _MEMBERSHIP = ("patient_id", "cohort")
 _FILL = ("patient_id", "claim_id", "fill_date")
 
@@ -40,13 +42,15 @@ def stream_patient_cohorts(
         ends = [claims_window(claims, study).end, noted and dt.date.fromisoformat(noted)]
         window = ClaimsWindow(max(filter(None, ends), default=None), study.window_days)
         hits = skew_join(dated_claims(claims), codes, ["code"])
-        changes = hits.selectExpr(*_MEMBERSHIP, "service_date AS last_hit_date", "true AS is_pending")
+        changes = hits.selectExpr(
+            *_MEMBERSHIP, "service_date AS last_hit_date", "true AS is_pending"
+        )
         if table.exists():
             changes = changes.unionByName(_overtaken(table.read(), window))
         end = window.end and window.end.isoformat()
         table.merge(changes, lambda rows: _settle(rows, window), label, note=end)
 
-    rows = job.maintain(job.source(data_dir, "claims"), table, apply)
+    rows = job.maintain(job.source(data_dir, "claims", "feed", *_EVENT), table, apply)
     return rows.where("NOT is_pending").drop("is_pending")
 
 
@@ -59,7 +63,7 @@ def stream_treatment_episodes(
     late fill can extend an episode or join two.
     """
     job = StreamJob(spark, "treatment_episodes", output_dir)
-    claims = dated_claims(job.source(data_dir, "claims"))
+    claims = dated_claims(job.source(data_dir, "claims", *_EVENT))
     new_days = (
         with_listed_code(claims, read_table(spark, data_dir, "code_lists"), "drugs_a")
         .selectExpr("patient_id", "service_date AS first_fill")
@@ -69,10 +73,12 @@ def stream_treatment_episodes(
 
     def join_up(episodes: DataFrame) -> DataFrame:
         days = F.expr("int(sum(fill_days)) AS fill_days")
-        return merge_intervals(episodes, ["patient_id"], "first_fill", "last_fill", max_gap_days, days)
+        return merge_intervals(
+            episodes, ["patient_id"], "first_fill", "last_fill", max_gap_days, days
+        )
 
     table = job.table("episodes", ["patient_id"])
-    return job.maintain(new_days, table, lambda batch, label: table.merge(batch, join_up, label))
+    return job.maintain(new_days, table, partial(merge_batch, table, join_up))
 
 
 def stream_fills_after_diagnosis(
@@ -89,29 +95,37 @@ def stream_fills_after_diagnosis(
     would hold all of a busy patient's fills in one task, and write a row per earlier diagnosis.
     """
     job = StreamJob(spark, "fills_after_diagnosis", output_dir)
-    lists = read_table(spark, data_dir, "code_lists")
     diagnoses = job.table("diagnoses", ["patient_id", "diagnosis_date"])
     fills = job.table("fills", _FILL)
-
-    def listed(claims: DataFrame, feeds: Sequence[str], list_name: str) -> DataFrame:
-        return with_listed_code(claims.where(F.col("feed").isin(*feeds)), lists, list_name)
+    wanted_list = {
+        **dict.fromkeys(study.pharmacy_feeds, "drugs_a"),
+        **dict.fromkeys(study.medical_feeds, "diagnosis_list"),
+    }
+    codes = materialize(read_table(spark, data_dir, "code_lists", ["list_name", "code"]).distinct())
 
     def apply(claims: DataFrame, label: str) -> None:
-        diagnosed = listed(claims, study.medical_feeds, "diagnosis_list")
-        diagnosed = diagnosed.selectExpr("patient_id", "service_date AS diagnosis_date")
-        diagnoses.upsert(diagnosed.distinct(), label)
-        due = listed(claims, study.pharmacy_feeds, "drugs_a")
-        due = due.selectExpr("patient_id", "claim_id", "service_date AS fill_date")
-        if fills.exists():
-            due = due.union(fills.read(diagnosed.select("patient_id")).select(*_FILL))
-        history = diagnoses.read(claims.select("patient_id"))
-        matched = as_of_join(
-            due.distinct(), history, ["patient_id"], "fill_date", "diagnosis_date", within_days
-        )
-        fills.upsert(matched, label)
-
-    rows = job.maintain(dated_claims(job.source(data_dir, "claims")), fills, apply)
-    return rows.where("diagnosis_date IS NOT NULL")
+        claims = claims.withColumn("list_name", recode("feed", wanted_list))
+        with Scratch(spark) as scratch:
+            events = scratch.keep(skew_join(claims, codes, codes.columns, "left_semi"))
+            diagnosed = events.where("list_name = 'diagnosis_list'")
+            days = diagnosed.selectExpr("patient_id", "service_date AS diagnosis_date")
+            diagnoses.upsert(days.distinct(), label)
+            filled = events.where("list_name = 'drugs_a'")
+            due = filled.selectExpr("patient_id", "claim_id", "service_date AS fill_date")
+            if fills.exists():
+                due = due.union(fills.read(diagnosed.select("patient_id")).select(*_FILL))
+            matched = as_of_join(
+                due.distinct(),
+                diagnoses.read(events.select("patient_id")),
+                ["patient_id"],
+                "fill_date",
+                "diagnosis_date",
+                within_days,
+            )
+            fills.upsert(matched, label)
+
+    claims = dated_claims(job.source(data_dir, "claims", "feed", "claim_id", *_EVENT))
+    return job.maintain(claims, fills, apply).where("diagnosis_date IS NOT NULL")
 
 
 def _overtaken(stored: DataFrame, window: ClaimsWindow) -> DataFrame:

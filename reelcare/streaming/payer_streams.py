@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from reelcare.plans.claims.payers import (
 )
 from reelcare.plans.claims.study import DEFAULT_STUDY, Study
 from reelcare.sources.tables import read_table
-from reelcare.streaming.runner import StreamJob
+from reelcare.streaming.runner import StreamJob, merge_batch
+
+_HEADER = ("claim_id", "patient_id", "plan_id", "service_date")
 
 
 def stream_distinct_claims(
@@ -22,12 +26,8 @@ def stream_distinct_claims(
 ) -> DataFrame:
     """Reduce the arriving claim lines of all feeds to distinct headers, each written once."""
     job = StreamJob(spark, "distinct_claims", output_dir)
-    headers = (
-        job.source(data_dir, "claims")
-        .where(f"service_date >= DATE '{study.plans_since}'")
-        .select("claim_id", "patient_id", "plan_id", "service_date")
-        .dropDuplicates()
-    )
+    lines = job.source(data_dir, "claims", *_HEADER)
+    headers = lines.where(f"service_date >= DATE '{study.plans_since}'").dropDuplicates()
     path = f"{job.folder}/headers"
     job.run(headers.writeStream.format("parquet").option("path", path))
     return spark.read.schema(headers.schema).parquet(path)
@@ -48,7 +48,7 @@ def stream_plan_activity(
     job = StreamJob(spark, "plan_activity", output_dir)
     starts = ", ".join(f"monday - {7 * week}" for week in range(weeks))
     counts = (
-        job.source(data_dir, "claims")
+        job.source(data_dir, "claims", "plan_id", "service_date", "loaded_at")
         .where("service_date IS NOT NULL")
         .selectExpr(
             "plan_id",
@@ -71,7 +71,7 @@ def stream_best_guess_plan(
     Counts only ever grow, so the new best is among the stored best and the counts that changed.
     """
     job = StreamJob(spark, "best_guess_plan", output_dir)
-    claims = counted_claims(job.source(data_dir, "claims"), study.plans_since)
+    claims = counted_claims(job.source(data_dir, "claims", "feed", *_HEADER), study.plans_since)
     counts = (
         with_payment_methods(claims, read_table(spark, data_dir, "payer_plans"), study)
         .select(*PLAN_CHOICE, "claim_id")
@@ -80,7 +80,7 @@ def stream_best_guess_plan(
         .agg(F.expr("count(*) AS claim_count"))
     )
     table = job.table("guesses", ["patient_id"])
-    return job.maintain(counts, table, lambda batch, label: table.merge(batch, most_claimed, label))
+    return job.maintain(counts, table, partial(merge_batch, table, most_claimed))
 
 
 def stream_formulary_status(
@@ -93,4 +93,8 @@ def stream_formulary_status(
     job = StreamJob(spark, "formulary_status", output_dir)
     rows = job.source(data_dir, "formulary").dropna(subset=[*OFFER, "snapshot_month"])
     table = job.table("statuses", OFFER)
-    return job.maintain(rows, table, lambda batch, label: table.merge(batch, current_statuses, label))
+
+    def apply(batch: DataFrame, label: str) -> None:
+        table.merge(batch, current_statuses, label)
+
+    return job.maintain(rows, table, apply)

@@ -1,7 +1,7 @@
 """What all streaming jobs share: their folder, their trigger and exactly-once batches.
 
 No job sets a watermark. Claims arrive years late and must still count, so state is kept for
-good; on a cluster, use the RocksDB state store provider to keep it off the heap.
+good; ``build_session`` puts it in RocksDB, off the heap.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ class StreamJob:
         self._spark = spark
         self.folder = f"{output_folder(spark, output_dir)}/{name}"
 
-    def source(self, data_dir: str, table: str) -> DataFrame:
+    def source(self, data_dir: str, table: str, *columns: str) -> DataFrame:
         """The job's one streaming input."""
-        return read_arrivals(self._spark, data_dir, table, self.folder)
+        return read_arrivals(self._spark, data_dir, table, columns, self.folder)
 
     def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """A stored table that belongs to the job."""
@@ -65,3 +65,14 @@ class StreamJob:
         if not result.exists():
             apply(self._spark.createDataFrame([], changes.schema), "nothing-arrived")
         return result.read()
+
+
+def merge_batch(
+    table: KeyedTable, combine: Callable[[DataFrame], DataFrame], changes: DataFrame, label: str
+) -> None:
+    """``KeyedTable.merge`` for changes that are too costly to compute twice."""
+    changes.persist()
+    try:
+        table.merge(changes, combine, label)
+    finally:
+        changes.unpersist()

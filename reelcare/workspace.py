@@ -7,11 +7,10 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from typing import Any
+from typing import Any, Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from reelcare.sources import files
 
@@ -53,41 +52,33 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-class Stage:
-    """A frame computed once and written to a scratch table of its own.
+class Scratch:
+    """A folder for intermediate tables. As a context manager it removes them on exit."""
 
-    Unlike a checkpoint, a table lets later steps prune columns and tells the optimiser its
-    true size. ``count`` and any other aggregates given as keywords are measured during the
-    write, so a loop can test for its end without another job. As a context manager the stage
-    removes its table on exit.
-    """
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
 
-    def __init__(self, frame: DataFrame, **aggregates: Column) -> None:
-        self._spark = frame.sparkSession
-        self._folder = new_folder(self._spark, "stage")
-        observation = Observation()
-        measures = [column.alias(name) for name, column in aggregates.items()]
-        observed = frame.observe(observation, F.expr("count(*) AS count"), *measures)
-        observed.write.parquet(f"{self._folder}/rows")
-        self.measured: dict[str, Any] = observation.get
-        self.count: int = self.measured["count"]
-        self.rows = self._spark.read.schema(frame.schema).parquet(f"{self._folder}/rows")
-
-    def drop(self) -> None:
-        """Remove the scratch table. ``rows`` cannot be read afterwards."""
-        system, location = files.resolve(self._spark, self._folder)
-        system.delete(location, True)
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame once, and return a frame that reads the result.
 
-    def __enter__(self) -> Stage:
+        Unlike a checkpoint, a table lets later steps prune columns and shows its true size.
+        """
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        frame.write.parquet(path)
+        return self._spark.read.schema(frame.schema).parquet(path)
+
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self.drop()
+        system, location = files.resolve(self._spark, self._folder)
+        system.delete(location, True)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, for several later readers."""
-    return Stage(frame).rows
+    """As ``Scratch.keep``, for a table that a lazy result needs until the application ends."""
+    return Scratch(frame.sparkSession).keep(frame)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

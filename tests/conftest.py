@@ -30,12 +30,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark: SparkSession) -> SparkSession:
-    """A session that finds no table small enough to broadcast, far from UTC."""
+    """A foreign session: it broadcasts nothing, is far from UTC, and keeps state on the heap."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.unset("spark.sql.streaming.stateStore.providerClass")
     return session
 
 

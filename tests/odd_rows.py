@@ -39,7 +39,10 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict[str, Any]]]:
 
 def _draw(rng: random.Random, count: int, **columns: Sequence | Callable) -> list[dict[str, Any]]:
     return [
-        {name: source() if callable(source) else rng.choice(source) for name, source in columns.items()}
+        {
+            name: source() if callable(source) else rng.choice(source)
+            for name, source in columns.items()
+        }
         for _ in range(count)
     ]
 
@@ -67,7 +70,9 @@ def _film_tables(rng: random.Random) -> dict[str, list[dict[str, Any]]]:
         for at in range(rng.randint(0, 3)):
             month = "" if at else "<th ROWSPAN=9>May</th>"
             title = f'<a title="a > b">{html.escape(rng.choice(TITLES))}</a>'
-            lines.append(f"<tr>{month}<td>1</td><td>{title}</td><td>{html.escape(credit())}</td></tr>")
+            lines.append(
+                f"<tr>{month}<td>1</td><td>{title}</td><td>{html.escape(credit())}</td></tr>"
+            )
         note = rng.choice(["", "", '<tr><td colspan="6">More</td></tr>', "<tr><td>2</td></tr>"])
         return f"<table>{''.join(lines)}{note}</table>"
 
@@ -80,7 +85,9 @@ def _film_tables(rng: random.Random) -> dict[str, list[dict[str, Any]]]:
     def body() -> str | None:
         genres = [{"name": rng.choice([*GENRES, None])} for _ in range(rng.randint(0, 3))]
         text = json.dumps({"genres": genres, "languages": [{"name": "en"}]})
-        return rng.choices([text, text[:-1], f"{text}]", '{"ok": false}', None], [20, 1, 1, 1, 1])[0]
+        return rng.choices([text, text[:-1], f"{text}]", '{"ok": false}', None], [20, 1, 1, 1, 1])[
+            0
+        ]
 
     film_ids = [*map(str, range(1, 60)), "007", "x7", "7 ", "1" * 19, "", None]
     return {
@@ -88,7 +95,9 @@ def _film_tables(rng: random.Random) -> dict[str, list[dict[str, Any]]]:
             rng,
             90,
             row_no=lambda: next(row_numbers),
-            movie_title=[*(f"{t}\xa0" for t in TITLES), "The Tin Kyte 1", "Teh Tin Kite 22", "x", None],
+            movie_title=[
+                *(f"{t}\xa0" for t in TITLES), "The Tin Kyte 1", "Teh Tin Kite 22", "x", None
+            ],
             director_name=PEOPLE,
             actor_1_name=PEOPLE,
             actor_2_name=PEOPLE,
@@ -123,7 +132,7 @@ def _film_tables(rng: random.Random) -> dict[str, list[dict[str, Any]]]:
             row_no=lambda: next(row_numbers),
             film_id=[*film_ids[5:], "900"],
             cast_list=literal(
-                PEOPLE[19:], ["A\tB", "​\U000e0041", ""], keys=("name", "character"), most=5
+                PEOPLE[19:], ["A\tB", "\u200b\U000e0041", ""], keys=("name", "character"), most=5
             ),
             crew_list=literal(
                 ["Director", "Director", "director", None],
@@ -190,13 +199,17 @@ def _claims_tables(rng: random.Random) -> dict[str, list[dict[str, Any]]]:
             patient_id=[*PATIENTS[4:], "000102", "1234567890123459"],
             age=[-1, 0, 12, 13, 17, 18, 26, 40, 65, 66, 200, None],
             gender=["F", "M", "-", None],
-            **{f"{kind}_plan_y{n}": some_plans for kind in ("frequent", "recent") for n in range(3)},
+            **{
+                f"{kind}_plan_y{n}": some_plans for kind in ("frequent", "recent") for n in range(3)
+            },
         ),
         "patient_bmi": _draw(
             rng,
             60,
             patient_id=PATIENTS,
-            bmi_band=["BMI 27-29.9", "BMI 40+", "bmi 40+", "Other or unspecified obesity", "-", None],
+            bmi_band=[
+                "BMI 27-29.9", "BMI 40+", "bmi 40+", "Other or unspecified obesity", "-", None
+            ],
         ),
         "formulary": _draw(
             rng,
@@ -208,7 +221,13 @@ def _claims_tables(rng: random.Random) -> dict[str, list[dict[str, Any]]]:
             lives=[-5, 10, 10, None, None],
         ),
         "code_lists": [
-            *listed("drugs_a", 16, code=[*DRUG_CODES[:7], None], brand=BRANDS, is_branded=["Y", "N", None]),
+            *listed(
+                "drugs_a",
+                16,
+                code=[*DRUG_CODES[:7], None],
+                brand=BRANDS,
+                is_branded=["Y", "N", None],
+            ),
             *listed(
                 "drugs_b",
                 9,
@@ -221,7 +240,9 @@ def _claims_tables(rng: random.Random) -> dict[str, list[dict[str, Any]]]:
             *listed("diagnosis_dim", 30, code=[*DIAGNOSES, *OTHER_CODES[:3], None]),
             *listed("diagnosis_text", 20, code=["E11.9", "O24.1", None], description=descriptions),
             *listed("procedure_list", 2, code=["43644"]),
-            *listed("comorbidity_codes", 9, code=["I10", "E11.9", None], code_group=["DX_HYP", "DX_X"]),
+            *listed(
+                "comorbidity_codes", 9, code=["I10", "E11.9", None], code_group=["DX_HYP", "DX_X"]
+            ),
         ],
         "payer_plans": _draw(
             rng,

@@ -67,7 +67,9 @@ def outcomes(request, spark, shuffling_spark, sample_dir, odd_dir, empty_dir):
     running = {}
     for case in selected:
         session, data_dir = setups[case["data"]]
-        running[case["name"], case["data"]] = pool.submit(check_job, session, case["name"], data_dir)
+        running[case["name"], case["data"]] = pool.submit(
+            check_job, session, case["name"], data_dir
+        )
     yield running
     pool.shutdown(cancel_futures=True)
 

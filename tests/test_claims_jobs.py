@@ -33,7 +33,7 @@ from reelcare.plans.claims.intake import (
     claims_upsert,
     merge_delivery,
 )
-from reelcare.plans.claims.payers import guess_plans, plan_opt_in, pool_feeds
+from reelcare.plans.claims.payers import best_guess_plan, plan_opt_in
 from reelcare.plans.claims.study import Study
 from reelcare.sources import files
 from reelcare.sources.keyed_table import KeyedTable
@@ -63,8 +63,12 @@ def test_both_ends_of_the_window_count(spark, tmp_path):
     data = write_tables(tmp_path, claims=claims, code_lists=OBESITY_LIST)
     assert rows(claim_cohort_flags(spark, data), "service_date") == [(day(d),) for d in dates[1:3]]
 
-    own_codes = frame(spark, "cohort string, code string", [("my cohort", "E66.3"), ("other", "E66")])
-    flagged = claim_cohort_flags(spark, data, own_codes, ["my cohort"], ClaimsWindow(day(dates[3]), 1))
+    own_codes = frame(
+        spark, "cohort string, code string", [("my cohort", "E66.3"), ("other", "E66")]
+    )
+    flagged = claim_cohort_flags(
+        spark, data, own_codes, ["my cohort"], ClaimsWindow(day(dates[3]), 1)
+    )
     assert rows(flagged, "patient_id", "my cohort") == [("2", 1)]
 
 
@@ -72,28 +76,40 @@ def test_without_the_anchor_feed_there_is_no_window(spark, tmp_path):
     claims = [claim("1", "2024-01-01", feed="medical_a")]
     data = write_tables(tmp_path, claims=claims, code_lists=OBESITY_LIST)
     assert rows(patient_cohort_flags(spark, data)) == []
-    assert_matches_sql(claims_window_coverage(spark, data), data, duckdb_sql("claims_window_coverage"))
+    assert_matches_sql(
+        claims_window_coverage(spark, data), data, duckdb_sql("claims_window_coverage")
+    )
 
 
 @pytest.mark.parametrize(("listed", "expected"), [("O99.210", ["O99.845"]), (None, [])])
 def test_a_null_obesity_code_empties_the_pregnancy_cohort(spark, tmp_path, listed, expected):
-    lists = [{"code": code, "list_name": "diagnosis_dim"} for code in ("O99.210", "O99.845", "O99.846")]
-    data = write_tables(tmp_path, code_lists=[*lists, {"code": listed, "list_name": "diagnosis_list"}])
-    assert rows(comorbidity_code_sets(spark, data)) == [("preg_bariatric", code) for code in expected]
+    lists = [
+        {"code": code, "list_name": "diagnosis_dim"} for code in ("O99.210", "O99.845", "O99.846")
+    ]
+    data = write_tables(
+        tmp_path, code_lists=[*lists, {"code": listed, "list_name": "diagnosis_list"}]
+    )
+    assert rows(comorbidity_code_sets(spark, data)) == [
+        ("preg_bariatric", code) for code in expected
+    ]
 
 
-def test_guess_from_separate_feeds(spark):
+def test_guess_from_separate_feeds(spark, tmp_path):
     def feed(*claims):
-        dated = [(*values, day("2023-01-01")) for values in claims] + [("old", 1, "P1", day("2022-12-31"))]
-        return frame(spark, "patient_id string, claim_id int, plan_id string, service_date date", dated)
+        lines = [(*values, day("2023-01-01"), "E66") for values in claims]
+        lines.append(("too early", 1, "P1", day("2022-12-31"), "E66"))
+        lines.append(("no cohort", 1, "P1", day("2023-01-01"), "I10"))
+        columns = "patient_id string, claim_id int, plan_id string, service_date date, code string"
+        return frame(spark, columns, lines)
 
-    def plans(*methods):
-        return frame(spark, "plan_id string, payment_method string", methods)
+    def plans(method):
+        return frame(spark, "plan_id string, payment_method string", [("P1", method)])
 
     first = feed(("tied", 1, "P2"), ("tied", 2, "P1"), ("tied", 3, None), ("none", 4, None))
     second = feed(("tied", 1, "P2"), ("none", 5, None), ("none", 6, "P1"), ("own", 7, "P1"))
-    pooled = pool_feeds([(first, plans(("P1", "CASH"))), (second, plans(("P1", "STATE")))])
-    assert rows(guess_plans(pooled, day("2023-01-01"))) == [
+    feeds = {"pharmacy_a": (first, plans("CASH")), "medical_a": (second, plans("STATE"))}
+    data = write_tables(tmp_path, code_lists=OBESITY_LIST)
+    assert rows(best_guess_plan(spark, data, feeds, Study(plans_since=day("2023-01-01")))) == [
         ("none", None, None, 2),
         ("own", "P1", "STATE", 1),
         ("tied", "P1", "CASH", 1),
@@ -102,7 +118,13 @@ def test_guess_from_separate_feeds(spark):
 
 def test_profile_of_one_patient(spark, tmp_path):
     def status(brand, month, name):
-        return {"plan_id": "R", "brand": brand, "snapshot_month": day(month), "coverage_status": name, "lives": 5}
+        return {
+            "plan_id": "R",
+            "brand": brand,
+            "snapshot_month": day(month),
+            "coverage_status": name,
+            "lives": 5,
+        }
 
     data = write_tables(
         tmp_path,
@@ -118,13 +140,19 @@ def test_profile_of_one_patient(spark, tmp_path):
     )
     shown = ("focus_status", "rival_status", "final_plan", "final_method", "age_band", "overweight")
     assert rows(patient_profile(spark, data), *shown) == [
-        (tied, "-", "R", "CASH", "-", 1) for tied in ("COVERED", "COVERED", "PREFERRED", "PREFERRED")
+        (tied, "-", "R", "CASH", "-", 1) for tied in (
+            "COVERED", "COVERED", "PREFERRED", "PREFERRED"
+        )
     ]
 
 
 def test_a_forced_answer_needs_a_matching_name(spark, tmp_path):
-    bridge = [{"plan_id": name, "plan_source": "bridge", "org_name": name} for name in ("Straße", "B")]
-    data = write_tables(tmp_path, payer_plans=bridge, opt_in_sheet=[{"plan_name": "STRASSE", "opt_in": "NO"}])
+    bridge = [
+        {"plan_id": name, "plan_source": "bridge", "org_name": name} for name in ("Straße", "B")
+    ]
+    data = write_tables(
+        tmp_path, payer_plans=bridge, opt_in_sheet=[{"plan_name": "STRASSE", "opt_in": "NO"}]
+    )
     study = Study(forced_opt_ins={"Straße": "YES", "B": "YES"})
     assert rows(plan_opt_in(spark, data, study)) == [("Straße", "YES")]
     assert rows(plan_opt_in(spark, data, Study(forced_opt_ins={}))) == [("Straße", "NO")]
@@ -149,11 +177,14 @@ def test_eligibility_truth_table(spark):
         child = unspecified and row.pediatric
         only_child = child and not (grounds[1] or grounds[2] or grounds[4])
         adult = any(grounds) and not only_child and row.age_band != "13-17"
-        expected = [*grounds, child, only_child, adult, adult and not row.rx_glp1, any(grounds) and not child]
+        working, final = adult and not row.rx_glp1, any(grounds) and not child
+        expected = [*grounds, child, only_child, adult, working, final]
         assert [row[name] for name in ELIGIBILITY_RULES] == list(map(int, expected))
 
 
-def test_a_stopped_monthly_run_is_repeated_and_leaves_nothing_else(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_stopped_monthly_run_is_repeated_and_leaves_nothing_else(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
     with stopping_at(monkeypatch, eligibility, "replace_table"), pytest.raises(Stopped):
@@ -173,14 +204,17 @@ def test_a_month_is_merged_once_and_reaches_the_new_state(spark, odd_dir, tmp_pa
         changes = cohort_flags_monthly_merge(spark, odd_dir, str(tmp_path))
         assert_matches_sql(changes, odd_dir, duckdb_sql("cohort_flags_monthly_merge"))
     assert len(list((tmp_path / "patient_flags/commits").glob("0*"))) == 2
-    new_state = f"""SELECT patient_id, max(COLUMNS('x_')) FROM ({duckdb_sql("patient_cohort_flags")})
+    new_state = f"""SELECT patient_id, max(COLUMNS('x_'))
+        FROM ({duckdb_sql("patient_cohort_flags")})
         WHERE patient_id IS NOT NULL GROUP BY ALL"""
     stored = KeyedTable(spark, f"{tmp_path}/patient_flags", ["patient_id"]).read()
     assert_matches_sql(stored, odd_dir, new_state)
 
 
 def test_loading_twice_stores_each_claim_once(spark, tmp_path):
-    claims = [claim("007", "2024-01-05"), claim("1", "2024-02-05", feed=""), claim("", "2024-01-05")]
+    claims = [
+        claim("007", "2024-01-05"), claim("1", "2024-02-05", feed=""), claim("", "2024-01-05")
+    ]
     data = write_tables(tmp_path, claims=claims)
     for _ in range(2):
         counts = claims_load_validation(spark, data, f"{tmp_path}/out")
@@ -197,7 +231,9 @@ def test_deliveries_may_come_in_any_order_and_twice(spark, odd_dir, tmp_path, mo
     merge_delivery(table, newest, "early")
     with stopping_at(monkeypatch, files, "publish_text", call=2), pytest.raises(Stopped):
         claims_upsert(spark, odd_dir, str(tmp_path))
-    assert_matches_sql(claims_upsert(spark, odd_dir, str(tmp_path)), odd_dir, duckdb_sql("claims_upsert"))
+    assert_matches_sql(
+        claims_upsert(spark, odd_dir, str(tmp_path)), odd_dir, duckdb_sql("claims_upsert")
+    )
     assert len(list((tmp_path / "current_claims/commits").glob("0*"))) == 4
 
 

@@ -68,7 +68,8 @@ def test_brand_overlap(spark, data):
     brands = query(
         data,
         """SELECT brand, list(DISTINCT patient_id) FROM claims JOIN code_lists USING (code)
-        WHERE list_name LIKE 'drugs%' AND brand IS NOT NULL AND patient_id IS NOT NULL GROUP BY 1""",
+        WHERE list_name LIKE 'drugs%' AND brand IS NOT NULL AND patient_id IS NOT NULL
+        GROUP BY brand""",
     )
     patients = {brand: set(ids) for brand, ids in brands}
     found = rows(approx_brand_overlap(spark, data))

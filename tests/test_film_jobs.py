@@ -200,7 +200,9 @@ def test_table_positions_are_a_setting_and_gaps_are_reported(spark, sources, tmp
     assert gaps == [(2, "no_credit_header"), (2, "no_title_header"), (4, "no_table")]
 
 
-def test_a_stopped_build_goes_on_from_its_last_complete_handoff(spark, sources, tmp_path, monkeypatch):
+def test_a_stopped_build_goes_on_from_its_last_complete_handoff(
+    spark, sources, tmp_path, monkeypatch
+):
     out = tmp_path / "out"
     with stopping_at(monkeypatch, handoff, "write_csv", call=2, after=True), pytest.raises(Stopped):
         film_catalog_final(spark, sources, str(out))
@@ -238,10 +240,15 @@ def test_recommendations_from_a_published_catalog(spark, tmp_path, caplog):
     ]
     schema = ", ".join(f"{name} string" for name in TEXT_COLUMNS) + ", title_year int"
     frame(spark, schema, films).write.parquet(f"{tmp_path}/snapshot")
-    ratings = [nested(1, "SEED", vote_average=7.0, vote_count=1), nested(2, "Far", vote_average=6.0, vote_count=1)]
+    ratings = [
+        nested(1, "SEED", vote_average=7.0, vote_count=1),
+        nested(2, "Far", vote_average=6.0, vote_count=1),
+    ]
     data = write_tables(tmp_path, films_nested=ratings)
     with caplog.at_level(logging.WARNING):
-        result = similar_films(spark, data, ["seed", "absent"], 5, Weights(2, 1, 1), f"{tmp_path}/snapshot")
+        result = similar_films(
+            spark, data, ["seed", "absent"], 5, Weights(2, 1, 1), f"{tmp_path}/snapshot"
+        )
     assert_same_rows(result.collect(), [("seed", 1, "close", 2.25), ("seed", 2, "far", 2.0)])
     assert "not in the catalog: 'absent'" in caplog.text
 
@@ -279,7 +286,8 @@ def test_match_keys_agree_with_plain_python(spark, odd_dir):
         return re.sub(" +", " ", plain).strip(" ") or None
 
     expected = []
-    for row_no, *texts, genres in query(odd_dir, f"SELECT row_no, {', '.join(TEXT_COLUMNS)} FROM films_flat"):
+    films = query(odd_dir, f"SELECT row_no, {', '.join(TEXT_COLUMNS)} FROM films_flat")
+    for row_no, *texts, genres in films:
         title, director, *actors = map(fold, texts)
         count = None if genres is None else genres.count("|") + 1
         key = f"{title or 'unknown'}|{director or 'unknown'}"

@@ -28,7 +28,7 @@ def assert_maps(spark, expression, cases, column="x string"):
 def test_literal_lists_agree_with_python(spark):
     rng = random.Random(1)
     pieces = ["None", "True", "'", '"', "\\", "\\x41", "'name': 'x'", "}, {", "]", "a", " ", "$1"]
-    pieces += ["\n", "\r", "\t", "\0", "\xa0", "​", "﻿", "\U000e0041", "é", "🎬"]
+    pieces += ["\n", "\r", "\t", "\0", "\xa0", "\u200b", "\ufeff", "\U000e0041", "é", "🎬"]
 
     def value():
         text = "".join(rng.choices(pieces, k=rng.randint(0, 4)))
@@ -40,7 +40,10 @@ def test_literal_lists_agree_with_python(spark):
     lists = [[record() for _ in range(rng.randint(0, 4))] for _ in range(1500)]
     parsed = evaluate(spark, records("x", "name", "job"), map(repr, lists))
     assert [[tuple(row) for row in found] for found in parsed] == [
-        [tuple(None if r.get(key) is None else str(r[key]) for key in ("name", "job")) for r in items]
+        [
+            tuple(None if r.get(key) is None else str(r[key]) for key in ("name", "job"))
+            for r in items
+        ]
         for items in lists
     ]
 
@@ -89,7 +92,9 @@ def test_json_names_need_one_valid_document(spark):
 
 
 def test_dates_must_be_real_and_exactly_written(spark):
-    wrong = ["2001-02-29", "2001-2-3", "2001", " 2001-02-03", "2001-02-03\n", "0000-01-01", "", None]
+    wrong = [
+        "2001-02-29", "2001-2-3", "2001", " 2001-02-03", "2001-02-03\n", "0000-01-01", "", None
+    ]
     assert_maps(spark, iso_date("x"), {"2000-02-29": day("2000-02-29"), **dict.fromkeys(wrong)})
 
 
@@ -104,7 +109,9 @@ def test_whole_numbers_are_cut_and_not_rounded(spark):
 
 
 def test_last_character_is_a_code_point(spark):
-    assert_maps(spark, drop_last_char("x"), {"ab\xa0": "ab", "a🎬": "a", "a": "", "": "", None: None})
+    assert_maps(
+        spark, drop_last_char("x"), {"ab\xa0": "ab", "a🎬": "a", "a": "", "": "", None: None}
+    )
 
 
 def test_separators_are_literal_and_empty_pieces_stay(spark):

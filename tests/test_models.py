@@ -115,7 +115,9 @@ def test_a_single_training_label_or_none_still_gives_a_band(spark, tmp_path, pat
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_shelves_are_tight_and_distances_exact(spark, request, tmp_path, folder):
     data = request.getfixturevalue(folder)
-    row_nos, shelves, distances = map(np.array, zip(*rows(film_genre_clusters(spark, data, str(tmp_path)))))
+    row_nos, shelves, distances = map(
+        np.array, zip(*rows(film_genre_clusters(spark, data, str(tmp_path))))
+    )
     genres = genres_by(data, "row_no")
     assert list(row_nos) == [row_no for row_no in genres if genres[row_no]]
     names = sorted(set().union(*genres.values()))

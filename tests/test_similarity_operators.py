@@ -72,12 +72,16 @@ def test_no_near_spelling_is_missed(spark, edits, block_limit):
 @pytest.mark.parametrize(("threshold", "common_above"), [(0.5, 1000), (0.5, 5), (0.3, 0), (1.0, 5)])
 def test_no_overlapping_sets_are_missed(spark, threshold, common_above):
     rng = random.Random(3)
-    sets = [{int(rng.paretovariate(0.5)) % 60 for _ in range(rng.randint(1, 12))} for _ in range(200)]
+    sets = [
+        {int(rng.paretovariate(0.5)) % 60 for _ in range(rng.randint(1, 12))} for _ in range(200)
+    ]
     sets.append(set(range(500)))
     members = [(name, member) for name, items in enumerate(sets) for member in items]
     found = jaccard_pairs(frame(spark, "id int, member int", members), threshold, 1, common_above)
     pairs = (
-        (i, j, len(a & b), len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        (i, j, len(a & b), len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(
+            enumerate(sets), 2
+        )
     )
     assert_same_rows(found.collect(), [pair for pair in pairs if pair[-1] >= threshold])
 
@@ -97,9 +101,13 @@ def test_blocked_vector_search_finds_most_true_neighbours(spark):
 
 def test_latent_vectors_bring_items_together_that_share_nothing(spark):
     rng = random.Random(5)
-    features = {item: rng.sample(range(item % 2 * 20, item % 2 * 20 + 20), 4) for item in range(200)}
+    features = {
+        item: rng.sample(range(item % 2 * 20, item % 2 * 20 + 20), 4) for item in range(200)
+    }
     entries = [(item, feature, 1.0) for item, owned in features.items() for feature in owned]
-    learnt = latent_vectors(frame(spark, "id int, feature int, weight double", entries), 2, passes=3)
+    learnt = latent_vectors(
+        frame(spark, "id int, feature int, weight double", entries), 2, passes=3
+    )
     vectors = {item: np.array(vector) for item, vector in rows(learnt)}
     for a, b in combinations(range(40), 2):
         assert vectors[a] @ vectors[b] == pytest.approx(float(a % 2 == b % 2), abs=0.25)

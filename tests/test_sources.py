@@ -16,13 +16,13 @@ from reelcare.sources.html import table_cells
 from reelcare.sources.keyed_table import REMOVED, KeyedTable
 from reelcare.sources.schemas import MissingColumnsError
 from reelcare.sources.tables import read_table, replace_table
-from reelcare.workspace import Stage, shared_folder
+from reelcare.workspace import Scratch, shared_folder
 from tests.support import Stopped, frame, in_order, rows, stopping_at
 
 
 def test_csv_keeps_every_character(spark, tmp_path):
     rng = random.Random(1)
-    pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "\0", "﻿", "é", "🎬"]
+    pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "\0", "\ufeff", "é", "🎬"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(2000)]
     texts += [None, "007", 'long "field",\n' * 50_000]
     written = list(zip(texts, range(len(texts)), reversed(texts)))
@@ -40,7 +40,7 @@ def test_csv_index_has_an_empty_header(spark, tmp_path):
 
 def test_csv_missing_markers_and_foreign_line_endings(spark, tmp_path):
     path = tmp_path / "in.csv"
-    path.write_bytes('﻿n,extra,"title"\r\nNaN,x,"N/A"\r\n1.5,x,NA \r\n,x,null\r\n'.encode())
+    path.write_bytes('\ufeffn,extra,"title"\r\nNaN,x,"N/A"\r\n1.5,x,NA \r\n,x,null\r\n'.encode())
     read = read_csv(spark, str(path), {"title": "string", "n": "double"})
     assert rows(read) == [(None, None), (None, None), ("NA ", 1.5)]
 
@@ -81,7 +81,9 @@ def test_csv_order_follows_file_names_and_lines(spark, tmp_path, multiline):
 
 def test_tables_accept_spaces_in_column_names(spark, tmp_path):
     schema = "`opt in` string, `plan name` string, relation string"
-    frame(spark, schema, [("OPT-IN", "Acme", "PLAN")]).write.parquet(f"{tmp_path}/opt_in_sheet.parquet")
+    frame(spark, schema, [("OPT-IN", "Acme", "PLAN")]).write.parquet(
+        f"{tmp_path}/opt_in_sheet.parquet"
+    )
     assert rows(read_table(spark, str(tmp_path), "opt_in_sheet")) == [("Acme", "PLAN", "OPT-IN")]
 
 
@@ -116,14 +118,18 @@ def test_html_spans_fill_every_position(spark):
         <tr><td>1</td><td ROWSPAN='9' colspan="2">wide</td><td>beyond</td></tr>
         <tr><td data-rowspan=2 title="colspan=3 >">2</td></tr><tr></tr></tbody></table>"""
     assert grids(spark, page) == [
-        {(0, row): [("A", text), ("A", "wide"), ("B", "wide")] for row, text in enumerate(["1", "2", None])}
+        {
+            (0, row): [("A", text), ("A", "wide"), ("B", "wide")]
+            for row, text in enumerate(["1", "2", None])
+        }
     ]
 
 
 def test_html_text_is_cleaned_and_hidden_tables_do_not_count(spark):
     page = """<!-- <table><tr><td>no</td></tr></table> --><script>x = "<table>"</script>
         <table></table><table><caption>c</caption><tr><th> T\n</th></tr>
-        <tr><td> <a title="a > <td>">R&amp;D</a><BR/>&lt;br&gt; 1 < 2 &#x1F3AC;&nbsp;</td></tr></table>"""
+        <tr><td> <a title="a > <td>">R&amp;D</a><BR/>&lt;br&gt; 1 < 2 &#x1F3AC;&nbsp;</td></tr>
+        </table>"""
     assert grids(spark, page) == [{(1, 0): [("T", "R&D <br> 1 < 2 🎬\xa0")]}]
 
 
@@ -175,11 +181,12 @@ def test_a_write_that_stops_before_its_commit_is_invisible(spark, tmp_path, monk
     assert rows(table.read()) == [("a", 2)]
 
 
-def test_a_stage_lies_in_the_shared_folder_and_is_removed(spark):
-    with Stage(entries(spark, ("a", 1), ("b", 5)), top=F.max("n")) as stage:
-        path = Path(stage.rows.inputFiles()[0].removeprefix("file://"))
+def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):
+    with Scratch(spark) as scratch:
+        kept = scratch.keep(entries(spark, ("a", 1)))
+        path = Path(kept.inputFiles()[0].removeprefix("file://"))
         assert path.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
-        assert (stage.count, stage.measured["top"], path.exists()) == (2, 5, True)
+        assert rows(kept) == [("a", 1)]
     assert not path.exists()
 
 

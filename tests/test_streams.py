@@ -49,7 +49,9 @@ class Landing:
         ("stream_film_pages", "film_pages", True),
     ],
 )
-def test_a_stream_that_dies_at_a_commit_resumes(shuffling_spark, tmp_path, monkeypatch, name, table, after_commit):
+def test_a_stream_that_dies_at_a_commit_resumes(
+    shuffling_spark, tmp_path, monkeypatch, name, table, after_commit
+):
     tables = odd_tables(seed=8)
     landing = Landing(tmp_path, table, **tables)
     landing.deliver(*tables[table][::2])
@@ -81,7 +83,12 @@ def test_memberships_follow_the_moving_window(spark, tmp_path):
         return [(patient, str(date)) for patient, _, date in rows(result)]
 
     assert members() == []
-    hits = [("old", "2021-01-01"), ("both", "2021-06-01"), ("both", "2023-06-01"), ("both", "2030-01-01")]
+    hits = [
+        ("old", "2021-01-01"),
+        ("both", "2021-06-01"),
+        ("both", "2023-06-01"),
+        ("both", "2030-01-01"),
+    ]
     landing.deliver(*(claim(*hit, feed="medical_a") for hit in hits))
     assert members() == []
     landing.deliver(claim(None, "2022-01-01"))
@@ -92,7 +99,9 @@ def test_memberships_follow_the_moving_window(spark, tmp_path):
 
 def test_a_late_fill_joins_two_episodes(spark, tmp_path):
     landing = Landing(tmp_path, "claims", code_lists=CODES)
-    landing.deliver(*(claim("1", d, code="001") for d in ("2024-01-01", "2024-04-30", "2024-06-30")))
+    landing.deliver(
+        *(claim("1", d, code="001") for d in ("2024-01-01", "2024-04-30", "2024-06-30"))
+    )
     assert stream_treatment_episodes(spark, landing.data, landing.out).count() == 3
     landing.deliver(*(claim("1", d, code="001") for d in ("2024-03-01", "2024-01-01")))
     assert rows(stream_treatment_episodes(spark, landing.data, landing.out)) == [

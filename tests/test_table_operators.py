@@ -53,7 +53,8 @@ def test_places_restart_in_each_group(numbers):
 
 def test_running_totals_cross_partitions(numbers):
     values = range(0, 3000, 10)
-    assert rows(with_running_total(numbers, ["n"], "n", "total")) == list(zip(values, accumulate(values)))
+    totals = with_running_total(numbers, ["n"], "n", "total")
+    assert rows(totals) == list(zip(values, accumulate(values)))
 
 
 @pytest.mark.parametrize("short_excerpt", [1000, 0])
@@ -69,7 +70,9 @@ def test_appending_aligns_by_name(spark):
 
 
 def test_picked_rows_are_whole(spark):
-    table = frame(spark, "k string, at int, v string", [(None, 1, "x"), (None, 2, None), (None, None, "y")])
+    table = frame(
+        spark, "k string, at int, v string", [(None, 1, "x"), (None, 2, None), (None, None, "y")]
+    )
     assert rows(last_per_group(table, ["k"], ["at"])) == [(None, 2, None)]
     assert rows(first_per_group(table, ["k"], nulls_last("at"))) == [(None, 1, "x")]
 
@@ -95,7 +98,8 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark):
         "if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS payload"
     )
     sizes = facts.groupBy("key").agg(F.count("*").alias("size"))
-    totals = skew_join(facts, sizes, ["key"], "left").groupBy("key", "size").agg(F.count(F.nullif("payload", F.lit(""))))
+    joined = skew_join(facts, sizes, ["key"], "left")
+    totals = joined.groupBy("key", "size").agg(F.expr("count_if(payload <> '')"))
     assert rows(totals)[0] == (0, 30_000, 30_000)
     assert "skew=true" in executed_plan(totals)
 
@@ -129,7 +133,9 @@ def test_as_of_join_agrees_with_a_search(spark, max_age):
 
     joined = as_of_join(
         frame(spark, "k string, day date", facts),
-        frame(spark, "k string, since date", [(k, d) for k in ("a", None) for d in [*history, None]]),
+        frame(
+            spark, "k string, since date", [(k, d) for k in ("a", None) for d in [*history, None]]
+        ),
         ["k"],
         "day",
         "since",
@@ -153,7 +159,9 @@ def test_intervals_merge_across_contained_ones(spark):
 def test_numeric_description_agrees_with_numpy(shuffling_spark):
     values = np.random.default_rng(3).normal(1e6, 5, 502).round(1)
     lone = [4.0, float("nan")] + [None] * 500
-    table = frame(shuffling_spark, "many double, one double, zero int", zip(values, lone, [None] * 502))
+    table = frame(
+        shuffling_spark, "many double, one double, zero int", zip(values, lone, [None] * 502)
+    )
     spread = np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
     assert_same_rows(
         describe_numeric(table, table.columns).collect(),
@@ -168,5 +176,7 @@ def test_numeric_description_agrees_with_numpy(shuffling_spark):
 def test_plain_python_runs_on_cells_and_rows(spark):
     table = frame(spark, "word string, times int", [("ab", 2), (None, 3)])
     table = map_values(table, "word", python_function(list, "array<string>"), into="letters")
-    table = map_rows(table, "echo", python_function(lambda r: (r["word"] or "?") * r["times"], "string"))
+    table = map_rows(
+        table, "echo", python_function(lambda r: (r["word"] or "?") * r["times"], "string")
+    )
     assert rows(table, "times", "letters", "echo") == [(2, ["a", "b"], "abab"), (3, None, "???")]
