@@ -14,6 +14,7 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelcare.sources import files
 from reelcare.sources.tables import replace_table
 from reelcare.workspace import Scratch, output_folder
 
@@ -70,7 +71,7 @@ class ModelRun(Scratch):
             stages = [vectors, *stages]
         else:
             stages = [SQLTransformer(statement=f"SELECT *, {fallback} FROM __THIS__")]
-        path = f"{self._output}/model"
+        path = files.replaceable(self._spark, f"{self._output}/model", own="{metadata,stages}")
         Pipeline(stages=stages).fit(labelled).write().overwrite().save(path)
         return PipelineModel.load(path).transform(self._examples)
 

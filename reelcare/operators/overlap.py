@@ -16,6 +16,7 @@ from reelcare.workspace import materialize, materialize_all
 
 # Keeps floating-point error in a bound from losing a pair that lies exactly on the threshold.
 _SLACK = 1e-9
+_CHUNKS = 256
 
 
 def jaccard_pairs(
@@ -26,37 +27,30 @@ def jaccard_pairs(
     ``members`` holds distinct rows of ``id`` and ``member``, and is read several times.
     """
     sets = materialize(_ordered_sets(members, threshold, min_size))
-    signatures = _signatures(sets, threshold, common_above)
-    # Against a set that is at least as large, a set must share this part of itself.
-    own_share = 2 * threshold / (1 + threshold) - _SLACK
-    smaller = signatures.where(f"room >= {own_share}D * size").toDF(
-        "id_a", "size_a", "room_a", "signature"
+    shapes = sets.groupBy("shape", "size", "members").agg(
+        F.expr("count(*) AS copies"), F.expr("collect_set(chunk) AS chunks")
     )
-    larger = signatures.toDF("id_b", "size_b", "room_b", "signature")
-    feasible = (
-        "(size_a < size_b OR size_a = size_b AND id_a < id_b)"
-        f" AND least(room_a, room_b) >= {own_share / 2}D * (size_a + size_b)"
+    tiles = (
+        _similar_shapes(materialize(shapes), threshold, common_above)
+        .selectExpr("*", "explode(chunks_a) AS chunk_a")
+        .selectExpr("*", "explode(chunks_b) AS chunk_b")
+        .select("shape_a", "chunk_a", "shape_b", "chunk_b", "shared", "jaccard")
+        .repartition(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     )
-    pairs = skew_join(smaller, larger, ["signature"], condition=feasible)
-    pairs = pairs.select("id_a", "id_b").distinct()
-    contents = sets.selectExpr("id", "size", "members.member")
     for side in "ab":
-        named = contents.toDF(f"id_{side}", f"size_{side}", f"members_{side}")
-        pairs = skew_join(pairs, named, [f"id_{side}"])
-    return (
-        pairs.withColumn("shared", F.expr("size(array_intersect(members_a, members_b))"))
-        .selectExpr(
-            "least(id_a, id_b) AS id_a",
-            "greatest(id_a, id_b) AS id_b",
-            "shared",
-            "shared / (size_a + size_b - shared) AS jaccard",
-        )
-        .where(f"jaccard >= {threshold}D")
+        ids = sets.selectExpr(*(f"{name} AS {name}_{side}" for name in ("id", "shape", "chunk")))
+        tiles = skew_join(tiles, ids, [f"shape_{side}", f"chunk_{side}"])
+    return tiles.where("shape_a <> shape_b OR id_a < id_b").selectExpr(
+        "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "shared", "jaccard"
     )
 
 
 def _ordered_sets(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """Each set's size, and those of its members that another set has too, rarest first."""
+    """Each set's size, and those of its members that another set has too, rarest first.
+
+    Sets that agree in both have one ``shape``, and are compared as one. ``chunk`` divides the
+    sets of a shape, so that many tasks can write out their pairs.
+    """
     sizes, frequencies = materialize_all(
         members.groupBy("id").agg(F.expr("count(*) AS size")).where(f"size >= {min_size}"),
         members.groupBy("member").agg(F.expr("count(*) AS frequency")).where("frequency > 1"),
@@ -66,6 +60,40 @@ def _ordered_sets(members: DataFrame, threshold: float, min_size: int) -> DataFr
         skew_join(skew_join(members, sizes, ["id"]), frequencies, ["member"])
         .groupBy("id", "size")
         .agg(F.expr("sort_array(collect_list(struct(frequency, member))) AS members"))
+        .selectExpr(
+            "*",
+            "unhex(md5(to_json(struct(size, members.member)))) AS shape",
+            f"pmod(hash(id), {_CHUNKS}) AS chunk",
+        )
+    )
+
+
+def _similar_shapes(shapes: DataFrame, threshold: float, common_above: int) -> DataFrame:
+    """The pairs of shapes that reach the threshold; one with copies may pair with itself."""
+    signatures = _signatures(shapes, threshold, common_above)
+    # Against a set that is at least as large, a set must share this part of itself.
+    own_share = 2 * threshold / (1 + threshold) - _SLACK
+    smaller = signatures.where(f"room >= {own_share}D * size")
+    feasible = (
+        "(size_a < size_b OR size_a = size_b AND shape_a < shape_b)"
+        f" AND least(room_a, room_b) >= {own_share / 2}D * (size_a + size_b)"
+    )
+    proposed = skew_join(
+        smaller.toDF("shape_a", "size_a", "room_a", "signature"),
+        signatures.toDF("shape_b", "size_b", "room_b", "signature"),
+        ["signature"],
+        condition=feasible,
+    )
+    twins = shapes.where("copies > 1").select("shape", "shape")
+    pairs = proposed.select("shape_a", "shape_b").union(twins).distinct()
+    contents = shapes.selectExpr("shape", "size", "members.member AS members", "chunks")
+    for side in "ab":
+        named = contents.toDF(*(f"{name}_{side}" for name in contents.columns))
+        pairs = skew_join(pairs, named, [f"shape_{side}"])
+    return (
+        pairs.selectExpr("*", "size(array_intersect(members_a, members_b)) AS shared")
+        .selectExpr("*", "shared / (size_a + size_b - shared) AS jaccard")
+        .where(f"jaccard >= {threshold}D")
     )
 
 
@@ -93,5 +121,5 @@ def _signatures(sets: DataFrame, threshold: float, common_above: int) -> DataFra
         starts.selectExpr("*", "posexplode(slice(members, 1, prefix)) AS (at, first)")
         .selectExpr("*", "first.*")
         .selectExpr("*", f"explode({seconds}) AS second")
-        .selectExpr("id", "size", "size(members) - at AS room", "xxhash64(member, second) AS key")
+        .selectExpr("shape", "size", "size(members) - at AS room", "xxhash64(member, second)")
     )

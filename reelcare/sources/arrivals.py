@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelcare.sources import files
 from reelcare.sources.tables import fingerprint, read_table, table_path
 
-# A backlog is worked off in at least this many batches, and in more if they would exceed the
-# given size per core. A stop then loses only the batch in progress.
-_BACKLOG_BATCHES = 3
+# A batch takes at most this share of the table, and at most this much per core. A stop loses only
+# the batch in progress.
+_BATCH_SHARE = 0.42
 _BATCH_BYTES_PER_CORE = 1 << 30
 _LEAST_FILE_BYTES = 256 << 10
 
@@ -28,14 +28,14 @@ def read_arrivals(
     table, path = read_table(spark, data_dir, name, columns), table_path(spark, data_dir, name)
     extent = files.extent(spark, path)
     cores = spark.sparkContext.defaultParallelism
-    batches = max(_BACKLOG_BATCHES, math.ceil(extent.size / (cores * _BATCH_BYTES_PER_CORE)))
     if not (extent.is_folder and path.endswith(".parquet")):
-        pieces = batches * min(cores, math.ceil(extent.size / (batches * _LEAST_FILE_BYTES)))
+        files_per_batch = min(cores, math.ceil(extent.size * _BATCH_SHARE / _LEAST_FILE_BYTES))
+        pieces = files_per_batch * math.ceil(1 / _BATCH_SHARE)
         path = f"{work_dir}/arrivals"
         _cut_once(table, path, pieces, fingerprint(spark, data_dir, [name]))
-        table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+        extent = files.extent(spark, path)
+    batch_bytes = min(int(extent.size * _BATCH_SHARE) + 1, cores * _BATCH_BYTES_PER_CORE)
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path)
 
 
@@ -43,7 +43,8 @@ def _cut_once(table: DataFrame, path: str, pieces: int, origin: str) -> None:
     spark, marker = table.sparkSession, f"{path}/_ORIGIN"
     if not files.exists(spark, marker):
         rows_per_file = math.ceil(table.count() / pieces)
-        table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path)
+        writer = table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(files.replaceable(spark, path))
         files.publish_text(spark, marker, origin)
     elif files.read_text(spark, marker) != origin:
         raise ValueError(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reelcare.functions.sql import quoted
+from reelcare.sources import files
 from reelcare.sources.schemas import match_columns
 
 # Whole fields that spreadsheet and data-frame exports use for "no value".
@@ -33,7 +34,8 @@ def write_csv(frame: DataFrame, path: str, index: str | None = None) -> None:
     if index:
         others = [quoted(name) for name in frame.columns if name != index]
         frame = frame.select(F.col(index).alias(""), *others)
-    frame.write.mode("overwrite").options(**_DIALECT, emptyValue="", lineSep="\n").csv(path)
+    writer = frame.write.mode("overwrite").options(**_DIALECT, emptyValue="", lineSep="\n")
+    writer.csv(files.replaceable(frame.sparkSession, path))
 
 
 def read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:

@@ -42,13 +42,26 @@ def extent(spark: SparkSession, path: str) -> Extent:
     )
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones. An absent folder has none."""
-    system, location = resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith("."))
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """Of the paths that a glob pattern matches, the last by name."""
+    system, location = resolve(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
+
+
+def replaceable(spark: SparkSession, path: str, own: str = "{part-*,*=*}") -> str:
+    """Return the path of a result after checking that nothing but an earlier result lies there.
+
+    ``own`` is a glob for what the writer puts into the folder, besides hidden files.
+    """
+    system, location = resolve(spark, path)
+
+    def count(pattern: str) -> int:
+        return len(system.globStatus(resolve(spark, f"{path}/{pattern}")[1]) or ())
+
+    if system.exists(location) and (system.isFile(location) or count("[!_.]*") > count(own)):
+        raise FileExistsError(f"{path} holds something other than an earlier result")
+    return path
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -42,11 +43,13 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether any write is committed."""
-        return bool(self._commit_names())
+        return self._commit_file("*") is not None
 
     def has_applied(self, label: str) -> bool:
         """Whether a write with this label is committed."""
-        return any(name.partition("-")[2] == label for name in self._commit_names())
+        if not re.fullmatch(r"[\w-]+", label):
+            raise ValueError(f"a label holds only letters, digits, '_' and '-', unlike {label!r}")
+        return self._commit_file(label) is not None
 
     def note(self) -> str | None:
         """The text that was committed together with the latest write."""
@@ -104,14 +107,12 @@ class KeyedTable:
             changes = self.read(changes.select(*self._keys)).unionByName(changes)
         self.upsert(combine(changes), label, note)
 
-    def _commit_names(self) -> list[str]:
-        return files.list_names(self._spark, f"{self._path}/commits")
+    def _commit_file(self, label: str) -> str | None:
+        return files.last_match(self._spark, f"{self._path}/commits/{'[0-9]' * 10}-{label}")
 
     def _latest_commit(self) -> dict | None:
-        names = self._commit_names()
-        if not names:
-            return None
-        return json.loads(files.read_text(self._spark, f"{self._path}/commits/{names[-1]}"))
+        path = self._commit_file("*")
+        return json.loads(files.read_text(self._spark, path)) if path else None
 
     def _history(self, commit: dict) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(commit["schema"]))

@@ -74,7 +74,7 @@ def replace_table(
     frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Store a frame as the Parquet table ``<folder>/<name>`` and return the stored rows."""
-    path = f"{folder}/{name}"
+    path = files.replaceable(frame.sparkSession, f"{folder}/{name}")
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -39,16 +39,15 @@ def stream_patient_cohorts(
 
     def apply(claims: DataFrame, label: str) -> None:
         noted = table.note()
-        ends = [claims_window(claims, study).end, noted and dt.date.fromisoformat(noted)]
-        window = ClaimsWindow(max(filter(None, ends), default=None), study.window_days)
+        earlier_end = noted and dt.date.fromisoformat(noted)
+        end = max(filter(None, [earlier_end, claims_window(claims, study).end]), default=None)
+        window = ClaimsWindow(end, study.window_days)
+        settle = partial(_settle, window=window)
         hits = skew_join(dated_claims(claims), codes, ["code"])
-        changes = hits.selectExpr(
-            *_MEMBERSHIP, "service_date AS last_hit_date", "true AS is_pending"
-        )
-        if table.exists():
+        changes = settle(hits.withColumnRenamed("service_date", "last_hit_date")).drop(REMOVED)
+        if end != earlier_end and table.exists():
             changes = changes.unionByName(_overtaken(table.read(), window))
-        end = window.end and window.end.isoformat()
-        table.merge(changes, lambda rows: _settle(rows, window), label, note=end)
+        merge_batch(table, settle, changes, label, note=end and end.isoformat())
 
     rows = job.maintain(job.source(data_dir, "claims", "feed", *_EVENT), table, apply)
     return rows.where("NOT is_pending").drop("is_pending")

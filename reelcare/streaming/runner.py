@@ -68,11 +68,15 @@ class StreamJob:
 
 
 def merge_batch(
-    table: KeyedTable, combine: Callable[[DataFrame], DataFrame], changes: DataFrame, label: str
+    table: KeyedTable,
+    combine: Callable[[DataFrame], DataFrame],
+    changes: DataFrame,
+    label: str,
+    note: str | None = None,
 ) -> None:
     """``KeyedTable.merge`` for changes that are too costly to compute twice."""
     changes.persist()
     try:
-        table.merge(changes, combine, label)
+        table.merge(changes, combine, label, note)
     finally:
         changes.unpersist()

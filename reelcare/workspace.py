@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="reelcare-")
+        folder = _until_exit(spark, tempfile.mkdtemp(prefix="reelcare-"))
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -34,11 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make a folder that nothing else uses. It is removed when the application ends."""
-    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    system, location = files.resolve(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+    return _until_exit(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -91,3 +87,11 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _until_exit(spark: SparkSession, fresh_path: str) -> str:
+    """Make a folder under a name that this module has just drawn, and remove it at the end."""
+    system, location = files.resolve(spark, fresh_path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return fresh_path

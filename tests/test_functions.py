@@ -85,9 +85,9 @@ def test_name_lists(spark):
 
 
 def test_json_names_need_one_valid_document(spark):
-    valid = '{"genres": [{"name": "War"}, {"name": null}, 3], "languages": [{"name": "en"}]}'
+    valid = '{"é": [{"name": "🎬"}], "genres": [{"name": "Épée"}, {"name": null}, 3]}'
     invalid = [valid[:-1], f"{valid} x", f"{valid}]", valid.replace('"', "'"), "{}", "", None]
-    cases = {valid: ["War", None, None], '{"genres": []}': [], **dict.fromkeys(invalid)}
+    cases = {valid: ["Épée", None, None], '{"genres": []}': [], **dict.fromkeys(invalid)}
     assert_maps(spark, json_names("x", "genres"), cases)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from reelcare.operators.graph import connected_components, hub_distances, page_rank
 from reelcare.plans.films.network import actor_influence
@@ -23,11 +24,12 @@ def test_components_of_a_long_chain_a_large_hub_and_loners(spark):
     assert sorted(groups.values(), key=min) == expected
 
 
-def test_distances_take_the_shortest_way(spark):
-    ring = [((node + step) % 9, node) for node in range(9) for step in (0, 1)]
-    memberships = frame(spark, "node int, hub int", [*ring, (20, 20), (21, 20)])
+@pytest.mark.parametrize("size", [7, 2001])
+def test_distances_take_the_shortest_way_along_a_ring(spark, size):
+    ring = [((node + step) % size, node) for node in range(size) for step in (0, 1)]
+    memberships = frame(spark, "node int, hub int", [*ring, (-1, -1), (-2, -1)])
     distances = hub_distances(memberships, frame(spark, "node int", [(0,)]))
-    assert rows(distances, "node", "distance") == [(node, min(node, 9 - node)) for node in range(9)]
+    assert rows(distances, "node", "distance") == [(n, min(n, size - n)) for n in range(size)]
 
 
 def exact_ranks(links):

@@ -104,6 +104,17 @@ def test_replacing_a_table_leaves_its_neighbours_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+@pytest.mark.parametrize("name", ["notes", "notes/todo.txt"])
+def test_a_path_that_holds_other_files_is_not_replaced(spark, tmp_path, name):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes/todo.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), str(tmp_path), name)
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), f"{tmp_path}/{name}")
+    assert (tmp_path / "notes/todo.txt").read_text() == "keep"
+
+
 def grids(spark, *pages):
     """Per page, the rows of its tables as lists of (header, text)."""
     found = [{} for _ in pages]
