@@ -23,6 +23,9 @@ logger = logging.getLogger(__name__)
 IS_TRAIN = "data_split = 'train'"
 IS_TEST = "data_split = 'test'"
 
+# An optimiser makes many passes, in which smaller tasks would mostly wait to be started.
+_EXAMPLES_PER_TASK = 10_000
+
 
 def data_split(is_labelled: Column, is_held_out: Column) -> Column:
     """'unlabelled', 'test' or 'train'."""
@@ -52,8 +55,9 @@ class ModelRun(Scratch):
         self._name = name
         self._output = f"{output_folder(examples.sparkSession, output_dir)}/{name}"
         self._examples = self.keep(examples)
-        self.training = self._examples.where(IS_TRAIN)
-        self.training_count = self.training.count()
+        training = self._examples.where(IS_TRAIN)
+        self.training_count = training.count()
+        self.training = training.coalesce(self.training_count // _EXAMPLES_PER_TASK + 1)
 
     def penalty(self, examples: float) -> float:
         """A ridge penalty that weighs as much as this many examples, whatever the data's size."""

@@ -36,6 +36,9 @@ def skew_join(
     ``condition`` is a further SQL test on a pair of rows. The result has the left columns and
     then the right ones without the keys.
     """
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if unlike := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"join keys need the same type on both sides: {', '.join(unlike)}")
     names = [quoted(key) for key in keys]
     twins = [f"_key{at}" for at in range(len(keys))]
     key_hash = f"xxhash64({', '.join(names)})"

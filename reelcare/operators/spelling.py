@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.operators.joins import skew_join
+from reelcare.operators.mapping import compute_once
 from reelcare.operators.stacking import labelled, stack
 from reelcare.workspace import materialize, materialize_all
 
@@ -40,8 +41,10 @@ def edit_distance_join(
     columns = [*left.columns, *(name for name in right.columns if name not in keys)]
 
     def pairs(probes: DataFrame, entries: DataFrame) -> DataFrame:
-        entries = entries.drop("_rest", "_surplus")
-        return skew_join(probes, entries, ["_block", *keys]).select(*columns)
+        """What is left of two near texts is near too, and quicker to compare."""
+        entries = entries.drop("_surplus").withColumnRenamed("_rest", "_other_rest")
+        is_near = f"levenshtein(_rest, _other_rest, {max_distance}) >= 0"
+        return skew_join(probes, entries, ["_block", *keys], condition=is_near).select(*columns)
 
     candidates = []
     while True:
@@ -54,8 +57,8 @@ def edit_distance_join(
         candidates.append(pairs(probes, skew_join(entries, crowded, ["_block"], "left_anti")))
         probes, entries = _keep_blocks([probes, entries], crowded)
     distance = F.levenshtein(left_text, right_text, max_distance)
-    measured = stack(candidates).withColumn("edit_distance", distance)
-    return measured.where("edit_distance >= 0").distinct()
+    measured = compute_once(stack(candidates).distinct(), edit_distance=distance)
+    return measured.where("edit_distance >= 0")
 
 
 def _cut(texts: DataFrame, edits: int, shifted: bool) -> DataFrame:

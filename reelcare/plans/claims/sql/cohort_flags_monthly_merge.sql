@@ -3,10 +3,12 @@ WITH known AS (
     SELECT 'new' AS state, * FROM claims
     UNION ALL
     SELECT 'old', * FROM claims
-    WHERE loaded_at < (SELECT date_trunc('month', max(service_date)) FROM claims WHERE feed = 'pharmacy_a')
+    WHERE loaded_at < (SELECT date_trunc('month', max(service_date)) FROM claims
+        WHERE feed = 'pharmacy_a')
 ), in_window AS (
     FROM known
-    QUALIFY max(service_date) FILTER (WHERE feed = 'pharmacy_a') OVER (PARTITION BY state) - service_date
+    QUALIFY max(service_date) FILTER (WHERE feed = 'pharmacy_a')
+        OVER (PARTITION BY state) - service_date
         BETWEEN 0 AND 730
 ), patients AS (
     SELECT patient_id,
@@ -18,7 +20,11 @@ WITH known AS (
     GROUP BY patient_id
 )
 SELECT patient_id,
-    CASE WHEN had IS NULL THEN 'insert' WHEN len(has) = 0 THEN 'delete' ELSE 'update' END AS change_kind,
+    CASE
+        WHEN had IS NULL THEN 'insert'
+        WHEN len(has) = 0 THEN 'delete'
+        ELSE 'update'
+    END AS change_kind,
     ('rx_injectable' IN has)::INT AS rx_injectable,
     ('rx_any' IN has)::INT AS rx_any,
     ('rx_focus' IN has)::INT AS rx_focus,

@@ -10,10 +10,12 @@ WITH dominant AS (
     FROM dominant
     WINDOW history AS (PARTITION BY plan_id, brand ORDER BY first_day)
 ), numbered AS (
-    SELECT *, sum(if(continues, 0, 1)) OVER (PARTITION BY plan_id, brand ORDER BY first_day) AS spell
+    SELECT *, sum(if(continues, 0, 1))
+        OVER (PARTITION BY plan_id, brand ORDER BY first_day) AS spell
     FROM marked
 )
 SELECT plan_id, brand, min(first_day) AS first_month, max(first_day) AS last_month, coverage_status,
-    count(*)::INT AS month_count, max(first_day) = (SELECT max(first_day) FROM dominant) AS is_current
+    count(*)::INT AS month_count,
+        max(first_day) = (SELECT max(first_day) FROM dominant) AS is_current
 FROM numbered
 GROUP BY plan_id, brand, coverage_status, spell

@@ -12,8 +12,10 @@ SELECT * EXCLUDE (unspecified, qualifies) FROM (
             unspecified_morbid) AS qualifies,
         unspecified * pediatric AS unspecified_pediatric,
         unspecified_pediatric
-            * (1 - greatest(bmi_27_comorbid, unspecified_comorbid, unspecified_morbid)) AS pediatric_only,
-        qualifies * (1 - pediatric_only) * (age_band NOT IN ('0-12', '13-17'))::INT AS pre_final_eligible,
+            * (1 - greatest(bmi_27_comorbid, unspecified_comorbid, unspecified_morbid))
+                AS pediatric_only,
+        qualifies * (1 - pediatric_only) * (age_band NOT IN ('0-12', '13-17'))::INT
+            AS pre_final_eligible,
         pre_final_eligible * (1 - rx_glp1) AS working_eligible,
         qualifies * (1 - unspecified_pediatric) AS final_eligible
     FROM patient_profile

@@ -1,10 +1,12 @@
--- uses: resolved_plan, patient_cohort_flags, patient_comorbidity_flags, formulary_status, plan_opt_in
+-- uses: resolved_plan, patient_cohort_flags, patient_comorbidity_flags
+-- uses: formulary_status, plan_opt_in
 WITH bands(lowest, band) AS (
     VALUES (0, '0-12'), (13, '13-17'), (18, '18-25'), (26, '26-35'),
         (36, '36-45'), (46, '46-55'), (56, '56-65'), (66, '65+')
 ), demographics AS (
     SELECT DISTINCT patient_id,
-        if(age IS NULL, '-', (SELECT arg_max(band, lowest) FROM bands WHERE lowest <= age)) AS age_band,
+        if(age IS NULL, '-',
+            (SELECT arg_max(band, lowest) FROM bands WHERE lowest <= age)) AS age_band,
         coalesce(gender, '-') AS gender
     FROM patient_ref
 ), planned AS (

@@ -18,17 +18,20 @@ WITH tested AS (
     ]
     FROM typed_metadata LEFT JOIN literal_names ON text = production_countries
 ), steps AS (
-    SELECT source_table, (generate_subscripts(names, 1) - 1)::INT AS step_no, unnest(names) AS step_name
+    SELECT source_table, (generate_subscripts(names, 1) - 1)::INT AS step_no,
+        unnest(names) AS step_name
     FROM (VALUES
         ('films_flat', ['read', 'country', 'year', 'duration']),
         ('films_nested', ['read', 'language', 'year', 'runtime', 'country', 'title'])
     ) AS sources(source_table, names)
 ), counted AS (
     SELECT source_table, step_no, step_name,
-        count(*) FILTER (WHERE len(list_filter(tests[:step_no + 1], lambda ok: ok)) > step_no) AS rows_left
+        count(*) FILTER (WHERE len(list_filter(tests[:step_no + 1], lambda ok: ok)) > step_no)
+            AS rows_left
     FROM steps LEFT JOIN tested USING (source_table)
     GROUP BY ALL
 )
 SELECT *,
-    coalesce(lag(rows_left) OVER (PARTITION BY source_table ORDER BY step_no) - rows_left, 0) AS rows_removed
+    coalesce(lag(rows_left) OVER (PARTITION BY source_table ORDER BY step_no) - rows_left,
+        0) AS rows_removed
 FROM counted

@@ -8,6 +8,7 @@ WITH cells(source_table, column_name, cell) AS (
 )
 SELECT source_table, column_name,
     sum(frequency)::BIGINT AS value_count, count(cell) AS distinct_count,
-    first(cell ORDER BY frequency DESC, cell) AS top_value, nullif(max(frequency), 0) AS top_frequency
+    first(cell ORDER BY frequency DESC, cell) AS top_value,
+        nullif(max(frequency), 0) AS top_frequency
 FROM (SELECT *, count(cell) AS frequency FROM cells GROUP BY ALL)
 GROUP BY ALL

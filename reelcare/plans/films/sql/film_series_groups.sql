@@ -1,5 +1,6 @@
 WITH RECURSIVE teams AS (
-    SELECT DISTINCT row_no, unnest([director_name, actor_1_name, actor_2_name, actor_3_name]) AS name
+    SELECT DISTINCT row_no,
+        unnest([director_name, actor_1_name, actor_2_name, actor_3_name]) AS name
     FROM films_flat
 ), links AS (
     SELECT a.row_no, b.row_no AS linked

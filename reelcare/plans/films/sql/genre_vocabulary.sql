@@ -10,7 +10,8 @@ WITH listed AS (
     FROM (SELECT *, coalesce(string_split(genres, ' '), [' ']) AS pieces FROM listed)
 )
 SELECT origin, token,
-    row_number() OVER (PARTITION BY origin ORDER BY min(list_append(row_order, piece)))::INT AS place,
+    row_number() OVER (PARTITION BY origin
+        ORDER BY min(list_append(row_order, piece)))::INT AS place,
     count(*) AS occurrences
 FROM tokens
 GROUP BY origin, token

@@ -6,7 +6,8 @@ WITH films AS (
 ), counted AS (
     SELECT release_year, name AS genre, count(*) AS film_count,
         count(*) / any_value(all_films) AS year_share,
-        sum(rating * vote_count) / sum(vote_count) FILTER (WHERE rating IS NOT NULL) AS weighted_rating
+        sum(rating * vote_count) / sum(vote_count)
+            FILTER (WHERE rating IS NOT NULL) AS weighted_rating
     FROM films JOIN (SELECT DISTINCT text, name FROM literal_records) ON text = genres
     WHERE name IS NOT NULL
     GROUP BY ALL

@@ -3,21 +3,26 @@
 -- the first free column of their row. Only the common named entities are decoded.
 WITH RECURSIVE table_rows AS (
     SELECT page_id, table_idx, generate_subscripts(found, 1) - 1 AS row_no, unnest(found) AS markup
-    FROM (SELECT *, regexp_extract_all(markup, '(?is)<tr\b[^>]*>(.*?)</tr>', 1) AS found FROM page_markup)
+    FROM (SELECT *, regexp_extract_all(markup, '(?is)<tr\b[^>]*>(.*?)</tr>', 1) AS found
+        FROM page_markup)
 ), raw_cells AS (
     SELECT page_id, table_idx, row_no, generate_subscripts(found, 1) AS nth, unnest(found) AS markup
     FROM (SELECT *, regexp_extract_all(markup, '(?is)<t[dh]\b.*?</t[dh]>') AS found FROM table_rows)
 ), cells AS (
     SELECT page_id, table_idx, row_no,
         row_number() OVER (PARTITION BY page_id, table_idx ORDER BY row_no, nth) AS cell_no,
-        coalesce(try_cast(regexp_extract(markup, '(?i)^[^>]* rowspan=\D?(\d+)', 1) AS INT), 1) AS height,
-        coalesce(try_cast(regexp_extract(markup, '(?i)^[^>]* colspan=\D?(\d+)', 1) AS INT), 1) AS width,
+        coalesce(try_cast(regexp_extract(markup, '(?i)^[^>]* rowspan=\D?(\d+)', 1) AS INT),
+            1) AS height,
+        coalesce(try_cast(regexp_extract(markup, '(?i)^[^>]* colspan=\D?(\d+)', 1) AS INT),
+            1) AS width,
         regexp_replace(
-            regexp_replace(markup, '(?i)<br\b[^>]*>', ' ', 'g'), $$<("[^"]*"|'[^']*'|[^>])*>$$, '', 'g'
+            regexp_replace(markup, '(?i)<br\b[^>]*>', ' ', 'g'), $$<("[^"]*"|'[^']*'|[^>])*>$$, '',
+                'g'
         ) AS encoded
     FROM raw_cells
 ), placed AS (
-    SELECT page_id, table_idx, 0::BIGINT AS cell_no, []::BIGINT[][] AS own, []::BIGINT[][] AS earlier
+    SELECT page_id, table_idx, 0::BIGINT AS cell_no, []::BIGINT[][] AS own,
+        []::BIGINT[][] AS earlier
     FROM page_markup
     UNION ALL
     SELECT page_id, table_idx, cell_no,

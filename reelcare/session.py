@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+DEFAULTS = {
     # Joins count on adaptive execution to split hot keys and to broadcast by measured size.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -29,6 +30,14 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or join a session. The jobs give the same rows on a session made elsewhere."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    """Start or join a session. The jobs give the same rows on a session made elsewhere.
+
+    ``settings`` and the options of ``spark-submit`` both overrule ``DEFAULTS``.
+    """
+    chosen = dict(settings or {})
+    # Submitted options become visible only once the JVM runs.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen.items()))
+    submitted = SparkConf()
+    defaults = {name: value for name, value in DEFAULTS.items() if not submitted.contains(name)}
+    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **chosen})
     return (builder.master(master) if master else builder).getOrCreate()

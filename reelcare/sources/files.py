@@ -8,6 +8,9 @@ from typing import NamedTuple
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# A location such as 'catalog:health' names a database of Spark's catalog instead of a folder.
+CATALOG_PREFIX = "catalog:"
+
 
 class Extent(NamedTuple):
     """How much lies at a path. It changes when a file is added, removed or replaced."""
@@ -20,6 +23,8 @@ class Extent(NamedTuple):
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as Hadoop names it."""
+    if path.startswith(CATALOG_PREFIX):
+        raise ValueError(f"this job works on files, so it needs a folder in place of {path}")
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 

@@ -1,4 +1,4 @@
-"""Read the declared input tables from a folder, and replace result tables."""
+"""Read the declared input tables, and replace result tables."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from functools import lru_cache
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from reelcare.functions.sql import quoted
 from reelcare.operators.ordering import with_position
 from reelcare.sources import files
 from reelcare.sources.csv import read_csv, read_header
@@ -33,11 +34,14 @@ def read_table(
 ) -> DataFrame:
     """Read ``<name>.parquet``, or else ``<name>.csv``, with its declared types.
 
-    Either may be one file or a folder of files. ``columns`` narrows what the source must have.
-    ``spread`` is for callers that parse long texts: if the table is too small for the scan to use
-    all cores, it is shared out among them by its first column.
+    Either may be one file or a folder of files; ``data_dir`` may also be 'catalog:<database>'.
+    ``columns`` narrows what the source must have. ``spread`` is for callers that parse long
+    texts: if the files are too few for the scan to use all cores, their rows are shared out by
+    the first column.
     """
     schema = {column: SCHEMAS[name][column] for column in columns or SCHEMAS[name]}
+    if qualified := _catalog_name(data_dir, name):
+        return _read_catalog_table(spark, qualified, schema)
     path = table_path(spark, data_dir, name)
     extent = files.extent(spark, path)
     if path.endswith(".csv"):
@@ -73,11 +77,30 @@ def fingerprint(
 def replace_table(
     frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store a frame as the Parquet table ``<folder>/<name>`` and return the stored rows."""
-    path = files.replaceable(frame.sparkSession, f"{folder}/{name}")
+    """Store a frame as a table in a folder or in 'catalog:<database>', and return its rows."""
+    spark = frame.sparkSession
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if qualified := _catalog_name(folder, name):
+        writer.saveAsTable(qualified)
+        return spark.table(qualified)
+    path = files.replaceable(spark, f"{folder}/{name}")
+    writer.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def _catalog_name(location: str, name: str) -> str | None:
+    database = location.removeprefix(files.CATALOG_PREFIX)
+    return None if database == location else f"{database}.{name}"
+
+
+def _read_catalog_table(spark: SparkSession, name: str, schema: dict[str, str]) -> DataFrame:
+    table = spark.table(name)
+    found = match_columns(name, table.columns, schema)
+    return table.selectExpr(
+        *(f"CAST({quoted(found[column])} AS {kind}) AS {column}" for column, kind in schema.items())
+    )
 
 
 def _read_parquet_table(

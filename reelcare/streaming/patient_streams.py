@@ -17,7 +17,7 @@ from reelcare.plans.claims.journeys import dated_claims
 from reelcare.plans.claims.study import DEFAULT_STUDY, Study
 from reelcare.sources.keyed_table import REMOVED
 from reelcare.sources.tables import read_table
-from reelcare.streaming.runner import StreamJob, merge_batch
+from reelcare.streaming.runner import StreamJob, first_arrivals, merge_batch
 from reelcare.workspace import Scratch, materialize
 
 _EVENT = ("patient_id", "service_date", "code")
@@ -63,11 +63,9 @@ def stream_treatment_episodes(
     """
     job = StreamJob(spark, "treatment_episodes", output_dir)
     claims = dated_claims(job.source(data_dir, "claims", *_EVENT))
-    new_days = (
-        with_listed_code(claims, read_table(spark, data_dir, "code_lists"), "drugs_a")
-        .selectExpr("patient_id", "service_date AS first_fill")
-        .dropDuplicates()
-        .selectExpr("*", "first_fill AS last_fill", "1 AS fill_days")
+    fills = with_listed_code(claims, read_table(spark, data_dir, "code_lists"), "drugs_a")
+    new_days = first_arrivals(fills.select("patient_id", "service_date")).selectExpr(
+        "patient_id", "service_date AS first_fill", "service_date AS last_fill", "1 AS fill_days"
     )
 
     def join_up(episodes: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from reelcare.plans.claims.payers import (
 )
 from reelcare.plans.claims.study import DEFAULT_STUDY, Study
 from reelcare.sources.tables import read_table
-from reelcare.streaming.runner import StreamJob, merge_batch
+from reelcare.streaming.runner import StreamJob, first_arrivals, merge_batch
 
 _HEADER = ("claim_id", "patient_id", "plan_id", "service_date")
 
@@ -27,7 +27,7 @@ def stream_distinct_claims(
     """Reduce the arriving claim lines of all feeds to distinct headers, each written once."""
     job = StreamJob(spark, "distinct_claims", output_dir)
     lines = job.source(data_dir, "claims", *_HEADER)
-    headers = lines.where(f"service_date >= DATE '{study.plans_since}'").dropDuplicates()
+    headers = first_arrivals(lines.where(f"service_date >= DATE '{study.plans_since}'"))
     path = f"{job.folder}/headers"
     job.run(headers.writeStream.format("parquet").option("path", path))
     return spark.read.schema(headers.schema).parquet(path)
@@ -72,10 +72,9 @@ def stream_best_guess_plan(
     """
     job = StreamJob(spark, "best_guess_plan", output_dir)
     claims = counted_claims(job.source(data_dir, "claims", "feed", *_HEADER), study.plans_since)
+    paid = with_payment_methods(claims, read_table(spark, data_dir, "payer_plans"), study)
     counts = (
-        with_payment_methods(claims, read_table(spark, data_dir, "payer_plans"), study)
-        .select(*PLAN_CHOICE, "claim_id")
-        .dropDuplicates()
+        first_arrivals(paid.select(*PLAN_CHOICE, "claim_id"))
         .groupBy(*PLAN_CHOICE)
         .agg(F.expr("count(*) AS claim_count"))
     )

@@ -6,8 +6,9 @@ good; ``build_session`` puts it in RocksDB, off the heap.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -67,6 +68,21 @@ class StreamJob:
         return result.read()
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row, in the batch in which it first arrives.
+
+    Unlike its batch form, a stream's ``dropDuplicates`` sends every copy of a row to one task.
+    So copies are first thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+
+
 def merge_batch(
     table: KeyedTable,
     combine: Callable[[DataFrame], DataFrame],

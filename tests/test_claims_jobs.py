@@ -37,6 +37,7 @@ from reelcare.plans.claims.payers import best_guess_plan, plan_opt_in
 from reelcare.plans.claims.study import Study
 from reelcare.sources import files
 from reelcare.sources.keyed_table import KeyedTable
+from reelcare.sources.schemas import SCHEMAS
 from reelcare.sources.tables import read_table
 from tests.support import (
     Stopped,
@@ -197,6 +198,15 @@ def test_a_stopped_monthly_run_is_repeated_and_leaves_nothing_else(
     assert set(shared.iterdir()) == before
 
 
+def test_the_monthly_run_works_from_and_to_catalog_tables(spark, odd_dir):
+    spark.sql("CREATE DATABASE monthly")
+    for name in SCHEMAS:
+        spark.catalog.createTable(f"monthly.{name}", f"{odd_dir}/{name}.parquet")
+    patient_eligibility(spark, "catalog:monthly", "catalog:monthly")
+    stored = spark.table("monthly.patient_eligibility")
+    assert_matches_sql(stored, odd_dir, duckdb_sql("patient_eligibility"))
+
+
 def test_a_month_is_merged_once_and_reaches_the_new_state(spark, odd_dir, tmp_path, monkeypatch):
     with stopping_at(monkeypatch, files, "publish_text", call=2), pytest.raises(Stopped):
         cohort_flags_monthly_merge(spark, odd_dir, str(tmp_path))

@@ -87,6 +87,16 @@ def test_tables_accept_spaces_in_column_names(spark, tmp_path):
     assert rows(read_table(spark, str(tmp_path), "opt_in_sheet")) == [("Acme", "PLAN", "OPT-IN")]
 
 
+def test_tables_may_lie_in_the_catalog(spark):
+    spark.sql("CREATE DATABASE health")
+    for band in ("old", "new"):
+        table = frame(spark, "`BMI band` string, patient_id int", [(band, 7)])
+        replace_table(table, "catalog:health", "patient_bmi")
+    assert rows(read_table(spark, "catalog:health", "patient_bmi")) == [("7", "new")]
+    with pytest.raises(ValueError, match="needs a folder"):
+        write_csv(table, "catalog:health/export")
+
+
 def test_absent_tables_and_columns_are_named(spark, tmp_path):
     frame(spark, "patient_id string", [("1",)]).write.parquet(f"{tmp_path}/patient_bmi.parquet")
     with pytest.raises(MissingColumnsError, match="lacks the columns bmi_band"):

@@ -104,6 +104,11 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark):
     assert "skew=true" in executed_plan(totals)
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same type"):
+        skew_join(frame(spark, "k int", [(1,)]), frame(spark, "k bigint", [(1,)]), ["k"])
+
+
 @pytest.mark.parametrize(
     ("right", "expected"), [([1, 1], [2]), ([1, None], []), ([], [None, 1, 2])]
 )
