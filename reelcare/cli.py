@@ -12,8 +12,10 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from reelcare.jobs import JOBS, SUBJECTS
+from reelcare.plans.films.nested import UnreadableInputError
 from reelcare.plans.films.recommend import DEFAULT_WEIGHTS, Weights, similar_films
 from reelcare.session import build_session
+from reelcare.sources.schemas import MissingColumnsError
 from reelcare.sources.tables import replace_table
 
 
@@ -22,7 +24,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("reelcare").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
-    options.command(options)
+    try:
+        options.command(options)
+    except (FileNotFoundError, FileExistsError, MissingColumnsError, UnreadableInputError) as error:
+        raise SystemExit(f"error: {error}") from None
 
 
 def job_arguments(job: Callable[..., Any], settings: Sequence[str]) -> dict[str, Any]:
@@ -77,10 +82,11 @@ def _run(options: argparse.Namespace) -> None:
     keywords = job_arguments(job, options.set)
     if options.save and not options.output:
         raise SystemExit("--save needs --output")
-    if "output_dir" in keywords:
+    has_own_tables = "output_dir" in keywords
+    if has_own_tables:
         keywords["output_dir"] = options.output
     rows = job(build_session(options.job), options.input, **keywords)
-    if options.save:
+    if options.save or (options.output and not has_own_tables):
         rows = replace_table(rows, options.output, f"{options.job}_rows")
     rows.show(options.show, truncate=40)
 
@@ -103,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--input", required=True, help="folder of the input tables")
     run.add_argument("--output", help="folder for the job's tables; without it none is kept")
-    run.add_argument("--save", action="store_true", help="store the returned rows as JOB_rows")
+    run.add_argument("--save", action="store_true", help="store the returned rows too")
     run.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
 

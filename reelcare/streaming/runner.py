@@ -7,6 +7,7 @@ good; ``build_session`` puts it in RocksDB, off the heap.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reelcare.sources.arrivals import read_arrivals
 from reelcare.sources.keyed_table import KeyedTable
-from reelcare.workspace import output_folder
+from reelcare.workspace import is_single_machine, output_folder
 
 
 class StreamJob:
@@ -39,7 +40,8 @@ class StreamJob:
     def run(self, writer: DataStreamWriter) -> None:
         """Run a sink until it has caught up."""
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        query = writer.trigger(availableNow=True).start()
+        with _fitting_state_partitions(self._spark):
+            query = writer.trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:
@@ -96,3 +98,20 @@ def merge_batch(
         table.merge(changes, combine, label, note)
     finally:
         changes.unpersist()
+
+
+@contextmanager
+def _fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start a stream with a partition per core unless the user chose a number.
+
+    Spark never merges state partitions, and each of its default 200 commits files in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) or not is_single_machine(spark):
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

@@ -33,6 +33,17 @@ def test_wrong_settings_are_explained(setting, complaint):
         job_arguments(JOBS["catalog_lookup"], [setting])
 
 
+def test_a_missing_input_is_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="^error: .* holds neither"):
+        main(["run", "films_per_year", "--input", str(tmp_path)])
+
+
+def test_a_job_without_tables_of_its_own_stores_its_rows(spark, odd_dir, tmp_path):
+    main(["run", "films_per_year", "--input", odd_dir, "--output", str(tmp_path)])
+    stored = spark.read.parquet(f"{tmp_path}/films_per_year_rows")
+    assert_matches_sql(stored, odd_dir, duckdb_sql("films_per_year"))
+
+
 def test_run_stores_the_jobs_tables_and_its_rows(spark, odd_dir, tmp_path):
     main(["run", "cohort_code_sets", "--input", odd_dir, "--output", str(tmp_path), "--save"])
     for table in ("cohort_code_sets", "cohort_code_sets_rows"):

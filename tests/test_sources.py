@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import csv
 import random
+import re
+from html.parser import HTMLParser
+from itertools import count, product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelcare.plans.films.scraped import film_page_tables
 from reelcare.sources import files
 from reelcare.sources.csv import read_csv, write_csv
 from reelcare.sources.html import table_cells
@@ -17,7 +21,7 @@ from reelcare.sources.keyed_table import REMOVED, KeyedTable
 from reelcare.sources.schemas import MissingColumnsError
 from reelcare.sources.tables import read_table, replace_table
 from reelcare.workspace import Scratch, shared_folder
-from tests.support import Stopped, frame, in_order, rows, stopping_at
+from tests.support import Stopped, assert_same_rows, frame, in_order, query, rows, stopping_at
 
 
 def test_csv_keeps_every_character(spark, tmp_path):
@@ -154,6 +158,50 @@ def test_html_text_is_cleaned_and_hidden_tables_do_not_count(spark):
     assert grids(spark, page) == [{(1, 0): [("T", "R&D <br> 1 < 2 🎬\xa0")]}]
 
 
+class TableReader(HTMLParser):
+    """A slow and plain reading of well-formed tables: text by table, row and column."""
+
+    def __init__(self):
+        super().__init__()
+        self.heights, self.cells, self.text = [], {}, []
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "table":
+            self.heights.append(0)
+        elif tag == "tr":
+            self.heights[-1] += 1
+        elif tag == "br":
+            self.text.append(" ")
+        elif tag in ("td", "th"):
+            table, row, self.text = len(self.heights) - 1, self.heights[-1] - 1, []
+            column = next(at for at in count() if (table, row, at) not in self.cells)
+            spans = (range(int(dict(attrs).get(name, 1))) for name in ("rowspan", "colspan"))
+            for down, right in product(*spans):
+                self.cells[table, row + down, column + right] = self.text
+
+    def handle_endtag(self, tag):
+        if tag in ("td", "th"):
+            self.text = []
+
+    def handle_data(self, data):
+        self.text.append(data)
+
+    def text_at(self, *place):
+        return re.sub("[ \t\n\f\r]+", " ", "".join(self.cells.get(place, ""))).strip(" ") or None
+
+
+def test_html_tables_agree_with_the_standard_parser(spark, large_sample_dir):
+    expected = []
+    for page_id, page in query(large_sample_dir, "SELECT page_id, html FROM film_pages"):
+        reader = TableReader()
+        reader.feed(page or "")
+        for table, _, column in (place for place in reader.cells if place[1] == 0):
+            for row in range(1, reader.heights[table]):
+                texts = reader.text_at(table, 0, column), reader.text_at(table, row, column)
+                expected.append((page_id, table, row - 1, column, *texts))
+    assert_same_rows(film_page_tables(spark, large_sample_dir).collect(), expected)
+
+
 def test_broken_html_never_fails(spark):
     unclosed = "<table><tr><th>A<tr><td rowspan=x colspan=-1>1<tr><td colspan=99999999999>2"
     nested = "<table><tr><td><table><tr><td>x</td></tr></table></td></tr></table>"

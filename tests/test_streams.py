@@ -16,7 +16,15 @@ from reelcare.streaming.patient_streams import (
 )
 from reelcare.streaming.payer_streams import stream_distinct_claims
 from tests.odd_rows import odd_tables
-from tests.support import assert_matches_sql, claim, day, rows, stopping_at, write_table
+from tests.support import (
+    assert_matches_sql,
+    claim,
+    day,
+    rows,
+    stopping_at,
+    write_table,
+    write_tables,
+)
 
 CODES = [{"code": "E66", "list_name": "diagnosis_list"}, {"code": "001", "list_name": "drugs_a"}]
 
@@ -75,6 +83,22 @@ def test_a_header_is_written_once_across_runs(spark, tmp_path):
     assert rows(headers, "patient_id") == [(None,), ("1",)]
 
 
+def test_a_single_file_is_streamed_in_batches_and_must_not_change(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    claims = [claim(str(number), "2024-01-01") for number in range(9)]
+    data = write_tables(tmp_path / "in", claims=claims)
+    assert stream_distinct_claims(session, data, str(tmp_path)).count() == 9
+    progress = tmp_path / "distinct_claims/progress"
+    assert len(list(progress.glob("commits/[0-9]*"))) == 3
+    assert len(list(progress.glob("state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "200"
+
+    write_tables(tmp_path / "in", claims=claims[:1])
+    with pytest.raises(ValueError, match="input has changed"):
+        stream_distinct_claims(session, data, str(tmp_path))
+
+
 def test_memberships_follow_the_moving_window(spark, tmp_path):
     landing = Landing(tmp_path, "claims", code_lists=CODES)
 
