@@ -25,9 +25,9 @@ def cosine(shared: Column | str, features_a: str, features_b: str) -> Column:
     return F.try_divide(shared, F.expr(f"sqrt(double(size({features_a})) * size({features_b}))"))
 
 
-def by_score(score: str = "score") -> Column:
-    """Best first, with scores that differ only by floating-point noise counted as ties."""
-    return F.round(score, 9).desc()
+def by_score() -> Column:
+    """Best ``score`` first, to nine decimals, so that floating-point noise breaks no tie."""
+    return F.expr("rint(score * 1e9)").desc()
 
 
 def nearest_neighbours(items: DataFrame, k: int, block_limit: int = 64) -> DataFrame:

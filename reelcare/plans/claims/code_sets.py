@@ -28,9 +28,21 @@ DIABETES_TYPES = (
     ),
 )
 
-# ICD-10 codes for obesity (O99.210 to O99.215) and bariatric surgery (O99.840 to O99.845) that
-# complicate a pregnancy.
-PREGNANCY_CODES = tuple(f"{stem}{stage}" for stem in ("O99.21", "O99.84") for stage in range(6))
+# ICD-10 codes for obesity (O99.21x) and bariatric surgery (O99.84x) that complicate a pregnancy.
+PREGNANCY_CODES = (
+    "O99.210",
+    "O99.211",
+    "O99.212",
+    "O99.213",
+    "O99.214",
+    "O99.215",
+    "O99.840",
+    "O99.841",
+    "O99.842",
+    "O99.843",
+    "O99.844",
+    "O99.845",
+)
 
 # ICD-10 codes of the obesity subtypes. They match whole, never as a prefix.
 OBESITY_SUBTYPES = {

@@ -59,7 +59,7 @@ def approx_plan_patients(
 def approx_claim_lag_quantiles(
     spark: SparkSession, data_dir: str, percentages: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Estimate how many days claims take to arrive, to judge when a month is complete."""
+    """Estimate how many days claims take to arrive, to tell when a month is complete."""
     shares = [percentage / 100 for percentage in percentages]
     lags = F.percentile_approx(F.datediff("loaded_at", "service_date"), shares, _RANK_ACCURACY)
     return (

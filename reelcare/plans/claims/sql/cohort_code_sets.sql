@@ -1,4 +1,4 @@
--- uses: diagnosis_type_labels
+-- uses: diagnosis_type_labels, pregnancy_codes
 WITH labelled AS (
     SELECT code, unnest(CASE list_name
         WHEN 'drugs_a' THEN [
@@ -17,7 +17,7 @@ WITH labelled AS (
             if(brand = 'OXTHEL', 'rx_brand_b2', NULL)]
         WHEN 'diagnosis_list' THEN ['dx_obesity']
         WHEN 'diagnosis_dim'
-            THEN [if(regexp_full_match(code, 'O99\.(21|84)[0-5]'), 'dx_obesity', NULL)]
+            THEN [if(code IN (FROM pregnancy_codes), 'dx_obesity', NULL)]
         WHEN 'procedure_list' THEN ['px_obesity']
     END) AS cohort
     FROM code_lists

@@ -1,3 +1,4 @@
+-- uses: pregnancy_codes
 SELECT DISTINCT CASE
     WHEN list_name = 'comorbidity_codes' AND code_group IN ('DX_CV', 'DX_OSA', 'DX_HYP', 'DX_DYS')
         THEN 'comorbid'
@@ -7,7 +8,7 @@ SELECT DISTINCT CASE
         WHEN code = 'E66' THEN 'overweight'
         WHEN code IN ('Z68.53', 'Z68.54') THEN 'pediatric'
     END
-    WHEN list_name = 'diagnosis_dim' AND regexp_full_match(code, 'O99\.(21|84)[0-5]')
+    WHEN list_name = 'diagnosis_dim' AND code IN (FROM pregnancy_codes)
         AND code NOT IN (SELECT code FROM code_lists WHERE list_name = 'diagnosis_list')
         THEN 'preg_bariatric'
 END AS cohort, code

@@ -1,11 +1,15 @@
-SELECT DISTINCT code, description, CASE
-    WHEN upper(description) LIKE '%UNSPECIFIED TYPE%' OR upper(description) NOT LIKE '%DIABETES%'
-        THEN 'OTHERS'
-    WHEN regexp_matches(upper(description), 'TYPE2|TYPE 2 |TYPE II |TYPEII |TYPE\|\||TYPE \|\| ')
-        THEN 'TYPE 2'
-    WHEN regexp_matches(upper(description), 'TYPE1|TYPE 1 |TYPE I |TYPEI|TYPE\||TYPE \| ')
-        THEN 'TYPE 1'
-    ELSE 'OTHERS'
-END AS type_label
-FROM code_lists
-WHERE list_name = 'diagnosis_text'
+-- The spellings of the two diabetes types. Type 2 wins where both occur.
+WITH spellings(label, spelling) AS (
+    SELECT 'TYPE 2', unnest(['TYPE2', 'TYPE 2 ', 'TYPE II ', 'TYPEII ', 'TYPE||', 'TYPE || '])
+    UNION ALL
+    SELECT 'TYPE 1', unnest(['TYPE1', 'TYPE 1 ', 'TYPE I ', 'TYPEI', 'TYPE|', 'TYPE | '])
+), texts AS (
+    SELECT code, description, upper(description) AS capitals
+    FROM code_lists
+    WHERE list_name = 'diagnosis_text'
+)
+SELECT code, description, coalesce(max(label), 'OTHERS') AS type_label
+FROM texts
+LEFT JOIN spellings ON contains(capitals, spelling)
+    AND contains(capitals, 'DIABETES') AND NOT contains(capitals, 'UNSPECIFIED TYPE')
+GROUP BY code, description

@@ -130,7 +130,7 @@ def _stored_columns(spark: SparkSession, path: str, extent: files.Extent) -> tup
 
 
 def _read_csv_table(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFrame:
-    """An exported file seldom has row numbers, so its row order stands in for them."""
+    """Junk in a typed column reads as null. Row order stands in for absent row numbers."""
     if ROW_NUMBER not in schema or ROW_NUMBER in read_header(spark, path)[0]:
         return read_csv(spark, path, schema, strict=False)
     stored = {column: kind for column, kind in schema.items() if column != ROW_NUMBER}

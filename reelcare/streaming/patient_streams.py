@@ -15,14 +15,14 @@ from reelcare.plans.claims.code_sets import cohort_codes, with_listed_code
 from reelcare.plans.claims.cohorts import ClaimsWindow, claims_window
 from reelcare.plans.claims.journeys import dated_claims
 from reelcare.plans.claims.study import DEFAULT_STUDY, Study
-from reelcare.sources.keyed_table import REMOVED
+from reelcare.sources.keyed_table import REMOVED, KeyedTable
 from reelcare.sources.tables import read_table
 from reelcare.streaming.runner import StreamJob, first_arrivals, merge_batch
 from reelcare.workspace import Scratch, materialize
 
 _EVENT = ("patient_id", "service_date", "code")
 _MEMBERSHIP = ("patient_id", "cohort")
-_FILL = ("patient_id", "claim_id", "fill_date")
+_FILL = ("patient_id", "claim_id", "fill_date", "fill_month")
 
 
 def stream_patient_cohorts(
@@ -88,8 +88,8 @@ def stream_fills_after_diagnosis(
     """Match obesity-drug fills to the latest obesity diagnosis in the days before them.
 
     Either may arrive first, by any delay, so both sides are kept as tables. A batch matches its
-    own fills, and again the stored fills of patients who got a diagnosis. A stream-to-stream join
-    would hold all of a busy patient's fills in one task, and write a row per earlier diagnosis.
+    own fills, and again the stored fills in the months after its diagnoses. A stream-to-stream
+    join would hold all of a busy patient's fills in one task, and write a row per diagnosis.
     """
     job = StreamJob(spark, "fills_after_diagnosis", output_dir)
     diagnoses = job.table("diagnoses", ["patient_id", "diagnosis_date"])
@@ -104,25 +104,34 @@ def stream_fills_after_diagnosis(
         claims = claims.withColumn("list_name", recode("feed", wanted_list))
         with Scratch(spark) as scratch:
             events = scratch.keep(skew_join(claims, codes, codes.columns, "left_semi"))
-            diagnosed = events.where("list_name = 'diagnosis_list'")
-            days = diagnosed.selectExpr("patient_id", "service_date AS diagnosis_date")
-            diagnoses.upsert(days.distinct(), label)
-            filled = events.where("list_name = 'drugs_a'")
-            due = filled.selectExpr("patient_id", "claim_id", "service_date AS fill_date")
-            if fills.exists():
-                due = due.union(fills.read(diagnosed.select("patient_id")).select(*_FILL))
-            matched = as_of_join(
-                due.distinct(),
-                diagnoses.read(events.select("patient_id")),
-                ["patient_id"],
-                "fill_date",
-                "diagnosis_date",
-                within_days,
-            )
-            fills.upsert(matched, label)
+            _match_fills(events, diagnoses, fills, within_days, label)
 
     claims = dated_claims(job.source(data_dir, "claims", "feed", "claim_id", *_EVENT))
-    return job.maintain(claims, fills, apply).where("diagnosis_date IS NOT NULL")
+    return job.maintain(claims, fills, apply).where("diagnosis_date IS NOT NULL").drop("fill_month")
+
+
+def _match_fills(
+    events: DataFrame, diagnoses: KeyedTable, fills: KeyedTable, within_days: int, label: str
+) -> None:
+    """Store a batch's diagnoses, and then every fill whose match the batch can have changed."""
+    diagnosed = events.where("list_name = 'diagnosis_list'")
+    days = diagnosed.selectExpr("patient_id", "service_date AS diagnosis_date")
+    diagnoses.upsert(days.distinct(), label)
+    due = events.where("list_name = 'drugs_a'").selectExpr(
+        "patient_id",
+        "claim_id",
+        "service_date AS fill_date",
+        "trunc(service_date, 'month') AS fill_month",
+    )
+    if fills.exists():
+        reach = f"trunc(diagnosis_date, 'month'), diagnosis_date + {within_days}, INTERVAL 1 MONTH"
+        months = days.selectExpr("patient_id", f"explode(sequence({reach})) AS fill_month")
+        due = due.union(fills.read(months).select(*_FILL))
+    history = diagnoses.read(events.select("patient_id"))
+    matched = as_of_join(
+        due.distinct(), history, ["patient_id"], "fill_date", "diagnosis_date", within_days
+    )
+    fills.upsert(matched, label)
 
 
 def _overtaken(stored: DataFrame, window: ClaimsWindow) -> DataFrame:
