@@ -65,9 +65,8 @@ def hub_distances(memberships: DataFrame, start: DataFrame) -> DataFrame:
         frontier = levels[-1].distinct()
         hubs = skew_join(remaining, frontier, ["node"], "left_semi").select("hub").distinct()
         others = skew_join(remaining, frontier, ["node"], "left_anti")
-        step = materialize(
-            skew_join(others, hubs.selectExpr("*", "true AS reached"), ["hub"], "left")
-        )
+        marks = hubs.selectExpr("hub", "true AS reached")
+        step = materialize(skew_join(others, marks, ["hub"], "left"))
         size, reached = step.selectExpr("count(*)", "count(reached)").first()
         if len(levels) >= _LEVELS_BEFORE_TAIL and size <= _LARGEST_TAIL:
             return stack([append_in_order(levels, "distance").distinct(), _walk(step, len(levels))])
@@ -83,22 +82,17 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     Iteration goes on until every rank is proven to be within ``tolerance`` of its true value. An
     undirected graph has a real spectrum, so Chebyshev weights apply and save two steps in three.
     """
-    goal = tolerance / (1 + tolerance)
-    shrinkage = damping / (1 + math.sqrt(1 - damping**2))
-    weights = _chebyshev_weights(damping)
+    links = links.where("a <> b").select("a", "b")
+    nodes = links.selectExpr("stack(2, a, b) AS node").distinct()
+    # The steps shuffle and compare numbers much faster than names.
+    numbers = materialize(nodes.withColumn("number", F.monotonically_increasing_id()))
+    for end in ("a", "b"):
+        links = skew_join(links, numbers.toDF(end, f"number_{end}"), [end]).drop(end)
     with Scratch(links.sparkSession) as scratch:
         # A node's route to itself carries its own state through a step's only aggregation.
-        routes = scratch.keep(_neighbourhoods(links.where("a <> b")).distinct())
-        degrees = routes.groupBy("node").agg(F.expr("count(*) - 1 AS degree"))
-        state, steps = degrees.selectExpr("*", "1D AS rank", "1D AS previous"), _MOST_CHAINED_STEPS
-        while True:
-            for weight in islice(weights, steps):
-                state = _rank_step(state, routes, damping, weight)
-            state = materialize(state)
-            nodes, error = state.agg(F.count("*"), _rank_error(damping)).first()
-            if not nodes or error <= goal:
-                return state.selectExpr("node", "degree", f"plain / {max(nodes, 1)} AS rank")
-            steps = min(math.ceil(math.log(goal / error, shrinkage)), _MOST_CHAINED_STEPS)
+        routes = scratch.keep(_neighbourhoods(links.toDF("a", "b")).distinct())
+        ranks = _converge(routes, damping, tolerance).withColumnRenamed("node", "number")
+    return numbers.join(ranks, "number").drop("number")
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
@@ -147,6 +141,22 @@ def _walk(tail: DataFrame, first_distance: int) -> DataFrame:
     return tail.coalesce(1).mapInArrow(search, schema)
 
 
+def _converge(routes: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    goal = tolerance / (1 + tolerance)
+    shrinkage = damping / (1 + math.sqrt(1 - damping**2))
+    weights = _chebyshev_weights(damping)
+    degrees = routes.groupBy("node").agg(F.expr("count(*) - 1 AS degree"))
+    state, steps = degrees.selectExpr("*", "1D AS rank", "1D AS previous"), _MOST_CHAINED_STEPS
+    while True:
+        for weight in islice(weights, steps):
+            state = _rank_step(state, routes, damping, weight)
+        state = materialize(state)
+        nodes, error = state.agg(F.count("*"), _rank_error(damping)).first()
+        if not nodes or error <= goal:
+            return state.selectExpr("node", "degree", f"plain / {max(nodes, 1)} AS rank")
+        steps = min(math.ceil(math.log(goal / error, shrinkage)), _MOST_CHAINED_STEPS)
+
+
 def _chebyshev_weights(radius: float) -> Iterator[float]:
     yield 1.0
     weight = 2.0
