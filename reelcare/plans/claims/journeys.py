@@ -151,7 +151,9 @@ def frequent_diagnosis_sets(
     claims = read_table(spark, data_dir, "claims").where("patient_id IS NOT NULL")
     diagnoses = with_listed_code(claims, read_table(spark, data_dir, "code_lists"), "diagnosis_dim")
     per_patient = diagnoses.groupBy("patient_id").agg(F.expr("collect_set(code) AS items"))
-    baskets = materialize(per_patient.select("items"))
+    # Mining costs far more per byte than adaptive execution allows for when it sizes tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    baskets = materialize(per_patient.select("items").repartition(tasks))
     patients = max(baskets.count(), 1)
     needed = max(min_patients, math.ceil(Fraction(str(min_support)) * patients))
     # Half a patient less keeps floating-point error from raising the miner's threshold.

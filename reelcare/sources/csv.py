@@ -24,6 +24,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark's own file names gain a digit after part-99999, so among those the shorter comes first.
+_FILE_ORDER = """struct(
+    if(startswith(_metadata.file_name, 'part-'), length(_metadata.file_name), 0),
+    _metadata.file_name,
+    _metadata.file_block_start,
+    monotonically_increasing_id())"""
+
 
 def write_csv(frame: DataFrame, path: str, index: str | None = None) -> None:
     """Replace the folder with one headed file per partition, named in partition order.
@@ -79,8 +86,7 @@ def read_csv(
     )
     extra = [order] if order else []
     if order:
-        place = "_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id()"
-        raw = raw.selectExpr("*", f"struct({place})")
+        raw = raw.selectExpr("*", _FILE_ORDER)
     cells = {name: F.col(quoted(source)) for name, source in found.items()}
     text = raw.toDF(*names, *extra).select(
         *(F.when(~cell.isin(*missing), cell).alias(name) for name, cell in cells.items()), *extra

@@ -75,7 +75,8 @@ def test_csv_type_inference_keeps_codes_as_text(spark, tmp_path):
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_csv_order_follows_file_names_and_lines(spark, tmp_path, multiline):
-    for name, numbers in {"a": range(5), "b": range(5, 400), "c": range(400, 450)}.items():
+    parts = {"first": range(5), "part-99999": range(5, 400), "part-100000": range(400, 450)}
+    for name, numbers in parts.items():
         (tmp_path / f"{name}.csv").write_text("n\n" + "".join(f"{n}\n" for n in numbers))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
