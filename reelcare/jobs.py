@@ -93,6 +93,7 @@ SUBJECTS = {
     "Claims reports": (
         reports.eligibility_funnel_counts,
         reports.plan_access_summary,
+        reports.effective_access_summary,
         reports.eligibility_segments,
         reports.cohort_overlap,
         reports.profile_fanout_audit,

@@ -35,7 +35,10 @@ def claims_window_coverage(
 
 
 def claims_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many claim ids come in several feeds, and how many disagree on the plan."""
+    """Measure how many claim ids come in several feeds, and how many disagree on the plan.
+
+    However many lines a claim has, it is reduced to its few feeds and its two extreme plans.
+    """
     return (
         read_table(spark, data_dir, "claims")
         .groupBy("claim_id")

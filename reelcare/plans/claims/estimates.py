@@ -103,6 +103,7 @@ def approx_brand_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many patients each two drug brands have in common, across both markets.
 
     Patients are never paired: each brand gets one theta sketch, and the sketches are intersected.
+    The brands come from the code lists, so their pairs do not grow with the claims.
     """
     brands = drug_brands(read_table(spark, data_dir, "code_lists"), ["drugs_a", "drugs_b"])
     claims = read_table(spark, data_dir, "claims").where("patient_id IS NOT NULL")

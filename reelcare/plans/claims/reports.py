@@ -24,7 +24,7 @@ from reelcare.plans.claims.eligibility import (
     counted_profile,
     with_eligibility,
 )
-from reelcare.plans.claims.study import DEFAULT_STUDY, Study
+from reelcare.plans.claims.study import DEFAULT_STUDY, OPTED_IN, Study
 
 # The attributes on which a patient's rows can disagree.
 _ATTRIBUTES = {
@@ -75,6 +75,36 @@ def plan_access_summary(
     return counts.withColumn("treated_share", F.try_divide("treated_count", "eligible_count"))
 
 
+def effective_access_summary(
+    spark: SparkSession,
+    data_dir: str,
+    open_statuses: Sequence[str] = ("PREFERRED", "COVERED"),
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """Count the eligible patients who can get each brand, by payment method; null stands for all.
+
+    Access is effective where the plan has an open status for the brand and has also opted in. A
+    patient with conflicting rows counts if any one row gives access.
+    """
+    rows = with_eligibility(_known_patients(spark, data_dir, study)).where("final_eligible = 1")
+    tests = {
+        "opted_in": F.col("opt_in") == OPTED_IN,
+        "focus_open": F.col("focus_status").isin(*open_statuses),
+        "rival_open": F.col("rival_status").isin(*open_statuses),
+    }
+    counts = _count_patients(
+        rows.withColumns({name: flag(test) for name, test in tests.items()}),
+        [("final_method",), ()],
+        {
+            "opted_in_count": "opted_in",
+            "covered_count": "focus_open",
+            "access_count": "focus_open * opted_in",
+            "rival_access_count": "rival_open * opted_in",
+        },
+    )
+    return counts.withColumn("access_share", F.try_divide("access_count", "patient_count"))
+
+
 def eligibility_segments(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

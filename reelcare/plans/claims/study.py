@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 
 # What a profile shows where a lookup found nothing.
 NO_MATCH = "-"
+# The opt-in sheet's answer for a plan that pays for obesity drugs.
+OPTED_IN = "OPT-IN"
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class Study:
     focus_brand: str = "QUORVA"
     rival_brand: str = "WEMBRAL"
     injectables: Sequence[str] = ("QUORVA", "WEMBRAL", "SKELDOR")
-    forced_opt_ins: Mapping[str, str] = field(default_factory=lambda: {"0004200001": "OPT-IN"})
+    forced_opt_ins: Mapping[str, str] = field(default_factory=lambda: {"0004200001": OPTED_IN})
     id_width: int = 15
 
 

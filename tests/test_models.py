@@ -14,7 +14,8 @@ from reelcare.models.embeddings import film_embedding_neighbours
 from reelcare.models.film_models import film_genre_model, film_rating_model
 from reelcare.models.patient_models import bmi_band_model, treatment_start_model
 from reelcare.models.shelves import film_genre_clusters
-from tests.odd_rows import odd_tables
+from reelcare.workspace import run_together
+from tests.odd_rows import DRUG_CODES, PATIENTS, odd_tables
 from tests.support import assert_same_rows, claim, query, rows, write_tables
 
 
@@ -92,17 +93,41 @@ def test_starters_score_above_others(spark, large_sample_dir, tmp_path):
     assert_same_rows(found, query(large_sample_dir, outcomes))
 
 
-def test_held_out_ratings_do_not_move_a_prediction(spark, odd_dir, tmp_path):
+@pytest.fixture(scope="module")
+def relabelled_dir(tmp_path_factory):
+    """The odd tables with other labels and outcomes for everything that is held out."""
     tables = odd_tables()
     for film in tables["films_nested"]:
         if film["release_date"] == "2015-01-01":
-            film["vote_average"] = 1.0
-    before, after = (
-        rows(film_rating_model(spark, data), "row_no", "predicted_rating")
-        for data in (odd_dir, write_tables(tmp_path, **tables))
+            film.update(vote_average=1.0, genres="[{'name': 'Unseen'}]")
+    held_out = [patient for patient in PATIENTS if patient and patient[-1] in "37"]
+    for record in tables["patient_bmi"]:
+        if record["patient_id"] in held_out:
+            record["bmi_band"] = "BMI under 25"
+    fills = [claim(patient, "2024-01-01", code=code) for patient in held_out for code in DRUG_CODES]
+    folder = tmp_path_factory.mktemp("relabelled")
+    write_tables(folder / "labels", **tables)
+    write_tables(folder / "outcomes", **{**tables, "claims": tables["claims"] + fills})
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("job", "changed"),
+    [
+        (film_rating_model, "labels"),
+        (film_genre_model, "labels"),
+        (bmi_band_model, "labels"),
+        (treatment_start_model, "outcomes"),
+    ],
+)
+def test_held_out_labels_move_no_prediction(spark, odd_dir, relabelled_dir, job, changed):
+    before, after = run_together(
+        spark,
+        lambda: rows(job(spark, odd_dir)),
+        lambda: rows(job(spark, str(relabelled_dir / changed))),
     )
-    assert len(before) == len(tables["films_nested"])
-    assert_same_rows(after, before)
+    assert [row[:-1] for row in after] != [row[:-1] for row in before]
+    assert_same_rows(*([(row[0], row[-1]) for row in result] for result in (after, before)))
 
 
 @pytest.mark.parametrize(("patient_id", "expected"), [("1", "BMI 40+"), ("3", "BMI 30-34.9")])
