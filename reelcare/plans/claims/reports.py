@@ -12,6 +12,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcare.functions.rules import flag
 from reelcare.plans.claims.cohorts import (
     COMORBIDITY_COHORTS,
     STUDY_COHORTS,
@@ -170,7 +171,7 @@ def _count_patients(
     columns = groupings[0]
     return (
         rows.groupingSets([[*keys, "patient_id"] for keys in groupings], *columns, "patient_id")
-        .agg(*(F.expr(f"max({flag}) AS {name}") for name, flag in flags.items()))
+        .agg(*(F.expr(f"max({value}) AS {name}") for name, value in flags.items()))
         .groupBy(*columns)
         .agg(F.expr("count(*) AS patient_count"), *(F.expr(f"sum({n}) AS {n}") for n in flags))
     )

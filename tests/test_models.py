@@ -18,6 +18,8 @@ from reelcare.workspace import run_together
 from tests.odd_rows import DRUG_CODES, PATIENTS, odd_tables
 from tests.support import assert_same_rows, claim, query, rows, write_tables
 
+HELD_OUT_PATIENTS = [patient for patient in PATIENTS if patient and patient[-1] in "37"]
+
 
 def genres_by(data, key):
     def parse(text):
@@ -93,38 +95,44 @@ def test_starters_score_above_others(spark, large_sample_dir, tmp_path):
     assert_same_rows(found, query(large_sample_dir, outcomes))
 
 
-@pytest.fixture(scope="module")
-def relabelled_dir(tmp_path_factory):
-    """The odd tables with other labels and outcomes for everything that is held out."""
-    tables = odd_tables()
+def change_test_ratings(tables):
+    for film in tables["films_nested"]:
+        if film["release_date"] == "2015-01-01":
+            film["vote_average"] = 1.0
+
+
+def change_test_genres(tables):
     for film in tables["films_nested"]:
         if film["release_date"] == "2015-01-01":
-            film.update(vote_average=1.0, genres="[{'name': 'Unseen'}]")
-    held_out = [patient for patient in PATIENTS if patient and patient[-1] in "37"]
+            film["genres"] = "[{'name': 'Unseen'}]"
+
+
+def change_test_bands(tables):
     for record in tables["patient_bmi"]:
-        if record["patient_id"] in held_out:
+        if record["patient_id"] in HELD_OUT_PATIENTS:
             record["bmi_band"] = "BMI under 25"
-    fills = [claim(patient, "2024-01-01", code=code) for patient in held_out for code in DRUG_CODES]
-    folder = tmp_path_factory.mktemp("relabelled")
-    write_tables(folder / "labels", **tables)
-    write_tables(folder / "outcomes", **{**tables, "claims": tables["claims"] + fills})
-    return folder
+
+
+def change_test_starts(tables):
+    for patient in HELD_OUT_PATIENTS:
+        tables["claims"] += [claim(patient, "2024-01-01", code=code) for code in DRUG_CODES]
 
 
 @pytest.mark.parametrize(
-    ("job", "changed"),
+    ("job", "change"),
     [
-        (film_rating_model, "labels"),
-        (film_genre_model, "labels"),
-        (bmi_band_model, "labels"),
-        (treatment_start_model, "outcomes"),
+        (film_rating_model, change_test_ratings),
+        (film_genre_model, change_test_genres),
+        (bmi_band_model, change_test_bands),
+        (treatment_start_model, change_test_starts),
     ],
 )
-def test_held_out_labels_move_no_prediction(spark, odd_dir, relabelled_dir, job, changed):
+def test_held_out_labels_move_no_prediction(spark, odd_dir, tmp_path, job, change):
+    tables = odd_tables()
+    change(tables)
+    changed_dir = write_tables(tmp_path, **tables)
     before, after = run_together(
-        spark,
-        lambda: rows(job(spark, odd_dir)),
-        lambda: rows(job(spark, str(relabelled_dir / changed))),
+        spark, lambda: rows(job(spark, odd_dir)), lambda: rows(job(spark, changed_dir))
     )
     assert [row[:-1] for row in after] != [row[:-1] for row in before]
     assert_same_rows(*([(row[0], row[-1]) for row in result] for result in (after, before)))
