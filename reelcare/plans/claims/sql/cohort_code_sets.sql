@@ -11,13 +11,12 @@ WITH labelled AS (
             if(is_branded = 'N', 'rx_generic', NULL)]
         WHEN 'drugs_b' THEN [
             if(drug_class = 'GLP1', 'rx_glp1', NULL),
-            if(patient_type = 'TYPE 2' AND drug_class NOT IN ('GLUCAGON_MKT', 'OTHERS'), 'rx_t2d',
-                NULL),
+            if(patient_type = 'TYPE 2' AND drug_class NOT IN ('GLUCAGON_MKT', 'OTHERS'),
+                'rx_t2d', NULL),
             if(brand = 'MORVUND', 'rx_brand_b1', NULL),
             if(brand = 'OXTHEL', 'rx_brand_b2', NULL)]
         WHEN 'diagnosis_list' THEN ['dx_obesity']
-        WHEN 'diagnosis_dim'
-            THEN [if(code IN (FROM pregnancy_codes), 'dx_obesity', NULL)]
+        WHEN 'diagnosis_dim' THEN [if(code IN (FROM pregnancy_codes), 'dx_obesity', NULL)]
         WHEN 'procedure_list' THEN ['px_obesity']
     END) AS cohort
     FROM code_lists

@@ -17,8 +17,8 @@ WITH runs AS (
 ), grid AS (
     SELECT *, unnest([
         'rx_any', 'rx_injectable', 'rx_focus', 'rx_other_injectable', 'rx_oral_branded',
-            'rx_generic',
-        'rx_glp1', 'rx_t2d', 'rx_brand_b1', 'rx_brand_b2', 'dx_obesity', 'px_obesity', 'dx_t2d'
+        'rx_generic', 'rx_glp1', 'rx_t2d', 'rx_brand_b1', 'rx_brand_b2',
+        'dx_obesity', 'px_obesity', 'dx_t2d'
     ]) AS cohort
     FROM runs
 )

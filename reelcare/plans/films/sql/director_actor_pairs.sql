@@ -1,7 +1,7 @@
 -- uses: typed_metadata, typed_credits, literal_records
 WITH credits AS (
-    FROM typed_credits WHERE film_key IS NOT NULL QUALIFY row_no = max(row_no)
-        OVER (PARTITION BY film_key)
+    FROM typed_credits WHERE film_key IS NOT NULL
+    QUALIFY row_no = max(row_no) OVER (PARTITION BY film_key)
 ), films AS (
     FROM typed_metadata QUALIFY row_no = max(row_no) OVER (PARTITION BY film_key)
 ), joint AS (

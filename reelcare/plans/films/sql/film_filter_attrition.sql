@@ -32,6 +32,6 @@ WITH tested AS (
     GROUP BY ALL
 )
 SELECT *,
-    coalesce(lag(rows_left) OVER (PARTITION BY source_table ORDER BY step_no) - rows_left,
-        0) AS rows_removed
+    coalesce(lag(rows_left) OVER (PARTITION BY source_table ORDER BY step_no) - rows_left, 0)
+        AS rows_removed
 FROM counted

@@ -21,8 +21,8 @@ WITH flat AS (
         AND levenshtein(flat_title, nested_title) <= 8
 )
 SELECT flat_title, flat_year, nested_title, nested_year,
-    levenshtein(respelt[:length(flat_title)],
-        respelt[length(flat_title) + 1:])::INT AS edit_distance
+    levenshtein(respelt[:length(flat_title)], respelt[length(flat_title) + 1:])::INT
+        AS edit_distance
 FROM pairs
 WHERE edit_distance <= 2
 QUALIFY row_number() OVER (

@@ -11,13 +11,13 @@ WITH RECURSIVE table_rows AS (
 ), cells AS (
     SELECT page_id, table_idx, row_no,
         row_number() OVER (PARTITION BY page_id, table_idx ORDER BY row_no, nth) AS cell_no,
-        coalesce(try_cast(regexp_extract(markup, '(?i)^[^>]* rowspan=\D?(\d+)', 1) AS INT),
-            1) AS height,
-        coalesce(try_cast(regexp_extract(markup, '(?i)^[^>]* colspan=\D?(\d+)', 1) AS INT),
-            1) AS width,
+        coalesce(try_cast(regexp_extract(markup, '(?i)^[^>]* rowspan=\D?(\d+)', 1) AS INT), 1)
+            AS height,
+        coalesce(try_cast(regexp_extract(markup, '(?i)^[^>]* colspan=\D?(\d+)', 1) AS INT), 1)
+            AS width,
         regexp_replace(
-            regexp_replace(markup, '(?i)<br\b[^>]*>', ' ', 'g'), $$<("[^"]*"|'[^']*'|[^>])*>$$, '',
-                'g'
+            regexp_replace(markup, '(?i)<br\b[^>]*>', ' ', 'g'),
+            $$<("[^"]*"|'[^']*'|[^>])*>$$, '', 'g'
         ) AS encoded
     FROM raw_cells
 ), placed AS (

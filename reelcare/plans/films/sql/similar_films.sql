@@ -14,8 +14,9 @@ WITH rated AS (
     GROUP BY 1, 2
 )
 SELECT seed_title,
-    row_number() OVER (PARTITION BY seed_title ORDER BY round(score, 9) DESC,
-        movie_title)::INT AS place,
+    row_number() OVER (
+        PARTITION BY seed_title ORDER BY round(score, 9) DESC, movie_title
+    )::INT AS place,
     movie_title, score
 FROM scored
 QUALIFY place <= 10
