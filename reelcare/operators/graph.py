@@ -30,9 +30,7 @@ _MOST_CHAINED_STEPS = 9
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Add a ``component`` column: one node that stands for all nodes connected to the row's.
 
-    A null hub links nothing. Each pass merges every node into the neighbour with the lowest
-    hash, which shrinks even a chain by a constant factor, so the passes grow with the logarithm
-    of a component's size. ``memberships`` is read several times.
+    A null hub links nothing. ``memberships`` is read several times.
     """
     hubs = (
         memberships.groupBy("hub")
@@ -40,8 +38,17 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         .where("a < highest")
     )
     spokes = skew_join(memberships, hubs, ["hub"]).selectExpr("a", "node AS b")
-    with Scratch(memberships.sparkSession) as scratch:
-        links, merges = scratch.keep(spokes.where("a < b").distinct()), []
+    return linked_components(memberships, spokes.where("a < b").distinct())
+
+
+def linked_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """As ``connected_components``, for rows with a ``node`` and links from ``a`` to ``b``.
+
+    Each pass merges every node into the neighbour with the lowest hash, which shrinks even a
+    chain by a constant factor, so the passes grow with the logarithm of a component's size.
+    """
+    with Scratch(nodes.sparkSession) as scratch:
+        links, merges = scratch.keep(links), []
         while not links.isEmpty():
             # A star needs two passes under one hash; a chain needs the hash to change.
             merges.append(_lowest_neighbours(links, seed=len(merges) // 2))
@@ -49,7 +56,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         labels = None
         for merge in reversed(merges):
             labels = _follow(merge, "leader", labels)
-        own = memberships.selectExpr("*", "node AS component")
+        own = nodes.selectExpr("*", "node AS component")
         return materialize(_follow(own, "component", labels))
 
 

@@ -18,8 +18,8 @@ from reelcare.sources.schemas import SCHEMAS, ddl, match_columns
 
 ROW_NUMBER = "row_no"
 
-# A table with less than this per core has too few row groups to keep all cores busy.
-_AMPLE_BYTES_PER_CORE = 128 << 20
+# The usual size of a row group, below which a file gives no further task.
+_BYTES_PER_SPLIT = 128 << 20
 # Compressed text below this size parses faster than another task starts.
 _LEAST_BYTES_PER_TASK = 128 << 10
 
@@ -48,12 +48,19 @@ def read_table(
         table = _read_csv_table(spark, path, schema)
     else:
         table = _read_parquet_table(spark, path, schema, extent)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        tasks = min(cores, math.ceil(extent.size / _LEAST_BYTES_PER_TASK))
-        if extent.files < tasks and extent.size < cores * _AMPLE_BYTES_PER_CORE:
-            return table.repartition(tasks, next(iter(schema)))
-    return table
+    return spread_scan(table, extent) if spread else table
+
+
+def spread_scan(table: DataFrame, extent: files.Extent, splittable: bool = True) -> DataFrame:
+    """Share out a scan's rows by their first column if its files cannot keep all cores busy.
+
+    Files that cannot be split give one task each, however large they are.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    splits = extent.size // _BYTES_PER_SPLIT
+    wanted = max(splits, min(cores, math.ceil(extent.size / _LEAST_BYTES_PER_TASK)))
+    scanning = max(extent.files, splits) if splittable else extent.files
+    return table.repartition(wanted, table[0]) if scanning < wanted else table
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:

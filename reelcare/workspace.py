@@ -20,6 +20,11 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for steps whose work is not told by bytes."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
@@ -66,7 +71,7 @@ class Scratch:
         Unlike a checkpoint, a table lets later steps prune columns and shows its true size.
         """
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        frame.write.parquet(path)
+        frame.write.parquet(path, compression="zstd")
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def __enter__(self) -> Self:
