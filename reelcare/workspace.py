@@ -74,6 +74,16 @@ class Scratch:
         frame.write.parquet(path, compression="zstd")
         return self._spark.read.schema(frame.schema).parquet(path)
 
+    def keep_bucketed(self, frame: DataFrame, key: str) -> DataFrame:
+        """As ``keep``, for a table that later joins on ``key`` without being shuffled."""
+        name = f"scratch_{uuid.uuid4().hex}"
+        writer = frame.write.bucketBy(shuffle_partitions(self._spark), key)
+        writer.saveAsTable(name, "parquet", path=f"{self._folder}/{name}", compression="zstd")
+        stored = self._spark.table(name)
+        # The frame now knows its buckets, and dropping an external table leaves its files.
+        self._spark.sql(f"DROP TABLE {name}")
+        return stored
+
     def __enter__(self) -> Self:
         return self
 
