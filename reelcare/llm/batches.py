@@ -91,6 +91,7 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sizes = 4 * pc.list_value_length(first).fill_null(0).to_numpy()
     else:
         sizes = pc.binary_length(first).to_numpy()
+        batch = batch.set_column(0, "text", first.cast(pa.string()))
     for start, stop in runs(sizes, _SLICE_BYTES):
         yield batch.slice(start, stop - start)
 

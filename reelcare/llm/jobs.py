@@ -3,9 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelcare.llm import pieces, simhash, token_counts
+from reelcare.llm import (
+    language,
+    packing,
+    pieces,
+    pii,
+    quality,
+    search,
+    simhash,
+    style_tree,
+    token_counts,
+)
 from reelcare.llm.inputs import BYTE_BPE_FILE, PIECE_MODEL_FILE, read_corpus_table, tokenizer_file
+from reelcare.llm.pii_rules import IDENTIFIER, SEED_KINDS
 
 
 def piece_round_trip(
@@ -22,6 +34,31 @@ def piece_round_trip(
     )
 
 
+def packed_pieces(
+    spark: SparkSession, data_dir: str, capacity: int = 1024, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Cut all documents into pieces, and place them in few sequences of ``capacity`` tokens."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return packing.pack_documents(docs, tokenizer_file(BYTE_BPE_FILE, tokenizer_dir), capacity)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a model that has not seen a held-out quarter."""
+    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = language.fit_language_model(docs.where("NOT held_out"))
+    return language.with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and judge it by the base rules and the corpus's own references."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return quality.with_quality(docs, quality.learn_references(docs)).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "char_distance", "word_distance"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its fingerprint in hex, and the smallest id among its near copies."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
@@ -30,6 +67,14 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(
+    spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20
+) -> DataFrame:
+    """For each vector whose id is divisible by ``query_every``, the ``k`` best of all others."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return search.top_inner_products(vectors.where(f"vec_id % {query_every} = 0"), vectors, k)
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -42,3 +87,24 @@ def document_token_counts(
         "n_tokens",
         f"n_tokens > {limit} AS over_limit",
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    texts = style_tree.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, count and digest the validated personal data, and list all that was found."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    validated = f"filter(spans, s -> s.kind <> '{IDENTIFIER}')"
+    return pii.find_personal_data(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) n_{kind}" for kind in SEED_KINDS),
+        f"sha2({listed(validated)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )

@@ -7,9 +7,9 @@ every distinct word of the corpus is segmented once, and the ids are joined back
    position of its texts the slot of the word that stands there.
 2. The words are shuffled into buckets by their hash, where equal words of all blocks meet and are
    segmented. However common a word is, each block sends it once, so no bucket is hot.
-3. The ids go back to their blocks, where the slots put them in order.
+3. The ids go back to their blocks, which stay where they are, and the slots put them in order.
 
-Words, slots and ids travel as compressed arrays. A row per word occurrence would shuffle many
+Words and ids travel as compressed arrays. A row per word occurrence would shuffle many
 times the corpus.
 """
 
@@ -43,7 +43,7 @@ from reelcare.llm.batches import (
     whole_text,
     with_computed,
 )
-from reelcare.workspace import materialize, shuffle_partitions
+from reelcare.workspace import Scratch, shuffle_partitions
 
 _MARKER = "▁"
 _BLOCK_BYTES = 40 << 20
@@ -72,7 +72,8 @@ def encode(docs: DataFrame, model_path: str | Path, keep: Sequence[str] = ("doc_
         StructType.fromDDL(_BLOCK).add("rows", ArrayType(kept)),
     )
     # Storing the blocks fixes their numbers and slots, whichever tasks run again later.
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+    blocks = Scratch(docs.sparkSession).keep_bucketed(numbered, "block")
     segmented = (
         blocks.select("block", F.inline("words"))
         .repartition(buckets, "bucket")

@@ -105,7 +105,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
 
 def _fingerprints(shingle_words: int, texts: pa.StringArray) -> list[np.ndarray]:
     words, bounds = split_words(pc.ascii_lower(texts))
-    data, edges = raw_bytes(pc.binary_join_element_wise(words.cast(pa.string()), "", " "))
+    data, edges = raw_bytes(pc.binary_join_element_wise(words, "", " "))
     counts = np.diff(bounds)
     width = np.minimum(counts, shingle_words)
     shingles = np.where(counts > 0, counts - width + 1, 0)
