@@ -160,9 +160,10 @@ class DualSearch:
         self._found.append(best)
 
     def _score(self, group: np.ndarray, points: np.ndarray) -> Matches:
-        ids, number = self.data.ids[points], self._number
-        products = self.queries.points[group].astype(number) @ self.data.points[points].astype(number).T
-        scores, floors = products.astype(np.int64), self.floors[group]
+        left, right = self.queries.points[group], self.data.points[points]
+        scores = (left.astype(self._number) @ right.astype(self._number).T).astype(np.int64)
+        self.scored += scores.size
+        ids, floors = self.data.ids[points], self.floors[group]
         if len(points) > self.k:
             floors = np.maximum(floors, np.partition(scores, -self.k - 1)[:, -self.k - 1])
         row, column = np.nonzero((scores >= floors[:, None]) & (self.queries.ids[group, None] != ids))

@@ -93,7 +93,9 @@ def fit_language_model(
         counts = scratch.keep(
             words.selectExpr("*", f"explode({lengths}) AS length")
             .selectExpr("*", f"explode({starts}) AS start")
-            .groupBy("lang", "length", F.expr(f"{feature} AS feature"))
+            .withColumn("feature", F.expr(feature))
+            .where("feature <> ' '")
+            .groupBy("lang", "length", "feature")
             .agg(F.sum("n").alias("n"))
         )
         totals = counts.groupBy("lang", "length").agg(F.sum("n").alias("total"))

@@ -42,8 +42,10 @@ _FURNITURE_NAMES = frozenset(
     " consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter"
     " notice popup promo related share sidebar sponsor sponsored subscribe".split()
 )
-# A name that starts so describes a layout, as in "has-sidebar".
-_STATE_PREFIXES = ("has-", "no-", "with-", "without-")
+# A name that starts so gives a state or a topic, as in "has-sidebar" or "tag-cookies".
+_STATE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-", "without-")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Node(NamedTuple):
@@ -87,8 +89,8 @@ def outline(site: str, html: str) -> Outline:
     parent's style, which is the sequence of that parent's children.
     """
     reader = _Reader()
-    # Browsers read a marked section as a comment, and the parser rejects unknown ones.
-    reader.feed(html.replace("<![", "<! ["))
+    # The parser fails on unknown marked sections and on endless numbers. Browsers read them so.
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
     reader.close()
     nodes, position_of_key, position = [], {}, {}
     waiting = [(reader.root, -1, site)]
@@ -186,9 +188,9 @@ class _Reader(HTMLParser):
 
 def _described(tag: str, attrs: dict[str, str | None], outer_weight: int) -> _Element:
     """Digits are left out of the label, as they mostly number a page's own items."""
-    names = " ".join(attrs.get(name) or "" for name in ("id", "class", "role")).lower().split()
+    names = " ".join(attrs.get(name) or "" for name in ("id", "class", "role")).split()
     telling = " ".join(name for name in names if not name.startswith(_STATE_PREFIXES))
-    words = re.findall("[a-z]+", telling) if telling else []
+    words = [word.lower() for word in _NAME_WORD.findall(telling)]
     if tag in _FURNITURE_TAGS or "hidden" in attrs or tag == "header" and outer_weight != ARTICLE:
         weight = FURNITURE
     elif tag == "main" or attrs.get("role") == "main":

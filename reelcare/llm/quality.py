@@ -34,7 +34,7 @@ from reelcare.llm.batches import (
 )
 from reelcare.llm.inputs import language_sizes
 
-CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symbol")
+CHARACTER_CLASSES = ("letter", "capital", "number", "space", "punctuation", "symbol")
 # The marks that prose uses, besides dashes, brackets and typographic quotes.
 _SENTENCE_MARKS = ".,;:!?'\"¡¿…。、，！？।،"
 # The characters that n_symbols counts.
@@ -59,11 +59,11 @@ class QualityRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.2
+    max_char_distance: float = 0.15
     char_noise: float = 0.5
     char_test_words: int = 20
-    max_word_distance: float = 0.35
-    word_noise: float = 8.0
+    max_word_distance: float = 0.3
+    word_noise: float = 6.0
     word_test_words: int = 50
 
 
@@ -225,17 +225,20 @@ def _character_class(character: str) -> str:
     if category[0] in "LM":
         return "capital" if category in ("Lu", "Lt") else "letter"
     if category[0] == "N":
-        return "digit"
+        return "number"
     is_mark = character in _SENTENCE_MARKS or category in ("Pd", "Ps", "Pe", "Pi", "Pf")
     return "punctuation" if is_mark else "symbol"
 
 
 def _class_counts(points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A run of digits counts once, so that one long number does not make prose look odd."""
     class_of = np.bincount(points)
     for point in np.flatnonzero(class_of):
         class_of[point] = CHARACTER_CLASSES.index(_character_class(chr(point)))
-    width = len(CHARACTER_CLASSES)
-    cells = width * owners(lengths) + class_of[points]
+    width, classes = len(CHARACTER_CLASSES), class_of.astype(np.int8)[points]
+    cells = width * owners(lengths) + classes
+    digits = 1 + np.flatnonzero(classes[1:] == CHARACTER_CLASSES.index("number"))
+    cells = np.delete(cells, digits[cells[digits] == cells[digits - 1]])
     return np.bincount(cells, minlength=width * len(lengths)).reshape(-1, width)
 
 
