@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcare.models.training import hashed_features
 from reelcare.operators.joins import skew_join
 from reelcare.operators.mapping import compute_once
 from reelcare.operators.ordering import with_position
@@ -49,7 +49,6 @@ def _cluster(mixes: DataFrame, shelves: int) -> DataFrame:
     if mixes.count() <= shelves:
         numbered = with_position(mixes, ["mix"])
         return numbered.selectExpr("mix", "count", "int(row_pos) AS cluster_id")
-    vectors = CountVectorizer(inputCol="mix", outputCol="features")
     means = KMeans(k=shelves, weightCol="count", predictionCol="cluster_id", maxIter=10, seed=1)
-    model = Pipeline(stages=[vectors, means]).fit(mixes)
-    return model.transform(mixes).drop("features")
+    model = Pipeline(stages=[*hashed_features("mix"), means]).fit(mixes)
+    return model.transform(mixes).drop("buckets", "features")

@@ -26,6 +26,9 @@ IS_TEST = "data_split = 'test'"
 # An optimiser makes many passes, in which smaller tasks would mostly wait to be started.
 _EXAMPLES_PER_TASK = 10_000
 
+# Tokens are hashed into this many features. None is dropped, but rare ones may share a feature.
+FEATURE_WIDTH = 1 << 20
+
 
 def data_split(is_labelled: Column, is_held_out: Column) -> Column:
     """'unlabelled', 'test' or 'train'."""
@@ -44,6 +47,18 @@ def tokens(kind: str, values: Column | str) -> Column:
     return F.transform(known, lambda value: F.concat_ws(":", F.lit(kind), value))
 
 
+def hashed_features(column: str, width: int = FEATURE_WIDTH) -> list[Estimator | Transformer]:
+    """Stages that turn a list of tokens into 0/1 ``features``, however many tokens there are.
+
+    The vectorizer only numbers the hash buckets in use, so that a small table has a small model.
+    """
+    buckets = f"transform({column}, token -> string(pmod(xxhash64(token), {width})))"
+    return [
+        SQLTransformer(statement=f"SELECT *, {buckets} AS buckets FROM __THIS__"),
+        CountVectorizer(inputCol="buckets", outputCol="features", binary=True, vocabSize=width),
+    ]
+
+
 class ModelRun(Scratch):
     """One model's way from examples to stored predictions.
 
@@ -71,12 +86,11 @@ class ModelRun(Scratch):
         With nothing to learn from, the stored model adds the SQL expression ``fallback``.
         """
         if self.training_count:
-            vectors = CountVectorizer(inputCol="tokens", outputCol="features", binary=True)
-            stages = [vectors, *stages]
+            stages = [*hashed_features("tokens"), *stages]
         else:
             stages = [SQLTransformer(statement=f"SELECT *, {fallback} FROM __THIS__")]
-        path = files.replaceable(self._spark, f"{self._output}/model", own="{metadata,stages}")
-        Pipeline(stages=stages).fit(labelled).write().overwrite().save(path)
+        path, model = f"{self._output}/model", Pipeline(stages=stages).fit(labelled)
+        files.publish(self._spark, path, model.save, own="{metadata,stages}")
         return PipelineModel.load(path).transform(self._examples)
 
     def classify(

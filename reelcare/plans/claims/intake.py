@@ -10,7 +10,7 @@ from reelcare.operators.joins import skew_join
 from reelcare.operators.ranking import nulls_last
 from reelcare.operators.stacking import stack
 from reelcare.plans.claims.payers import with_plan_source
-from reelcare.plans.claims.study import DEFAULT_STUDY, Study
+from reelcare.plans.claims.study import DEFAULT_STUDY, PLACEHOLDER_DATE, Study
 from reelcare.sources.keyed_table import KeyedTable
 from reelcare.sources.tables import read_table, replace_table
 from reelcare.workspace import output_folder, run_together
@@ -23,7 +23,7 @@ ACCEPTED = "accepted"
 # Reasons to quarantine a row; the first that applies is its verdict.
 _REJECTIONS = {
     "no_patient": "coalesce(patient_id, '') = ''",
-    "no_date": "service_date IS NULL OR service_date = DATE '1900-01-01'",
+    "no_date": f"service_date IS NULL OR service_date = DATE '{PLACEHOLDER_DATE}'",
     "future_date": "service_date > date(loaded_at)",
     "no_code": "coalesce(code, '') = ''",
     "unknown_plan": "plan_id IS NOT NULL AND is_listed IS NULL",
@@ -95,16 +95,18 @@ def merge_delivery(table: KeyedTable, delivery: DataFrame, label: str) -> None:
 def claims_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``current_claims`` by merging one delivery per year of loading.
 
-    A delivery is named by its last load time and its size. A rerun goes on with the first one
-    not yet applied, and merges a year again if it has gained rows.
+    A delivery is named by a hash of all its rows. A rerun goes on with the first one not yet
+    applied, and merges a year again if its rows differ in any way.
     """
     claims = read_table(spark, data_dir, "claims")
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/current_claims", LINE_KEY)
-    deliveries = claims.groupBy(F.year("loaded_at")).agg(F.max("loaded_at"), F.count("*"))
-    for year, last_load, size in sorted(deliveries.collect()):
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*claims.columns, *map(F.isnull, claims.columns)).cast("decimal(38)")
+    deliveries = claims.groupBy(F.year("loaded_at")).agg(F.count("*"), F.sum(row_hash))
+    for year, size, content in sorted(deliveries.collect()):
         start = f"TIMESTAMP_NTZ '{year:04d}-01-01 00:00:00'"
         delivery = claims.where(f"loaded_at >= {start} AND loaded_at < {start} + INTERVAL 1 YEAR")
-        merge_delivery(table, delivery, f"{last_load:%Y%m%dT%H%M%S%f}-{size}")
+        merge_delivery(table, delivery, f"{year}-{size}-{content}")
     if not table.exists():
         merge_delivery(table, claims, "empty")
     return table.read().select(

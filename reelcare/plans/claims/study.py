@@ -10,6 +10,8 @@ from dataclasses import dataclass, field
 NO_MATCH = "-"
 # The opt-in sheet's answer for a plan that pays for obesity drugs.
 OPTED_IN = "OPT-IN"
+# What the feeds put in place of an unknown service date.
+PLACEHOLDER_DATE = dt.date(1900, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,7 @@ class Study:
     :ivar injectables: all injectable brands of the obesity market.
     :ivar forced_opt_ins: answers by plan id that overrule the opt-in sheet.
     :ivar id_width: the width to which the patient register pads its ids.
+    :ivar null_lives_highest: whether a benefit group of unknown size dominates its plan's status.
     """
 
     anchor_feed: str = "pharmacy_a"
@@ -42,6 +45,7 @@ class Study:
     injectables: Sequence[str] = ("QUORVA", "WEMBRAL", "SKELDOR")
     forced_opt_ins: Mapping[str, str] = field(default_factory=lambda: {"0004200001": OPTED_IN})
     id_width: int = 15
+    null_lives_highest: bool = False
 
 
 DEFAULT_STUDY = Study()

@@ -41,8 +41,15 @@ def write_csv(frame: DataFrame, path: str, index: str | None = None) -> None:
     if index:
         others = [quoted(name) for name in frame.columns if name != index]
         frame = frame.select(F.col(index).alias(""), *others)
-    writer = frame.write.mode("overwrite").options(**_DIALECT, emptyValue="", lineSep="\n")
-    writer.csv(files.replaceable(frame.sparkSession, path))
+    writer = frame.write.options(**_DIALECT, emptyValue="", lineSep="\n")
+    files.publish(frame.sparkSession, path, writer.csv)
+
+
+def has_multiline_fields(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside quotes. This scan can be split even if the files cannot."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return not lines.where(f"({quotes}) % 2 = 1").isEmpty()
 
 
 def read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
@@ -100,6 +107,9 @@ def read_csv(
 def _convert(name: str, kind: str, strict: bool) -> Column:
     text = F.col(quoted(name))
     value = text.try_cast(kind)
+    if kind in ("int", "bigint"):
+        # Data-frame exports write the whole numbers of a column with gaps as 12.0.
+        value = F.coalesce(value, F.regexp_replace(text, r"\.0*\s*\z", "").try_cast(kind))
     if not strict:
         return value
     complaint = F.concat(F.lit(f"column {name} needs {kind} values but holds: "), text)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -11,9 +13,13 @@ from pyspark.sql import SparkSession
 # A location such as 'catalog:health' names a database of Spark's catalog instead of a folder.
 CATALOG_PREFIX = "catalog:"
 
+# Beside a published folder, this one holds the versions that it has replaced.
+SUPERSEDED = ".superseded"
+_SEAL = "_COMPLETE"
+
 
 class Extent(NamedTuple):
-    """How much lies at a path. It changes when a file is added, removed or replaced."""
+    """How much lies at a path, and when the file or the folder's own listing last changed."""
 
     size: int
     files: int
@@ -29,6 +35,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full name of a path that may be relative."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at the path."""
     system, location = resolve(spark, path)
@@ -47,6 +59,22 @@ def extent(spark: SparkSession, path: str) -> Extent:
     )
 
 
+def listing_hash(spark: SparkSession, path: str) -> str:
+    """A text that changes with the name, length or timestamp of any data file in a path."""
+    system, location = resolve(spark, path)
+    if (status := system.getFileStatus(location)).isFile():
+        return f"{status.getLen()}-{status.getModificationTime()}"
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    stamp = "CAST(xxhash64(path, length, modificationTime) AS decimal(38))"
+    return str(listing.selectExpr(f"sum({stamp})").first()[0])
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths a glob pattern matches."""
+    system, location = resolve(spark, pattern)
+    return len(system.globStatus(location) or ())
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """Of the paths that a glob pattern matches, the last by name."""
     system, location = resolve(spark, pattern)
@@ -54,19 +82,46 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().toString() if matches else None
 
 
-def replaceable(spark: SparkSession, path: str, own: str = "{part-*,*=*}") -> str:
-    """Return the path of a result after checking that nothing but an earlier result lies there.
+def version_name() -> str:
+    """A new name part that sorts by time."""
+    return f"{dt.datetime.now(dt.UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
 
-    ``own`` is a glob for what the writer puts into the folder, besides hidden files.
-    """
-    system, location = resolve(spark, path)
 
-    def count(pattern: str) -> int:
-        return len(system.globStatus(resolve(spark, f"{path}/{pattern}")[1]) or ())
+def publish(
+    spark: SparkSession, path: str, write: Callable[[str], None], own: str = "{part-*,*=*}"
+) -> None:
+    """Let ``write`` make a folder beside ``path``, and put it there only once it is complete.
 
-    if system.exists(location) and (system.isFile(location) or count("[!_.]*") > count(own)):
+    An earlier result stays readable until then, and is afterwards kept below ``SUPERSEDED``.
+    ``own`` is a glob for what such a result holds, besides hidden files; anything else at the path
+    is an error.
+    """
+    system, target = resolve(spark, path)
+    if system.isFile(target) or (
+        count_matches(spark, f"{path}/[!_.]*") > count_matches(spark, f"{path}/{own}")
+    ):
         raise FileExistsError(f"{path} holds something other than an earlier result")
-    return path
+    parent, _, name = qualified(spark, path).rpartition("/")
+    version = version_name()
+    _, draft = resolve(spark, f"{parent}/.draft-{version}")
+    _, aside = resolve(spark, f"{parent}/{SUPERSEDED}/{name}-{version}")
+    try:
+        write(draft.toString())
+        system.create(draft.suffix(f"/{_SEAL}")).close()
+        replaces = system.exists(target)
+        if replaces and not (system.mkdirs(aside.getParent()) and system.rename(target, aside)):
+            raise OSError(f"the earlier {path} could not be moved aside")
+        if not system.rename(draft, target):
+            if replaces:
+                system.rename(aside, target)
+            raise OSError(f"the new {path} could not be moved into place")
+    finally:
+        system.delete(draft, True)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a folder was written to its end by ``publish``."""
+    return exists(spark, f"{path}/{_SEAL}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from functools import lru_cache
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from reelcare.functions.sql import quoted
 from reelcare.operators.ordering import with_position
 from reelcare.sources import files
-from reelcare.sources.csv import read_csv, read_header
+from reelcare.sources.csv import has_multiline_fields, read_csv, read_header
 from reelcare.sources.schemas import SCHEMAS, ddl, match_columns
 
 ROW_NUMBER = "row_no"
@@ -37,18 +38,19 @@ def read_table(
     Either may be one file or a folder of files; ``data_dir`` may also be 'catalog:<database>'.
     ``columns`` narrows what the source must have. ``spread`` is for callers that parse long
     texts: if the files are too few for the scan to use all cores, their rows are shared out by
-    the first column.
+    the first column. CSV text that does not fit its column's type is an error.
     """
     schema = {column: SCHEMAS[name][column] for column in columns or SCHEMAS[name]}
     if qualified := _catalog_name(data_dir, name):
         return _read_catalog_table(spark, qualified, schema)
     path = table_path(spark, data_dir, name)
     extent = files.extent(spark, path)
+    multiline = path.endswith(".csv") and has_multiline_fields(spark, path)
     if path.endswith(".csv"):
-        table = _read_csv_table(spark, path, schema)
+        table = _read_csv_table(spark, path, schema, multiline)
     else:
-        table = _read_parquet_table(spark, path, schema, extent)
-    return spread_scan(table, extent) if spread else table
+        table = read_parquet_table(spark, path, schema, extent, spark.read)
+    return spread_scan(table, extent, splittable=not multiline) if spread else table
 
 
 def spread_scan(table: DataFrame, extent: files.Extent, splittable: bool = True) -> DataFrame:
@@ -77,24 +79,48 @@ def fingerprint(
 ) -> str:
     """A short text that changes with the files of the named tables, or with the settings."""
     paths = [table_path(spark, data_dir, name) for name in names]
-    origin = repr([settings, *((path, files.extent(spark, path)) for path in paths)])
+    origin = repr([settings, *((path, files.listing_hash(spark, path)) for path in paths)])
     return hashlib.sha256(origin.encode()).hexdigest()[:16]
 
 
 def replace_table(
     frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store a frame as a table in a folder or in 'catalog:<database>', and return its rows."""
+    """Store a frame as a table in a folder or in 'catalog:<database>', and return its rows.
+
+    An earlier table gives way only once the new one is complete, and is kept under another name.
+    In the catalog, ``name`` is a view of the newest version.
+    """
     spark = frame.sparkSession
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    writer = frame.write.partitionBy(*partition_by) if partition_by else frame.write
     if qualified := _catalog_name(folder, name):
-        writer.saveAsTable(qualified)
+        writer.saveAsTable(version := f"{qualified}_{files.version_name()}")
+        catalog = spark.catalog
+        if catalog.tableExists(qualified) and catalog.getTable(qualified).tableType != "VIEW":
+            spark.sql(f"ALTER TABLE {qualified} RENAME TO {version}_superseded")
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS SELECT * FROM {version}")
         return spark.table(qualified)
-    path = files.replaceable(spark, f"{folder}/{name}")
-    writer.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    files.publish(spark, f"{folder}/{name}", writer.parquet)
+    return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
+
+
+def read_parquet_table(
+    spark: SparkSession,
+    path: str,
+    schema: dict[str, str],
+    extent: files.Extent,
+    reader: DataFrameReader | DataStreamReader,
+) -> DataFrame:
+    """Read columns under their stored spelling, and rename them to the declared one.
+
+    Spark would read an absent or differently spelled column as null.
+    """
+    found = match_columns(path, _stored_columns(spark, path, extent) or list(schema), schema)
+    declared = ddl({found[column]: kind for column, kind in schema.items()})
+    table = reader.schema(declared).parquet(path)
+    if table.columns == list(schema):
+        return table
+    return table.withColumnsRenamed({old: new for new, old in found.items()}).select(*schema)
 
 
 def _catalog_name(location: str, name: str) -> str | None:
@@ -110,18 +136,6 @@ def _read_catalog_table(spark: SparkSession, name: str, schema: dict[str, str])
     )
 
 
-def _read_parquet_table(
-    spark: SparkSession, path: str, schema: dict[str, str], extent: files.Extent
-) -> DataFrame:
-    """Spark would read an absent column as null, so the stored names are checked first."""
-    found = match_columns(path, _stored_columns(spark, path, extent) or list(schema), schema)
-    declared = ddl({found[column]: kind for column, kind in schema.items()})
-    table = spark.read.schema(declared).parquet(path)
-    if table.columns == list(schema):
-        return table
-    return table.withColumnsRenamed({old: new for new, old in found.items()}).select(*schema)
-
-
 @lru_cache(maxsize=64)
 def _stored_columns(spark: SparkSession, path: str, extent: files.Extent) -> tuple[str, ...]:
     """A Parquet table's column names; none if it has no files yet.
@@ -136,10 +150,12 @@ def _stored_columns(spark: SparkSession, path: str, extent: files.Extent) -> tup
         raise
 
 
-def _read_csv_table(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFrame:
-    """Junk in a typed column reads as null. Row order stands in for absent row numbers."""
+def _read_csv_table(
+    spark: SparkSession, path: str, schema: dict[str, str], multiline: bool
+) -> DataFrame:
+    """Row order stands in for absent row numbers."""
     if ROW_NUMBER not in schema or ROW_NUMBER in read_header(spark, path)[0]:
-        return read_csv(spark, path, schema, strict=False)
+        return read_csv(spark, path, schema, multiline=multiline)
     stored = {column: kind for column, kind in schema.items() if column != ROW_NUMBER}
-    table = read_csv(spark, path, stored, order="file_order", strict=False)
+    table = read_csv(spark, path, stored, order="file_order", multiline=multiline)
     return with_position(table, ["file_order"], ROW_NUMBER).select(*schema)

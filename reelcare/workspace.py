@@ -13,11 +13,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcare.sources import files
+from reelcare.sources.bucketed import read_bucketed, write_bucketed
 
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs without a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -76,13 +77,9 @@ class Scratch:
 
     def keep_bucketed(self, frame: DataFrame, key: str) -> DataFrame:
         """As ``keep``, for a table that later joins on ``key`` without being shuffled."""
-        name = f"scratch_{uuid.uuid4().hex}"
-        writer = frame.write.bucketBy(shuffle_partitions(self._spark), key)
-        writer.saveAsTable(name, "parquet", path=f"{self._folder}/{name}", compression="zstd")
-        stored = self._spark.table(name)
-        # The frame now knows its buckets, and dropping an external table leaves its files.
-        self._spark.sql(f"DROP TABLE {name}")
-        return stored
+        path, buckets = f"{self._folder}/{uuid.uuid4().hex}", shuffle_partitions(self._spark)
+        write_bucketed(frame, path, key, buckets)
+        return read_bucketed(self._spark, path, frame.schema, key, buckets)
 
     def __enter__(self) -> Self:
         return self

@@ -7,13 +7,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 
 from reelcare.definitions import duckdb_sql
 from reelcare.models.embeddings import film_embedding_neighbours
 from reelcare.models.film_models import film_genre_model, film_rating_model
 from reelcare.models.patient_models import bmi_band_model, treatment_start_model
 from reelcare.models.shelves import film_genre_clusters
+from reelcare.models.training import hashed_features
 from reelcare.workspace import run_together
 from tests.odd_rows import DRUG_CODES, PATIENTS, odd_tables
 from tests.support import assert_same_rows, claim, query, rows, write_tables
@@ -44,6 +45,13 @@ def stored_report(spark, folder):
     return spark.read.parquet(f"{folder}/report").first()
 
 
+def test_no_token_is_dropped_when_there_are_more_than_features(spark):
+    examples = spark.range(5000).selectExpr("array(string(id)) AS tokens")
+    model = Pipeline(stages=hashed_features("tokens", width=64)).fit(examples)
+    vectors = [row.features for row in model.transform(examples).collect()]
+    assert {(vector.size, vector.numNonzeros()) for vector in vectors} == {(64, 1)}
+
+
 def test_ratings_beat_the_mean(spark, sample_dir, tmp_path):
     train, test = by_split(film_rating_model(spark, sample_dir, str(tmp_path)))
     ratings = np.array([row.rating for row in test])
@@ -52,7 +60,7 @@ def test_ratings_beat_the_mean(spark, sample_dir, tmp_path):
     assert error <= 0.8 * baseline
     report = stored_report(spark, tmp_path / "film_rating")
     assert tuple(report) == pytest.approx((len(test), error, baseline))
-    assert len(PipelineModel.load(f"{tmp_path}/film_rating/model").stages) == 2
+    assert len(PipelineModel.load(f"{tmp_path}/film_rating/model").stages) == 3
 
 
 def test_genres_beat_the_commonest(spark, sample_dir, tmp_path):
