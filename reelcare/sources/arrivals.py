@@ -8,45 +8,56 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcare.sources import files
-from reelcare.sources.tables import fingerprint, read_table, table_path
+from reelcare.sources.schemas import SCHEMAS
+from reelcare.sources.tables import fingerprint, read_parquet_table, read_table, table_path
 
-# A batch takes at most this share of the table, and at most this much per core. A stop loses only
-# the batch in progress.
-_BATCH_SHARE = 0.42
-_BATCH_BYTES_PER_CORE = 1 << 30
+# By default Spark skips a file that is stamped over a week before the newest that it has seen.
+_ANY_AGE = "10000000d"
 _LEAST_FILE_BYTES = 256 << 10
 
 
 def read_arrivals(
-    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], work_dir: str
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    columns: Sequence[str],
+    work_dir: str,
+    batch_bytes: int,
+    replay_batches: int,
 ) -> DataFrame:
     """Stream the given columns of an input table, or all of them, with their declared types.
 
-    A folder of Parquet files is followed where it lies, so a later run picks up the files added
-    since. Any other table is first cut into files under ``work_dir``, once.
+    A folder of Parquet files is followed where it lies, ``batch_bytes`` at a time, so a later run
+    picks up the files added since, whatever their timestamps. Any other table is cut into files
+    under ``work_dir``, once, and replayed in at least ``replay_batches`` batches.
     """
-    table, path = read_table(spark, data_dir, name, columns), table_path(spark, data_dir, name)
+    path = table_path(spark, data_dir, name)
     extent = files.extent(spark, path)
-    cores = spark.sparkContext.defaultParallelism
-    if not (extent.is_folder and path.endswith(".parquet")):
-        files_per_batch = min(cores, math.ceil(extent.size * _BATCH_SHARE / _LEAST_FILE_BYTES))
-        pieces = files_per_batch * math.ceil(1 / _BATCH_SHARE)
-        path = f"{work_dir}/arrivals"
-        _cut_once(table, path, pieces, fingerprint(spark, data_dir, [name]))
-        extent = files.extent(spark, path)
-    batch_bytes = min(int(extent.size * _BATCH_SHARE) + 1, cores * _BATCH_BYTES_PER_CORE)
-    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path)
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    if extent.is_folder and path.endswith(".parquet"):
+        schema = {column: SCHEMAS[name][column] for column in columns or SCHEMAS[name]}
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        return read_parquet_table(spark, path, schema, extent, reader)
+
+    table, copy = read_table(spark, data_dir, name, columns), f"{work_dir}/arrivals"
+    batches = max(replay_batches, math.ceil(extent.size / batch_bytes))
+    worthwhile = math.ceil(extent.size / batches / _LEAST_FILE_BYTES)
+    pieces = batches * min(worthwhile, spark.sparkContext.defaultParallelism)
+    _cut_once(table, copy, pieces, fingerprint(spark, data_dir, [name]))
+    files_per_batch = max(files.count_matches(spark, f"{copy}/part-*") // batches, 1)
+    return reader.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(copy)
 
 
 def _cut_once(table: DataFrame, path: str, pieces: int, origin: str) -> None:
-    spark, marker = table.sparkSession, f"{path}/_ORIGIN"
-    if not files.exists(spark, marker):
-        rows_per_file = math.ceil(table.count() / pieces)
-        writer = table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(files.replaceable(spark, path))
-        files.publish_text(spark, marker, origin)
-    elif files.read_text(spark, marker) != origin:
+    spark = table.sparkSession
+
+    def cut(draft: str) -> None:
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / pieces)).parquet(draft)
+        files.publish_text(spark, f"{draft}/_ORIGIN", origin)
+
+    if not files.is_complete(spark, path):
+        files.publish(spark, path, cut)
+    elif files.read_text(spark, f"{path}/_ORIGIN") != origin:
         raise ValueError(
             f"the input has changed since it was copied to {path};"
             " to add rows to a stream, let them arrive as new files in a Parquet folder"

@@ -14,32 +14,44 @@ from pyspark.sql.types import StructType
 from reelcare.operators.joins import skew_join
 from reelcare.operators.ranking import top_with_ties
 from reelcare.sources import files
+from reelcare.sources.bucketed import read_bucketed, write_bucketed
+from reelcare.workspace import shuffle_partitions
 
 REMOVED = "_removed"
 _VERSION = "_version"
+# The hash of a row's lookup columns. Unlike them it is never null, so joins can use the buckets.
+_SLOT = "_slot"
 
 
 class KeyedTable:
     """Parquet folders in which the latest write for a key replaces all rows of that key.
 
-    A write adds one folder with only the changed keys, and then a commit file that lists the
+    The first folder is the base, which is bucketed and never shuffled by a read or a merge. A
+    write adds one folder with only the changed keys, and then a commit file that lists the
     folders in force. Readers follow the newest commit file, so they never see half a write.
     Every write has a label, such as a month or a batch number, and a label that is already
     committed is skipped; that makes reruns safe. A row whose ``REMOVED`` column is true
     replaces its key's rows without appearing itself.
 
-    After ``max_folders`` writes the next one stores the whole table afresh, which bounds the
-    work of a read. Older folders are left for readers that still use them. The table expects
-    one writer at a time, and few rows per key.
+    At ``max_folders`` the changes are folded into one folder, or into a new base once they have
+    half its size, so the rewriting stays in proportion to what changed. The table expects one
+    writer at a time, and few rows per key. ``lookup`` names the key columns that it is read by.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_folders: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_folders: int = 16,
+        lookup: Sequence[str] | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
         self._keys = list(keys)
-        self._max_folders = max_folders
+        self._lookup = list(lookup or keys)
+        self._max_folders = max(max_folders, 2)
+        self._written: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write is committed."""
@@ -59,38 +71,47 @@ class KeyedTable:
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The rows as of the latest commit. Later writes do not change the returned frame.
 
-        ``wanted`` holds values of some or all key columns, and narrows the read to their rows.
+        ``wanted`` holds values of the lookup columns, and narrows the read to their rows.
         """
         commit = self._latest_commit()
         if not commit:
             raise FileNotFoundError(f"nothing has been committed to {self._path}")
-        history = self._history(commit)
-        if wanted is not None:
-            keys = wanted.distinct()
-            history = skew_join(history, keys, keys.columns, "left_semi", match_nulls=True)
-        return self._current(history, len(commit["folders"]))
+        if wanted is None:
+            return _visible(self._overlaid(commit, self._changes(commit)))
+        keys = wanted.select(*self._lookup).distinct()
+        rows = self._in_slots_of(commit, keys)
+        return skew_join(rows, keys, self._lookup, "left_semi", match_nulls=True)
 
     def upsert(self, rows: DataFrame, label: str, note: str | None = None) -> None:
         """Replace the stored rows of every key that occurs in ``rows``."""
         if self.has_applied(label):
             return
         commit = self._latest_commit()
-        version, folders = (commit["version"] + 1, commit["folders"]) if commit else (0, [])
-        marks = {REMOVED: F.lit(False), _VERSION: F.lit(version)}
+        version, earlier = (commit["version"] + 1, commit["folders"]) if commit else (0, [])
+        marks = {REMOVED: F.lit(False), _VERSION: F.lit(version), _SLOT: F.xxhash64(*self._lookup)}
         rows = rows.withColumns({n: mark for n, mark in marks.items() if n not in rows.columns})
-        if len(folders) >= self._max_folders:
-            everything = self._history(commit).unionByName(rows)
-            rows, folders = self._current(everything, len(folders) + 1).withColumns(marks), []
+        folds = len(earlier) >= self._max_folders
+        rows, kept = self._folded(commit, rows) if folds else (rows, earlier)
+
         folder = f"rows-{version:010d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._path}/{folder}")
+        buckets = commit["buckets"] if kept else shuffle_partitions(self._spark)
+        if kept:
+            rows.write.parquet(f"{self._path}/{folder}")
+        else:
+            rows = rows.repartition(buckets, _SLOT)
+            write_bucketed(rows, f"{self._path}/{folder}", _SLOT, buckets)
         content = {
             "version": version,
-            "folders": [*folders, folder],
+            "folders": [*kept, folder],
+            "buckets": buckets,
             "schema": rows.schema.jsonValue(),
             "note": note,
         }
         name = f"{version:010d}-{label}"
         files.publish_text(self._spark, f"{self._path}/commits/{name}", json.dumps(content))
+        self._written.add(folder)
+        if folds:
+            self._expire_all_but({*earlier, folder})
 
     def merge(
         self,
@@ -101,10 +122,10 @@ class KeyedTable:
     ) -> None:
         """Upsert ``combine`` of the changes and the stored rows that have their keys.
 
-        ``changes`` is read twice.
+        ``changes`` is read twice. ``combine`` must leave a key without changes as it is.
         """
-        if self.exists():
-            changes = self.read(changes.select(*self._keys)).unionByName(changes)
+        if commit := self._latest_commit():
+            changes = self._in_slots_of(commit, changes).unionByName(changes)
         self.upsert(combine(changes), label, note)
 
     def _commit_file(self, label: str) -> str | None:
@@ -114,11 +135,54 @@ class KeyedTable:
         path = self._commit_file("*")
         return json.loads(files.read_text(self._spark, path)) if path else None
 
-    def _history(self, commit: dict) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(commit["schema"]))
-        return reader.parquet(*(f"{self._path}/{folder}" for folder in commit["folders"]))
+    def _base(self, commit: dict) -> DataFrame:
+        path, schema = f"{self._path}/{commit['folders'][0]}", StructType.fromJson(commit["schema"])
+        return read_bucketed(self._spark, path, schema, _SLOT, commit["buckets"])
 
-    def _current(self, history: DataFrame, writes: int) -> DataFrame:
-        if writes > 1:
-            history = top_with_ties(history, self._keys, [F.desc(_VERSION)])
-        return history.where(f"NOT {REMOVED}").drop(REMOVED, _VERSION)
+    def _changes(self, commit: dict) -> DataFrame | None:
+        paths = [f"{self._path}/{folder}" for folder in commit["folders"][1:]]
+        reader = self._spark.read.schema(StructType.fromJson(commit["schema"]))
+        return reader.parquet(*paths) if paths else None
+
+    def _slots(self, commit: dict, rows: DataFrame) -> DataFrame:
+        slots = rows.select(F.xxhash64(*self._lookup).alias(_SLOT)).distinct()
+        return slots.repartition(commit["buckets"], _SLOT)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return top_with_ties(rows, self._keys, [F.desc(_VERSION)])
+
+    def _in_slots_of(self, commit: dict, rows: DataFrame) -> DataFrame:
+        slots, changes = self._slots(commit, rows), self._changes(commit)
+        found = self._base(commit).join(slots, _SLOT, "left_semi")
+        if changes is not None:
+            found = self._latest(found.unionByName(changes.join(slots, _SLOT, "left_semi")))
+        return _visible(found)
+
+    def _overlaid(self, commit: dict, changes: DataFrame | None) -> DataFrame:
+        """The base with changes on top. Only the rows that these may replace are ranked."""
+        base = self._base(commit)
+        if changes is None:
+            return base
+        slots = self._slots(commit, changes)
+        touched = self._latest(base.join(slots, _SLOT, "left_semi").unionByName(changes))
+        return base.join(slots, _SLOT, "left_anti").unionByName(touched)
+
+    def _folded(self, commit: dict, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows of a write that takes the place of many folders, and the folders that stay."""
+        changes = self._changes(commit).unionByName(rows)
+        paths = (f"{self._path}/{folder}" for folder in commit["folders"])
+        base_size, *sizes = (files.extent(self._spark, path).size for path in paths)
+        if 2 * sum(sizes) < base_size:
+            return self._latest(changes), commit["folders"][:1]
+        return self._overlaid(commit, changes).where(f"NOT {REMOVED}"), []
+
+    def _expire_all_but(self, recent: set[str]) -> None:
+        """Remove folders that this object wrote, once readers have had a whole cycle to move on."""
+        for folder in self._written - recent:
+            system, location = files.resolve(self._spark, f"{self._path}/{folder}")
+            system.delete(location, True)
+        self._written &= recent
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(f"NOT {REMOVED}").drop(REMOVED, _VERSION, _SLOT)

@@ -12,7 +12,7 @@ from reelcare.plans.films.scraped import (
     scraped_rows,
     title_genre_lookup,
 )
-from reelcare.streaming.runner import StreamJob, merge_batch
+from reelcare.streaming.runner import DEFAULT_STREAM, StreamJob, StreamSettings, merge_batch
 from reelcare.workspace import Scratch
 
 
@@ -21,13 +21,14 @@ def stream_film_pages(
     data_dir: str,
     output_dir: str | None = None,
     rules: CatalogRules = DEFAULT_RULES,
+    settings: StreamSettings = DEFAULT_STREAM,
 ) -> DataFrame:
     """Turn newly fetched list pages into complete catalog rows, one current row per title.
 
     The row from the latest list year, page and place wins, whenever its page arrives. A title
     that a newer copy of a page lacks is not deleted.
     """
-    job = StreamJob(spark, "film_pages", output_dir)
+    job = StreamJob(spark, "film_pages", output_dir, settings)
     table = job.table("catalog", ["movie_title"])
 
     def latest(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,13 @@ from reelcare.plans.claims.journeys import dated_claims
 from reelcare.plans.claims.study import DEFAULT_STUDY, Study
 from reelcare.sources.keyed_table import REMOVED, KeyedTable
 from reelcare.sources.tables import read_table
-from reelcare.streaming.runner import StreamJob, first_arrivals, merge_batch
+from reelcare.streaming.runner import (
+    DEFAULT_STREAM,
+    StreamJob,
+    StreamSettings,
+    first_arrivals,
+    merge_batch,
+)
 from reelcare.workspace import Scratch, materialize
 
 _EVENT = ("patient_id", "service_date", "code")
@@ -26,14 +32,18 @@ _FILL = ("patient_id", "claim_id", "fill_date", "fill_month")
 
 
 def stream_patient_cohorts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    settings: StreamSettings = DEFAULT_STREAM,
 ) -> DataFrame:
     """Keep each patient's cohort memberships current as claims arrive and the window moves on.
 
     The table ``memberships`` also holds hits dated after the window's end, marked ``is_pending``,
     until the window reaches them. The window's end is committed together with the rows.
     """
-    job = StreamJob(spark, "patient_cohorts", output_dir)
+    job = StreamJob(spark, "patient_cohorts", output_dir, settings)
     codes = materialize(cohort_codes(read_table(spark, data_dir, "code_lists"), study))
     table = job.table("memberships", _MEMBERSHIP)
 
@@ -54,14 +64,18 @@ def stream_patient_cohorts(
 
 
 def stream_treatment_episodes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_gap_days: int = 60
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_gap_days: int = 60,
+    settings: StreamSettings = DEFAULT_STREAM,
 ) -> DataFrame:
     """Group each patient's arriving obesity-drug fills into episodes that end after a long gap.
 
     Each new fill day is a one-day episode that is merged with the patient's stored ones, so a
     late fill can extend an episode or join two.
     """
-    job = StreamJob(spark, "treatment_episodes", output_dir)
+    job = StreamJob(spark, "treatment_episodes", output_dir, settings)
     claims = dated_claims(job.source(data_dir, "claims", *_EVENT))
     fills = with_listed_code(claims, read_table(spark, data_dir, "code_lists"), "drugs_a")
     new_days = first_arrivals(fills.select("patient_id", "service_date")).selectExpr(
@@ -84,6 +98,7 @@ def stream_fills_after_diagnosis(
     output_dir: str | None = None,
     within_days: int = 90,
     study: Study = DEFAULT_STUDY,
+    settings: StreamSettings = DEFAULT_STREAM,
 ) -> DataFrame:
     """Match obesity-drug fills to the latest obesity diagnosis in the days before them.
 
@@ -91,9 +106,9 @@ def stream_fills_after_diagnosis(
     own fills, and again the stored fills in the months after its diagnoses. A stream-to-stream
     join would hold all of a busy patient's fills in one task, and write a row per diagnosis.
     """
-    job = StreamJob(spark, "fills_after_diagnosis", output_dir)
-    diagnoses = job.table("diagnoses", ["patient_id", "diagnosis_date"])
-    fills = job.table("fills", _FILL)
+    job = StreamJob(spark, "fills_after_diagnosis", output_dir, settings)
+    diagnoses = job.table("diagnoses", ["patient_id", "diagnosis_date"], lookup=["patient_id"])
+    fills = job.table("fills", _FILL, lookup=["patient_id", "fill_month"])
     wanted_list = {
         **dict.fromkeys(study.pharmacy_feeds, "drugs_a"),
         **dict.fromkeys(study.medical_feeds, "diagnosis_list"),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,21 +14,24 @@ from reelcare.plans.claims.payers import (
 )
 from reelcare.plans.claims.study import DEFAULT_STUDY, Study
 from reelcare.sources.tables import read_table
-from reelcare.streaming.runner import StreamJob, first_arrivals, merge_batch
+from reelcare.streaming.runner import DEFAULT_STREAM, StreamJob, StreamSettings, first_arrivals
+from reelcare.workspace import Scratch
 
 _HEADER = ("claim_id", "patient_id", "plan_id", "service_date")
 
 
 def stream_distinct_claims(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    settings: StreamSettings = DEFAULT_STREAM,
 ) -> DataFrame:
     """Reduce the arriving claim lines of all feeds to distinct headers, each written once."""
-    job = StreamJob(spark, "distinct_claims", output_dir)
+    job = StreamJob(spark, "distinct_claims", output_dir, settings)
     lines = job.source(data_dir, "claims", *_HEADER)
     headers = first_arrivals(lines.where(f"service_date >= DATE '{study.plans_since}'"))
-    path = f"{job.folder}/headers"
-    job.run(headers.writeStream.format("parquet").option("path", path))
-    return spark.read.schema(headers.schema).parquet(path)
+    return job.append(headers, "headers")
 
 
 def stream_plan_activity(
@@ -39,13 +40,14 @@ def stream_plan_activity(
     output_dir: str | None = None,
     weeks: int = 4,
     late_after_days: int = 30,
+    settings: StreamSettings = DEFAULT_STREAM,
 ) -> DataFrame:
     """Count each plan's claim lines, and the late ones, in windows that start every Monday.
 
     A late row revises its windows, however old they are. Windows are computed from dates and not
     from timestamps, so they do not depend on the session's time zone.
     """
-    job = StreamJob(spark, "plan_activity", output_dir)
+    job = StreamJob(spark, "plan_activity", output_dir, settings)
     starts = ", ".join(f"monday - {7 * week}" for week in range(weeks))
     counts = (
         job.source(data_dir, "claims", "plan_id", "service_date", "loaded_at")
@@ -64,32 +66,44 @@ def stream_plan_activity(
 
 
 def stream_best_guess_plan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    settings: StreamSettings = DEFAULT_STREAM,
 ) -> DataFrame:
     """Keep every patient's most used plan and payment method up to date as claims arrive.
 
     Counts only ever grow, so the new best is among the stored best and the counts that changed.
     """
-    job = StreamJob(spark, "best_guess_plan", output_dir)
+    job = StreamJob(spark, "best_guess_plan", output_dir, settings)
     claims = counted_claims(job.source(data_dir, "claims", "feed", *_HEADER), study.plans_since)
     paid = with_payment_methods(claims, read_table(spark, data_dir, "payer_plans"), study)
-    counts = (
-        first_arrivals(paid.select(*PLAN_CHOICE, "claim_id"))
-        .groupBy(*PLAN_CHOICE)
-        .agg(F.expr("count(*) AS claim_count"))
-    )
-    table = job.table("guesses", ["patient_id"])
-    return job.maintain(counts, table, partial(merge_batch, table, most_claimed))
+    counts, guesses = job.table("counts", PLAN_CHOICE), job.table("guesses", ["patient_id"])
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PLAN_CHOICE).agg(F.expr("sum(claim_count) AS claim_count"))
+
+    def apply(new_claims: DataFrame, label: str) -> None:
+        with Scratch(spark) as scratch:
+            added = scratch.keep(add_up(new_claims.withColumn("claim_count", F.lit(1))))
+            counts.merge(added, add_up, label)
+            guesses.merge(scratch.keep(counts.read(added)), most_claimed, label)
+
+    return job.maintain(first_arrivals(paid.select(*PLAN_CHOICE, "claim_id")), guesses, apply)
 
 
 def stream_formulary_status(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: StreamSettings = DEFAULT_STREAM,
 ) -> DataFrame:
     """Keep the dominant coverage statuses of each plan and brand as snapshot rows arrive.
 
     A newer snapshot replaces a pair's rows, and a late row of an older one changes nothing.
     """
-    job = StreamJob(spark, "formulary_status", output_dir)
+    job = StreamJob(spark, "formulary_status", output_dir, settings)
     rows = job.source(data_dir, "formulary").dropna(subset=[*OFFER, "snapshot_month"])
     table = job.table("statuses", OFFER)
 

@@ -6,46 +6,66 @@ good; ``build_session`` puts it in RocksDB, off the heap.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
+from reelcare.sources import files
 from reelcare.sources.arrivals import read_arrivals
 from reelcare.sources.keyed_table import KeyedTable
-from reelcare.workspace import is_single_machine, output_folder
+from reelcare.workspace import output_folder
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@dataclass(frozen=True)
+class StreamSettings:
+    """How a stream divides its work. None of this changes its rows.
+
+    :ivar batch_bytes: the input of one batch, which is all that a stop can lose.
+    :ivar replay_batches: the fewest batches for a table that is not a folder of Parquet files.
+    :ivar state_partitions: fixed by a stream's first run. Without it, the session's own number
+        of shuffle partitions holds if one is set, and else there is one per core.
+    """
+
+    batch_bytes: int = 8 << 30
+    replay_batches: int = 3
+    state_partitions: int | None = None
+
+
+DEFAULT_STREAM = StreamSettings()
 
 
 class StreamJob:
     """One streaming job's tables and progress, below ``<output_dir>/<name>``.
 
     A run works off all files that have arrived and then ends. The next run with the same output
-    folder goes on from there, whether the last one finished or was stopped.
+    folder goes on from there, whether the last one finished or was stopped. The job has a copy of
+    the caller's session, whose settings it therefore never changes.
     """
 
-    def __init__(self, spark: SparkSession, name: str, output_dir: str | None) -> None:
-        self._spark = spark
+    def __init__(
+        self, spark: SparkSession, name: str, output_dir: str | None, settings: StreamSettings
+    ) -> None:
         self.folder = f"{output_folder(spark, output_dir)}/{name}"
+        self._settings = settings
+        self._spark = spark.newSession()
+        own = spark.conf.getAll
+        inherited = own.get(_PARTITIONS, spark.sparkContext.defaultParallelism)
+        for setting, value in {**own, _PARTITIONS: settings.state_partitions or inherited}.items():
+            if spark.conf.isModifiable(setting):
+                self._spark.conf.set(setting, value)
 
     def source(self, data_dir: str, table: str, *columns: str) -> DataFrame:
         """The job's one streaming input."""
-        return read_arrivals(self._spark, data_dir, table, columns, self.folder)
+        sizes = self._settings.batch_bytes, self._settings.replay_batches
+        return read_arrivals(self._spark, data_dir, table, columns, self.folder, *sizes)
 
-    def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+    def table(self, name: str, keys: Sequence[str], lookup: Sequence[str] = ()) -> KeyedTable:
         """A stored table that belongs to the job."""
-        return KeyedTable(self._spark, f"{self.folder}/{name}", keys)
-
-    def run(self, writer: DataStreamWriter) -> None:
-        """Run a sink until it has caught up."""
-        writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        with _fitting_state_partitions(self._spark):
-            query = writer.trigger(availableNow=True).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        return KeyedTable(self._spark, f"{self.folder}/{name}", keys, lookup=lookup)
 
     def maintain(
         self, changes: DataFrame, result: KeyedTable, apply: Callable[[DataFrame, str], None]
@@ -55,34 +75,56 @@ class StreamJob:
         ``apply`` must commit to ``result`` last, under the label. Spark repeats a batch that was
         cut short, and the label tells whether it had already taken effect.
         """
+        self._catch_up(changes, result.has_applied, apply)
+        if not result.exists():
+            apply(self._spark.createDataFrame([], changes.schema), "nothing-arrived")
+        return result.read()
 
+    def append(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each batch to a Parquet table as a folder that appears whole, and read the table."""
+        spark, path = self._spark, f"{self.folder}/{name}"
+        prefix = f"{path}/arrival="
+        self._catch_up(
+            rows,
+            lambda label: files.is_complete(spark, prefix + label),
+            lambda batch, label: files.publish(spark, prefix + label, batch.write.parquet),
+        )
+        if not files.exists(spark, path):
+            return spark.createDataFrame([], rows.schema)
+        return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+    def _catch_up(
+        self,
+        stream: DataFrame,
+        has_applied: Callable[[str], bool],
+        apply: Callable[[DataFrame, str], None],
+    ) -> None:
         def apply_once(batch: DataFrame, number: int) -> None:
             label = f"batch-{number}"
-            if result.has_applied(label):
+            if has_applied(label):
                 # Stateful operators save their state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
             else:
                 apply(batch, label)
 
-        self.run(changes.writeStream.outputMode("update").foreachBatch(apply_once))
-        if not result.exists():
-            apply(self._spark.createDataFrame([], changes.schema), "nothing-arrived")
-        return result.read()
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
+        writer = writer.option("checkpointLocation", f"{self.folder}/progress")
+        query = writer.trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row, in the batch in which it first arrives.
 
-    Unlike its batch form, a stream's ``dropDuplicates`` sends every copy of a row to one task.
-    So copies are first thinned out where they are read.
+    A stream's ``dropDuplicates`` sends every copy of a row to one task, whereas an aggregation
+    merges copies where they are read. A batch keeps its timestamp even if it is repeated.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from copies.aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+    is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*stream.columns).agg(is_new).where("is_new").drop("is_new")
 
 
 def merge_batch(
@@ -98,20 +140,3 @@ def merge_batch(
         table.merge(changes, combine, label, note)
     finally:
         changes.unpersist()
-
-
-@contextmanager
-def _fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """On one machine, start a stream with a partition per core unless the user chose a number.
-
-    Spark never merges state partitions, and each of its default 200 commits files in every batch.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) or not is_single_machine(spark):
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)

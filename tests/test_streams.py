@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import time
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,6 +19,7 @@ from reelcare.streaming.patient_streams import (
     stream_treatment_episodes,
 )
 from reelcare.streaming.payer_streams import stream_distinct_claims
+from reelcare.streaming.runner import StreamSettings, first_arrivals
 from tests.odd_rows import odd_tables
 from tests.support import (
     assert_matches_sql,
@@ -39,10 +44,12 @@ class Landing:
             write_table(self._folder / f"{name}.parquet", name, static.get(name, []))
         (self._folder / f"{table}.parquet").mkdir()
 
-    def deliver(self, *records):
+    def deliver(self, *records, days_old=0):
         self._files += 1
         path = self._folder / f"{self._table}.parquet/{self._files}.parquet"
         write_table(path, self._table, records)
+        os.utime(path, (stamp := time.time() - days_old * 86_400, stamp))
+        return path
 
 
 @pytest.mark.parametrize(
@@ -51,29 +58,46 @@ class Landing:
         ("stream_patient_cohorts", "claims", True),
         ("stream_fills_after_diagnosis", "claims", False),
         ("stream_treatment_episodes", "claims", True),
+        ("stream_distinct_claims", "claims", True),
         ("stream_plan_activity", "claims", False),
         ("stream_best_guess_plan", "claims", True),
         ("stream_formulary_status", "formulary", False),
         ("stream_film_pages", "film_pages", True),
     ],
 )
-def test_a_stream_that_dies_at_a_commit_resumes(
+def test_a_stream_that_dies_at_a_commit_resumes_and_takes_old_files(
     shuffling_spark, tmp_path, monkeypatch, name, table, after_commit
 ):
     tables = odd_tables(seed=8)
     landing = Landing(tmp_path, table, **tables)
     landing.deliver(*tables[table][::2])
     landing.deliver(*tables[table][::3])
+    arguments = shuffling_spark, landing.data, landing.out
+    file_by_file = StreamSettings(batch_bytes=1)
+    commit = "publish" if name == "stream_distinct_claims" else "publish_text"
     with (
-        stopping_at(monkeypatch, files, "publish_text", call=2, after=after_commit),
+        stopping_at(monkeypatch, files, commit, call=2, after=after_commit),
         pytest.raises(StreamingQueryException, match="Stopped"),
     ):
-        JOBS[name](shuffling_spark, landing.data, landing.out)
-    landing.deliver(*tables[table][1::2])
-    result = JOBS[name](shuffling_spark, landing.data, landing.out)
+        JOBS[name](*arguments, settings=file_by_file)
+    landing.deliver(*tables[table][1::2], days_old=365)
+    result = JOBS[name](*arguments, settings=file_by_file)
     assert_matches_sql(result, landing.data, duckdb_sql(name))
 
 
+def test_columns_are_streamed_under_their_stored_spelling(spark, tmp_path):
+    landing = Landing(tmp_path, "claims")
+    path = landing.deliver(claim("1", "2024-01-01"))
+    pq.write_table(pq.read_table(path).rename_columns({"service_date": "Service Date"}), path)
+    assert rows(stream_distinct_claims(spark, landing.data)) == [(1, "1", None, day("2024-01-01"))]
+
+
+def test_first_arrivals_merge_copies_before_the_shuffle_without_python(spark, tmp_path, capsys):
+    first_arrivals(spark.readStream.schema("n int").parquet(str(tmp_path))).explain()
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan and "Arrow" not in plan and "Python" not in plan
+
+
 def test_a_header_is_written_once_across_runs(spark, tmp_path):
     landing = Landing(tmp_path, "claims")
     landing.deliver(claim(None, "2024-01-01"), claim("1", "2021-12-31"))
@@ -88,10 +112,11 @@ def test_a_single_file_is_streamed_in_batches_and_must_not_change(spark, tmp_pat
     session.conf.unset("spark.sql.shuffle.partitions")
     claims = [claim(str(number), "2024-01-01") for number in range(9)]
     data = write_tables(tmp_path / "in", claims=claims)
-    assert stream_distinct_claims(session, data, str(tmp_path)).count() == 9
+    settings = StreamSettings(state_partitions=5)
+    assert stream_distinct_claims(session, data, str(tmp_path), settings=settings).count() == 9
     progress = tmp_path / "distinct_claims/progress"
     assert len(list(progress.glob("commits/[0-9]*"))) == 3
-    assert len(list(progress.glob("state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert len(list(progress.glob("state/0/[0-9]*"))) == 5
     assert session.conf.get("spark.sql.shuffle.partitions") == "200"
 
     write_tables(tmp_path / "in", claims=claims[:1])
