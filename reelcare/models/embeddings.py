@@ -25,21 +25,25 @@ def film_embedding_neighbours(
     output_dir: str | None = None,
     count: int = 5,
     dimensions: int = 24,
+    min_recall: float = 0.9,
+    block_size: int = 1024,
 ) -> DataFrame:
     """Learn a vector per film id from its cast, crew, genres, year and rating; list near films.
 
-    The vectors are stored as ``film_vectors``. The search is approximate. ``shared_people`` is 0
-    for the recommendations that matching on names could not have made.
+    The vectors are stored as ``film_vectors``. The search is approximate and goes on until its
+    measured recall reaches ``min_recall``; ``film_vector_search`` reports it. ``shared_people`` is
+    0 for the recommendations that matching on names could not have made.
     """
     films = materialize(_film_features(spark, data_dir))
-    vectors = replace_table(
-        latent_vectors(materialize(_weighted_entries(films)), dimensions),
-        output_folder(spark, output_dir),
-        "film_vectors",
-    )
+    folder = output_folder(spark, output_dir)
+    vectors = latent_vectors(materialize(_weighted_entries(films)), dimensions)
+    vectors = replace_table(vectors, folder, "film_vectors")
+    found = nearest_vectors(vectors, count, min_recall, block_size)
+    report = spark.sql(f"SELECT {found.recall}D AS recall, {found.orderings} AS orderings")
+    replace_table(report, folder, "film_vector_search")
     own = films.selectExpr("film_key AS id", "title", "people")
     other = own.toDF("other_id", "other_title", "other_people")
-    nearest = nearest_vectors(vectors, count).join(own, "id")
+    nearest = found.rows.join(own, "id")
     return skew_join(nearest, other, ["other_id"]).selectExpr(
         "id AS film_id",
         "title",

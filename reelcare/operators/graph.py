@@ -9,21 +9,16 @@ lost with an executor.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelcare.operators.joins import skew_join
-from reelcare.operators.stacking import append_in_order, stack
+from reelcare.operators.stacking import append_in_order
 from reelcare.workspace import Scratch, materialize
 
-_LEVELS_BEFORE_TAIL = 6
-_LARGEST_TAIL = 200_000
 _MOST_CHAINED_STEPS = 9
 
 
@@ -63,24 +58,21 @@ def linked_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def hub_distances(memberships: DataFrame, start: DataFrame) -> DataFrame:
     """The least number of hubs between the ``start`` nodes and each node that they can reach.
 
-    A breadth-first search that drops every hub once it is reached, so later levels read less.
-    Networks of people end in a few long, thin chains; if only a small rest is left after several
-    levels, one task follows it to its end instead of one Spark job per link.
+    A breadth-first search over stored ``memberships`` that writes only each level's hubs and
+    nodes. Links go both ways, so only the level before can be met again. A small level is
+    broadcast by its stored size; the time still grows with the number of levels.
     """
-    levels, remaining = [start.select("node")], memberships
-    while True:
-        frontier = levels[-1].distinct()
-        hubs = skew_join(remaining, frontier, ["node"], "left_semi").select("hub").distinct()
-        others = skew_join(remaining, frontier, ["node"], "left_anti")
-        marks = hubs.selectExpr("hub", "true AS reached")
-        step = materialize(skew_join(others, marks, ["hub"], "left"))
-        size, reached = step.selectExpr("count(*)", "count(reached)").first()
-        if len(levels) >= _LEVELS_BEFORE_TAIL and size <= _LARGEST_TAIL:
-            return stack([append_in_order(levels, "distance").distinct(), _walk(step, len(levels))])
-        levels.append(step.where("reached").select("node"))
-        remaining = step.where("reached IS NULL").drop("reached")
-        if reached in (0, size):
-            return append_in_order(levels, "distance").distinct()
+
+    def step(level: DataFrame, onward: str, before: DataFrame | None) -> DataFrame:
+        touching = skew_join(memberships, level, level.columns, "left_semi")
+        reached = touching.select(onward).distinct()
+        return materialize(reached if before is None else reached.join(before, onward, "left_anti"))
+
+    levels, hubs = [materialize(start.select("node").distinct())], None
+    while not levels[-1].isEmpty():
+        hubs = step(levels[-1], "hub", hubs)
+        levels.append(step(hubs, "node", levels[-1]))
+    return append_in_order(levels, "distance")
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -126,28 +118,6 @@ def _follow(frame: DataFrame, column: str, leaders: DataFrame | None) -> DataFra
     return followed.withColumn(column, F.expr(f"coalesce(_next, {column})")).drop("_next")
 
 
-def _walk(tail: DataFrame, first_distance: int) -> DataFrame:
-    """Finish a search whose next level is the nodes of the rows marked ``reached``."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hubs_of, nodes_of, level = defaultdict(list), defaultdict(list), set()
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            hubs_of[row["node"]].append(row["hub"])
-            nodes_of[row["hub"]].append(row["node"])
-            if row["reached"]:
-                level.add(row["node"])
-        distance = first_distance
-        while level:
-            yield pa.record_batch([list(level), [distance] * len(level)], schema=arrow_schema)
-            hubs = [hub for node in level for hub in hubs_of.pop(node)]
-            level = {node for hub in hubs for node in nodes_of.pop(hub, ()) if node in hubs_of}
-            distance += 1
-
-    schema = tail.selectExpr("node", "0 AS distance").schema
-    arrow_schema = to_arrow_schema(schema)
-    return tail.coalesce(1).mapInArrow(search, schema)
-
-
 def _converge(routes: DataFrame, damping: float, tolerance: float) -> DataFrame:
     goal = tolerance / (1 + tolerance)
     shrinkage = damping / (1 + math.sqrt(1 - damping**2))

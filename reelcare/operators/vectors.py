@@ -6,8 +6,10 @@ bounded size at a time.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,15 @@ from reelcare.workspace import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SIGNATURE_BITS = 48
+_ORDERINGS_PER_PASS = 6
+
+
+class Neighbours(NamedTuple):
+    """Rows of ``id``, ``other_id``, ``cosine`` and ``place``, and how good and costly they were."""
+
+    rows: DataFrame
+    recall: float
+    orderings: int
 
 
 def latent_vectors(entries: DataFrame, dimensions: int, passes: int = 1) -> DataFrame:
@@ -51,14 +62,64 @@ def latent_vectors(entries: DataFrame, dimensions: int, passes: int = 1) -> Data
 
 
 def nearest_vectors(
-    items: DataFrame, k: int, orderings: int = 6, block_size: int = 1024
-) -> DataFrame:
-    """About the ``k`` nearest of each unit vector: ``id``, ``other_id``, ``cosine``, ``place``.
+    items: DataFrame, k: int, min_recall: float = 0.9, block_size: int = 1024, probes: int = 500
+) -> Neighbours:
+    """About the ``k`` nearest of each unit vector in a stored table.
 
     Items are sorted by the sides of random hyperplanes that they lie on, which brings near ones
     together, and searched in blocks of equal size; so no crowd of like items makes a large block.
-    Each further ordering finds more of the true neighbours.
+    A sample of ``probes`` items is also searched exactly, and orderings are added until its recall
+    exceeds ``min_recall`` by two standard errors.
     """
+    if not 0 <= min_recall <= 1:
+        raise ValueError("min_recall must lie between 0 and 1")
+    truth, found, passes = _exact_cosines(items, k, probes), None, 0
+    while True:
+        pairs = _block_neighbours(items, k, block_size, seed=passes)
+        pairs = pairs if found is None else pairs.unionByName(found.drop("place"))
+        pairs = pairs.groupBy("id", "other_id").agg(F.expr("max(cosine) AS cosine"))
+        found = materialize(top_per_group(pairs, ["id"], [F.desc("cosine"), "other_id"], k))
+        passes += 1
+        recall, error = _recall(found, truth)
+        if recall - 2 * error >= min_recall:
+            return Neighbours(found, recall, passes * _ORDERINGS_PER_PASS)
+
+
+def _exact_cosines(items: DataFrame, k: int, probes: int) -> DataFrame:
+    """For a sample of ids, how many neighbours are ``wanted`` and their ``least`` cosine."""
+    sample = items.orderBy(F.xxhash64("id")).limit(probes).toArrow()
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cosines = _to_matrix(sample["vector"].combine_chunks()) @ _to_matrix(batch["vector"]).T
+            count = min(k + 1, len(batch))
+            others = np.argpartition(cosines, -count)[:, -count:].ravel()
+            own = np.arange(len(sample)).repeat(count)
+            ids = sample["id"].combine_chunks().take(own), batch["id"].take(others)
+            yield pa.record_batch([*ids, cosines[own, others]], ["id", "other_id", "cosine"])
+
+    pairs = items.mapInArrow(best, _pair_schema(items)).where("id <> other_id")
+    nearest = top_per_group(pairs, ["id"], [F.desc("cosine"), "other_id"], k)
+    return materialize(
+        nearest.groupBy("id").agg(F.expr("count(*) AS wanted"), F.expr("min(cosine) AS least"))
+    )
+
+
+def _recall(found: DataFrame, truth: DataFrame) -> tuple[float, float]:
+    """The probes' mean recall and its standard error. A neighbour that ties is as good as any."""
+    share = F.expr("count_if(cosine >= least - 1e-8) / wanted AS share")
+    shares = truth.join(found, "id", "left").groupBy("id", "wanted").agg(share)
+    recall, spread, count = shares.selectExpr("avg(share)", "stddev_pop(share)", "count(*)").first()
+    return (recall, spread / math.sqrt(count)) if count else (1.0, 0.0)
+
+
+def _pair_schema(items: DataFrame) -> str:
+    id_type = dict(items.dtypes)["id"]
+    return f"id {id_type}, other_id {id_type}, cosine double"
+
+
+def _block_neighbours(items: DataFrame, k: int, block_size: int, seed: int) -> DataFrame:
+    """Each item's nearest within its block, for one set of orderings."""
 
     def search(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
@@ -79,17 +140,13 @@ def nearest_vectors(
             }
         )
 
-    signed = items.select("*", F.posexplode(_signatures(orderings)).alias("ordering", "signature"))
-    lined_up = with_place(signed, ["ordering"], ["signature", "id"])
-    id_type = dict(items.dtypes)["id"]
-    pairs = (
-        lined_up.selectExpr("id", "vector", "ordering", f"(place - 1) DIV {block_size} AS block")
+    signed = items.select("*", F.posexplode(_signatures(seed)).alias("ordering", "signature"))
+    return (
+        with_place(signed, ["ordering"], ["signature", "id"])
+        .selectExpr("id", "vector", "ordering", f"(place - 1) DIV {block_size} AS block")
         .groupBy("ordering", "block")
-        .applyInArrow(search, f"id {id_type}, other_id {id_type}, cosine double")
-        .groupBy("id", "other_id")
-        .agg(F.expr("max(cosine) AS cosine"))
+        .applyInArrow(search, _pair_schema(items))
     )
-    return top_per_group(pairs, ["id"], [F.desc("cosine"), "other_id"], k)
 
 
 def _to_matrix(vectors: pa.Array) -> np.ndarray:
@@ -127,12 +184,12 @@ def _whitening(directions: DataFrame, dimensions: int) -> np.ndarray:
     return axes[:, is_real] / np.sqrt(strengths[is_real]) @ axes[:, is_real].T
 
 
-def _signatures(orderings: int) -> Column:
+def _signatures(seed: int) -> Column:
     @F.arrow_udf("array<bigint>")
     def sign(vectors: pa.Array) -> pa.Array:
-        rows = _to_matrix(vectors)
-        planes = np.random.default_rng(0).normal(size=(rows.shape[1], orderings * _SIGNATURE_BITS))
-        sides = (rows @ planes > 0).reshape(len(rows), orderings, _SIGNATURE_BITS)
+        rows, count = _to_matrix(vectors), _ORDERINGS_PER_PASS * _SIGNATURE_BITS
+        planes = np.random.default_rng(seed).normal(size=(rows.shape[1], count))
+        sides = (rows @ planes > 0).reshape(len(rows), -1, _SIGNATURE_BITS)
         return _to_lists(sides @ (1 << np.arange(_SIGNATURE_BITS)))
 
     return sign("vector")

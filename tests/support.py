@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
@@ -30,6 +31,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+_UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def day(text: str) -> dt.date:
@@ -130,6 +132,47 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], Any]) -> int:
+    """How many rows the jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark forgets skipped stages first, and those wrote nothing.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def assert_scalable(result: DataFrame) -> None:
+    """The plan has no join without a key, and no Python that runs row by row."""
+    plan = executed_plan(result)
+    found = [operator for operator in _UNSCALABLE_OPERATORS if operator in plan]
+    assert not found, f"the plan holds {found}"
+
+
+@contextmanager
+def checking_stored_plans(spark: SparkSession) -> Iterator[None]:
+    """Apply ``assert_scalable`` to every frame that is written or checkpointed."""
+    kind = type(spark.range(0))
+
+    def checked(store: Callable[..., Any]) -> Callable[..., Any]:
+        def check_and_store(stored: DataFrame, *args: Any) -> Any:
+            assert_scalable(stored)
+            return store(stored, *args)
+
+        return check_and_store
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "write", property(checked(kind.write.fget)))
+        patch.setattr(kind, "checkpoint", checked(kind.checkpoint))
+        yield
+
+
 class Stopped(Exception):
     """Stands for the death of a job."""
 

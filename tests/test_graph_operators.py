@@ -9,7 +9,8 @@ import pytest
 
 from reelcare.operators.graph import connected_components, hub_distances, page_rank
 from reelcare.plans.films.network import actor_influence
-from tests.support import frame, query, rows
+from reelcare.workspace import materialize
+from tests.support import frame, query, rows, shuffled_rows
 
 
 def test_components_of_a_long_chain_a_large_hub_and_loners(spark):
@@ -24,12 +25,17 @@ def test_components_of_a_long_chain_a_large_hub_and_loners(spark):
     assert sorted(groups.values(), key=min) == expected
 
 
-@pytest.mark.parametrize("size", [7, 2001])
-def test_distances_take_the_shortest_way_along_a_ring(spark, size):
+@pytest.mark.parametrize("size", [6, 41])
+def test_distances_along_a_ring_leave_a_large_unreachable_part_in_place(spark, size):
     ring = [((node + step) % size, node) for node in range(size) for step in (0, 1)]
-    memberships = frame(spark, "node int, hub int", [*ring, (-1, -1), (-2, -1)])
-    distances = hub_distances(memberships, frame(spark, "node int", [(0,)]))
-    assert rows(distances, "node", "distance") == [(n, min(n, size - n)) for n in range(size)]
+    unreachable = spark.range(300_000).selectExpr("int(-1 - id)", "int(-1 - id % 1000)")
+    memberships = materialize(frame(spark, "node int, hub int", ring).union(unreachable))
+
+    def search():
+        distances = hub_distances(memberships, frame(spark, "node int", [(0,)]))
+        assert rows(distances, "node", "distance") == [(n, min(n, size - n)) for n in range(size)]
+
+    assert shuffled_rows(spark, search) < 1000
 
 
 def exact_ranks(links):

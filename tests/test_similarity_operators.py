@@ -91,7 +91,7 @@ def test_blocked_vector_search_finds_most_true_neighbours(spark):
     vectors = rng.normal(size=(40, 16)).repeat(30, axis=0) + rng.normal(scale=0.4, size=(1200, 16))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     items = frame(spark, "id bigint, vector array<double>", enumerate(vectors.tolist()))
-    found = rows(nearest_vectors(items, 5, block_size=100))
+    found = rows(nearest_vectors(items, 5, block_size=100).rows)
     cosines = vectors @ vectors.T
     truth = np.argsort(-cosines, axis=1)[:, 1:6]
     assert len(found) == truth.size
@@ -99,6 +99,17 @@ def test_blocked_vector_search_finds_most_true_neighbours(spark):
     assert np.mean([b in truth[a] for a, b, *_ in found]) > 0.95
 
 
+def test_the_vector_search_goes_on_until_its_recall_is_reached(spark):
+    vectors = np.random.default_rng(6).normal(size=(3000, 10))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    items = frame(spark, "id bigint, vector array<double>", enumerate(vectors.tolist()))
+    found = nearest_vectors(items, 5, min_recall=0.9, block_size=32)
+    truth = np.argsort(-vectors @ vectors.T, axis=1)[:, 1:6]
+    recall = np.mean([b in truth[a] for a, b, *_ in rows(found.rows)])
+    assert found.orderings > 6 and recall >= 0.9
+    assert found.recall == pytest.approx(recall, abs=0.02)
+
+
 def test_latent_vectors_bring_items_together_that_share_nothing(spark):
     rng = random.Random(5)
     features = {
