@@ -2,8 +2,8 @@
 
 This is not JSON: it has two quote styles, its own escapes, and None, True and False, which may
 also occur inside names. One pattern checks the text and picks out the wanted keys in a single
-pass, so the long credit lists never leave the JVM. A record's values are strings, numbers or
-those three words.
+pass, so the long credit lists never leave the JVM. A value that is itself a list, tuple or record,
+to any depth, is checked and then read as None.
 """
 
 from __future__ import annotations
@@ -24,6 +24,17 @@ _STRING = "|".join(
 )
 _VALUE = rf"(?:{_STRING}|None|True|False|[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?)"
 
+_PAIR = rf"{_VALUE}\s*:\s*{_VALUE}"
+_INNERMOST = "|".join(
+    rf"\{opening}\s*+(?:{item}\s*+(?:,\s*+|(?=\{closing})))*+\{closing}"
+    for opening, item, closing in (("[", _VALUE, "]"), ("(", _VALUE, ")"), ("{", _PAIR, "}"))
+)
+# From a key's colon into the lists of its value, up to their first collection without another.
+_DESCENT = rf"\s*+(?:(?!{_INNERMOST})[\[(]\s*+(?:{_VALUE}\s*+,\s*+)*+)*+"
+_NESTED_VALUE = (
+    rf"""\G((?:{_STRING}|[^'":]++|:(?!{_DESCENT}(?:{_INNERMOST})))*+:{_DESCENT})(?:{_INNERMOST})"""
+)
+
 _PIECE = rf"(?s)\\(?:{_CODE_POINT}|[0-7]{{1,3}}|.)|[^\\]++"
 # Python's one-letter escapes and the characters they stand for.
 _ESCAPE_LETTERS, _ESCAPED_CHARACTERS = "\\'\"abfnrtv", "\\'\"\a\b\f\n\r\t\v"
@@ -32,7 +43,7 @@ _ESCAPE_LETTERS, _ESCAPED_CHARACTERS = "\\'\"abfnrtv", "\\'\"\a\b\f\n\r\t\v"
 def is_record_list(column: str) -> Column:
     """Whether a column holds one complete list of records. Null and cut-off text do not."""
     whole = text_literal(rf"\A\s*\[\s*(?:{_list_item([])})*+\]\s*\z")
-    return F.expr(f"coalesce({quoted(column)} RLIKE {whole}, false)")
+    return F.expr(f"coalesce({_flattened(column)} RLIKE {whole}, false)")
 
 
 def record_values(column: str, key: str) -> Column:
@@ -53,10 +64,23 @@ def records(column: str, *keys: str) -> Column:
     return F.expr(let("cells", _values(column, keys), grouped))
 
 
+def _flattened(column: str) -> str:
+    """SQL for the text with None in place of nested values, which collapse from the inside out."""
+    text, opening = quoted(column), r"[\[({]"
+    collapsed = f"regexp_replace(state.now, {text_literal(_NESTED_VALUE)}, '$1None')"
+    flat = f"""aggregate(
+        sequence(1, regexp_count({text}, {text_literal(opening)})),
+        struct({text} AS now, '' AS earlier),
+        (state, step) -> if(state.now = state.earlier, state,
+            struct({collapsed} AS now, state.now AS earlier))).now"""
+    may_nest = text_literal(rf":\s*{opening}")
+    return f"if({text} RLIKE {may_nest}, {flat}, {text})"
+
+
 def _list_item(keys: Sequence[str]) -> str:
     """A pattern for one record and its comma, with a group for the value of each key."""
     wanted = (rf"""(?:'{key}'|"{key}")\s*:\s*({_VALUE})""" for key in map(re.escape, keys))
-    entry = "|".join([*wanted, rf"{_VALUE}\s*:\s*{_VALUE}"])
+    entry = "|".join([*wanted, _PAIR])
     return rf"\{{\s*(?:(?:{entry})\s*(?:,\s*|(?=\}})))*+\}}\s*(?:,\s*|(?=\]))"
 
 
@@ -69,7 +93,8 @@ def _values(column: str, keys: Sequence[str]) -> str:
     place = r"\G(?:\A\s*\[\s*|(?!\A))"
     pattern = rf"(?s){place}(?:{_list_item(keys)}|(\])\s*\z)|.+"
     template = "\r".join(f"${group}" for group in range(1, len(keys) + 2))
-    compact = f"regexp_replace({quoted(column)}, {text_literal(pattern)}, {text_literal(template)})"
+    rewrite = ", ".join(map(text_literal, [pattern, template]))
+    compact = f"regexp_replace({_flattened(column)}, {rewrite})"
     values = f"transform(slice(tokens, 1, size(tokens) - {len(keys) + 1}), token -> {_decode()})"
     if_complete = f"if(element_at(tokens, -1) = ']', {values}, NULL)"
     return let("tokens", f"split({compact}, chr(13))", if_complete)

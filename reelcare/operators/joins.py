@@ -54,6 +54,31 @@ def skew_join(
     return joined.drop("_hash", "_right_hash", *twins)
 
 
+def product_join(
+    left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = 1_000_000
+) -> DataFrame:
+    """An inner join of two stored tables in which a key may repeat on both sides.
+
+    Adaptive execution splits by the bytes that go into a join, not by those that come out. So a
+    key with too many pairs is salted: its left rows, which must differ, are dealt into shares,
+    and its right rows are copied to each.
+    """
+    sides = stack([left.selectExpr(key, "1D AS is_left"), right.selectExpr(key, "0D AS is_left")])
+    needed = f"least(sum(is_left), sum(is_left) * sum(1 - is_left) / {pairs_per_task})"
+    hot = sides.groupBy(key).agg(F.expr(f"ceil({needed}) AS _shares")).where("_shares > 1")
+    shares = F.coalesce("_shares", F.lit(1))
+    dealt = skew_join(left, hot, [key], "left").select(
+        *left.columns, F.pmod(F.xxhash64(*left.columns), shares).alias("_share")
+    )
+    copied = skew_join(right, hot, [key], "left").select(
+        *right.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_share")
+    )
+    # A fixed number of partitions is not merged again, however few bytes each holds.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt, copied = (side.repartition(tasks, key, "_share") for side in (dealt, copied))
+    return dealt.join(copied, [key, "_share"]).drop("_share")
+
+
 def combine_lookups(lookups: Sequence[DataFrame], key: str) -> DataFrame:
     """The full outer join of several tables' distinct rows, in one shuffle instead of one each.
 

@@ -107,17 +107,7 @@ def film_catalog_merged(
 ) -> DataFrame:
     """Append the nested films to the stored flat catalog and keep the last row per title."""
     folder = output_folder(spark, output_dir)
-
-    def flat_stage() -> OrderedRows:
-        handoff = _flat_handoff(spark, data_dir, folder, rules)
-        if not handoff.is_complete():
-            film_catalog_flat(spark, data_dir, folder, rules)
-        return OrderedRows(handoff.read(), [HANDOFF_ORDER])
-
-    def nested_stage() -> DataFrame:
-        return last_nested_rows(*checked_nested(spark, data_dir, folder, rules), rules)
-
-    catalog = merge_files(*run_together(spark, flat_stage, nested_stage)).numbered()
+    catalog = _merged_rows(spark, data_dir, folder, rules).numbered()
     _merged_handoff(spark, data_dir, folder, rules).write(catalog)
     return catalog
 
@@ -140,7 +130,8 @@ def film_catalog_final(
     def merged_stage() -> OrderedRows:
         handoff = _merged_handoff(spark, data_dir, folder, rules)
         if not handoff.is_complete():
-            film_catalog_merged(spark, data_dir, folder, rules)
+            rows, order = _merged_rows(spark, data_dir, folder, rules)
+            handoff.write(rows.orderBy(*order).select(*CATALOG_COLUMNS))
         return OrderedRows(handoff.read(), [HANDOFF_ORDER])
 
     catalog = merge_pages(*run_together(spark, scraped_stage, merged_stage)).numbered()
@@ -152,6 +143,21 @@ def film_catalog_final(
     return snapshot
 
 
+def _merged_rows(
+    spark: SparkSession, data_dir: str, folder: str, rules: CatalogRules
+) -> OrderedRows:
+    def flat_stage() -> OrderedRows:
+        handoff = _flat_handoff(spark, data_dir, folder, rules)
+        if not handoff.is_complete():
+            film_catalog_flat(spark, data_dir, folder, rules)
+        return OrderedRows(handoff.read(), [HANDOFF_ORDER])
+
+    def nested_stage() -> DataFrame:
+        return last_nested_rows(*checked_nested(spark, data_dir, folder, rules), rules)
+
+    return merge_files(*run_together(spark, flat_stage, nested_stage))
+
+
 def _flat_handoff(spark: SparkSession, data_dir: str, folder: str, rules: CatalogRules) -> Handoff:
     origin = fingerprint(spark, data_dir, ["films_flat"], rules)
     return Handoff(spark, f"{folder}/catalog_flat", origin, indexed=True)

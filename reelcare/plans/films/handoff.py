@@ -30,7 +30,7 @@ class Handoff:
         return files.exists(self._spark, self._seal)
 
     def write(self, catalog: DataFrame) -> None:
-        """Replace the folder with a catalog that ``with_position`` has numbered and sorted."""
+        """Replace the folder with a sorted catalog. An indexed one needs its ``row_pos``."""
         if self._indexed:
             write_csv(catalog, self._path, index="row_pos")
         else:

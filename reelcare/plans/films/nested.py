@@ -13,7 +13,7 @@ from reelcare.functions.literals import record_values, records
 from reelcare.functions.names import edit_names, join_names, names_where, nth_name
 from reelcare.functions.parsing import iso_date, numeric_id, without_nan
 from reelcare.functions.rules import all_hold, matching_labels
-from reelcare.operators.joins import skew_join
+from reelcare.operators.joins import product_join, skew_join
 from reelcare.operators.mapping import compute_once, map_columns
 from reelcare.operators.ranking import last_per_group
 from reelcare.operators.stacking import stack
@@ -82,7 +82,8 @@ def nested_filters(rules: CatalogRules) -> dict[str, Column]:
 def parse_films(metadata: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
     """Title, year and genres of the rows that pass all tests that need no list.
 
-    ``usable`` marks those that reach the catalog, and ``unreadable`` names faulty columns.
+    ``admitted`` marks those that no readable list rules out, ``usable`` those that reach the
+    catalog, and ``unreadable`` names faulty columns.
     """
     filters = nested_filters(rules)
     is_domestic = filters.pop("country")
@@ -106,6 +107,7 @@ def parse_films(metadata: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> Dat
         join_names("genre_names", ABSENT).alias("genres"),
         release_year().alias("title_year"),
         matching_labels(faults).alias("unreadable"),
+        F.expr("is_domestic IS NOT FALSE AS admitted"),
         F.expr("is_domestic AND film_key IS NOT NULL AS usable"),
     ).withColumn("usable", F.expr("usable AND genres IS NOT NULL"))
 
@@ -144,14 +146,15 @@ def read_nested(
 def usable(parsed: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
     """The parsed films or credits that reach the catalog, in the catalog's letter case."""
     lowered = [name for name in rules.nested_lowercase if name in parsed.columns]
-    return map_columns(parsed.where("usable").drop("usable", "unreadable"), lowered, F.lower)
+    rows = parsed.where("usable").drop("usable", "admitted", "unreadable")
+    return map_columns(rows, lowered, F.lower)
 
 
 def nested_rows(
     films: DataFrame, credits: DataFrame, rules: CatalogRules = DEFAULT_RULES
 ) -> DataFrame:
-    """One catalog row per parsed film and parsed credits row with the same id."""
-    joined = skew_join(usable(films, rules), usable(credits, rules), ["film_key"])
+    """One catalog row per stored parsed film and credits row with the same id."""
+    joined = product_join(usable(films, rules), usable(credits, rules), "film_key")
     return joined.select(*NESTED_ORDER, *CATALOG_COLUMNS)
 
 
@@ -163,7 +166,8 @@ def last_nested_rows(
     An id that is repeated in both files then does not multiply.
     """
     last = last_per_group(credits.where("usable"), ["film_key"], ["credit_row"])
-    return nested_rows(films, last, rules)
+    joined = skew_join(usable(films, rules), usable(last, rules), ["film_key"])
+    return joined.select(*NESTED_ORDER, *CATALOG_COLUMNS)
 
 
 def counted_nested_rows(
@@ -218,5 +222,13 @@ def film_catalog_nested(
 def film_unreadable_cells(
     spark: SparkSession, data_dir: str, rules: CatalogRules = DEFAULT_RULES
 ) -> DataFrame:
-    """List the unreadable lists and ids that cost the catalog a film or its credits."""
-    return unreadable_cells(*read_nested(spark, data_dir, rules))
+    """List the unreadable lists and ids that cost the catalog a film or its credits.
+
+    Only admitted films and their credits are listed. So is the unreadable id of a credits row,
+    whose film cannot be told.
+    """
+    films, credits = materialize_all(*read_nested(spark, data_dir, rules))
+    films, credits = films.where("admitted"), credits.where("size(unreadable) > 0")
+    theirs = skew_join(credits, films.select("film_key").distinct(), ["film_key"], "left_semi")
+    strays = credits.where("film_key IS NULL").withColumn("unreadable", F.lit(["film_id"]))
+    return unreadable_cells(films, stack([theirs, strays]))

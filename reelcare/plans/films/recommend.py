@@ -6,23 +6,26 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcare.functions.text import split_tokens
 from reelcare.operators.joins import skew_join
-from reelcare.operators.neighbours import by_score, cosine, nearest_neighbours
+from reelcare.operators.neighbours import by_score, nearest_neighbours
 from reelcare.operators.ranking import top_per_group
 from reelcare.plans.films.catalog import final_rows
 from reelcare.plans.films.nested import viewer_rating
 from reelcare.plans.films.rules import ACTOR_COLUMNS, DEFAULT_RULES, PLACEHOLDERS, CatalogRules
+from reelcare.sources import files
 from reelcare.sources.tables import read_table, replace_table
-from reelcare.workspace import materialize, output_folder
+from reelcare.workspace import materialize, output_folder, shuffle_partitions
 
 logger = logging.getLogger(__name__)
 
-# A request of up to this many titles is broadcast, so the catalog is scored where it lies.
-_SMALL_REQUEST = 10_000
+# Films of one kind are equally like any film with which they share no person.
+_KIND = ("genres", "size")
+# Films of one profile also get equal scores from it.
+_PROFILE = (*_KIND, "title_year", "rating")
 
 
 @dataclass(frozen=True)
@@ -65,46 +68,42 @@ def rated_films(catalog: DataFrame, metadata: DataFrame) -> DataFrame:
     return films.join(ratings, "movie_title", "left")
 
 
-def missing_titles(films: DataFrame, titles: Sequence[str]) -> list[str]:
-    """The requested titles that the catalog lacks."""
-    found = films.where(F.col("movie_title").isin(*titles)).select("movie_title").collect()
-    return sorted(set(titles) - {row.movie_title for row in found})
+def missing_titles(films: DataFrame, requested: DataFrame) -> DataFrame:
+    """Each requested ``movie_title`` that the catalog lacks."""
+    return requested.select("movie_title").distinct().join(films, "movie_title", "left_anti")
 
 
 def recommend(
-    films: DataFrame, titles: Sequence[str], count: int = 10, weights: Weights = DEFAULT_WEIGHTS
+    films: DataFrame, requested: DataFrame, count: int = 10, weights: Weights = DEFAULT_WEIGHTS
 ) -> DataFrame:
-    """For each requested title, the ``count`` best of all ``rated_films`` that share a feature.
+    """For each requested ``movie_title``, the ``count`` best ``rated_films`` that share a feature.
 
     The score is the cosine of the two feature sets, plus a little for a near year and rating.
-    Titles that the catalog lacks are logged.
+    Films that share a person are found by a join. A join on genres would pair nearly all films, so
+    those are searched among profiles instead, whose number does not follow the catalog's size.
     """
-    if missing := missing_titles(films, titles):
-        logger.warning("not in the catalog: %s", ", ".join(map(repr, missing)))
-    seeds = films.where(F.col("movie_title").isin(*titles)).selectExpr(
-        "movie_title AS seed_title",
-        "title_year AS seed_year",
-        "rating AS seed_rating",
-        "features AS seed_features",
-        "explode(features) AS feature",
+    if weights.features < 0:
+        raise ValueError("the weight of shared features must not be negative")
+    films = films.selectExpr(
+        "*",
+        "filter(features, feature -> startswith(feature, 'genre:')) AS genres",
+        "size(features) AS size",
     )
-    if len(titles) <= _SMALL_REQUEST:
-        seeds = F.broadcast(seeds)
-    matches = skew_join(films.selectExpr("*", "explode(features) AS feature"), seeds, ["feature"])
-    # A pair is kept only at its first shared feature, so pairs are counted without a shuffle.
-    pairs = matches.withColumn("shared", F.array_intersect("features", "seed_features")).where(
-        "movie_title <> seed_title AND feature = get(shared, 0)"
+    seeds = materialize(films.join(requested.select("movie_title").distinct(), "movie_title"))
+
+    def by_person(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("person", F.explode(F.array_except("features", "genres")))
+
+    colleagues = skew_join(by_person(films), _as_seed(by_person(seeds), "person"), ["person"])
+    score = _score("size(array_intersect(features, seed_features))", weights)
+    # A pair that is found both ways has the lower score by its genres alone.
+    scored = (
+        colleagues.select("seed_movie_title", "movie_title", score)
+        .union(_best_by_genres(films, seeds, count + 1, weights))
+        .where("movie_title <> seed_movie_title")
+        .groupBy(F.col("seed_movie_title").alias("seed_title"), "movie_title")
+        .agg(F.expr("max(score) AS score"))
     )
-
-    def nearness(difference: str) -> Column:
-        return F.expr(f"coalesce(1 / (1 + abs({difference})), 0)")
-
-    score = (
-        weights.features * cosine(F.size("shared"), "features", "seed_features")
-        + weights.year * nearness("double(title_year) - seed_year")
-        + weights.rating * nearness("rating - seed_rating")
-    )
-    scored = pairs.select("seed_title", "movie_title", score.alias("score"))
     best = top_per_group(scored, ["seed_title"], [by_score(), "movie_title"], count)
     return best.select("seed_title", "place", "movie_title", "score")
 
@@ -112,7 +111,7 @@ def recommend(
 def similar_films(
     spark: SparkSession,
     data_dir: str,
-    titles: Sequence[str] | None = None,
+    titles: DataFrame | Sequence[str] | None = None,
     count: int = 10,
     weights: Weights = DEFAULT_WEIGHTS,
     catalog_path: str | None = None,
@@ -120,16 +119,24 @@ def similar_films(
 ) -> DataFrame:
     """Recommend the films most like each requested title; by default, each year's first title.
 
-    ``catalog_path`` names a published ``catalog_snapshot`` to use instead of the raw sources.
+    A large request is best given as a frame with the column ``movie_title``. Titles that the
+    catalog lacks are logged. ``catalog_path`` names a published ``catalog_snapshot`` to use
+    instead of the raw sources.
     """
-    if catalog_path:
+    if not catalog_path:
+        catalog = final_rows(spark, data_dir, rules).rows
+    elif files.is_complete(spark, catalog_path):
         catalog = spark.read.parquet(catalog_path)
     else:
-        catalog = final_rows(spark, data_dir, rules).rows
+        raise FileNotFoundError(f"{catalog_path} is not a completely published catalog")
     films = materialize(rated_films(catalog, read_table(spark, data_dir, "films_nested")))
     if titles is None:
-        firsts = films.groupBy("title_year").agg(F.min("movie_title"))
-        titles = [title for _, title in firsts.collect()]
+        titles = films.groupBy("title_year").agg(F.expr("min(movie_title) AS movie_title"))
+    else:
+        if not isinstance(titles, DataFrame):
+            titles = spark.createDataFrame(list(zip(titles)), "movie_title string")
+        for (title,) in missing_titles(films, titles).toLocalIterator():
+            logger.warning("not in the catalog: %r", title)
     return recommend(films, titles, count, weights)
 
 
@@ -156,3 +163,58 @@ def similar_films_all(
     )
     folder = output_folder(spark, output_dir)
     return replace_table(nearest.orderBy("movie_title", "place"), folder, "film_neighbours")
+
+
+def _as_seed(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.toDF(*(name if name in keys else f"seed_{name}" for name in rows.columns))
+
+
+def _likeness(shared: str, weights: Weights) -> Column:
+    return weights.features * F.expr(f"try_divide({shared}, sqrt(double(size) * seed_size))")
+
+
+def _score(shared: str, weights: Weights) -> Column:
+    def nearness(name: str) -> Column:
+        return F.expr(f"coalesce(1 / (1 + abs(double({name}) - seed_{name})), 0)")
+
+    near = weights.year * nearness("title_year") + weights.rating * nearness("rating")
+    return (_likeness(shared, weights) + near).alias("score")
+
+
+def _best_by_genres(films: DataFrame, seeds: DataFrame, count: int, weights: Weights) -> DataFrame:
+    """Each seed's ``count`` best films if only genres were shared. People can only add to that."""
+    seeds = seeds.withColumn("profile", F.to_json(F.struct(*_PROFILE)))
+    profiles = _as_seed(seeds.select("profile", *_PROFILE).distinct(), "profile")
+    kinds = _promising_kinds(films, seeds, count, weights)
+    visits = skew_join(profiles, kinds, ["seed_genres", "seed_size"])
+    visits = visits.repartition(shuffle_partitions(films.sparkSession), "profile")
+    leaders = films.select("movie_title", *_PROFILE)
+    leaders = top_per_group(leaders, _PROFILE, ["movie_title"], count)
+    scored = skew_join(visits, leaders, _KIND)
+    scored = scored.select("profile", "movie_title", _score("shared", weights))
+    best = top_per_group(scored, ["profile"], [by_score(), "movie_title"], count)
+    titles = seeds.selectExpr("profile", "movie_title AS seed_movie_title")
+    return skew_join(titles, best, ["profile"]).select("seed_movie_title", "movie_title", "score")
+
+
+def _promising_kinds(films: DataFrame, seeds: DataFrame, count: int, weights: Weights) -> DataFrame:
+    """Pairs of kinds, without those that no year or rating could lift among the ``count`` best."""
+    kinds = films.groupBy(*_KIND).count().selectExpr("*", "explode(genres) AS genre")
+    wanted = seeds.select(*_KIND).distinct().selectExpr("*", "explode(genres) AS genre")
+    # A pair is kept only at its first shared genre, so pairs are counted without a shuffle.
+    pairs = (
+        skew_join(kinds, _as_seed(wanted, "genre"), ["genre"])
+        .withColumn("shared", F.array_intersect("genres", "seed_genres"))
+        .where("genre = get(shared, 0)")
+        .withColumn("shared", F.size("shared"))
+        .withColumn("likeness", _likeness("shared", weights))
+    )
+    margin = abs(weights.year) + abs(weights.rating) + 1e-8
+    rivals = Window.partitionBy("seed_genres", "seed_size")
+    enough = F.sum("count").over(rivals.orderBy(F.desc("likeness"))) >= count
+    return (
+        pairs.withColumn("floor", F.when(enough, F.col("likeness") - margin))
+        .withColumn("floor", F.max("floor").over(rivals))
+        .where("floor IS NULL OR likeness >= floor")
+        .select("seed_genres", "seed_size", *_KIND, "shared")
+    )

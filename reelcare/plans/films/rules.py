@@ -31,6 +31,7 @@ class CatalogRules:
     :ivar nested_lowercase: the columns of nested rows that are lower-cased.
     :ivar strict: fail on unreadable lists and ids, instead of only reporting them.
     :ivar table_positions: per list year, the positions of a page's quarterly tables.
+    :ivar title_years: list years whose films are filed under another year.
     :ivar title_header: the header above the titles in those tables.
     :ivar credit_header: the header above the credit text.
     """
@@ -48,6 +49,7 @@ class CatalogRules:
     table_positions: Mapping[int, Sequence[int]] = field(
         default_factory=lambda: {2018: (2, 3, 4, 5), 2019: (3, 4, 5, 6), 2020: (3, 4, 5, 6)}
     )
+    title_years: Mapping[int, int] = field(default_factory=dict)
     title_header: str = "Title"
     credit_header: str = "Cast and crew"
 

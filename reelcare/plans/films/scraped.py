@@ -19,7 +19,7 @@ from reelcare.plans.films.rules import (
     TEXT_COLUMNS,
     CatalogRules,
 )
-from reelcare.sources.html import page_tables, table_cells, table_grid
+from reelcare.sources.html import page_grids, page_tables, table_cells, table_grid
 from reelcare.sources.tables import read_table, replace_table
 from reelcare.workspace import materialize, output_folder
 
@@ -60,7 +60,9 @@ def quarterly_tables(pages: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> D
         .select(*place, F.isnotnull("markup").alias("is_present"), table_grid("markup"))
         .select(
             *place,
+            recode("list_year", rules.title_years, F.col("list_year")).alias("title_year"),
             "is_present",
+            "invalid_span",
             "rows",
             (F.array_position("header", rules.title_header) - 1).cast("int").alias("title_at"),
             (F.array_position("header", rules.credit_header) - 1).cast("int").alias("credit_at"),
@@ -74,7 +76,7 @@ def scraped_rows(tables: DataFrame, genres: DataFrame) -> DataFrame:
         "page_id",
         "table_idx",
         "row_idx",
-        "list_year AS title_year",
+        "title_year",
         "get(cells, title_at) AS movie_title",
         "get(cells, credit_at) AS credit",
     )
@@ -89,11 +91,12 @@ def scraped_rows(tables: DataFrame, genres: DataFrame) -> DataFrame:
 
 
 def page_gaps(tables: DataFrame) -> DataFrame:
-    """The wanted tables and headers that ``quarterly_tables`` did not find."""
+    """The wanted tables and headers that ``quarterly_tables`` did not find, or had to cut."""
     gaps = {
         "no_table": F.expr("NOT is_present"),
         "no_title_header": F.expr("is_present AND title_at < 0"),
         "no_credit_header": F.expr("is_present AND credit_at < 0"),
+        "invalid_header_span": F.col("invalid_span"),
     }
     gap = F.explode(matching_labels(gaps)).alias("gap")
     return tables.select("page_id", "list_year", "table_idx", gap)
@@ -115,9 +118,18 @@ def read_scraped(
     return scraped_rows(tables, title_genre_lookup(spark, data_dir, rules))
 
 
-def film_page_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract every table of the stored pages as cells under their headers, spans filled in."""
-    return table_cells(read_table(spark, data_dir, "film_pages", ["page_id", "html"], spread=True))
+def film_page_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Extract every table of the stored pages as cells under their headers, spans filled in.
+
+    Tables with a header cell wider than HTML allows are reported in ``invalid_header_spans``.
+    """
+    pages = read_table(spark, data_dir, "film_pages", ["page_id", "html"], spread=True)
+    grids = materialize(page_grids(pages))
+    report = grids.where("invalid_span").select("page_id", "table_idx")
+    replace_table(report, output_folder(spark, output_dir), "invalid_header_spans")
+    return table_cells(grids)
 
 
 def title_genre_lookup(

@@ -31,9 +31,9 @@ _TABLE = rf"(?is)<table{_NAME_END}{_TAG_END}((?:[^<]++|<(?!/?table{_NAME_END}))*
 _STRUCTURE = re.compile(rf"<(/?(?:tr|td|th)){_NAME_END}({_TAG_END})", re.IGNORECASE)
 _BREAK = re.compile(rf"</?br{_NAME_END}{_TAG_END}", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+)\s*=\s*("[^"]*"|'[^']*'|[^\s>]*)""")
-_SPAN = re.compile(r"""["']?\s*0*([1-9][0-9]{0,8})""")
+_SPAN = re.compile(r"""["']?\s*0*([1-9][0-9]*)""")
 _WHITE_SPACE = re.compile(r"\s+", re.ASCII)
-# The HTML standard's limit for colspan.
+# The HTML standard calls a wider colspan invalid, and lets it stand for this one.
 _WIDEST_CELL = 1000
 
 
@@ -43,38 +43,43 @@ def page_tables(page: Column | str) -> Column:
 
 
 def table_grid(table: Column | str) -> Column:
-    """Turn one item of ``page_tables`` into two columns: ``header``, and ``rows`` of its width."""
+    """Turn one item of ``page_tables`` into the columns ``header`` and ``rows``, of one width.
 
-    @F.arrow_udf("struct<header: array<string>, rows: array<array<string>>>")
+    A third, ``invalid_span``, says that a header cell was cut to the widest that HTML allows.
+    """
+
+    @F.arrow_udf("header array<string>, rows array<array<string>>, invalid_span boolean")
     def lay_out(tables: pa.Array) -> pa.Array:
         cells = pa.list_(pa.string())
-        grids = (_lay_out(markup or "") for markup in tables.to_pylist())
         return pa.array(
-            [{"header": grid[0] if grid else [], "rows": grid[1:]} for grid in grids],
-            pa.struct([("header", cells), ("rows", pa.list_(cells))]),
+            [_lay_out(markup or "") for markup in tables.to_pylist()],
+            pa.struct([("header", cells), ("rows", pa.list_(cells)), ("invalid_span", pa.bool_())]),
         )
 
     return F.inline(F.array(lay_out(table)))
 
 
-def table_cells(pages: DataFrame, page: str = "html") -> DataFrame:
-    """One row per data cell of every table, beside the other columns of its page."""
+def page_grids(pages: DataFrame, page: str = "html") -> DataFrame:
+    """One row per table, with ``table_idx`` and its grid beside the other columns of its page."""
     others = [name for name in pages.columns if name != page]
+    tables = pages.select(*others, F.posexplode(page_tables(page)).alias("table_idx", "markup"))
+    return tables.select(*others, "table_idx", table_grid("markup"))
+
+
+def table_cells(grids: DataFrame) -> DataFrame:
+    """One row per data cell of ``page_grids``."""
+    others = grids.drop("header", "rows", "invalid_span").columns
     return (
-        pages.select(*others, F.posexplode(page_tables(page)).alias("table_idx", "markup"))
-        .select(*others, "table_idx", table_grid("markup"))
-        .selectExpr(*others, "table_idx", "header", "posexplode(rows) AS (row_idx, row)")
+        grids.selectExpr(*others, "header", "posexplode(rows) AS (row_idx, row)")
         .selectExpr("*", "posexplode(row) AS (col_idx, cell_text)")
-        .selectExpr(
-            *others, "table_idx", "row_idx", "col_idx", "header[col_idx] AS header", "cell_text"
-        )
+        .selectExpr(*others, "row_idx", "col_idx", "header[col_idx] AS header", "cell_text")
     )
 
 
-def _lay_out(markup: str) -> list[list[str | None]]:
-    """A table's text by row and column; each cell takes its row's next free column."""
-    grid: list[list[str | None]] = []
-    covered: dict[int, tuple[str | None, int]] = {}
+def _lay_out(markup: str) -> tuple[list, list[list], bool]:
+    """Each cell takes its row's next free column. No data cell reaches beyond the table."""
+    grid, invalid_span = [], False
+    covered: dict[int, tuple[str | None, float]] = {}
     for cells in _rows(markup):
         covered = {at: (text, left - 1) for at, (text, left) in covered.items() if left > 1}
         column = 0
@@ -82,10 +87,12 @@ def _lay_out(markup: str) -> list[list[str | None]]:
             while column in covered:
                 column += 1
             height, width = _spans(attributes)
-            covered.update(dict.fromkeys(range(column, column + width), (_text(content), height)))
+            invalid_span |= not grid and width > _WIDEST_CELL
+            stop = int(min(column + width, len(grid[0]) if grid else column + _WIDEST_CELL))
+            covered.update(dict.fromkeys(range(column, stop), (_text(content), height)))
         columns = range(len(grid[0]) if grid else len(covered))
         grid.append([covered[at][0] if at in covered else None for at in columns])
-    return grid
+    return grid[0] if grid else [], grid[1:], invalid_span
 
 
 def _rows(markup: str) -> list[list[tuple[str, str]]]:
@@ -101,13 +108,14 @@ def _rows(markup: str) -> list[list[tuple[str, str]]]:
     return rows
 
 
-def _spans(attributes: str) -> tuple[int, int]:
+def _spans(attributes: str) -> tuple[float, float]:
+    """Floats, unlike integers, can be read from any number of digits."""
     spans = {
-        name.lower(): int(number[1])
+        name.lower(): float(number[1])
         for name, value in _ATTRIBUTE.findall(attributes)
         if (number := _SPAN.match(value))
     }
-    return spans.get("rowspan", 1), min(spans.get("colspan", 1), _WIDEST_CELL)
+    return spans.get("rowspan", 1), spans.get("colspan", 1)
 
 
 def _text(content: str) -> str | None:

@@ -8,6 +8,8 @@ from __future__ import annotations
 import csv
 import json
 import logging
+import math
+import random
 import re
 import unicodedata
 from dataclasses import replace
@@ -19,14 +21,18 @@ from reelcare.plans.films.browse import catalog_by_year
 from reelcare.plans.films.catalog import film_catalog_final, film_catalog_flat, film_catalog_merged
 from reelcare.plans.films.credits import film_credit_members
 from reelcare.plans.films.match_keys import film_user_functions, fold_text
-from reelcare.plans.films.nested import UnreadableInputError, film_catalog_nested
-from reelcare.plans.films.recommend import Weights, similar_films
+from reelcare.plans.films.nested import (
+    UnreadableInputError,
+    film_catalog_nested,
+    film_unreadable_cells,
+)
+from reelcare.plans.films.recommend import Weights, recommend, similar_films
 from reelcare.plans.films.rules import CATALOG_COLUMNS, DEFAULT_RULES, TEXT_COLUMNS, CatalogRules
 from reelcare.plans.films.scraped import film_catalog_scraped
 from reelcare.plans.films.updates import deliver, film_catalog_upsert, last_nested_per_title
 from reelcare.plans.films.validation import film_source_validation
 from reelcare.sources.keyed_table import KeyedTable
-from reelcare.sources.tables import read_table
+from reelcare.sources.tables import read_table, replace_table
 from tests.odd_rows import US
 from tests.support import (
     Stopped,
@@ -192,10 +198,28 @@ def test_nested_repeats_multiply_and_faults_are_reported(spark, tmp_path):
     ]
 
 
+def test_only_unreadable_cells_that_cost_something_are_listed(spark, tmp_path):
+    films = [
+        nested(1, "Admitted"),
+        nested(2, "Foreign", film_id="2", production_countries=names("France"), genres="["),
+        nested(3, "Short", film_id="3", runtime=9.0),
+        nested(4, "Unknown Country", film_id="4", production_countries="["),
+    ]
+    ids = ["1", "2", "3", "4", "404", "junk"]
+    credits = [credit(at, film_id=key, cast_list="[") for at, key in enumerate(ids, 1)]
+    data = write_tables(tmp_path, films_nested=films, film_credits=credits)
+    assert rows(film_unreadable_cells(spark, data)) == [
+        ("film_credits", 1, "cast_list"),
+        ("film_credits", 4, "cast_list"),
+        ("film_credits", 6, "film_id"),
+        ("films_nested", 4, "production_countries"),
+    ]
+
+
 def test_table_positions_are_a_setting_and_gaps_are_reported(spark, sources, tmp_path):
-    rules = CatalogRules(table_positions={2019: (2, 3, 4)})
+    rules = CatalogRules(table_positions={2019: (2, 3, 4)}, title_years={2019: 2020})
     result = film_catalog_scraped(spark, sources, f"{tmp_path}/out", rules)
-    assert rows(result, "page_id", "movie_title") == [(2, "page only")]
+    assert rows(result, "page_id", "movie_title", "title_year") == [(2, "page only", 2020)]
     gaps = rows(spark.read.parquet(f"{tmp_path}/out/page_gaps"), "table_idx", "gap")
     assert gaps == [(2, "no_credit_header"), (2, "no_title_header"), (4, "no_table")]
 
@@ -225,6 +249,18 @@ def test_changed_inputs_make_a_handoff_stale(spark, sources, tmp_path):
     assert len(csv_rows(tmp_path / "out/catalog_flat")[1]) == 1
 
 
+def test_an_edit_of_the_same_length_inside_a_folder_reaches_the_catalog(spark, tmp_path):
+    for name in SOURCES.keys() - {"films_flat"}:
+        write_table(tmp_path / f"{name}.parquet", name, [])
+    (tmp_path / "films_flat.csv").mkdir()
+    for year in (1999, 2005):
+        film = flat(1, "Edited", title_year=year)
+        with open(tmp_path / "films_flat.csv/1.csv", "w", newline="") as file:
+            csv.writer(file).writerows([film, film.values()])
+        catalog = film_catalog_final(spark, str(tmp_path), f"{tmp_path}/out")
+        assert rows(catalog, "title_year") == [(year,)]
+
+
 def test_sorted_files_hold_the_rows_in_name_order(shuffling_spark, odd_dir, tmp_path):
     listing = catalog_by_year(shuffling_spark, odd_dir, str(tmp_path))
     assert len(list((tmp_path / "catalog_by_year").glob("*.csv"))) > 1
@@ -239,7 +275,10 @@ def test_recommendations_from_a_published_catalog(spark, tmp_path, caplog):
         ("unrelated", "bo", "di", " ", "unknown", " ", 2000),
     ]
     schema = ", ".join(f"{name} string" for name in TEXT_COLUMNS) + ", title_year int"
-    frame(spark, schema, films).write.parquet(f"{tmp_path}/snapshot")
+    frame(spark, schema, films).write.parquet(f"{tmp_path}/unfinished")
+    with pytest.raises(FileNotFoundError, match="not a completely published"):
+        similar_films(spark, str(tmp_path), ["seed"], catalog_path=f"{tmp_path}/unfinished")
+    replace_table(frame(spark, schema, films), str(tmp_path), "snapshot")
     ratings = [
         nested(1, "SEED", vote_average=7.0, vote_count=1),
         nested(2, "Far", vote_average=6.0, vote_count=1),
@@ -253,6 +292,32 @@ def test_recommendations_from_a_published_catalog(spark, tmp_path, caplog):
     assert "not in the catalog: 'absent'" in caplog.text
 
 
+@pytest.mark.parametrize("weights", [Weights(), Weights(0.5, 0.02, -0.3)])
+def test_recommendations_equal_a_comparison_of_all_pairs(shuffling_spark, weights):
+    rng, films = random.Random(1), []
+    for number in range(400):
+        people = [f"actor:{rng.randrange(150)}" for _ in range(rng.randint(0, 2))]
+        genres = [f"genre:{rng.randrange(5)}" for _ in range(rng.randint(0, 3))]
+        year, rating = rng.choice([2000, 2001, 2009]), rng.choice([None, 5.0, 6.5])
+        films.append((f"film {number}", year, sorted({*people, *genres}), rating))
+
+    def best(title, year, features, rating):
+        scores = []
+        for other, other_year, other_features, other_rating in films:
+            if other != title and (shared := len({*features} & {*other_features})):
+                score = weights.features * shared / math.sqrt(len(features) * len(other_features))
+                score += weights.year / (1 + abs(year - other_year))
+                if rating and other_rating:
+                    score += weights.rating / (1 + abs(rating - other_rating))
+                scores.append((-round(score, 9), other, score))
+        return [(title, place, *entry[1:]) for place, entry in enumerate(sorted(scores)[:3], 1)]
+
+    schema = "movie_title string, title_year int, features array<string>, rating double"
+    catalog = frame(shuffling_spark, schema, films)
+    found = recommend(catalog, catalog, 3, weights)
+    assert_same_rows(found.collect(), [row for film in films for row in best(*film)])
+
+
 def test_a_repeated_delivery_changes_no_value(spark, sources, tmp_path):
     first = rows(film_catalog_upsert(spark, sources, str(tmp_path)))
     assert [row[-1] for row in first] == ["updated", "kept", "kept", "kept"]

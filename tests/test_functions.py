@@ -59,6 +59,19 @@ def test_hand_written_literals_agree_with_python(spark):
     assert evaluate(spark, record_values("x", "name"), texts) == expected
 
 
+def test_nested_values_are_checked_and_skipped(spark):
+    rng = random.Random(2)
+
+    def value(depth):
+        items = [value(depth - 1) for _ in range(rng.randint(0, 3) if depth else 0)]
+        return rng.choice(["x: ['", None, 1.5, items, tuple(items), dict(zip(["name", 2], items))])
+
+    lists = [[{"a": value(5), "name": f": [{n}]", "z": value(5)} for n in "12"] for _ in range(300)]
+    texts = [*map(repr, lists), "[{'name': ['B']}]", "[{'a': [1 2]}]", "[{'a': [{1: 2]}]"]
+    expected = [*[[": [1]", ": [2]"]] * 300, [None], None, None]
+    assert evaluate(spark, record_values("x", "name"), texts) == expected
+
+
 def test_no_part_of_an_unreadable_list_is_returned(spark):
     whole = repr([{"name": "A ] B", "job": None}, {"name": "O'Neil }]"}])
     texts = [whole[:end] for end in range(len(whole))] + [whole[1:], f"{whole} x", whole * 2]

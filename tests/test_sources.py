@@ -16,12 +16,22 @@ from pyspark.sql import functions as F
 from reelcare.plans.films.scraped import film_page_tables
 from reelcare.sources import files
 from reelcare.sources.csv import read_csv, write_csv
-from reelcare.sources.html import table_cells
+from reelcare.sources.html import page_grids, table_cells
 from reelcare.sources.keyed_table import REMOVED, KeyedTable
 from reelcare.sources.schemas import MissingColumnsError
 from reelcare.sources.tables import read_table, replace_table
 from reelcare.workspace import Scratch, shared_folder
-from tests.support import Stopped, assert_same_rows, frame, in_order, query, rows, stopping_at
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    frame,
+    in_order,
+    query,
+    rows,
+    shuffled_rows,
+    stopping_at,
+    write_tables,
+)
 
 
 def test_csv_keeps_every_character(spark, tmp_path):
@@ -84,6 +94,28 @@ def test_csv_order_follows_file_names_and_lines(spark, tmp_path, multiline):
     assert [row.n for row in read.orderBy("at").collect()] == list(range(450))
 
 
+def test_csv_tables_take_whole_decimals_and_refuse_other_text(spark, tmp_path):
+    def ages(*texts):
+        (tmp_path / "patient_ref.csv").write_text("age,x\n" + "".join(f"{t},x\n" for t in texts))
+        return rows(read_table(spark, str(tmp_path), "patient_ref", ["age"]))
+
+    assert ages("12.0", "", "-3.", "40") == [(None,), (-3,), (12,), (40,)]
+    with pytest.raises(Exception, match="needs int values but holds: 12.5"):
+        ages("12.5")
+
+
+@pytest.mark.parametrize("text", ["one line", "two\nlines"])
+def test_one_large_csv_file_is_worked_on_by_several_tasks(spark, tmp_path, text):
+    lines = "".join(f'{number},"{text}, ""quoted"""\n' for number in range(20_000))
+    (tmp_path / "film_credits.csv").write_text("row_no,cast_list\n" + lines)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    columns = ["row_no", "cast_list"]
+    table = read_table(session, str(tmp_path), "film_credits", columns, spread="\n" in text)
+    assert table.select(F.spark_partition_id()).distinct().count() > 3
+    assert rows(table.groupBy("cast_list").count()) == [(f'{text}, "quoted"', 20_000)]
+
+
 def test_tables_accept_spaces_in_column_names(spark, tmp_path):
     schema = "`opt in` string, `plan name` string, relation string"
     frame(spark, schema, [("OPT-IN", "Acme", "PLAN")]).write.parquet(
@@ -119,6 +151,25 @@ def test_replacing_a_table_leaves_its_neighbours_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path, in_catalog):
+    folder = "catalog:default" if in_catalog else str(tmp_path)
+    for number in (1, 2):
+        replace_table(spark.sql(f"SELECT {number} AS n, 'a' AS part"), folder, "monthly", ["part"])
+    failing = spark.range(9).selectExpr("if(id < 8, 3, raise_error('broken')) AS n", "'b' AS part")
+    with pytest.raises(Exception, match="broken"):
+        replace_table(failing, folder, "monthly", ["part"])
+    stored = spark.table("monthly") if in_catalog else spark.read.parquet(f"{folder}/monthly")
+    assert rows(stored) == [(2, "a")]
+
+
+def test_a_replaced_table_is_kept_aside(spark, tmp_path):
+    for number in (1, 2):
+        replace_table(spark.sql(f"SELECT {number} AS n"), str(tmp_path), "monthly")
+    (earlier,) = (tmp_path / files.SUPERSEDED).iterdir()
+    assert rows(spark.read.parquet(str(earlier))) == [(1,)]
+
+
 @pytest.mark.parametrize("name", ["notes", "notes/todo.txt"])
 def test_a_path_that_holds_other_files_is_not_replaced(spark, tmp_path, name):
     (tmp_path / "notes").mkdir()
@@ -133,7 +184,7 @@ def test_a_path_that_holds_other_files_is_not_replaced(spark, tmp_path, name):
 def grids(spark, *pages):
     """Per page, the rows of its tables as lists of (header, text)."""
     found = [{} for _ in pages]
-    cells = table_cells(frame(spark, "page int, html string", enumerate(pages)))
+    cells = table_cells(page_grids(frame(spark, "page int, html string", enumerate(pages))))
     for page, table, row, _, header, text in rows(cells):
         found[page].setdefault((table, row), []).append((header, text))
     return found
@@ -211,6 +262,15 @@ def test_broken_html_never_fails(spark):
     assert found[5] == {(0, 0): [("A", "1")], (0, 1): [("A", "2")]}
 
 
+def test_only_an_invalid_header_span_is_cut_and_that_is_reported(spark, tmp_path):
+    data_row = f"<tr><td colspan={'9' * 5000}>x"
+    headers = ["<th colspan=700>A<th colspan=700>B", "<th colspan=1200>A"]
+    pages = [{"page_id": at, "html": f"<table>{h}{data_row}"} for at, h in enumerate(headers)]
+    cells = film_page_tables(spark, write_tables(tmp_path, film_pages=pages), f"{tmp_path}/out")
+    assert rows(cells.groupBy("page_id", "cell_text").count()) == [(0, "x", 1400), (1, "x", 1000)]
+    assert rows(spark.read.parquet(f"{tmp_path}/out/invalid_header_spans")) == [(1, 0)]
+
+
 def entries(spark, *values):
     return frame(spark, "key string, n int", values)
 
@@ -241,6 +301,32 @@ def test_merge_combines_changes_with_the_stored_rows_of_their_keys(spark, tmp_pa
     assert rows(table.read()) == [(None, 2), ("a", 3), ("b", 5)]
 
 
+def test_neither_a_merge_nor_a_read_shuffles_the_stored_base(shuffling_spark, tmp_path):
+    table = KeyedTable(shuffling_spark, str(tmp_path), ["key"])
+    base = shuffling_spark.range(50_000).selectExpr("string(id) AS key", "1 AS n")
+    assert shuffled_rows(shuffling_spark, lambda: table.upsert(base, "base")) >= 50_000
+
+    def add(values):
+        return values.groupBy("key").agg(F.sum("n").cast("int").alias("n"))
+
+    def merge_and_read():
+        for label in ("one", "two"):
+            table.merge(entries(shuffling_spark, ("7", 1), (None, 1)), add, label)
+        assert rows(table.read().groupBy("n").count()) == [(1, 49_999), (2, 1), (3, 1)]
+
+    assert shuffled_rows(shuffling_spark, merge_and_read) < 100
+
+
+def test_the_stored_size_stays_bounded_over_many_writes(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_folders=8), {}
+    for number in range(50):
+        changed = {str(key): number for key in range(5000 if number % 20 == 0 else 1)}
+        table.upsert(entries(spark, *changed.items()).coalesce(1), f"write-{number}")
+        expected |= changed
+        assert len(list(tmp_path.glob("rows-*"))) <= 16
+    assert rows(table.read()) == in_order(expected.items())
+
+
 def test_a_write_that_stops_before_its_commit_is_invisible(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(entries(spark, ("a", 1)), "one")

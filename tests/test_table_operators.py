@@ -16,6 +16,7 @@ from reelcare.operators.joins import (
     anti_join_null_aware,
     as_of_join,
     combine_lookups,
+    product_join,
     repeat_rows,
     skew_join,
 )
@@ -185,3 +186,10 @@ def test_plain_python_runs_on_cells_and_rows(spark):
         table, "echo", python_function(lambda r: (r["word"] or "?") * r["times"], "string")
     )
     assert rows(table, "times", "letters", "echo") == [(2, ["a", "b"], "abab"), (3, None, "???")]
+
+
+def test_the_pairs_of_a_key_that_repeats_on_both_sides_are_spread(spark):
+    left = spark.range(300, numPartitions=1).selectExpr("if(id < 200, 0, id) AS key", "id AS a")
+    pairs = product_join(left, left.toDF("key", "b"), "key", pairs_per_task=1000)
+    assert pairs.count() == pairs.distinct().count() == 200 * 200 + 100
+    assert max(size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()) < 20_000
