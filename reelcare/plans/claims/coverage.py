@@ -20,10 +20,11 @@ OFFER = ("plan_id", "brand")
 _SNAPSHOT = (*OFFER, "snapshot_month")
 
 
-def current_statuses(formulary: DataFrame) -> DataFrame:
+def current_statuses(formulary: DataFrame, nulls_highest: bool = False) -> DataFrame:
     """Each plan and brand's dominant statuses, ties included, in its own latest snapshot."""
-    order = [F.desc("snapshot_month"), F.desc_nulls_last("lives")]
-    return top_with_ties(_largest_groups(formulary), OFFER, order)
+    by_lives = F.desc_nulls_first if nulls_highest else F.desc_nulls_last
+    order = [F.desc("snapshot_month"), by_lives("lives")]
+    return top_with_ties(_largest_groups(formulary, nulls_highest), OFFER, order)
 
 
 def monthly_statuses(formulary: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def formulary_status(spark: SparkSession, data_dir: str, study: Study = DEFAULT_
     """
     latest = latest_snapshot(read_table(spark, data_dir, "formulary"), "snapshot_month")
     wanted = F.isnotnull("plan_id") & F.col("brand").isin(study.focus_brand, study.rival_brand)
-    return current_statuses(latest.where(wanted)).drop("snapshot_month")
+    return current_statuses(latest.where(wanted), study.null_lives_highest).drop("snapshot_month")
 
 
 def formulary_status_spells(
@@ -86,8 +87,8 @@ def fills_with_coverage(
     return as_of_join(fills, history, OFFER, "service_date", "snapshot_month")
 
 
-def _largest_groups(formulary: DataFrame) -> DataFrame:
+def _largest_groups(formulary: DataFrame, nulls_highest: bool = False) -> DataFrame:
     """One row per snapshot and status, so that ranking never sorts a large plan's groups."""
-    return formulary.groupBy(*OFFER, "coverage_status", "snapshot_month").agg(
-        F.expr("max(lives) AS lives")
-    )
+    lives = "if(count(lives) < count(*), NULL, max(lives))" if nulls_highest else "max(lives)"
+    groups = formulary.groupBy(*OFFER, "coverage_status", "snapshot_month")
+    return groups.agg(F.expr(f"{lives} AS lives"))

@@ -17,14 +17,17 @@ from reelcare.plans.claims.cohorts import (
     COMORBIDITY_COHORTS,
     IDENTITY,
     STUDY_COHORTS,
-    claim_cohort_flags,
+    claims_window,
     ever_flagged,
+    flag_claims,
 )
 from reelcare.plans.claims.coverage import formulary_status
 from reelcare.plans.claims.payers import (
     PLAN_COLUMNS,
+    Feeds,
+    guess_plans,
     plan_opt_in,
-    read_guesses,
+    read_claims,
     read_recorded_plans,
     resolve_plans,
 )
@@ -87,26 +90,40 @@ def age_band() -> Column:
 
 
 def counted_profile(
-    spark: SparkSession, data_dir: str, study: Study, scratch: Scratch | None = None
+    spark: SparkSession,
+    data_dir: str,
+    study: Study,
+    scratch: Scratch | None = None,
+    feeds: Feeds | None = None,
 ) -> DataFrame:
     """``PROFILE_COLUMNS``, and ``copies`` for how many rows of the profile each row stands for.
 
-    The passes over the claims and the formulary run side by side. Their results are kept in
-    ``scratch``, so that nothing later can cause them to be repeated.
+    The passes over the claims, the formulary and the register run side by side. Their results are
+    kept in ``scratch``, so that nothing later can cause them to be repeated.
     """
     keep = (scratch or Scratch(spark)).keep
-    flags, guesses, terms, recorded, traits = run_together(
+    is_member = f"1 IN ({', '.join(STUDY_COHORTS)})"
+
+    def from_claims() -> tuple[DataFrame, DataFrame]:
+        claims, paid = read_claims(spark, data_dir, feeds, study)
+        flags = keep(_patient_flags(claims, read_table(spark, data_dir, "code_lists"), study))
+        return flags, keep(guess_plans(paid, flags.where(is_member), study.plans_since))
+
+    (flags, guesses), terms, recorded, traits = run_together(
         spark,
-        lambda: keep(_patient_flags(spark, data_dir, study)),
-        lambda: keep(read_guesses(spark, data_dir, study)),
+        from_claims,
         lambda: keep(_plan_terms(spark, data_dir, study)),
         lambda: keep(read_recorded_plans(spark, data_dir, study)),
         lambda: keep(_patient_traits(spark, data_dir)),
     )
-    members = flags.where(f"1 IN ({', '.join(STUDY_COHORTS)})").drop(*COMORBIDITY_COHORTS)
-    comorbidities = ever_flagged(flags, ["patient_id"], COMORBIDITY_COHORTS)
-    rows = resolve_plans(members, recorded, guesses, study)
-    rows = skew_join(rows, comorbidities.join(traits, "patient_id", "left"), ["patient_id"], "left")
+    # These three have few rows per patient, so their joins can share one partitioning.
+    by_patient = (
+        ever_flagged(flags, ["patient_id"], COMORBIDITY_COHORTS)
+        .join(guesses, "patient_id", "left")
+        .join(traits, "patient_id", "left")
+    )
+    members = flags.where(is_member).drop(*COMORBIDITY_COHORTS)
+    rows = resolve_plans(skew_join(members, by_patient, ["patient_id"], "left"), recorded, study)
     rows = skew_join(rows, terms, ["final_plan"], "left")
     filled = rows.fillna(NO_MATCH, _TEXT_COLUMNS).fillna(0, COMORBIDITY_COHORTS)
     return filled.selectExpr(*PROFILE_COLUMNS, "copies")
@@ -123,19 +140,24 @@ def patient_profile(spark: SparkSession, data_dir: str, study: Study = DEFAULT_S
 
 
 def patient_eligibility(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    feeds: Feeds | None = None,
 ) -> DataFrame:
     """Run the whole monthly job, from raw claims to the patient table with eligibility flags.
 
     It replaces the tables ``cohort_code_sets``, ``comorbidity_code_sets`` and
     ``patient_eligibility``, and leaves nothing else behind. It depends on no earlier output, so
-    a stopped run is simply run again.
+    a stopped run is simply run again. ``feeds`` may give each feed's claims and plan table by
+    name, in place of the stacked claims.
     """
     folder = output_folder(spark, output_dir)
 
     def store_patients() -> DataFrame:
         with Scratch(spark) as scratch:
-            profile = repeat_rows(counted_profile(spark, data_dir, study, scratch), "copies")
+            profile = repeat_rows(counted_profile(spark, data_dir, study, scratch, feeds), "copies")
             return replace_table(with_eligibility(profile), folder, "patient_eligibility")
 
     patients, *_ = run_together(
@@ -147,11 +169,10 @@ def patient_eligibility(
     return patients
 
 
-def _patient_flags(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+def _patient_flags(claims: DataFrame, lists: DataFrame, study: Study) -> DataFrame:
     """The study and comorbidity flags of each identity, from one pass over one window."""
-    codes = all_codes(read_table(spark, data_dir, "code_lists"), study)
     cohorts = (*STUDY_COHORTS, *COMORBIDITY_COHORTS)
-    flagged = claim_cohort_flags(spark, data_dir, codes, cohorts, study=study)
+    flagged = flag_claims(claims, all_codes(lists, study), cohorts, claims_window(claims, study))
     return ever_flagged(flagged, IDENTITY, cohorts)
 
 

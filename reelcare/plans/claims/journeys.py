@@ -24,7 +24,7 @@ from reelcare.plans.claims.code_sets import (
     with_listed_code,
 )
 from reelcare.plans.claims.cohorts import claims_window
-from reelcare.plans.claims.study import DEFAULT_STUDY, Study
+from reelcare.plans.claims.study import DEFAULT_STUDY, PLACEHOLDER_DATE, Study
 from reelcare.sources.tables import read_table
 from reelcare.workspace import materialize
 
@@ -117,13 +117,15 @@ def treatment_persistence(
 
     A first episode has stopped once more than ``max_gap_days`` pass without a fill. One that may
     still run at the end of the claims window is censored. ``persistence`` is the Kaplan-Meier
-    estimate of the share whose fills go on beyond the period.
+    estimate of the share whose fills go on beyond the period. Every period up to a brand's last
+    has a row, and a fill with the placeholder date does not count.
     """
     claims = read_table(spark, data_dir, "claims")
     _, end = claims_window(claims, study).bounds()
     brands = injectable_brands(read_table(spark, data_dir, "code_lists"), study)
+    is_dated = (F.col("service_date") != PLACEHOLDER_DATE) & (F.col("service_date") <= end)
     days = (
-        skew_join(dated_claims(claims).where(F.col("service_date") <= end), brands, ["code"])
+        skew_join(dated_claims(claims).where(is_dated), brands, ["code"])
         .selectExpr("patient_id", "brand", "service_date AS began", "service_date AS ended")
         .distinct()
     )
@@ -132,10 +134,16 @@ def treatment_persistence(
     has_stopped = F.datediff(end, "ended") > max_gap_days
     so_far = Window.partitionBy("brand").orderBy("period")
     from_here = Window.partitionBy("brand").orderBy(F.desc("period"))
-    return (
+    leavers = (
         first_per_group(episodes, course, ["began"])
-        .groupBy("brand", F.expr("int(datediff(ended, began) DIV 30) AS period"))
+        .groupBy("brand", F.expr("int(datediff(ended, began) DIV 30) AS last_period"))
         .agg(F.count_if(has_stopped).alias("stopped"), F.count_if(~has_stopped).alias("censored"))
+    )
+    leaving = (f"sum(if(period = last_period, {n}, 0)) AS {n}" for n in ("stopped", "censored"))
+    return (
+        leavers.selectExpr("*", "explode(sequence(0, last_period)) AS period")
+        .groupBy("brand", "period")
+        .agg(*map(F.expr, leaving))
         .withColumn("at_risk", F.sum(F.expr("stopped + censored")).over(from_here))
         .withColumn("persistence", F.product(F.expr("1 - stopped / at_risk")).over(so_far))
     )

@@ -22,10 +22,14 @@ from reelcare.plans.claims.cohorts import (
 )
 from reelcare.plans.claims.study import DEFAULT_STUDY, Study
 from reelcare.sources.tables import read_table
+from reelcare.workspace import materialize
 
 PLAN_CHOICE = ("patient_id", "plan_id", "payment_method")
 PLAN_COLUMNS = ("recorded_plan", "recorded_method", "guessed_method", "final_method", "final_plan")
 
+# Claim feeds by name, each with its own plan table.
+Feeds = Mapping[str, tuple[DataFrame, DataFrame]]
+
 # Bridge relationships under which the sheet names the plan itself and not its sponsor.
 _NAMED_BY_PLAN = ("ONE TO MANY", "MANY TO MANY")
 
@@ -52,7 +56,7 @@ def with_payment_methods(claims: DataFrame, plans: DataFrame, study: Study) -> D
     return skew_join(with_plan_source(claims, study), methods, ["plan_source", "plan_id"], "left")
 
 
-def pool_feeds(feeds: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+def pool_feeds(feeds: Feeds) -> DataFrame:
     """As ``with_payment_methods``, for named feeds that each come with their own plan table."""
     pooled = {}
     for name, (claims, plans) in feeds.items():
@@ -72,20 +76,27 @@ def most_claimed(counts: DataFrame) -> DataFrame:
     return first_per_group(counts, ["patient_id"], order)
 
 
-def guess_plans(claims: DataFrame, since: dt.date) -> DataFrame:
-    """Each patient's plan and method with the most distinct claims from a date on.
+def read_claims(
+    spark: SparkSession, data_dir: str, feeds: Feeds | None, study: Study
+) -> tuple[DataFrame, DataFrame]:
+    """The claims of the feeds, or else of the stacked table: plain, and with payment methods."""
+    if feeds:
+        lines = {name: claims.drop("feed") for name, (claims, _) in feeds.items()}
+        return labelled(lines, "feed"), pool_feeds(feeds)
+    claims, plans = (read_table(spark, data_dir, name) for name in ("claims", "payer_plans"))
+    return claims, with_payment_methods(claims, plans, study)
 
-    ``claims`` comes from ``with_payment_methods`` or ``pool_feeds``. A claim that is in two
-    feeds counts once.
-    """
-    choices = counted_claims(claims, since).groupBy(*PLAN_CHOICE)
-    return most_claimed(choices.agg(F.expr("count(DISTINCT claim_id) AS claim_count")))
 
+def guess_plans(paid: DataFrame, population: DataFrame, since: dt.date) -> DataFrame:
+    """For each patient of a population, the plan and method with the most distinct claims.
 
-def read_guesses(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
-    """``guess_plans`` for all patients of a data folder."""
-    claims, plans = (read_table(spark, data_dir, name) for name in ("claims", "payer_plans"))
-    return guess_plans(with_payment_methods(claims, plans, study), study.plans_since)
+    ``paid`` comes from ``with_payment_methods`` or ``pool_feeds``. A claim that is in two feeds
+    counts once.
+    """
+    patients = population.select("patient_id").distinct()
+    claims = skew_join(counted_claims(paid, since), patients, ["patient_id"], "left_semi")
+    counted = claims.groupBy(*PLAN_CHOICE).agg(F.expr("count(DISTINCT claim_id) AS claim_count"))
+    return most_claimed(counted)
 
 
 def read_recorded_plans(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
@@ -111,17 +122,14 @@ def read_recorded_plans(spark: SparkSession, data_dir: str, study: Study) -> Dat
     return matched.selectExpr("padded_id", "recorded_plan", "recorded_method", copies)
 
 
-def resolve_plans(
-    members: DataFrame, recorded: DataFrame, guesses: DataFrame, study: Study
-) -> DataFrame:
-    """Add ``PLAN_COLUMNS`` and ``copies`` to rows that have a ``patient_id``.
+def resolve_plans(guessed: DataFrame, recorded: DataFrame, study: Study) -> DataFrame:
+    """Add ``PLAN_COLUMNS`` and ``copies`` to patients' rows that hold their guess, or nulls.
 
     Plan and method each fall back to the guess on their own, so they may describe different plans.
     """
-    guessed = skew_join(members, guesses, ["patient_id"], "left")
     padded = guessed.withColumn("padded_id", padded_id(study))
     return skew_join(padded, recorded, ["padded_id"], "left").selectExpr(
-        *members.columns,
+        *guessed.drop("plan_id", "payment_method", "claim_count").columns,
         "recorded_plan",
         "recorded_method",
         "payment_method AS guessed_method",
@@ -147,31 +155,26 @@ def opt_in_answers(sheet: DataFrame, bridge: DataFrame, forced: Mapping[str, str
 def best_guess_plan(
     spark: SparkSession,
     data_dir: str,
-    feeds: Mapping[str, tuple[DataFrame, DataFrame]] | None = None,
+    feeds: Feeds | None = None,
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Guess each study patient's plan and payment method from their most distinct claims.
 
     ``feeds`` may give each feed's claims and plan table by name, in place of the stacked tables.
-    The population is applied after counting, when a busy patient is down to one row.
     """
-    if feeds:
-        claims = paid = pool_feeds(feeds)
-    else:
-        claims = read_table(spark, data_dir, "claims")
-        paid = with_payment_methods(claims, read_table(spark, data_dir, "payer_plans"), study)
+    claims, paid = read_claims(spark, data_dir, feeds, study)
     codes = cohort_codes(read_table(spark, data_dir, "code_lists"), study)
     hits = flag_claims(claims, codes, STUDY_COHORTS, claims_window(claims, study))
-    population = hits.select("patient_id").distinct()
-    return guess_plans(paid, study.plans_since).join(population, "patient_id")
+    return guess_plans(paid, hits, study.plans_since)
 
 
 def resolved_plan(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Settle each study patient's plan and payment method: the recorded one, else the guess."""
-    members = patient_cohort_flags(spark, data_dir, study).select(*IDENTITY)
+    members = materialize(patient_cohort_flags(spark, data_dir, study).select(*IDENTITY))
+    _, paid = read_claims(spark, data_dir, None, study)
+    guessed = members.join(guess_plans(paid, members, study.plans_since), "patient_id", "left")
     recorded = read_recorded_plans(spark, data_dir, study)
-    resolved = resolve_plans(members, recorded, read_guesses(spark, data_dir, study), study)
-    return repeat_rows(resolved, "copies")
+    return repeat_rows(resolve_plans(guessed, recorded, study), "copies")
 
 
 def plan_opt_in(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

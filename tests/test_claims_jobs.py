@@ -191,13 +191,24 @@ def test_a_stopped_monthly_run_is_repeated_and_leaves_nothing_else(
     with stopping_at(monkeypatch, eligibility, "replace_table"), pytest.raises(Stopped):
         patient_eligibility(spark, odd_dir, str(tmp_path))
     patient_eligibility(spark, odd_dir, str(tmp_path))
-    tables = sorted(path.name for path in tmp_path.iterdir())
+    tables = sorted(path.name for path in tmp_path.iterdir() if path.name != files.SUPERSEDED)
     assert tables == ["cohort_code_sets", "comorbidity_code_sets", "patient_eligibility"]
     for name in tables:
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), odd_dir, duckdb_sql(name))
     assert set(shared.iterdir()) == before
 
 
+def test_separate_feeds_give_the_same_eligibility_as_the_stacked_table(spark, odd_dir):
+    claims, plans = (read_table(spark, odd_dir, name) for name in ("claims", "payer_plans"))
+    feeds = {}
+    for (feed,) in rows(claims.select("feed").distinct()):
+        source = "plans_b" if feed == "medical_b" else "plans_a"
+        lines = claims.where(claims.feed == feed).drop("feed")
+        feeds[feed] = lines, plans.where(plans.plan_source == source)
+    result = patient_eligibility(spark, odd_dir, feeds=feeds)
+    assert_matches_sql(result, odd_dir, duckdb_sql("patient_eligibility"))
+
+
 def test_the_monthly_run_works_from_and_to_catalog_tables(spark, odd_dir):
     spark.sql("CREATE DATABASE monthly")
     for name in SCHEMAS:
@@ -247,6 +258,13 @@ def test_deliveries_may_come_in_any_order_and_twice(spark, odd_dir, tmp_path, mo
     assert len(list((tmp_path / "current_claims/commits").glob("0*"))) == 4
 
 
+def test_different_deliveries_of_equal_size_and_load_time_both_land(spark, tmp_path):
+    for feed in ("medical_a", "medical_b"):
+        data = write_tables(tmp_path / feed, claims=[claim("1", "2024-01-01", feed=feed)])
+        stored = claims_upsert(spark, data, f"{tmp_path}/out")
+    assert rows(stored, "feed") == [("medical_a",), ("medical_b",)]
+
+
 def test_the_window_and_the_needed_columns_reach_the_claims_scan(spark, sample_dir, capsys):
     patient_cohort_flags(spark, sample_dir).explain("formatted")
     plan = capsys.readouterr().out
