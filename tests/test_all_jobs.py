@@ -8,7 +8,8 @@ import pytest
 
 from reelcare.definitions import defined_names, duckdb_sql
 from reelcare.jobs import JOBS
-from tests.support import assert_matches_sql, executed_plan
+from reelcare.workspace import checkpoint, materialize
+from tests.support import assert_matches_sql, assert_scalable, checking_stored_plans
 
 WITH_SQL = [name for name in JOBS if name in defined_names()]
 # Jobs that loop, collect a bound, or must report even when there are no rows.
@@ -41,7 +42,6 @@ CASES = [
     *((name, data) for data in ("sample", "odd") for name in WITH_SQL),
     *((name, "empty") for name in SENSITIVE_TO_EMPTY_INPUT),
 ]
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def check_job(spark, name, data_dir):
@@ -50,8 +50,7 @@ def check_job(spark, name, data_dir):
         assert_matches_sql(result, data_dir, duckdb_sql(name))
     else:
         assert result.collect() == []
-    plan = executed_plan(result)
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+    assert_scalable(result)
 
 
 @pytest.fixture(scope="module")
@@ -62,18 +61,26 @@ def outcomes(request, spark, shuffling_spark, sample_dir, odd_dir, empty_dir):
         "odd": (shuffling_spark, odd_dir),
         "empty": (spark, empty_dir),
     }
-    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
     running = {}
-    for case in selected:
-        session, data_dir = setups[case["data"]]
-        running[case["name"], case["data"]] = pool.submit(
-            check_job, session, case["name"], data_dir
-        )
-    yield running
-    pool.shutdown(cancel_futures=True)
+    with checking_stored_plans(spark):
+        for case in (item.callspec.params for item in selected):
+            session, data_dir = setups[case["data"]]
+            running[case["name"], case["data"]] = pool.submit(
+                check_job, session, case["name"], data_dir
+            )
+        yield running
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("name", "data"), CASES)
 def test_job_returns_what_its_sql_states(outcomes, name, data):
     outcomes[name, data].result()
+
+
+@pytest.mark.parametrize("store", [materialize, checkpoint])
+def test_a_cross_join_before_a_write_is_noticed(spark, store):
+    pairs = spark.range(2).crossJoin(spark.range(2).toDF("other"))
+    with checking_stored_plans(spark), pytest.raises(AssertionError, match="the plan holds"):
+        store(pairs)
