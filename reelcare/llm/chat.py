@@ -90,7 +90,7 @@ def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
 
 
 def read_back(rendered: DataFrame) -> DataFrame:
-    """Add the ``turns`` that ``formatted`` holds and the ``loss_text`` under its spans, unescaped."""
+    """Add the ``turns`` in ``formatted`` and the ``loss_text`` under its spans, unescaped."""
     turn = f"(?s){re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}"
     roles, bodies = (F.regexp_extract_all("formatted", F.lit(turn), group) for group in (1, 2))
 

@@ -59,9 +59,10 @@ def deserialise(data: bytes) -> CoverTree:
 
 
 def spread_centres(points: np.ndarray, first: int, most: int, scale: float = 0) -> tuple:
-    """Add the farthest point as a centre until all are within ``scale`` of one, or there are ``most``.
+    """At most ``most`` centres, and each point's nearest among them.
 
-    Returns the centres and each point's nearest. They lie farther apart than any point from its own.
+    The farthest point becomes a centre until all are within ``scale`` of one. So centres lie
+    farther apart than any point does from its own.
     """
     centres, nearest = [first], np.zeros(len(points), int)
     distance = _distances(points, points[first])
@@ -115,7 +116,7 @@ class DualSearch:
     def __init__(self, queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray) -> None:
         self.queries, self.data, self.k, self.floors = queries, data, k, floors.copy()
         self.scored = 0
-        reach = [np.linalg.norm(tree.points.astype(float), axis=1).max() for tree in (queries, data)]
+        reach = [np.linalg.norm(tree.points, axis=1).max() for tree in (queries, data)]
         # Floating-point products are much faster, and exact for integers of this size.
         self._number = np.float64 if reach[0] * reach[1] < 2**52 else np.int64
         self._found = [_no_matches()]
@@ -132,7 +133,8 @@ class DualSearch:
         centre, radius = queries.points[queries.centre[node]], queries.radius[node]
         is_leaf = not queries.children[node]
         while True:
-            bounds = score_bounds(centre, radius, data.points[data.centre[cover]], data.radius[cover])
+            centres = data.points[data.centre[cover]]
+            bounds = score_bounds(centre, radius, centres, data.radius[cover])
             promising = bounds >= self.floors[group].min()
             cover, bounds = cover[promising], bounds[promising]
             wider = (data.children[cover] > 0) & (is_leaf | (data.radius[cover] > radius))
@@ -166,7 +168,8 @@ class DualSearch:
         ids, floors = self.data.ids[points], self.floors[group]
         if len(points) > self.k:
             floors = np.maximum(floors, np.partition(scores, -self.k - 1)[:, -self.k - 1])
-        row, column = np.nonzero((scores >= floors[:, None]) & (self.queries.ids[group, None] != ids))
+        is_other = self.queries.ids[group, None] != ids
+        row, column = np.nonzero((scores >= floors[:, None]) & is_other)
         return Matches(group[row], ids[column], scores[row, column])
 
     def _keep_best(self, earlier: Matches, new: Matches) -> Matches:

@@ -63,7 +63,10 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, sample_documents: int = 2000, longest_ngram: int = 4, most_features: int = 50_000
+    docs: DataFrame,
+    sample_documents: int = 2000,
+    longest_ngram: int = 4,
+    most_features: int = 50_000,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows with a null in either are ignored.
 
@@ -133,7 +136,7 @@ def _model(table: pa.Table) -> LanguageModel:
         features[length] = Features(
             keys if length == _WORD else as_keys(code_points(keys)[0].reshape(-1, length)),
             bounds_of(np.bincount(numbered.indices.to_numpy())),
-            pc.index_in(entries["lang"], pa.array(languages)).to_numpy(),
+            pc.index_in(entries["lang"], pa.array(languages)).to_numpy().astype(np.int64),
             entries["gain"].to_numpy(),
         )
     return LanguageModel(languages, features)

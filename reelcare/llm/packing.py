@@ -86,7 +86,7 @@ def place_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Per ``sequence_id`` of pieces with ids: all ``ids``, and the ``offsets`` where pieces start."""
+    """Per ``sequence_id`` of pieces with ids: all ``ids``, and the pieces' ``offsets``."""
     ordered = F.expr("sort_array(collect_list(struct(offset, ids))) AS pieces")
     sequences = placed.groupBy("sequence_id").agg(ordered)
     return sequences.selectExpr(

@@ -38,7 +38,7 @@ class Pattern(NamedTuple):
 def plan_sequences(
     histogram: Mapping[int, int], capacity: int, groups: int, small_share: float
 ) -> list[Pattern]:
-    """Patterns with exactly one place per piece. Small is at most ``small_share`` of the capacity."""
+    """Patterns with one place per piece. Small is at most ``small_share`` of the capacity."""
     left = Counter(histogram)
     patterns = [Pattern(0, ((capacity, 1),), left.pop(capacity))] if capacity in left else []
     large = {length: count for length, count in left.items() if length > small_share * capacity}

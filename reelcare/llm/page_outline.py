@@ -22,11 +22,11 @@ _PROSE = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary"
     " ul".split()
 )
-_CONTAINERS = frozenset(
-    "article aside center details dialog div fieldset footer form header hgroup main menu nav"
-    " section table tbody td tfoot th thead tr".split()
+_PLAIN_CONTAINERS = frozenset(
+    "center details div fieldset hgroup section table tbody td tfoot th thead tr".split()
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_BLOCKS = _PROSE | _PLAIN_CONTAINERS | _FURNITURE_TAGS | {"article", "header", "main"}
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {
     "li": {"li"},
@@ -49,7 +49,7 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Node(NamedTuple):
-    """An element's place in its site's style tree, and the ``style`` of its children on one page."""
+    """An element's place in its site's style tree, and its children's ``style`` on one page."""
 
     key: int
     parent: int
@@ -104,8 +104,8 @@ def outline(site: str, html: str) -> Outline:
             nodes.append(Node(key, parent, style, weight))
         uses = Counter(labels) if labels else {}
         for place, child in enumerate(element.children):
-            is_vague = child.tag in _CONTAINERS and (child.label == child.tag or uses[child.label] > 1)
-            setting = f"{style} {place}" if is_vague and child.tag not in ("article", "main") else ""
+            is_vague = child.label == child.tag or uses[child.label] > 1
+            setting = f"{style} {place}" if is_vague and child.tag in _PLAIN_CONTAINERS else ""
             waiting.append((child, at, f"{key} {child.label} {setting}"))
     return Outline(nodes, [Block(position[element], text) for element, text in reader.blocks])
 
@@ -127,14 +127,15 @@ class _Reader(HTMLParser):
         self._in_link = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _UNSEEN:
+        if tag in _UNSEEN or (self._unseen and tag in _BLOCKS):
             self._push(_Element(tag, tag, FURNITURE))
-        elif tag in _PROSE or tag in _CONTAINERS:
-            if self._unseen:
-                return self._push(_Element(tag, tag, FURNITURE))
+        elif tag in _BLOCKS:
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _CLOSES.get(tag, ()):
                 self._pop()
+            # Some sites wrap the whole page in a form.
+            for wrapper in self._open if tag == "main" else ():
+                wrapper.weight = max(wrapper.weight, UNMARKED)
             parent = self._open[-1]
             parent.children.append(_described(tag, dict(attrs), parent.weight))
             self._push(parent.children[-1])
@@ -191,7 +192,7 @@ def _described(tag: str, attrs: dict[str, str | None], outer_weight: int) -> _El
     names = " ".join(attrs.get(name) or "" for name in ("id", "class", "role")).split()
     telling = " ".join(name for name in names if not name.startswith(_STATE_PREFIXES))
     words = [word.lower() for word in _NAME_WORD.findall(telling)]
-    if tag in _FURNITURE_TAGS or "hidden" in attrs or tag == "header" and outer_weight != ARTICLE:
+    if tag in _FURNITURE_TAGS or "hidden" in attrs or (tag == "header" and outer_weight != ARTICLE):
         weight = FURNITURE
     elif tag == "main" or attrs.get("role") == "main":
         weight = ARTICLE

@@ -25,7 +25,7 @@ from reelcare.llm.pii_rules import IDENTIFIER, find_mentions, redact_text
 from reelcare.operators.joins import skew_join
 from reelcare.workspace import Scratch, materialize
 
-_MENTIONS = "array<struct<kind string, start long, end long, instance long, patterns array<string>>>"
+_MENTION = "struct<kind string, start long, end long, instance long, patterns array<string>>"
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,9 @@ class Bootstrapping:
 DEFAULT_BOOTSTRAPPING = Bootstrapping()
 
 
-def find_personal_data(docs: DataFrame, settings: Bootstrapping = DEFAULT_BOOTSTRAPPING) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, settings: Bootstrapping = DEFAULT_BOOTSTRAPPING
+) -> DataFrame:
     """Per row ``doc_id`` and the ``spans`` of its whole ``text``: ``kind``, ``start`` and ``end``.
 
     Spans count code points from 0 and exclude their end. They are listed by kind (email, ip, card,
@@ -72,7 +74,7 @@ def redact(docs: DataFrame, settings: Bootstrapping = DEFAULT_BOOTSTRAPPING) ->
 
 
 def discover(mentions: DataFrame, settings: Bootstrapping = DEFAULT_BOOTSTRAPPING) -> DataFrame:
-    """Each known ``instance`` with its ``kind``, its ``confidence`` and the ``pattern`` that found it.
+    """Each known ``instance`` with ``kind``, ``confidence`` and the ``pattern`` that found it.
 
     Seeds have confidence 1 and no pattern. Of equally good patterns the last by name is given.
     """
@@ -81,14 +83,16 @@ def discover(mentions: DataFrame, settings: Bootstrapping = DEFAULT_BOOTSTRAPPIN
     edges = mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
     # A pattern with no instance beyond its support could discover nothing.
     sizes = edges.groupBy("pattern").count().where(f"count > {settings.min_support}")
+    # Unlike a sum of doubles, this one does not depend on the order of the rows.
+    mass = F.expr("sum(CAST(confidence AS decimal(10, 9))) AS mass")
     with Scratch(mentions.sparkSession) as scratch:
         edges = scratch.keep(skew_join(edges, sizes, ["pattern"]))
         for _ in range(settings.rounds):
             trusted = (
                 skew_join(edges, known.drop("pattern"), ["instance"])
                 .groupBy("pattern", "count", "kind")
-                .agg(F.expr("count(*) AS support"), F.expr("sum(decimal(confidence * 1e6)) AS mass"))
-                .selectExpr("pattern", "kind", "support", "mass / 1e6 / (count + 2) AS confidence")
+                .agg(F.expr("count(*) AS support"), mass)
+                .selectExpr("pattern", "kind", "support", "double(mass) / (count + 2) AS confidence")
                 .where(f"support >= {settings.min_support} AND confidence >= {settings.min_score}")
             )
             unknown = skew_join(edges, known.select("instance"), ["instance"], "left_anti")
@@ -105,7 +109,7 @@ def discover(mentions: DataFrame, settings: Bootstrapping = DEFAULT_BOOTSTRAPPIN
 
 
 def _spans(docs: DataFrame, settings: Bootstrapping) -> DataFrame:
-    scanned = with_computed(docs, lambda: _scan, f"mentions {_MENTIONS}", whole_text())
+    scanned = with_computed(docs, lambda: _scan, f"mentions array<{_MENTION}>", whole_text())
     rows = materialize(scanned.select("doc_id", row_key().alias("key"), "mentions"))
     mentions = rows.select("key", F.inline("mentions"))
     known = discover(mentions, settings).select("instance")

@@ -156,7 +156,8 @@ def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarra
         return -(distribution * np.log2(np.where(distribution > 0, distribution, 1))).sum(-1)
 
     own = counts / np.maximum(counts.sum(1, keepdims=True), 1)
-    return np.sqrt(np.clip(entropy((own + shares) / 2) - (entropy(own) + entropy(shares)) / 2, 0, 1))
+    divergence = entropy((own + shares) / 2) - (entropy(own) + entropy(shares)) / 2
+    return np.sqrt(divergence.clip(0, 1))
 
 
 def _reference(lang: str | None, steps: np.ndarray, words: dict[str, int]) -> Reference:

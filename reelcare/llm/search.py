@@ -61,7 +61,8 @@ def top_inner_products(
         def stored(vectors: DataFrame) -> tuple:
             points = scratch.keep(quantised(vectors, scale))
             square = "aggregate(point, 0D, (sum, x) -> sum + pow(x, 2))"
-            return points, *points.selectExpr("count(*)", "max(size(point))", f"max({square})").first()
+            extremes = points.selectExpr("count(*)", "max(size(point))", f"max({square})")
+            return points, *extremes.first()
 
         sides = run_together(spark, partial(stored, queries), partial(stored, data))
         (queries, data), counts, widths, squares = zip(*sides)
@@ -115,13 +116,15 @@ def _index(points: DataFrame, pivots: np.ndarray, block_rows: int) -> tuple:
         tree = cover_tree.build(block["id"].to_numpy(), _matrix(block["point"], width))
         return pa.table({"cell": [key[0]], "shard": [key[1]], "tree": [cover_tree.serialise(tree)]})
 
-    placed = with_computed(points, lambda: nearest_pivot, "cell long, distance double", F.col("point"))
+    place = "cell long, distance double"
+    placed = with_computed(points, lambda: nearest_pivot, place, F.col("point"))
     shards, radii = np.zeros(len(pivots), int), np.zeros(len(pivots))
     for cell, rows, radius in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
         shards[cell], radii[cell] = math.ceil(rows / block_rows), radius
     shard = f"pmod(xxhash64(id), array({', '.join(map(str, shards))})[cell])"
     blocks = placed.withColumn("shard", F.expr(shard)).groupBy("cell", "shard")
-    return materialize(blocks.applyInArrow(build, "cell long, shard long, tree binary")), shards, radii
+    trees = blocks.applyInArrow(build, "cell long, shard long, tree binary")
+    return materialize(trees), shards, radii
 
 
 def _scout(
@@ -132,7 +135,8 @@ def _scout(
         queries = cover_tree.deserialise(block["tree"])
         floors = np.full(len(queries.ids), cover_tree.NO_FLOOR)
         if block["home"]:
-            search = cover_tree.DualSearch(queries, cover_tree.deserialise(block["home"]), k, floors)
+            home = cover_tree.deserialise(block["home"])
+            search = cover_tree.DualSearch(queries, home, k, floors)
             search.run()
             floors = search.floors
         needed = np.zeros(len(pivots), bool)

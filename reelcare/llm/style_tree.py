@@ -72,7 +72,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.6) -> DataFrame:
 
 
 def read_outlines(pages: DataFrame) -> DataFrame:
-    """Per page its ``nodes``, its ``blocks``, and a ``layout`` that pages with equal nodes share."""
+    """Per page its ``nodes`` and ``blocks``, and a ``layout`` that pages with equal nodes share."""
 
     def parse(html: pa.StringArray, hosts: pa.StringArray) -> zip:
         return zip(*map(outline, as_objects(hosts), as_objects(html)))
@@ -112,34 +112,44 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
 
 
 def kept_nodes(nodes: list[dict], threshold: float) -> list[bool]:
-    """For the nodes of one layout, parents first, whether each one's own text stays."""
-    chars = [node["chars"] for node in nodes]
-    worth = [node["chars"] * node["content"] for node in nodes]
-    branch = [0.0] * len(nodes)
-    for at, node in reversed(list(enumerate(nodes))):
-        below = worth[at] / chars[at] if chars[at] else 0
-        branch[at] = 1 - (1 - below) * (1 - _PRESENTATION_WORTH * node["presentation"])
-        if at and node["weight"] != FURNITURE:
-            chars[node["parent"]] += chars[at]
-            worth[node["parent"]] += chars[at] * branch[at]
+    """For the nodes of one layout, parents first, whether each one's own text stays.
+
+    The main node holds the most important text, and the way down to it is never cut. If it lies in
+    a declared article, everything outside of articles counts half.
+    """
 
-    def surviving(stays: list[bool]) -> list[bool]:
+    def reached(stays: list[bool]) -> list[bool]:
         for at in range(1, len(nodes)):
             stays[at] &= stays[nodes[at]["parent"]]
         return stays
 
-    eligible = surviving([node["weight"] != FURNITURE for node in nodes])
+    eligible = reached([node["weight"] != FURNITURE for node in nodes])
 
-    def main_text(at: int) -> tuple:
+    def prominence(at: int) -> tuple:
         node = nodes[at]
         return eligible[at], node["weight"] * node["content"] * node["chars"], node["chars"]
 
-    at = max(range(len(nodes)), key=main_text)
-    limit = threshold * nodes[at]["content"]
-    stays = [node["weight"] * importance >= limit for node, importance in zip(nodes, branch)]
-    while at >= 0:
-        stays[at], at = True, nodes[at]["parent"]
+    main = max(range(len(nodes)), key=prominence)
+    limit = threshold * nodes[main]["content"]
+    weights = [n["weight"] / (2 if n["weight"] < nodes[main]["weight"] else 1) for n in nodes]
+    stays = [weight * worth >= limit for weight, worth in zip(weights, _branch_importance(nodes))]
+    while main >= 0:
+        stays[main], main = True, nodes[main]["parent"]
     return [
-        may_stay and is_reached and node["weight"] * node["content"] >= limit
-        for may_stay, is_reached, node in zip(eligible, surviving(stays), nodes)
+        may_stay and is_reached and weight * node["content"] >= limit
+        for may_stay, is_reached, weight, node in zip(eligible, reached(stays), weights, nodes)
     ]
+
+
+def _branch_importance(nodes: list[dict]) -> list[float]:
+    """The mean importance of the text in and below each node, raised by a varied presentation."""
+    chars = [node["chars"] for node in nodes]
+    worth = [node["chars"] * node["content"] for node in nodes]
+    importance = [0.0] * len(nodes)
+    for at, node in reversed(list(enumerate(nodes))):
+        below = worth[at] / chars[at] if chars[at] else 0
+        importance[at] = 1 - (1 - below) * (1 - _PRESENTATION_WORTH * node["presentation"])
+        if at and node["weight"] != FURNITURE:
+            chars[node["parent"]] += chars[at]
+            worth[node["parent"]] += chars[at] * importance[at]
+    return importance

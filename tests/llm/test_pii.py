@@ -66,7 +66,8 @@ def test_patterns_discover_identifiers_round_by_round(shuffling_spark):
 
     def discovered(settings):
         found = rows(find_personal_data(docs, settings))
-        return [texts[at][s.start : s.end] for at, spans in found for s in spans if s.kind == IDENTIFIER]
+        added = [(at, span) for at, spans in found for span in spans if span.kind == IDENTIFIER]
+        return [texts[at][span.start : span.end] for at, span in added]
 
     assert discovered(Bootstrapping(rounds=1)) == local * 2
     assert discovered(Bootstrapping()) == [*local, *local, "X9988776", "X9988776"]

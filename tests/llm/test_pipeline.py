@@ -35,7 +35,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents(spark, sample_dir):
     assert len(set(texts["pii"].values())) == len(texts["simhash_near_dedup"]) == docs.count()
     assert texts["pii"][-100].endswith(" [EMAIL]")
     for at, before in texts["simhash_near_dedup"].items():
-        assert (texts["pii"][at] != before) == any(m.kind != IDENTIFIER for m in find_mentions(before))
+        is_private = any(mention.kind != IDENTIFIER for mention in find_mentions(before))
+        assert (texts["pii"][at] != before) == is_private
         assert all(mention.kind == IDENTIFIER for mention in find_mentions(texts["pii"][at]))
     assert docs.where("n_chars IS DISTINCT FROM length(text) OR kept <> 'junk'").count() == 0
 

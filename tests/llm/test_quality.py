@@ -80,7 +80,8 @@ def test_each_histogram_catches_its_own_kind_of_junk(spark, sample_dir, referenc
     )
     keywords = [word for word in prose.split() if len(word) > 6]
     # Deliberately corrupted for the test: shouting, symbol spam, and two keyword lists.
-    texts = [prose, prose.upper(), prose.replace(" ", " ### "), *map(" ".join, [keywords, keywords[:30]])]
+    texts = [prose, prose.upper(), prose.replace(" ", " ### ")]
+    texts += [" ".join(keywords), " ".join(keywords[:30])]
     judged = with_quality(documents(spark, enumerate(texts)), references)
     assert rows(judged, "doc_id", "kept") == list(enumerate([True, False, False, False, True]))
     assert not any(failed for (failed,) in rows(judged, "base_failed"))
@@ -95,7 +96,8 @@ def test_without_references_the_base_rules_decide(spark):
 
 
 def test_verdicts_agree_with_the_labels(spark, large_sample_dir):
-    kept = dict(rows(jobs.quality_verdicts(spark, large_sample_dir).where("n_words >= 20"), "doc_id", "kept"))
+    verdicts = jobs.quality_verdicts(spark, large_sample_dir)
+    kept = dict(rows(verdicts.where("n_words >= 20"), "doc_id", "kept"))
     labels = [label for label in stored(large_sample_dir, "labels") if label["doc_id"] in kept]
     outcomes = Counter((label["quality"], kept[label["doc_id"]]) for label in labels)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]

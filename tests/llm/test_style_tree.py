@@ -40,8 +40,9 @@ def test_blocks_of_a_page(markup, blocks):
 
 
 def test_any_markup_can_be_read():
-    parts = ["<", ">", "</", "<!", "<![", "<?", "-->", "&#", "9" * 5000, ";", "=", '"', " ", "p", "x"]
-    for markup in random_texts(2000, [*parts, "<p>", "<li>", "<svg>", "</div>", "<div ", "<a href>"]):
+    parts = ["<", ">", "</", "<!", "<![", "<?", "-->", "&#", "9" * 5000, ";", "=", '"', " "]
+    parts += ["p", "x", "<p>", "<li>", "<svg>", "</div>", "<div ", "<a href>"]
+    for markup in random_texts(2000, parts):
         page = outline("", markup)
         assert all(node.parent < at for at, node in enumerate(page.nodes))
 
@@ -53,7 +54,8 @@ def test_entropy_alone_removes_an_unmarked_template(shuffling_spark):
             "<div>Welcome to the Daily Example. Home. World. Sport.</div>"
             f"<div><h1>{article[0]}</h1><p>{'<p>'.join(article[1:])}</p>"
             "<div class='q1'>Tell a friend about us.</div></div>"
-            f"<div><p>Printed on day {at}. All rights reserved.<p>Offer {'AB'[at % 2]} ends soon.</div>"
+            f"<div><p>Printed on day {at}. All rights reserved."
+            f"<p>Offer {'AB'[at % 2]} ends soon.</div>"
         )
         return (at, f"https://News.example.com:80/{at}", markup), (at, " ".join(article))
 
@@ -77,9 +79,11 @@ def test_importances_by_hand(spark):
 def test_odd_pages_and_declared_furniture(spark):
     full = (
         "<header>Site</header><div class='has-sidebar'><ul><li><a href='/'>Home</a></ul>"
-        "<article class='post tag-cookies'><header><h1>Title</h1></header><p>See <a href='/x'>this</a>."
+        "<article class='post tag-cookies'><header><h1>Title</h1></header>"
+        "<p>See <a href='/x'>this</a>."
         "<div class='adSlot'>Buy</div><p><a href='/y'>Source</a><form>Sign up</form></article>"
-        "<section id='comments'><article><p>A long reader comment, longer than the article.</article>"
+        "<div class='x7'>An advert that no markup gives away</div><section id='comments'>"
+        "<article><p>A long reader comment, longer than the article.</article>"
         "</section><aside>More</aside></div><div role='contentinfo'>Legal</div>"
     )
     copy = (5, "https://copies.example.com/a", "<h1>Same</h1><p>Same text on every page.")
@@ -90,6 +94,7 @@ def test_odd_pages_and_declared_furniture(spark):
         (None, "https://b.example.com", "plain text"),
         (4, "https://deep.example.com", "<div>" * 5000 + "word " * 100_000),
         *[copy] * 30,
+        (6, "https://wrapped.example.com", "<form>Search<main><p>Inside a form</main></form>"),
     ]
     expected = [
         (1, "Title See this. Source"),
@@ -98,6 +103,7 @@ def test_odd_pages_and_declared_furniture(spark):
         (None, "plain text"),
         (4, " ".join(["word"] * 100_000)),
         *[(5, "Same Same text on every page.")] * 30,
+        (6, "Inside a form"),
     ]
     assert rows(extract_main_text(pages(spark, given)), "page_id", "text") == in_order(expected)
 

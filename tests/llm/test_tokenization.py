@@ -95,7 +95,8 @@ def test_a_model_whose_pieces_cross_words_is_not_cut_into_words(spark, tmp_path)
     piece = "▁of▁the".encode()
     entry = bytes([0x0A, len(piece)]) + piece + b"\x15" + struct.pack("<f", 0)
     path = tmp_path / "crossing.model"
-    path.write_bytes(tokenizer_file(PIECE_MODEL_FILE).read_bytes() + bytes([10, len(entry)]) + entry)
+    model = tokenizer_file(PIECE_MODEL_FILE).read_bytes()
+    path.write_bytes(model + bytes([0x0A, len(entry)]) + entry)
     expected = SentencePieceProcessor(model_file=str(path)).encode("one of the few")
     assert 32_000 in expected
     assert rows(pieces.encode(documents(spark, [(1, "one of the few")]), path)) == [(1, expected)]
