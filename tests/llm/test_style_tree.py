@@ -80,10 +80,10 @@ def test_odd_pages_and_declared_furniture(spark):
     full = (
         "<header>Site</header><div class='has-sidebar'><ul><li><a href='/'>Home</a></ul>"
         "<article class='post tag-cookies'><header><h1>Title</h1></header>"
-        "<p>See <a href='/x'>this</a>."
+        "<p>This is what the page is about. See <a href='/x'>this</a>."
         "<div class='adSlot'>Buy</div><p><a href='/y'>Source</a><form>Sign up</form></article>"
         "<div class='x7'>An advert that no markup gives away</div><section id='comments'>"
-        "<article><p>A long reader comment, longer than the article.</article>"
+        "<article><p>A reader comment that goes on for longer than the article does.</article>"
         "</section><aside>More</aside></div><div role='contentinfo'>Legal</div>"
     )
     copy = (5, "https://copies.example.com/a", "<h1>Same</h1><p>Same text on every page.")
@@ -97,7 +97,7 @@ def test_odd_pages_and_declared_furniture(spark):
         (6, "https://wrapped.example.com", "<form>Search<main><p>Inside a form</main></form>"),
     ]
     expected = [
-        (1, "Title See this. Source"),
+        (1, "Title This is what the page is about. See this. Source"),
         (2, ""),
         (3, ""),
         (None, "plain text"),
