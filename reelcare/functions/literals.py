@@ -35,6 +35,11 @@ _NESTED_VALUE = (
     rf"""\G((?:{_STRING}|[^'":]++|:(?!{_DESCENT}(?:{_INNERMOST})))*+:{_DESCENT})(?:{_INNERMOST})"""
 )
 
+_TOKEN = rf"{_VALUE}|\S"
+_INNERMOST_SHAPE = r"\[(?:[sv](?:,|(?=\])))*+\]|\{(?:s:[sv](?:,|(?=\})))*+\}"
+# JSON allows no plus sign, no leading zero, and no point without digits on both sides.
+_JSON_NUMBER_EDITS = ((r"^\+?(-?)(?:0(?=\d))*", "$1"), (r"(?<!\d)\.", "0."), (r"\.(?!\d)", ".0"))
+
 _PIECE = rf"(?s)\\(?:{_CODE_POINT}|[0-7]{{1,3}}|.)|[^\\]++"
 # Python's one-letter escapes and the characters they stand for.
 _ESCAPE_LETTERS, _ESCAPED_CHARACTERS = "\\'\"abfnrtv", "\\'\"\a\b\f\n\r\t\v"
@@ -64,6 +69,46 @@ def records(column: str, *keys: str) -> Column:
     return F.expr(let("cells", _values(column, keys), grouped))
 
 
+def literal_document(column: str) -> Column:
+    """Any literal of lists and records with text keys, to any depth, as JSON; null if it is none.
+
+    The struct also has the ``depth`` of the deepest nesting, and a ``scalar_count`` without keys.
+    The text is reduced to a shape, with "s" for a string and "v" for any other value. Its
+    innermost collections turn into values level by level, and a literal ends as a single one.
+    """
+    tokens = f"regexp_extract_all({quoted(column)}, {text_literal(_TOKEN)}, 0)"
+    kind = f"""CASE
+        WHEN contains('[]{{}},:', token) THEN token
+        WHEN length(token) = 1 AND token NOT BETWEEN '0' AND '9' THEN '?'
+        WHEN ascii(token) IN (34, 39) THEN 's'
+        ELSE 'v'
+    END"""
+    collapsed = f"regexp_replace(state.now, {text_literal(_INNERMOST_SHAPE)}, 'v')"
+    rest = f"""aggregate(
+        sequence(0, length(shape) DIV 2),
+        struct(shape AS now, '' AS earlier, -1 AS depth),
+        (state, step) -> if(state.now = state.earlier, state,
+            struct({collapsed} AS now, state.now AS earlier, state.depth + 1 AS depth)))"""
+    number = "token"
+    for pattern, replacement in _JSON_NUMBER_EDITS:
+        number = f"regexp_replace({number}, {text_literal(pattern)}, '{replacement}')"
+    string = let("list", f"to_json(array({_decode()}))", "substr(list, 2, length(list) - 2)")
+    json = f"""CASE
+        WHEN token = ',' AND get(tokens, at + 1) IN (']', '}}') THEN ''
+        WHEN length(token) = 1 THEN token
+        WHEN ascii(token) IN (34, 39) THEN {string}
+        WHEN token = 'None' THEN 'null'
+        WHEN token IN ('True', 'False') THEN lower(token)
+        ELSE {number}
+    END"""
+    document = f"""if(rest.now IN ('s', 'v'), struct(
+        array_join(transform(tokens, (token, at) -> {json}), '') AS document,
+        rest.depth AS depth,
+        regexp_count(shape, '[sv](?!:)') AS scalar_count), NULL)"""
+    shape = f"array_join(transform(tokens, token -> {kind}), '')"
+    return F.expr(let("tokens", tokens, let("shape", shape, let("rest", rest, document))))
+
+
 def _flattened(column: str) -> str:
     """SQL for the text with None in place of nested values, which collapse from the inside out."""
     text, opening = quoted(column), r"[\[({]"

@@ -15,16 +15,19 @@ from reelcare.plans.claims import (
     journeys,
     payers,
     reports,
+    reruns,
 )
 from reelcare.plans.films import (
     browse,
     catalog,
     credits,
+    masters,
     match_keys,
     nested,
     network,
     profiles,
     recommend,
+    reconciliation,
     scraped,
     titles,
     trends,
@@ -43,6 +46,7 @@ SUBJECTS = {
         scraped.film_page_tables,
         scraped.title_genre_lookup,
         updates.film_catalog_upsert,
+        masters.film_master_records,
         browse.catalog_by_year,
         browse.film_row_preview,
         browse.catalog_lookup,
@@ -64,6 +68,7 @@ SUBJECTS = {
         titles.film_title_collisions,
         titles.catalog_source_mix,
         titles.film_title_fuzzy_matches,
+        reconciliation.film_catalog_reconciliation,
     ),
     "Film analysis and recommendations": (
         recommend.similar_films,
@@ -101,6 +106,9 @@ SUBJECTS = {
         history.cohort_flags_monthly_merge,
         coverage.formulary_status_spells,
         coverage.fills_with_coverage,
+        coverage.coverage_change_impact,
+        reruns.effective_access_history,
+        reruns.eligibility_feed_impact,
         journeys.patient_plan_years,
         journeys.diagnosis_to_treatment,
         journeys.brand_switches,

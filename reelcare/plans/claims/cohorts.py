@@ -53,16 +53,17 @@ def claims_window(claims: DataFrame, study: Study = DEFAULT_STUDY) -> ClaimsWind
 
 
 def flag_claims(
-    claims: DataFrame, code_sets: DataFrame, cohorts: Sequence[str], window: ClaimsWindow
+    claims: DataFrame, code_sets: DataFrame, cohorts: Sequence[str], window: ClaimsWindow | None
 ) -> DataFrame:
     """The claims in the window whose code is in a requested cohort, with a 0/1 column for each.
 
     The code sets are first folded to one row per code, so the join never multiplies a claim.
+    Without a window, claims of any date count.
     """
     cohort = F.col("cohort")
     flags = (F.max(flag(cohort == name)).alias(name) for name in cohorts)
     codes = code_sets.where(cohort.isin(*cohorts)).groupBy("code").agg(*flags)
-    return skew_join(claims.where(window.holds()), codes, ["code"])
+    return skew_join(claims.where(window.holds()) if window else claims, codes, ["code"])
 
 
 def ever_flagged(flagged: DataFrame, keys: Sequence[str], flags: Sequence[str]) -> DataFrame:

@@ -6,25 +6,36 @@ the most covered lives; lives are never added up.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcare.operators.joins import as_of_join, latest_snapshot, skew_join
 from reelcare.operators.ranking import top_with_ties
-from reelcare.plans.claims.code_sets import injectable_brands
-from reelcare.plans.claims.study import DEFAULT_STUDY, Study
+from reelcare.plans.claims.code_sets import drug_brands, injectable_brands
+from reelcare.plans.claims.study import DEFAULT_STUDY, PLACEHOLDER_DATE, Study
 from reelcare.sources.tables import read_table, replace_table
-from reelcare.workspace import output_folder
+from reelcare.workspace import materialize, output_folder
 
 OFFER = ("plan_id", "brand")
 _SNAPSHOT = (*OFFER, "snapshot_month")
+# The statuses under which a plan pays for a brand without conditions.
+OPEN_STATUSES = ("PREFERRED", "COVERED")
 
 
-def current_statuses(formulary: DataFrame, nulls_highest: bool = False) -> DataFrame:
-    """Each plan and brand's dominant statuses, ties included, in its own latest snapshot."""
+def dominant_statuses(
+    formulary: DataFrame, nulls_highest: bool = False, per: Sequence[str] = _SNAPSHOT
+) -> DataFrame:
+    """The dominant statuses, ties included, in the latest snapshot of each group of rows."""
     by_lives = F.desc_nulls_first if nulls_highest else F.desc_nulls_last
     order = [F.desc("snapshot_month"), by_lives("lives")]
-    return top_with_ties(_largest_groups(formulary, nulls_highest), OFFER, order)
+    return top_with_ties(_largest_groups(formulary, nulls_highest), per, order)
+
+
+def current_statuses(formulary: DataFrame, nulls_highest: bool = False) -> DataFrame:
+    """Each plan and brand's dominant statuses in its own latest snapshot."""
+    return dominant_statuses(formulary, nulls_highest, OFFER)
 
 
 def monthly_statuses(formulary: DataFrame) -> DataFrame:
@@ -44,23 +55,15 @@ def formulary_status(spark: SparkSession, data_dir: str, study: Study = DEFAULT_
     return current_statuses(latest.where(wanted), study.null_lives_highest).drop("snapshot_month")
 
 
-def formulary_status_spells(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Replace the stored history of the months in which a plan's status for a brand held.
-
-    A missing month ends a spell.
-    """
-    formulary = (
-        read_table(spark, data_dir, "formulary")
-        .dropna(subset=[*_SNAPSHOT, "coverage_status"])
-        .withColumn("snapshot_month", F.trunc("snapshot_month", "month"))
-    )
+def status_spells(formulary: DataFrame) -> DataFrame:
+    """The runs of months in which a plan's status for a brand held. A missing month ends one."""
+    formulary = formulary.dropna(subset=[*_SNAPSHOT, "coverage_status"])
+    formulary = formulary.withColumn("snapshot_month", F.trunc("snapshot_month", "month"))
     # Stepping back one month per earlier row maps a run of consecutive months to one value.
     same_status = Window.partitionBy(*OFFER, "coverage_status").orderBy("snapshot_month")
     run = F.add_months("snapshot_month", -F.row_number().over(same_status))
     latest_month = formulary.agg(F.max("snapshot_month")).scalar()
-    spells = (
+    return (
         monthly_statuses(formulary)
         .withColumn("run", run)
         .groupBy(*OFFER, "coverage_status", "run")
@@ -72,9 +75,46 @@ def formulary_status_spells(
         .select(*OFFER, "first_month", "last_month", "coverage_status", "month_count")
         .withColumn("is_current", F.col("last_month") == latest_month)
     )
+
+
+def formulary_status_spells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replace the stored history of the months in which a plan's status for a brand held."""
+    spells = status_spells(read_table(spark, data_dir, "formulary"))
     return replace_table(spells, output_folder(spark, output_dir), "formulary_status_spells")
 
 
+def coverage_change_impact(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
+    """Compare a brand's fills, new patients and share in a plan around each change of its status.
+
+    The period after a change includes its month. A start is a patient's first fill of the brand
+    on any plan, and the share is among the plan's fills of all obesity drugs.
+    """
+    earlier = Window.partitionBy(*OFFER).orderBy("first_month")
+    changes = (
+        status_spells(read_table(spark, data_dir, "formulary"))
+        .withColumn("old", F.lag(F.struct("last_month", "coverage_status")).over(earlier))
+        .where("add_months(old.last_month, 1) = first_month")
+        .select(*OFFER, "first_month", "old.coverage_status", "coverage_status")
+        .toDF(*OFFER, "change_month", "old_status", "new_status")
+    )
+    around = changes.selectExpr("*", f"explode(sequence(-{months}, {months} - 1)) AS step")
+    around = around.withColumn("month", F.add_months("change_month", "step"))
+    measures = {
+        "fills": "sum(if(filled = brand AND {period}, fills, 0))",
+        "starts": "sum(if(filled = brand AND {period}, starts, 0))",
+        "share": "sum(if(filled = brand AND {period}, fills, 0)) / sum(if({period}, fills, NULL))",
+    }
+    columns = (
+        F.expr(measure.format(period=period)).alias(f"{name}_{side}")
+        for name, measure in measures.items()
+        for side, period in (("before", "step < 0"), ("after", "step >= 0"))
+    )
+    volumes = around.join(_monthly_fills(spark, data_dir), ["plan_id", "month"], "left")
+    return volumes.groupBy(*changes.columns).agg(*columns)
+
+
 def fills_with_coverage(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -87,6 +127,19 @@ def fills_with_coverage(
     return as_of_join(fills, history, OFFER, "service_date", "snapshot_month")
 
 
+def _monthly_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``fills`` and ``starts`` per ``plan_id``, ``month`` and ``filled`` brand."""
+    claims = read_table(spark, data_dir, "claims").where(F.col("service_date") != PLACEHOLDER_DATE)
+    lines = skew_join(claims, drug_brands(read_table(spark, data_dir, "code_lists")), ["code"])
+    fills = materialize(lines.select("patient_id", *OFFER, "service_date").dropna().distinct())
+    firsts = fills.groupBy("patient_id", "brand").agg(F.expr("min(service_date) AS first_fill"))
+    return (
+        skew_join(fills, firsts, ["patient_id", "brand"])
+        .groupBy("plan_id", F.expr("trunc(service_date, 'month') AS month"), F.expr("brand filled"))
+        .agg(F.expr("count(*) AS fills"), F.expr("count_if(service_date = first_fill) AS starts"))
+    )
+
+
 def _largest_groups(formulary: DataFrame, nulls_highest: bool = False) -> DataFrame:
     """One row per snapshot and status, so that ranking never sorts a large plan's groups."""
     lives = "if(count(lives) < count(*), NULL, max(lives))" if nulls_highest else "max(lives)"

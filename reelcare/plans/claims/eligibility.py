@@ -6,6 +6,8 @@ BMI bands or opt-in answers. All combinations are kept, so count patients and no
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,8 @@ _TEXT_COLUMNS = (
     "bmi_band",
 )
 PROFILE_COLUMNS = (*IDENTITY, *STUDY_COHORTS, *_TEXT_COLUMNS, *COMORBIDITY_COHORTS)
+ALL_COHORTS = (*STUDY_COHORTS, *COMORBIDITY_COHORTS)
+_IS_MEMBER = f"1 IN ({', '.join(STUDY_COHORTS)})"
 
 # Each age band with its lowest age. Despite its name, '65+' starts at 66.
 AGE_BANDS = {
@@ -102,31 +106,43 @@ def counted_profile(
     kept in ``scratch``, so that nothing later can cause them to be repeated.
     """
     keep = (scratch or Scratch(spark)).keep
-    is_member = f"1 IN ({', '.join(STUDY_COHORTS)})"
 
     def from_claims() -> tuple[DataFrame, DataFrame]:
         claims, paid = read_claims(spark, data_dir, feeds, study)
         flags = keep(_patient_flags(claims, read_table(spark, data_dir, "code_lists"), study))
-        return flags, keep(guess_plans(paid, flags.where(is_member), study.plans_since))
+        return flags, keep(guess_plans(paid, flags.where(_IS_MEMBER), study.plans_since))
 
     (flags, guesses), terms, recorded, traits = run_together(
         spark,
         from_claims,
         lambda: keep(_plan_terms(spark, data_dir, study)),
         lambda: keep(read_recorded_plans(spark, data_dir, study)),
-        lambda: keep(_patient_traits(spark, data_dir)),
+        lambda: keep(patient_traits(spark, data_dir)),
     )
+    rows = member_rows(flags, guesses, recorded, traits, study)
+    rows = skew_join(rows, terms, ["final_plan"], "left")
+    return rows.fillna(NO_MATCH, _TEXT_COLUMNS).selectExpr(*PROFILE_COLUMNS, "copies")
+
+
+def member_rows(
+    flags: DataFrame,
+    guesses: DataFrame,
+    recorded: DataFrame,
+    traits: DataFrame,
+    study: Study,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """The profile without what is looked up by the plan. ``scope`` tells several runs apart."""
+    patient = [*scope, "patient_id"]
     # These three have few rows per patient, so their joins can share one partitioning.
     by_patient = (
-        ever_flagged(flags, ["patient_id"], COMORBIDITY_COHORTS)
-        .join(guesses, "patient_id", "left")
+        ever_flagged(flags, patient, COMORBIDITY_COHORTS)
+        .join(guesses, patient, "left")
         .join(traits, "patient_id", "left")
     )
-    members = flags.where(is_member).drop(*COMORBIDITY_COHORTS)
-    rows = resolve_plans(skew_join(members, by_patient, ["patient_id"], "left"), recorded, study)
-    rows = skew_join(rows, terms, ["final_plan"], "left")
-    filled = rows.fillna(NO_MATCH, _TEXT_COLUMNS).fillna(0, COMORBIDITY_COHORTS)
-    return filled.selectExpr(*PROFILE_COLUMNS, "copies")
+    members = flags.where(_IS_MEMBER).drop(*COMORBIDITY_COHORTS)
+    rows = resolve_plans(skew_join(members, by_patient, patient, "left"), recorded, study)
+    return rows.fillna(NO_MATCH, ["age_band", "gender", "bmi_band"]).fillna(0, COMORBIDITY_COHORTS)
 
 
 def with_eligibility(profile: DataFrame) -> DataFrame:
@@ -171,12 +187,11 @@ def patient_eligibility(
 
 def _patient_flags(claims: DataFrame, lists: DataFrame, study: Study) -> DataFrame:
     """The study and comorbidity flags of each identity, from one pass over one window."""
-    cohorts = (*STUDY_COHORTS, *COMORBIDITY_COHORTS)
-    flagged = flag_claims(claims, all_codes(lists, study), cohorts, claims_window(claims, study))
-    return ever_flagged(flagged, IDENTITY, cohorts)
+    hits = flag_claims(claims, all_codes(lists, study), ALL_COHORTS, claims_window(claims, study))
+    return ever_flagged(hits, IDENTITY, ALL_COHORTS)
 
 
-def _patient_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_traits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's age bands and genders, combined with their BMI bands."""
     register = read_table(spark, data_dir, "patient_ref").fillna(NO_MATCH, ["gender"])
     demographics = register.select("patient_id", age_band().alias("age_band"), "gender")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,10 +70,10 @@ def counted_claims(claims: DataFrame, since: dt.date) -> DataFrame:
     return claims.where(f"patient_id IS NOT NULL AND service_date >= DATE '{since}'")
 
 
-def most_claimed(counts: DataFrame) -> DataFrame:
+def most_claimed(counts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each patient's plan and method with the highest ``claim_count``; null loses only a tie."""
     order = [F.expr("-claim_count"), *nulls_last("plan_id", "payment_method")]
-    return first_per_group(counts, ["patient_id"], order)
+    return first_per_group(counts, [*scope, "patient_id"], order)
 
 
 def read_claims(

@@ -19,6 +19,7 @@ from reelcare.plans.claims.cohorts import (
     claim_cohort_flags,
     ever_flagged,
 )
+from reelcare.plans.claims.coverage import OPEN_STATUSES
 from reelcare.plans.claims.eligibility import (
     ELIGIBILITY_RULES,
     PROFILE_COLUMNS,
@@ -79,7 +80,7 @@ def plan_access_summary(
 def effective_access_summary(
     spark: SparkSession,
     data_dir: str,
-    open_statuses: Sequence[str] = ("PREFERRED", "COVERED"),
+    open_statuses: Sequence[str] = OPEN_STATUSES,
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Count the eligible patients who can get each brand, by payment method; null stands for all.

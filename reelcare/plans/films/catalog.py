@@ -60,26 +60,32 @@ def merge_files(flat: OrderedRows, nested: DataFrame) -> OrderedRows:
     return OrderedRows(last_per_group(stacked, ["movie_title"], order), order)
 
 
-def merge_pages(scraped: DataFrame, merged: OrderedRows) -> OrderedRows:
+def merge_pages(
+    scraped: DataFrame, merged: OrderedRows, page_order: Sequence[str] = SCRAPED_ORDER
+) -> OrderedRows:
     """The last complete row per title of the scraped rows followed by the merged rows."""
-    pages = scraped.select(*CATALOG_COLUMNS, F.struct(*SCRAPED_ORDER).alias("page_order"))
+    pages = scraped.select(*CATALOG_COLUMNS, F.struct(*page_order).alias("page_order"))
     order = ["source_rank", "page_order", *merged.order]
     complete = append_in_order([pages, merged.rows], "source_rank").dropna(subset=CATALOG_COLUMNS)
     return OrderedRows(last_per_group(complete, ["movie_title"], order), order)
 
 
-def final_rows(
-    spark: SparkSession, data_dir: str, rules: CatalogRules = DEFAULT_RULES
-) -> OrderedRows:
-    """The rows of the published catalog as one plan, for jobs that need none of its files."""
+def merged_rows(spark: SparkSession, data_dir: str, rules: CatalogRules) -> OrderedRows:
+    """The merged rows of both film files as the hand-offs would pass them on, as one plan."""
 
     def as_handed_off(rows: DataFrame) -> DataFrame:
         return map_columns(rows, TEXT_COLUMNS, empty_to_null)
 
     flat = OrderedRows(as_handed_off(flat_rows(read_flat(spark, data_dir), rules)), FLAT_ORDER)
     merged = merge_files(flat, last_nested_rows(*read_nested(spark, data_dir, rules), rules))
-    scraped = read_scraped(spark, data_dir, rules)
-    return merge_pages(scraped, OrderedRows(as_handed_off(merged.rows), merged.order))
+    return OrderedRows(as_handed_off(merged.rows), merged.order)
+
+
+def final_rows(
+    spark: SparkSession, data_dir: str, rules: CatalogRules = DEFAULT_RULES
+) -> OrderedRows:
+    """The rows of the published catalog as one plan, for jobs that need none of its files."""
+    return merge_pages(read_scraped(spark, data_dir, rules), merged_rows(spark, data_dir, rules))
 
 
 def winning_source() -> Column:
@@ -107,7 +113,7 @@ def film_catalog_merged(
 ) -> DataFrame:
     """Append the nested films to the stored flat catalog and keep the last row per title."""
     folder = output_folder(spark, output_dir)
-    catalog = _merged_rows(spark, data_dir, folder, rules).numbered()
+    catalog = _merge_stages(spark, data_dir, folder, rules).numbered()
     _merged_handoff(spark, data_dir, folder, rules).write(catalog)
     return catalog
 
@@ -130,7 +136,7 @@ def film_catalog_final(
     def merged_stage() -> OrderedRows:
         handoff = _merged_handoff(spark, data_dir, folder, rules)
         if not handoff.is_complete():
-            rows, order = _merged_rows(spark, data_dir, folder, rules)
+            rows, order = _merge_stages(spark, data_dir, folder, rules)
             handoff.write(rows.orderBy(*order).select(*CATALOG_COLUMNS))
         return OrderedRows(handoff.read(), [HANDOFF_ORDER])
 
@@ -143,7 +149,7 @@ def film_catalog_final(
     return snapshot
 
 
-def _merged_rows(
+def _merge_stages(
     spark: SparkSession, data_dir: str, folder: str, rules: CatalogRules
 ) -> OrderedRows:
     def flat_stage() -> OrderedRows:

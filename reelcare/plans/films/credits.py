@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcare.functions.literals import is_record_list, record_values, records
+from reelcare.functions.literals import is_record_list, literal_document, record_values, records
 from reelcare.functions.parsing import numeric_id
+from reelcare.operators.mapping import compute_once
 from reelcare.operators.ranking import last_per_group
 from reelcare.plans.films.nested import director_names, release_year, viewer_rating
 from reelcare.sources.tables import read_table, replace_table
-from reelcare.workspace import output_folder, run_together
+from reelcare.workspace import materialize, output_folder, run_together
 
 
 def latest_per_film(table: DataFrame, **columns: Column) -> DataFrame:
@@ -31,6 +32,22 @@ def cast_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return credits.select("film_id", actor).dropna().distinct()
 
 
+def convert_literals(rows: DataFrame, column: str, output_dir: str | None = None) -> DataFrame:
+    """Per ``row_no``, a column of literal text as a JSON ``document``, whatever its keys and depth.
+
+    A text that is not ``readable`` has nulls, and is kept as it is in ``unreadable_literals``.
+    """
+    texts = rows.select("row_no", F.col(column).alias("text"))
+    converted = materialize(
+        compute_once(texts, parsed=literal_document("text")).selectExpr(
+            "row_no", "isnotnull(parsed) AS readable", "parsed.*", "nvl2(parsed, NULL, text) text"
+        )
+    )
+    unreadable = converted.where("NOT readable").select("row_no", "text")
+    replace_table(unreadable, output_folder(rows.sparkSession, output_dir), "unreadable_literals")
+    return converted.drop("text")
+
+
 def film_credit_members(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

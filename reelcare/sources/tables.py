@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import math
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -104,6 +105,28 @@ def replace_table(
     return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
 
+def replace_partitions(
+    frame: DataFrame, folder: str, name: str, column: str, values: Sequence[dt.date | int]
+) -> DataFrame:
+    """Replace only the named partitions of a stored table, each as a whole, and return all rows."""
+    spark, path = frame.sparkSession, f"{folder}/{name}"
+    system, staged = files.resolve(spark, f"{path}/.draft-{files.version_name()}")
+
+    def move(partition: str, draft: str) -> None:
+        source, (_, target) = staged.suffix(f"/{partition}"), files.resolve(spark, draft)
+        if system.exists(source) and not system.rename(source, target):
+            raise OSError(f"{partition} of {path} could not be moved into place")
+
+    try:
+        rows = frame.where(frame[column].isin(list(values)))
+        rows.write.partitionBy(column).parquet(staged.toString())
+        for partition in (f"{column}={value}" for value in values):
+            files.publish(spark, f"{path}/{partition}", partial(move, partition))
+    finally:
+        system.delete(staged, True)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def read_parquet_table(
     spark: SparkSession,
     path: str,

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import ast
+import json
 import random
 
 from pyspark.sql import functions as F
 
-from reelcare.functions.literals import is_record_list, record_values, records
+from reelcare.functions.literals import is_record_list, literal_document, record_values, records
 from reelcare.functions.names import edit_names, join_names, json_names, nth_name
 from reelcare.functions.parsing import iso_date, numeric_id, whole_number
 from reelcare.functions.sql import text_literal
@@ -72,6 +73,30 @@ def test_nested_values_are_checked_and_skipped(spark):
     assert evaluate(spark, record_values("x", "name"), texts) == expected
 
 
+def test_literals_of_any_depth_become_json(spark):
+    rng = random.Random(3)
+    scalars = ["", "None", "it's \"x\": [", "\\\n\0é\u200b🎬", None, True, False, 7, -12, 1.5e-9]
+
+    def value(depth):
+        items = [value(depth - 1) for _ in range(rng.randint(0, 3) if depth else 0)]
+        return rng.choice([rng.choice(scalars), items, dict(zip(scalars, items))])
+
+    def measures(item):
+        if not isinstance(item, list | dict):
+            return 0, 1
+        inner = list(map(measures, item.values() if isinstance(item, dict) else item))
+        return 1 + max((depth for depth, _ in inner), default=0), sum(count for _, count in inner)
+
+    texts = [*(repr(value(4)) for _ in range(400)), "[+1, .5, -2., 1.e3, {'a': 00,}, ]"]
+    for text, found in zip(texts, evaluate(spark, literal_document("x"), texts)):
+        item = ast.literal_eval(text)
+        assert (json.loads(found.document), *found[1:]) == (item, *measures(item))
+    deep = "[" * 1000 + "]" * 1000
+    broken = [None, "", "[", "[1 2]", "[,]", "{1: 2}", "{'a'}", "['a]", "[s]", "[] []", deep[1:]]
+    found = evaluate(spark, literal_document("x"), [deep, *broken])
+    assert found == [(deep, 1000, 0)] + [None] * len(broken)
+
+
 def test_no_part_of_an_unreadable_list_is_returned(spark):
     whole = repr([{"name": "A ] B", "job": None}, {"name": "O'Neil }]"}])
     texts = [whole[:end] for end in range(len(whole))] + [whole[1:], f"{whole} x", whole * 2]

@@ -7,7 +7,7 @@ import pytest
 from reelcare.jobs import JOBS
 from reelcare.plans.claims.study import Study
 from tests.support import assert_same_rows, claim, day, rows, write_tables
-from tests.test_film_jobs import SOURCES, credit, names, nested
+from tests.test_film_jobs import SOURCES, credit, flat, lookup, names, nested, page
 
 CODES = [
     {"code": "E66", "list_name": "diagnosis_list"},
@@ -115,6 +115,17 @@ def test_a_fill_gets_the_latest_status_on_or_before_its_day(run):
     assert [status for _, status in found] == [None, "A", "A", "B"]
 
 
+def test_fills_and_starts_around_a_change_of_status(run):
+    claims = [
+        *fills("old", "2024-01-31", "2024-02-01", "2024-05-01", plan_id="P"),
+        *fills("new", "1900-01-01", "2024-07-31", "2024-08-01", plan_id="P"),
+        *fills("rival", "2024-03-01", code="W", plan_id="P"),
+    ]
+    offers = [offer(4, "A"), offer(5, "B"), offer(7, "C")]
+    result = run("coverage_change_impact", claims=claims, formulary=offers)
+    assert rows(result) == [("P", "QUORVA", day("2024-05-01"), "A", "B", 1, 2, 0, 1, 0.5, 1.0)]
+
+
 def test_plan_years_count_claims_and_not_lines(run):
     claims = [
         *fills("1", "2021-01-01", plan_id="B", claim_id=1),
@@ -173,6 +184,48 @@ def test_the_source_mix_names_the_winners(run):
     ]
 
 
+def test_master_records_follow_chains_and_keep_remakes_apart(spark, run, tmp_path):
+    nobody = {"director_name": None, "actor_1_name": None}
+    films = [
+        flat(1, "Kite", title_year=1999.0, actor_1_name="Cy"),
+        flat(2, "Kite", title_year=1980.0),
+        flat(3, "Kite", title_year=2000.0, director_name="Cy", actor_2_name="X", actor_3_name="Y"),
+        flat(4, "Kite", **nobody),
+        flat(5, "Kite", **nobody),
+        flat(6, None),
+    ]
+    tables = {"films_nested": [nested(1, "Kite", genres="[]")], "film_credits": [credit(1)]}
+    settings = {"output_dir": f"{tmp_path}/out"}
+    assert rows(run("film_master_records", settings, films_flat=films, **tables)) == [
+        ("kite", 1, 2001, "di ed", "ann", "x", "y", "drama war", 3, 2),
+        ("kite", 2, 1980, "flat director", "ann", None, None, "drama war", 1, 1),
+        ("kite", 3, 1971, None, None, None, None, "drama war", 2, 1),
+    ]
+    lineage = spark.read.parquet(f"{tmp_path}/out/film_master_sources")
+    found = rows(lineage, "source", "row_no", "version_no")
+    assert [version for *_, version in found] == [1, 2, 1, 3, 3, 1]
+
+
+def test_reconciliation_lists_the_old_slips(spark, run, tmp_path):
+    tables = {
+        **SOURCES,
+        "film_pages": [page(1, 2019, "Lost")],
+        "film_lookups": [lookup("Lost", "War")],
+    }
+    result = run("film_catalog_reconciliation", {"output_dir": f"{tmp_path}/out"}, **tables)
+    assert rows(result) == [
+        ("everywhere", "actor_2_name", "Bo Li", "bo li"),
+        ("everywhere", "genres", "drama science fiction", "drama sci-fi"),
+        ("lost", "actor_1_name", None, "ann"),
+        ("lost", "actor_2_name", None, "max"),
+        ("lost", "actor_3_name", None, " "),
+        ("lost", "director_name", None, "pat"),
+        ("lost", "genres", None, "war"),
+        ("lost", "title_year", None, "2019"),
+    ]
+    assert rows(spark.read.parquet(f"{tmp_path}/out/reconciliation_summary")) == [(3, 1, 1, 0)]
+
+
 def test_directors_and_actors_with_two_joint_films(run):
     crew = names("Di", job="Director")
     casts = {"1": names("Ann", "Di"), "2": names("Ann", "Bo", "Di"), "3": names("Ann")}
