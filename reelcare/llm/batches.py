@@ -7,6 +7,7 @@ single text and not on the size of its partition.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 from typing import Any, NamedTuple
 
@@ -19,6 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _SLICE_BYTES = 2 << 20
+# A task remembers this many results, each for a text of at most this length: about 100 MB.
+_REMEMBERED = 1 << 19
+_LONGEST_REMEMBERED = 32
 
 SliceFunction = Callable[..., Sequence[Any]]
 
@@ -84,6 +88,12 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def remembering(function: Callable[[str], Any]) -> Callable[[str], Any]:
+    """Compute a function once per short text. Long ones seldom repeat, and would fill memory."""
+    remembered = lru_cache(_REMEMBERED)(function)
+    return lambda text: remembered(text) if len(text) <= _LONGEST_REMEMBERED else function(text)
+
+
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows by the size of its first column."""
     first = batch.column(0)

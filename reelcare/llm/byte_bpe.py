@@ -6,7 +6,6 @@ import json
 import re
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -14,10 +13,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from reelcare.llm.batches import Parts, as_objects, cut, raw_bytes
-
-# A task remembers the results of this many chunks, which takes about 100 MB.
-REMEMBERED_CHUNKS = 1 << 19
+from reelcare.llm.batches import Parts, as_objects, cut, raw_bytes, remembering
 
 # How the byte-level alphabet writes a space.
 _SPACE_SYMBOL = "Ġ"
@@ -91,7 +87,7 @@ def id_encoder(definition: str) -> Callable[[pa.StringArray], tuple[np.ndarray,
     splitter = Splitter(definition)
     tokenize = Tokenizer.from_str(definition).model.tokenize
 
-    @lru_cache(REMEMBERED_CHUNKS)
+    @remembering
     def chunk_ids(chunk: str) -> bytes:
         ids = array("I")
         for word in splitter.words(chunk):

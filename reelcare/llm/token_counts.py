@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from functools import lru_cache, partial
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelcare.llm.batches import SliceFunction, as_objects, whole_text, with_computed
-from reelcare.llm.byte_bpe import REMEMBERED_CHUNKS, Splitter, read_definition
+from reelcare.llm.batches import SliceFunction, as_objects, remembering, whole_text, with_computed
+from reelcare.llm.byte_bpe import Splitter, read_definition
 
 
 def with_token_count(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
@@ -69,7 +69,7 @@ def _counter(definition: str) -> SliceFunction:
         for rank, pair in enumerate(json.loads(definition)["model"]["merges"])
     }
 
-    @lru_cache(REMEMBERED_CHUNKS)
+    @remembering
     def chunk_tokens(chunk: str) -> int:
         tokens = 0
         for word in splitter.words(chunk):
