@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from reelcare.llm.batches import as_objects, whole_text, with_computed
 from reelcare.llm.identity import keyed, row_key
-from reelcare.llm.pii_rules import IDENTIFIER, find_mentions, redact_text
+from reelcare.llm.pii_rules import IDENTIFIER, find_mentions, instance_of, redact_text
 from reelcare.operators.joins import skew_join
+from reelcare.operators.mapping import python_function
 from reelcare.workspace import Scratch, materialize
 
 _MENTION = "struct<kind string, start long, end long, instance long, patterns array<string>>"
@@ -34,12 +35,14 @@ class Bootstrapping:
 
     A pattern needs ``min_support`` known instances of one kind. Its score is their confidence
     divided by two more than all its instances, so it fades from round to round. Few ``rounds``
-    keep the patterns from drifting to other things.
+    keep the patterns from drifting to other things. ``seeds`` may add known identifiers that no
+    rule validates, such as customer numbers, as rows of ``kind`` and ``value``.
     """
 
     min_support: int = 5
     min_score: float = 0.6
     rounds: int = 3
+    seeds: DataFrame | None = None
 
 
 DEFAULT_BOOTSTRAPPING = Bootstrapping()
@@ -78,8 +81,12 @@ def discover(mentions: DataFrame, settings: Bootstrapping = DEFAULT_BOOTSTRAPPIN
 
     Seeds have confidence 1 and no pattern. Of equally good patterns the last by name is given.
     """
-    seeds = mentions.where(F.col("kind") != IDENTIFIER).groupBy("instance").agg(F.min("kind"))
-    known = seeds.toDF("instance", "kind").selectExpr("*", "1D confidence", "string(NULL) pattern")
+    seeds = mentions.where(F.col("kind") != IDENTIFIER).select("instance", "kind")
+    if settings.seeds is not None:
+        instance = python_function(instance_of, "long")("value")
+        seeds = seeds.union(settings.seeds.select(instance, "kind").dropna())
+    known = seeds.groupBy("instance").agg(F.min("kind").alias("kind"))
+    known = known.selectExpr("*", "1D AS confidence", "string(NULL) AS pattern")
     edges = mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
     # A pattern with no instance beyond its support could discover nothing.
     sizes = edges.groupBy("pattern").count().where(f"count > {settings.min_support}")

@@ -68,11 +68,16 @@ def find_mentions(text: str) -> list[Mention]:
     ]
     spans += _candidates(text, spans)
     return [
-        Mention(kind, start, end, _instance(text[start:end]), _patterns(text, start, end))
+        Mention(kind, start, end, instance_of(text[start:end]), _patterns(text, start, end))
         for kind, start, end in spans
     ]
 
 
+def instance_of(value: str) -> int:
+    """A hash that an identifier keeps however it is grouped or cased."""
+    return xxhash.xxh3_64_intdigest(re.sub(r"[ ()+-]", "", value.lower())) >> 1
+
+
 def redact_text(text: str, spans: list[dict]) -> str:
     """Put ``[KIND]`` in place of each span. Overlapping spans become one, named by the first."""
     parts, done = [], 0
@@ -96,10 +101,6 @@ def _candidates(text: str, seeds: list[tuple[str, int, int]]) -> Iterator[tuple[
             yield IDENTIFIER, *match.span()
 
 
-def _instance(value: str) -> int:
-    return xxhash.xxh3_64_intdigest(re.sub(r"[ ()+-]", "", value.lower())) >> 1
-
-
 def _patterns(text: str, start: int, end: int) -> list[str]:
     """The nearest words on the span's line, with "_" for the span and "0" for any number."""
 

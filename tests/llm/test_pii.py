@@ -11,7 +11,7 @@ from reelcare.llm import jobs
 from reelcare.llm.pii import Bootstrapping, find_personal_data, redact
 from reelcare.llm.pii_rules import IDENTIFIER, find_mentions
 from tests.llm.samples import documents, odd_rows, random_texts, stored
-from tests.support import in_order, rows
+from tests.support import frame, in_order, rows
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -71,6 +71,9 @@ def test_patterns_discover_identifiers_round_by_round(shuffling_spark):
 
     assert discovered(Bootstrapping(rounds=1)) == local * 2
     assert discovered(Bootstrapping()) == [*local, *local, "X9988776", "X9988776"]
+    orders = [f"770000{at}" for at in range(20)]
+    given = frame(shuffling_spark, "kind string, value string", [("order", n) for n in orders[:15]])
+    assert discovered(Bootstrapping(rounds=1, seeds=given)) == [*local, *local, *orders]
 
 
 def test_odd_rows_are_reported_and_redacted(spark):
