@@ -23,6 +23,9 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcare.operators.joins import skew_join
+from reelcare.workspace import materialize
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
@@ -111,28 +114,25 @@ def read_back(rendered: DataFrame) -> DataFrame:
 def transcript_digests(rendered: DataFrame) -> DataFrame:
     """Per conversation, the sizes and SHA-256 of what is read back from its rendered parts.
 
-    This audit, unlike the rendering, needs a conversation in one row: SHA-256 cannot be merged.
+    SHA-256 cannot be merged, so this audit, unlike the rendering, needs a conversation's text in
+    one row. Only the texts of conversations with several parts are shuffled for that.
     """
-    parts = read_back(rendered).selectExpr(
-        *_PART,
-        "size(turns) AS n_turns",
-        r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '') AS plain",
-        "loss_text",
-        "length(formatted) AS formatted_chars",
-    )
-    conversations = parts.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
+    later_parts = rendered.where("part <> 0").selectExpr("conv_id", "true AS is_split")
+    split = materialize(later_parts.distinct())
+    parts = skew_join(read_back(rendered), split, ["conv_id"], "left", match_nulls=True)
+    plain = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
+
+    def digest(text: str) -> Column:
+        gathered = f"sort_array(collect_list(if(is_split, struct(part, {text} AS text), NULL)))"
+        at_once = f"max(if(is_split, NULL, sha2({text}, 256)))"
+        return F.expr(f"coalesce({at_once}, sha2(array_join({gathered}.text, ''), 256))")
+
+    return parts.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest(plain).alias("turns_sha256"),
         F.sum(F.length("loss_text")).alias("loss_chars"),
-        F.sum("formatted_chars").alias("formatted_chars"),
-        F.expr("sort_array(collect_list(struct(part, plain, loss_text))) AS parts"),
-    )
-    return conversations.selectExpr(
-        "conv_id",
-        "n_turns",
-        "sha2(array_join(parts.plain, ''), 256) AS turns_sha256",
-        "loss_chars",
-        "sha2(array_join(parts.loss_text, ''), 256) AS loss_sha256",
-        "formatted_chars",
+        digest("loss_text").alias("loss_sha256"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
     )
 
 
