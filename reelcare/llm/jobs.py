@@ -24,9 +24,9 @@ def piece_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document with SentencePiece, and digest the ids and the text."""
+    docs = read_corpus_table(spark, data_dir, "documents")
     model = tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)
-    encoded = pieces.encode(read_corpus_table(spark, data_dir, "documents"), model)
-    return pieces.decode(encoded, model).selectExpr(
+    return pieces.encode(docs, model, round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",

@@ -10,7 +10,8 @@ every distinct word of the corpus is segmented once, and the ids are joined back
 3. The ids go back to their blocks, which stay where they are, and the slots put them in order.
 
 Words and ids travel as compressed arrays. A row per word occurrence would shuffle many
-times the corpus.
+times the corpus. A bucket's table is bounded: very long words, and the rarest ones if there are too
+few shuffle partitions, are segmented again for each block that has them.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 import zlib
 from array import array
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -27,7 +28,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from reelcare.llm.batches import (
@@ -38,6 +39,7 @@ from reelcare.llm.batches import (
     cut,
     from_raw_bytes,
     raw_bytes,
+    remembering,
     runs,
     slices,
     whole_text,
@@ -48,8 +50,6 @@ from reelcare.workspace import Scratch, shuffle_partitions
 _MARKER = "▁"
 _BLOCK_BYTES = 40 << 20
 _WORDS_PER_BATCH = 1 << 18
-# A task holds this many words. Beyond it the rarest are segmented again, with the same result.
-_TABLE_WORDS = 1 << 20
 # Appended to a model, this protobuf field turns off its character map, prefix and space trimming.
 _WITHOUT_NORMALISER = bytes.fromhex("1a06 1200 1800 2000")
 
@@ -57,12 +57,19 @@ _PACKED = "bucket long, sizes binary, data binary"
 _BLOCK = f"counts binary, slots binary, buckets binary, words array<struct<{_PACKED}>>"
 
 
-def encode(docs: DataFrame, model_path: str | Path, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    model_path: str | Path,
+    keep: Sequence[str] = ("doc_id",),
+    round_trip: bool = False,
+) -> DataFrame:
     """The ``keep`` columns and ``ids``: the whole ``text`` as SentencePiece encodes it.
 
     There are no begin or end ids and no sampling. A null or empty text has no ids, and every
     row gives one row, even if it repeats. Other columns are ignored. With a model whose pieces
     do cross words, each whole text counts as one word.
+
+    ``round_trip`` adds what ``decode`` would, without a second Python worker beside each task.
     """
     model = Path(model_path).read_bytes()
     buckets = shuffle_partitions(docs.sparkSession)
@@ -82,7 +89,16 @@ def encode(docs: DataFrame, model_path: str | Path, keep: Sequence[str] = ("doc_
         .agg(F.expr("sort_array(collect_list(struct(bucket, sizes, data))) AS ids"))
     )
     joined = blocks.drop("words").join(segmented.hint("merge"), "block", "left")
-    return joined.mapInArrow(_place_ids, StructType([*kept]).add("ids", ArrayType(IntegerType())))
+    schema = f"{kept.toDDL()}, ids array<int>"
+    if not round_trip:
+        return joined.mapInArrow(_place_ids, schema)
+
+    def place_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = _decoder(model)
+        for encoded in _place_ids(batches):
+            yield encoded.append_column("decoded", *decoder(encoded["ids"]))
+
+    return joined.mapInArrow(place_and_decode, f"{schema}, decoded string")
 
 
 def decode(encoded: DataFrame, model_path: str | Path) -> DataFrame:
@@ -100,7 +116,7 @@ def _decoder(model: bytes) -> SliceFunction:
     def text_of(ids: pa.ListScalar) -> str:
         return processor.decode(ids.values.drop_null().to_numpy().tolist()) if ids.values else ""
 
-    return lambda lists: [list(map(text_of, lists))]
+    return lambda lists: [pa.array(map(text_of, lists), pa.string())]
 
 
 def _pieces_stay_within_words(model: bytes) -> bool:
@@ -136,11 +152,12 @@ def _make_blocks(
 def _block(words: list[Parts], rows: list[pa.StructArray], buckets: int) -> pa.RecordBatch:
     merged = pa.concat_arrays([part.distinct for part in words]).dictionary_encode()
     firsts = bounds_of([len(part.distinct) for part in words])
-    renamed = merged.indices.to_numpy()
-    slots = np.concatenate([renamed[first:][part.slots] for first, part in zip(firsts, words)])
+    numbers = merged.indices.to_numpy()
     # Common words get the low slots, which compress best.
-    common_first = np.argsort(-np.bincount(slots), kind="stable")
-    slots = np.argsort(common_first).astype(np.uint32)[slots]
+    uses = np.bincount(numbers, np.concatenate([np.bincount(part.slots) for part in words]))
+    common_first = np.argsort(-uses, kind="stable")
+    renamed = np.argsort(common_first).astype(np.uint32)[numbers]
+    slots = np.concatenate([renamed[first:][part.slots] for first, part in zip(firsts, words)])
     distinct = merged.dictionary.take(common_first).cast(pa.binary())
 
     bucket_of = np.fromiter(map(zlib.crc32, as_objects(distinct)), np.int64) % buckets
@@ -166,7 +183,7 @@ def _block(words: list[Parts], rows: list[pa.StructArray], buckets: int) -> pa.R
 def _segment(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     processor = SentencePieceProcessor(model_proto=model + _WITHOUT_NORMALISER)
 
-    @lru_cache(_TABLE_WORDS)
+    @remembering
     def word_ids(word: str) -> bytes:
         return array("i", processor.encode(word)).tobytes()
 
@@ -196,7 +213,8 @@ def _place_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _pack_numbers(numbers: np.ndarray) -> bytes:
     """Small numbers compress well once their first, second, third and fourth bytes lie together."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    planes = np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def _unpack_numbers(packed: bytes) -> np.ndarray:
