@@ -116,10 +116,11 @@ def fit_language_model(
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add or replace ``lang_pred`` and ``score``, from the whole ``text`` and nothing else.
 
-    The score is the winner's share of the languages' likelihoods per word: near 1 for plain text,
-    and near an equal share for mixed or foreign text. Ties go to the first label. A text that is
-    null or has no letter is ``und`` with score 0, as is every text if nothing was learned. Every
-    row stays even if it repeats, and nothing is shuffled.
+    The score is the winner's share of the likelihoods per word, among the learned languages and
+    one that knows nothing: near 1 for plain text, and at most a half for evenly mixed text or a
+    foreign script. Ties go to the first label. A text that is null or has no letter is ``und``
+    with score 0, as is every text if nothing was learned. Every row stays even if it repeats, and
+    nothing is shuffled.
     """
     function = partial(_predict, model)
     return with_computed(docs, lambda: function, "lang_pred string, score double", whole_text())
@@ -168,7 +169,7 @@ def _predict(model: LanguageModel, texts: pa.StringArray) -> list:
     words = _letter_words(texts)
     totals = np.array([words.totals(gains) for gains in _word_gains(model, words.distinct)])
     means = totals / np.maximum(words.counts, 1)
-    scores = 1 / np.exp(means - means.max(0)).sum(0)
+    scores = np.exp(means.max(0)) / (np.exp(means).sum(0) + 1)
     has_letter = pc.match_substring_regex(texts, r"\pL")
     winners = pa.array(model.languages).take(means.argmax(0))
     return [pc.if_else(has_letter, winners, UNDETERMINED), pc.if_else(has_letter, scores, 0.0)]

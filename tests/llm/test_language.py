@@ -20,6 +20,7 @@ LABELLED = [
     ("Die Zeitung und die Ordnung sind nicht schön, sagt der Schüler.", "de"),
     ("Les châteaux et les bateaux de la région sont très beaux", "fr"),
 ]
+UNSEEN = 1 / 500_000
 
 
 def fit(spark, labelled, **settings):
@@ -46,13 +47,13 @@ def plain_predictor():
         for length in (0, 4, 3, 2, 1):
             own = counts[lang, length]
             known = [
-                math.log(own[feature] / own.total() or 1 / 500_000)
+                math.log(own[feature] / own.total() or UNSEEN)
                 for feature in features_of(word, length)
                 if any(feature in counts[other, length] for other in languages)
             ]
             if known:
                 return sum(known) / len(known)
-        return 0
+        return math.log(UNSEEN)
 
     def predict(text):
         if not regex.search(r"\p{L}", text or ""):
@@ -62,7 +63,7 @@ def plain_predictor():
             math.exp(sum(n * word_score(word, lang) for word, n in words.items()) / words.total())
             for lang in languages
         ]
-        return languages[odds.index(max(odds))], max(odds) / sum(odds)
+        return languages[odds.index(max(odds))], max(odds) / (sum(odds) + UNSEEN)
 
     return predict
 
@@ -82,7 +83,7 @@ def test_unseen_words_back_off_and_ties_go_to_the_first_label(spark):
     result = with_language(documents(spark, enumerate(texts)), fit(spark, LABELLED))
     found = rows(result, "doc_id", "lang_pred", "score")
     assert [lang for _, lang, _ in found] == ["en", "de", "fr", "de", "und"]
-    assert found[3][2] == pytest.approx(1 / 3)
+    assert found[3][2] == pytest.approx(1 / 4)
 
 
 def test_the_model_is_bounded(spark, sample_dir):
