@@ -2,7 +2,7 @@
 
 Validated e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. The words
 around every seed and every other identifier-like token form patterns, such as ``call _``. Spark
-scores the graph of patterns and instances in rounds: a pattern is trusted if most of its distinct
+scores the graph of patterns and instances in turn: a pattern is trusted if most of its distinct
 instances are known to be of one kind, and its other instances then become known with its score.
 Wherever such an instance occurs, it is a span of the kind ``identifier``.
 
@@ -34,14 +34,14 @@ class Bootstrapping:
     """When a pattern is trusted, and how far trust is handed on.
 
     A pattern needs ``min_support`` known instances of one kind. Its score is their confidence
-    divided by two more than all its instances, so it fades from round to round. Few ``rounds``
-    keep the patterns from drifting to other things. ``seeds`` may add known identifiers that no
-    rule validates, such as customer numbers, as rows of ``kind`` and ``value``.
+    divided by two more than all its instances, so it fades as it is handed on. Few
+    ``iterations`` keep the patterns from drifting to other things. ``seeds`` may add identifiers
+    that no rule validates, such as customer numbers, as rows of ``kind`` and ``value``.
     """
 
     min_support: int = 5
     min_score: float = 0.6
-    rounds: int = 3
+    iterations: int = 3
     seeds: DataFrame | None = None
 
 
@@ -94,12 +94,12 @@ def discover(mentions: DataFrame, settings: Bootstrapping = DEFAULT_BOOTSTRAPPIN
     mass = F.expr("sum(CAST(confidence AS decimal(10, 9))) AS mass")
     with Scratch(mentions.sparkSession) as scratch:
         edges = scratch.keep(skew_join(edges, sizes, ["pattern"]))
-        for _ in range(settings.rounds):
+        for _ in range(settings.iterations):
             trusted = (
                 skew_join(edges, known.drop("pattern"), ["instance"])
                 .groupBy("pattern", "count", "kind")
                 .agg(F.expr("count(*) AS support"), mass)
-                .selectExpr("pattern", "kind", "support", "double(mass) / (count + 2) AS confidence")
+                .selectExpr("pattern", "kind", "support", "double(mass) / (count + 2) confidence")
                 .where(f"support >= {settings.min_support} AND confidence >= {settings.min_score}")
             )
             unknown = skew_join(edges, known.select("instance"), ["instance"], "left_anti")

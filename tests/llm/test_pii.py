@@ -50,7 +50,7 @@ def test_very_long_runs_take_linear_time(run):
     assert all(mention.end <= 400_008 for mention in find_mentions(run * 200_000 + ".1.1.1 @"))
 
 
-def test_patterns_discover_identifiers_round_by_round(shuffling_spark):
+def test_patterns_discover_identifiers_step_by_step(shuffling_spark):
     local = [f"555-01{at:02d}" for at in range(8)]
     texts = [
         *(f"Please ring +1 202 555 01{at:02d}" for at in range(50)),
@@ -69,11 +69,11 @@ def test_patterns_discover_identifiers_round_by_round(shuffling_spark):
         added = [(at, span) for at, spans in found for span in spans if span.kind == IDENTIFIER]
         return [texts[at][span.start : span.end] for at, span in added]
 
-    assert discovered(Bootstrapping(rounds=1)) == local * 2
+    assert discovered(Bootstrapping(iterations=1)) == local * 2
     assert discovered(Bootstrapping()) == [*local, *local, "X9988776", "X9988776"]
     orders = [f"770000{at}" for at in range(20)]
     given = frame(shuffling_spark, "kind string, value string", [("order", n) for n in orders[:15]])
-    assert discovered(Bootstrapping(rounds=1, seeds=given)) == [*local, *local, *orders]
+    assert discovered(Bootstrapping(iterations=1, seeds=given)) == [*local, *local, *orders]
 
 
 def test_odd_rows_are_reported_and_redacted(spark):
