@@ -26,6 +26,8 @@ logger = logging.getLogger(__name__)
 _KIND = ("genres", "size")
 # Films of one profile also get equal scores from it.
 _PROFILE = (*_KIND, "title_year", "rating")
+# Scores this close may tie once they are rounded.
+_NOISE = 1e-8
 
 
 @dataclass(frozen=True)
@@ -182,17 +184,32 @@ def _score(shared: str, weights: Weights) -> Column:
 
 
 def _best_by_genres(films: DataFrame, seeds: DataFrame, count: int, weights: Weights) -> DataFrame:
-    """Each seed's ``count`` best films if only genres were shared. People can only add to that."""
-    seeds = seeds.withColumn("profile", F.to_json(F.struct(*_PROFILE)))
+    """Each seed's ``count`` best films if only genres were shared. People can only add to that.
+
+    The films of the seed's own year give a floor, which spares most others the sort or the join.
+    """
+    # Pairs are sorted by this key, which is fastest if it is short and varied.
+    seeds = seeds.withColumn("profile", F.unhex(F.md5(F.to_json(F.struct(*_PROFILE)))))
     profiles = _as_seed(seeds.select("profile", *_PROFILE).distinct(), "profile")
     kinds = _promising_kinds(films, seeds, count, weights)
     visits = skew_join(profiles, kinds, ["seed_genres", "seed_size"])
     visits = visits.repartition(shuffle_partitions(films.sparkSession), "profile")
     leaders = films.select("movie_title", *_PROFILE)
     leaders = top_per_group(leaders, _PROFILE, ["movie_title"], count)
-    scored = skew_join(visits, leaders, _KIND)
-    scored = scored.select("profile", "movie_title", _score("shared", weights))
-    best = top_per_group(scored, ["profile"], [by_score(), "movie_title"], count)
+
+    def best_of(pairs: DataFrame, floor: str = "NULL") -> DataFrame:
+        scored = pairs.withColumn("score", _score("shared", weights))
+        scored = scored.where(f"(score < {floor}) IS NOT TRUE")
+        scored = scored.select("profile", "movie_title", "score")
+        return top_per_group(scored, ["profile"], [by_score(), "movie_title"], count)
+
+    in_own_year = visits.withColumn("title_year", F.col("seed_title_year"))
+    floors = best_of(skew_join(in_own_year, leaders, [*_KIND, "title_year"]))
+    floors = floors.where(f"place = {count}").selectExpr("profile", f"score - {_NOISE} AS floor")
+    reach = _likeness("shared", weights) + max(weights.year, 0) + max(weights.rating, 0)
+    hopeful = visits.join(floors, "profile", "left")
+    hopeful = hopeful.where(F.isnull("floor") | (reach >= F.col("floor")))
+    best = best_of(skew_join(hopeful, leaders, _KIND), "floor")
     titles = seeds.selectExpr("profile", "movie_title AS seed_movie_title")
     return skew_join(titles, best, ["profile"]).select("seed_movie_title", "movie_title", "score")
 
@@ -209,7 +226,7 @@ def _promising_kinds(films: DataFrame, seeds: DataFrame, count: int, weights: We
         .withColumn("shared", F.size("shared"))
         .withColumn("likeness", _likeness("shared", weights))
     )
-    margin = abs(weights.year) + abs(weights.rating) + 1e-8
+    margin = abs(weights.year) + abs(weights.rating) + _NOISE
     rivals = Window.partitionBy("seed_genres", "seed_size")
     enough = F.sum("count").over(rivals.orderBy(F.desc("likeness"))) >= count
     return (
