@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from reelcare.functions.sql import quoted, text_literal
 from reelcare.sources import files
 
+# Spark refuses more than this unless it is configured otherwise.
+MOST_BUCKETS = 100_000
+
 
 def write_bucketed(frame: DataFrame, path: str, key: str, buckets: int) -> None:
     """Write a new folder. Each task adds one sorted file for every bucket that it has rows of."""

@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcare.sources import files
-from reelcare.sources.bucketed import read_bucketed, write_bucketed
+from reelcare.sources.bucketed import MOST_BUCKETS, read_bucketed, write_bucketed
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -75,9 +75,10 @@ class Scratch:
         frame.write.parquet(path, compression="zstd")
         return self._spark.read.schema(frame.schema).parquet(path)
 
-    def keep_bucketed(self, frame: DataFrame, key: str) -> DataFrame:
+    def keep_bucketed(self, frame: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
         """As ``keep``, for a table that later joins on ``key`` without being shuffled."""
-        path, buckets = f"{self._folder}/{uuid.uuid4().hex}", shuffle_partitions(self._spark)
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        buckets = min(buckets or shuffle_partitions(self._spark), MOST_BUCKETS)
         write_bucketed(frame, path, key, buckets)
         return read_bucketed(self._spark, path, frame.schema, key, buckets)
 
