@@ -57,8 +57,11 @@ def close_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
     masks = np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64).view(np.int64)
     ball = ", ".join(f"{mask}L" for mask in masks)
     central = F.expr(f"min(if(bit_count(fingerprint ^ variant) <= {inner}, fingerprint, NULL))")
+    # Few bytes grow into many here. Spark would drop a repartition by the column itself as
+    # needless after an aggregation, and then merge the small partitions.
+    tasks = shuffle_partitions(fingerprints.sparkSession)
     return (
-        fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
+        fingerprints.repartition(tasks, F.xxhash64("fingerprint"))
         .selectExpr("fingerprint", f"explode(array({ball})) AS mask")
         .selectExpr("fingerprint", "fingerprint ^ mask AS variant")
         .select(central.over(Window.partitionBy("variant")), "fingerprint")
