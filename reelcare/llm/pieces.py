@@ -28,7 +28,6 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from reelcare.llm.batches import (
@@ -40,21 +39,19 @@ from reelcare.llm.batches import (
     from_raw_bytes,
     raw_bytes,
     remembering,
-    runs,
     slices,
     whole_text,
     with_computed,
 )
+from reelcare.sources.bucketed import MOST_BUCKETS
 from reelcare.workspace import Scratch, shuffle_partitions
 
 _MARKER = "▁"
 _BLOCK_BYTES = 40 << 20
-_WORDS_PER_BATCH = 1 << 18
 # Appended to a model, this protobuf field turns off its character map, prefix and space trimming.
 _WITHOUT_NORMALISER = bytes.fromhex("1a06 1200 1800 2000")
 
 _PACKED = "bucket long, sizes binary, data binary"
-_BLOCK = f"counts binary, slots binary, buckets binary, words array<struct<{_PACKED}>>"
 
 
 def encode(
@@ -73,23 +70,27 @@ def encode(
     """
     model = Path(model_path).read_bytes()
     buckets = shuffle_partitions(docs.sparkSession)
-    kept = docs.select(*keep).schema.toNullable()
+    kept = docs.select(*keep).schema.toNullable().toDDL()
+    section = f"rows array<struct<{kept}>>, counts binary, slots binary"
     blocks = docs.select(whole_text(), F.struct(*keep)).mapInArrow(
         partial(_make_blocks, model, _pieces_stay_within_words(model), buckets),
-        StructType.fromDDL(_BLOCK).add("rows", ArrayType(kept)),
+        f"sections array<struct<{section}>>, buckets binary, words array<struct<{_PACKED}>>",
     )
     # Storing the blocks fixes their numbers and slots, whichever tasks run again later.
     numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-    blocks = Scratch(docs.sparkSession).keep_bucketed(numbered, "block")
+    # With many partitions, few tasks get several blocks and have to buffer them together.
+    homes = min(4 * buckets, MOST_BUCKETS)
+    blocks = Scratch(docs.sparkSession).keep_bucketed(numbered, "block", homes)
     segmented = (
         blocks.select("block", F.inline("words"))
-        .repartition(buckets, "bucket")
+        .repartitionById(buckets, F.col("bucket").cast("int"))
         .mapInArrow(partial(_segment, model), f"block long, {_PACKED}")
+        .repartition(homes, "block")
         .groupBy("block")
         .agg(F.expr("sort_array(collect_list(struct(bucket, sizes, data))) AS ids"))
     )
     joined = blocks.drop("words").join(segmented.hint("merge"), "block", "left")
-    schema = f"{kept.toDDL()}, ids array<int>"
+    schema = f"{kept}, ids array<int>"
     if not round_trip:
         return joined.mapInArrow(_place_ids, schema)
 
@@ -150,17 +151,19 @@ def _make_blocks(
 
 
 def _block(words: list[Parts], rows: list[pa.StructArray], buckets: int) -> pa.RecordBatch:
-    merged = pa.concat_arrays([part.distinct for part in words]).dictionary_encode()
-    firsts = bounds_of([len(part.distinct) for part in words])
-    numbers = merged.indices.to_numpy()
-    # Common words get the low slots, which compress best.
-    uses = np.bincount(numbers, np.concatenate([np.bincount(part.slots) for part in words]))
-    common_first = np.argsort(-uses, kind="stable")
-    renamed = np.argsort(common_first).astype(np.uint32)[numbers]
-    slots = np.concatenate([renamed[first:][part.slots] for first, part in zip(firsts, words)])
-    distinct = merged.dictionary.take(common_first).cast(pa.binary())
-
-    bucket_of = np.fromiter(map(zlib.crc32, as_objects(distinct)), np.int64) % buckets
+    """One row with a section per slice of documents, and all their distinct words by bucket."""
+    distinct, slots = _shared_slots(words)
+    sections = pa.StructArray.from_arrays(
+        [
+            pa.ListArray.from_arrays(bounds_of(list(map(len, rows))), pa.concat_arrays(rows)),
+            [_pack_numbers(part.counts) for part in words],
+            [_pack_numbers(shared[part.slots]) for shared, part in zip(slots, words)],
+        ],
+        ["rows", "counts", "slots"],
+    )
+    data, bounds = map(memoryview, raw_bytes(distinct))
+    hashes = (zlib.crc32(data[start:stop]) for start, stop in pairwise(bounds))
+    bucket_of = np.fromiter(hashes, np.uint32) % buckets
     order = np.argsort(bucket_of, kind="stable")
     used, sizes = np.unique(bucket_of, return_counts=True)
     packed = [
@@ -168,18 +171,31 @@ def _block(words: list[Parts], rows: list[pa.StructArray], buckets: int) -> pa.R
         for bucket, (start, stop) in zip(used.tolist(), pairwise(bounds_of(sizes)))
     ]
     kind = pa.struct({"bucket": pa.int64(), "sizes": pa.binary(), "data": pa.binary()})
-    members = pa.concat_arrays(rows)
     return pa.record_batch(
         {
-            "counts": [_pack_numbers(np.concatenate([part.counts for part in words]))],
-            "slots": [_pack_numbers(slots)],
+            "sections": pa.ListArray.from_arrays([0, len(sections)], sections),
             "buckets": [_pack_numbers(bucket_of)],
             "words": pa.array([packed], pa.list_(kind)),
-            "rows": pa.ListArray.from_arrays([0, len(members)], members),
         }
     )
 
 
+def _shared_slots(words: list[Parts]) -> tuple[pa.StringArray, list[np.ndarray]]:
+    """The distinct words of all slices, and the slots among them of each slice's own.
+
+    Common words get the low slots, which compress best.
+    """
+    merged = pa.chunked_array(part.distinct for part in words).dictionary_encode().combine_chunks()
+    # The hash table was the task's largest object, and Arrow would keep its memory for later.
+    pa.default_memory_pool().release_unused()
+    numbers = merged.indices.to_numpy()
+    uses = np.bincount(numbers, np.concatenate([np.bincount(part.slots) for part in words]))
+    common_first = np.argsort(-uses, kind="stable")
+    slots = np.argsort(common_first).astype(np.uint32)[numbers]
+    stops = np.cumsum([len(part.distinct) for part in words])
+    return merged.dictionary.take(common_first), np.split(slots, stops[:-1])
+
+
 def _segment(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     processor = SentencePieceProcessor(model_proto=model + _WITHOUT_NORMALISER)
 
@@ -197,18 +213,16 @@ def _segment(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 def _place_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in batch.to_struct_array()):
-        counts, slots, bucket_of = (
-            _unpack_numbers(block[name].as_py()) for name in ("counts", "slots", "buckets")
-        )
         by_bucket = [_unpack_values(row, pa.binary()) for row in block["ids"].as_py() or ()]
-        table = pa.chunked_array(by_bucket, pa.binary()).combine_chunks()
-        table = table.take(np.argsort(np.argsort(bucket_of, kind="stable")))
-        rows, firsts = pa.RecordBatch.from_struct_array(block["rows"].values), bounds_of(counts)
-        for start, stop in runs(counts, _WORDS_PER_BATCH):
-            data, bounds = raw_bytes(table.take(slots[firsts[start] : firsts[stop]]))
-            offsets = bounds[firsts[start : stop + 1] - firsts[start]] // 4
-            ids = pa.ListArray.from_arrays(offsets, data.view(np.int32))
-            yield rows.slice(start, stop - start).append_column("ids", ids)
+        order = np.argsort(_unpack_numbers(block["buckets"].as_py()), kind="stable")
+        table = pa.chunked_array(by_bucket, pa.binary()).combine_chunks().take(np.argsort(order))
+        del by_bucket
+        pa.default_memory_pool().release_unused()
+        for section in block["sections"]:
+            counts, slots = (_unpack_numbers(section[name].as_py()) for name in ("counts", "slots"))
+            data, bounds = raw_bytes(table.take(slots))
+            ids = pa.ListArray.from_arrays(bounds[bounds_of(counts)] // 4, data.view(np.int32))
+            yield pa.RecordBatch.from_struct_array(section["rows"].values).append_column("ids", ids)
 
 
 def _pack_numbers(numbers: np.ndarray) -> bytes:
