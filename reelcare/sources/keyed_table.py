@@ -94,7 +94,7 @@ class KeyedTable:
         rows, kept = self._folded(commit, rows) if folds else (rows, earlier)
 
         folder = f"rows-{version:010d}-{uuid.uuid4().hex}"
-        buckets = commit["buckets"] if kept else shuffle_partitions(self._spark)
+        buckets = commit["buckets"] if kept else shuffle_partitions(rows.sparkSession)
         if kept:
             rows.write.parquet(f"{self._path}/{folder}")
         else:

@@ -42,8 +42,8 @@ class StreamJob:
     """One streaming job's tables and progress, below ``<output_dir>/<name>``.
 
     A run works off all files that have arrived and then ends. The next run with the same output
-    folder goes on from there, whether the last one finished or was stopped. The job has a copy of
-    the caller's session, whose settings it therefore never changes.
+    folder goes on from there, whether the last one finished or was stopped. The stream runs in a
+    copy of the caller's session, whose settings it therefore never changes.
     """
 
     def __init__(
@@ -51,17 +51,17 @@ class StreamJob:
     ) -> None:
         self.folder = f"{output_folder(spark, output_dir)}/{name}"
         self._settings = settings
-        self._spark = spark.newSession()
+        self._spark, self._streaming = spark, spark.newSession()
         own = spark.conf.getAll
         inherited = own.get(_PARTITIONS, spark.sparkContext.defaultParallelism)
         for setting, value in {**own, _PARTITIONS: settings.state_partitions or inherited}.items():
             if spark.conf.isModifiable(setting):
-                self._spark.conf.set(setting, value)
+                self._streaming.conf.set(setting, value)
 
     def source(self, data_dir: str, table: str, *columns: str) -> DataFrame:
         """The job's one streaming input."""
         sizes = self._settings.batch_bytes, self._settings.replay_batches
-        return read_arrivals(self._spark, data_dir, table, columns, self.folder, *sizes)
+        return read_arrivals(self._streaming, data_dir, table, columns, self.folder, *sizes)
 
     def table(self, name: str, keys: Sequence[str], lookup: Sequence[str] = ()) -> KeyedTable:
         """A stored table that belongs to the job."""

@@ -83,6 +83,7 @@ def test_a_stream_that_dies_at_a_commit_resumes_and_takes_old_files(
     landing.deliver(*tables[table][1::2], days_old=365)
     result = JOBS[name](*arguments, settings=file_by_file)
     assert_matches_sql(result, landing.data, duckdb_sql(name))
+    assert result.sparkSession is shuffling_spark
 
 
 def test_columns_are_streamed_under_their_stored_spelling(spark, tmp_path):
