@@ -106,19 +106,15 @@ def counted_profile(
     kept in ``scratch``, so that nothing later can cause them to be repeated.
     """
     keep = (scratch or Scratch(spark)).keep
-
-    def from_claims() -> tuple[DataFrame, DataFrame]:
-        claims, paid = read_claims(spark, data_dir, feeds, study)
-        flags = keep(_patient_flags(claims, read_table(spark, data_dir, "code_lists"), study))
-        return flags, keep(guess_plans(paid, flags.where(_IS_MEMBER), study.plans_since))
-
-    (flags, guesses), terms, recorded, traits = run_together(
+    claims, paid = read_claims(spark, data_dir, feeds, study)
+    flags, terms, recorded, traits = run_together(
         spark,
-        from_claims,
+        lambda: keep(_patient_flags(claims, read_table(spark, data_dir, "code_lists"), study)),
         lambda: keep(_plan_terms(spark, data_dir, study)),
         lambda: keep(read_recorded_plans(spark, data_dir, study)),
         lambda: keep(patient_traits(spark, data_dir)),
     )
+    guesses = guess_plans(paid, flags.where(_IS_MEMBER), study.plans_since)
     rows = member_rows(flags, guesses, recorded, traits, study)
     rows = skew_join(rows, terms, ["final_plan"], "left")
     return rows.fillna(NO_MATCH, _TEXT_COLUMNS).selectExpr(*PROFILE_COLUMNS, "copies")
