@@ -77,7 +77,7 @@ def test_piece_ids_and_decoded_texts_of_odd_rows(shuffling_spark):
     result = pieces.decode(encoded, path)
     expected = [(at, ids := library.encode(text or ""), library.decode(ids)) for at, text in given]
     assert rows(result) == in_order(expected)
-    assert executed_plan(result).count("Exchange hashpartitioning") == 2
+    assert executed_plan(result).count("Exchange ") == 2
 
 
 def test_a_partition_may_fill_several_blocks(spark, monkeypatch):
