@@ -17,7 +17,7 @@ from reelcare.llm import (
     token_counts,
 )
 from reelcare.llm.inputs import BYTE_BPE_FILE, PIECE_MODEL_FILE, read_corpus_table, tokenizer_file
-from reelcare.llm.pii_rules import IDENTIFIER, SEED_KINDS
+from reelcare.llm.pii_rules import SEED_KINDS
 
 
 def piece_round_trip(
@@ -101,7 +101,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
-    validated = f"filter(spans, s -> s.kind <> '{IDENTIFIER}')"
+    validated = f"filter(spans, s -> s.kind IN {SEED_KINDS})"
     return pii.find_personal_data(read_corpus_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) n_{kind}" for kind in SEED_KINDS),

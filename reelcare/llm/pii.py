@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelcare.llm.batches import as_objects, whole_text, with_computed
 from reelcare.llm.identity import keyed, row_key
-from reelcare.llm.pii_rules import IDENTIFIER, find_mentions, instance_of, redact_text
+from reelcare.llm.pii_rules import IDENTIFIER, SEED_KINDS, find_mentions, instance_of, redact_text
 from reelcare.operators.joins import skew_join
 from reelcare.operators.mapping import python_function
 from reelcare.workspace import Scratch, materialize
@@ -54,9 +54,9 @@ def find_personal_data(
     """Per row ``doc_id`` and the ``spans`` of its whole ``text``: ``kind``, ``start`` and ``end``.
 
     Spans count code points from 0 and exclude their end. They are listed by kind (email, ip, card,
-    phone, identifier) and then by start, and those of different kinds may overlap. A null or empty
-    text has none. Every row gives one row even if its id is null or repeats, and other columns are
-    ignored.
+    phone, number, identifier) and then by start, and may overlap. A ``number`` is a card or phone
+    number that stands right beside another number. A null or empty text has no spans. Every row
+    gives one row even if its id is null or repeats, and other columns are ignored.
     """
     return _spans(docs, settings).drop("key")
 
@@ -81,7 +81,7 @@ def discover(mentions: DataFrame, settings: Bootstrapping = DEFAULT_BOOTSTRAPPIN
 
     Seeds have confidence 1 and no pattern. Of equally good patterns the last by name is given.
     """
-    seeds = mentions.where(F.col("kind") != IDENTIFIER).select("instance", "kind")
+    seeds = mentions.where(F.col("kind").isin(*SEED_KINDS)).select("instance", "kind")
     if settings.seeds is not None:
         instance = python_function(instance_of, "long")("value")
         seeds = seeds.union(settings.seeds.select(instance, "kind").dropna())

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import xxhash
 
 # The kind of a candidate that no rule validates.
 IDENTIFIER = "identifier"
+# The kind of a card or phone number that is valid only once it is parted from a neighbour.
+NUMBER = "number"
 
 _CONTEXT_CHARS = 64
 _LEAST_CANDIDATE_DIGITS = 6
 
+_Span = tuple[str, int, int]
+
 
 class Mention(NamedTuple):
     """A span in code points, a hash of its value, and the lexical patterns around it."""
@@ -55,21 +59,22 @@ SEED_KINDS = tuple(_SEED_RULES)
 # Letters and digits joined by single marks, and groups of digits joined by spaces or brackets.
 _TOKEN = re.compile(r"[A-Za-z0-9]++(?:(?:[-._/@+]|(?<=[0-9])\)? \(?(?=[0-9]))[A-Za-z0-9]++)*+")
 _CONTEXT_WORD = re.compile(r"[^\W\d]+|\d+")
+# So many digits in a row are a whole number and no group of one, so a space beside them parts two.
+_PARTING_SPACE = re.compile(r" (?:(?<=[0-9]{13} )|(?=[0-9]{13}))")
 
 
 def find_mentions(text: str) -> list[Mention]:
-    """The seeds, by kind and then leftmost without overlap, and the candidates outside of them."""
-    spans = [
-        (kind, *match.span())
-        for kind, (pattern, is_valid) in _SEED_RULES.items()
-        if kind != "email" or "@" in text
-        for match in pattern.finditer(text)
-        if is_valid(match[0])
-    ]
-    spans += _candidates(text, spans)
+    """The seeds, by kind and then leftmost without overlap, and what lies outside of them.
+
+    Two numbers with only a space between them match as one, which then fails its test. So the
+    rest of the text is searched again with such neighbours parted, and after that for candidates.
+    """
+    seeds = list(_valid(text, SEED_KINDS))
+    rest = _PARTING_SPACE.sub("\n", _blanked(text, seeds))
+    numbers = sorted((NUMBER, start, end) for _, start, end in _valid(rest, ("card", "phone")))
     return [
         Mention(kind, start, end, instance_of(text[start:end]), _patterns(text, start, end))
-        for kind, start, end in spans
+        for kind, start, end in [*seeds, *numbers, *_candidates(_blanked(rest, numbers))]
     ]
 
 
@@ -88,16 +93,28 @@ def redact_text(text: str, spans: list[dict]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _candidates(text: str, seeds: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+def _valid(text: str, kinds: Sequence[str]) -> Iterator[_Span]:
+    for kind in kinds:
+        pattern, is_valid = _SEED_RULES[kind]
+        for match in pattern.finditer(text) if kind != "email" or "@" in text else ():
+            if is_valid(match[0]):
+                yield kind, *match.span()
+
+
+def _blanked(text: str, spans: list[_Span]) -> str:
+    """The text with line breaks, which no rule matches, in place of the spans' characters."""
+    parts, done = [], 0
+    for start, end in sorted(span[1:] for span in spans):
+        parts += [text[done:start], "\n" * (end - max(start, done))]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
+def _candidates(text: str) -> Iterator[_Span]:
     """Tokens that could identify someone: those with an "@" or with many digits."""
-    covered = bytearray(len(text))
-    for _, start, end in seeds:
-        covered[start:end] = b"\1" * (end - start)
     for match in _TOKEN.finditer(text):
         token = match[0]
-        if token.isalpha() or covered.find(0, *match.span()) < 0:
-            continue
-        if "@" in token or len(_digits(token)) >= _LEAST_CANDIDATE_DIGITS:
+        if not token.isalpha() and ("@" in token or len(_digits(token)) >= _LEAST_CANDIDATE_DIGITS):
             yield IDENTIFIER, *match.span()
 
 

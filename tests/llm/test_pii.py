@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 from hashlib import sha256
+from itertools import product
 
 import pytest
 
 from reelcare.llm import jobs
 from reelcare.llm.pii import Bootstrapping, find_personal_data, redact
-from reelcare.llm.pii_rules import IDENTIFIER, find_mentions
+from reelcare.llm.pii_rules import IDENTIFIER, SEED_KINDS, find_mentions, redact_text
 from tests.llm.samples import documents, odd_rows, random_texts, stored
 from tests.support import frame, in_order, rows
 
@@ -35,16 +36,55 @@ def plain_seeds(text):
                 yield kind, *match.span()
 
 
+def plain_numbers(text):
+    rest = list(text or "")
+    for _, start, end in plain_seeds(text):
+        rest[start:end] = "#" * (end - start)
+    parted = re.sub(r" ?[0-9]{13,} ?", lambda long: long[0].replace(" ", "#"), "".join(rest))
+    return sorted(("number", start, end) for _, start, end in plain_seeds(parted))
+
+
 def test_seeds_equal_the_plain_patterns():
     parts = [*"a_@@...+- ()é٣", "b.c", "1", "0", "25", "256", "0007", "4111", "1111 1111", "1.2.3"]
     kinds = set()
     for text in random_texts(20_000, parts, 14):
-        found = [mention[:3] for mention in find_mentions(text) if mention.kind != IDENTIFIER]
+        found = [mention[:3] for mention in find_mentions(text) if mention.kind in SEED_KINDS]
         assert found == list(plain_seeds(text)), text
         kinds.update(kind for kind, _, _ in found)
     assert kinds == set(PLAIN_PATTERNS)
 
 
+def redacted_by_rules(text):
+    spans = [mention._asdict() for mention in find_mentions(text) if mention.kind != IDENTIFIER]
+    return redact_text(text, spans)
+
+
+def test_values_that_stand_side_by_side_are_all_redacted():
+    values = ["4111111111111111", "+1 (202) 555-0143", "192.0.2.17", "7jo@mail.example.com"]
+    for neighbours in [*product(values, repeat=2), *product(values, repeat=3)]:
+        redacted = redacted_by_rules(f"see {' '.join(neighbours)} now")
+        assert re.fullmatch(r"see( \[[A-Z]+\])+ now", redacted), neighbours
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("4111111111111112 4111111111111111", "4111111111111112 [NUMBER]"),
+        ("+1 (202) 555-0143 4111111111111112", "[NUMBER] 4111111111111112"),
+        ("4111 1111 1111 1111 192.0.2.17", "[NUMBER] [IP]"),
+        ("in 1991 1992 1993 1994 1995 1996", "in 1991 1992 1993 1994 1995 1996"),
+    ],
+)
+def test_only_the_valid_one_of_two_neighbours_goes(text, expected):
+    assert redacted_by_rules(text) == expected
+
+
+def test_no_valid_value_is_left_in_the_sample(large_sample_dir):
+    texts = [doc["text"] or "" for doc in stored(large_sample_dir, "documents")]
+    for text in filter(re.compile("[0-9@]").search, texts):
+        assert list(plain_seeds(redacted_by_rules(text))) == []
+
+
 @pytest.mark.parametrize("run", ["7", "a", "1.", "a@", "+1", "1 "])
 def test_very_long_runs_take_linear_time(run):
     assert all(mention.end <= 400_008 for mention in find_mentions(run * 200_000 + ".1.1.1 @"))
@@ -81,12 +121,13 @@ def test_odd_rows_are_reported_and_redacted(spark):
         "🙂 jo@mail.example.com, 10.0.0.256 or 10.0.0.1": "🙂 [EMAIL], 10.0.0.256 or [IP]",
         "4111 1111 1111 1111, not 4111 1111 1111 1112": "[CARD], not 4111 1111 1111 1112",
         "overlap +192.168.100.200 here": "overlap [PHONE] here",
+        "beside +1 (202) 555-0143 192.0.2.17": "beside [NUMBER] [IP]",
         "x " * 50_000 + "a@b.example": "x " * 50_000 + "[EMAIL]",
     }
     texts = list(changed)
     given = [*odd_rows(texts), (None, texts[0]), (5, texts[1]), (5, texts[1]), (5, texts[2])]
     docs = documents(spark, given, "spans", "mentions", "key", "doc", "redacted")
-    expected = [(at, list(plain_seeds(text))) for at, text in given]
+    expected = [(at, [*plain_seeds(text), *plain_numbers(text)]) for at, text in given]
     assert rows(find_personal_data(docs)) == in_order(expected)
     redacted = redact(docs)
     assert redacted.columns == docs.columns
@@ -98,12 +139,22 @@ def test_no_documents(spark):
     assert rows(find_personal_data(documents(spark, []))) == []
 
 
+def test_added_spans_change_neither_the_counts_nor_the_digest(spark, tmp_path):
+    given = [(1, "+1 (202) 555-0143 192.0.2.17")]
+    documents(spark, given).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = (1, 0, 1, 0, 0, sha256(b"ip:18:28").hexdigest(), "ip:18:28,number:0:17")
+    assert rows(jobs.personal_data_report(spark, str(tmp_path))) == [expected]
+
+
 def test_the_report_on_the_sample(spark, sample_dir):
+    def listed(spans):
+        return ",".join(":".join(map(str, span)) for span in spans)
+
     def expected(doc):
         spans = list(plain_seeds(doc["text"]))
-        listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS)
-        return doc["doc_id"], *counts, sha256(listed.encode()).hexdigest(), listed
+        digest = sha256(listed(spans).encode()).hexdigest()
+        return doc["doc_id"], *counts, digest, listed(spans + plain_numbers(doc["text"]))
 
     report = jobs.personal_data_report(spark, sample_dir)
     assert rows(report) == in_order(map(expected, stored(sample_dir, "documents")))
