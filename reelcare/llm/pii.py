@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from reelcare.llm.batches import as_objects, whole_text, with_computed
 from reelcare.llm.identity import keyed, row_key
-from reelcare.llm.pii_rules import IDENTIFIER, SEED_KINDS, find_mentions, instance_of, redact_text
+from reelcare.llm.pii_rules import (
+    IDENTIFIER,
+    MAY_MENTION,
+    SEED_KINDS,
+    find_mentions,
+    instance_of,
+    redact_text,
+)
 from reelcare.operators.joins import skew_join
 from reelcare.operators.mapping import python_function
 from reelcare.workspace import Scratch, materialize
@@ -62,9 +69,13 @@ def find_personal_data(
 
 
 def redact(docs: DataFrame, settings: Bootstrapping = DEFAULT_BOOTSTRAPPING) -> DataFrame:
-    """All rows and columns, with ``[KIND]`` in place of every span. A null text stays null."""
+    """All rows and columns, with ``[KIND]`` in place of every span. A null text stays null.
+
+    Texts that cannot hold a span pass by the join and by Python, so most are never shuffled.
+    """
     spans = _spans(docs, settings).where("size(spans) > 0").select("key", "spans").distinct()
-    joined = skew_join(keyed(docs), materialize(spans), ["key"], "left")
+    suspect = whole_text().rlike(MAY_MENTION)
+    joined = skew_join(keyed(docs.where(suspect)), materialize(spans), ["key"], "left")
 
     def rewrite(texts: pa.StringArray, lists: pa.ListArray) -> list:
         pairs = zip(as_objects(texts), lists.to_pylist())
@@ -73,7 +84,7 @@ def redact(docs: DataFrame, settings: Bootstrapping = DEFAULT_BOOTSTRAPPING) ->
     affected = F.when(F.isnotnull("spans"), whole_text("doc.text")).otherwise("")
     rewritten = with_computed(joined, lambda: rewrite, "redacted string", affected, F.col("spans"))
     doc = F.col("doc").withField("text", F.coalesce("redacted", "doc.text"))
-    return rewritten.select(doc.alias("doc")).select("doc.*")
+    return rewritten.select(doc.alias("doc")).select("doc.*").union(docs.where(~suspect))
 
 
 def discover(mentions: DataFrame, settings: Bootstrapping = DEFAULT_BOOTSTRAPPING) -> DataFrame:
@@ -131,5 +142,5 @@ def _spans(docs: DataFrame, settings: Bootstrapping) -> DataFrame:
 
 
 def _scan(texts: pa.StringArray) -> list:
-    suspect = pc.if_else(pc.match_substring_regex(texts, "[0-9@]"), texts, "")
+    suspect = pc.if_else(pc.match_substring_regex(texts, MAY_MENTION), texts, "")
     return [[find_mentions(text) if text else [] for text in as_objects(suspect)]]

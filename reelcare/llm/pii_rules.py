@@ -58,6 +58,12 @@ SEED_KINDS = tuple(_SEED_RULES)
 
 # Letters and digits joined by single marks, and groups of digits joined by spaces or brackets.
 _TOKEN = re.compile(r"[A-Za-z0-9]++(?:(?:[-._/@+]|(?<=[0-9])\)? \(?(?=[0-9]))[A-Za-z0-9]++)*+")
+# Every text with a mention has a match of this. Years and prices, which most prose has, are none.
+# It means the same to Python, Java and RE2.
+MAY_MENTION = (
+    r"@|\+[0-9]|[0-9](?:\.[0-9]+){3}"
+    rf"|[0-9](?:[-A-Za-z._/+)]*(?: \(?)?[0-9]){{{_LEAST_CANDIDATE_DIGITS - 1}}}"
+)
 _CONTEXT_WORD = re.compile(r"[^\W\d]+|\d+")
 # So many digits in a row are a whole number and no group of one, so a space beside them parts two.
 _PARTING_SPACE = re.compile(r" (?:(?<=[0-9]{13} )|(?=[0-9]{13}))")

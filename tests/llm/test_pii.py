@@ -10,9 +10,9 @@ import pytest
 
 from reelcare.llm import jobs
 from reelcare.llm.pii import Bootstrapping, find_personal_data, redact
-from reelcare.llm.pii_rules import IDENTIFIER, SEED_KINDS, find_mentions, redact_text
+from reelcare.llm.pii_rules import IDENTIFIER, MAY_MENTION, SEED_KINDS, find_mentions, redact_text
 from tests.llm.samples import documents, odd_rows, random_texts, stored
-from tests.support import frame, in_order, rows
+from tests.support import frame, in_order, rows, shuffled_rows
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -54,6 +54,12 @@ def test_seeds_equal_the_plain_patterns():
     assert kinds == set(PLAIN_PATTERNS)
 
 
+def test_the_quick_test_misses_no_mention():
+    parts = [*"aZ_/@..++--  ()é\n", ") (", "1", "2", "3", "25", "0007", "4111 1111", "1.2.3"]
+    skipped = [text for text in random_texts(50_000, parts, 12) if not re.search(MAY_MENTION, text)]
+    assert len(skipped) > 10_000 and not any(map(find_mentions, skipped))
+
+
 def redacted_by_rules(text):
     spans = [mention._asdict() for mention in find_mentions(text) if mention.kind != IDENTIFIER]
     return redact_text(text, spans)
@@ -135,6 +141,14 @@ def test_odd_rows_are_reported_and_redacted(spark):
     assert rows(redacted, "doc_id", "text") == in_order(expected)
 
 
+def test_plain_prose_is_not_shuffled(shuffling_spark):
+    given = [(at, f"In 1999 part {at} cost 12.50") for at in range(2000)]
+    redacted = redact(frame(shuffling_spark, "doc_id long, text string", [*given, (-1, "a@b.c")]))
+    found = []
+    assert shuffled_rows(shuffling_spark, lambda: found.extend(rows(redacted))) <= 2
+    assert found == [(-1, "[EMAIL]"), *given]
+
+
 def test_no_documents(spark):
     assert rows(find_personal_data(documents(spark, []))) == []
 
