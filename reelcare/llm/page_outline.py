@@ -18,9 +18,10 @@ _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title"
     " video".split()
 )
-_PROSE = frozenset(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary"
-    " ul".split()
+_INLINE = frozenset("a b em font i ins label small span strong sub sup".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset(
+    "address blockquote caption dd dl dt figcaption figure li ol p pre summary ul".split()
 )
 _PLAIN_CONTAINERS = frozenset(
     "center details div fieldset hgroup section table tbody td tfoot th thead tr".split()
@@ -45,6 +46,7 @@ _FURNITURE_NAMES = frozenset(
 # A name that starts so gives a state or a topic, as in "has-sidebar" or "tag-cookies".
 _STATE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-", "without-")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_HIDING_STYLE = re.compile(r"(?<![\w-])(display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
@@ -79,6 +81,7 @@ class _Element:
     children: list = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
+    is_unseen: bool = False
 
 
 def outline(site: str, html: str) -> Outline:
@@ -127,8 +130,9 @@ class _Reader(HTMLParser):
         self._in_link = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _UNSEEN or (self._unseen and tag in _BLOCKS):
-            self._push(_Element(tag, tag, FURNITURE))
+        hides_text = tag in _INLINE and (self._unseen or _is_hidden(dict(attrs)))
+        if hides_text or tag in _UNSEEN or (self._unseen and tag in _BLOCKS):
+            self._push(_Element(tag, tag, FURNITURE, is_unseen=True))
         elif tag in _BLOCKS:
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _CLOSES.get(tag, ()):
@@ -145,11 +149,11 @@ class _Reader(HTMLParser):
             self._in_link = any(name == "href" for name, _ in attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "a":
-            self._in_link = False
-        elif self._open_tags[tag]:
+        if self._open_tags[tag]:
             while self._pop() != tag:
                 pass
+        elif tag == "a":
+            self._in_link = False
         elif tag in ("p", "br"):
             self.handle_data(" ")
 
@@ -169,16 +173,16 @@ class _Reader(HTMLParser):
     def _push(self, element: _Element) -> None:
         self._open.append(element)
         self._open_tags[element.tag] += 1
-        self._unseen += element.tag in _UNSEEN
+        self._unseen += element.is_unseen
 
     def _pop(self) -> str:
         if not self._unseen:
             self._end_block()
             self._in_link = False
-        tag = self._open.pop().tag
-        self._open_tags[tag] -= 1
-        self._unseen -= tag in _UNSEEN
-        return tag
+        element = self._open.pop()
+        self._open_tags[element.tag] -= 1
+        self._unseen -= element.is_unseen
+        return element.tag
 
     def _end_block(self) -> None:
         if self._text:
@@ -187,12 +191,20 @@ class _Reader(HTMLParser):
             self._text.clear()
 
 
+def _is_hidden(attrs: dict[str, str | None]) -> bool:
+    return "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
+
+
 def _described(tag: str, attrs: dict[str, str | None], outer_weight: int) -> _Element:
-    """Digits are left out of the label, as they mostly number a page's own items."""
-    names = " ".join(attrs.get(name) or "" for name in ("id", "class", "role")).split()
+    """Digits are left out of the label, as they mostly number a page's own items.
+
+    So is the id of a heading, which repeats its words, as in "related-work".
+    """
+    naming = ("class", "role") if tag in _HEADINGS else ("id", "class", "role")
+    names = " ".join(attrs.get(name) or "" for name in naming).split()
     telling = " ".join(name for name in names if not name.startswith(_STATE_PREFIXES))
     words = [word.lower() for word in _NAME_WORD.findall(telling)]
-    if tag in _FURNITURE_TAGS or "hidden" in attrs or (tag == "header" and outer_weight != ARTICLE):
+    if tag in _FURNITURE_TAGS or _is_hidden(attrs) or (tag == "header" and outer_weight != ARTICLE):
         weight = FURNITURE
     elif tag == "main" or attrs.get("role") == "main":
         weight = ARTICLE

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelcare.llm import jobs
-from reelcare.llm.page_outline import outline
+from reelcare.llm.page_outline import FURNITURE, outline
 from reelcare.llm.style_tree import extract_main_text, read_outlines, site_style_tree
 from tests.llm.samples import random_texts, stored
 from tests.support import frame, in_order, rows
@@ -33,15 +33,35 @@ def pages(spark, given):
         ("<ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c", ["one", "two", "a", "b", "c"]),
         ("<p>a<svg><title>no</title><p>no</p></svg>b<button>no</button></p>", ["ab"]),
         ("</div></p>a < b <![bogus]> c", ["a < b c"]),
+        ("<p>a<span hidden>no<span>no</span>no</span>b<span>c</span>", ["abc"]),
+        ("<p>a<a href='/' style='top:0; DISPLAY: none'>no</a>b<img hidden>c", ["abc"]),
+        ("<p>a<i style='visibility:hidden'>never closed</p><p>b", ["a", "b"]),
+        ("<p><b style='backface-visibility: hidden'>a</b><b style>b</b>", ["ab"]),
     ],
 )
 def test_blocks_of_a_page(markup, blocks):
     assert [block.text for block in outline("", markup).blocks] == blocks
 
 
+@pytest.mark.parametrize(
+    ("markup", "is_furniture"),
+    [
+        ("<h2 id='related-work'>Related work</h2>", False),
+        ("<h2 class='related'>More stories</h2>", True),
+        ("<div id='related'>More stories</div>", True),
+        ("<div style='display:none'>Sign in first</div>", True),
+        ("<div style='display:flex'>The story</div>", False),
+    ],
+)
+def test_what_the_markup_declares_as_furniture(markup, is_furniture):
+    page = outline("", f"<article>{markup}</article>")
+    (block,) = page.blocks
+    assert (page.nodes[block.node].weight == FURNITURE) == is_furniture
+
+
 def test_any_markup_can_be_read():
     parts = ["<", ">", "</", "<!", "<![", "<?", "-->", "&#", "9" * 5000, ";", "=", '"', " "]
-    parts += ["p", "x", "<p>", "<li>", "<svg>", "</div>", "<div ", "<a href>"]
+    parts += ["p", "x", "<p>", "<li>", "<svg>", "</div>", "<div ", "<a href>", "<a hidden>", "</a>"]
     for markup in random_texts(2000, parts):
         page = outline("", markup)
         assert all(node.parent < at for at, node in enumerate(page.nodes))
