@@ -5,7 +5,8 @@ This is the linear grouping scheme of Fernandez de la Vega and Lueker (1981):
 1. Large lengths are sorted into groups of equally many pieces and rounded up to their group's
    longest, which leaves few sizes.
 2. A linear program chooses how often to use each configuration of those sizes.
-3. Actual pieces take the places of the rounded ones.
+3. Actual pieces take the places of the rounded ones. A sequence's last place is filled by best fit,
+   which wins back the room that rounding took from its other places.
 4. Small pieces, and large ones that whole configurations did not take, go in by best fit.
 
 Equal sequences are kept as one pattern with a count. The work and the plan therefore depend on the
@@ -138,9 +139,14 @@ def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.n
 def _substitute(
     configuration: dict[int, int], empty: Pattern, members: dict[int, deque]
 ) -> list[Pattern]:
-    """Fill each place of a configuration's sequences with actual lengths of its size's group."""
+    """Fill the places of a configuration's sequences with actual lengths of their size's group.
+
+    The smallest of several places stays open. It has room for any piece of its group, so best fit
+    needs no further sequence for those.
+    """
     patterns = [empty]
-    for size in Counter(configuration).elements():
+    places = sorted(Counter(configuration).elements(), reverse=True)
+    for size in places[:-1] or places:
         queue, waiting, patterns = members[size], deque(sorted(patterns, reverse=True)), []
         while waiting and queue:
             pattern, (length, count) = waiting.popleft(), queue.popleft()

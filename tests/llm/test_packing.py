@@ -62,6 +62,14 @@ def test_configurations_beat_best_fit_on_its_worst_case():
     assert sum(p.copies for p in packing_plan.plan_sequences(histogram, 100, 5, 0.2)) == 900
 
 
+@pytest.mark.parametrize("groups", [32, 64, 128])
+def test_rounding_in_few_groups_wastes_little_room(groups):
+    draw = random.Random(1)
+    lengths = [min(int(draw.lognormvariate(5.3, 0.9)) + 1, 1024) for _ in range(20_000)]
+    patterns = packing_plan.plan_sequences(Counter(lengths), 1024, groups, 0.25)
+    assert sum(p.copies for p in patterns) <= 1.003 * sum(lengths) / 1024
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_a_plan_has_one_place_for_each_piece(seed):
     draw = random.Random(seed)
