@@ -87,6 +87,7 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
 
     ``presentation`` is the entropy of the node's styles. ``content`` is one minus the mean entropy
     with which its distinct phrases are spread over the pages; digits do not tell phrases apart.
+    A phrase that repeats within a page counts once for that spread, and every time for ``chars``.
     """
     styles = outlines.selectExpr("inline(nodes)").groupBy("key", "style").count()
     styles = styles.groupBy("key").agg(
@@ -96,10 +97,17 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
     phrases = f"split(regexp_replace(b.text, '[0-9]+', '0'), '{_PHRASE_END}')"
     phrase = "struct(nodes[b.node].key, hash(p) AS phrase, length(p) AS chars)"
     found = f"flatten(transform(blocks, b -> transform({phrases}, p -> {phrase})))"
-    spread = outlines.selectExpr(f"inline({found})").groupBy("key", "phrase", "chars").count()
+    # Sorting puts a page's repeats side by side; array_distinct takes quadratic time on structs.
+    marked = "transform(found, (p, at) -> struct(p AS p, NOT p <=> get(found, at - 1) AS is_first))"
+    spread = (
+        outlines.selectExpr(f"sort_array({found}) AS found")
+        .selectExpr(f"inline({marked})")
+        .groupBy("p.key", "p.phrase", "p.chars")
+        .agg(F.expr("count(*) AS occurrences"), F.expr("count_if(is_first) AS pages"))
+    )
     spread = spread.groupBy("key").agg(
-        F.expr("sum(count * chars) AS all_chars"),
-        F.expr("try_divide(sum(chars * ln(count)), sum(chars)) AS phrase_entropy"),
+        F.expr("sum(occurrences * chars) AS all_chars"),
+        F.expr("try_divide(sum(chars * ln(pages)), sum(chars)) AS phrase_entropy"),
     )
     most_entropy = f"ln(pages + {_DOUBT})"
     return styles.join(spread, "key", "left").selectExpr(

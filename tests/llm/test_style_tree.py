@@ -96,6 +96,23 @@ def test_importances_by_hand(spark):
     assert (paragraph.content, heading.content) == pytest.approx((1 - 4 / 6 * math.log(2, 4), 1))
 
 
+def test_a_phrase_counts_once_per_page_but_all_its_characters_count(spark):
+    markups = ["<p>same. a. same<p>same<h1>same</h1>", "<p>same. b"]
+    outlines = read_outlines(pages(spark, [(None, "//host", markup) for markup in markups]))
+    tree = {row.key: row for row in site_style_tree(outlines).collect()}
+    _, paragraph, heading = (tree[node.key] for node in outline("host", markups[0]).nodes)
+    assert (paragraph.content, heading.content) == pytest.approx((1 - 4 / 6 * math.log(2, 4), 1))
+    assert (paragraph.chars, heading.chars) == (9, 4)
+
+
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_an_article_that_repeats_its_sentences_stays_whole(spark, copies):
+    body = [" ".join(SENTENCES[:4]), *SENTENCES[:4] * 2]
+    markup = f"<nav>Home</nav><article><h1>Title</h1><p>{'<p>'.join(body * 2)}</article>"
+    found = extract_main_text(pages(spark, [(1, "https://example.com/a", markup)] * copies))
+    assert rows(found, "text") == [(" ".join(["Title", *body * 2]),)] * copies
+
+
 def test_odd_pages_and_declared_furniture(spark):
     full = (
         "<header>Site</header><div class='has-sidebar'><ul><li><a href='/'>Home</a></ul>"
