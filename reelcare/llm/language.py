@@ -70,12 +70,12 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows with a null in either are ignored.
 
-    Of a language with more than ``sample_documents`` rows, about that many are drawn by the hash
-    of their text; copies count once. A feature is kept if it makes up one in ``most_features`` of
-    its language and length, so at most that many of each are collected.
+    Of a language with more than ``sample_documents`` distinct texts, about that many are drawn by
+    their hash, so copies change nothing. A feature is kept if it makes up one in ``most_features``
+    of its language and length, so at most that many of each are collected.
     """
     labelled = docs.select("text", "lang").dropna()
-    sizes = language_sizes(labelled)
+    sizes = language_sizes(labelled.select("lang", F.xxhash64("text")).distinct())
     if not sizes:
         return LanguageModel([], {})
     size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("lang")]

@@ -94,6 +94,21 @@ def test_the_model_is_bounded(spark, sample_dir):
         assert max(Counter(features.languages).values()) <= 300
 
 
+@pytest.mark.parametrize("sample_documents", [10, 100])
+def test_copies_do_not_shrink_the_sample(spark, sample_documents):
+    def learned_words(labelled):
+        model = fit(spark, labelled, sample_documents=sample_documents)
+        assert model.languages == ["de", "en", "fr", "xx"]
+        return set(model.features[0].keys.to_pylist())
+
+    # A made-up language, with one word per text.
+    words = sorted(set(random_texts(60, "qxz")) - {""})
+    labelled = [*LABELLED, *((word, "xx") for word in words)]
+    learned = learned_words([*labelled, *[(words[0], "xx")] * 20_000])
+    assert learned == learned_words(labelled)
+    assert learned.issuperset(words) == (sample_documents >= len(words))
+
+
 @pytest.mark.parametrize("labelled", [[], [("123", "en")]])
 def test_without_anything_learned_all_is_undetermined(spark, labelled):
     model = fit(spark, labelled)
