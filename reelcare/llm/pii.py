@@ -2,8 +2,8 @@
 
 Validated e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. The words
 around every seed and every other identifier-like token form patterns, such as ``call _``. Spark
-scores the graph of patterns and instances in turn: a pattern is trusted if most of its distinct
-instances are known to be of one kind, and its other instances then become known with its score.
+scores the graph of patterns and instances in turn: a pattern is trusted if enough of its distinct
+instances are known, of whatever kinds, and its other instances then become known with its score.
 Wherever such an instance occurs, it is a span of the kind ``identifier``.
 
 Instances are counted once however often they repeat, so copies of a text prove nothing. The graph
@@ -33,17 +33,25 @@ from reelcare.operators.joins import skew_join
 from reelcare.operators.mapping import python_function
 from reelcare.workspace import Scratch, materialize
 
-_MENTION = "struct<kind string, start long, end long, instance long, patterns array<string>>"
+_MENTION = (
+    "struct<kind string, start long, end long, instance long, patterns array<string>,"
+    " refuted boolean>"
+)
+# The confidence in a candidate that nothing speaks for or against.
+_EVEN_ODDS = 0.5
 
 
 @dataclass(frozen=True)
 class Bootstrapping:
     """When a pattern is trusted, and how far trust is handed on.
 
-    A pattern needs ``min_support`` known instances of one kind. Its score is their confidence
-    divided by two more than all its instances, so it fades as it is handed on. Few
-    ``iterations`` keep the patterns from drifting to other things. ``seeds`` may add identifiers
-    that no rule validates, such as customer numbers, as rows of ``kind`` and ``value``.
+    A pattern needs ``min_support`` known instances of any kinds. Its score is the confidence in
+    all its instances divided by two more than their number, so it fades as it is handed on. An
+    unknown candidate counts a half, and one that fails the test for cards or IP addresses nothing.
+    To overrule that test, the known instances of one kind must reach support and score alone.
+
+    Few ``iterations`` keep the patterns from drifting to other things. ``seeds`` may add
+    identifiers that no rule validates, such as customer numbers, as rows of ``kind`` and ``value``.
     """
 
     min_support: int = 5
@@ -98,24 +106,23 @@ def discover(mentions: DataFrame, settings: Bootstrapping = DEFAULT_BOOTSTRAPPIN
         seeds = seeds.union(settings.seeds.select(instance, "kind").dropna())
     known = seeds.groupBy("instance").agg(F.min("kind").alias("kind"))
     known = known.selectExpr("*", "1D AS confidence", "string(NULL) AS pattern")
-    edges = mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
+    edges = (
+        mentions.select("instance", "refuted", F.explode("patterns").alias("pattern"))
+        .groupBy("instance", "pattern")
+        .agg(F.expr("every(refuted) AS refuted"))
+        .selectExpr("*", f"if(refuted, 0, {_EVEN_ODDS}) AS prior")
+    )
+    sizes = edges.groupBy("pattern").agg(F.expr("count(*) AS count"), F.expr("sum(prior) priors"))
     # A pattern with no instance beyond its support could discover nothing.
-    sizes = edges.groupBy("pattern").count().where(f"count > {settings.min_support}")
-    # Unlike a sum of doubles, this one does not depend on the order of the rows.
-    mass = F.expr("sum(CAST(confidence AS decimal(10, 9))) AS mass")
+    sizes = sizes.where(f"count > {settings.min_support}")
     with Scratch(mentions.sparkSession) as scratch:
         edges = scratch.keep(skew_join(edges, sizes, ["pattern"]))
         for _ in range(settings.iterations):
-            trusted = (
-                skew_join(edges, known.drop("pattern"), ["instance"])
-                .groupBy("pattern", "count", "kind")
-                .agg(F.expr("count(*) AS support"), mass)
-                .selectExpr("pattern", "kind", "support", "double(mass) / (count + 2) confidence")
-                .where(f"support >= {settings.min_support} AND confidence >= {settings.min_score}")
-            )
             unknown = skew_join(edges, known.select("instance"), ["instance"], "left_anti")
             found = materialize(
-                skew_join(unknown, trusted, ["pattern"])
+                skew_join(unknown, _trusted_patterns(edges, known, settings), ["pattern"])
+                .selectExpr("*", "if(refuted, one_kind_score, score) AS confidence")
+                .where(f"confidence >= {settings.min_score}")
                 .groupBy("instance")
                 .agg(F.expr("max(struct(confidence, pattern, kind)) AS best"))
                 .select("instance", "best.*")
@@ -126,6 +133,27 @@ def discover(mentions: DataFrame, settings: Bootstrapping = DEFAULT_BOOTSTRAPPIN
     return known
 
 
+def _trusted_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrapping) -> DataFrame:
+    """Each trusted ``pattern`` with its main ``kind``, ``score`` and ``one_kind_score``."""
+    # Unlike a sum of doubles, this one does not depend on the order of the rows.
+    mass = F.expr("sum(CAST(confidence AS decimal(10, 9))) AS mass")
+    one_kind = f"max(if(support >= {settings.min_support}, mass, NULL))"
+    return (
+        skew_join(edges, known.drop("pattern"), ["instance"])
+        .groupBy("pattern", "count", "priors", "kind")
+        .agg(F.expr("count(*) AS support"), mass, F.expr("sum(prior) AS known_priors"))
+        .groupBy("pattern", "count", "priors")
+        .agg(
+            F.expr("sum(support) AS support"),
+            F.expr("max(struct(mass, kind)).kind AS kind"),
+            F.expr("double(sum(mass) + priors - sum(known_priors)) / (count + 2) AS score"),
+            F.expr(f"double({one_kind}) / (count + 2) AS one_kind_score"),
+        )
+        .where(f"support >= {settings.min_support} AND score >= {settings.min_score}")
+        .select("pattern", "kind", "score", "one_kind_score")
+    )
+
+
 def _spans(docs: DataFrame, settings: Bootstrapping) -> DataFrame:
     scanned = with_computed(docs, lambda: _scan, f"mentions array<{_MENTION}>", whole_text())
     rows = materialize(scanned.select("doc_id", row_key().alias("key"), "mentions"))

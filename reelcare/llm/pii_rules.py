@@ -20,13 +20,17 @@ _Span = tuple[str, int, int]
 
 
 class Mention(NamedTuple):
-    """A span in code points, a hash of its value, and the lexical patterns around it."""
+    """A span in code points, a hash of its value, and the lexical patterns around it.
+
+    A candidate is ``refuted`` if it is written like a card number or an IP address but is none.
+    """
 
     kind: str
     start: int
     end: int
     instance: int
     patterns: list[str]
+    refuted: bool
 
 
 def _digits(value: str) -> list[int]:
@@ -64,6 +68,7 @@ MAY_MENTION = (
     r"@|\+[0-9]|[0-9](?:\.[0-9]+){3}"
     rf"|[0-9](?:[-A-Za-z._/+)]*(?: \(?)?[0-9]){{{_LEAST_CANDIDATE_DIGITS - 1}}}"
 )
+_CARD_OR_IP = re.compile(r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{1,3}(?:\.[0-9]{1,3}){3}")
 _CONTEXT_WORD = re.compile(r"[^\W\d]+|\d+")
 # So many digits in a row are a whole number and no group of one, so a space beside them parts two.
 _PARTING_SPACE = re.compile(r" (?:(?<=[0-9]{13} )|(?=[0-9]{13}))")
@@ -75,13 +80,16 @@ def find_mentions(text: str) -> list[Mention]:
     Two numbers with only a space between them match as one, which then fails its test. So the
     rest of the text is searched again with such neighbours parted, and after that for candidates.
     """
+
+    def mention(kind: str, start: int, end: int) -> Mention:
+        value = text[start:end]
+        refuted = kind == IDENTIFIER and bool(_CARD_OR_IP.fullmatch(value))
+        return Mention(kind, start, end, instance_of(value), _patterns(text, start, end), refuted)
+
     seeds = list(_valid(text, SEED_KINDS))
     rest = _PARTING_SPACE.sub("\n", _blanked(text, seeds))
     numbers = sorted((NUMBER, start, end) for _, start, end in _valid(rest, ("card", "phone")))
-    return [
-        Mention(kind, start, end, instance_of(text[start:end]), _patterns(text, start, end))
-        for kind, start, end in [*seeds, *numbers, *_candidates(_blanked(rest, numbers))]
-    ]
+    return [mention(*span) for span in [*seeds, *numbers, *_candidates(_blanked(rest, numbers))]]
 
 
 def instance_of(value: str) -> int:

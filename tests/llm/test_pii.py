@@ -20,6 +20,8 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+PHONES = [f"+1 202 555 01{at:02d}" for at in range(100)]
+EMAILS = [f"user{at}@mail.example.com" for at in range(20)]
 
 
 def plain_seeds(text):
@@ -122,6 +124,35 @@ def test_patterns_discover_identifiers_step_by_step(shuffling_spark):
     assert discovered(Bootstrapping(iterations=1, seeds=given)) == [*local, *local, *orders]
 
 
+def identifiers_after(spark, values_by_context):
+    texts = [f"{words} {value}" for words, values in values_by_context.items() for value in values]
+    found = rows(find_personal_data(documents(spark, enumerate(texts))))
+    added = [(at, span) for at, spans in found for span in spans if span.kind == IDENTIFIER]
+    return [texts[at][span.start : span.end] for at, span in added]
+
+
+def test_unknown_candidates_neither_sink_nor_carry_a_pattern(spark):
+    local = [f"555-01{at:02d}" for at in range(70)]
+    dates = [f"{year}-01-05" for year in range(1900, 2000)]
+    given = {"call me at": PHONES + local, "on": PHONES[:10] + dates}
+    assert identifiers_after(spark, given) == local
+
+
+@pytest.mark.parametrize("each", [3, 20])
+def test_known_instances_of_all_kinds_support_a_pattern(spark, each):
+    unknown = ["555-0100", "jo@intranet"]
+    assert identifiers_after(spark, {"contact": PHONES[:each] + EMAILS[:each] + unknown}) == unknown
+
+
+def test_a_value_that_fails_its_test_needs_a_pattern_of_one_kind(spark):
+    given = {
+        "the": [*PHONES[:20], *EMAILS[:20], "4111111111111112", "192.0.2.300"],
+        "host": [*(f"192.0.2.{at}" for at in range(20)), "192.0.2.256"],
+        "build": [*PHONES[:10], *(f"10.0.300.{at}" for at in range(10)), "20240105"],
+    }
+    assert identifiers_after(spark, given) == ["192.0.2.256"]
+
+
 def test_odd_rows_are_reported_and_redacted(spark):
     changed = {
         "🙂 jo@mail.example.com, 10.0.0.256 or 10.0.0.1": "🙂 [EMAIL], 10.0.0.256 or [IP]",
