@@ -6,7 +6,7 @@ one. They must tell all rows apart; the results then do not depend on partitioni
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,14 +41,22 @@ def with_place(frame: DataFrame, groups: Sequence[str], order: Order) -> DataFra
 
 def with_running_total(frame: DataFrame, order: Order, weight: str, name: str) -> DataFrame:
     """Add up an integer column over each row and all rows before it."""
+    return with_running_totals(frame, order, {name: weight})
+
+
+def with_running_totals(frame: DataFrame, order: Order, weights: Mapping[str, str]) -> DataFrame:
+    """As ``with_running_total``, for several columns by the names of their totals, in one sort."""
     ranges = _sorted_ranges(frame, order)
     so_far = (
         Window.partitionBy("_range")
         .orderBy("_offset")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    total = _total_before_range(ranges, F.col(weight)) + F.sum(weight).over(so_far)
-    return ranges.withColumn(name, total).drop("_range", "_offset")
+    totals = {
+        name: _total_before_range(ranges, F.col(weight)) + F.sum(weight).over(so_far)
+        for name, weight in weights.items()
+    }
+    return ranges.withColumns(totals).drop("_range", "_offset")
 
 
 def slice_rows(frame: DataFrame, order: Sequence[str], start: int, stop: int) -> DataFrame:
