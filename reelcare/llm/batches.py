@@ -63,7 +63,7 @@ def with_computed(
     """Add the columns of ``schema``, replacing any of the same name.
 
     ``prepare`` runs once per task. The function that it returns gets a slice of each input, the
-    first of which is a text or a list, and returns one array per new column.
+    first of which is a text, bytes or a list, and returns one array per new column.
     """
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
@@ -101,6 +101,7 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sizes = 4 * pc.list_value_length(first).fill_null(0).to_numpy()
     else:
         sizes = pc.binary_length(first).to_numpy()
+    if pa.types.is_large_string(first.type):
         batch = batch.set_column(0, "text", first.cast(pa.string()))
     for start, stop in runs(sizes, _SLICE_BYTES):
         yield batch.slice(start, stop - start)

@@ -11,6 +11,7 @@ from reelcare.sources import files
 from reelcare.sources.tables import spread_scan
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
+BYTE_RANKS_FILE = "byte_bpe_50k.tiktoken"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 # Models hold an entry per language, so this bounds what is collected and sent to the tasks.

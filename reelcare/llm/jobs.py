@@ -10,13 +10,22 @@ from reelcare.llm import (
     packing,
     pieces,
     pii,
+    prefix_trie,
     quality,
+    rank_codec,
+    repair,
     search,
     simhash,
     style_tree,
     token_counts,
 )
-from reelcare.llm.inputs import BYTE_BPE_FILE, PIECE_MODEL_FILE, read_corpus_table, tokenizer_file
+from reelcare.llm.inputs import (
+    BYTE_BPE_FILE,
+    BYTE_RANKS_FILE,
+    PIECE_MODEL_FILE,
+    read_corpus_table,
+    tokenizer_file,
+)
 from reelcare.llm.pii_rules import SEED_KINDS
 
 
@@ -108,3 +117,33 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         f"sha2({listed(validated)}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )
+
+
+def byte_pair_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode every document with byte-level BPE, and digest the ids and the bytes."""
+    ranks = tokenizer_file(BYTE_RANKS_FILE, tokenizer_dir)
+    encoded = rank_codec.encode(read_corpus_table(spark, data_dir, "documents"), ranks, packed=True)
+    return rank_codec.decode(encoded, ranks).selectExpr(
+        "doc_id",
+        "length(ids) div 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite every conversation with the cheapest edits that make its roles alternate."""
+    rows = read_corpus_table(spark, data_dir, "conversations")
+    return repair.repair_conversations(rows).turns.drop("part")
+
+
+def conversation_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every conversation's faults, and name the cheapest edits that would repair it."""
+    return repair.repair_conversations(read_corpus_table(spark, data_dir, "conversations")).report
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the trie of the conversations' first turns, with what sharing each subtree saves."""
+    return prefix_trie.prefix_trie(read_corpus_table(spark, data_dir, "conversations"))
