@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from reelcare.functions.rules import KeywordRule, keyword_classify, matching_labels
 from reelcare.operators.joins import anti_join_null_aware, skew_join
 from reelcare.plans.claims.study import DEFAULT_STUDY, Study
-from reelcare.sources.tables import read_table, replace_table
+from reelcare.sources.releases import release_table
+from reelcare.sources.tables import read_table
 from reelcare.workspace import output_folder
 
 # Spellings of the diabetes types in diagnosis descriptions. Pipes and trailing spaces are
@@ -116,6 +117,15 @@ def all_codes(lists: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     return cohort_codes(lists, study).union(comorbidity_codes(lists))
 
 
+def code_set_tables(spark: SparkSession, data_dir: str, study: Study) -> dict[str, DataFrame]:
+    """Both tables of code sets, by the names under which they are published."""
+    lists = read_table(spark, data_dir, "code_lists")
+    return {
+        "cohort_code_sets": cohort_codes(lists, study),
+        "comorbidity_code_sets": comorbidity_codes(lists),
+    }
+
+
 def with_listed_code(claims: DataFrame, lists: DataFrame, list_name: str) -> DataFrame:
     """The claims whose code is in the named list."""
     codes = lists.where(in_list(list_name)).select("code").distinct()
@@ -144,7 +154,7 @@ def cohort_code_sets(
 ) -> DataFrame:
     """Replace the stored table of the thirteen code sets that define the cohorts."""
     codes = cohort_codes(read_table(spark, data_dir, "code_lists"), study)
-    return replace_table(codes, output_folder(spark, output_dir), "cohort_code_sets")
+    return release_table(codes, output_folder(spark, output_dir), "cohort_code_sets")
 
 
 def comorbidity_code_sets(
@@ -152,7 +162,7 @@ def comorbidity_code_sets(
 ) -> DataFrame:
     """Replace the stored table of the six code sets for comorbidities and obesity subtypes."""
     codes = comorbidity_codes(read_table(spark, data_dir, "code_lists"))
-    return replace_table(codes, output_folder(spark, output_dir), "comorbidity_code_sets")
+    return release_table(codes, output_folder(spark, output_dir), "comorbidity_code_sets")
 
 
 def _apply_rules(lists: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

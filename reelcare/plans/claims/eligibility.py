@@ -7,6 +7,7 @@ BMI bands or opt-in answers. All combinations are kept, so count patients and no
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from reelcare.functions.rules import bucketize
 from reelcare.operators.joins import combine_lookups, repeat_rows, skew_join
 from reelcare.operators.mapping import chained_flags
-from reelcare.plans.claims.code_sets import all_codes, cohort_code_sets, comorbidity_code_sets
+from reelcare.plans.claims.code_sets import all_codes, code_set_tables
 from reelcare.plans.claims.cohorts import (
     COMORBIDITY_COHORTS,
     IDENTITY,
@@ -34,7 +35,8 @@ from reelcare.plans.claims.payers import (
     resolve_plans,
 )
 from reelcare.plans.claims.study import DEFAULT_STUDY, NO_MATCH, Study
-from reelcare.sources.tables import read_table, replace_table
+from reelcare.sources.releases import Release
+from reelcare.sources.tables import read_table
 from reelcare.workspace import Scratch, output_folder, run_together
 
 _TEXT_COLUMNS = (
@@ -64,17 +66,17 @@ AGE_BANDS = {
 
 _UNSPECIFIED = f"dx_obesity = 1 AND bmi_band IN ('{NO_MATCH}', 'Other or unspecified obesity')"
 # The grounds on which a patient can qualify.
-_GROUNDS = {
+GROUNDS = {
     "bmi_30_plus": "dx_obesity = 1 AND bmi_band IN ('BMI 30-34.9', 'BMI 35-39.9', 'BMI 40+')",
     "bmi_27_comorbid": "dx_obesity = 1 AND bmi_band = 'BMI 27-29.9' AND comorbid = 1",
     "unspecified_comorbid": f"{_UNSPECIFIED} AND comorbid = 1 AND 1 IN (overweight, induced)",
     "pregnancy_comorbid": "preg_bariatric = 1 AND comorbid = 1",
     "unspecified_morbid": f"{_UNSPECIFIED} AND morbid = 1",
 }
-_QUALIFIES = f"1 IN ({', '.join(_GROUNDS)})"
+_QUALIFIES = f"1 IN ({', '.join(GROUNDS)})"
 # 'final_eligible' looks at neither age nor drugs, so it is no subset of 'pre_final_eligible'.
 ELIGIBILITY_RULES = {
-    **_GROUNDS,
+    **GROUNDS,
     "unspecified_pediatric": f"{_UNSPECIFIED} AND pediatric = 1",
     "pediatric_only": (
         "unspecified_pediatric = 1"
@@ -99,17 +101,20 @@ def counted_profile(
     study: Study,
     scratch: Scratch | None = None,
     feeds: Feeds | None = None,
+    flags: DataFrame | None = None,
 ) -> DataFrame:
     """``PROFILE_COLUMNS``, and ``copies`` for how many rows of the profile each row stands for.
 
     The passes over the claims, the formulary and the register run side by side. Their results are
-    kept in ``scratch``, so that nothing later can cause them to be repeated.
+    kept in ``scratch``, so that nothing later can cause them to be repeated. A caller that has
+    stored each identity's ``flags`` already can pass them.
     """
     keep = (scratch or Scratch(spark)).keep
     claims, paid = read_claims(spark, data_dir, feeds, study)
+    lists = read_table(spark, data_dir, "code_lists")
     flags, terms, recorded, traits = run_together(
         spark,
-        lambda: keep(_patient_flags(claims, read_table(spark, data_dir, "code_lists"), study)),
+        lambda: keep(_patient_flags(claims, lists, study)) if flags is None else flags,
         lambda: keep(_plan_terms(spark, data_dir, study)),
         lambda: keep(read_recorded_plans(spark, data_dir, study)),
         lambda: keep(patient_traits(spark, data_dir)),
@@ -160,24 +165,32 @@ def patient_eligibility(
 ) -> DataFrame:
     """Run the whole monthly job, from raw claims to the patient table with eligibility flags.
 
-    It replaces the tables ``cohort_code_sets``, ``comorbidity_code_sets`` and
-    ``patient_eligibility``, and leaves nothing else behind. It depends on no earlier output, so
-    a stopped run is simply run again. ``feeds`` may give each feed's claims and plan table by
-    name, in place of the stacked claims.
+    It publishes the tables ``cohort_code_sets``, ``comorbidity_code_sets`` and
+    ``patient_eligibility`` together, and leaves nothing else behind. It depends on no earlier
+    output, so a stopped run is simply run again. ``feeds`` may give each feed's claims and plan
+    table by name, in place of the stacked claims.
     """
-    folder = output_folder(spark, output_dir)
+    with Scratch(spark) as scratch, Release(spark, output_folder(spark, output_dir)) as release:
+        return add_monthly_tables(release, scratch, data_dir, study, feeds)
 
-    def store_patients() -> DataFrame:
-        with Scratch(spark) as scratch:
-            profile = repeat_rows(counted_profile(spark, data_dir, study, scratch, feeds), "copies")
-            return replace_table(with_eligibility(profile), folder, "patient_eligibility")
 
-    patients, *_ = run_together(
-        spark,
-        store_patients,
-        lambda: cohort_code_sets(spark, data_dir, folder, study),
-        lambda: comorbidity_code_sets(spark, data_dir, folder),
-    )
+def add_monthly_tables(
+    release: Release,
+    scratch: Scratch,
+    data_dir: str,
+    study: Study,
+    feeds: Feeds | None = None,
+    flags: DataFrame | None = None,
+) -> DataFrame:
+    """Add the monthly job's three tables to a release, and return the patients' stored rows."""
+    spark = release.spark
+
+    def add_patients() -> DataFrame:
+        profile = counted_profile(spark, data_dir, study, scratch, feeds, flags)
+        return release.add("patient_eligibility", with_eligibility(repeat_rows(profile, "copies")))
+
+    code_sets = code_set_tables(spark, data_dir, study).items()
+    patients, *_ = run_together(spark, add_patients, *(partial(release.add, *t) for t in code_sets))
     return patients
 
 

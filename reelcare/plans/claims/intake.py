@@ -12,7 +12,8 @@ from reelcare.operators.stacking import stack
 from reelcare.plans.claims.payers import with_plan_source
 from reelcare.plans.claims.study import DEFAULT_STUDY, PLACEHOLDER_DATE, Study
 from reelcare.sources.keyed_table import KeyedTable
-from reelcare.sources.tables import read_table, replace_table
+from reelcare.sources.releases import Release
+from reelcare.sources.tables import read_table
 from reelcare.workspace import output_folder, run_together
 
 # The claim id comes first because sorts and merges compare the first key column fastest.
@@ -43,9 +44,11 @@ def claims_load_validation(
 ) -> DataFrame:
     """Store the usable claims by feed and month, quarantine the others, and count both.
 
-    The counts are taken from the stored tables ``accepted_claims`` and ``quarantined_claims``.
+    The counts are taken from the tables ``accepted_claims`` and ``quarantined_claims``, which are
+    published together. In a folder without ``claims``, the other jobs read the accepted ones, and
+    only the months that they need.
     """
-    folder = output_folder(spark, output_dir)
+    release = Release(spark, output_folder(spark, output_dir))
     claims, plans = (read_table(spark, data_dir, name) for name in ("claims", "payer_plans"))
     judged = with_verdict(claims, plans, study)
     is_accepted = F.col("verdict") == ACCEPTED
@@ -55,17 +58,17 @@ def claims_load_validation(
         month = F.trunc("service_date", "month")
         rows = judged.where(is_accepted).withColumn("service_month", month)
         # Rebalancing gives each folder few files, yet splits a large month over many tasks.
-        stored = replace_table(rows.hint("rebalance", *parts), folder, "accepted_claims", parts)
+        stored = release.add("accepted_claims", rows.hint("rebalance", *parts), parts)
         # A folder name cannot tell an empty feed name from null.
         return stored.fillna("", ["feed"])
 
     def store_rejected() -> DataFrame:
-        return replace_table(judged.where(~is_accepted), folder, "quarantined_claims")
+        return release.add("quarantined_claims", judged.where(~is_accepted))
 
-    return (
-        stack(run_together(spark, store_accepted, store_rejected))
-        .groupBy("feed", "verdict")
-        .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT claim_id) AS claim_count"))
+    with release:
+        stored = stack(run_together(spark, store_accepted, store_rejected))
+    return stored.groupBy("feed", "verdict").agg(
+        F.expr("count(*) AS row_count"), F.expr("count(DISTINCT claim_id) AS claim_count")
     )
 
 

@@ -10,6 +10,7 @@ from reelcare.functions.parsing import numeric_id
 from reelcare.operators.mapping import compute_once
 from reelcare.operators.ranking import last_per_group
 from reelcare.plans.films.nested import director_names, release_year, viewer_rating
+from reelcare.sources.releases import Release
 from reelcare.sources.tables import read_table, replace_table
 from reelcare.workspace import materialize, output_folder, run_together
 
@@ -55,7 +56,6 @@ def film_credit_members(
 
     A list that cannot be read gives no rows; it is kept as it is in ``unreadable_credit_lists``.
     """
-    folder = output_folder(spark, output_dir)
     lists = read_table(spark, data_dir, "film_credits", spread=True).selectExpr(
         "row_no", "film_id", "stack(2, 'cast', cast_list, 'crew', crew_list) AS (list_kind, text)"
     )
@@ -71,11 +71,12 @@ def film_credit_members(
         "try_cast(person.credited AS boolean) AS credited",
     )
     unreadable = lists.where(F.isnotnull("text") & ~is_record_list("text"))
-    stored, _ = run_together(
-        spark,
-        lambda: replace_table(members, folder, "credit_members"),
-        lambda: replace_table(unreadable, folder, "unreadable_credit_lists"),
-    )
+    with Release(spark, output_folder(spark, output_dir)) as release:
+        stored, _ = run_together(
+            spark,
+            lambda: release.add("credit_members", members),
+            lambda: release.add("unreadable_credit_lists", unreadable),
+        )
     return stored
 
 

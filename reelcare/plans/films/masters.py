@@ -27,7 +27,7 @@ from reelcare.plans.films.rules import (
     CatalogRules,
 )
 from reelcare.plans.films.scraped import read_scraped
-from reelcare.sources.tables import replace_table
+from reelcare.sources.releases import Release
 from reelcare.workspace import materialize, materialize_all, output_folder
 
 _SOURCES = ["scraped", "flat", "nested"]
@@ -66,16 +66,16 @@ def film_master_records(
     films = with_place(films, ["movie_title"], ["first_row"])
     films = films.withColumn("version_no", F.expr("int(place)"))
 
-    folder = output_folder(spark, output_dir)
     lineage = skew_join(rows, films.select("component", "version_no"), ["component"]).select(
         F.lit(_SOURCES)[F.col("source")].alias("source"), *_SOURCE_KEYS, "movie_title", "version_no"
     )
-    replace_table(lineage, folder, "film_master_sources")
     masters = films.select(
         *("movie_title", "version_no", "title_year", "director_name", "actors.*", "genres"),
         *("row_count", "source_count"),
     )
-    return replace_table(masters, folder, "film_masters")
+    with Release(spark, output_folder(spark, output_dir)) as release:
+        release.add("film_master_sources", lineage)
+        return release.add("film_masters", masters)
 
 
 def _known(value: Column) -> Column:

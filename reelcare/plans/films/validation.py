@@ -14,7 +14,8 @@ from reelcare.functions.text import empty_to_null
 from reelcare.operators.joins import skew_join
 from reelcare.operators.stacking import labelled
 from reelcare.plans.films.nested import NESTED_TABLES
-from reelcare.sources.tables import read_table, replace_table
+from reelcare.sources.releases import Release
+from reelcare.sources.tables import read_table
 from reelcare.workspace import materialize, output_folder, run_together
 
 
@@ -27,7 +28,7 @@ def film_source_validation(
     ``checked_<table>/verdict=sound`` and ``checked_<table>/verdict=quarantine``; so every row
     lands in exactly one of the two.
     """
-    folder = output_folder(spark, output_dir)
+    release = Release(spark, output_folder(spark, output_dir))
     tables = {
         name: read_table(spark, data_dir, name, spread=True).withColumn(
             "film_key", numeric_id("film_id")
@@ -44,11 +45,12 @@ def film_source_validation(
             .drop(*ids.columns)
             .withColumn("verdict", F.expr("if(size(faults) = 0, 'sound', 'quarantine')"))
         )
-        stored = replace_table(rows, folder, f"checked_{name}", partition_by=["verdict"])
+        stored = release.add(f"checked_{name}", rows, partition_by=["verdict"])
         quarantine = stored.where("verdict = 'quarantine'")
         return quarantine.selectExpr("row_no", "explode(faults) AS fault")
 
-    faults = run_together(spark, *(partial(check, name) for name in NESTED_TABLES))
+    with release:
+        faults = run_together(spark, *(partial(check, name) for name in NESTED_TABLES))
     return labelled(dict(zip(NESTED_TABLES, faults)), "source_table")
 
 

@@ -27,9 +27,14 @@ class Extent(NamedTuple):
     is_folder: bool
 
 
+def database_of(location: str) -> str | None:
+    """The database that a location names, or None if it is a folder."""
+    return location.removeprefix(CATALOG_PREFIX) if location.startswith(CATALOG_PREFIX) else None
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as Hadoop names it."""
-    if path.startswith(CATALOG_PREFIX):
+    if database_of(path):
         raise ValueError(f"this job works on files, so it needs a folder in place of {path}")
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -84,7 +89,7 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 
 def version_name() -> str:
     """A new name part that sorts by time."""
-    return f"{dt.datetime.now(dt.UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
+    return f"{dt.datetime.now(dt.UTC):%Y%m%d_%H%M%S%f}_{uuid.uuid4().hex[:8]}"
 
 
 def publish(
@@ -124,6 +129,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{_SEAL}")
 
 
+def latest_complete(spark: SparkSession, path: str) -> str | None:
+    """The path if it is complete, or else the version that a stopped ``publish`` moved aside."""
+    if is_complete(spark, path):
+        return path
+    parent, _, name = qualified(spark, path).rpartition("/")
+    seal = last_match(spark, f"{parent}/{SUPERSEDED}/{name}-[0-9]*/{_SEAL}")
+    return seal and seal.removesuffix(f"/{_SEAL}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     system, location = resolve(spark, path)

@@ -37,6 +37,7 @@ from reelcare.plans.claims.payers import best_guess_plan, plan_opt_in
 from reelcare.plans.claims.study import Study
 from reelcare.sources import files
 from reelcare.sources.keyed_table import KeyedTable
+from reelcare.sources.releases import Published
 from reelcare.sources.schemas import SCHEMAS
 from reelcare.sources.tables import read_table
 from tests.support import (
@@ -188,13 +189,14 @@ def test_a_stopped_monthly_run_is_repeated_and_leaves_nothing_else(
 ):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
-    with stopping_at(monkeypatch, eligibility, "replace_table"), pytest.raises(Stopped):
+    with stopping_at(monkeypatch, eligibility, "with_eligibility"), pytest.raises(Stopped):
         patient_eligibility(spark, odd_dir, str(tmp_path))
     patient_eligibility(spark, odd_dir, str(tmp_path))
-    tables = sorted(path.name for path in tmp_path.iterdir() if path.name != files.SUPERSEDED)
+    (releases,) = tmp_path.iterdir()
+    tables = sorted(path.name for path in releases.glob("*/*"))
     assert tables == ["cohort_code_sets", "comorbidity_code_sets", "patient_eligibility"]
     for name in tables:
-        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), odd_dir, duckdb_sql(name))
+        assert_matches_sql(Published(spark, str(tmp_path)).read(name), odd_dir, duckdb_sql(name))
     assert set(shared.iterdir()) == before
 
 
@@ -240,9 +242,10 @@ def test_loading_twice_stores_each_claim_once(spark, tmp_path):
     for _ in range(2):
         counts = claims_load_validation(spark, data, f"{tmp_path}/out")
     assert_matches_sql(counts, data, duckdb_sql("claims_load_validation"))
-    january = f"{tmp_path}/out/accepted_claims/feed=pharmacy_a/service_month=2024-01-01"
+    published = Published(spark, f"{tmp_path}/out")
+    january = f"{published.path('accepted_claims')}/feed=pharmacy_a/service_month=2024-01-01"
     assert rows(spark.read.parquet(january), "patient_id") == [("007",)]
-    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantined_claims")
+    quarantine = published.read("quarantined_claims")
     assert rows(quarantine, "patient_id", "verdict") == [("", "no_patient")]
 
 

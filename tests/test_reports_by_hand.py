@@ -6,6 +6,7 @@ import pytest
 
 from reelcare.jobs import JOBS
 from reelcare.plans.claims.study import Study
+from reelcare.sources.releases import Published
 from tests.support import assert_same_rows, claim, day, rows, write_tables
 from tests.test_film_jobs import SOURCES, credit, flat, lookup, names, nested, page
 
@@ -201,7 +202,7 @@ def test_master_records_follow_chains_and_keep_remakes_apart(spark, run, tmp_pat
         ("kite", 2, 1980, "flat director", "ann", None, None, "drama war", 1, 1),
         ("kite", 3, 1971, None, None, None, None, "drama war", 2, 1),
     ]
-    lineage = spark.read.parquet(f"{tmp_path}/out/film_master_sources")
+    lineage = Published(spark, f"{tmp_path}/out").read("film_master_sources")
     found = rows(lineage, "source", "row_no", "version_no")
     assert [version for *_, version in found] == [1, 2, 1, 3, 3, 1]
 
