@@ -2,38 +2,39 @@
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from reelcare.functions.rules import any_holds, first_match
 from reelcare.functions.sql import quoted
+from reelcare.operators.mapping import compute_once
 from reelcare.sources import files
+from reelcare.sources.csv_records import CsvRecords, read_records
 from reelcare.sources.schemas import match_columns
 
 # Whole fields that spreadsheet and data-frame exports use for "no value".
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 
+# What a record can be: of the header's width, narrower, wider, or holding text where a number or a
+# date belongs. The first two give a row of values.
+OK, SHORT, SURPLUS, UNFIT = VERDICTS = ("ok", "short", "surplus", "unfit")
+
 # Quotes are doubled and a backslash is plain text. Spark's defaults would also trim spaces.
 _DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "emptyValue": "",
+    "lineSep": "\n",
 }
-
-# Spark's own file names gain a digit after part-99999, so among those the shorter comes first.
-_FILE_ORDER = """struct(
-    if(startswith(_metadata.file_name, 'part-'), length(_metadata.file_name), 0),
-    _metadata.file_name,
-    _metadata.file_block_start,
-    monotonically_increasing_id())"""
+_FIELD = r'((?:"(?:[^"]++|"")*+")?[^,]*+),'
 
 
-def write_csv(frame: DataFrame, path: str, index: str | None = None) -> None:
-    """Replace the folder with one headed file per partition, named in partition order.
+def csv_writer(frame: DataFrame, index: str | None = None) -> DataFrameWriter:
+    """A writer of one headed file per partition, named in partition order.
 
     The ``index`` column, if any, goes first under an empty header. Null and empty text are
     both written as an empty field.
@@ -41,24 +42,12 @@ def write_csv(frame: DataFrame, path: str, index: str | None = None) -> None:
     if index:
         others = [quoted(name) for name in frame.columns if name != index]
         frame = frame.select(F.col(index).alias(""), *others)
-    writer = frame.write.options(**_DIALECT, emptyValue="", lineSep="\n")
-    files.publish(frame.sparkSession, path, writer.csv)
-
+    return frame.write.format("csv").options(**_DIALECT)
 
-def has_multiline_fields(spark: SparkSession, path: str) -> bool:
-    """Whether any line ends inside quotes. This scan can be split even if the files cannot."""
-    lines = spark.read.option("lineSep", "\n").text(path)
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return not lines.where(f"({quotes}) % 2 = 1").isEmpty()
 
-
-def read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The column names and the line ending of a CSV file, or of a folder of like files."""
-    first = spark.read.option("lineSep", "\n").text(path).first()
-    if first is None:
-        raise ValueError(f"{path} has no header line")
-    line = first.value.removeprefix("\ufeff")
-    return next(csv.reader([line])), "\r\n" if line.endswith("\r") else "\n"
+def write_csv(frame: DataFrame, path: str, index: str | None = None) -> None:
+    """Replace a folder with the files of ``csv_writer``."""
+    files.publish(frame.sparkSession, path, csv_writer(frame, index).save)
 
 
 def read_csv(
@@ -68,52 +57,116 @@ def read_csv(
     *,
     missing: Sequence[str] = MISSING_MARKERS,
     order: str | None = None,
-    multiline: bool = True,
     strict: bool = True,
 ) -> DataFrame:
-    """Read headed CSV files into typed columns.
+    """Read headed CSV files into typed columns. Even one file is read by many tasks.
+
+    A record with more or fewer fields than the header fails the read, and is named. To set such
+    records aside instead, use ``judge_records``.
 
     :param schema: the wanted columns and their types. They are found by name, and the read
         fails if the header lacks one. ``None`` reads all columns and infers their types, which
         takes one more pass. An unnamed column is called ``_c<position>``.
     :param missing: whole fields that mean null, quoted or not.
-    :param order: name for an extra column that sorts the rows as the files hold them.
-    :param multiline: whether quoted fields may hold line breaks. Such files cannot be split,
-        so turn it off for very large files that have none.
+    :param order: name for an extra column that numbers the rows from 0 as the files hold them.
     :param strict: fail on text that does not fit its type, instead of reading it as null.
     """
-    header, line_ending = read_header(spark, path)
-    names = [name or f"_c{position}" for position, name in enumerate(header)]
-    found = match_columns(path, names, schema or names)
-    raw = (
-        spark.read.schema(StructType([StructField(name, StringType()) for name in header]))
-        .options(**_DIALECT, charToEscapeQuoteEscaping='"', enforceSchema=False)
-        .options(multiLine=multiline, lineSep=line_ending)
-        .csv(path)
-    )
-    extra = [order] if order else []
-    if order:
-        raw = raw.selectExpr("*", _FILE_ORDER)
-    cells = {name: F.col(quoted(source)) for name, source in found.items()}
-    text = raw.toDF(*names, *extra).select(
-        *(F.when(~cell.isin(*missing), cell).alias(name) for name, cell in cells.items()), *extra
+    records = read_records(spark, path)
+    return typed_rows(records, schema, missing=missing, order=order, strict=strict)
+
+
+def typed_rows(
+    records: CsvRecords,
+    schema: Mapping[str, str] | None = None,
+    *,
+    missing: Sequence[str] = MISSING_MARKERS,
+    order: str | None = None,
+    strict: bool = True,
+) -> DataFrame:
+    """As ``read_csv``, for records that are already found."""
+    width, count = len(records.header), F.size("fields")
+    complaint = _complaint(F.lit("has "), count, F.lit(f" fields instead of {width}: "), "raw")
+    checked = F.when(count == width, F.col("fields")).otherwise(F.raise_error(complaint))
+    # Behind a generator, the check runs before any filter that could hide the record.
+    rows = compute_once(_with_fields(records), checked=checked)
+    texts = _texts(records, "checked", schema, missing)
+    if not schema:
+        schema = _infer_types(rows.select(*(t.alias(n) for n, t in texts.items())), list(texts))
+
+    def value(name: str, kind: str) -> Column:
+        text, converted = texts[name], _convert(texts[name], kind)
+        if kind == "string" or not strict:
+            return converted
+        unfit = _complaint(F.lit(f"is unfit: column {name} needs {kind} values but holds: "), text)
+        return F.coalesce(converted, F.when(text.isNotNull(), F.raise_error(unfit)))
+
+    numbering = [F.col("record_no").alias(order)] if order else []
+    return rows.select(*(value(*column).alias(column[0]) for column in schema.items()), *numbering)
+
+
+def judge_records(
+    records: CsvRecords, schema: Mapping[str, str], missing: Sequence[str] = MISSING_MARKERS
+) -> DataFrame:
+    """Every record with its ``field_count``, one of the ``VERDICTS``, and its typed ``values``.
+
+    The fields that a short record lacks are null. In a record with surplus fields it is unknown
+    which ones have moved, so it keeps only the file's first column. Nothing fails the read.
+    """
+    width, count = len(records.header), F.size("fields")
+    texts = _texts(records, "fields", schema, missing)
+    values = {name: _convert(texts[name], kind) for name, kind in schema.items()}
+    is_unfit = any_holds(texts[name].isNotNull() & values[name].isNull() for name in schema)
+    verdict = first_match([(count > width, SURPLUS), (is_unfit, UNFIT), (count < width, SHORT)], OK)
+    sure = (
+        (F.when(count <= width, values[name]) if position else values[name]).alias(name)
+        for name, position in _positions(records, schema).items()
     )
-    types = schema or _infer_types(text, names)
-    return text.withColumns(
-        {name: _convert(name, kind, strict) for name, kind in types.items() if kind != "string"}
+    return _with_fields(records).select(
+        *records.rows.columns,
+        count.alias("field_count"),
+        verdict.alias("verdict"),
+        F.struct(*sure).alias("values"),
     )
 
 
-def _convert(name: str, kind: str, strict: bool) -> Column:
-    text = F.col(quoted(name))
+def _with_fields(records: CsvRecords) -> DataFrame:
+    """Cut each record at the commas outside quotes. The fields keep their quotes for now."""
+    raw = F.col("raw")
+    by_grammar = F.regexp_extract_all(F.concat(raw, F.lit(",")), F.lit(_FIELD), 1)
+    fields = F.when(raw.contains('"'), by_grammar).otherwise(F.split(raw, ","))
+    return compute_once(records.rows, fields=fields)
+
+
+def _positions(records: CsvRecords, schema: Mapping[str, str] | None) -> dict[str, int]:
+    names = [name or f"_c{position}" for position, name in enumerate(records.header)]
+    found = match_columns(records.path, names, schema or names)
+    return {name: names.index(source) for name, source in found.items()}
+
+
+def _texts(
+    records: CsvRecords, fields: str, schema: Mapping[str, str] | None, missing: Sequence[str]
+) -> dict[str, Column]:
+    def text_at(position: int) -> Column:
+        field = f"get({fields}, {position})"
+        inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+        is_quoted = f"""startswith({field}, '"') AND endswith({field}, '"')"""
+        text = F.expr(f"if({is_quoted}, {inner}, {field})")
+        return F.when(~text.isin(*missing), text)
+
+    return {name: text_at(position) for name, position in _positions(records, schema).items()}
+
+
+def _complaint(*parts: Column | str) -> Column:
+    place = F.format_string("record %d of %s ", "record_no", "file")
+    return F.left(F.concat_ws("", place, *parts), F.lit(1000))
+
+
+def _convert(text: Column, kind: str) -> Column:
     value = text.try_cast(kind)
     if kind in ("int", "bigint"):
         # Data-frame exports write the whole numbers of a column with gaps as 12.0.
         value = F.coalesce(value, F.regexp_replace(text, r"\.0*\s*\z", "").try_cast(kind))
-    if not strict:
-        return value
-    complaint = F.concat(F.lit(f"column {name} needs {kind} values but holds: "), text)
-    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint)))
+    return value
 
 
 def _infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:

@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from reelcare.functions.sql import quoted
-from reelcare.operators.ordering import with_position
 from reelcare.sources import files
-from reelcare.sources.csv import has_multiline_fields, read_csv, read_header
+from reelcare.sources.csv import typed_rows
+from reelcare.sources.csv_records import CsvRecords, read_records
+from reelcare.sources.partitions import MONTH_COLUMNS
+from reelcare.sources.releases import Published, define_view
 from reelcare.sources.schemas import SCHEMAS, ddl, match_columns
 
 ROW_NUMBER = "row_no"
 
+# Results of one job that a folder may hold in place of an input table.
+_STAND_INS = {"claims": "accepted_claims"}
+
 # The usual size of a row group, below which a file gives no further task.
 _BYTES_PER_SPLIT = 128 << 20
 # Compressed text below this size parses faster than another task starts.
@@ -33,52 +38,61 @@ def read_table(
     columns: Sequence[str] | None = None,
     *,
     spread: bool = False,
+    months: bool = False,
 ) -> DataFrame:
     """Read ``<name>.parquet``, or else ``<name>.csv``, with its declared types.
 
     Either may be one file or a folder of files; ``data_dir`` may also be 'catalog:<database>'.
     ``columns`` narrows what the source must have. ``spread`` is for callers that parse long
     texts: if the files are too few for the scan to use all cores, their rows are shared out by
-    the first column. CSV text that does not fit its column's type is an error.
+    the first column. ``months`` adds those of the ``MONTH_COLUMNS`` that are stored, so that
+    filters can skip partitions. A CSV record of the wrong width or types is an error.
     """
     schema = {column: SCHEMAS[name][column] for column in columns or SCHEMAS[name]}
     if qualified := _catalog_name(data_dir, name):
-        return _read_catalog_table(spark, qualified, schema)
+        table = spark.table(qualified)
+        schema |= _month_columns(table.dtypes) if months else {}
+        return _typed_catalog_table(qualified, table, schema)
     path = table_path(spark, data_dir, name)
     extent = files.extent(spark, path)
-    multiline = path.endswith(".csv") and has_multiline_fields(spark, path)
     if path.endswith(".csv"):
-        table = _read_csv_table(spark, path, schema, multiline)
+        table = _read_csv_table(spark, path, schema)
     else:
+        schema |= _month_columns(_stored_columns(spark, path, extent)) if months else {}
         table = read_parquet_table(spark, path, schema, extent, spark.read)
-    return spread_scan(table, extent, splittable=not multiline) if spread else table
-
+    return spread_scan(table, extent) if spread else table
 
-def spread_scan(table: DataFrame, extent: files.Extent, splittable: bool = True) -> DataFrame:
-    """Share out a scan's rows by their first column if its files cannot keep all cores busy.
 
-    Files that cannot be split give one task each, however large they are.
-    """
+def spread_scan(table: DataFrame, extent: files.Extent) -> DataFrame:
+    """Share out a scan's rows by their first column if its files cannot keep all cores busy."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    splits = extent.size // _BYTES_PER_SPLIT
-    wanted = max(splits, min(cores, math.ceil(extent.size / _LEAST_BYTES_PER_TASK)))
-    scanning = max(extent.files, splits) if splittable else extent.files
+    wanted = min(cores, math.ceil(extent.size / _LEAST_BYTES_PER_TASK))
+    scanning = max(extent.files, extent.size // _BYTES_PER_SPLIT)
     return table.repartition(wanted, table[0]) if scanning < wanted else table
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where an input table lies."""
+    """Where an input table lies: as a file or folder of its own, or else as a job published it."""
+    folder = data_dir.rstrip("/")
     for suffix in ("parquet", "csv"):
-        path = f"{data_dir.rstrip('/')}/{name}.{suffix}"
-        if files.exists(spark, path):
+        if files.exists(spark, path := f"{folder}/{name}.{suffix}"):
             return path
+    published = Published(spark, folder)
+    for result in (name, _STAND_INS.get(name)):
+        if result in published.tables:
+            return published.path(result)
     raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
 
 
 def fingerprint(
     spark: SparkSession, data_dir: str, names: Sequence[str], settings: object = None
 ) -> str:
-    """A short text that changes with the files of the named tables, or with the settings."""
+    """A short text that changes with the files of the named tables, or with the settings.
+
+    Tables of Spark's catalog always count as changed.
+    """
+    if files.database_of(data_dir):
+        return files.version_name()
     paths = [table_path(spark, data_dir, name) for name in names]
     origin = repr([settings, *((path, files.listing_hash(spark, path)) for path in paths)])
     return hashlib.sha256(origin.encode()).hexdigest()[:16]
@@ -90,16 +104,14 @@ def replace_table(
     """Store a frame as a table in a folder or in 'catalog:<database>', and return its rows.
 
     An earlier table gives way only once the new one is complete, and is kept under another name.
-    In the catalog, ``name`` is a view of the newest version.
+    In the catalog, ``name`` is a view of the newest version. Tables that belong together need a
+    ``Release`` instead.
     """
     spark = frame.sparkSession
     writer = frame.write.partitionBy(*partition_by) if partition_by else frame.write
     if qualified := _catalog_name(folder, name):
         writer.saveAsTable(version := f"{qualified}_{files.version_name()}")
-        catalog = spark.catalog
-        if catalog.tableExists(qualified) and catalog.getTable(qualified).tableType != "VIEW":
-            spark.sql(f"ALTER TABLE {qualified} RENAME TO {version}_superseded")
-        spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS SELECT * FROM {version}")
+        define_view(spark, qualified, f"SELECT * FROM {version}")
         return spark.table(qualified)
     files.publish(spark, f"{folder}/{name}", writer.parquet)
     return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
@@ -138,7 +150,7 @@ def read_parquet_table(
 
     Spark would read an absent or differently spelled column as null.
     """
-    found = match_columns(path, _stored_columns(spark, path, extent) or list(schema), schema)
+    found = match_columns(path, list(dict(_stored_columns(spark, path, extent)) or schema), schema)
     declared = ddl({found[column]: kind for column, kind in schema.items()})
     table = reader.schema(declared).parquet(path)
     if table.columns == list(schema):
@@ -147,12 +159,15 @@ def read_parquet_table(
 
 
 def _catalog_name(location: str, name: str) -> str | None:
-    database = location.removeprefix(files.CATALOG_PREFIX)
-    return None if database == location else f"{database}.{name}"
+    database = files.database_of(location)
+    return database and f"{database}.{name}"
+
 
+def _month_columns(stored: Sequence[tuple[str, str]]) -> dict[str, str]:
+    return {name: "date" for name in MONTH_COLUMNS.values() if (name, "date") in stored}
 
-def _read_catalog_table(spark: SparkSession, name: str, schema: dict[str, str]) -> DataFrame:
-    table = spark.table(name)
+
+def _typed_catalog_table(name: str, table: DataFrame, schema: dict[str, str]) -> DataFrame:
     found = match_columns(name, table.columns, schema)
     return table.selectExpr(
         *(f"CAST({quoted(found[column])} AS {kind}) AS {column}" for column, kind in schema.items())
@@ -160,25 +175,29 @@ def _read_catalog_table(spark: SparkSession, name: str, schema: dict[str, str])
 
 
 @lru_cache(maxsize=64)
-def _stored_columns(spark: SparkSession, path: str, extent: files.Extent) -> tuple[str, ...]:
-    """A Parquet table's column names; none if it has no files yet.
+def _stored_columns(spark: SparkSession, path: str, extent: files.Extent) -> tuple[tuple, ...]:
+    """A Parquet table's column names and types; none if it has no files yet.
 
     ``extent`` makes the cache notice a rewritten table.
     """
     try:
-        return tuple(spark.read.parquet(path).columns)
+        return tuple(spark.read.parquet(path).dtypes)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return ()
         raise
 
 
-def _read_csv_table(
-    spark: SparkSession, path: str, schema: dict[str, str], multiline: bool
-) -> DataFrame:
+@lru_cache(maxsize=64)
+def _csv_records(spark: SparkSession, path: str, listing: str) -> CsvRecords:
+    """Files are surveyed once, however many steps read them, until their ``listing`` changes."""
+    return read_records(spark, path)
+
+
+def _read_csv_table(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFrame:
     """Row order stands in for absent row numbers."""
-    if ROW_NUMBER not in schema or ROW_NUMBER in read_header(spark, path)[0]:
-        return read_csv(spark, path, schema, multiline=multiline)
+    records = _csv_records(spark, path, files.listing_hash(spark, path))
+    if ROW_NUMBER not in schema or ROW_NUMBER in records.header:
+        return typed_rows(records, schema)
     stored = {column: kind for column, kind in schema.items() if column != ROW_NUMBER}
-    table = read_csv(spark, path, stored, order="file_order", multiline=multiline)
-    return with_position(table, ["file_order"], ROW_NUMBER).select(*schema)
+    return typed_rows(records, stored, order=ROW_NUMBER).select(*schema)

@@ -134,6 +134,20 @@ def executed_plan(result: DataFrame) -> str:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], Any]) -> int:
     """How many rows the jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], Any]) -> int:
+    """How many bytes the jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def scanned_rows(spark: SparkSession, action: Callable[[], Any]) -> int:
+    """How many rows the jobs of an action read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], Any]) -> list[Any]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -145,7 +159,7 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], Any]) -> int:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     # Spark forgets skipped stages first, and those wrote nothing.
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 def assert_scalable(result: DataFrame) -> None:
