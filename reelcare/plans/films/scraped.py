@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcare.functions.names import edit_names, json_names
@@ -19,7 +19,7 @@ from reelcare.plans.films.rules import (
     TEXT_COLUMNS,
     CatalogRules,
 )
-from reelcare.sources.html import page_grids, page_tables, table_cells, table_grid
+from reelcare.sources.html import WIDEST_CELL, page_grids, page_tables, table_cells
 from reelcare.sources.tables import read_table, replace_table
 from reelcare.workspace import materialize, output_folder
 
@@ -51,21 +51,21 @@ def quarterly_tables(pages: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> D
     ``title_at`` and ``credit_at`` index the items of ``rows``, and are -1 without that header.
     """
     wanted = {year: sorted(set(positions)) for year, positions in rules.table_positions.items()}
-    chosen = "inline(transform(positions, i -> struct(i AS table_idx, get(tables, i) AS markup)))"
-    place = ("page_id", "list_year", "table_idx")
+
+    def column_of(header: str) -> Column:
+        return (F.coalesce(F.array_position("header", header), F.lit(0)) - 1).cast("int")
+
     return (
         pages.where(F.col("list_year").isin(*wanted))
-        .withColumns({"tables": page_tables("html"), "positions": recode("list_year", wanted)})
-        .selectExpr("page_id", "list_year", chosen)
-        .select(*place, F.isnotnull("markup").alias("is_present"), table_grid("markup"))
+        .select("page_id", "list_year", page_tables("html", recode("list_year", wanted)))
         .select(
-            *place,
+            *("page_id", "list_year", "table_idx"),
             recode("list_year", rules.title_years, F.col("list_year")).alias("title_year"),
-            "is_present",
+            F.isnotnull("header").alias("is_present"),
             "invalid_span",
             "rows",
-            (F.array_position("header", rules.title_header) - 1).cast("int").alias("title_at"),
-            (F.array_position("header", rules.credit_header) - 1).cast("int").alias("credit_at"),
+            column_of(rules.title_header).alias("title_at"),
+            column_of(rules.credit_header).alias("credit_at"),
         )
     )
 
@@ -119,14 +119,18 @@ def read_scraped(
 
 
 def film_page_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    widest_cell: int = WIDEST_CELL,
 ) -> DataFrame:
     """Extract every table of the stored pages as cells under their headers, spans filled in.
 
-    Tables with a header cell wider than HTML allows are reported in ``invalid_header_spans``.
+    Tables with a header cell of more than ``widest_cell`` columns are reported in
+    ``invalid_header_spans``.
     """
     pages = read_table(spark, data_dir, "film_pages", ["page_id", "html"], spread=True)
-    grids = materialize(page_grids(pages))
+    grids = materialize(page_grids(pages, widest_cell=widest_cell).drop("parent_idx"))
     report = grids.where("invalid_span").select("page_id", "table_idx")
     replace_table(report, output_folder(spark, output_dir), "invalid_header_spans")
     return table_cells(grids)

@@ -1,7 +1,7 @@
-"""Tables of stored web pages.
+"""Tables of stored web pages, including those that stand inside other tables' cells.
 
-Spark strips the markup that does not matter and cuts a page into tables. Only the tables that
-a job wants reach Python, which fills in row and column spans and decodes entities.
+Spark strips the markup that does not matter. Python then matches the table tags by their depth,
+and for the tables that a job wants, fills in row and column spans and decodes entities.
 """
 
 from __future__ import annotations
@@ -9,11 +9,16 @@ from __future__ import annotations
 import html
 import re
 import sys
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from reelcare.functions.sql import quoted
 
 # Executors get the layout code with the task, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,49 +31,54 @@ _MARKUP = (
     rf"|(script|style){_NAME_END}.*?(?:</\1\s*>|\z)"
     rf"|(?!/?(?:table|tr|td|th|br){_NAME_END})/?[a-z!?]{_TAG_END})"
 )
-_TABLE = rf"(?is)<table{_NAME_END}{_TAG_END}((?:[^<]++|<(?!/?table{_NAME_END}))*+)"
 
+_TABLE_TAG = re.compile(rf"<(/?)table{_NAME_END}{_TAG_END}", re.IGNORECASE)
 _STRUCTURE = re.compile(rf"<(/?(?:tr|td|th)){_NAME_END}({_TAG_END})", re.IGNORECASE)
 _BREAK = re.compile(rf"</?br{_NAME_END}{_TAG_END}", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+)\s*=\s*("[^"]*"|'[^']*'|[^\s>]*)""")
 _SPAN = re.compile(r"""["']?\s*0*([1-9][0-9]*)""")
 _WHITE_SPACE = re.compile(r"\s+", re.ASCII)
 # The HTML standard calls a wider colspan invalid, and lets it stand for this one.
-_WIDEST_CELL = 1000
-
+WIDEST_CELL = 1000
 
-def page_tables(page: Column | str) -> Column:
-    """The markup inside each table of a page, in document order. Comments are ignored."""
-    return F.regexp_extract_all(F.regexp_replace(page, _MARKUP, ""), F.lit(_TABLE), 1)
+_TABLE_FIELDS = (
+    "table_idx int, parent_idx int, header array<string>, rows array<array<string>>,"
+    " invalid_span boolean"
+)
 
 
-def table_grid(table: Column | str) -> Column:
-    """Turn one item of ``page_tables`` into the columns ``header`` and ``rows``, of one width.
+def page_tables(
+    page: Column | str, positions: Column | None = None, widest_cell: int = WIDEST_CELL
+) -> Column:
+    """Generate a row per table of a page, or per wanted position. Comments are ignored.
 
-    A third, ``invalid_span``, says that a header cell was cut to the widest that HTML allows.
+    ``table_idx`` numbers the tables from 0 by their opening tags, and ``parent_idx`` is that of the
+    nearest enclosing one. ``header`` and the ``rows`` have one width, and are null at a position
+    without a table. A row belongs only to its nearest table, but a cell's text includes that of the
+    tables inside it. ``invalid_span`` says that a header cell was cut to ``widest_cell`` columns.
     """
+    kind = DataType.fromDDL(f"array<struct<{_TABLE_FIELDS}>>")
+    arrow_kind = to_arrow_type(kind)
 
-    @F.arrow_udf("header array<string>, rows array<array<string>>, invalid_span boolean")
-    def lay_out(tables: pa.Array) -> pa.Array:
-        cells = pa.list_(pa.string())
-        return pa.array(
-            [_lay_out(markup or "") for markup in tables.to_pylist()],
-            pa.struct([("header", cells), ("rows", pa.list_(cells)), ("invalid_span", pa.bool_())]),
-        )
+    @F.arrow_udf(kind)
+    def lay_out(pages: pa.Array, wanted: pa.Array) -> pa.Array:
+        pairs = zip(pages, wanted.to_pylist())
+        tables = (list(_tables(text.as_py() or "", at, widest_cell)) for text, at in pairs)
+        return pa.array(tables, arrow_kind)
 
-    return F.inline(F.array(lay_out(table)))
+    wanted = F.lit(positions).cast("array<int>")
+    return F.inline(lay_out(F.regexp_replace(page, _MARKUP, ""), wanted))
 
 
-def page_grids(pages: DataFrame, page: str = "html") -> DataFrame:
-    """One row per table, with ``table_idx`` and its grid beside the other columns of its page."""
-    others = [name for name in pages.columns if name != page]
-    tables = pages.select(*others, F.posexplode(page_tables(page)).alias("table_idx", "markup"))
-    return tables.select(*others, "table_idx", table_grid("markup"))
+def page_grids(pages: DataFrame, page: str = "html", widest_cell: int = WIDEST_CELL) -> DataFrame:
+    """One row of ``page_tables`` per table, beside the other columns of its page."""
+    others = [quoted(name) for name in pages.columns if name != page]
+    return pages.select(*others, page_tables(quoted(page), widest_cell=widest_cell))
 
 
 def table_cells(grids: DataFrame) -> DataFrame:
     """One row per data cell of ``page_grids``."""
-    others = grids.drop("header", "rows", "invalid_span").columns
+    others = list(map(quoted, grids.drop("header", "rows", "invalid_span").columns))
     return (
         grids.selectExpr(*others, "header", "posexplode(rows) AS (row_idx, row)")
         .selectExpr("*", "posexplode(row) AS (col_idx, cell_text)")
@@ -76,7 +86,40 @@ def table_cells(grids: DataFrame) -> DataFrame:
     )
 
 
-def _lay_out(markup: str) -> tuple[list, list[list], bool]:
+def _tables(page: str, wanted: list[int] | None, widest_cell: int) -> Iterator[tuple]:
+    parents, markups = _own_markups(page)
+    for at in range(len(parents)) if wanted is None else wanted:
+        if 0 <= at < len(parents):
+            yield at, parents[at], *_lay_out("".join(markups[at]), widest_cell)
+        else:
+            yield at, None, None, None, False
+
+
+def _own_markups(page: str) -> tuple[list[int | None], list[list[str]]]:
+    """Each table's parent, and the pieces of its markup with inner tables reduced to their text."""
+    parents, markups, unclosed = [], [], []
+
+    def close() -> None:
+        inner = markups[unclosed.pop()]
+        if unclosed:
+            markups[unclosed[-1]].append(_STRUCTURE.sub("", "".join(inner)))
+
+    pieces = _TABLE_TAG.split(page)
+    for closes, following in zip(pieces[1::2], pieces[2::2]):
+        if not closes:
+            parents.append(unclosed[-1] if unclosed else None)
+            unclosed.append(len(markups))
+            markups.append([])
+        elif unclosed:
+            close()
+        if unclosed:
+            markups[unclosed[-1]].append(following)
+    while unclosed:
+        close()
+    return parents, markups
+
+
+def _lay_out(markup: str, widest_cell: int) -> tuple[list, list[list], bool]:
     """Each cell takes its row's next free column. No data cell reaches beyond the table."""
     grid, invalid_span = [], False
     covered: dict[int, tuple[str | None, float]] = {}
@@ -87,8 +130,8 @@ def _lay_out(markup: str) -> tuple[list, list[list], bool]:
             while column in covered:
                 column += 1
             height, width = _spans(attributes)
-            invalid_span |= not grid and width > _WIDEST_CELL
-            stop = int(min(column + width, len(grid[0]) if grid else column + _WIDEST_CELL))
+            invalid_span |= not grid and width > widest_cell
+            stop = int(min(column + width, len(grid[0]) if grid else column + widest_cell))
             covered.update(dict.fromkeys(range(column, stop), (_text(content), height)))
         columns = range(len(grid[0]) if grid else len(covered))
         grid.append([covered[at][0] if at in covered else None for at in columns])

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import csv
 import random
-import re
-from html.parser import HTMLParser
-from itertools import count, product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -21,9 +18,11 @@ from reelcare.sources.keyed_table import REMOVED, KeyedTable
 from reelcare.sources.schemas import MissingColumnsError
 from reelcare.sources.tables import read_table, replace_table
 from reelcare.workspace import Scratch, shared_folder
+from tests.plain_tables import plain_cells
 from tests.support import (
     Stopped,
     assert_same_rows,
+    executed_plan,
     frame,
     in_order,
     query,
@@ -87,11 +86,13 @@ def test_csv_type_inference_keeps_codes_as_text(spark, tmp_path):
 def test_csv_order_follows_file_names_and_lines(spark, tmp_path, multiline):
     parts = {"first": range(5), "part-99999": range(5, 400), "part-100000": range(400, 450)}
     for name, numbers in parts.items():
-        (tmp_path / f"{name}.csv").write_text("n\n" + "".join(f"{n}\n" for n in numbers))
+        lines = (f'{n},"two\nlines"\n' if multiline else f"{n},\n" for n in numbers)
+        (tmp_path / f"{name}.csv").write_text("n,text\n" + "".join(lines))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
-    read = read_csv(session, str(tmp_path), {"n": "int"}, order="at", multiline=multiline)
-    assert [row.n for row in read.orderBy("at").collect()] == list(range(450))
+    read = read_csv(session, str(tmp_path), {"n": "int"}, order="at")
+    assert rows(read) == [(n, n) for n in range(450)]
+    assert ("MapInArrow" in executed_plan(read)) == multiline
 
 
 def test_csv_tables_take_whole_decimals_and_refuse_other_text(spark, tmp_path):
@@ -111,7 +112,7 @@ def test_one_large_csv_file_is_worked_on_by_several_tasks(spark, tmp_path, text)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "100k")
     columns = ["row_no", "cast_list"]
-    table = read_table(session, str(tmp_path), "film_credits", columns, spread="\n" in text)
+    table = read_table(session, str(tmp_path), "film_credits", columns)
     assert table.select(F.spark_partition_id()).distinct().count() > 3
     assert rows(table.groupBy("cast_list").count()) == [(f'{text}, "quoted"', 20_000)]
 
@@ -185,7 +186,7 @@ def grids(spark, *pages):
     """Per page, the rows of its tables as lists of (header, text)."""
     found = [{} for _ in pages]
     cells = table_cells(page_grids(frame(spark, "page int, html string", enumerate(pages))))
-    for page, table, row, _, header, text in rows(cells):
+    for page, table, row, _, header, text in rows(cells.drop("parent_idx")):
         found[page].setdefault((table, row), []).append((header, text))
     return found
 
@@ -210,48 +211,51 @@ def test_html_text_is_cleaned_and_hidden_tables_do_not_count(spark):
     assert grids(spark, page) == [{(1, 0): [("T", "R&D <br> 1 < 2 🎬\xa0")]}]
 
 
-class TableReader(HTMLParser):
-    """A slow and plain reading of well-formed tables: text by table, row and column."""
+def test_html_tables_agree_with_the_standard_parser(spark, large_sample_dir):
+    pages = query(large_sample_dir, "SELECT page_id, html FROM film_pages")
+    expected = [(*cell[:4], *cell[5:]) for cell in plain_cells(pages)]
+    assert_same_rows(film_page_tables(spark, large_sample_dir).collect(), expected)
 
-    def __init__(self):
-        super().__init__()
-        self.heights, self.cells, self.text = [], {}, []
 
-    def handle_starttag(self, tag, attrs):
-        if tag == "table":
-            self.heights.append(0)
-        elif tag == "tr":
-            self.heights[-1] += 1
-        elif tag == "br":
-            self.text.append(" ")
-        elif tag in ("td", "th"):
-            table, row, self.text = len(self.heights) - 1, self.heights[-1] - 1, []
-            column = next(at for at in count() if (table, row, at) not in self.cells)
-            spans = (range(int(dict(attrs).get(name, 1))) for name in ("rowspan", "colspan"))
-            for down, right in product(*spans):
-                self.cells[table, row + down, column + right] = self.text
+def test_an_outer_table_keeps_its_rows_after_an_inner_one(spark):
+    inner = "<table><tr><th>In</th></tr><tr><td rowspan=5>x<br>y</td></tr></table>"
+    page = f"<table><tr><th>T<th>U<tr><td>a {inner}!<td>1<tr><td>b<td>2<tr><td>c</table>"
+    assert grids(spark, page) == [
+        {
+            (0, 0): [("T", "a Inx y!"), ("U", "1")],
+            (0, 1): [("T", "b"), ("U", "2")],
+            (0, 2): [("T", "c"), ("U", None)],
+            (1, 0): [("In", "x y")],
+        }
+    ]
 
-    def handle_endtag(self, tag):
-        if tag in ("td", "th"):
-            self.text = []
 
-    def handle_data(self, data):
-        self.text.append(data)
+def test_randomly_nested_tables_agree_with_the_standard_parser(spark):
+    draw = random.Random(2)
 
-    def text_at(self, *place):
-        return re.sub("[ \t\n\f\r]+", " ", "".join(self.cells.get(place, ""))).strip(" ") or None
+    def cell(depth):
+        tag, span = draw.choice(["td", "TH"]), draw.choice(["", "", " rowspan=2", " rowspan='9'"])
+        parts = ["a", " ", "&amp;", "<br>", "<b>c</b>", "<!-- </table> -->", None, None]
+        chosen = draw.choices(parts if depth else parts[:-2], k=draw.randint(0, 3))
+        return f"<{tag}{span}>{''.join(part or table(depth - 1) for part in chosen)}</{tag}>"
 
+    def table(depth):
+        sizes = (draw.randint(0, 3) for _ in range(draw.randint(0, 4)))
+        lines = ("".join(cell(depth) for _ in range(size)) for size in sizes)
+        return f"<table class='a>b'>{''.join(f'<tr>{line}</tr> ' for line in lines)}</table>"
 
-def test_html_tables_agree_with_the_standard_parser(spark, large_sample_dir):
-    expected = []
-    for page_id, page in query(large_sample_dir, "SELECT page_id, html FROM film_pages"):
-        reader = TableReader()
-        reader.feed(page or "")
-        for table, _, column in (place for place in reader.cells if place[1] == 0):
-            for row in range(1, reader.heights[table]):
-                texts = reader.text_at(table, 0, column), reader.text_at(table, row, column)
-                expected.append((page_id, table, row - 1, column, *texts))
-    assert_same_rows(film_page_tables(spark, large_sample_dir).collect(), expected)
+    pages = [(number, f"{table(3)} and {table(2)}") for number in range(60)]
+    cells = table_cells(page_grids(frame(spark, "`page.id` int, html string", pages)))
+    places = ("`page.id`", "table_idx", "row_idx", "col_idx", "parent_idx")
+    assert_same_rows(rows(cells, *places, "header", "cell_text"), plain_cells(pages))
+
+
+def test_tables_nest_to_any_depth_and_need_not_be_closed(spark):
+    page = "</table>" + "<table><tr><th><tr><td>" * 20_000 + "core"
+    cells = table_cells(page_grids(frame(spark, "html string", [(page,)])))
+    assert rows(cells, "table_idx", "parent_idx", "cell_text") == [
+        (at, at - 1 if at else None, "core") for at in range(20_000)
+    ]
 
 
 def test_broken_html_never_fails(spark):
@@ -269,6 +273,7 @@ def test_only_an_invalid_header_span_is_cut_and_that_is_reported(spark, tmp_path
     cells = film_page_tables(spark, write_tables(tmp_path, film_pages=pages), f"{tmp_path}/out")
     assert rows(cells.groupBy("page_id", "cell_text").count()) == [(0, "x", 1400), (1, "x", 1000)]
     assert rows(spark.read.parquet(f"{tmp_path}/out/invalid_header_spans")) == [(1, 0)]
+    assert film_page_tables(spark, str(tmp_path), widest_cell=1200).count() == 2600
 
 
 def entries(spark, *values):
