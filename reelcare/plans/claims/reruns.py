@@ -47,8 +47,9 @@ def effective_access_history(
 
     There is a run for each month with a formulary snapshot, from the claims loaded until its end.
     ``access_history`` stores each run's eligible patients by ``run_month``. With ``only_month``,
-    such as '2024-03', the other months stay as they are stored. Access needs a plan that has both
-    an open status for the brand and opted in.
+    such as '2024-03', the other months stay as they are stored. A stored month whose snapshot has
+    been withdrawn no longer counts. Access needs a plan that has both an open status for the brand
+    and opted in.
     """
     formulary = read_table(spark, data_dir, "formulary").where("snapshot_month IS NOT NULL")
     latest = formulary.groupBy(F.trunc("snapshot_month", "month")).agg(F.max("snapshot_month"))
@@ -74,6 +75,7 @@ def effective_access_history(
     )
     folder = output_folder(spark, output_dir)
     history = replace_partitions(access, folder, "access_history", "run_month", due)
+    history = history.where(F.array_contains(months, F.col("run_month")))
 
     has_access = F.create_map(*(part for name, b in brands.items() for part in (F.lit(b), name)))
     run = (F.array_position(months, F.col("run_month")) - 1).alias("at")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
 from collections import defaultdict
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from reelcare.definitions import duckdb_sql
@@ -51,6 +54,14 @@ def test_rerunning_one_month_leaves_the_others(shuffling_spark, odd_dir, tmp_pat
     assert {path.parent.name for path in files ^ stored()} == {f"run_month={month}"}
 
 
+def test_a_withdrawn_month_leaves_no_trace_in_a_rerun(spark, sample_dir, tmp_path):
+    data = shutil.copytree(sample_dir, tmp_path / "in", copy_function=shutil.copyfile)
+    *kept, _, (last, *_) = rows(effective_access_history(spark, str(data), f"{tmp_path}/out"))
+    formulary = pq.read_table(data / "formulary.parquet")
+    pq.write_table(formulary.filter(pc.field("snapshot_month") < last), data / "formulary.parquet")
+    assert rows(effective_access_history(spark, str(data), f"{tmp_path}/out")) == kept
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_the_impact_equals_one_run_per_absent_feed(spark, request, folder):
     def outcome(**views):
