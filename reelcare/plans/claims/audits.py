@@ -79,9 +79,9 @@ def code_set_usage(spark: SparkSession, data_dir: str, study: Study = DEFAULT_ST
     A code without claims is listed with zeros. ``sole_patients`` would leave the cohort if the
     code were removed from it.
     """
-    claims = read_table(spark, data_dir, "claims")
+    claims = read_table(spark, data_dir, "claims", months=True)
     codes = materialize(all_codes(read_table(spark, data_dir, "code_lists"), study).dropna())
-    recent = claims.where(claims_window(claims, study).holds() & F.isnotnull("patient_id"))
+    recent = claims_window(claims, study).of(claims).where("patient_id IS NOT NULL")
     hits = skew_join(recent, codes, ["code"]).groupBy("patient_id", "cohort", "code").count()
     usage = (
         hits.withColumn("own_codes", F.count("*").over(Window.partitionBy("patient_id", "cohort")))

@@ -14,6 +14,7 @@ from reelcare.functions.sql import quoted
 from reelcare.operators.joins import skew_join
 from reelcare.plans.claims.code_sets import cohort_codes, comorbidity_codes
 from reelcare.plans.claims.study import DEFAULT_STUDY, Study
+from reelcare.sources.partitions import MONTH_COLUMNS, date_condition, latest_date
 from reelcare.sources.tables import read_table
 
 # A hit in any of these admits a patient to the study population.
@@ -38,18 +39,22 @@ class ClaimsWindow(NamedTuple):
 
     def bounds(self) -> tuple[Column, Column]:
         """The first and last day, as constants that let a scan skip files and partitions."""
-        last = F.lit(self.end and self.end.isoformat()).cast("date")
-        return F.date_sub(last, self.days), last
+        first, last = self._ends()
+        return F.expr(first), F.expr(last)
 
-    def holds(self, date: str = "service_date") -> Column:
-        """Whether a date column lies in the window."""
-        return F.col(date).between(*self.bounds())
+    def of(self, claims: DataFrame) -> DataFrame:
+        """The claims that lie in the window. If they are stored by month, no other is read."""
+        return claims.where(date_condition(claims, "service_date", *self._ends()))
+
+    def _ends(self) -> tuple[str, str]:
+        last = f"DATE '{self.end}'" if self.end else "date(NULL)"
+        return f"date_sub({last}, {self.days})", last
 
 
 def claims_window(claims: DataFrame, study: Study = DEFAULT_STUDY) -> ClaimsWindow:
     """The window that ends on the anchor feed's latest service date."""
     anchor = claims.where(F.col("feed") == study.anchor_feed)
-    return ClaimsWindow(anchor.agg(F.max("service_date")).first()[0], study.window_days)
+    return ClaimsWindow(latest_date(anchor, "service_date"), study.window_days)
 
 
 def flag_claims(
@@ -63,7 +68,7 @@ def flag_claims(
     cohort = F.col("cohort")
     flags = (F.max(flag(cohort == name)).alias(name) for name in cohorts)
     codes = code_sets.where(cohort.isin(*cohorts)).groupBy("code").agg(*flags)
-    return skew_join(claims.where(window.holds()) if window else claims, codes, ["code"])
+    return skew_join(window.of(claims) if window else claims, codes, ["code"])
 
 
 def ever_flagged(flagged: DataFrame, keys: Sequence[str], flags: Sequence[str]) -> DataFrame:
@@ -80,11 +85,11 @@ def claim_cohort_flags(
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Flag every claim line of the trailing two years with the cohorts that its code is in."""
-    claims = read_table(spark, data_dir, "claims")
+    claims = read_table(spark, data_dir, "claims", months=True)
     if code_sets is None:
         code_sets = cohort_codes(read_table(spark, data_dir, "code_lists"), study)
     flagged = flag_claims(claims, code_sets, cohorts, window or claims_window(claims, study))
-    return flagged.drop("plan_id", "loaded_at")
+    return flagged.drop("plan_id", "loaded_at", *MONTH_COLUMNS.values())
 
 
 def patient_cohort_flags(

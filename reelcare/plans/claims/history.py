@@ -82,7 +82,7 @@ def cohort_flags_monthly_merge(
     under ``patient_flag_changes`` before they are committed, and a month is applied only once.
     """
     folder = output_folder(spark, output_dir)
-    claims = read_table(spark, data_dir, "claims")
+    claims = read_table(spark, data_dir, "claims", months=True)
     codes = cohort_codes(read_table(spark, data_dir, "code_lists"), study)
 
     def state(known: DataFrame, window: ClaimsWindow) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcare.functions.rules import recode
+from reelcare.operators.bloom import semi_join
 from reelcare.operators.joins import repeat_rows, skew_join
 from reelcare.operators.ranking import first_per_group, nulls_last
 from reelcare.operators.stacking import labelled
@@ -21,6 +22,7 @@ from reelcare.plans.claims.cohorts import (
     patient_cohort_flags,
 )
 from reelcare.plans.claims.study import DEFAULT_STUDY, Study
+from reelcare.sources.partitions import date_condition
 from reelcare.sources.tables import read_table
 from reelcare.workspace import materialize
 
@@ -67,7 +69,8 @@ def pool_feeds(feeds: Feeds) -> DataFrame:
 
 def counted_claims(claims: DataFrame, since: dt.date) -> DataFrame:
     """The claims that have a say in a guess."""
-    return claims.where(f"patient_id IS NOT NULL AND service_date >= DATE '{since}'")
+    is_recent = date_condition(claims, "service_date", f"DATE '{since}'")
+    return claims.where(f"patient_id IS NOT NULL AND {is_recent}")
 
 
 def most_claimed(counts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -83,18 +86,18 @@ def read_claims(
     if feeds:
         lines = {name: claims.drop("feed") for name, (claims, _) in feeds.items()}
         return labelled(lines, "feed"), pool_feeds(feeds)
-    claims, plans = (read_table(spark, data_dir, name) for name in ("claims", "payer_plans"))
-    return claims, with_payment_methods(claims, plans, study)
+    claims = read_table(spark, data_dir, "claims", months=True)
+    return claims, with_payment_methods(claims, read_table(spark, data_dir, "payer_plans"), study)
 
 
 def guess_plans(paid: DataFrame, population: DataFrame, since: dt.date) -> DataFrame:
     """For each patient of a population, the plan and method with the most distinct claims.
 
     ``paid`` comes from ``with_payment_methods`` or ``pool_feeds``. A claim that is in two feeds
-    counts once.
+    counts once. The population should be stored. Other patients' claims are dropped at the scan,
+    even if it is too large to broadcast.
     """
-    patients = population.select("patient_id").distinct()
-    claims = skew_join(counted_claims(paid, since), patients, ["patient_id"], "left_semi")
+    claims = semi_join(counted_claims(paid, since), population, "patient_id")
     counted = claims.groupBy(*PLAN_CHOICE).agg(F.expr("count(DISTINCT claim_id) AS claim_count"))
     return most_claimed(counted)
 
@@ -165,7 +168,7 @@ def best_guess_plan(
     claims, paid = read_claims(spark, data_dir, feeds, study)
     codes = cohort_codes(read_table(spark, data_dir, "code_lists"), study)
     hits = flag_claims(claims, codes, STUDY_COHORTS, claims_window(claims, study))
-    return guess_plans(paid, hits, study.plans_since)
+    return guess_plans(paid, materialize(hits.select("patient_id").distinct()), study.plans_since)
 
 
 def resolved_plan(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
