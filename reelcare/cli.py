@@ -8,15 +8,23 @@ import dataclasses
 import datetime as dt
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from typing import Any
 
 from reelcare.jobs import JOBS, SUBJECTS
+from reelcare.plans.claims.cohort_sql import FUNCTION_NAME, open_cohort_function
 from reelcare.plans.films.nested import UnreadableInputError
 from reelcare.plans.films.recommend import DEFAULT_WEIGHTS, Weights, similar_films
+from reelcare.plans.loading import load_csv
 from reelcare.session import build_session
-from reelcare.sources.schemas import MissingColumnsError
-from reelcare.sources.tables import replace_table
+from reelcare.sources.csv_records import MalformedCsvError
+from reelcare.sources.releases import Published
+from reelcare.sources.schemas import SCHEMAS, MissingColumnsError
+from reelcare.sources.tables import read_table, replace_table
+
+_INPUT_ERRORS = (MissingColumnsError, UnreadableInputError, MalformedCsvError)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -26,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except (FileNotFoundError, FileExistsError, MissingColumnsError, UnreadableInputError) as error:
+    except (FileNotFoundError, FileExistsError, *_INPUT_ERRORS) as error:
         raise SystemExit(f"error: {error}") from None
 
 
@@ -99,6 +107,29 @@ def _recommend(options: argparse.Namespace) -> None:
     rows.orderBy("seed_title", "place").show(len(titles) * options.count, truncate=False)
 
 
+def _load(options: argparse.Namespace) -> None:
+    load_csv(build_session("load"), options.path, options.table, options.output, options.strict)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    spark, words = build_session("sql"), set(re.findall(r"\w+", options.statement.lower()))
+    for name in words & SCHEMAS.keys():
+        with suppress(FileNotFoundError):
+            read_table(spark, options.input, name).createOrReplaceTempView(name)
+    if FUNCTION_NAME in words:
+        open_cohort_function(spark, options.input)
+    rows = spark.sql(options.statement)
+    if options.output:
+        rows = replace_table(rows, options.output, "sql_rows")
+    rows.show(options.show, truncate=40)
+
+
+def _tables(options: argparse.Namespace) -> None:
+    published = Published(build_session("tables"), options.output)
+    for name in sorted(published.tables):
+        print(f"{name:<30}{published.path(name)}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelcare", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -121,4 +152,22 @@ def _parser() -> argparse.ArgumentParser:
     recommend.add_argument("--count", type=int, default=10, help="films per title")
     for name, default in dataclasses.asdict(DEFAULT_WEIGHTS).items():
         recommend.add_argument(f"--{name}-weight", type=float, default=default)
+
+    load = commands.add_parser("load", help="load a CSV delivery, setting damaged records aside")
+    load.set_defaults(command=_load)
+    load.add_argument("table", choices=SCHEMAS, metavar="TABLE")
+    load.add_argument("path", metavar="PATH", help="a CSV file, or a folder of them")
+    load.add_argument("--output", required=True, help="folder for the table and its quarantine")
+    load.add_argument("--strict", action="store_true", help="fail on the first damaged record")
+
+    sql = commands.add_parser("sql", help=f"query the input tables and {FUNCTION_NAME}(...)")
+    sql.set_defaults(command=_sql)
+    sql.add_argument("statement", metavar="STATEMENT")
+    sql.add_argument("--input", required=True, help="folder of the input tables")
+    sql.add_argument("--output", help="folder in which to store the result as sql_rows")
+    sql.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+
+    tables = commands.add_parser("tables", help="say where the released tables of a folder lie")
+    tables.set_defaults(command=_tables)
+    tables.add_argument("output", metavar="FOLDER")
     return parser

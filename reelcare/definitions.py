@@ -1,7 +1,8 @@
 """Plain SQL statements of what the jobs return, for checking them with DuckDB.
 
 Each lies in a ``sql`` folder beside the job's code. It reads the input tables by name, and the
-other statements that its ``-- uses:`` line lists.
+other statements that its ``-- uses:`` line lists. A ``-- varies:`` line names a result as it would
+be if one statement stood in for another.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import re
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}
+_VARIES = re.compile(r"^-- varies: (\w+) is (\w+) with (\w+) as (\w+)", re.MULTILINE)
 
 
 def defined_names() -> list[str]:
@@ -17,14 +19,16 @@ def defined_names() -> list[str]:
     return sorted(_FILES)
 
 
-def duckdb_sql(name: str) -> str:
-    """One self-contained query for the named result."""
+def duckdb_sql(name: str, **stand_ins: str) -> str:
+    """One self-contained query for the named result, with some statements replaced by others."""
     statements: dict[str, str] = {}
 
     def include(needed: str) -> None:
-        text = _FILES[needed].read_text(encoding="utf-8")
+        text = _FILES[stand_ins.get(needed, needed)].read_text(encoding="utf-8")
         for used in re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)", text, re.MULTILINE))):
             include(used)
+        for variant, base, new, old in _VARIES.findall(text):
+            statements[variant] = duckdb_sql(base, **{old: new})
         statements.setdefault(needed, text)
 
     include(name)

@@ -37,6 +37,21 @@ def join_names(names: Column | str, default: str) -> Column:
     return F.when(F.array_size(names) == 0, default).when(complete, F.array_join(names, " "))
 
 
+def label_matches(names: Column | str, name: str, label: str, default: str) -> Column:
+    """The label once per exact occurrence of a name, joined with spaces, or else the default.
+
+    A null name matches nothing, and a null list gives null.
+    """
+    count = F.array_size(F.filter(names, lambda listed: listed == name))
+
+    def labelled(matches: Column) -> Column:
+        labels = F.array_join(F.array_repeat(F.lit(label), matches), " ")
+        return F.when(matches == 0, default).otherwise(labels)
+
+    # As an argument the count is computed once, however costly the list is to parse.
+    return F.transform(F.array(count), labelled)[0]
+
+
 def json_names(document: Column | str, key: str) -> Column:
     """The ``name`` of each entry in a JSON object's top-level list; null for invalid JSON."""
     # The parser stops at the end of the first value. Only inside a list does it see what trails.

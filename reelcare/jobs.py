@@ -6,10 +6,12 @@ from reelcare.models import embeddings, film_models, patient_models, shelves
 from reelcare.plans.claims import (
     audits,
     code_sets,
+    cohort_sql,
     cohorts,
     coverage,
     eligibility,
     estimates,
+    evidence,
     history,
     intake,
     journeys,
@@ -21,6 +23,9 @@ from reelcare.plans.films import (
     browse,
     catalog,
     credits,
+    extension,
+    lineage,
+    lookup,
     masters,
     match_keys,
     nested,
@@ -43,13 +48,16 @@ SUBJECTS = {
         catalog.film_catalog_merged,
         scraped.film_catalog_scraped,
         catalog.film_catalog_final,
+        lineage.film_catalog_lineage,
+        extension.film_catalog_extension,
+        nested.film_country_labels,
         scraped.film_page_tables,
         scraped.title_genre_lookup,
         updates.film_catalog_upsert,
         masters.film_master_records,
         browse.catalog_by_year,
         browse.film_row_preview,
-        browse.catalog_lookup,
+        lookup.catalog_lookup,
         browse.film_feature_text,
         match_keys.film_user_functions,
     ),
@@ -86,6 +94,7 @@ SUBJECTS = {
         code_sets.diagnosis_type_labels,
         code_sets.comorbidity_code_sets,
         cohorts.claim_cohort_flags,
+        cohort_sql.cohort_sql_calls,
         cohorts.patient_cohort_flags,
         cohorts.patient_comorbidity_flags,
         payers.best_guess_plan,
@@ -94,6 +103,7 @@ SUBJECTS = {
         coverage.formulary_status,
         eligibility.patient_profile,
         eligibility.patient_eligibility,
+        evidence.eligibility_evidence,
     ),
     "Claims reports": (
         reports.eligibility_funnel_counts,

@@ -1,16 +1,14 @@
-"""Views of the catalog and the film files: sorted, excerpted and looked up."""
+"""Views of the catalog and the film files: sorted, excerpted and joined into texts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcare.functions.rules import matching_labels
-from reelcare.functions.text import split_tokens, words
+from reelcare.functions.text import words
 from reelcare.operators.ordering import slice_rows, tail_rows, with_position
 from reelcare.operators.stacking import labelled
 from reelcare.plans.films.catalog import final_rows
-from reelcare.plans.films.flat import FLAT_ORDER, flat_rows, read_flat
 from reelcare.plans.films.rules import ACTOR_COLUMNS, CATALOG_COLUMNS, DEFAULT_RULES, CatalogRules
 from reelcare.sources.csv import write_csv
 from reelcare.sources.tables import read_table
@@ -53,26 +51,6 @@ def film_row_preview(
     return labelled(excerpts, "excerpt").select("excerpt", "row_pos", *columns)
 
 
-def catalog_lookup(
-    spark: SparkSession,
-    data_dir: str,
-    position: int = 2,
-    title: str = "untitled",
-    genre: str = "musical",
-    rules: CatalogRules = DEFAULT_RULES,
-) -> DataFrame:
-    """Fetch rows of the flat catalog by position, by exact title and by a whole genre word."""
-    requests = {
-        "position": F.col("row_pos") == position,
-        "title": F.col("movie_title") == title,
-        "genre": F.array_contains(split_tokens("genres"), genre),
-    }
-    shown = ["movie_title", "genres", "title_year"]
-    rows = flat_rows(read_flat(spark, data_dir), rules).select(*FLAT_ORDER, *shown)
-    request = F.explode(matching_labels(requests)).alias("request")
-    return with_position(rows, FLAT_ORDER).select(request, "row_pos", *shown)
-
-
 def film_feature_text(
     spark: SparkSession, data_dir: str, rules: CatalogRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -3,31 +3,34 @@
 Sources are stacked and the last row of each title wins. The nested file beats the flat file, and
 both beat the web pages. Remakes that share a title collapse into one row.
 
-Each stage writes a folder below the output folder, and runs the stage before it unless that one's
-hand-off is complete:
+Each stage runs the one before it unless that one's hand-off is complete. The hand-offs are the CSV
+folders ``catalog_flat``, with an unnamed index column, and ``catalog_merged``. The last stage
+publishes three tables together:
 
-    catalog_flat       CSV with an unnamed index column
-    catalog_merged     CSV
-    catalog            CSV
-    catalog_snapshot   Parquet copy of ``catalog``, with types and ``row_pos``
+    catalog              CSV
+    catalog_snapshot     Parquet copy of ``catalog``, with types and ``row_pos``
+    catalog_row_counts   the rows left after each step, as counted while it ran
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcare.functions.rules import recode
+from reelcare.functions.rules import all_hold, recode
 from reelcare.functions.text import empty_to_null
 from reelcare.operators.mapping import map_columns
+from reelcare.operators.observing import RowCounts
 from reelcare.operators.ordering import with_position
 from reelcare.operators.ranking import last_per_group
 from reelcare.operators.stacking import append_in_order
-from reelcare.plans.films.flat import FLAT_ORDER, flat_rows, read_flat
-from reelcare.plans.films.handoff import HANDOFF_ORDER, Handoff
+from reelcare.plans.films.flat import FLAT_ORDER, flat_filters, flat_rows, read_flat
+from reelcare.plans.films.handoff import HANDOFF_ORDER, Handoff, StageCounts
 from reelcare.plans.films.nested import (
     NESTED_ORDER,
     NESTED_TABLES,
@@ -37,9 +40,15 @@ from reelcare.plans.films.nested import (
 )
 from reelcare.plans.films.rules import CATALOG_COLUMNS, DEFAULT_RULES, TEXT_COLUMNS, CatalogRules
 from reelcare.plans.films.scraped import SCRAPED_ORDER, film_catalog_scraped, read_scraped
-from reelcare.sources.csv import write_csv
-from reelcare.sources.tables import fingerprint, replace_table
-from reelcare.workspace import output_folder, run_together
+from reelcare.sources.csv import csv_writer
+from reelcare.sources.releases import Release
+from reelcare.sources.tables import fingerprint
+from reelcare.workspace import materialize, output_folder, run_together, small_table
+
+logger = logging.getLogger(__name__)
+
+SNAPSHOT = "catalog_snapshot"
+_STAGES = ("films_flat", "films_nested", "film_credits", "merged", "film_pages", "final")
 
 
 class OrderedRows(NamedTuple):
@@ -53,6 +62,16 @@ class OrderedRows(NamedTuple):
         return with_position(self.rows, self.order).select("row_pos", *CATALOG_COLUMNS)
 
 
+def as_handed_off(rows: DataFrame) -> DataFrame:
+    """Catalog rows as a hand-off file gives them back, with null for empty text."""
+    return map_columns(rows, TEXT_COLUMNS, empty_to_null)
+
+
+def is_complete_row() -> Column:
+    """Whether none of a row's catalog columns is null."""
+    return all_hold(map(F.isnotnull, CATALOG_COLUMNS))
+
+
 def merge_files(flat: OrderedRows, nested: DataFrame) -> OrderedRows:
     """The last row per title of the flat rows followed by the nested rows."""
     order = ["file_rank", *flat.order, *NESTED_ORDER]
@@ -66,16 +85,12 @@ def merge_pages(
     """The last complete row per title of the scraped rows followed by the merged rows."""
     pages = scraped.select(*CATALOG_COLUMNS, F.struct(*page_order).alias("page_order"))
     order = ["source_rank", "page_order", *merged.order]
-    complete = append_in_order([pages, merged.rows], "source_rank").dropna(subset=CATALOG_COLUMNS)
+    complete = append_in_order([pages, merged.rows], "source_rank").where(is_complete_row())
     return OrderedRows(last_per_group(complete, ["movie_title"], order), order)
 
 
 def merged_rows(spark: SparkSession, data_dir: str, rules: CatalogRules) -> OrderedRows:
     """The merged rows of both film files as the hand-offs would pass them on, as one plan."""
-
-    def as_handed_off(rows: DataFrame) -> DataFrame:
-        return map_columns(rows, TEXT_COLUMNS, empty_to_null)
-
     flat = OrderedRows(as_handed_off(flat_rows(read_flat(spark, data_dir), rules)), FLAT_ORDER)
     merged = merge_files(flat, last_nested_rows(*read_nested(spark, data_dir, rules), rules))
     return OrderedRows(as_handed_off(merged.rows), merged.order)
@@ -93,6 +108,133 @@ def winning_source() -> Column:
     return recode("file_rank", {0: "flat", 1: "nested"}, "scraped")
 
 
+class CatalogBuild:
+    """One run of the stages, which reads each source at most once.
+
+    The rows of each source are stored when they are first needed. The rows left after each step are
+    counted on their way into those tables and the hand-offs, and logged as each stage ends.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, folder: str, rules: CatalogRules
+    ) -> None:
+        self._spark, self._data_dir, self._folder, self._rules = spark, data_dir, folder, rules
+        self._counts: StageCounts = {}
+
+    @cached_property
+    def origin(self) -> str:
+        """A fingerprint of all sources and the rules."""
+        return self._fingerprint("films_flat", *NESTED_TABLES, "film_pages", "film_lookups")
+
+    @cached_property
+    def flat(self) -> DataFrame:
+        """The catalog rows of the flat file."""
+        counts, films = RowCounts(), read_flat(self._spark, self._data_dir)
+        films = counts.watch_filters(films, flat_filters(self._rules))
+        return self._store("films_flat", flat_rows(films, self._rules), counts)
+
+    @cached_property
+    def parsed(self) -> list[DataFrame]:
+        """The parsed films and credits of the nested files."""
+        counts = RowCounts()
+        parsed = checked_nested(self._spark, self._data_dir, self._folder, self._rules, counts)
+        self._report("films_nested", counts)
+        return parsed
+
+    @cached_property
+    def nested(self) -> DataFrame:
+        """Each nested film's catalog row with its last usable credits."""
+        counts, rows = RowCounts(), last_nested_rows(*self.parsed, self._rules)
+        return self._store("film_credits", counts.watch(rows, joined=True), counts)
+
+    @cached_property
+    def scraped(self) -> DataFrame:
+        """The catalog rows of the web pages, complete or not."""
+        counts = RowCounts()
+        rows = film_catalog_scraped(self._spark, self._data_dir, self._folder, self._rules)
+        rows = counts.watch(rows, read=True, complete=is_complete_row())
+        return self._store("film_pages", rows, counts)
+
+    def hand_off_flat(self) -> DataFrame:
+        """Write the first hand-off, and return its numbered rows."""
+        handoff = self._flat_handoff
+        handoff.write(catalog := OrderedRows(self.flat, FLAT_ORDER).numbered())
+        handoff.seal({stage: self._counts[stage] for stage in _STAGES[:1]})
+        return catalog
+
+    def merge(self) -> OrderedRows:
+        """The last row per title of the first hand-off and the nested rows."""
+
+        def flat_stage() -> OrderedRows:
+            if not self._flat_handoff.is_complete():
+                self.hand_off_flat()
+            return self._take_over(self._flat_handoff)
+
+        return merge_files(*run_together(self._spark, flat_stage, lambda: self.nested))
+
+    def hand_off_merged(self, catalog: DataFrame) -> None:
+        """Write the sorted rows of ``merge`` as the second hand-off."""
+        counts = RowCounts()
+        stays_whole = is_complete_row() & ~F.lit("").isin(*map(F.col, TEXT_COLUMNS))
+        self._merged_handoff.write(counts.watch(catalog, titles=True, complete=stays_whole))
+        self._report("merged", counts)
+        self._merged_handoff.seal({stage: self._counts[stage] for stage in _STAGES[:4]})
+
+    def add_to(self, release: Release) -> DataFrame:
+        """Run all stages that are due, add the three tables, and return the snapshot's rows."""
+
+        def merged_stage() -> OrderedRows:
+            if not self._merged_handoff.is_complete():
+                rows, order = self.merge()
+                self.hand_off_merged(rows.orderBy(*order).select(*CATALOG_COLUMNS))
+            return self._take_over(self._merged_handoff)
+
+        spark, counts = self._spark, RowCounts()
+        catalog = merge_pages(*run_together(spark, lambda: self.scraped, merged_stage)).numbered()
+        plain = catalog.drop("row_pos")
+        snapshot, _ = run_together(
+            spark,
+            lambda: release.add(SNAPSHOT, counts.watch(catalog, titles=True)),
+            lambda: csv_writer(plain).save(release.new_path("catalog", plain.schema)),
+        )
+        complete = sum(self._counts[stage]["complete"] for stage in ("merged", "film_pages"))
+        self._report("final", counts, complete=complete)
+        steps = [
+            (stage, number, *step)
+            for stage in _STAGES
+            for number, step in enumerate(self._counts[stage].items())
+        ]
+        schema = "stage string, step_no int, step_name string, rows_left long"
+        release.add("catalog_row_counts", small_table(spark, steps, schema))
+        return snapshot
+
+    @cached_property
+    def _flat_handoff(self) -> Handoff:
+        origin = self._fingerprint("films_flat")
+        return Handoff(self._spark, f"{self._folder}/catalog_flat", origin, indexed=True)
+
+    @cached_property
+    def _merged_handoff(self) -> Handoff:
+        origin = self._fingerprint("films_flat", *NESTED_TABLES)
+        return Handoff(self._spark, f"{self._folder}/catalog_merged", origin)
+
+    def _fingerprint(self, *tables: str) -> str:
+        return fingerprint(self._spark, self._data_dir, tables, self._rules)
+
+    def _take_over(self, handoff: Handoff) -> OrderedRows:
+        self._counts.update(handoff.counts())
+        return OrderedRows(handoff.read(), [HANDOFF_ORDER])
+
+    def _store(self, stage: str, rows: DataFrame, counts: RowCounts) -> DataFrame:
+        stored = materialize(rows)
+        self._report(stage, counts)
+        return stored
+
+    def _report(self, stage: str, counts: RowCounts, **earlier: int) -> None:
+        self._counts[stage] = earlier | counts.result()
+        logger.info("rows left after each step of %s: %s", stage, self._counts[stage])
+
+
 def film_catalog_flat(
     spark: SparkSession,
     data_dir: str,
@@ -100,9 +242,7 @@ def film_catalog_flat(
     rules: CatalogRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Turn the flat film file into the seven-column catalog and hand it on as a numbered CSV."""
-    catalog = OrderedRows(flat_rows(read_flat(spark, data_dir), rules), FLAT_ORDER).numbered()
-    _flat_handoff(spark, data_dir, output_folder(spark, output_dir), rules).write(catalog)
-    return catalog
+    return CatalogBuild(spark, data_dir, output_folder(spark, output_dir), rules).hand_off_flat()
 
 
 def film_catalog_merged(
@@ -112,9 +252,8 @@ def film_catalog_merged(
     rules: CatalogRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Append the nested films to the stored flat catalog and keep the last row per title."""
-    folder = output_folder(spark, output_dir)
-    catalog = _merge_stages(spark, data_dir, folder, rules).numbered()
-    _merged_handoff(spark, data_dir, folder, rules).write(catalog)
+    build = CatalogBuild(spark, data_dir, output_folder(spark, output_dir), rules)
+    build.hand_off_merged(catalog := build.merge().numbered())
     return catalog
 
 
@@ -129,48 +268,6 @@ def film_catalog_final(
     After a stop, a run with the same folders starts from the last complete hand-off.
     """
     folder = output_folder(spark, output_dir)
-
-    def scraped_stage() -> DataFrame:
-        return film_catalog_scraped(spark, data_dir, folder, rules)
-
-    def merged_stage() -> OrderedRows:
-        handoff = _merged_handoff(spark, data_dir, folder, rules)
-        if not handoff.is_complete():
-            rows, order = _merge_stages(spark, data_dir, folder, rules)
-            handoff.write(rows.orderBy(*order).select(*CATALOG_COLUMNS))
-        return OrderedRows(handoff.read(), [HANDOFF_ORDER])
-
-    catalog = merge_pages(*run_together(spark, scraped_stage, merged_stage)).numbered()
-    snapshot, _ = run_together(
-        spark,
-        lambda: replace_table(catalog, folder, "catalog_snapshot"),
-        lambda: write_csv(catalog.drop("row_pos"), f"{folder}/catalog"),
-    )
-    return snapshot
-
-
-def _merge_stages(
-    spark: SparkSession, data_dir: str, folder: str, rules: CatalogRules
-) -> OrderedRows:
-    def flat_stage() -> OrderedRows:
-        handoff = _flat_handoff(spark, data_dir, folder, rules)
-        if not handoff.is_complete():
-            film_catalog_flat(spark, data_dir, folder, rules)
-        return OrderedRows(handoff.read(), [HANDOFF_ORDER])
-
-    def nested_stage() -> DataFrame:
-        return last_nested_rows(*checked_nested(spark, data_dir, folder, rules), rules)
-
-    return merge_files(*run_together(spark, flat_stage, nested_stage))
-
-
-def _flat_handoff(spark: SparkSession, data_dir: str, folder: str, rules: CatalogRules) -> Handoff:
-    origin = fingerprint(spark, data_dir, ["films_flat"], rules)
-    return Handoff(spark, f"{folder}/catalog_flat", origin, indexed=True)
-
-
-def _merged_handoff(
-    spark: SparkSession, data_dir: str, folder: str, rules: CatalogRules
-) -> Handoff:
-    origin = fingerprint(spark, data_dir, ["films_flat", *NESTED_TABLES], rules)
-    return Handoff(spark, f"{folder}/catalog_merged", origin)
+    build = CatalogBuild(spark, data_dir, folder, rules)
+    with Release(spark, folder, build.origin) as release:
+        return build.add_to(release)

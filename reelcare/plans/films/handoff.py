@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcare.plans.films.rules import TEXT_COLUMNS
@@ -11,12 +13,16 @@ from reelcare.sources.csv import read_csv, write_csv
 HANDOFF_ORDER = "handoff_order"
 _CATALOG_TYPES = {**dict.fromkeys(TEXT_COLUMNS, "string"), "title_year": "int"}
 
+# The rows left after each step, by stage and step name.
+StageCounts = dict[str, dict[str, int]]
+
 
 class Handoff:
     """A stage's output, which counts as complete only once it is sealed.
 
     The seal is written last, and is named after ``origin``: a fingerprint of the stage's inputs
-    and rules. A restarted job thus reuses neither a half-written folder nor an outdated one.
+    and rules. A restarted job thus reuses neither a half-written folder nor an outdated one. The
+    seal holds the row counts of the steps so far, which a restarted job would otherwise not know.
     """
 
     def __init__(self, spark: SparkSession, path: str, origin: str, indexed: bool = False) -> None:
@@ -29,13 +35,20 @@ class Handoff:
         """Whether the folder was written to the end, from the present inputs and rules."""
         return files.exists(self._spark, self._seal)
 
+    def counts(self) -> StageCounts:
+        """The row counts that the folder was sealed with."""
+        return json.loads(files.read_text(self._spark, self._seal))
+
     def write(self, catalog: DataFrame) -> None:
         """Replace the folder with a sorted catalog. An indexed one needs its ``row_pos``."""
         if self._indexed:
             write_csv(catalog, self._path, index="row_pos")
         else:
             write_csv(catalog.drop("row_pos"), self._path)
-        files.publish_text(self._spark, self._seal, "")
+
+    def seal(self, counts: StageCounts) -> None:
+        """Declare the written folder complete."""
+        files.publish_text(self._spark, self._seal, json.dumps(counts))
 
     def read(self) -> DataFrame:
         """The catalog columns and ``HANDOFF_ORDER``. Only empty text turns into null."""

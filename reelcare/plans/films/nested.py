@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcare.functions.literals import record_values, records
-from reelcare.functions.names import edit_names, join_names, names_where, nth_name
+from reelcare.functions.names import edit_names, join_names, label_matches, names_where, nth_name
 from reelcare.functions.parsing import iso_date, numeric_id, without_nan
 from reelcare.functions.rules import all_hold, matching_labels
 from reelcare.operators.joins import product_join, skew_join
 from reelcare.operators.mapping import compute_once, map_columns
+from reelcare.operators.observing import RowCounts
 from reelcare.operators.ranking import last_per_group
 from reelcare.operators.stacking import stack
 from reelcare.plans.films.rules import (
@@ -66,27 +67,36 @@ def director_names() -> Column:
     return names_where(records("crew_list", "name", "job"), "job", "Director")
 
 
+def country_label(rules: CatalogRules = DEFAULT_RULES) -> Column:
+    """A metadata row's label for the admitted country, or null if its list is unreadable."""
+    listed, wanted = record_values("production_countries", "name"), rules.production_country
+    return label_matches(listed, wanted, rules.country_label, rules.no_country_label)
+
+
 def nested_filters(rules: CatalogRules) -> dict[str, Column]:
     """The tests that admit a metadata row, by name."""
-    countries = record_values("production_countries", "name")
-    domestic = F.filter(countries, lambda name: name == rules.production_country)
     return {
         "language": F.col("original_language") == rules.language,
         "year": release_year() > rules.after_year,
         "runtime": (F.col("runtime") >= rules.nested_min_minutes) & ~F.isnan("runtime"),
-        "country": F.array_size(domestic) == 1,
+        "country": country_label(rules) == rules.country_label,
         "title": F.col("title") != "",
     }
 
 
-def parse_films(metadata: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
+def parse_films(
+    metadata: DataFrame, rules: CatalogRules = DEFAULT_RULES, counts: RowCounts | None = None
+) -> DataFrame:
     """Title, year and genres of the rows that pass all tests that need no list.
 
-    ``admitted`` marks those that no readable list rules out, ``usable`` those that reach the
-    catalog, and ``unreadable`` names faulty columns.
+    ``is_domestic`` is the country test, and null if that list is unreadable. ``usable`` marks the
+    rows that reach the catalog, and ``unreadable`` names faulty columns. ``counts`` gets the rows
+    left after each filter.
     """
     filters = nested_filters(rules)
-    is_domestic = filters.pop("country")
+    is_domestic, has_title = filters.pop("country"), filters.pop("title")
+    if counts:
+        metadata = counts.watch_filters(metadata, filters)
     parsed = compute_once(
         metadata.where(all_hold(filters.values())),
         film_key=numeric_id("film_id"),
@@ -95,19 +105,22 @@ def parse_films(metadata: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> Dat
         ),
         is_domestic=is_domestic,
     )
+    if counts:
+        domestic = F.col("is_domestic")
+        parsed = counts.watch(parsed, country=domestic, title=domestic & has_title)
     faults = {
         "film_id": F.isnull("film_key"),
         "genres": F.isnull("genre_names"),
         "production_countries": F.isnull("is_domestic"),
     }
-    return parsed.select(
+    return parsed.where(has_title).select(
         F.expr("row_no AS film_row"),
         "film_key",
         F.expr("title AS movie_title"),
         join_names("genre_names", ABSENT).alias("genres"),
         release_year().alias("title_year"),
         matching_labels(faults).alias("unreadable"),
-        F.expr("is_domestic IS NOT FALSE AS admitted"),
+        "is_domestic",
         F.expr("is_domestic AND film_key IS NOT NULL AS usable"),
     ).withColumn("usable", F.expr("usable AND genres IS NOT NULL"))
 
@@ -134,19 +147,26 @@ def parse_credits(credits: DataFrame) -> DataFrame:
     ).withColumn("usable", all_hold(map(F.isnotnull, ["film_key", *PEOPLE_COLUMNS])))
 
 
+def read_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the nested file that the catalog needs."""
+    return read_table(spark, data_dir, "films_nested", _METADATA_COLUMNS, spread=True)
+
+
 def read_nested(
-    spark: SparkSession, data_dir: str, rules: CatalogRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: CatalogRules = DEFAULT_RULES,
+    counts: RowCounts | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The parsed films and the parsed credits of a data folder."""
-    metadata = read_table(spark, data_dir, "films_nested", _METADATA_COLUMNS, spread=True)
     credits = read_table(spark, data_dir, "film_credits", spread=True)
-    return parse_films(metadata, rules), parse_credits(credits)
+    return parse_films(read_metadata(spark, data_dir), rules, counts), parse_credits(credits)
 
 
 def usable(parsed: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
     """The parsed films or credits that reach the catalog, in the catalog's letter case."""
     lowered = [name for name in rules.nested_lowercase if name in parsed.columns]
-    rows = parsed.where("usable").drop("usable", "admitted", "unreadable")
+    rows = parsed.where("usable").drop("usable", "is_domestic", "unreadable")
     return map_columns(rows, lowered, F.lower)
 
 
@@ -191,10 +211,14 @@ def unreadable_cells(films: DataFrame, credits: DataFrame) -> DataFrame:
 
 
 def checked_nested(
-    spark: SparkSession, data_dir: str, folder: str, rules: CatalogRules
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    rules: CatalogRules,
+    counts: RowCounts | None = None,
 ) -> list[DataFrame]:
     """As ``read_nested``, after storing the table ``unreadable_cells`` in the folder."""
-    films, credits = materialize_all(*read_nested(spark, data_dir, rules))
+    films, credits = materialize_all(*read_nested(spark, data_dir, rules, counts))
     report = replace_table(unreadable_cells(films, credits), folder, "unreadable_cells")
     if rules.strict and (fault := report.first()):
         raise UnreadableInputError(
@@ -219,6 +243,18 @@ def film_catalog_nested(
     return nested_rows(*checked_nested(spark, data_dir, folder, rules), rules)
 
 
+def film_country_labels(
+    spark: SparkSession, data_dir: str, rules: CatalogRules = DEFAULT_RULES
+) -> DataFrame:
+    """Give every nested row the country label that the catalog filters on.
+
+    A country that is listed twice gives the label twice, and so fails that filter.
+    """
+    columns = ["row_no", "production_countries"]
+    films = read_table(spark, data_dir, "films_nested", columns, spread=True)
+    return films.select("row_no", country_label(rules).alias("country_label"))
+
+
 def film_unreadable_cells(
     spark: SparkSession, data_dir: str, rules: CatalogRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -228,7 +264,7 @@ def film_unreadable_cells(
     whose film cannot be told.
     """
     films, credits = materialize_all(*read_nested(spark, data_dir, rules))
-    films, credits = films.where("admitted"), credits.where("size(unreadable) > 0")
+    films, credits = films.where("is_domestic IS NOT FALSE"), credits.where("size(unreadable) > 0")
     theirs = skew_join(credits, films.select("film_key").distinct(), ["film_key"], "left_semi")
     strays = credits.where("film_key IS NULL").withColumn("unreadable", F.lit(["film_id"]))
     return unreadable_cells(films, stack([theirs, strays]))

@@ -17,6 +17,7 @@ from reelcare.plans.films.catalog import final_rows
 from reelcare.plans.films.nested import viewer_rating
 from reelcare.plans.films.rules import ACTOR_COLUMNS, DEFAULT_RULES, PLACEHOLDERS, CatalogRules
 from reelcare.sources import files
+from reelcare.sources.releases import Published
 from reelcare.sources.tables import read_table, replace_table
 from reelcare.workspace import materialize, output_folder, shuffle_partitions
 
@@ -28,6 +29,7 @@ _KIND = ("genres", "size")
 _PROFILE = (*_KIND, "title_year", "rating")
 # Scores this close may tie once they are rounded.
 _NOISE = 1e-8
+_LOGGED_TITLES = 20
 
 
 @dataclass(frozen=True)
@@ -70,6 +72,22 @@ def rated_films(catalog: DataFrame, metadata: DataFrame) -> DataFrame:
     return films.join(ratings, "movie_title", "left")
 
 
+def film_items(catalog: DataFrame) -> DataFrame:
+    """Catalog rows as the items of ``nearest_neighbours``, whose anchors are their people."""
+    return catalog.withColumn("features", film_features()).selectExpr(
+        "movie_title AS id",
+        "title_year AS year",
+        "features",
+        "size(filter(features, feature -> NOT startswith(feature, 'genre:'))) AS anchors",
+    )
+
+
+def neighbour_lists(items: DataFrame, count: int) -> DataFrame:
+    """For stored ``film_items``, each one's nearest among those that share a person with it."""
+    columns = ("movie_title", "place", "similar_title", "shared", "score")
+    return nearest_neighbours(items, count).toDF(*columns)
+
+
 def missing_titles(films: DataFrame, requested: DataFrame) -> DataFrame:
     """Each requested ``movie_title`` that the catalog lacks."""
     return requested.select("movie_title").distinct().join(films, "movie_title", "left_anti")
@@ -118,26 +136,28 @@ def similar_films(
     weights: Weights = DEFAULT_WEIGHTS,
     catalog_path: str | None = None,
     rules: CatalogRules = DEFAULT_RULES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Recommend the films most like each requested title; by default, each year's first title.
 
     A large request is best given as a frame with the column ``movie_title``. Titles that the
-    catalog lacks are logged. ``catalog_path`` names a published ``catalog_snapshot`` to use
-    instead of the raw sources.
+    catalog lacks are stored as ``missing_titles``, and the first few are logged. ``catalog_path``
+    names a published ``<folder>/catalog_snapshot`` to use instead of the raw sources.
     """
-    if not catalog_path:
-        catalog = final_rows(spark, data_dir, rules).rows
-    elif files.is_complete(spark, catalog_path):
-        catalog = spark.read.parquet(catalog_path)
+    if catalog_path:
+        folder, _, name = files.qualified(spark, catalog_path).rpartition("/")
+        catalog = Published(spark, folder).read(name)
     else:
-        raise FileNotFoundError(f"{catalog_path} is not a completely published catalog")
+        catalog = final_rows(spark, data_dir, rules).rows
     films = materialize(rated_films(catalog, read_table(spark, data_dir, "films_nested")))
     if titles is None:
         titles = films.groupBy("title_year").agg(F.expr("min(movie_title) AS movie_title"))
     else:
         if not isinstance(titles, DataFrame):
             titles = spark.createDataFrame(list(zip(titles)), "movie_title string")
-        for (title,) in missing_titles(films, titles).toLocalIterator():
+        folder = output_folder(spark, output_dir)
+        missing = replace_table(missing_titles(films, titles), folder, "missing_titles")
+        for (title,) in missing.take(_LOGGED_TITLES):
             logger.warning("not in the catalog: %r", title)
     return recommend(films, titles, count, weights)
 
@@ -153,16 +173,8 @@ def similar_films_all(
 
     The table ``film_neighbours`` is sorted by title, so a lookup reads a single row group.
     """
-    films = final_rows(spark, data_dir, rules).rows.withColumn("features", film_features())
-    items = films.selectExpr(
-        "movie_title AS id",
-        "title_year AS year",
-        "features",
-        "size(filter(features, feature -> NOT startswith(feature, 'genre:'))) AS anchors",
-    )
-    nearest = nearest_neighbours(materialize(items), count).toDF(
-        "movie_title", "place", "similar_title", "shared", "score"
-    )
+    items = materialize(film_items(final_rows(spark, data_dir, rules).rows))
+    nearest = neighbour_lists(items, count)
     folder = output_folder(spark, output_dir)
     return replace_table(nearest.orderBy("movie_title", "place"), folder, "film_neighbours")
 

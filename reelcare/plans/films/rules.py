@@ -25,6 +25,8 @@ class CatalogRules:
     :ivar flat_min_minutes: shortest film admitted from the flat file.
     :ivar language: original language admitted from the nested file.
     :ivar production_country: a nested film must list this country exactly once.
+    :ivar country_label: what a nested film's label holds for each time that it lists that country.
+    :ivar no_country_label: the label of a nested film that does not list it.
     :ivar nested_min_minutes: shortest film admitted from the nested file.
     :ivar dropped_genres: labels that name a format and not a genre.
     :ivar genre_renames: nested spellings that are changed to those of the flat file.
@@ -36,11 +38,13 @@ class CatalogRules:
     :ivar credit_header: the header above the credit text.
     """
 
-    after_year: int = 1970
+    after_year: float = 1970
     flat_countries: Sequence[str] = ("USA", "UK")
     flat_min_minutes: float = 74
     language: str = "en"
     production_country: str = "United States of America"
+    country_label: str = "USA"
+    no_country_label: str = ABSENT
     nested_min_minutes: float = 84
     dropped_genres: Sequence[str] = ("TV Movie",)
     genre_renames: Mapping[str, str] = field(default_factory=lambda: {"Science Fiction": "Sci-Fi"})

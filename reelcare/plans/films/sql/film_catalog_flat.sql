@@ -1,3 +1,4 @@
+-- uses: year_limit
 SELECT row_number() OVER (ORDER BY row_no) - 1 AS row_pos,
     left(lower(coalesce(nullif(movie_title, ''), 'unknown')), -1) AS movie_title,
     lower(coalesce(nullif(director_name, ''), 'unknown')) AS director_name,
@@ -8,5 +9,5 @@ SELECT row_number() OVER (ORDER BY row_no) - 1 AS row_pos,
     try_cast(trunc(title_year) AS INT) AS title_year
 FROM films_flat
 WHERE country IN ('USA', 'UK')
-    AND title_year > 1970 AND NOT isnan(title_year)
+    AND title_year > (FROM year_limit) AND NOT isnan(title_year)
     AND duration >= 74 AND NOT isnan(duration)

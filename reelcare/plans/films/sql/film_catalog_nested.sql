@@ -1,4 +1,4 @@
--- uses: typed_metadata, typed_credits, literal_names
+-- uses: typed_metadata, typed_credits, literal_names, year_limit
 WITH pairs AS (
     SELECT film.row_no AS film_row, credit.row_no AS credit_row, title, release_year,
         crew.directors,
@@ -10,7 +10,7 @@ WITH pairs AS (
     JOIN literal_names AS country ON country.text = film.production_countries
     JOIN literal_names AS actors ON actors.text = credit.cast_list
     JOIN literal_names AS crew ON crew.text = credit.crew_list
-    WHERE original_language = 'en' AND release_year > 1970 AND title <> ''
+    WHERE original_language = 'en' AND release_year > (FROM year_limit) AND title <> ''
         AND runtime >= 84 AND NOT isnan(runtime)
         AND len(list_filter(country.names, lambda name: name = 'United States of America')) = 1
 )

@@ -16,6 +16,10 @@ WITH_SQL = [name for name in JOBS if name in defined_names()]
 SENSITIVE_TO_EMPTY_INPUT = [
     *(name for name in JOBS if name not in WITH_SQL),
     "film_catalog_final",
+    "film_catalog_lineage",
+    "film_catalog_extension",
+    "catalog_lookup",
+    "eligibility_evidence",
     "film_row_preview",
     "film_filter_attrition",
     "film_missing_values",

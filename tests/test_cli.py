@@ -7,7 +7,8 @@ import pytest
 from reelcare.cli import job_arguments, main
 from reelcare.definitions import duckdb_sql
 from reelcare.jobs import JOBS
-from tests.support import assert_matches_sql, day
+from reelcare.sources.releases import Published
+from tests.support import assert_matches_sql, day, query, rows
 
 
 def test_list_names_every_job(capsys):
@@ -47,5 +48,27 @@ def test_a_job_without_tables_of_its_own_stores_its_rows(spark, odd_dir, tmp_pat
 def test_run_stores_the_jobs_tables_and_its_rows(spark, odd_dir, tmp_path):
     main(["run", "cohort_code_sets", "--input", odd_dir, "--output", str(tmp_path), "--save"])
     for table in ("cohort_code_sets", "cohort_code_sets_rows"):
-        stored = spark.read.parquet(f"{tmp_path}/{table}")
+        stored = Published(spark, str(tmp_path)).read(table)
         assert_matches_sql(stored, odd_dir, duckdb_sql("cohort_code_sets"))
+
+
+def test_a_loaded_delivery_is_listed_and_feeds_other_jobs(spark, tmp_path, capsys):
+    # A made-up delivery with one damaged record.
+    (tmp_path / "bands.csv").write_text("patient_id,bmi_band\n007,BMI 40+\n8,BMI,30\n")
+    load = ["load", "patient_bmi", f"{tmp_path}/bands.csv", "--output", f"{tmp_path}/out"]
+    with pytest.raises(SystemExit, match="^error: record 1 of .*bands.csv is surplus"):
+        main([*load, "--strict"])
+    main(load)
+    main(["tables", f"{tmp_path}/out"])
+    places = dict(line.split() for line in capsys.readouterr().out.splitlines())
+    assert rows(spark.read.parquet(places["patient_bmi_quarantine"]), "raw") == [("8,BMI,30",)]
+    main(["sql", "FROM patient_bmi", "--input", f"{tmp_path}/out", "--output", str(tmp_path)])
+    assert rows(spark.read.parquet(f"{tmp_path}/sql_rows")) == [("007", "BMI 40+")]
+
+
+def test_the_cohort_step_is_called_from_sql(spark, odd_dir, tmp_path):
+    end = "(SELECT max(service_date) FROM claims WHERE feed = 'pharmacy_a')"
+    call = f"cohort_claims('dx_obesity', {end} - 730, {end}, 'cohort_code_sets')"
+    main(["sql", f"SELECT count(*) n FROM {call}", "--input", odd_dir, "--output", str(tmp_path)])
+    expected = query(odd_dir, f"SELECT sum(dx_obesity) FROM ({duckdb_sql('claim_cohort_flags')})")
+    assert rows(spark.read.parquet(f"{tmp_path}/sql_rows")) == expected

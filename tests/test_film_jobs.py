@@ -13,6 +13,7 @@ import random
 import re
 import unicodedata
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -32,6 +33,7 @@ from reelcare.plans.films.scraped import film_catalog_scraped
 from reelcare.plans.films.updates import deliver, film_catalog_upsert, last_nested_per_title
 from reelcare.plans.films.validation import film_source_validation
 from reelcare.sources.keyed_table import KeyedTable
+from reelcare.sources.releases import Published
 from reelcare.sources.tables import read_table, replace_table
 from tests.odd_rows import US
 from tests.support import (
@@ -236,9 +238,10 @@ def test_a_stopped_build_goes_on_from_its_last_complete_handoff(
 
     assert rows(film_catalog_final(spark, sources, str(out))) == PUBLISHED
     assert set((out / "catalog_flat").iterdir()) == flat_files
-    assert rows(spark.read.parquet(f"{out}/catalog_snapshot")) == PUBLISHED
+    published = Published(spark, str(out))
+    assert rows(published.read("catalog_snapshot")) == PUBLISHED
     as_text = [list(map(str, row[1:])) for row in PUBLISHED]
-    assert csv_rows(out / "catalog") == (list(CATALOG_COLUMNS), as_text)
+    assert csv_rows(Path(published.path("catalog"))) == (list(CATALOG_COLUMNS), as_text)
 
 
 def test_changed_inputs_make_a_handoff_stale(spark, sources, tmp_path):
@@ -330,7 +333,7 @@ def test_every_row_is_either_sound_or_quarantined(spark, odd_dir, tmp_path):
     faults = rows(film_source_validation(spark, odd_dir, str(tmp_path)), "source_table", "row_no")
     for name in ("films_nested", "film_credits"):
         source = read_table(spark, odd_dir, name)
-        checked = spark.read.parquet(f"{tmp_path}/checked_{name}")
+        checked = Published(spark, str(tmp_path)).read(f"checked_{name}")
         assert repr(rows(checked, *source.columns)) == repr(rows(source))
         quarantined = rows(checked.where("verdict = 'quarantine'"), "row_no")
         assert set(quarantined) == {(row_no,) for table, row_no in faults if table == name}
@@ -340,7 +343,7 @@ def test_unreadable_credit_lists_are_set_aside(spark, tmp_path):
     data = write_tables(tmp_path, film_credits=[credit(4, crew_list="[{'name': 'Di'}, {")])
     members = film_credit_members(spark, data, f"{tmp_path}/out")
     assert rows(members, "list_kind", "person_name") == [("cast", "Ann"), ("cast", "Bo Li")]
-    set_aside = spark.read.parquet(f"{tmp_path}/out/unreadable_credit_lists")
+    set_aside = Published(spark, f"{tmp_path}/out").read("unreadable_credit_lists")
     assert rows(set_aside) == [(4, "001", "crew", "[{'name': 'Di'}, {")]
 
 
