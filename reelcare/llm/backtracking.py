@@ -11,8 +11,8 @@ Bytes are written as Latin-1 characters, because the automaton matches text.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from functools import cache, lru_cache
+from collections.abc import Callable, Mapping
+from functools import cache, lru_cache, partial
 from itertools import pairwise
 
 import ahocorasick
@@ -20,6 +20,8 @@ import ahocorasick
 # A task remembers the verdicts on this many pairs of tokens: about 50 MB.
 _REMEMBERED_PAIRS = 1 << 18
 
+_Steps = list[tuple[float, str, str]]
+
 
 class PieceEncoder:
     """Encodes pieces by the ranks of a vocabulary that holds all 256 single bytes."""
@@ -36,8 +38,9 @@ class PieceEncoder:
             shorter = self._automaton.get(prefix) if prefix else None
             self._automaton.add_word(token, (ranks[token], len(token), shorter))
         self._automaton.make_automaton()
-        self._edges = cache(self._trace_edges)
-        self.compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        # The caches do not refer back to the encoder, so they are freed as soon as its task ends.
+        edges = cache(partial(_trace_edges, ranks, self._tokens))
+        self.compatible = lru_cache(_REMEMBERED_PAIRS)(partial(_stay_apart, ranks, edges))
 
     def encode(self, piece: str) -> list[int]:
         """The ranks of a piece's tokens. A piece that is a token itself stays whole."""
@@ -57,36 +60,40 @@ class PieceEncoder:
                 at += length
         return taken[1:]
 
-    def _stay_apart(self, left: int | None, right: int) -> bool:
-        """Whether both tokens are complete before the bytes at their border could merge."""
-        right_steps = self._edges(right)
-        if left is None or not right_steps:
-            return bool(right_steps)
-        lefts, rights, rank_of = iter(self._edges(left)), iter(right_steps), self._ranks.get
-        (left_next, _, last), (right_next, first, _) = next(lefts), next(rights)
-        while True:
-            # Among equal ranks, the leftmost pair merges first.
-            across = rank_of(last + first)
-            if across is not None and across < left_next and across <= right_next:
-                return False
-            if left_next > right_next:
-                right_next, first, _ = next(rights)
-            elif left_next == math.inf:
-                return True
-            else:
-                left_next, _, last = next(lefts)
-
-    def _trace_edges(self, rank: int) -> list[tuple[float, str, str]]:
-        """How a token grows: at each step the rank of its next merge, and its first and last part.
-
-        A token that the merges never complete has no steps.
-        """
-        parts, steps = list(self._tokens[rank]), []
-        while True:
-            merges = [self._ranks.get(a + b, math.inf) for a, b in pairwise(parts)]
-            due = min(merges, default=math.inf)
-            steps.append((due, parts[0], parts[-1]))
-            if due == math.inf:
-                return [] if merges else steps
-            at = merges.index(due)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+def _stay_apart(
+    ranks: Mapping[str, int], edges: Callable[[int], _Steps], left: int | None, right: int
+) -> bool:
+    """Whether both tokens are complete before the bytes at their border could merge."""
+    right_steps = edges(right)
+    if left is None or not right_steps:
+        return bool(right_steps)
+    lefts, rights = iter(edges(left)), iter(right_steps)
+    (left_next, _, last), (right_next, first, _) = next(lefts), next(rights)
+    while True:
+        # Among equal ranks, the leftmost pair merges first.
+        across = ranks.get(last + first)
+        if across is not None and across < left_next and across <= right_next:
+            return False
+        if left_next > right_next:
+            right_next, first, _ = next(rights)
+        elif left_next == math.inf:
+            return True
+        else:
+            left_next, _, last = next(lefts)
+
+
+def _trace_edges(ranks: Mapping[str, int], tokens: Mapping[int, str], rank: int) -> _Steps:
+    """How a token grows: at each step the rank of its next merge, and its first and last part.
+
+    A token that the merges never complete has no steps.
+    """
+    parts, steps = list(tokens[rank]), []
+    while True:
+        merges = [ranks.get(a + b, math.inf) for a, b in pairwise(parts)]
+        due = min(merges, default=math.inf)
+        steps.append((due, parts[0], parts[-1]))
+        if due == math.inf:
+            return [] if merges else steps
+        at = merges.index(due)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]

@@ -124,8 +124,8 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Encode and decode every document with byte-level BPE, and digest the ids and the bytes."""
     ranks = tokenizer_file(BYTE_RANKS_FILE, tokenizer_dir)
-    encoded = rank_codec.encode(read_corpus_table(spark, data_dir, "documents"), ranks, packed=True)
-    return rank_codec.decode(encoded, ranks).selectExpr(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return rank_codec.encode(docs, ranks, packed=True, round_trip=True).selectExpr(
         "doc_id",
         "length(ids) div 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",

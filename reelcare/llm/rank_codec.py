@@ -46,16 +46,21 @@ def read_ranks(path: str | Path) -> dict[str, int]:
     return ranks
 
 
-def encode(docs: DataFrame, ranks_path: str | Path, packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks_path: str | Path, packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Add ``ids``: the tokens of the whole ``text``, each match of ``SPLIT_PATTERN`` by itself.
 
     They are a list, or if ``packed`` little-endian unsigned 32-bit integers in one binary value.
     Special strings are ordinary text. A null or empty text has no ids, and bytes that are no UTF-8
     count as U+FFFD. The time is linear in a text's length, and one text must fit in a task. Every
     row stays even if it repeats, an empty table stays empty, and an existing ``ids`` is replaced.
+
+    ``round_trip`` also adds the column of ``decode``, without a second Python worker per task.
     """
-    prepare = partial(_encoder, read_ranks(ranks_path), packed)
-    return with_computed(docs, prepare, "ids binary" if packed else "ids array<int>", whole_text())
+    prepare = partial(_encoder, read_ranks(ranks_path), packed, round_trip)
+    schema = ("ids binary" if packed else "ids array<int>") + ", decoded binary" * round_trip
+    return with_computed(docs, prepare, schema, whole_text())
 
 
 def decode(rows: DataFrame, ranks_path: str | Path) -> DataFrame:
@@ -70,10 +75,11 @@ def decode(rows: DataFrame, ranks_path: str | Path) -> DataFrame:
     return with_computed(rows, partial(_decoder, read_ranks(ranks_path)), "decoded binary", ids)
 
 
-def _encoder(ranks: Mapping[str, int], packed: bool) -> SliceFunction:
+def _encoder(ranks: Mapping[str, int], packed: bool, round_trip: bool) -> SliceFunction:
     """Texts are cut where a match must end, so the pattern sees each distinct chunk only once."""
     encode_piece, cut = PieceEncoder(ranks).encode, Splitter(_NO_SPECIAL_TOKENS).chunks
     split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+    decode_ids = _decoder(ranks) if round_trip else None
 
     @remembering
     def chunk_ids(chunk: str) -> bytes:
@@ -88,8 +94,10 @@ def _encoder(ranks: Mapping[str, int], packed: bool) -> SliceFunction:
         table = pa.array(list(map(chunk_ids, as_objects(chunks.distinct))), pa.binary())
         data, bounds = raw_bytes(table.take(chunks.slots))
         if packed:
-            return [from_raw_bytes(data, bounds[chunks.bounds], pa.binary())]
-        return [pa.ListArray.from_arrays(bounds[chunks.bounds] // 4, data.view("<i4"))]
+            ids = from_raw_bytes(data, bounds[chunks.bounds], pa.binary())
+        else:
+            ids = pa.ListArray.from_arrays(bounds[chunks.bounds] // 4, data.view("<i4"))
+        return [ids, *decode_ids(ids)] if decode_ids else [ids]
 
     return encode_texts
 

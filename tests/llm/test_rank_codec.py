@@ -46,7 +46,8 @@ def test_every_character_is_split_as_the_library_splits_it(spark):
     path = tokenizer_file(BYTE_RANKS_FILE)
     encode = library(rank_codec.read_ranks(path))
     found = rank_codec.encode(documents(spark, texts), path, packed=True)
-    assert rows(found, "doc_id", "ids") == [(at, array("I", encode(t)).tobytes()) for at, t in texts]
+    expected = [(at, array("I", encode(text)).tobytes()) for at, text in texts]
+    assert rows(found, "doc_id", "ids") == expected
 
 
 @pytest.mark.parametrize("seed", range(20))
