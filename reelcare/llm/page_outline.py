@@ -13,6 +13,12 @@ import xxhash
 # What a page's own markup says about an element, as a factor on its importance.
 FURNITURE, UNMARKED, ARTICLE = 0, 1, 2
 
+# What else it says, as bits of an element's ``marks``: it lies in an article; it is a heading, a
+# paragraph or part of a list or table; it is hidden; its tag is a landmark such as nav. The others
+# say that it is or holds any heading, the headline, a table, an article, or the main element.
+IN_ARTICLE, IS_PROSE, IS_HIDDEN, IS_LANDMARK = 1, 2, 4, 8
+HAS_HEADING, HAS_HEADLINE, HAS_TABLE, HAS_ARTICLE, HAS_MAIN = _HELD = (16, 32, 64, 128, 256)
+
 # Kinds of HTML elements.
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title"
@@ -28,6 +34,17 @@ _PLAIN_CONTAINERS = frozenset(
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _BLOCKS = _PROSE | _PLAIN_CONTAINERS | _FURNITURE_TAGS | {"article", "header", "main"}
+_TABLE_PARTS = frozenset("table tbody td tfoot th thead tr".split())
+_MARKED_TAGS = {
+    IS_PROSE: _PROSE | _TABLE_PARTS | {"header", "hgroup"},
+    IS_LANDMARK: _FURNITURE_TAGS - {"form"} | {"header"},
+    HAS_HEADING: _HEADINGS,
+    HAS_HEADLINE: {"h1"},
+    HAS_TABLE: {"table"},
+    IN_ARTICLE | HAS_ARTICLE: {"article"},
+    IN_ARTICLE | HAS_MAIN: {"main"},
+}
+_MARKS = {tag: sum(bit for bit, tags in _MARKED_TAGS.items() if tag in tags) for tag in _BLOCKS}
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {
     "li": {"li"},
@@ -57,6 +74,7 @@ class Node(NamedTuple):
     parent: int
     style: int
     weight: int
+    marks: int
 
 
 class Block(NamedTuple):
@@ -78,6 +96,7 @@ class _Element:
     tag: str
     label: str
     weight: int
+    marks: int = 0
     children: list = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
@@ -104,7 +123,9 @@ def outline(site: str, html: str) -> Outline:
         key, style = _hash(f"{name} {weight}"), _hash("/".join(labels))
         position[element] = at = position_of_key.setdefault(key, len(nodes))
         if at == len(nodes):
-            nodes.append(Node(key, parent, style, weight))
+            nodes.append(Node(key, parent, style, weight, element.marks))
+        elif element.marks & ~nodes[at].marks:
+            nodes[at] = nodes[at]._replace(marks=nodes[at].marks | element.marks)
         uses = Counter(labels) if labels else {}
         for place, child in enumerate(element.children):
             is_vague = child.label == child.tag or uses[child.label] > 1
@@ -137,11 +158,8 @@ class _Reader(HTMLParser):
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _CLOSES.get(tag, ()):
                 self._pop()
-            # Some sites wrap the whole page in a form.
-            for wrapper in self._open if tag == "main" else ():
-                wrapper.weight = max(wrapper.weight, UNMARKED)
             parent = self._open[-1]
-            parent.children.append(_described(tag, dict(attrs), parent.weight))
+            parent.children.append(_described(tag, dict(attrs), parent.marks))
             self._push(parent.children[-1])
         elif tag in ("br", "hr"):
             self.handle_data(" ")
@@ -182,6 +200,7 @@ class _Reader(HTMLParser):
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
         self._unseen -= element.is_unseen
+        self._open[-1].marks |= element.marks & sum(_HELD)
         return element.tag
 
     def _end_block(self) -> None:
@@ -195,7 +214,7 @@ def _is_hidden(attrs: dict[str, str | None]) -> bool:
     return "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
 
 
-def _described(tag: str, attrs: dict[str, str | None], outer_weight: int) -> _Element:
+def _described(tag: str, attrs: dict[str, str | None], outer_marks: int) -> _Element:
     """Digits are left out of the label, as they mostly number a page's own items.
 
     So is the id of a heading, which repeats its words, as in "related-work".
@@ -204,12 +223,13 @@ def _described(tag: str, attrs: dict[str, str | None], outer_weight: int) -> _El
     names = " ".join(attrs.get(name) or "" for name in naming).split()
     telling = " ".join(name for name in names if not name.startswith(_STATE_PREFIXES))
     words = [word.lower() for word in _NAME_WORD.findall(telling)]
-    if tag in _FURNITURE_TAGS or _is_hidden(attrs) or (tag == "header" and outer_weight != ARTICLE):
+    marks = _MARKS[tag] | outer_marks & IN_ARTICLE | IS_HIDDEN * _is_hidden(attrs)
+    if attrs.get("role") == "main":
+        marks |= _MARKS["main"]
+    if tag in _FURNITURE_TAGS or marks & IS_HIDDEN or (tag == "header" and not marks & IN_ARTICLE):
         weight = FURNITURE
-    elif tag == "main" or attrs.get("role") == "main":
-        weight = ARTICLE
-    elif not _FURNITURE_NAMES.isdisjoint(words):
+    elif not (marks & HAS_MAIN or _FURNITURE_NAMES.isdisjoint(words)):
         weight = FURNITURE
     else:
-        weight = ARTICLE if tag == "article" or outer_weight == ARTICLE else UNMARKED
-    return _Element(tag, " ".join([tag, *words]), weight)
+        weight = ARTICLE if marks & IN_ARTICLE else UNMARKED
+    return _Element(tag, " ".join([tag, *words]), weight, marks)

@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.llm.batches import as_objects, whole_text, with_computed
-from reelcare.llm.page_outline import FURNITURE, outline
+from reelcare.llm.page_outline import outline
+from reelcare.llm.page_pruning import kept_nodes
 from reelcare.operators.joins import skew_join
 from reelcare.workspace import materialize
 
 _OUTLINE = (
-    "nodes array<struct<key long, parent int, style long, weight int>>,"
+    "nodes array<struct<key long, parent int, style long, weight int, marks int>>,"
     " blocks array<struct<node int, text string>>"
 )
 _HOST = r"^\s*(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)"
@@ -48,12 +49,14 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.6) -> DataFrame:
 
     Null or empty html gives the empty text. Pages whose url is null or has no host form one site.
     Every row gives one row, and a repeated row counts as a further page; as the limit is relative,
-    a host of nothing but copies keeps its articles. Other columns are ignored.
+    a host of nothing but copies keeps its articles. Of equally prominent nodes the shallowest, and
+    then the first, is the main one. One very long page must fit in a task, an empty table gives no
+    rows, and other columns are ignored.
     """
     outlines = materialize(read_outlines(pages))
     layouts = outlines.selectExpr("layout", "posexplode(nodes) AS (at, node)")
-    layouts = layouts.select("layout", "at", "node.key", "node.parent", "node.weight").distinct()
-    node = "struct(at, parent, weight, presentation, content, chars)"
+    layouts = layouts.select("layout", "at", "node.*").drop("style").distinct()
+    node = "struct(at, parent, weight, marks, presentation, content, chars)"
     measured = (
         skew_join(layouts, site_style_tree(outlines), ["key"])
         .groupBy("layout")
@@ -79,22 +82,25 @@ def read_outlines(pages: DataFrame) -> DataFrame:
 
     host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
     parsed = with_computed(pages, lambda: parse, _OUTLINE, whole_text("html"), host)
-    return parsed.selectExpr("page_id", "url", "nodes", "blocks", "xxhash64(nodes.key) AS layout")
+    layout = "xxhash64(nodes.key, nodes.marks) AS layout"
+    return parsed.selectExpr("page_id", "url", "nodes", "blocks", layout)
 
 
 def site_style_tree(outlines: DataFrame) -> DataFrame:
     """Per node ``key``: its ``pages``, mean ``chars``, and both importances, from 0 to 1.
 
     ``presentation`` is the entropy of the node's styles. ``content`` is one minus the mean entropy
-    with which its distinct phrases are spread over the pages; digits do not tell phrases apart.
-    A phrase that repeats within a page counts once for that spread, and every time for ``chars``.
+    with which its distinct phrases are spread over the pages. Digits tell phrases apart only in a
+    block without letters, such as a table's cell. A phrase that repeats within a page counts once
+    for that spread, and every time for ``chars``.
     """
     styles = outlines.selectExpr("inline(nodes)").groupBy("key", "style").count()
     styles = styles.groupBy("key").agg(
         F.expr("sum(count) AS pages"),
         F.expr("ln(sum(count)) - sum(count * ln(count)) / sum(count) AS style_entropy"),
     )
-    phrases = f"split(regexp_replace(b.text, '[0-9]+', '0'), '{_PHRASE_END}')"
+    wording = r"if(b.text RLIKE r'\pL', regexp_replace(b.text, '[0-9]+', '0'), b.text)"
+    phrases = f"split({wording}, '{_PHRASE_END}')"
     phrase = "struct(nodes[b.node].key, hash(p) AS phrase, length(p) AS chars)"
     found = f"flatten(transform(blocks, b -> transform({phrases}, p -> {phrase})))"
     # Sorting puts a page's repeats side by side; array_distinct takes quadratic time on structs.
@@ -117,47 +123,3 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
         f"style_entropy / {most_entropy} AS presentation",
         f"greatest(1 - phrase_entropy / {most_entropy}, 0) AS content",
     )
-
-
-def kept_nodes(nodes: list[dict], threshold: float) -> list[bool]:
-    """For the nodes of one layout, parents first, whether each one's own text stays.
-
-    The main node holds the most important text, and the way down to it is never cut. If it lies in
-    a declared article, everything outside of articles counts half.
-    """
-
-    def reached(stays: list[bool]) -> list[bool]:
-        for at in range(1, len(nodes)):
-            stays[at] &= stays[nodes[at]["parent"]]
-        return stays
-
-    eligible = reached([node["weight"] != FURNITURE for node in nodes])
-
-    def prominence(at: int) -> tuple:
-        node = nodes[at]
-        return eligible[at], node["weight"] * node["content"] * node["chars"], node["chars"]
-
-    main = max(range(len(nodes)), key=prominence)
-    limit = threshold * nodes[main]["content"]
-    weights = [n["weight"] / (2 if n["weight"] < nodes[main]["weight"] else 1) for n in nodes]
-    stays = [weight * worth >= limit for weight, worth in zip(weights, _branch_importance(nodes))]
-    while main >= 0:
-        stays[main], main = True, nodes[main]["parent"]
-    return [
-        may_stay and is_reached and weight * node["content"] >= limit
-        for may_stay, is_reached, weight, node in zip(eligible, reached(stays), weights, nodes)
-    ]
-
-
-def _branch_importance(nodes: list[dict]) -> list[float]:
-    """The mean importance of the text in and below each node, raised by a varied presentation."""
-    chars = [node["chars"] for node in nodes]
-    worth = [node["chars"] * node["content"] for node in nodes]
-    importance = [0.0] * len(nodes)
-    for at, node in reversed(list(enumerate(nodes))):
-        below = worth[at] / chars[at] if chars[at] else 0
-        importance[at] = 1 - (1 - below) * (1 - _PRESENTATION_WORTH * node["presentation"])
-        if at and node["weight"] != FURNITURE:
-            chars[node["parent"]] += chars[at]
-            worth[node["parent"]] += chars[at] * importance[at]
-    return importance

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from reelcare.llm import jobs
 from reelcare.llm.page_outline import FURNITURE, outline
 from reelcare.llm.style_tree import extract_main_text, read_outlines, site_style_tree
 from tests.llm.samples import random_texts, stored
-from tests.support import frame, in_order, rows
+from tests.support import assert_same_rows, frame, in_order, rows
 
 SENTENCES = [f"Story {text}." for text in sorted(set(random_texts(400, "abcdefgh", 40)) - {""})]
 
@@ -145,6 +146,63 @@ def test_odd_pages_and_declared_furniture(spark):
     assert rows(extract_main_text(pages(spark, given)), "page_id", "text") == in_order(expected)
 
 
+def test_neither_wrappers_nor_shared_parts_cost_an_article_its_text(spark):
+    def story(at):
+        return f"<h1>{SENTENCES[at]}</h1><p>{'<p>'.join(SENTENCES[40 + 8 * at :][:8])}</p>"
+
+    cells = "<div><table><tr><th>Year<th>Sum<tr><td>2020<td>{at}.5</table></div>"
+    sites = {
+        "open": "<article class='post comments-open'>{story}</article>",
+        "wrap": "<div class='content-sidebar-wrap'><article>{story}</article><aside>x</div>",
+        "form": "<form>Search<article>{story}</article><div class='ad'>Buy {title}</div></form>",
+        "copies": "<article><h1>{title}</h1><div class='body'><p>{shared}</div></article>",
+        "numbers": f"<article>{{story}}{cells}</article>",
+        "weekly": "<article><header><h1>Weekly report {at}</h1></header>{story}</article>",
+        "sections": "<article><h2>Background</h2>{story}<h3>Results</h3><p>Good.</article>",
+    }
+    given, expected, shared = [], [], " ".join(SENTENCES[:30])
+    for site, template in sites.items():
+        for at in range(30):
+            body = template.format(at=at, story=story(at), title=SENTENCES[at], shared=shared)
+            given.append((len(given), f"//{site}.example", f"<nav>Home</nav>{body}<p>Legal notes"))
+            article = re.search("<article.*</article>", body)[0]
+            expected.append((len(expected), " ".join(re.sub("<[^>]*>", " ", article).split())))
+    assert rows(extract_main_text(pages(spark, given)), "page_id", "text") == expected
+
+
+def test_furniture_alone_is_no_article_and_the_first_of_two_equal_texts_leads(spark):
+    given = [
+        (1, "//a", "<header><h1>Site</h1><p>Motto</header><div class='ad'>Buy</div><footer>c"),
+        (2, "//b", "<form><h1>one</h1></form><div class='menu'><h1>two</h1></div>"),
+    ]
+    assert rows(extract_main_text(pages(spark, given)), "page_id", "text") == [(1, ""), (2, "one")]
+
+
+def test_the_style_tree_equals_a_plain_one(spark, sample_dir):
+    given = [tuple(page.values()) for page in stored(sample_dir, "pages")]
+    styles, spread, chars = defaultdict(Counter), defaultdict(Counter), Counter()
+    for _, url, markup in given:
+        page, seen = outline(url.split("/")[2].lower().partition(":")[0], markup), set()
+        for node in page.nodes:
+            styles[node.key][node.style] += 1
+        for at, text in page.blocks:
+            wording = re.sub("[0-9]+", "0", text) if any(map(str.isalpha, text)) else text
+            for phrase in re.split("[.!?·•] ", wording):
+                chars[page.nodes[at].key] += len(phrase)
+                seen.add((page.nodes[at].key, phrase))
+        for key, phrase in seen:
+            spread[key][phrase] += 1
+
+    def expected(key):
+        count, size = styles[key].total(), sum(map(len, spread[key]))
+        variety = -sum(n / count * math.log(n / count, count + 2) for n in styles[key].values())
+        sharing = sum(len(phrase) * math.log(n, count + 2) for phrase, n in spread[key].items())
+        return key, count, chars[key] / count, variety, 1 - sharing / size if size else 0.0
+
+    tree = site_style_tree(read_outlines(pages(spark, given)))
+    assert_same_rows(tree.collect(), map(expected, list(styles)))
+
+
 def test_no_pages(spark):
     assert rows(extract_main_text(pages(spark, []))) == []
 
