@@ -3,8 +3,8 @@
 Validated e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. The words
 around every seed and every other identifier-like token form patterns, such as ``call _``. Spark
 scores the graph of patterns and instances in turn: a pattern is trusted if enough of its distinct
-instances are known, of whatever kinds, and its other instances then become known with its score.
-Wherever such an instance occurs, it is a span of the kind ``identifier``.
+instances are known, of whatever kinds. Its other instances then become known with its score, if
+they have the shape of a known one. Wherever they occur, they are spans of the kind ``identifier``.
 
 Instances are counted once however often they repeat, so copies of a text prove nothing. The graph
 and the discoveries are tables that are only ever joined, with hot patterns split.
@@ -12,7 +12,9 @@ and the discoveries are tables that are only ever joined, with hot patterns spli
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,22 +25,27 @@ from reelcare.llm.batches import as_objects, whole_text, with_computed
 from reelcare.llm.identity import keyed, row_key
 from reelcare.llm.pii_rules import (
     IDENTIFIER,
-    MAY_MENTION,
+    LEAST_DIGITS,
     SEED_KINDS,
+    digits_needed,
     find_mentions,
     instance_of,
+    may_mention,
     redact_text,
 )
 from reelcare.operators.joins import skew_join
 from reelcare.operators.mapping import python_function
 from reelcare.workspace import Scratch, materialize
 
+logger = logging.getLogger(__name__)
+
 _MENTION = (
     "struct<kind string, start long, end long, instance long, patterns array<string>,"
-    " refuted boolean>"
+    " refuted boolean, shape string>"
 )
-# The confidence in a candidate that nothing speaks for or against.
-_EVEN_ODDS = 0.5
+# The confidence in an unknown candidate, per word of the pattern. A single word is mostly a common
+# one, such as "from", and stands before all sorts of things.
+_TRUST_PER_WORD = 0.25
 
 
 @dataclass(frozen=True)
@@ -47,17 +54,21 @@ class Bootstrapping:
 
     A pattern needs ``min_support`` known instances of any kinds. Its score is the confidence in
     all its instances divided by two more than their number, so it fades as it is handed on. An
-    unknown candidate counts a half, and one that fails the test for cards or IP addresses nothing.
-    To overrule that test, the known instances of one kind must reach support and score alone.
-
-    Few ``iterations`` keep the patterns from drifting to other things. ``seeds`` may add
-    identifiers that no rule validates, such as customer numbers, as rows of ``kind`` and ``value``.
+    unknown candidate counts a half in a pattern of two words, a quarter in one of a single word,
+    and nothing if it fails the test for cards or IP addresses. To overrule that test, the known
+    instances of one kind must reach support and score alone.
+
+    Few ``iterations`` keep the patterns from drifting to other things; a warning says if the last
+    one still found something. A token without "@" needs ``least_digits`` to be a candidate.
+    ``seeds`` may add identifiers that no rule validates, such as customer numbers, as rows of
+    ``kind`` and ``value``. Each must be one token, and is found however few digits it has.
     """
 
     min_support: int = 5
     min_score: float = 0.6
     iterations: int = 3
     seeds: DataFrame | None = None
+    least_digits: int = LEAST_DIGITS
 
 
 DEFAULT_BOOTSTRAPPING = Bootstrapping()
@@ -71,9 +82,10 @@ def find_personal_data(
     Spans count code points from 0 and exclude their end. They are listed by kind (email, ip, card,
     phone, number, identifier) and then by start, and may overlap. A ``number`` is a card or phone
     number that stands right beside another number. A null or empty text has no spans. Every row
-    gives one row even if its id is null or repeats, and other columns are ignored.
+    gives one row even if its id is null or repeats, and other columns are ignored. One very long
+    text must fit in a task, and an empty table gives no rows.
     """
-    return _spans(docs, settings).drop("key")
+    return _spans(docs, settings, _digit_floor(settings)).drop("key")
 
 
 def redact(docs: DataFrame, settings: Bootstrapping = DEFAULT_BOOTSTRAPPING) -> DataFrame:
@@ -81,8 +93,9 @@ def redact(docs: DataFrame, settings: Bootstrapping = DEFAULT_BOOTSTRAPPING) ->
 
     Texts that cannot hold a span pass by the join and by Python, so most are never shuffled.
     """
-    spans = _spans(docs, settings).where("size(spans) > 0").select("key", "spans").distinct()
-    suspect = whole_text().rlike(MAY_MENTION)
+    floor = _digit_floor(settings)
+    spans = _spans(docs, settings, floor).where("size(spans) > 0").select("key", "spans").distinct()
+    suspect = whole_text().rlike(may_mention(floor))
     joined = skew_join(keyed(docs.where(suspect)), materialize(spans), ["key"], "left")
 
     def rewrite(texts: pa.StringArray, lists: pa.ListArray) -> list:
@@ -107,10 +120,10 @@ def discover(mentions: DataFrame, settings: Bootstrapping = DEFAULT_BOOTSTRAPPIN
     known = seeds.groupBy("instance").agg(F.min("kind").alias("kind"))
     known = known.selectExpr("*", "1D AS confidence", "string(NULL) AS pattern")
     edges = (
-        mentions.select("instance", "refuted", F.explode("patterns").alias("pattern"))
-        .groupBy("instance", "pattern")
+        mentions.select("instance", "refuted", "shape", F.explode("patterns").alias("pattern"))
+        .groupBy("instance", "pattern", "shape")
         .agg(F.expr("every(refuted) AS refuted"))
-        .selectExpr("*", f"if(refuted, 0, {_EVEN_ODDS}) AS prior")
+        .selectExpr("*", f"if(refuted, 0, {_TRUST_PER_WORD}D * regexp_count(pattern, ' ')) prior")
     )
     sizes = edges.groupBy("pattern").agg(F.expr("count(*) AS count"), F.expr("sum(prior) priors"))
     # A pattern with no instance beyond its support could discover nothing.
@@ -122,7 +135,7 @@ def discover(mentions: DataFrame, settings: Bootstrapping = DEFAULT_BOOTSTRAPPIN
             found = materialize(
                 skew_join(unknown, _trusted_patterns(edges, known, settings), ["pattern"])
                 .selectExpr("*", "if(refuted, one_kind_score, score) AS confidence")
-                .where(f"confidence >= {settings.min_score}")
+                .where(f"confidence >= {settings.min_score} AND array_contains(shapes, shape)")
                 .groupBy("instance")
                 .agg(F.expr("max(struct(confidence, pattern, kind)) AS best"))
                 .select("instance", "best.*")
@@ -130,32 +143,45 @@ def discover(mentions: DataFrame, settings: Bootstrapping = DEFAULT_BOOTSTRAPPIN
             if found.isEmpty():
                 break
             known = known.unionByName(found)
+        else:
+            logger.warning("bootstrapping stopped unfinished at %d iterations", settings.iterations)
     return known
 
 
 def _trusted_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrapping) -> DataFrame:
-    """Each trusted ``pattern`` with its main ``kind``, ``score`` and ``one_kind_score``."""
+    """Each trusted ``pattern`` with its main ``kind``, known ``shapes`` and two scores."""
     # Unlike a sum of doubles, this one does not depend on the order of the rows.
     mass = F.expr("sum(CAST(confidence AS decimal(10, 9))) AS mass")
+    shapes = F.expr("collect_set(shape) AS shapes")
     one_kind = f"max(if(support >= {settings.min_support}, mass, NULL))"
     return (
         skew_join(edges, known.drop("pattern"), ["instance"])
         .groupBy("pattern", "count", "priors", "kind")
-        .agg(F.expr("count(*) AS support"), mass, F.expr("sum(prior) AS known_priors"))
+        .agg(F.expr("count(*) AS support"), mass, F.expr("sum(prior) AS known_priors"), shapes)
         .groupBy("pattern", "count", "priors")
         .agg(
             F.expr("sum(support) AS support"),
+            F.expr("array_distinct(flatten(collect_set(shapes))) AS shapes"),
             F.expr("max(struct(mass, kind)).kind AS kind"),
             F.expr("double(sum(mass) + priors - sum(known_priors)) / (count + 2) AS score"),
             F.expr(f"double({one_kind}) / (count + 2) AS one_kind_score"),
         )
         .where(f"support >= {settings.min_support} AND score >= {settings.min_score}")
-        .select("pattern", "kind", "score", "one_kind_score")
+        .select("pattern", "kind", "shapes", "score", "one_kind_score")
     )
 
 
-def _spans(docs: DataFrame, settings: Bootstrapping) -> DataFrame:
-    scanned = with_computed(docs, lambda: _scan, f"mentions array<{_MENTION}>", whole_text())
+def _digit_floor(settings: Bootstrapping) -> int:
+    """The fewest digits of any token that has to be looked at."""
+    if settings.seeds is None:
+        return settings.least_digits
+    needed = settings.seeds.select(python_function(digits_needed, "int")("value").alias("digits"))
+    return needed.agg(F.least(F.min("digits"), F.lit(settings.least_digits))).first()[0]
+
+
+def _spans(docs: DataFrame, settings: Bootstrapping, floor: int) -> DataFrame:
+    scan = partial(_scan, settings.least_digits, floor)
+    scanned = with_computed(docs, lambda: scan, f"mentions array<{_MENTION}>", whole_text())
     rows = materialize(scanned.select("doc_id", row_key().alias("key"), "mentions"))
     mentions = rows.select("key", F.inline("mentions"))
     known = discover(mentions, settings).select("instance")
@@ -169,6 +195,6 @@ def _spans(docs: DataFrame, settings: Bootstrapping) -> DataFrame:
     return skew_join(rows, added, ["key"], "left").selectExpr("doc_id", "key", f"{spans} AS spans")
 
 
-def _scan(texts: pa.StringArray) -> list:
-    suspect = pc.if_else(pc.match_substring_regex(texts, MAY_MENTION), texts, "")
-    return [[find_mentions(text) if text else [] for text in as_objects(suspect)]]
+def _scan(least_digits: int, floor: int, texts: pa.StringArray) -> list:
+    suspect = pc.if_else(pc.match_substring_regex(texts, may_mention(floor)), texts, "")
+    return [[find_mentions(t, least_digits, floor) if t else [] for t in as_objects(suspect)]]

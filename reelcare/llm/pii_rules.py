@@ -13,8 +13,10 @@ IDENTIFIER = "identifier"
 # The kind of a card or phone number that is valid only once it is parted from a neighbour.
 NUMBER = "number"
 
+# A token without "@" is a candidate from this many digits on, unless a job says otherwise.
+LEAST_DIGITS = 6
+
 _CONTEXT_CHARS = 64
-_LEAST_CANDIDATE_DIGITS = 6
 
 _Span = tuple[str, int, int]
 
@@ -23,6 +25,7 @@ class Mention(NamedTuple):
     """A span in code points, a hash of its value, and the lexical patterns around it.
 
     A candidate is ``refuted`` if it is written like a card number or an IP address but is none.
+    Its ``shape`` is 'address', 'date', 'number', or 'short' if it has too few digits for that.
     """
 
     kind: str
@@ -31,6 +34,7 @@ class Mention(NamedTuple):
     instance: int
     patterns: list[str]
     refuted: bool
+    shape: str
 
 
 def _digits(value: str) -> list[int]:
@@ -62,11 +66,12 @@ SEED_KINDS = tuple(_SEED_RULES)
 
 # Letters and digits joined by single marks, and groups of digits joined by spaces or brackets.
 _TOKEN = re.compile(r"[A-Za-z0-9]++(?:(?:[-._/@+]|(?<=[0-9])\)? \(?(?=[0-9]))[A-Za-z0-9]++)*+")
-# Every text with a mention has a match of this. Years and prices, which most prose has, are none.
-# It means the same to Python, Java and RE2.
-MAY_MENTION = (
-    r"@|\+[0-9]|[0-9](?:\.[0-9]+){3}"
-    rf"|[0-9](?:[-A-Za-z._/+)]*(?: \(?)?[0-9]){{{_LEAST_CANDIDATE_DIGITS - 1}}}"
+# Calendar dates in the usual orders, perhaps with an hour, and months or spans of years.
+_YEAR, _MONTH, _DAY = r"(?:1[6-9]|2[01])\d\d", r"(?:0[1-9]|1[0-2])", r"[0-3]?\d"
+_DATE = re.compile(
+    rf"(?:{_YEAR}[-/.][01]?\d[-/.]{_DAY}|{_YEAR}{_MONTH}[0-3]\d"
+    rf"|{_DAY}[-/.](?:{_DAY}|[A-Za-z]{{3}})[-/.](?:{_YEAR}|\d\d))(?:[T ]\d\d?)?"
+    rf"|{_YEAR}(?:[-/ ](?:{_YEAR}|\d\d))+"
 )
 _CARD_OR_IP = re.compile(r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{1,3}(?:\.[0-9]{1,3}){3}")
 _CONTEXT_WORD = re.compile(r"[^\W\d]+|\d+")
@@ -74,22 +79,45 @@ _CONTEXT_WORD = re.compile(r"[^\W\d]+|\d+")
 _PARTING_SPACE = re.compile(r" (?:(?<=[0-9]{13} )|(?=[0-9]{13}))")
 
 
-def find_mentions(text: str) -> list[Mention]:
+def may_mention(floor: int = LEAST_DIGITS) -> str:
+    """A pattern that every text with a mention matches, and that years and prices do not.
+
+    It means the same to Python, Java and RE2.
+    """
+    if floor < 1:
+        return "[A-Za-z0-9]"
+    candidate = rf"[0-9](?:[-A-Za-z._/+)]*(?: \(?)?[0-9]){{{floor - 1}}}"
+    return r"@|\+[0-9]|[0-9](?:\.[0-9]+){3}|" + candidate
+
+
+def digits_needed(value: str) -> int | None:
+    """The highest floor at which a value is still a candidate, or None if it is one at any."""
+    if len(_TOKEN.findall(value)) != 1:
+        raise ValueError(f"a seed must be a single token of ASCII letters and digits: {value!r}")
+    return None if "@" in value else len(_digits(value))
+
+
+def find_mentions(
+    text: str, least_digits: int = LEAST_DIGITS, floor: int = LEAST_DIGITS
+) -> list[Mention]:
     """The seeds, by kind and then leftmost without overlap, and what lies outside of them.
 
     Two numbers with only a space between them match as one, which then fails its test. So the
     rest of the text is searched again with such neighbours parted, and after that for candidates.
+    Those have ``least_digits``, or as few as ``floor`` if that is lower.
     """
 
     def mention(kind: str, start: int, end: int) -> Mention:
         value = text[start:end]
         refuted = kind == IDENTIFIER and bool(_CARD_OR_IP.fullmatch(value))
-        return Mention(kind, start, end, instance_of(value), _patterns(text, start, end), refuted)
+        patterns, shape = _patterns(text, start, end), _shape(value, least_digits)
+        return Mention(kind, start, end, instance_of(value), patterns, refuted, shape)
 
     seeds = list(_valid(text, SEED_KINDS))
     rest = _PARTING_SPACE.sub("\n", _blanked(text, seeds))
     numbers = sorted((NUMBER, start, end) for _, start, end in _valid(rest, ("card", "phone")))
-    return [mention(*span) for span in [*seeds, *numbers, *_candidates(_blanked(rest, numbers))]]
+    candidates = _candidates(_blanked(rest, numbers), min(least_digits, floor))
+    return [mention(*span) for span in [*seeds, *numbers, *candidates]]
 
 
 def instance_of(value: str) -> int:
@@ -124,14 +152,23 @@ def _blanked(text: str, spans: list[_Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _candidates(text: str) -> Iterator[_Span]:
+def _candidates(text: str, floor: int) -> Iterator[_Span]:
     """Tokens that could identify someone: those with an "@" or with many digits."""
     for match in _TOKEN.finditer(text):
         token = match[0]
-        if not token.isalpha() and ("@" in token or len(_digits(token)) >= _LEAST_CANDIDATE_DIGITS):
+        if not floor or not token.isalpha() and ("@" in token or len(_digits(token)) >= floor):
             yield IDENTIFIER, *match.span()
 
 
+def _shape(value: str, least_digits: int) -> str:
+    if "@" in value:
+        return "address"
+    if _DATE.fullmatch(value):
+        return "date"
+    is_long = len(_digits(value)) >= least_digits or _CARD_OR_IP.fullmatch(value)
+    return "number" if is_long else "short"
+
+
 def _patterns(text: str, start: int, end: int) -> list[str]:
     """The nearest words on the span's line, with "_" for the span and "0" for any number."""
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import random
 import re
+from collections import defaultdict
 from hashlib import sha256
 from itertools import product
 
 import pytest
 
 from reelcare.llm import jobs
-from reelcare.llm.pii import Bootstrapping, find_personal_data, redact
-from reelcare.llm.pii_rules import IDENTIFIER, MAY_MENTION, SEED_KINDS, find_mentions, redact_text
+from reelcare.llm.pii import Bootstrapping, discover, find_personal_data, redact
+from reelcare.llm.pii_rules import IDENTIFIER, SEED_KINDS, find_mentions, may_mention, redact_text
 from tests.llm.samples import documents, odd_rows, random_texts, stored
-from tests.support import frame, in_order, rows, shuffled_rows
+from tests.support import assert_same_rows, frame, in_order, rows, shuffled_rows
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -56,10 +58,12 @@ def test_seeds_equal_the_plain_patterns():
     assert kinds == set(PLAIN_PATTERNS)
 
 
-def test_the_quick_test_misses_no_mention():
+@pytest.mark.parametrize("floor", [3, 6])
+def test_the_quick_test_misses_no_mention(floor):
     parts = [*"aZ_/@..++--  ()é\n", ") (", "1", "2", "3", "25", "0007", "4111 1111", "1.2.3"]
-    skipped = [text for text in random_texts(50_000, parts, 12) if not re.search(MAY_MENTION, text)]
-    assert len(skipped) > 10_000 and not any(map(find_mentions, skipped))
+    may_hold = re.compile(may_mention(floor)).search
+    skipped = [text for text in random_texts(50_000, parts, 12) if not may_hold(text)]
+    assert len(skipped) > 10_000 and not any(find_mentions(text, floor) for text in skipped)
 
 
 def redacted_by_rules(text):
@@ -138,6 +142,53 @@ def test_unknown_candidates_neither_sink_nor_carry_a_pattern(spark):
     assert identifiers_after(spark, given) == local
 
 
+def test_a_common_word_or_another_shape_does_not_make_an_identifier(spark):
+    dates = [f"{year}-01-05" for year in range(1900, 1970)]
+    amounts = [str(1_250_000 + at) for at in range(70)]
+    given = {
+        "from": [*EMAILS, *PHONES[:5], *dates],
+        "received": [*PHONES[:25], *amounts],
+        "reach us": [*PHONES, "05/01/1999", "1914-1918", "jo@intranet"],
+        "The bridge opened on": dates[:1],
+    }
+    assert identifiers_after(spark, given) == []
+
+
+def test_every_seed_is_found_and_the_floor_is_a_setting(spark, caplog):
+    texts = [*(f"my pin {4710 + at}" for at in range(9)), "ask Zorblat", "in 1999"]
+    texts += [f"ring {number}" for number in [*PHONES[:20], "55501"]]
+    docs = documents(spark, enumerate(texts))
+
+    def changed(**settings):
+        found = rows(redact(docs, Bootstrapping(**settings)), "doc_id", "text")
+        return [texts[at] for at, text in found if "[IDENTIFIER]" in text]
+
+    seeds = [*(("pin", str(4710 + at)) for at in range(8)), ("name", "zorblat"), ("none", None)]
+    assert changed(seeds=frame(spark, "kind string, value string", seeds)) == texts[:10]
+    assert "unfinished" not in caplog.text
+    assert changed(least_digits=5, iterations=1) == ["ring 55501"] and "unfinished" in caplog.text
+
+
+def test_pattern_scores_equal_a_plain_version(spark):
+    draw = random.Random(4)
+    edges = {(draw.randrange(60), f"p{at} _" + " q" * (at % 2)) for at in [*range(16)] * 14}
+    known, members = dict.fromkeys(range(22), 1.0), defaultdict(set)
+    for instance, pattern in edges:
+        members[pattern].add(instance)
+    given = [("ip" if at in known else IDENTIFIER, at, [p], False, "number") for at, p in edges]
+    for _ in range(3):
+        found = defaultdict(float)
+        for pattern, own in members.items():
+            score = sum(known.get(at, pattern.count(" ") / 4) for at in own) / (len(own) + 2)
+            if score >= 0.6 and len(own & known.keys()) >= 5:
+                found |= {at: max(found[at], score) for at in own - known.keys()}
+        known |= found
+    schema = "kind string, instance long, patterns array<string>, refuted boolean, shape string"
+    scored = rows(discover(frame(spark, schema, given)), "instance", "confidence")
+    assert len(set(known.values())) > 4
+    assert_same_rows(scored, known.items())
+
+
 @pytest.mark.parametrize("each", [3, 20])
 def test_known_instances_of_all_kinds_support_a_pattern(spark, each):
     unknown = ["555-0100", "jo@intranet"]
