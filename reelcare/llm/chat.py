@@ -33,13 +33,23 @@ _PART = ("conv_id", "part")
 _RESTARTS = "('message', 'edit', 'regenerate', 'delete')"
 
 
+def as_events(rows: DataFrame) -> DataFrame:
+    """Finished rows of ``conv_id``, ``turn``, ``role`` and ``text`` as a log of one event each.
+
+    Every row is a message of its own, even if it repeats.
+    """
+    event = ("monotonically_increasing_id() AS message_id", "0L AS seq", "'message' AS kind")
+    return rows.selectExpr("conv_id", "turn", *event, "role", "text")
+
+
 def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """The final messages: ``conv_id``, ``part``, ``turn``, ``role`` and ``text``.
 
     An event that was delivered twice applies once. Null ``seq`` comes first, and ties are settled
     by kind, with deltas last, and then by text. A null text is empty, the role is the last that
     is not null or else empty, and an unknown or null kind changes no text. Null turns form the
-    last part, null ids are a value like any other, and other columns are ignored.
+    last part, null ids are a value like any other, and other columns are ignored. One part must fit
+    in a task, however long its texts are, and an empty log gives no messages.
     """
     event = "struct(seq, kind <=> 'delta' AS is_delta, kind, coalesce(text, '') AS text, role)"
     last_restart = f"array_max(transform(log, (e, at) -> if(e.kind IN {_RESTARTS}, at, NULL)))"

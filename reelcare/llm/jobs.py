@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcare.llm import (
+    chat,
     language,
     packing,
     pieces,
@@ -59,6 +60,13 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation with its loss spans, from an event log or from finished rows."""
+    rows = read_corpus_table(spark, data_dir, "conversations")
+    is_log = {"message_id", "seq", "kind"} <= set(rows.columns)
+    return chat.render(chat.fold_events(rows if is_log else chat.as_events(rows)))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and judge it by the base rules and the corpus's own references."""
     docs = read_corpus_table(spark, data_dir, "documents")

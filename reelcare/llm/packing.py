@@ -44,7 +44,8 @@ def cut_pieces(
 
     A document is the ids of its whole ``text`` and then ``end_id``, which is all that a null or
     empty text has. Every piece but a document's first has the full capacity. Repeated rows are
-    all cut, null ids stay null, and other columns are ignored.
+    all cut, null ids stay null, and other columns are ignored. One very long text must fit in a
+    task, and an empty table gives no pieces.
     """
     texts = docs.select(whole_text(), "doc_id")
     schema = f"doc_id {texts.dtypes[1][1]}, piece int, start long, length long, ids_crc32 long"

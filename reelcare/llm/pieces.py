@@ -64,7 +64,8 @@ def encode(
 
     There are no begin or end ids and no sampling. A null or empty text has no ids, and every
     row gives one row, even if it repeats. Other columns are ignored. With a model whose pieces
-    do cross words, each whole text counts as one word.
+    do cross words, each whole text counts as one word. One very long text must fit in a task, and
+    an empty table gives no rows.
 
     ``round_trip`` adds what ``decode`` would, without a second Python worker beside each task.
     """

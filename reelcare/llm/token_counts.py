@@ -22,7 +22,8 @@ def with_token_count(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
 
     No begin or end token is counted, and a special string inside a text is one token. Nothing is
     shuffled. A null or empty text has no tokens, every row stays even if it repeats, and an
-    existing ``n_tokens`` is replaced.
+    existing ``n_tokens`` is replaced. One very long text must fit in a task, and an empty table
+    stays empty.
     """
     prepare = partial(_counter, read_definition(tokenizer_path))
     return with_computed(docs, prepare, "n_tokens long", whole_text())

@@ -7,8 +7,10 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
+from reelcare.llm import jobs
 from reelcare.llm.chat import fold_events, read_back, render, transcript_digests
-from tests.llm.samples import ODD_TEXTS, random_texts
+from tests.llm.conversations import by_conversation
+from tests.llm.samples import ODD_TEXTS, random_texts, stored
 from tests.support import executed_plan, frame, in_order, rows
 
 LOG = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
@@ -90,3 +92,20 @@ def test_nulls_and_ties(spark):
 
 def test_an_empty_log(spark):
     assert rows(transcript_digests(render(fold_events(log(spark, []))))) == []
+
+
+def test_the_job_renders_every_stored_conversation_without_python(spark, sample_dir):
+    def expected(conv_id, turns):
+        formatted, spans = "", []
+        for _, role, text in turns:
+            formatted += f"<|im_start|>{role}\n"
+            spans += [(len(formatted), len(formatted + text))] * (role == "assistant")
+            formatted += f"{text}<|im_end|>\n"
+        return conv_id, formatted, spans
+
+    given = by_conversation(tuple(row.values()) for row in stored(sample_dir, "conversations"))
+    found = jobs.chat_transcripts(spark, sample_dir)
+    assert rows(found, "conv_id", "formatted", "loss_spans") == in_order(
+        expected(*conversation) for conversation in given.items()
+    )
+    assert not any(word in executed_plan(found) for word in ("Python", "Arrow", "Pandas"))
