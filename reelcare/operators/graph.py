@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelcare.operators.bloom import semi_join
 from reelcare.operators.joins import skew_join
 from reelcare.operators.stacking import append_in_order
-from reelcare.workspace import Scratch, materialize
+from reelcare.sources.bucketed import MOST_BUCKETS, few_values
+from reelcare.workspace import Scratch, materialize, run_together, shuffle_partitions
 
 _MOST_CHAINED_STEPS = 9
 
@@ -55,23 +58,45 @@ def linked_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         return materialize(_follow(own, "component", labels))
 
 
-def hub_distances(memberships: DataFrame, start: DataFrame) -> DataFrame:
+class MembershipIndex:
+    """Stored memberships, bucketed once by ``node`` and once by ``hub`` for repeated lookups."""
+
+    def __init__(self, memberships: DataFrame, buckets: int | None = None) -> None:
+        spark = memberships.sparkSession
+        self.buckets = min(buckets or shuffle_partitions(spark), MOST_BUCKETS)
+
+        def store(key: str) -> DataFrame:
+            # Rebalancing gives each bucket few files, yet spreads a hot key over many tasks.
+            dealt = memberships.withColumn("_bucket", F.pmod(F.hash(key), F.lit(self.buckets)))
+            dealt = dealt.hint("rebalance", "_bucket").drop("_bucket")
+            return Scratch(spark).keep_bucketed(dealt, key, self.buckets)
+
+        keys = ("node", "hub")
+        self.by = dict(zip(keys, run_together(spark, *(partial(store, key) for key in keys))))
+
+
+def hub_distances(index: MembershipIndex, start: DataFrame) -> DataFrame:
     """The least number of hubs between the ``start`` nodes and each node that they can reach.
 
-    A breadth-first search over stored ``memberships`` that writes only each level's hubs and
-    nodes. Links go both ways, so only the level before can be met again. A small level is
-    broadcast by its stored size; the time still grows with the number of levels.
+    A breadth-first search that writes only each level's hubs and nodes. Links go both ways, so only
+    the level before can be met again. A narrow level reads only its own buckets, and a wide one
+    shuffles only its own memberships. The time still grows with the number of levels.
     """
 
-    def step(level: DataFrame, onward: str, before: DataFrame | None) -> DataFrame:
-        touching = skew_join(memberships, level, level.columns, "left_semi")
+    def step(level: DataFrame, onward: str, before: DataFrame | None) -> DataFrame | None:
+        (key,), few = level.columns, few_values(level, index.buckets)
+        if few == []:
+            return None
+        stored = index.by[key]
+        touching = stored.where(F.col(key).isin(few)) if few else semi_join(stored, level, key)
         reached = touching.select(onward).distinct()
         return materialize(reached if before is None else reached.join(before, onward, "left_anti"))
 
-    levels, hubs = [materialize(start.select("node").distinct())], None
-    while not levels[-1].isEmpty():
-        hubs = step(levels[-1], "hub", hubs)
-        levels.append(step(hubs, "node", levels[-1]))
+    levels, nodes, hubs = [], materialize(start.select("node").distinct()), None
+    while nodes is not None:
+        levels.append(nodes)
+        hubs = step(nodes, "hub", hubs)
+        nodes = None if hubs is None else step(hubs, "node", nodes)
     return append_in_order(levels, "distance")
 
 

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcare.operators.graph import connected_components, hub_distances, page_rank
+from reelcare.operators.graph import MembershipIndex, connected_components, hub_distances, page_rank
 from reelcare.operators.joins import skew_join
 from reelcare.operators.overlap import jaccard_pairs
 from reelcare.plans.films.credits import cast_members
@@ -46,7 +46,7 @@ def actor_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     casts = materialize(cast_members(spark, data_dir).toDF("hub", "node"))
     actors = casts.groupBy("node").agg(F.expr("count(*) AS film_count"))
     centre = actors.orderBy(F.desc("film_count"), "node").limit(1)
-    return actors.join(hub_distances(casts, centre), "node", "left").selectExpr(
+    return actors.join(hub_distances(MembershipIndex(casts), centre), "node", "left").selectExpr(
         "node AS actor_name", "film_count", "distance AS separation"
     )
 

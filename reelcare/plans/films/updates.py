@@ -11,7 +11,7 @@ from reelcare.plans.films.nested import NESTED_ORDER, NESTED_TABLES, last_nested
 from reelcare.plans.films.rules import CATALOG_COLUMNS, DEFAULT_RULES, CatalogRules
 from reelcare.sources.keyed_table import KeyedTable
 from reelcare.sources.tables import fingerprint
-from reelcare.workspace import output_folder
+from reelcare.workspace import materialize, output_folder
 
 
 def last_flat_per_title(spark: SparkSession, data_dir: str, rules: CatalogRules) -> DataFrame:
@@ -33,8 +33,9 @@ def deliver(catalog: KeyedTable, delivery: DataFrame, label: str) -> DataFrame:
     others. A delivery whose label is already applied changes nothing.
     """
     row = F.struct(*CATALOG_COLUMNS)
-    if catalog.exists():
-        stored = catalog.read().select("movie_title", row.alias("stored"))
+    if catalog.exists() and not catalog.has_applied(label):
+        delivery = materialize(delivery)
+        stored = catalog.read(delivery).select("movie_title", row.alias("stored"))
         outcome = (
             F.when(F.isnull("stored"), "inserted")
             .when(F.col("stored") == row, "unchanged")

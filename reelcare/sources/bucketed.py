@@ -18,6 +18,8 @@ from reelcare.sources import files
 
 # Spark refuses more than this unless it is configured otherwise.
 MOST_BUCKETS = 100_000
+# A longer list of constants costs more to plan than it saves.
+_MOST_LISTED = 10_000
 
 
 def write_bucketed(frame: DataFrame, path: str, key: str, buckets: int) -> None:
@@ -41,6 +43,16 @@ def read_bucketed(
         return spark.table(name)
 
 
+def few_values(keys: DataFrame, buckets: int) -> list | None:
+    """The values of a one-column frame, or None if they are too many to spare a scan any bucket.
+
+    Spark skips buckets only for keys that are written into a filter, never for a join.
+    """
+    most = min(2 * buckets, _MOST_LISTED)
+    found = keys.take(most + 1)
+    return list({value for (value,) in found}) if len(found) <= most else None
+
+
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:
     name = f"reelcare_{uuid.uuid4().hex}"

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from reelcare.operators.joins import skew_join
 from reelcare.operators.ranking import top_with_ties
 from reelcare.sources import files
-from reelcare.sources.bucketed import read_bucketed, write_bucketed
+from reelcare.sources.bucketed import few_values, read_bucketed, write_bucketed
 from reelcare.workspace import shuffle_partitions
 
 REMOVED = "_removed"
@@ -26,8 +26,10 @@ _SLOT = "_slot"
 class KeyedTable:
     """Parquet folders in which the latest write for a key replaces all rows of that key.
 
-    The first folder is the base, which is bucketed and never shuffled by a read or a merge. A
-    write adds one folder with only the changed keys, and then a commit file that lists the
+    The first folder is the base, which is bucketed: a read or a merge never shuffles it, and one of
+    few keys opens only their buckets.
+
+    A write adds one folder with only the changed keys, and then a commit file that lists the
     folders in force. Readers follow the newest commit file, so they never see half a write.
     Every write has a label, such as a month or a batch number, and a label that is already
     committed is skipped; that makes reruns safe. A row whose ``REMOVED`` column is true
@@ -122,7 +124,7 @@ class KeyedTable:
     ) -> None:
         """Upsert ``combine`` of the changes and the stored rows that have their keys.
 
-        ``changes`` is read twice. ``combine`` must leave a key without changes as it is.
+        ``changes`` is read more than once. ``combine`` must leave a key without changes as it is.
         """
         if commit := self._latest_commit():
             changes = self._in_slots_of(commit, changes).unionByName(changes)
@@ -152,10 +154,16 @@ class KeyedTable:
         return top_with_ties(rows, self._keys, [F.desc(_VERSION)])
 
     def _in_slots_of(self, commit: dict, rows: DataFrame) -> DataFrame:
-        slots, changes = self._slots(commit, rows), self._changes(commit)
-        found = self._base(commit).join(slots, _SLOT, "left_semi")
+        few = few_values(rows.select(F.xxhash64(*self._lookup)), commit["buckets"])
+
+        def narrowed(stored: DataFrame) -> DataFrame:
+            if few is None:
+                return stored.join(self._slots(commit, rows), _SLOT, "left_semi")
+            return stored.where(F.col(_SLOT).isin(few))
+
+        found, changes = narrowed(self._base(commit)), self._changes(commit)
         if changes is not None:
-            found = self._latest(found.unionByName(changes.join(slots, _SLOT, "left_semi")))
+            found = self._latest(found.unionByName(narrowed(changes)))
         return _visible(found)
 
     def _overlaid(self, commit: dict, changes: DataFrame | None) -> DataFrame:

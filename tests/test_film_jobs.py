@@ -42,6 +42,7 @@ from tests.support import (
     frame,
     query,
     rows,
+    shuffled_rows,
     stopping_at,
     write_table,
     write_tables,
@@ -329,6 +330,21 @@ def test_a_repeated_delivery_changes_no_value(spark, sources, tmp_path):
     assert again == [(*first[0][:-1], "unchanged"), *first[1:]]
 
 
+def test_a_delivery_does_not_shuffle_the_stored_catalog(shuffling_spark, tmp_path):
+    def films(count):
+        texts = (f"string(id) AS {name}" for name in TEXT_COLUMNS)
+        return shuffling_spark.range(count).selectExpr(*texts, f"{count} AS title_year")
+
+    stored = KeyedTable(shuffling_spark, str(tmp_path), ["movie_title"])
+    deliver(stored, films(20_000), "start")
+
+    def merge():
+        outcomes = deliver(stored, films(50), "next").groupBy("outcome").count()
+        assert rows(outcomes) == [("kept", 19_950), ("updated", 50)]
+
+    assert shuffled_rows(shuffling_spark, merge) < 1000
+
+
 def test_every_row_is_either_sound_or_quarantined(spark, odd_dir, tmp_path):
     faults = rows(film_source_validation(spark, odd_dir, str(tmp_path)), "source_table", "row_no")
     for name in ("films_nested", "film_credits"):

@@ -7,10 +7,10 @@ import random
 import numpy as np
 import pytest
 
-from reelcare.operators.graph import connected_components, hub_distances, page_rank
+from reelcare.operators.graph import MembershipIndex, connected_components, hub_distances, page_rank
 from reelcare.plans.films.network import actor_influence
 from reelcare.workspace import materialize
-from tests.support import frame, query, rows, shuffled_rows
+from tests.support import frame, query, rows, scanned_rows, shuffled_rows
 
 
 def test_components_of_a_long_chain_a_large_hub_and_loners(spark):
@@ -30,14 +30,21 @@ def test_distances_along_a_ring_leave_a_large_unreachable_part_in_place(spark, s
     ring = [((node + step) % size, node) for node in range(size) for step in (0, 1)]
     unreachable = spark.range(300_000).selectExpr("int(-1 - id)", "int(-1 - id % 1000)")
     memberships = materialize(frame(spark, "node int, hub int", ring).union(unreachable))
+    index = MembershipIndex(memberships)
 
     def search():
-        distances = hub_distances(memberships, frame(spark, "node int", [(0,)]))
+        distances = hub_distances(index, frame(spark, "node int", [(0,)]))
         assert rows(distances, "node", "distance") == [(n, min(n, size - n)) for n in range(size)]
 
     assert shuffled_rows(spark, search) < 1000
 
 
+def test_a_narrow_level_reads_only_its_own_buckets(spark):
+    chain = frame(spark, "node long, hub long", [(-1, -1), (-2, -1)])
+    index = MembershipIndex(chain.union(spark.range(64_000).selectExpr("id", "id")), buckets=64)
+    assert scanned_rows(spark, lambda: hub_distances(index, chain.limit(1))) < 8000
+
+
 def exact_ranks(links):
     nodes = sorted({node for link in links for node in link})
     index = {node: at for at, node in enumerate(nodes)}

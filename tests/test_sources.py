@@ -7,6 +7,7 @@ import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -322,6 +323,19 @@ def test_neither_a_merge_nor_a_read_shuffles_the_stored_base(shuffling_spark, tm
     assert shuffled_rows(shuffling_spark, merge_and_read) < 100
 
 
+def test_a_merge_of_one_key_reads_one_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert(spark.range(800).selectExpr("string(id) AS key", "1 AS n"), "base")
+    parts = list(tmp_path.glob("rows-*/part-*"))
+    others = [part for part in parts if "7" not in pq.read_table(part)["key"].to_pylist()]
+    assert (len(parts), len(others)) == (8, 7)
+    for part in others:
+        # Deliberately corrupted, so that opening the file fails.
+        part.write_text("no Parquet")
+    table.merge(entries(spark, ("7", 5)), lambda both: both, "one")
+    assert rows(table.read(entries(spark, ("7", 0)))) == [("7", 1), ("7", 5)]
+
+
 def test_the_stored_size_stays_bounded_over_many_writes(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_folders=8), {}
     for number in range(50):
