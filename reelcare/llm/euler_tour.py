@@ -11,34 +11,30 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.operators.joins import skew_join
-from reelcare.operators.ordering import with_running_totals
+from reelcare.operators.ordering import with_position, with_running_totals
 from reelcare.workspace import materialize
 
-# One task links up to this many siblings, or ranks up to this many arcs, with neighbouring numbers.
+# Up to this many arcs with neighbouring numbers are ranked together, before any pointer jumps.
 BLOCK_SIZE = 4096
 
 
-def with_family_links(nodes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def with_family_links(nodes: DataFrame) -> DataFrame:
     """Add ``n_children``, ``first_child`` and ``next_sibling`` to ``node_id`` and ``parent_id``.
 
-    Siblings go by id. They are linked within blocks first, so a huge family spans many tasks.
+    Siblings go by id. They are lined up by a range sort, so a huge family spans many tasks.
     """
-    blocked = nodes.withColumn("family", F.expr(f"struct(parent_id, node_id div {block_size})"))
-    blocks = blocked.groupBy("family").agg(F.min("node_id").alias("head"), F.count("*").alias("n"))
-    next_head = F.lead("head").over(Window.partitionBy("family.parent_id").orderBy("head"))
-    next_in_block = F.lead("node_id").over(Window.partitionBy("family").orderBy("node_id"))
-    children = blocks.groupBy(F.col("family.parent_id").alias("node_id")).agg(
-        F.min("head").alias("first_child"), F.sum("n").alias("n_children")
+    lined_up = with_position(nodes, ["parent_id", "node_id"], "place")
+    younger = lined_up.selectExpr("place - 1 AS place", "parent_id", "node_id AS next_sibling")
+    children = lined_up.groupBy(F.col("parent_id").alias("node_id")).agg(
+        F.min("node_id").alias("first_child"), F.count("*").alias("n_children")
     )
-    bridges = blocks.select("family", next_head.alias("next_head")).where("next_head IS NOT NULL")
     return (
-        blocked.join(bridges, "family", "left")
-        .withColumn("next_sibling", F.coalesce(next_in_block, "next_head"))
-        .drop("family", "next_head")
+        lined_up.join(younger, ["place", "parent_id"], "left")
+        .drop("place")
         .join(children, "node_id", "left")
         .fillna(0, ["n_children"])
     )

@@ -54,7 +54,7 @@ def prefix_trie(
         .join(_ends_digests(visits), "prefix", "left")
         .fillna(EMPTY_DIGEST, ["ends_sha256"])
     )
-    tree = materialize(with_family_links(materialize(linked.drop("prefix", "parent")), block_size))
+    tree = materialize(with_family_links(linked.drop("prefix", "parent")))
     weights = {
         "n_leaves": F.expr("bigint(n_children = 0)"),
         "saved_tokens": F.expr("(n_convs - 1) * n_bytes"),
