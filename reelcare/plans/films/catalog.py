@@ -34,16 +34,22 @@ from reelcare.plans.films.handoff import HANDOFF_ORDER, Handoff, StageCounts
 from reelcare.plans.films.nested import (
     NESTED_ORDER,
     NESTED_TABLES,
-    checked_nested,
     last_nested_rows,
     read_nested,
+    report_unreadable,
 )
 from reelcare.plans.films.rules import CATALOG_COLUMNS, DEFAULT_RULES, TEXT_COLUMNS, CatalogRules
 from reelcare.plans.films.scraped import SCRAPED_ORDER, film_catalog_scraped, read_scraped
 from reelcare.sources.csv import csv_writer
 from reelcare.sources.releases import Release
 from reelcare.sources.tables import fingerprint
-from reelcare.workspace import materialize, output_folder, run_together, small_table
+from reelcare.workspace import (
+    materialize,
+    materialize_all,
+    output_folder,
+    run_together,
+    small_table,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -137,15 +143,20 @@ class CatalogBuild:
     def parsed(self) -> list[DataFrame]:
         """The parsed films and credits of the nested files."""
         counts = RowCounts()
-        parsed = checked_nested(self._spark, self._data_dir, self._folder, self._rules, counts)
+        parsed = materialize_all(*read_nested(self._spark, self._data_dir, self._rules, counts))
         self._report("films_nested", counts)
         return parsed
 
     @cached_property
     def nested(self) -> DataFrame:
-        """Each nested film's catalog row with its last usable credits."""
+        """Each nested film's row with its last usable credits. Unreadable cells are reported."""
         counts, rows = RowCounts(), last_nested_rows(*self.parsed, self._rules)
-        return self._store("film_credits", counts.watch(rows, joined=True), counts)
+        stored, _ = run_together(
+            self._spark,
+            lambda: self._store("film_credits", counts.watch(rows, joined=True), counts),
+            lambda: report_unreadable(*self.parsed, self._folder, self._rules),
+        )
+        return stored
 
     @cached_property
     def scraped(self) -> DataFrame:

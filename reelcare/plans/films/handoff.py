@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelcare.plans.films.rules import TEXT_COLUMNS
 from reelcare.sources import files
-from reelcare.sources.csv import read_csv, write_csv
+from reelcare.sources.csv import read_back, write_csv
 
 HANDOFF_ORDER = "handoff_order"
 _CATALOG_TYPES = {**dict.fromkeys(TEXT_COLUMNS, "string"), "title_year": "int"}
@@ -54,9 +54,5 @@ class Handoff:
         """The catalog columns and ``HANDOFF_ORDER``. Only empty text turns into null."""
         if not self.is_complete():
             raise FileNotFoundError(f"{self._path} is not a complete hand-off")
-        if not self._indexed:
-            return read_csv(
-                self._spark, self._path, _CATALOG_TYPES, missing=[""], order=HANDOFF_ORDER
-            )
-        rows = read_csv(self._spark, self._path, {"_c0": "bigint", **_CATALOG_TYPES}, missing=[""])
-        return rows.withColumnRenamed("_c0", HANDOFF_ORDER)
+        schema = {"": "bigint", **_CATALOG_TYPES} if self._indexed else _CATALOG_TYPES
+        return read_back(self._spark, self._path, schema, HANDOFF_ORDER).drop("")

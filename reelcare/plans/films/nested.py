@@ -210,22 +210,16 @@ def unreadable_cells(films: DataFrame, credits: DataFrame) -> DataFrame:
     )
 
 
-def checked_nested(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str,
-    rules: CatalogRules,
-    counts: RowCounts | None = None,
-) -> list[DataFrame]:
-    """As ``read_nested``, after storing the table ``unreadable_cells`` in the folder."""
-    films, credits = materialize_all(*read_nested(spark, data_dir, rules, counts))
+def report_unreadable(
+    films: DataFrame, credits: DataFrame, folder: str, rules: CatalogRules
+) -> None:
+    """Store the table ``unreadable_cells`` in the folder. Under strict rules it must be empty."""
     report = replace_table(unreadable_cells(films, credits), folder, "unreadable_cells")
     if rules.strict and (fault := report.first()):
         raise UnreadableInputError(
             f"{fault.column_name} of {fault.source_table} row {fault.row_no} cannot be read;"
             f" {folder}/unreadable_cells lists all such cells"
         )
-    return [films, credits]
 
 
 def film_catalog_nested(
@@ -239,8 +233,9 @@ def film_catalog_nested(
     A pair with an unreadable list, or a missing name where one is needed, is left out.
     Unreadable lists and ids are reported in ``unreadable_cells``.
     """
-    folder = output_folder(spark, output_dir)
-    return nested_rows(*checked_nested(spark, data_dir, folder, rules), rules)
+    films, credits = materialize_all(*read_nested(spark, data_dir, rules))
+    report_unreadable(films, credits, output_folder(spark, output_dir), rules)
+    return nested_rows(films, credits, rules)
 
 
 def film_country_labels(

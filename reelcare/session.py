@@ -19,6 +19,8 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The longer jobs compile more than the default of 100 classes, and would evict their own.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, which makes wide rows several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python line of every column costs about twenty JVM calls per column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from reelcare.functions.rules import any_holds, first_match
 from reelcare.functions.sql import quoted
 from reelcare.operators.mapping import compute_once
 from reelcare.sources import files
 from reelcare.sources.csv_records import CsvRecords, read_records
-from reelcare.sources.schemas import match_columns
+from reelcare.sources.schemas import ddl, match_columns
 
 # Whole fields that spreadsheet and data-frame exports use for "no value".
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
@@ -22,15 +24,21 @@ MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 OK, SHORT, SURPLUS, UNFIT = VERDICTS = ("ok", "short", "surplus", "unfit")
 
 # Quotes are doubled and a backslash is plain text. Spark's defaults would also trim spaces.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _DIALECT = {
+    **_QUOTING,
     "header": True,
-    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "emptyValue": "",
     "lineSep": "\n",
 }
-_FIELD = r'((?:"(?:[^"]++|"")*+")?[^,]*+),'
+# Spark's own file names gain a digit after part-99999, so the shorter name comes first.
+_PART_ORDER = (
+    "struct(length(_metadata.file_name), _metadata.file_name, monotonically_increasing_id())"
+)
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
+# Spark's record parser takes the non-character U+FFFF for a line end, so it is escaped first.
+_ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
 
 
 def csv_writer(frame: DataFrame, index: str | None = None) -> DataFrameWriter:
@@ -42,7 +50,7 @@ def csv_writer(frame: DataFrame, index: str | None = None) -> DataFrameWriter:
     if index:
         others = [quoted(name) for name in frame.columns if name != index]
         frame = frame.select(F.col(index).alias(""), *others)
-    return frame.write.format("csv").options(**_DIALECT)
+    return frame.write.format("csv").options(**_DIALECT, emptyValue="")
 
 
 def write_csv(frame: DataFrame, path: str, index: str | None = None) -> None:
@@ -50,6 +58,17 @@ def write_csv(frame: DataFrame, path: str, index: str | None = None) -> None:
     files.publish(frame.sparkSession, path, csv_writer(frame, index).save)
 
 
+def read_back(spark: SparkSession, path: str, schema: Mapping[str, str], order: str) -> DataFrame:
+    """Read a folder of ``write_csv`` with all its columns, and ``order`` to sort the rows by.
+
+    Each of its files was one task's work, so none has to be split, and Spark's own reader needs no
+    pass beforehand. Only empty text is null. An index column is named ''.
+    """
+    fields = StructType([StructField(name, DataType.fromDDL(t)) for name, t in schema.items()])
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST", multiLine=True)
+    return reader.csv(path, fields).withColumn(order, F.expr(_PART_ORDER))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -84,12 +103,14 @@ def typed_rows(
     strict: bool = True,
 ) -> DataFrame:
     """As ``read_csv``, for records that are already found."""
-    width, count = len(records.header), F.size("fields")
-    complaint = _complaint(F.lit("has "), count, F.lit(f" fields instead of {width}: "), "raw")
-    checked = F.when(count == width, F.col("fields")).otherwise(F.raise_error(complaint))
+    expected = F.lit(f" fields instead of {len(records.header)}: ")
+    complaint = _complaint(F.lit("has "), _field_count(), expected, "raw")
+    fields = F.col("fields")
+    checked = F.when(fields["corrupt"].isNull(), fields).otherwise(F.raise_error(complaint))
     # Behind a generator, the check runs before any filter that could hide the record.
     rows = compute_once(_with_fields(records), checked=checked)
-    texts = _texts(records, "checked", schema, missing)
+    rows = rows.withColumn("fields", F.col("checked"))
+    texts = {name: _text(at, missing) for name, at in _positions(records, schema).items()}
     if not schema:
         schema = _infer_types(rows.select(*(t.alias(n) for n, t in texts.items())), list(texts))
 
@@ -112,48 +133,60 @@ def judge_records(
     The fields that a short record lacks are null. In a record with surplus fields it is unknown
     which ones have moved, so it keeps only the file's first column. Nothing fails the read.
     """
-    width, count = len(records.header), F.size("fields")
-    texts = _texts(records, "fields", schema, missing)
-    values = {name: _convert(texts[name], kind) for name, kind in schema.items()}
-    is_unfit = any_holds(texts[name].isNotNull() & values[name].isNull() for name in schema)
-    verdict = first_match([(count > width, SURPLUS), (is_unfit, UNFIT), (count < width, SHORT)], OK)
-    sure = (
-        (F.when(count <= width, values[name]) if position else values[name]).alias(name)
-        for name, position in _positions(records, schema).items()
-    )
-    return _with_fields(records).select(
+    width, count = len(records.header), F.col("field_count")
+    is_corrupt, positions = F.isnotnull("fields.corrupt"), _positions(records, schema)
+    counted = F.when(is_corrupt, _field_count()).otherwise(width).alias("field_count")
+    texts = (_text(at, missing).alias(f"text{at}") for at in positions.values())
+    rows = _with_fields(records).select("*", counted, *texts)
+
+    values, unfit = {}, [is_corrupt & (count == width)]
+    for name, at in positions.items():
+        text, is_sure = F.col(f"text{at}"), count.between(at + 1, width) if at else F.lit(True)
+        values[f"value{at}"] = F.when(is_sure, _convert(text, schema[name]))
+        if schema[name] != "string":
+            unfit.append(is_sure & text.isNotNull() & F.isnull(f"value{at}"))
+    tests = [(count > width, SURPLUS), (any_holds(unfit), UNFIT), (count < width, SHORT)]
+    return rows.withColumns(values).select(
         *records.rows.columns,
-        count.alias("field_count"),
-        verdict.alias("verdict"),
-        F.struct(*sure).alias("values"),
+        count,
+        first_match(tests, OK).alias("verdict"),
+        F.struct(*(F.col(own).alias(name) for own, name in zip(values, schema))).alias("values"),
     )
 
 
 def _with_fields(records: CsvRecords) -> DataFrame:
-    """Cut each record at the commas outside quotes. The fields keep their quotes for now."""
-    raw = F.col("raw")
-    by_grammar = F.regexp_extract_all(F.concat(raw, F.lit(",")), F.lit(_FIELD), 1)
-    fields = F.when(raw.contains('"'), by_grammar).otherwise(F.split(raw, ","))
+    """Add the ``fields`` as text. Their member ``corrupt`` is set if they are too many or few."""
+    raw, names = F.col("raw"), [*(f"f{at}" for at in range(len(records.header))), "corrupt"]
+    options = {**_QUOTING, "columnNameOfCorruptRecord": "corrupt"}
+
+    def parsed(text: Column) -> Column:
+        return F.from_csv(text, ddl(dict.fromkeys(names, "string")), options)
+
+    def replaced(text: Column, pairs: Iterable[tuple[str, str]]) -> Column:
+        return reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), pairs, text)
+
+    def restored(fields: Column) -> Column:
+        undo = [(new, old) for old, new in reversed(_ESCAPES)]
+        return F.struct(*(replaced(fields[name], undo).alias(name) for name in names))
+
+    with_escapes = F.transform(F.array(parsed(replaced(raw, _ESCAPES))), restored)[0]
+    fields = F.when(raw.contains("\uffff"), with_escapes).otherwise(parsed(raw))
     return compute_once(records.rows, fields=fields)
 
 
+def _field_count() -> Column:
+    return F.regexp_count(F.regexp_replace("raw", _QUOTED_FIELD, ""), F.lit(",")) + 1
+
+
 def _positions(records: CsvRecords, schema: Mapping[str, str] | None) -> dict[str, int]:
     names = [name or f"_c{position}" for position, name in enumerate(records.header)]
     found = match_columns(records.path, names, schema or names)
     return {name: names.index(source) for name, source in found.items()}
 
 
-def _texts(
-    records: CsvRecords, fields: str, schema: Mapping[str, str] | None, missing: Sequence[str]
-) -> dict[str, Column]:
-    def text_at(position: int) -> Column:
-        field = f"get({fields}, {position})"
-        inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-        is_quoted = f"""startswith({field}, '"') AND endswith({field}, '"')"""
-        text = F.expr(f"if({is_quoted}, {inner}, {field})")
-        return F.when(~text.isin(*missing), text)
-
-    return {name: text_at(position) for name, position in _positions(records, schema).items()}
+def _text(position: int, missing: Sequence[str]) -> Column:
+    text = F.coalesce(f"fields.f{position}", F.lit(""))
+    return F.when(~F.array_contains(F.lit(list(missing)).cast("array<string>"), text), text)
 
 
 def _complaint(*parts: Column | str) -> Column:

@@ -37,6 +37,7 @@ from tests.support import (
 def test_csv_keeps_every_character(spark, tmp_path):
     rng = random.Random(1)
     pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "\0", "\ufeff", "é", "🎬"]
+    pieces += ["\uffff", "\ufffe", "1"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(2000)]
     texts += [None, "007", 'long "field",\n' * 50_000]
     written = list(zip(texts, range(len(texts)), reversed(texts)))
