@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelcare.sources import files
 from reelcare.sources.tables import spread_scan
@@ -14,9 +15,6 @@ BYTE_BPE_FILE = "byte_bpe_50k.json"
 BYTE_RANKS_FILE = "byte_bpe_50k.tiktoken"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
-# Models hold an entry per language, so this bounds what is collected and sent to the tasks.
-MOST_LANGUAGES = 512
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` in enough partitions to keep all cores busy."""
@@ -35,9 +33,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
-def language_sizes(docs: DataFrame) -> dict[str | None, int]:
-    """The number of documents per value of ``lang``. Too many values to be languages fail."""
-    sizes = dict(docs.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect())
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"the column lang holds more than {MOST_LANGUAGES} different values")
-    return sizes
+def language_sizes(docs: DataFrame, most: int) -> dict[str, int]:
+    """The number of documents of the ``most`` commonest labels in ``lang``; ties go by label."""
+    sizes = docs.select(F.col("lang").cast("string")).dropna().groupBy("lang").count()
+    return dict(sizes.orderBy(F.desc("count"), "lang").take(most))

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelcare.functions.sql import text_literal
 from reelcare.llm.batches import (
     Parts,
     as_keys,
@@ -38,6 +39,10 @@ UNDETERMINED = "und"
 
 # Features are told apart by their n-gram length, and this one stands for whole words.
 _WORD = 0
+# Languages are compared by their word frequencies, folded into this many dimensions.
+_PROFILE_WIDTH = 4096
+# Words are scored for this many pairs of a word and a language at a time.
+_GAINS_PER_STEP = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -56,10 +61,14 @@ class Features:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned labels in order, and their features by length in the order they are tried."""
+    """The learned labels in order, and their features by length in the order they are tried.
+
+    ``likeness`` holds the cosine of the word frequencies of every two labels.
+    """
 
     languages: list[str]
     features: dict[int, Features]
+    likeness: np.ndarray | None = None
 
 
 def fit_language_model(
@@ -67,18 +76,22 @@ def fit_language_model(
     sample_documents: int = 2000,
     longest_ngram: int = 4,
     most_features: int = 50_000,
+    most_languages: int = 512,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows with a null in either are ignored.
 
     Of a language with more than ``sample_documents`` distinct texts, about that many are drawn by
     their hash, so copies change nothing. A feature is kept if it makes up one in ``most_features``
-    of its language and length, so at most that many of each are collected.
+    of its language and length, so at most that many of each are collected. Of more than
+    ``most_languages`` labels, those with the fewest distinct texts count as null. A table without
+    a labelled word gives a model without languages.
     """
-    labelled = docs.select("text", "lang").dropna()
-    sizes = language_sizes(labelled.select("lang", F.xxhash64("text")).distinct())
+    labelled = docs.select("text", F.col("lang").cast("string")).dropna()
+    sizes = language_sizes(labelled.select("lang", F.xxhash64("text")).distinct(), most_languages)
     if not sizes:
         return LanguageModel([], {})
-    size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("lang")]
+    entries = ", ".join(f"{text_literal(lang)}, {size}L" for lang, size in sizes.items())
+    size = F.expr(f"map({entries})[lang]")
     sample = labelled.where(F.pmod(F.xxhash64("text"), size) < sample_documents)
     tasks = shuffle_partitions(docs.sparkSession)
     words = (
@@ -114,16 +127,20 @@ def fit_language_model(
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add or replace ``lang_pred`` and ``score``, from the whole ``text`` and nothing else.
+    """Add or replace ``lang_pred``, ``score`` and ``clarity``, from the whole ``text`` alone.
 
     The score is the winner's share of the likelihoods per word, among the learned languages and
-    one that knows nothing: near 1 for plain text, and at most a half for evenly mixed text or a
-    foreign script. Ties go to the first label. A text that is null or has no letter is ``und``
-    with score 0, as is every text if nothing was learned. Every row stays even if it repeats, and
-    nothing is shuffled.
+    one that knows nothing. Labels for one language, such as 'en' and 'en-US', divide it. So
+    ``clarity`` sets the winner only against that empty model and its strongest rival, which counts
+    as far as it is unlike the winner. It is near 1 for plain text, and about a half for evenly
+    mixed text or a foreign script.
+
+    Ties go to the first label. A text that is null or has no letter is ``und`` with zeros, as is
+    every text if nothing was learned. One very long text must fit in a task. Every row stays even
+    if it repeats, an empty table stays empty, and nothing is shuffled.
     """
-    function = partial(_predict, model)
-    return with_computed(docs, lambda: function, "lang_pred string, score double", whole_text())
+    function, columns = partial(_predict, model), "lang_pred string, score double, clarity double"
+    return with_computed(docs, lambda: function, columns, whole_text())
 
 
 def _model(table: pa.Table) -> LanguageModel:
@@ -140,7 +157,18 @@ def _model(table: pa.Table) -> LanguageModel:
             pc.index_in(entries["lang"], pa.array(languages)).to_numpy().astype(np.int64),
             entries["gain"].to_numpy(),
         )
-    return LanguageModel(languages, features)
+    if not languages:
+        return LanguageModel([], {})
+    return LanguageModel(languages, features, _likeness(features.get(_WORD), len(languages)))
+
+
+def _likeness(words: Features | None, count: int) -> np.ndarray:
+    profiles = np.zeros((count, _PROFILE_WIDTH))
+    if words:
+        column = owners(np.diff(words.bounds)) % _PROFILE_WIDTH
+        np.add.at(profiles, (words.languages, column), np.exp(words.gains))
+    profiles /= np.linalg.norm(profiles, axis=1, keepdims=True).clip(min=1)
+    return np.maximum(profiles @ profiles.T, np.eye(count)).clip(max=1)
 
 
 def _letter_words(texts: pa.StringArray) -> Parts:
@@ -165,14 +193,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _predict(model: LanguageModel, texts: pa.StringArray) -> list:
     if not model.languages:
-        return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
+        return [[UNDETERMINED] * len(texts), *np.zeros((2, len(texts)))]
     words = _letter_words(texts)
-    totals = np.array([words.totals(gains) for gains in _word_gains(model, words.distinct)])
+    step = max(_GAINS_PER_STEP // len(model.languages), 1)
+    starts = range(0, max(len(words.distinct), 1), step)
+    table = np.hstack([_word_gains(model, words.distinct.slice(at, step)) for at in starts])
+    totals = np.array([words.totals(gains) for gains in table])
     means = totals / np.maximum(words.counts, 1)
-    scores = np.exp(means.max(0)) / (np.exp(means).sum(0) + 1)
+    odds, winner = np.exp(means), means.argmax(0)
+    rival = (odds * (1 - model.likeness[:, winner])).max(0)
+    shares = odds.max(0) / (odds.sum(0) + 1), odds.max(0) / (odds.max(0) + rival + 1)
     has_letter = pc.match_substring_regex(texts, r"\pL")
-    winners = pa.array(model.languages).take(means.argmax(0))
-    return [pc.if_else(has_letter, winners, UNDETERMINED), pc.if_else(has_letter, scores, 0.0)]
+    labels = pc.if_else(has_letter, pa.array(model.languages).take(winner), UNDETERMINED)
+    return [labels, *(pc.if_else(has_letter, share, 0.0) for share in shares)]
 
 
 def _word_gains(model: LanguageModel, words: pa.StringArray) -> np.ndarray:

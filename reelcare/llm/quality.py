@@ -17,22 +17,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.llm.batches import (
     Parts,
     as_keys,
+    as_objects,
     bounds_of,
     code_points,
     distinct_parts,
     owners,
+    ranges,
     slices,
     split_words,
     whole_text,
     with_computed,
 )
 from reelcare.llm.inputs import language_sizes
+from reelcare.workspace import Scratch
 
 CHARACTER_CLASSES = ("letter", "capital", "number", "space", "punctuation", "symbol")
 # The marks that prose uses, besides dashes, brackets and typographic quotes.
@@ -43,6 +46,16 @@ _REPEAT_WINDOW = 8
 # A class's share of a document is tallied in steps of one in this many.
 _SHARE_STEPS = 500
 
+# What looks like prose: the least share of plain letters and the most of symbols; the share of all
+# words that are repeats of the leading ones; and how long those are at most beside the average.
+_PROSE_LETTERS, _PROSE_SYMBOLS = 0.6, 0.02
+_LEADING_WORDS, _PROSE_REPEATS, _PROSE_BREVITY = 10, (0.05, 0.5), 0.75
+_RAREST_COMMON_WORD = 500
+# Groups whose word histograms are this close are taken for one language.
+_SAME_LANGUAGE = 0.15
+# The start of the name of a group without a label, and the word that stands for all of a group's.
+_UNLABELLED, _ALL_WORDS = "commonest word: ", ""
+
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
     " char_distance double, word_distance double"
@@ -71,7 +84,7 @@ class QualityRules:
 class Reference:
     """What is usual in a language. The last of ``word_shares`` is that of all other words."""
 
-    lang: str | None
+    name: str
     class_shares: np.ndarray
     words: list[str]
     word_shares: np.ndarray
@@ -81,38 +94,44 @@ DEFAULT_RULES = QualityRules()
 
 
 def learn_references(
-    docs: DataFrame, common_words: int = 24, min_documents: int = 10
+    docs: DataFrame, common_words: int = 24, most_labels: int = 128
 ) -> list[Reference]:
-    """A reference for each ``lang``, null included, with ``min_documents`` non-blank texts.
+    """A reference for each language among the texts that look like prose, the largest first.
+
+    All documents are read, and tests that need no language decide which look like prose. Those are
+    grouped by ``lang``, or by their commonest word if the label is null or not among the
+    ``most_labels`` commonest. Twice as many groups are candidates, and one that uses its words like
+    a larger one adds nothing. So junk makes no reference, whatever it is labelled.
 
-    All documents are counted. A class's share is the median over them, which a minority of junk
-    does not shift. What is collected is bounded by the languages, classes and ``common_words``.
+    A class's share is the median over a group's texts. Its common words are those of at least one
+    in 500 words, and ties among them go to the first by code point. Repeated rows count each time.
+    A table without prose, or without rows, gives no reference.
     """
-    languages = sorted(language_sizes(docs), key=lambda lang: (lang is None, lang))
-    feature = ["lang", "char_class", "step"]
-    place = F.row_number().over(Window.partitionBy(*feature).orderBy(F.desc("n"), "word"))
-    tallies = (
-        docs.select(whole_text(), F.col("lang").cast("string"))
-        .mapInArrow(
-            partial(_tally, languages), "lang long, char_class long, step long, word string, n long"
-        )
-        .groupBy(*feature, "word")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("place", place)
-        .where(f"place <= {common_words + 1}")
-    )
-    steps = np.zeros((len(languages), len(CHARACTER_CLASSES), _SHARE_STEPS + 1), np.int64)
+    labels = list(language_sizes(docs, most_labels))
+    texts = docs.select(whole_text(), F.col("lang").cast("string"))
+    candidates = _heavy_words(texts, labels, 2 * most_labels)
+    if not candidates:
+        return []
+    schema = "group string, char_class long, step long, word string, n long"
+    tallies = texts.mapInArrow(partial(_tally, labels, candidates), schema)
+    steps = defaultdict(lambda: np.zeros((len(CHARACTER_CLASSES), _SHARE_STEPS + 1), np.int64))
     words = defaultdict(dict)
-    for row in sorted(tallies.collect(), key=lambda row: row.place):
-        if row.word is None:
-            steps[row.lang, row.char_class, row.step] = row.n
+    for *key, count in tallies.groupBy(*tallies.columns[:-1]).sum("n").collect():
+        group, char_class, step, word = key
+        if word is None:
+            steps[group][char_class, step] = count
         else:
-            words[row.lang][row.word] = row.n
-    return [
-        _reference(lang, steps[at], words[at])
-        for at, lang in enumerate(languages)
-        if steps[at, 0].sum() >= max(min_documents, 1)
-    ]
+            words[group][word] = count
+
+    references = []
+    for group in sorted(words, key=lambda group: (-words[group][_ALL_WORDS], group)):
+        total = words[group].pop(_ALL_WORDS)
+        common = {word: n for word, n in words[group].items() if n * _RAREST_COMMON_WORD >= total}
+        if not any(_is_alike(common, total, other) for other in references):
+            listed = sorted(common, key=lambda word: (-common[word], word))[:common_words]
+            shares = _histogram(common, total, listed) / total
+            references.append(Reference(group, _median_shares(steps[group]), listed, shares))
+    return references
 
 
 def with_quality(
@@ -126,8 +145,9 @@ def with_quality(
     those to the nearest reference, so a wrong or missing language label costs nothing.
 
     A null or blank text has no words, null distances and fails. Without references the distances
-    are null and only the base rules decide. Every row stays even if it repeats, and existing
-    columns of these names are replaced. Nothing is shuffled.
+    are null, which shows that only the base rules decided. One very long text must fit in a task.
+    Every row stays even if it repeats, an empty table stays empty, and existing columns of these
+    names are replaced. Nothing is shuffled.
     """
 
     def too_far(distance: str, limit: float, noise: float, least_words: int) -> str:
@@ -160,40 +180,116 @@ def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarra
     return np.sqrt(divergence.clip(0, 1))
 
 
-def _reference(lang: str | None, steps: np.ndarray, words: dict[str, int]) -> Reference:
+def _histogram(counts: dict[str, int], total: int, listed: Sequence[str]) -> np.ndarray:
+    own = [counts.get(word, 0) for word in listed]
+    return np.array([*own, total - sum(own)])
+
+
+def _is_alike(counts: dict[str, int], total: int, reference: Reference) -> bool:
+    own = _histogram(counts, total, reference.words)
+    (distance,) = jensen_shannon_distance(own[None], reference.word_shares)
+    return distance**2 <= _SAME_LANGUAGE**2 + DEFAULT_RULES.word_noise / total
+
+
+def _median_shares(steps: np.ndarray) -> np.ndarray:
     so_far = steps.cumsum(1)
     medians = (2 * so_far >= so_far[:, -1:]).argmax(1)
-    shares = medians if medians.any() else steps @ np.arange(_SHARE_STEPS + 1)
-    total = words.pop("")
-    counts = np.array([*words.values(), total - sum(words.values())])
-    return Reference(lang, shares / shares.sum(), list(words), counts / total)
+    return medians / medians.sum()
+
+
+def _heavy_words(texts: DataFrame, labels: list[str], most_groups: int) -> dict[str, list[str]]:
+    """For the largest groups, at most a thousand words each that include all their common words.
+
+    A slice reports only words that are at least half as frequent in it as a common word has to be.
+    At least half of a common word's occurrences are then reported, and rare words are not shuffled.
+    """
+    rarity = 2 * _RAREST_COMMON_WORD
+
+    def heavy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, _, words, counts in _prose_groups(labels, batches):
+            at = np.flatnonzero(counts * rarity >= counts[0])
+            columns = [[group] * len(at), words.take(at), counts[at]]
+            yield pa.record_batch(columns, ["group", "word", "n"])
+
+    reported = texts.mapInArrow(heavy, "group string, word string, n long")
+    with Scratch(texts.sparkSession) as scratch:
+        sums = scratch.keep(reported.groupBy("group", "word").agg(F.sum("n").alias("n")))
+        totals = sums.where(F.col("word") == _ALL_WORDS).selectExpr("group", "n AS total")
+        largest = totals.orderBy(F.desc("total"), "group").limit(most_groups)
+        found = sums.join(largest, "group").where(f"n * {rarity} >= total")
+        candidates = defaultdict(list)
+        for group, word in found.select("group", "word").collect():
+            candidates[group].append(word)
+    return dict(candidates)
 
 
 def _tally(
-    languages: list[str | None], batches: Iterator[pa.RecordBatch]
+    labels: list[str], candidates: dict[str, list[str]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Count documents by class and share, and words. The empty word stands for all words."""
-    names = ["lang", "char_class", "step", "word", "n"]
-    for docs in (docs for batch in batches for docs in slices(batch)):
-        texts = docs.column(0)
-        langs = pc.index_in(docs.column(1), pa.array(languages, pa.string())).to_numpy().astype(int)
-        words = distinct_parts(*split_words(texts))
-
-        classes = _class_counts(*code_points(texts))[words.counts > 0]
+    """Count each candidate group's texts by class and share, and its candidate words exactly."""
+    names = ["group", "char_class", "step", "word", "n"]
+    for group, classes, words, counts in _prose_groups(labels, batches):
+        if group not in candidates:
+            continue
         steps = np.rint(_SHARE_STEPS * classes / classes.sum(1, keepdims=True)).astype(int)
-        cells = np.broadcast_arrays(langs[words.counts > 0, None], range(steps.shape[1]), steps)
-        cells, counts = np.unique(np.reshape(cells, (3, -1)), axis=1, return_counts=True)
-        yield pa.record_batch([*cells, pa.nulls(len(counts), pa.string()), counts], names)
-
-        forms, lang_of_word = _plain_forms(words), np.repeat(langs, words.counts)
-        is_word = pc.utf8_is_alpha(forms.distinct).to_numpy(zero_copy_only=False)
-        for lang in np.unique(langs):
-            counts = np.bincount(forms.slots[lang_of_word == lang], minlength=len(is_word))
-            seen = np.flatnonzero(counts * is_word)
-            found = pa.concat_arrays([pa.array([""]), forms.distinct.take(seen)])
-            unset = pa.nulls(len(found), pa.int64())
-            counts = np.concatenate([[counts.sum()], counts[seen]])
-            yield pa.record_batch([np.full(len(found), lang), unset, unset, found, counts], names)
+        cells = np.reshape(np.broadcast_arrays(range(steps.shape[1]), steps), (2, -1))
+        cells, texts = np.unique(cells, axis=1, return_counts=True)
+        no_words = pa.nulls(len(texts), pa.string())
+        yield pa.record_batch([[group] * len(texts), *cells, no_words, texts], names)
+
+        at = np.flatnonzero(as_objects(pc.is_in(words, pa.array(candidates[group]))))
+        unset = pa.nulls(len(at), pa.int64())
+        yield pa.record_batch([[group] * len(at), unset, unset, words.take(at), counts[at]], names)
+
+
+def _prose_groups(labels: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Per slice and group of prose: its name, each text's class counts, its words and their counts.
+
+    The first word is ``_ALL_WORDS``.
+    """
+    for docs in (docs for batch in batches for docs in slices(batch)):
+        texts, langs = docs.column(0), docs.column(1).cast(pa.string())
+        classes = _class_counts(*code_points(texts))
+        forms = _plain_forms(distinct_parts(*split_words(texts)))
+        is_word = as_objects(pc.utf8_is_alpha(forms.distinct))
+        is_prose, commonest = _prose_test(classes, forms, is_word)
+        by_word = pc.binary_join_element_wise(_UNLABELLED, commonest, "")
+        names = pc.if_else(pc.is_in(langs, pa.array(labels, pa.string())), langs, by_word)
+        groups = names.filter(is_prose).dictionary_encode()
+        for number, group in enumerate(groups.dictionary.to_pylist()):
+            own = np.flatnonzero(is_prose)[groups.indices.to_numpy() == number]
+            slots = forms.slots[ranges(forms.bounds[own], forms.counts[own])]
+            seen, counts = np.unique(slots[is_word[slots]], return_counts=True)
+            words = pa.concat_arrays([pa.array([_ALL_WORDS]), forms.distinct.take(seen)])
+            yield group, classes[own], words, np.concatenate([[len(slots)], counts])
+
+
+def _prose_test(classes: np.ndarray, forms: Parts, is_word: np.ndarray) -> tuple:
+    """Whether each text looks like prose in any language, and its commonest repeated word.
+
+    Prose is mostly plain letters, has hardly a symbol, and keeps coming back to a few short words.
+    """
+    size, lengths = len(classes), pc.utf8_length(forms.distinct).to_numpy().astype(np.int64)
+    keys = forms.rows << 32 | forms.slots
+    keys, uses = np.unique(keys[is_word[forms.slots]], return_counts=True)
+    (row, slot), repeats = np.divmod(keys[uses > 1], 1 << 32), uses[uses > 1] - 1
+    by_use = pa.table({"row": row, "fewer": -repeats, "word": forms.distinct.take(slot)})
+    order = pc.sort_indices(by_use, [(n, "ascending") for n in by_use.column_names]).to_numpy()
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    top, first = order[place < _LEADING_WORDS], order[place == 0]
+    repeated = np.bincount(row[top], repeats[top], size)
+    their_chars = np.bincount(row[top], repeats[top] * lengths[slot[top]], size)
+    shares = dict(zip(CHARACTER_CLASSES, (classes / classes.sum(1, keepdims=True).clip(1)).T))
+    is_prose = (
+        (shares["letter"] >= _PROSE_LETTERS)
+        & (shares["symbol"] <= _PROSE_SYMBOLS)
+        & (repeated > _PROSE_REPEATS[0] * forms.counts)
+        & (repeated <= _PROSE_REPEATS[1] * forms.counts)
+        & (their_chars * forms.counts <= _PROSE_BREVITY * repeated * forms.totals(lengths))
+    )
+    commonest = np.full(size, -1)
+    commonest[row[first]] = slot[first]
+    return is_prose, forms.distinct.take(pa.array(commonest, mask=commonest < 0))
 
 
 def _measure(references: list[Reference], texts: pa.StringArray) -> list:

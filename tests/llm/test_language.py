@@ -123,3 +123,13 @@ def test_held_out_accuracy(spark, sample_dir):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in found)
     hits = [row.lang_pred == truth[row.doc_id] for row in found if row.held_out]
     assert sum(hits) >= 0.98 * len(hits)
+
+
+def test_of_very_many_labels_the_commonest_are_learned(spark):
+    rare = [(f"rare{'x' * (at % 7)}", f"label {at}") for at in range(600)]
+    labelled = [*LABELLED, *((text + " und", lang) for text, lang in LABELLED), *rare]
+    assert fit(spark, labelled, most_languages=3).languages == ["de", "en", "fr"]
+    model = fit(spark, labelled)
+    assert len(model.languages) == 512
+    found = with_language(documents(spark, [(1, "les bateaux")]), model)
+    assert rows(found, "lang_pred") == [("fr",)]

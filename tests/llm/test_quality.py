@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import regex
+from pyspark.sql import functions as F
 
 from reelcare.llm import jobs
+from reelcare.llm.inputs import read_corpus_table
 from reelcare.llm.quality import jensen_shannon_distance, learn_references, with_quality
 from tests.llm.samples import documents, odd_rows, random_texts, stored
-from tests.support import frame, in_order, rows
+from tests.support import assert_same_rows, frame, in_order, rows
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -53,22 +57,48 @@ def test_measures_of_odd_rows(spark, references):
 
 
 def test_references_by_hand(shuffling_spark):
+    # Made-up prose in two languages, and junk that looks like none.
+    english = "The walker and the painter visited the harbour and the market yesterday"
+    french = "le boulanger regarde le jardin pendant que le voisin travaille"
     labelled = [
-        ("The cat, the hat", "en"),
-        ("the dog", "en"),
-        ("#### ####", "en"),
-        ("un", None),
-        ("un", None),
+        *[(english, "en")] * 3,
+        (english, "en-GB"),
+        *[(french, None)] * 2,
+        *[(english.upper(), "xx"), (english.replace(" ", " # "), None), ("buy " * 30, "yy")] * 20,
         (None, "fr"),
         (" ", "fr"),
-        ("einzeln", "de"),
     ]
-    docs = frame(shuffling_spark, "text string, lang string", labelled)
-    english, unlabelled = learn_references(docs, common_words=2, min_documents=2)
-    assert (english.lang, english.words, unlabelled.lang) == ("en", ["the", "cat"], None)
-    assert english.word_shares == pytest.approx([3 / 8, 1 / 8, 4 / 8])
-    medians = np.array([11 / 16, 0, 0, 1 / 7, 0, 0])
-    assert english.class_shares == pytest.approx(medians / medians.sum(), abs=0.005)
+    docs = frame(shuffling_spark, "text string, lang string", labelled * 10)
+    labelled, unlabelled = learn_references(docs, common_words=3)
+    assert (labelled.name, labelled.words) == ("en", ["the", "and", "harbour"])
+    assert labelled.word_shares == pytest.approx([4 / 12, 2 / 12, 1 / 12, 5 / 12])
+    assert labelled.class_shares == pytest.approx(np.array([59, 1, 0, 11, 0, 0]) / 71, abs=0.005)
+    assert unlabelled.name == "commonest word: le"
+
+
+def test_distances_and_verdicts_equal_a_text_by_text_version(spark, sample_dir, references):
+    def distance(counts, shares):
+        own = [count / sum(counts) for count in counts]
+        pairs = [(a, (a + b) / 2) for p, q in ((own, shares), (shares, own)) for a, b in zip(p, q)]
+        return math.sqrt(sum(a * math.log2(a / mean) for a, mean in pairs if a) / 2)
+
+    def expected(text):
+        patterns = [r"[\p{Ll}\p{Lo}\p{M}]", r"\p{Lu}", r"\p{N}+", r"\s", r"[-.,;:!?'\"()[\]{}]"]
+        classes = [len(regex.findall(pattern, text)) for pattern in patterns]
+        classes.append(len(regex.sub("|".join(patterns), "", text)))
+        forms = Counter(word.lower().strip(".,;:!?'\"()") for word in WORD.findall(text))
+        size, by_words = forms.total(), []
+        for usual in references:
+            common = [forms[word] for word in usual.words]
+            by_words.append(distance([*common, size - sum(common)], usual.word_shares))
+        chars, words = min(distance(classes, r.class_shares) for r in references), min(by_words)
+        is_far = chars**2 > 0.15**2 + 0.5 / size or size >= 50 and words**2 > 0.3**2 + 6 / size
+        return chars, words, not (is_far or plain_measures(text)[-1])
+
+    given = [(doc["doc_id"], doc["text"]) for doc in stored(sample_dir, "documents")]
+    judged = with_quality(documents(spark, given), references)
+    found = rows(judged, "doc_id", "char_distance", "word_distance", "kept")
+    assert_same_rows(found, [(at, *expected(text)) for at, text in given])
 
 
 def test_each_histogram_catches_its_own_kind_of_junk(spark, sample_dir, references):
@@ -95,10 +125,29 @@ def test_without_references_the_base_rules_decide(spark):
     assert rows(with_quality(documents(spark, []), [])) == []
 
 
-def test_verdicts_agree_with_the_labels(spark, large_sample_dir):
-    verdicts = jobs.quality_verdicts(spark, large_sample_dir)
+def assert_agreement(verdicts, data):
     kept = dict(rows(verdicts.where("n_words >= 20"), "doc_id", "kept"))
-    labels = [label for label in stored(large_sample_dir, "labels") if label["doc_id"] in kept]
+    labels = [label for label in stored(data, "labels") if label["doc_id"] in kept]
     outcomes = Counter((label["quality"], kept[label["doc_id"]]) for label in labels)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.05 * outcomes[0, False]
+
+
+def test_verdicts_agree_with_the_labels(spark, large_sample_dir):
+    assert_agreement(jobs.quality_verdicts(spark, large_sample_dir), large_sample_dir)
+
+
+@pytest.mark.parametrize(
+    "label",
+    [
+        "if(doc_id IN ({ten_bad}), NULL, lang)",
+        "if(doc_id IN ({all_bad}), 'junk', lang)",
+        "string(NULL)",
+        "concat(lang, '-', doc_id % 150)",
+    ],
+)
+def test_poor_language_labels_do_not_spoil_the_verdicts(spark, large_sample_dir, label):
+    bad = [str(row["doc_id"]) for row in stored(large_sample_dir, "labels") if not row["quality"]]
+    lang = F.expr(label.format(ten_bad=",".join(bad[:10]), all_bad=",".join(bad)))
+    docs = read_corpus_table(spark, large_sample_dir, "documents").withColumn("lang", lang)
+    assert_agreement(with_quality(docs, learn_references(docs)), large_sample_dir)
