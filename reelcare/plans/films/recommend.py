@@ -140,8 +140,8 @@ def similar_films(
 ) -> DataFrame:
     """Recommend the films most like each requested title; by default, each year's first title.
 
-    A large request is best given as a frame with the column ``movie_title``. Titles that the
-    catalog lacks are stored as ``missing_titles``, and the first few are logged. ``catalog_path``
+    A large request is best given as a frame with the column ``movie_title``. ``output_dir`` gets
+    ``recommendations`` and ``missing_titles``, of which a few are also logged. ``catalog_path``
     names a published ``<folder>/catalog_snapshot`` to use instead of the raw sources.
     """
     if catalog_path:
@@ -159,7 +159,8 @@ def similar_films(
         missing = replace_table(missing_titles(films, titles), folder, "missing_titles")
         for (title,) in missing.take(_LOGGED_TITLES):
             logger.warning("not in the catalog: %r", title)
-    return recommend(films, titles, count, weights)
+    found = recommend(films, titles, count, weights)
+    return replace_table(found, output_dir, "recommendations") if output_dir else found
 
 
 def similar_films_all(

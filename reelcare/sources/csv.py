@@ -85,7 +85,7 @@ def read_csv(
 
     :param schema: the wanted columns and their types. They are found by name, and the read
         fails if the header lacks one. ``None`` reads all columns and infers their types, which
-        takes one more pass. An unnamed column is called ``_c<position>``.
+        takes one more pass. A column without a name of its own is called ``_c<position>``.
     :param missing: whole fields that mean null, quoted or not.
     :param order: name for an extra column that numbers the rows from 0 as the files hold them.
     :param strict: fail on text that does not fit its type, instead of reading it as null.
@@ -179,7 +179,8 @@ def _field_count() -> Column:
 
 
 def _positions(records: CsvRecords, schema: Mapping[str, str] | None) -> dict[str, int]:
-    names = [name or f"_c{position}" for position, name in enumerate(records.header)]
+    header = records.header
+    names = [n if n and header.index(n) == at else f"_c{at}" for at, n in enumerate(header)]
     found = match_columns(records.path, names, schema or names)
     return {name: names.index(source) for name, source in found.items()}
 

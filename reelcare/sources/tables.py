@@ -19,6 +19,7 @@ from reelcare.sources.csv_records import CsvRecords, read_records
 from reelcare.sources.partitions import MONTH_COLUMNS
 from reelcare.sources.releases import Published, define_view
 from reelcare.sources.schemas import SCHEMAS, ddl, match_columns
+from reelcare.workspace import materialize
 
 ROW_NUMBER = "row_no"
 
@@ -29,6 +30,8 @@ _STAND_INS = {"claims": "accepted_claims"}
 _BYTES_PER_SPLIT = 128 << 20
 # Compressed text below this size parses faster than another task starts.
 _LEAST_BYTES_PER_TASK = 128 << 10
+# The records of a smaller file are stored, so that Spark knows their size and can broadcast them.
+_SMALL_CSV_BYTES = 32 << 20
 
 
 def read_table(
@@ -191,7 +194,9 @@ def _stored_columns(spark: SparkSession, path: str, extent: files.Extent) -> tup
 @lru_cache(maxsize=64)
 def _csv_records(spark: SparkSession, path: str, listing: str) -> CsvRecords:
     """Files are surveyed once, however many steps read them, until their ``listing`` changes."""
-    return read_records(spark, path)
+    records = read_records(spark, path)
+    is_small = files.extent(spark, path).size < _SMALL_CSV_BYTES
+    return records._replace(rows=materialize(records.rows)) if is_small else records
 
 
 def _read_csv_table(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFrame:

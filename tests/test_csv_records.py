@@ -15,7 +15,7 @@ from reelcare.sources.csv import read_csv
 from reelcare.sources.csv_records import MalformedCsvError
 from reelcare.sources.releases import Published
 from reelcare.sources.tables import read_table
-from tests.support import rows, scanned_rows, shuffled_rows
+from tests.support import executed_plan, rows, scanned_rows, shuffled_rows
 
 FILMS = {"id": "bigint", "title": "string", "year": "int"}
 DAMAGED = 'id,title,year\n1,"Me, Myself",1999\n2,Me, Myself,2000\n3,"Two\nLines"\n4,Odd,soon\n5,,\n'
@@ -74,6 +74,18 @@ def test_a_table_is_surveyed_once_however_often_it_is_opened(spark, tmp_path):
     assert scanned_rows(spark, lambda: read_table(spark, str(tmp_path), "patient_bmi")) == 0
 
 
+def test_a_small_table_can_be_broadcast(spark, tmp_path):
+    (tmp_path / "patient_bmi.csv").write_text("patient_id,bmi_band\n1,a\n")
+    patients = spark.range(10**9).selectExpr("string(id) AS patient_id")
+    joined = patients.join(read_table(spark, str(tmp_path), "patient_bmi"), "patient_id")
+    assert "SortMergeJoin" not in executed_plan(joined)
+
+
+def test_a_repeated_column_name_loses_no_column(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("a,a,\n1,2,3\n")
+    assert read_csv(spark, str(tmp_path)).first().asDict() == {"a": 1, "_c1": 2, "_c2": 3}
+
+
 def test_a_compressed_file_is_read_too(spark, tmp_path):
     (tmp_path / "in.csv.gz").write_bytes(gzip.compress(b'id,title,year\n1,"a\nb",2\n'))
     assert rows(read_csv(spark, str(tmp_path), FILMS)) == [(1, "a\nb", 2)]
