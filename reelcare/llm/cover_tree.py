@@ -119,7 +119,7 @@ class DualSearch:
         reach = [np.linalg.norm(tree.points, axis=1).max() for tree in (queries, data)]
         # Floating-point products are much faster, and exact for integers of this size.
         self._number = np.float64 if reach[0] * reach[1] < 2**52 else np.int64
-        self._found = [_no_matches()]
+        self._found = [no_matches()]
 
     def run(self) -> Matches:
         """Traverse both trees from their roots."""
@@ -150,13 +150,13 @@ class DualSearch:
 
     def _score_leaves(self, group: np.ndarray, leaves: np.ndarray, bounds: np.ndarray) -> None:
         """Score the most promising leaves first, as each step may rule out the rest."""
-        data, best = self.data, _no_matches()
+        data, best = self.data, no_matches()
         # Of equal points only the smallest ids can win: k of them, and the query's own.
         sizes = np.where(data.radius > 0, data.size, np.minimum(data.size, self.k + 1))
         while len(leaves):
             count = 1 + np.searchsorted(np.cumsum(sizes[leaves]), _POINTS_PER_PRODUCT)
             points = ranges(data.start[leaves[:count]], sizes[leaves[:count]])
-            best = self._keep_best(best, self._score(group, points))
+            best = self.keep_best(best, self._score(group, points))
             promising = bounds[count:] >= self.floors[group].min()
             leaves, bounds = leaves[count:][promising], bounds[count:][promising]
         self._found.append(best)
@@ -172,7 +172,8 @@ class DualSearch:
         row, column = np.nonzero((scores >= floors[:, None]) & is_other)
         return Matches(group[row], ids[column], scores[row, column])
 
-    def _keep_best(self, earlier: Matches, new: Matches) -> Matches:
+    def keep_best(self, earlier: Matches, new: Matches) -> Matches:
+        """Each query's ``k`` best of both, to the last of which its floor rises."""
         both = Matches(*map(np.concatenate, zip(earlier, new)))
         order = np.lexsort((both.id, -both.score, both.query))
         place = 1 + np.arange(len(order)) - np.searchsorted(both.query[order], both.query[order])
@@ -181,7 +182,8 @@ class DualSearch:
         return Matches(*(column[order[place <= self.k]] for column in both))
 
 
-def _no_matches() -> Matches:
+def no_matches() -> Matches:
+    """What a search starts from."""
     return Matches(*np.zeros((3, 0), np.int64))
 
 

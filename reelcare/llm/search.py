@@ -19,19 +19,24 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelcare.llm import cover_tree
-from reelcare.llm.batches import owners, ranges, with_computed
+from reelcare.llm.batches import bounds_of, owners, ranges, with_computed
 from reelcare.operators.joins import skew_join
 from reelcare.operators.ranking import top_per_group
+from reelcare.operators.stacking import stack
 from reelcare.workspace import Scratch, materialize, run_together, shuffle_partitions
 
 # The pivots only steer the work, never the result. These bound what is collected to choose them.
 _MOST_PIVOTS = 1024
 _LEAST_PIVOTS = 8
 _SAMPLE_PER_PIVOT = 16
+# A task searches one band of query blocks in one band of data blocks. A band is as wide as leaves
+# work for every task, but holds at most this many vector components.
+_LEAST_BAND = 2
+_BAND_COMPONENTS = 1 << 25
 
 
 def quantised(vectors: DataFrame, scale: int) -> DataFrame:
@@ -72,26 +77,24 @@ def top_inner_products(
             raise ValueError("the vectors are too large for 64-bit scores; use a smaller scale")
         cells = min(max(counts[0] // block_rows, _LEAST_PIVOTS), _MOST_PIVOTS)
         pivots = _pivots(data, cells, max(widths))
-        (query_blocks, _, _), (data_blocks, shards, radii) = run_together(
+        (query_blocks, query_shards, _), (data_blocks, shards, radii) = run_together(
             spark, *(partial(_index, side, pivots, block_rows) for side in (queries, data))
         )
 
     home = data_blocks.where("shard = 0").selectExpr("cell", "tree AS home")
-    visits = (
+    scouts = materialize(
         skew_join(query_blocks, home, ["cell"], "left")
         .repartition(shuffle_partitions(spark), "cell", "shard")
         .mapInArrow(
             partial(_scout, k, pivots, shards, radii),
-            "origin array<long>, queries binary, floors binary, cells map<long, long>",
+            "cell long, shard long, tree binary, floors binary, cells array<long>",
         )
-        .selectExpr("origin", "queries", "floors", "explode(cells) AS (cell, shards)")
-        .selectExpr("* EXCEPT (shards)", "explode(sequence(0, shards - 1)) AS shard")
     )
-    candidates = (
-        visits.join(data_blocks.hint("merge"), ["cell", "shard"])
-        .repartition(shuffle_partitions(spark), "origin", "cell", "shard")
-        .select("queries", "floors", "tree")
-        .mapInArrow(partial(_visit, k), "query_id long, vec_id long, score long")
+    pairs_per_task = query_shards.sum() * shards.sum() / shuffle_partitions(spark)
+    most_blocks = _BAND_COMPONENTS // (block_rows * max(*widths, 1))
+    band = max(min(math.ceil(math.sqrt(pairs_per_task)), most_blocks), _LEAST_BAND)
+    candidates = _tiles(scouts, query_shards, data_blocks, shards, band).applyInArrow(
+        lambda tile: _search_tile(k, tile), "query_id long, vec_id long, score long"
     )
     best = top_per_group(candidates, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
@@ -144,24 +147,49 @@ def _scout(
             centre, start = queries.points[queries.centre[leaf]], queries.start[leaf]
             bounds = cover_tree.score_bounds(centre, queries.radius[leaf], pivots, radii)
             needed |= bounds >= floors[start : start + queries.size[leaf]].min()
-        cells = [(cell, shards[cell]) for cell in np.flatnonzero(needed & (shards > 0))]
-        yield pa.record_batch(
-            {
-                "origin": [[block["cell"], block["shard"]]],
-                "queries": [block["tree"]],
-                "floors": [floors.tobytes()],
-                "cells": pa.array([cells], pa.map_(pa.int64(), pa.int64())),
-            }
-        )
+        found = {name: [block[name]] for name in ("cell", "shard", "tree")}
+        cells = pa.array([np.flatnonzero(needed & (shards > 0))], pa.list_(pa.int64()))
+        yield pa.record_batch({**found, "floors": [floors.tobytes()], "cells": cells})
+
 
+def _tiles(
+    scouts: DataFrame, query_shards: np.ndarray, data: DataFrame, shards: np.ndarray, band: int
+) -> GroupedData:
+    """Bring each band of consecutive query blocks together with the bands of data that it needs.
+
+    The visits are dealt out as numbers, so a tree is shuffled once per tile and not once per pair.
+    """
 
-def _visit(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pair in (pair for batch in batches for pair in batch.to_struct_array()):
-        queries, data = (cover_tree.deserialise(pair[side].as_py()) for side in ("queries", "tree"))
-        floors = np.frombuffer(pair["floors"].as_py(), np.int64)
-        found = cover_tree.DualSearch(queries, data, k, floors).run()
-        columns = [queries.ids[found.query], found.id, found.score]
-        yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+    def first_block(counts: np.ndarray, cell: str) -> str:
+        return f"array({', '.join(f'{start}L' for start in bounds_of(counts))})[{cell}]"
+
+    first, stop = first_block(shards, "c"), first_block(shards, "c + 1")
+    needed = f"transform(cells, c -> sequence({first} div {band}, ({stop} - 1) div {band}))"
+    visits = scouts.selectExpr(
+        "*",
+        f"({first_block(query_shards, 'cell')} + shard) div {band} AS query_band",
+        f"explode(array_distinct(flatten({needed}))) AS data_band",
+    )
+    tile = ["query_band", "data_band"]
+    visitors = visits.groupBy("data_band").agg(F.collect_set("query_band").alias("visitors"))
+    hosts = data.selectExpr("*", f"({first_block(shards, 'cell')} + shard) div {band} AS data_band")
+    hosts = hosts.join(visitors, "data_band").withColumn("query_band", F.explode("visitors"))
+    both = stack([visits, hosts.drop("visitors")])
+    return both.repartition(shuffle_partitions(data.sparkSession), *tile).groupBy(*tile)
+
+
+def _search_tile(k: int, tile: pa.Table) -> pa.Table:
+    """Search a tile's data blocks in turn for each query block, whose floors rise on the way."""
+    blocks, columns = tile.to_pylist(), []
+    data = [block for block in blocks if block["floors"] is None]
+    for block in (block for block in blocks if block["floors"] is not None):
+        queries = cover_tree.deserialise(block["tree"])
+        floors, best = np.frombuffer(block["floors"], np.int64), cover_tree.no_matches()
+        for host in (host for host in data if host["cell"] in block["cells"]):
+            search = cover_tree.DualSearch(queries, cover_tree.deserialise(host["tree"]), k, floors)
+            best, floors = search.keep_best(best, search.run()), search.floors
+        columns.append([queries.ids[best.query], best.id, best.score])
+    return pa.table(list(np.hstack(columns)), ["query_id", "vec_id", "score"])
 
 
 def _matrix(lists: pa.ListArray | pa.ChunkedArray, width: int) -> np.ndarray:

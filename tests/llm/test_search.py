@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelcare.definitions import duckdb_sql
 from reelcare.llm import cover_tree, jobs
 from reelcare.llm.search import top_inner_products
-from tests.support import frame, in_order, rows
+from tests.support import frame, in_order, rows, shuffled_bytes
 
 
 def clustered(count, seed, clusters=12, width=8):
@@ -68,6 +68,15 @@ def test_many_blocks_with_ties_and_a_hot_vector(shuffling_spark):
     assert rows(found) == list(plain_top(ids[::5], points[::5], ids, points, 7))
 
 
+def test_no_tree_is_shuffled_once_per_pair_of_blocks(shuffling_spark):
+    points, ids = np.random.default_rng(1).integers(-99, 99, (2048, 64)), np.arange(2048)
+    table = vectors(shuffling_spark, enumerate(points.tolist()))
+    found = top_inner_products(table, table, 1, scale=1, block_rows=64)
+    tree = cover_tree.serialise(cover_tree.build(ids[:64], points[:64]))
+    assert shuffled_bytes(shuffling_spark, found.collect) < 32 * 32 * len(tree) / 4
+    assert rows(found) == list(plain_top(ids, points, ids, points, 1))
+
+
 def test_odd_vectors(spark):
     given = [
         (0, [1.0, -0.01]),
