@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcare.llm.batches import whole_text
+from reelcare.operators.bloom import may_occur_in
+from reelcare.operators.mapping import compute_once
 
 
 def row_key() -> Column:
@@ -18,9 +20,16 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("key"), F.struct("*").alias("doc"))
 
 
-def keep_one_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One whole row for each ``key`` that is listed."""
+def thin_out(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Of the rows of each listed ``key``, keep one if it ``stays`` and else none. Keep all others.
+
+    ``verdicts`` is a stored table with one row per key. A Bloom filter of its keys lets nearly all
+    other texts pass without being shuffled.
+    """
+    rows = compute_once(docs.select("doc_id", "text", F.struct("*").alias("doc")), key=row_key())
+    is_listed = may_occur_in(verdicts, "key")
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    # Repeats collapse before the shuffle, and the join reuses it, so the texts move only once.
-    unique = keyed(docs).withColumn("copy", copy).where("copy = 1")
-    return unique.join(keys.distinct(), "key").select("doc.*")
+    # Repeats collapse before the shuffle, and the join reuses it, so these texts move only once.
+    unique = rows.where(is_listed).withColumn("copy", copy).where("copy = 1")
+    judged = unique.join(verdicts.where("NOT stays"), "key", "left_anti")
+    return rows.where(~is_listed).select("doc.*").union(judged.select("doc.*"))

@@ -26,7 +26,7 @@ from reelcare.llm.batches import (
     whole_text,
     with_computed,
 )
-from reelcare.llm.identity import keep_one_of_each, row_key
+from reelcare.llm.identity import row_key, thin_out
 from reelcare.operators.graph import linked_components
 from reelcare.operators.joins import skew_join
 from reelcare.workspace import materialize, shuffle_partitions
@@ -78,7 +78,8 @@ def near_duplicate_groups(
 
     Links are followed through any number of steps. Null and blank texts are linked like any
     other, a repeated row is repeated in the result, and other columns are ignored. A null id
-    joins its group but names it only if the group has no other id.
+    joins its group but names it only if the group has no other id. One very long text must fit in
+    a task, and an empty table gives no rows.
     """
     groups = _groups(docs, shingle_words, max_distance)
     return groups.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
@@ -87,9 +88,14 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Keep exactly one whole row of each group: that with the smallest id, null last."""
-    groups = _groups(docs, shingle_words, max_distance)
-    return keep_one_of_each(docs, groups.where("key = first.key").select("key"))
+    """Keep exactly one whole row of each of the ``near_duplicate_groups``, with all its columns.
+
+    It is the row with the smallest id, null last; among texts with that id, a hash decides. Only
+    the texts that go or repeat are shuffled.
+    """
+    keys = _groups(docs, shingle_words, max_distance).groupBy("key")
+    verdicts = keys.agg(F.expr("count(*) AS copies"), F.expr("any(key = first.key) AS stays"))
+    return thin_out(docs, materialize(verdicts.where("copies > 1 OR NOT stays")))
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

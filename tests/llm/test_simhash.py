@@ -13,7 +13,7 @@ import xxhash
 from reelcare.llm import jobs
 from reelcare.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
 from tests.llm.samples import documents, odd_rows, stored
-from tests.support import frame, in_order, rows
+from tests.support import frame, in_order, rows, shuffled_bytes
 
 
 def plain_fingerprint(text):
@@ -76,6 +76,17 @@ def test_groups_and_survivors_of_odd_rows(shuffling_spark):
     assert rows(kept, "doc_id", "text") == in_order(firsts)
 
 
+def test_a_few_duplicates_cause_no_shuffle_of_the_other_texts(shuffling_spark):
+    draw = random.Random(1)
+    texts = [draw.randbytes(20_000).hex(" ", 50) for _ in range(200)]
+    docs = frame(shuffling_spark, "doc_id long, text string", enumerate([*texts, *texts[:3]]))
+
+    def drop():
+        assert rows(drop_near_duplicates(docs)) == list(enumerate(texts))
+
+    assert shuffled_bytes(shuffling_spark, drop) < 0.1 * sum(map(len, texts))
+
+
 def test_groups_of_the_sample(spark, sample_dir):
     given = [(doc["doc_id"], doc["text"]) for doc in stored(sample_dir, "documents")]
     expected = [(at, f"{own:016x}", first) for at, own, first in plain_groups(given)]
