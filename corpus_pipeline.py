@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the input
-folder. All but the last return the columns that they were given.
+folder. All but the last return the columns that they were given, whatever their names. Every
+stage reads whole texts, of which one must fit in a task, and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -13,11 +14,15 @@ from reelcare.llm import language, packing, pii, quality, simhash
 from reelcare.llm.inputs import BYTE_BPE_FILE, read_corpus_table, tokenizer_file
 from reelcare.workspace import materialize
 
-MIN_LANGUAGE_SCORE = 0.5
+# Per word, the winning language must be this likely beside its strongest unlike rival.
+MIN_LANGUAGE_CLARITY = 0.55
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short, repetitive, or unlike prose in any of the languages."""
+    """Drop documents that are null, short, repetitive, or unlike prose in any of the languages.
+
+    Labels may be null or wrong. Repeated rows get the same verdict, and one at a limit stays.
+    """
     judged = quality.with_quality(_text_beside_row(docs), quality.learn_references(docs))
     return judged.where("kept").select("doc.*")
 
@@ -25,22 +30,30 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not clearly in one of the labelled languages.
 
-    If no document is labelled there is nothing to judge by, and only those without a letter go.
+    Null texts and those without a letter go, as do those that tie between two unlike languages.
+    Several labels for one language cost nothing. If no document is labelled there is nothing else
+    to judge by. Repeated rows get the same verdict.
     """
     model = language.fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language.with_language(_text_beside_row(docs), model)
-    return judged.where(F.col("score") > MIN_LANGUAGE_SCORE).select("doc.*")
+    return judged.where(F.col("clarity") >= MIN_LANGUAGE_CLARITY).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of close SimHash fingerprints."""
+    """Keep the document with the smallest id of each group of close SimHash fingerprints.
+
+    A null id loses, and of repeated rows or ids one row stays. Null and blank texts form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring ``n_chars`` up to date."""
+    """Replace personal data by placeholders, and bring ``n_chars`` up to date.
+
+    Every row stays even if it repeats, and so does a null text. Overlapping spans become one.
+    """
     redacted = pii.redact(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -48,7 +61,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its place in a sequence of 1,024 tokens."""
+    """Tokenize the documents, and give each piece its place in a sequence of 1,024 tokens.
+
+    A null text is just the end token. Repeated rows are all packed, and equal lengths go by id.
+    """
     return packing.pack_documents(docs, tokenizer_file(BYTE_BPE_FILE))
 
 

@@ -44,8 +44,11 @@ def test_each_stage_takes_effect_and_leaves_clean_documents(spark, sample_dir):
     assert {at for (at,) in rows(packed, "doc_id")} == texts["pii"].keys()
 
 
-def test_text_in_no_learned_language_goes(spark, sample_dir):
+@pytest.mark.parametrize("english", [["en"], ["en", "en-US", "en-GB"]])
+def test_text_in_no_learned_language_goes_however_many_labels_one_has(spark, sample_dir, english):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    variant = F.lit(english)[F.expr(f"int(doc_id % {len(english)})")]
+    docs = docs.withColumn("lang", F.when(docs.lang == "en", variant).otherwise(docs.lang))
     foreign = [(-1, "это текст на другом языке", None, None, 0), (-2, "12 34", "en", None, 0)]
     kept = corpus_pipeline.filter_language(spark, docs.union(frame(spark, DOCUMENTS, foreign)), "")
     ids = [at for (at,) in rows(kept, "doc_id")]
