@@ -6,6 +6,8 @@ single text and not on the size of its partition.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
@@ -103,8 +105,17 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sizes = pc.binary_length(first).to_numpy()
     if pa.types.is_large_string(first.type):
         batch = batch.set_column(0, "text", first.cast(pa.string()))
+    _release_memory()
     for start, stop in runs(sizes, _SLICE_BYTES):
         yield batch.slice(start, stop - start)
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """A worker serves task after task, and each allocator would otherwise keep its own peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
