@@ -168,7 +168,7 @@ def _one_per_line(lines: DataFrame, splits: list[Row], bodies: list[tuple]) -> D
     places = {name: [split[name] for split in splits] for name in ("file", "start")}
     known = lines.sparkSession.createDataFrame(pa.table({**places, "first": first, "n": number}))
     split = F.xxhash64("file", "start").alias("split")
-    # Three numbers per split are less than the driver holds to plan the scan.
+    # Three numbers per split are less than Spark itself holds to plan the scan.
     starts = F.broadcast(known.select(split, "first", "n"))
     numbered = lines.select("*", split).join(starts, "split").where("line >= first")
     return numbered.selectExpr("file", "n + line - first AS record_no", "value AS raw")
