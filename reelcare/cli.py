@@ -19,7 +19,7 @@ from reelcare.plans.films.nested import UnreadableInputError
 from reelcare.plans.films.recommend import DEFAULT_WEIGHTS, Weights, similar_films
 from reelcare.plans.loading import load_csv
 from reelcare.session import build_session
-from reelcare.sources.csv_records import MalformedCsvError
+from reelcare.sources.csv_records import ENCODINGS, UTF_8, MalformedCsvError
 from reelcare.sources.releases import Published
 from reelcare.sources.schemas import SCHEMAS, MissingColumnsError
 from reelcare.sources.tables import read_table, replace_table
@@ -108,7 +108,8 @@ def _recommend(options: argparse.Namespace) -> None:
 
 
 def _load(options: argparse.Namespace) -> None:
-    load_csv(build_session("load"), options.path, options.table, options.output, options.strict)
+    settings = {"strict": options.strict, "encoding": options.encoding}
+    load_csv(build_session("load"), options.path, options.table, options.output, **settings)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -159,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("path", metavar="PATH", help="a CSV file, or a folder of them")
     load.add_argument("--output", required=True, help="folder for the table and its quarantine")
     load.add_argument("--strict", action="store_true", help="fail on the first damaged record")
+    load.add_argument("--encoding", choices=ENCODINGS, default=UTF_8, help="that of the files")
 
     sql = commands.add_parser("sql", help=f"query the input tables and {FUNCTION_NAME}(...)")
     sql.set_defaults(command=_sql)

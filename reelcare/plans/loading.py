@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelcare.operators.observing import RowCounts
 from reelcare.sources.csv import OK, SHORT, VERDICTS, judge_records
-from reelcare.sources.csv_records import MalformedCsvError, read_records
+from reelcare.sources.csv_records import UTF_8, MalformedCsvError, read_records
 from reelcare.sources.releases import Release
 from reelcare.sources.schemas import SCHEMAS
 from reelcare.workspace import materialize, output_folder, run_together, small_table
@@ -25,6 +25,7 @@ def load_csv(
     output_dir: str | None = None,
     strict: bool = False,
     schema: Mapping[str, str] | None = None,
+    encoding: str = UTF_8,
 ) -> DataFrame:
     """Load a CSV file or folder as a declared table, or as one with the given ``schema``.
 
@@ -32,14 +33,19 @@ def load_csv(
     three tables together:
 
         <table>              the 'ok' and the padded 'short' records, which other jobs can read
-        <table>_quarantine   all other records, with their file and raw text
+        <table>_quarantine   all other records, with their file and ``raw`` text, and also their
+                             ``raw_bytes`` if these are not text of the given ``encoding``
         <table>_verdicts     the number of records per verdict
 
+    A file that was cut off inside quotes still gives all records before the one that it ends in.
     If ``strict``, the first record that is not 'ok' is named in an error, and nothing is published.
     """
     counts, verdict = RowCounts(), F.col("verdict")
-    judged = judge_records(read_records(spark, path), schema or SCHEMAS[table])
-    judged = judged.withColumn("raw", F.when(verdict != OK, F.col("raw")))
+    records = read_records(spark, path, encoding, keep_unclosed=not strict)
+    raw = F.when(verdict != OK, F.col("raw"))
+    raw_bytes = F.when(~F.is_valid_utf8(raw), raw.cast("binary"))
+    judged = judge_records(records, schema or SCHEMAS[table])
+    judged = judged.withColumns({"raw": F.make_valid_utf8(raw), "raw_bytes": raw_bytes})
     judged = materialize(counts.watch(judged, **{name: verdict == name for name in VERDICTS}))
     tally = counts.result()
     logger.info("records of %s by verdict: %s", path, tally)

@@ -13,15 +13,17 @@ from reelcare.functions.rules import any_holds, first_match
 from reelcare.functions.sql import quoted
 from reelcare.operators.mapping import compute_once
 from reelcare.sources import files
-from reelcare.sources.csv_records import CsvRecords, read_records
+from reelcare.sources.csv_records import UTF_8, CsvRecords, read_records
 from reelcare.sources.schemas import ddl, match_columns
 
 # Whole fields that spreadsheet and data-frame exports use for "no value".
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 
-# What a record can be: of the header's width, narrower, wider, or holding text where a number or a
-# date belongs. The first two give a row of values.
-OK, SHORT, SURPLUS, UNFIT = VERDICTS = ("ok", "short", "surplus", "unfit")
+# What a record can be: of the header's width, narrower, wider, holding text where a number or a
+# date belongs, holding bytes of another encoding, or a line within a quote that is never closed.
+# The first two give a row of values.
+VERDICTS = ("ok", "short", "surplus", "unfit", "undecodable", "unclosed")
+OK, SHORT, SURPLUS, UNFIT, UNDECODABLE, UNCLOSED = VERDICTS
 
 # Quotes are doubled and a backslash is plain text. Spark's defaults would also trim spaces.
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -77,11 +79,12 @@ def read_csv(
     missing: Sequence[str] = MISSING_MARKERS,
     order: str | None = None,
     strict: bool = True,
+    encoding: str = UTF_8,
 ) -> DataFrame:
     """Read headed CSV files into typed columns. Even one file is read by many tasks.
 
-    A record with more or fewer fields than the header fails the read, and is named. To set such
-    records aside instead, use ``judge_records``.
+    A record with more or fewer fields than the header, or with bytes of another encoding, fails the
+    read and is named. To set such records aside instead, use ``judge_records``.
 
     :param schema: the wanted columns and their types. They are found by name, and the read
         fails if the header lacks one. ``None`` reads all columns and infers their types, which
@@ -89,8 +92,9 @@ def read_csv(
     :param missing: whole fields that mean null, quoted or not.
     :param order: name for an extra column that numbers the rows from 0 as the files hold them.
     :param strict: fail on text that does not fit its type, instead of reading it as null.
+    :param encoding: 'utf-8' or 'iso-8859-1'.
     """
-    records = read_records(spark, path)
+    records = read_records(spark, path, encoding)
     return typed_rows(records, schema, missing=missing, order=order, strict=strict)
 
 
@@ -106,7 +110,12 @@ def typed_rows(
     expected = F.lit(f" fields instead of {len(records.header)}: ")
     complaint = _complaint(F.lit("has "), _field_count(), expected, "raw")
     fields = F.col("fields")
-    checked = F.when(fields["corrupt"].isNull(), fields).otherwise(F.raise_error(complaint))
+    foreign = _complaint(F.lit(f"is not {UTF_8}: "), F.make_valid_utf8("raw"))
+    checked = (
+        F.when(~F.is_valid_utf8("raw"), F.raise_error(foreign))
+        .when(fields["corrupt"].isNotNull(), F.raise_error(complaint))
+        .otherwise(fields)
+    )
     # Behind a generator, the check runs before any filter that could hide the record.
     rows = compute_once(_with_fields(records), checked=checked)
     rows = rows.withColumn("fields", F.col("checked"))
@@ -131,7 +140,9 @@ def judge_records(
     """Every record with its ``field_count``, one of the ``VERDICTS``, and its typed ``values``.
 
     The fields that a short record lacks are null. In a record with surplus fields it is unknown
-    which ones have moved, so it keeps only the file's first column. Nothing fails the read.
+    which ones have moved, so it keeps only the file's first column. An undecodable record has
+    U+FFFD in its values and its own bytes in ``raw``. An unclosed line has neither a count nor
+    values. Nothing fails the read.
     """
     width, count = len(records.header), F.col("field_count")
     is_corrupt, positions = F.isnotnull("fields.corrupt"), _positions(records, schema)
@@ -145,13 +156,22 @@ def judge_records(
         values[f"value{at}"] = F.when(is_sure, _convert(text, schema[name]))
         if schema[name] != "string":
             unfit.append(is_sure & text.isNotNull() & F.isnull(f"value{at}"))
-    tests = [(count > width, SURPLUS), (any_holds(unfit), UNFIT), (count < width, SHORT)]
-    return rows.withColumns(values).select(
+    tests = [
+        (~F.is_valid_utf8("raw"), UNDECODABLE),
+        (count > width, SURPLUS),
+        (any_holds(unfit), UNFIT),
+        (count < width, SHORT),
+    ]
+    judged = rows.withColumns(values).select(
         *records.rows.columns,
         count,
         first_match(tests, OK).alias("verdict"),
         F.struct(*(F.col(own).alias(name) for own, name in zip(values, schema))).alias("values"),
     )
+    if records.unclosed is None:
+        return judged
+    unclosed = records.unclosed.withColumn("verdict", F.lit(UNCLOSED))
+    return judged.unionByName(unclosed, allowMissingColumns=True)
 
 
 def _with_fields(records: CsvRecords) -> DataFrame:

@@ -11,8 +11,10 @@ field is plain text, though, so each line is matched against the grammar instead
 
 from __future__ import annotations
 
+import codecs
 import csv
 import sys
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -33,12 +35,18 @@ from reelcare.workspace import materialize
 # Executors get this code with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The encodings that Spark decodes, and in which commas, quotes and line ends are single bytes.
+UTF_8, LATIN_1 = ENCODINGS = ("utf-8", "iso-8859-1")
+
+# A longer first line means that the file has other line ends, or is no CSV at all.
+_LONGEST_HEADER = 1 << 20
 _IN_QUOTES = r'(?:[^"]|"")*'
 _UNQUOTED = r'(?:[^",][^,]*)?'
 _OPENS = rf'(?:(?:"{_IN_QUOTES}")?{_UNQUOTED},)*"{_IN_QUOTES}'
 # The lines that end inside quotes if they start outside, and those that do if they start inside.
 _ENDS_INSIDE = (rf"\A{_OPENS}\z", rf'\A{_IN_QUOTES}(?:"{_UNQUOTED},{_OPENS})?\z')
 
+_RECORD = "file string, record_no long, raw binary"
 _COURSE = pa.struct(
     dict(inside=pa.bool_(), records=pa.int64(), body_start=pa.int64(), body_stop=pa.int64())
 )
@@ -53,11 +61,15 @@ class MalformedCsvError(ValueError):
 
 
 class CsvRecords(NamedTuple):
-    """What was read, its column names, and each record's ``file``, ``record_no`` and ``raw``."""
+    """What was read, its column names, and each record's ``file``, ``record_no`` and ``raw``.
+
+    ``unclosed`` has the same columns, for the lines of records whose quote is never closed.
+    """
 
     path: str
     header: list[str]
     rows: DataFrame
+    unclosed: DataFrame | None = None
 
 
 @dataclass
@@ -74,31 +86,48 @@ class _Course:
     body_stop: int
 
 
-def read_records(spark: SparkSession, path: str) -> CsvRecords:
-    """The records of a headed UTF-8 file, or of a folder of files with the same header.
+def read_records(
+    spark: SparkSession, path: str, encoding: str = UTF_8, keep_unclosed: bool = False
+) -> CsvRecords:
+    """The records of a headed file, or of a folder of files with the same header.
 
     ``record_no`` counts from 0 without gaps, by file name and then within the file, however the
     files are split. Empty lines are no records. A file's line ending is that of its header. The
     call itself scans the files once, and a second time if a record crosses a border.
+
+    A file that ends inside quotes is an error unless ``keep_unclosed``. That last record may have
+    swallowed any share of the file, so its lines are never joined; each gets a number of its own.
     """
+    if encoding not in ENCODINGS:
+        raise ValueError(f"the encoding must be {' or '.join(ENCODINGS)}, not {encoding}")
     lines = _pinned_lines(spark, path)
     splits = lines.mapInArrow(_survey, from_arrow_schema(_SURVEY)).collect()
     splits.sort(key=_file_order)
-    header = _common_header(path, splits)
-    bodies, crossings = _stretches(splits)
-    if not crossings and all(s.courses[0].records == s.stop - s.first for s in splits):
+    header = _common_header(path, splits, encoding)
+    bodies, crossings, tails = _stretches(splits, keep_unclosed)
+    if not (crossings or tails) and all(s.courses[0].records == s.stop - s.first for s in splits):
         records = _one_per_line(lines, splits, bodies)
     else:
-        schema = "file string, record_no long, raw binary"
-        records = lines.mapInArrow(partial(_whole_records, np.array(sorted(bodies))), schema)
+        records = lines.mapInArrow(partial(_whole_records, np.array(sorted(bodies))), _RECORD)
     if crossings:
         records = records.union(materialize(_crossing_records(lines, crossings)))
-    raw = F.col("raw").cast("string")
+    # A cast keeps bytes that are no UTF-8 as they are, so that their record can be told and saved.
+    raw = F.col("raw").cast("string") if encoding == UTF_8 else F.decode("raw", encoding)
+    found = CsvRecords(path, header, _without_returns(records, splits).withColumn("raw", raw))
+    if not tails:
+        return found
+    unclosed = lines.mapInArrow(partial(_single_lines, np.array(sorted(tails))), _RECORD)
+    return found._replace(unclosed=unclosed.withColumn("raw", raw))
+
+
+def _without_returns(records: DataFrame, splits: list[Row]) -> DataFrame:
+    """Drop the carriage return that ends a record in the files whose header ends in one."""
     returns = {split.file: split.header.endswith(b"\r") for split in splits if not split.start}
-    if with_return := [file for file, has_return in returns.items() if has_return]:
-        applies = F.lit(True) if all(returns.values()) else F.col("file").isin(with_return)
-        raw = F.when(applies & raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
-    return CsvRecords(path, header, records.withColumn("raw", raw))
+    if not (with_return := [file for file, has_return in returns.items() if has_return]):
+        return records
+    applies = F.lit(True) if all(returns.values()) else F.col("file").isin(with_return)
+    surplus = (applies & F.expr("substr(raw, -1) = X'0D'")).cast("int")
+    return records.withColumn("raw", F.substr("raw", F.lit(1), F.length("raw") - surplus))
 
 
 def _pinned_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -123,13 +152,9 @@ def _file_order(split: Row) -> tuple:
     return folder, len(name) if name.startswith("part-") else 0, name, split.start
 
 
-def _common_header(path: str, splits: list[Row]) -> list[str]:
+def _common_header(path: str, splits: list[Row], encoding: str) -> list[str]:
     lines = {bytes(split.header): split.file for split in splits if not split.start}
-    headers = {}
-    for line, file in lines.items():
-        if _moves(pa.array([line]))[0][0]:
-            raise MalformedCsvError(f"the header of {file} does not end on its first line")
-        headers[tuple(next(csv.reader([line.decode("utf-8-sig")])))] = file
+    headers = {_column_names(line, file, encoding): file for line, file in lines.items()}
     if len(headers) > 1:
         first, second, *_ = headers.values()
         raise MalformedCsvError(f"in {second} the header does not conform to that of {first}")
@@ -138,12 +163,24 @@ def _common_header(path: str, splits: list[Row]) -> list[str]:
     return list(*headers)
 
 
-def _stretches(splits: list[Row]) -> tuple[list[tuple], list[tuple]]:
-    """The runs of lines with whole records, and the parts of records that cross a border.
+def _column_names(line: bytes, file: str, encoding: str) -> tuple[str, ...]:
+    line = line.removeprefix(codecs.BOM_UTF8)
+    if len(line) > _LONGEST_HEADER or _moves(pa.array([line]))[0][0]:
+        raise MalformedCsvError(f"the header of {file} does not end on its first line")
+    try:
+        return tuple(next(csv.reader([line.decode(encoding)])))
+    except UnicodeDecodeError:
+        raise MalformedCsvError(f"the header of {file} is not {encoding}") from None
+    except csv.Error:
+        raise MalformedCsvError(f"the lines of {file} do not end in line feeds") from None
+
+
+def _stretches(splits: list[Row], keep_unclosed: bool) -> tuple[list[tuple], ...]:
+    """The runs of lines with whole records, of records that cross a border, and of unclosed ones.
 
     Each is its first line, the line after its last, and the number of its first record.
     """
-    bodies, crossings, number = [], [], 0
+    bodies, crossings, tails, number = [], [], [], 0
     for file, own in groupby(splits, itemgetter("file")):
         inside = False
         for split in own:
@@ -158,8 +195,15 @@ def _stretches(splits: list[Row]) -> tuple[list[tuple], list[tuple]]:
             if inside:
                 crossings.append((course.body_stop, split.stop, number - 1))
         if inside:
-            raise MalformedCsvError(f"record {number - 1} of {file} never closes its quote")
-    return bodies, crossings
+            number -= 1
+            if not keep_unclosed:
+                raise MalformedCsvError(f"record {number} of {file} never closes its quote")
+            closed = bisect_left(crossings, number, key=itemgetter(2))
+            for first, stop, _ in crossings[closed:]:
+                tails.append((first, stop, number))
+                number += stop - first
+            del crossings[closed:]
+    return bodies, crossings, tails
 
 
 def _one_per_line(lines: DataFrame, splits: list[Row], bodies: list[tuple]) -> DataFrame:
@@ -210,7 +254,7 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, run in runs:
             if not found:
                 first = run["line"][0].as_py() + (start == 0)
-                header = b"" if start else run["value"][0].as_py()
+                header = b"" if start else run["value"][0].as_py()[: 2 * _LONGEST_HEADER]
                 found = dict(file=file, start=start, first=first, stop=first, header=header)
                 courses = _Course(False, 0, first, first), _Course(True, 0, -1, -1)
                 run = run.slice(start == 0)
@@ -248,6 +292,12 @@ def _runs_within(
                 yield at, run
 
 
+def _single_lines(tails: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for at, run in _runs_within(tails, batches):
+        numbers = run["line"].to_numpy() - tails[at, 0] + tails[at, 2]
+        yield pa.record_batch([run["file"], numbers, run["value"]], ["file", "record_no", "raw"])
+
+
 def _whole_records(
     bodies: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

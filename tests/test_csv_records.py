@@ -105,6 +105,7 @@ def test_a_record_of_the_wrong_width_fails_even_an_unrelated_read(spark, tmp_pat
         ('id,title,year\n1,A,2\n2,"cut off', "record 1 of .* never closes its quote"),
         ('id,"ti\ntle",year\n', "does not end on its first line"),
         ("", "has no header line"),
+        ("id,title,year\r1,A,2\r2,B,3\r", "do not end in line feeds"),
     ],
 )
 def test_a_file_that_cannot_be_cut_into_records_is_refused(spark, tmp_path, text, complaint):
@@ -127,10 +128,40 @@ def test_a_load_pads_short_records_and_sets_the_other_damaged_ones_aside(spark,
     published, file = Published(spark, f"{tmp_path}/out"), f"file:{tmp_path}/in.csv"
     assert rows(published.read("films")) == expected[::2]
     assert rows(published.read("films_quarantine")) == [
-        (file, 1, "2,Me, Myself,2000", 4, "surplus"),
-        (file, 3, "4,Odd,soon", 3, "unfit"),
+        (file, 1, "2,Me, Myself,2000", 4, "surplus", None),
+        (file, 3, "4,Odd,soon", 3, "unfit", None),
     ]
-    assert dict(rows(published.read("films_verdicts"))) == dict(ok=2, short=1, surplus=1, unfit=1)
+    tally = dict(ok=2, short=1, surplus=1, unfit=1, undecodable=0, unclosed=0)
+    assert dict(rows(published.read("films_verdicts"))) == tally
+
+
+@pytest.mark.parametrize("split_bytes", [40, 10**6])
+def test_a_file_that_ends_inside_quotes_costs_only_its_last_lines(spark, tmp_path, split_bytes):
+    swallowed = ['2,"stray,2', "", *(f"{number},Lost,2" for number in range(3, 30))]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("\n".join(["id,title,year", '1,"A\nB",2', *swallowed]))
+    (tmp_path / "in/b.csv").write_text('id,title,year\n30,Next,2\n31,"cut')
+    session = splitting(spark, split_bytes, batch_rows=3)
+    load_csv(session, f"{tmp_path}/in", "films", f"{tmp_path}/out", schema=FILMS)
+    published = Published(spark, f"{tmp_path}/out")
+    assert rows(published.read("films"), "record_no", "title") == [(0, "A\nB"), (30, "Next")]
+    assert rows(published.read("films_quarantine"), "record_no", "raw", "verdict") == [
+        (*line, "unclosed") for line in [*enumerate(swallowed, 1), (31, '31,"cut')]
+    ]
+
+
+def test_bytes_of_another_encoding_are_never_replaced_in_silence(spark, tmp_path):
+    path = tmp_path / "in.csv"
+    path.write_bytes("id,year,title\r\n1,2,Plain\r\n2,3,Café\r\n".encode("latin-1"))
+    with pytest.raises(Exception, match="record 1 of .*in.csv is not utf-8"):
+        read_csv(spark, str(path), FILMS).count()
+    load_csv(spark, str(path), "films", f"{tmp_path}/out", schema=FILMS)
+    aside = Published(spark, f"{tmp_path}/out").read("films_quarantine")
+    assert rows(aside, "verdict", "raw", "raw_bytes") == [
+        ("undecodable", "2,3,Caf\ufffd", b"2,3,Caf\xe9")
+    ]
+    decoded = read_csv(spark, str(path), FILMS, encoding="iso-8859-1")
+    assert rows(decoded) == [(1, "Plain", 2), (2, "Café", 3)]
 
 
 def test_a_strict_load_names_the_first_damaged_record_and_publishes_nothing(spark, tmp_path):
