@@ -12,7 +12,8 @@ from reelcare.operators.joins import skew_join
 from reelcare.operators.vectors import latent_vectors, nearest_vectors
 from reelcare.plans.films.credits import latest_per_film
 from reelcare.plans.films.nested import genre_set, release_year, viewer_rating
-from reelcare.sources.tables import read_table, replace_table
+from reelcare.sources.releases import Release
+from reelcare.sources.tables import read_table
 from reelcare.workspace import materialize, output_folder
 
 # What each kind of feature weighs in a film, however many features of that kind it has.
@@ -35,12 +36,11 @@ def film_embedding_neighbours(
     0 for the recommendations that matching on names could not have made.
     """
     films = materialize(_film_features(spark, data_dir))
-    folder = output_folder(spark, output_dir)
     vectors = latent_vectors(materialize(_weighted_entries(films)), dimensions)
-    vectors = replace_table(vectors, folder, "film_vectors")
-    found = nearest_vectors(vectors, count, min_recall, block_size)
-    report = spark.sql(f"SELECT {found.recall}D AS recall, {found.orderings} AS orderings")
-    replace_table(report, folder, "film_vector_search")
+    with Release(spark, output_folder(spark, output_dir)) as release:
+        found = nearest_vectors(release.add("film_vectors", vectors), count, min_recall, block_size)
+        report = spark.sql(f"SELECT {found.recall}D AS recall, {found.orderings} AS orderings")
+        release.add("film_vector_search", report)
     own = films.selectExpr("film_key AS id", "title", "people")
     other = own.toDF("other_id", "other_title", "other_people")
     nearest = found.rows.join(own, "id")

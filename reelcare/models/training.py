@@ -1,7 +1,8 @@
 """What the supervised models share: token features, a stored model, and a test report.
 
 An example is a row with ``tokens``, such as 'genre:Drama' or 'age:4', and a ``data_split``.
-Below the output folder each model gets a folder with ``model``, ``predictions`` and ``report``.
+Below the output folder each model gets a folder in which ``model``, ``predictions`` and ``report``
+are published together, so the predictions and the report are always those of the stored model.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcare.sources import files
-from reelcare.sources.tables import replace_table
+from reelcare.sources.releases import Release
 from reelcare.workspace import Scratch, output_folder
 
 logger = logging.getLogger(__name__)
@@ -62,18 +62,25 @@ def hashed_features(column: str, width: int = FEATURE_WIDTH) -> list[Estimator |
 class ModelRun(Scratch):
     """One model's way from examples to stored predictions.
 
-    The examples are computed once, and removed again when the ``with`` block ends.
+    The examples are computed once. When the ``with`` block ends they are removed again, and the
+    results are published unless it failed.
     """
 
     def __init__(self, name: str, examples: DataFrame, output_dir: str | None) -> None:
         super().__init__(examples.sparkSession)
         self._name = name
-        self._output = f"{output_folder(examples.sparkSession, output_dir)}/{name}"
+        self._release = Release(self._spark, f"{output_folder(self._spark, output_dir)}/{name}")
         self._examples = self.keep(examples)
         training = self._examples.where(IS_TRAIN)
         self.training_count = training.count()
         self.training = training.coalesce(self.training_count // _EXAMPLES_PER_TASK + 1)
 
+    def __exit__(self, *error: object) -> None:
+        try:
+            self._release.__exit__(*error)
+        finally:
+            super().__exit__(*error)
+
     def penalty(self, examples: float) -> float:
         """A ridge penalty that weighs as much as this many examples, whatever the data's size."""
         return examples / max(self.training_count, 1)
@@ -89,8 +96,8 @@ class ModelRun(Scratch):
             stages = [*hashed_features("tokens"), *stages]
         else:
             stages = [SQLTransformer(statement=f"SELECT *, {fallback} FROM __THIS__")]
-        path, model = f"{self._output}/model", Pipeline(stages=stages).fit(labelled)
-        files.publish(self._spark, path, model.save, own="{metadata,stages}")
+        path = self._release.new_path("model")
+        Pipeline(stages=stages).fit(labelled).save(path)
         return PipelineModel.load(path).transform(self._examples)
 
     def classify(
@@ -106,13 +113,13 @@ class ModelRun(Scratch):
         return scored, next(iter(names), None)
 
     def store(self, predictions: DataFrame) -> DataFrame:
-        """Replace the stored predictions and return them."""
-        return replace_table(predictions, self._output, "predictions")
+        """Store the predictions and return them."""
+        return self._release.add("predictions", predictions)
 
     def report(self, predictions: DataFrame, **measures: Column) -> None:
         """Store and log aggregates over the held-out predictions."""
         columns = (measure.alias(name) for name, measure in measures.items())
         summary = predictions.where(IS_TEST).agg(F.expr("count(*) AS test_rows"), *columns)
-        stored = replace_table(summary, self._output, "report")
+        stored = self._release.add("report", summary)
         if logger.isEnabledFor(logging.INFO):
             logger.info("%s: %s", self._name, stored.first().asDict())

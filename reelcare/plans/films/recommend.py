@@ -17,7 +17,7 @@ from reelcare.plans.films.catalog import final_rows
 from reelcare.plans.films.nested import viewer_rating
 from reelcare.plans.films.rules import ACTOR_COLUMNS, DEFAULT_RULES, PLACEHOLDERS, CatalogRules
 from reelcare.sources import files
-from reelcare.sources.releases import Published
+from reelcare.sources.releases import Published, Release
 from reelcare.sources.tables import read_table, replace_table
 from reelcare.workspace import materialize, output_folder, shuffle_partitions
 
@@ -141,8 +141,8 @@ def similar_films(
     """Recommend the films most like each requested title; by default, each year's first title.
 
     A large request is best given as a frame with the column ``movie_title``. ``output_dir`` gets
-    ``recommendations`` and ``missing_titles``, of which a few are also logged. ``catalog_path``
-    names a published ``<folder>/catalog_snapshot`` to use instead of the raw sources.
+    ``recommendations`` and ``missing_titles`` together; a few of the latter are also logged.
+    ``catalog_path`` names a published ``<folder>/catalog_snapshot`` to use instead of the sources.
     """
     if catalog_path:
         folder, _, name = files.qualified(spark, catalog_path).rpartition("/")
@@ -152,15 +152,19 @@ def similar_films(
     films = materialize(rated_films(catalog, read_table(spark, data_dir, "films_nested")))
     if titles is None:
         titles = films.groupBy("title_year").agg(F.expr("min(movie_title) AS movie_title"))
+        missing = titles.select("movie_title").where("false")
     else:
         if not isinstance(titles, DataFrame):
             titles = spark.createDataFrame(list(zip(titles)), "movie_title string")
-        folder = output_folder(spark, output_dir)
-        missing = replace_table(missing_titles(films, titles), folder, "missing_titles")
+        missing = materialize(missing_titles(films, titles))
         for (title,) in missing.take(_LOGGED_TITLES):
             logger.warning("not in the catalog: %r", title)
     found = recommend(films, titles, count, weights)
-    return replace_table(found, output_dir, "recommendations") if output_dir else found
+    if not output_dir:
+        return found
+    with Release(spark, output_dir) as release:
+        release.add("missing_titles", missing)
+        return release.add("recommendations", found)
 
 
 def similar_films_all(

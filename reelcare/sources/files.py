@@ -16,6 +16,7 @@ CATALOG_PREFIX = "catalog:"
 # Beside a published folder, this one holds the versions that it has replaced.
 SUPERSEDED = ".superseded"
 _SEAL = "_COMPLETE"
+_RESULT_FILES = "{part-*,*=*}"
 
 
 class Extent(NamedTuple):
@@ -92,18 +93,15 @@ def version_name() -> str:
     return f"{dt.datetime.now(dt.UTC):%Y%m%d_%H%M%S%f}_{uuid.uuid4().hex[:8]}"
 
 
-def publish(
-    spark: SparkSession, path: str, write: Callable[[str], None], own: str = "{part-*,*=*}"
-) -> None:
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Let ``write`` make a folder beside ``path``, and put it there only once it is complete.
 
     An earlier result stays readable until then, and is afterwards kept below ``SUPERSEDED``.
-    ``own`` is a glob for what such a result holds, besides hidden files; anything else at the path
-    is an error.
+    Anything at the path but data files, partitions and hidden files is an error.
     """
     system, target = resolve(spark, path)
     if system.isFile(target) or (
-        count_matches(spark, f"{path}/[!_.]*") > count_matches(spark, f"{path}/{own}")
+        count_matches(spark, f"{path}/[!_.]*") > count_matches(spark, f"{path}/{_RESULT_FILES}")
     ):
         raise FileExistsError(f"{path} holds something other than an earlier result")
     parent, _, name = qualified(spark, path).rpartition("/")

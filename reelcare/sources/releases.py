@@ -87,10 +87,11 @@ class Release:
         writer.parquet(path := self.new_path(name, frame.schema))
         return self.spark.read.schema(frame.schema).parquet(path)
 
-    def new_path(self, name: str, schema: StructType) -> str:
-        """Where the caller is to write a table of another format or layout."""
-        self._schemas[name] = schema
-        return f"{self._location}/{RELEASES}/{self._version}/{name}"
+    def new_path(self, name: str, schema: StructType | None = None) -> str:
+        """Where the caller is to write a table of another format or layout, or a model."""
+        path = files.qualified(self.spark, f"{self._location}/{RELEASES}/{self._version}/{name}")
+        self._schemas[name] = schema or StructType()
+        return path
 
     def __enter__(self) -> Self:
         return self

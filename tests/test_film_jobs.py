@@ -288,12 +288,14 @@ def test_recommendations_from_a_published_catalog(spark, tmp_path, caplog):
         nested(2, "Far", vote_average=6.0, vote_count=1),
     ]
     data = write_tables(tmp_path, films_nested=ratings)
+    places = {"catalog_path": f"{tmp_path}/snapshot", "output_dir": f"{tmp_path}/out"}
     with caplog.at_level(logging.WARNING):
-        result = similar_films(
-            spark, data, ["seed", "absent"], 5, Weights(2, 1, 1), f"{tmp_path}/snapshot"
-        )
+        result = similar_films(spark, data, ["seed", "absent"], 5, Weights(2, 1, 1), **places)
     assert_same_rows(result.collect(), [("seed", 1, "close", 2.25), ("seed", 2, "far", 2.0)])
     assert "not in the catalog: 'absent'" in caplog.text
+    assert rows(Published(spark, f"{tmp_path}/out").read("missing_titles")) == [("absent",)]
+    similar_films(spark, data, **places)
+    assert rows(Published(spark, f"{tmp_path}/out").read("missing_titles")) == []
 
 
 @pytest.mark.parametrize("weights", [Weights(), Weights(0.5, 0.02, -0.3)])

@@ -14,10 +14,11 @@ from reelcare.models.embeddings import film_embedding_neighbours
 from reelcare.models.film_models import film_genre_model, film_rating_model
 from reelcare.models.patient_models import bmi_band_model, treatment_start_model
 from reelcare.models.shelves import film_genre_clusters
-from reelcare.models.training import hashed_features
+from reelcare.models.training import ModelRun, hashed_features
+from reelcare.sources.releases import Published
 from reelcare.workspace import run_together
 from tests.odd_rows import DRUG_CODES, PATIENTS, odd_tables
-from tests.support import assert_same_rows, claim, query, rows, write_tables
+from tests.support import Stopped, assert_same_rows, claim, query, rows, stopping_at, write_tables
 
 HELD_OUT_PATIENTS = [patient for patient in PATIENTS if patient and patient[-1] in "37"]
 
@@ -42,7 +43,7 @@ def by_split(result):
 
 
 def stored_report(spark, folder):
-    return spark.read.parquet(f"{folder}/report").first()
+    return Published(spark, str(folder)).read("report").first()
 
 
 def test_no_token_is_dropped_when_there_are_more_than_features(spark):
@@ -60,7 +61,20 @@ def test_ratings_beat_the_mean(spark, sample_dir, tmp_path):
     assert error <= 0.8 * baseline
     report = stored_report(spark, tmp_path / "film_rating")
     assert tuple(report) == pytest.approx((len(test), error, baseline))
-    assert len(PipelineModel.load(f"{tmp_path}/film_rating/model").stages) == 3
+    model = Published(spark, f"{tmp_path}/film_rating").path("model")
+    assert len(PipelineModel.load(model).stages) == 3
+
+
+def test_a_stopped_run_leaves_the_earlier_model_with_its_predictions(
+    spark, empty_dir, odd_dir, tmp_path, monkeypatch
+):
+    film_rating_model(spark, empty_dir, str(tmp_path))
+    with stopping_at(monkeypatch, ModelRun, "report"), pytest.raises(Stopped):
+        film_rating_model(spark, odd_dir, str(tmp_path))
+    published = Published(spark, f"{tmp_path}/film_rating")
+    assert len(PipelineModel.load(published.path("model")).stages) == 1
+    assert rows(published.read("predictions")) == []
+    assert published.read("report").first().test_rows == 0
 
 
 def test_genres_beat_the_commonest(spark, sample_dir, tmp_path):
