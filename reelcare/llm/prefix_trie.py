@@ -1,27 +1,35 @@
 """The trie of conversations' openings, which shows what a prefix cache or tree packing can save.
 
-A node is a distinct sequence of first turns. It is recognised by a 256-bit fingerprint: the XOR of
-the SHA-256 of each turn's position, role and text. Texts are hashed where they lie.
+A node is a distinct sequence of first turns. It is recognised by a SHA-256 chain over the turns'
+digests, so two openings share a node only if they are equal or break that hash. Each part of a long
+conversation has its own chain, and a second chain links the parts. Texts are hashed where they lie.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcare.llm.digests import EMPTY_DIGEST, chained_digests, joined
 from reelcare.llm.euler_tour import BLOCK_SIZE, subtree_totals, with_family_links
-from reelcare.llm.turns import OrderedTurns, conversation
+from reelcare.llm.turns import PART_ROWS, OrderedTurns, conversation, parts_in_order, with_carried
 from reelcare.operators.joins import skew_join
 from reelcare.operators.ordering import with_position
 from reelcare.workspace import materialize
 
-_WORDS = range(4)
-_ROOT = f"unhex(repeat('0', {16 * len(_WORDS)}))"
+# The fingerprint of no turns at all.
+_ROOT = b""
+# This byte tells a link between parts from a link between turns.
+_JOINT = b"/"
 
 
 def prefix_trie(
-    rows: DataFrame, conversations: DataFrame | None = None, block_size: int = BLOCK_SIZE
+    rows: DataFrame,
+    conversations: DataFrame | None = None,
+    block_size: int = BLOCK_SIZE,
+    part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """One row per node of the trie of rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -41,9 +49,10 @@ def prefix_trie(
     A null role or text is empty, a null turn comes first, and rows of one turn number go by role
     and text. A repeated row is a further turn. Rows without an id are one conversation, which
     counts as a member but is in no digest. Texts of any length count whole, an empty table gives no
-    node, and further columns are ignored whatever their names.
+    node, and further columns are ignored whatever their names. ``block_size`` and ``part_rows``
+    bound the arcs and the turns that a task handles together, and change no result.
     """
-    visits = _visits(OrderedTurns(rows), conversations)
+    visits = _visits(OrderedTurns(rows, part_rows), conversations)
     nodes = visits.groupBy("prefix", "parent", "depth", "n_bytes").agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")
     )
@@ -67,39 +76,31 @@ def prefix_trie(
 
 def _visits(ordered: OrderedTurns, conversations: DataFrame | None) -> DataFrame:
     """A row per conversation and node on its path. ``ending`` is its id where the path ends."""
-    digest = "sha2(concat(position, ':', hex(content)), 256)"
+
+    def link(chain: bytes, content: bytes) -> bytes:
+        return hashlib.sha256(chain + content).digest()
+
+    def fingerprint(chain: str) -> Column:
+        linked = F.unhex(F.sha2(F.concat("opening", F.lit(_JOINT), chain), 256))
+        return F.coalesce(F.when(F.col(chain) == _ROOT, F.col("opening")).otherwise(linked), chain)
+
     turns = ordered.numbered(
         F.expr("bigint(octet_length(text)) AS n_bytes"),
         F.expr("unhex(sha2(concat(octet_length(role), ':', role, text), 256)) AS content"),
-    ).withColumn("content", F.expr(digest))
-    own = [F.expr(f"bigint(conv(substr(content, {16 * at + 1}, 16), 16, -10))") for at in _WORDS]
-    in_part = Window.partitionBy("part").orderBy("position")
-    turns = materialize(
-        turns.select(
-            *("conv_id", "part", "position", "start", "n_turns", "n_bytes"),
-            *(word.alias(f"own{at}") for at, word in enumerate(own)),
-            *(F.bit_xor(word).over(in_part).alias(f"local{at}") for at, word in enumerate(own)),
-        )
-    )
-
-    parts = turns.groupBy("part", "n_turns").agg(
-        F.count("*").alias("size"), *(F.bit_xor(f"own{at}").alias(f"all{at}") for at in _WORDS)
-    )
-    before = Window.partitionBy("part.conv_id").orderBy("part.number")
-    before = before.rowsBetween(Window.unboundedPreceding, -1)
-    carries = parts.where("size < n_turns").select(
-        "part", *(F.bit_xor(f"all{at}").over(before).alias(f"carry{at}") for at in _WORDS)
     )
-
-    def fingerprint(word: str) -> Column:
-        words = (f"{word.format(at)} ^ coalesce(carry{at}, 0)" for at in _WORDS)
-        return F.unhex(F.concat(*(F.expr(f"lpad(hex({w}), 16, '0')") for w in words)))
-
-    below_root = turns.join(materialize(carries), "part", "left").select(
+    in_part = Window.partitionBy("part").orderBy("position")
+    turns = with_carried(turns, in_part, "before binary", _ROOT, link, "content")
+    chain = F.unhex(F.sha2(F.concat("before", "content"), 256))
+    turns = materialize(turns.withColumn("chain", chain).drop("content"))
+    if ordered.has_long:
+        opened = _with_openings(turns, ordered.part_rows)
+    else:
+        opened = turns.selectExpr("*", "binary(NULL) AS opening")
+    below_root = opened.select(
         "conv_id",
         F.expr("if(position + 1 = n_turns, conv_id, NULL) AS ending"),
-        fingerprint("local{0}").alias("prefix"),
-        fingerprint("local{0} ^ own{0}").alias("parent"),
+        fingerprint("chain").alias("prefix"),
+        fingerprint("before").alias("parent"),
         F.expr("position + 1 AS depth"),
         "n_bytes",
     )
@@ -108,7 +109,19 @@ def _visits(ordered: OrderedTurns, conversations: DataFrame | None) -> DataFrame
         listed = conversations.select(conversation()).distinct()
         turnless = listed.join(starters.select(conversation()), "conversation", "left_anti")
         starters = starters.union(turnless.select("conversation.conv_id", "conversation.conv_id"))
-    return below_root.union(starters.selectExpr("*", _ROOT, "NULL", "0", "0"))
+    return below_root.union(starters.select("*", *map(F.lit, (_ROOT, None, 0, 0))))
+
+
+def _with_openings(turns: DataFrame, part_rows: int) -> DataFrame:
+    """Add ``opening``: the fingerprint of the turns before a turn's part, or null if none are."""
+
+    def link(opening: bytes | None, chain: bytes) -> bytes:
+        return hashlib.sha256(opening + _JOINT + chain).digest() if opening else chain
+
+    ends_part = f"n_turns > {part_rows} AND position + 1 IN (start + {part_rows}, n_turns)"
+    ends = turns.where(ends_part).select("part", "chain")
+    openings = with_carried(ends, parts_in_order(), "opening binary", None, link, "chain")
+    return turns.join(materialize(openings.drop("chain")), "part", "left")
 
 
 def _ends_digests(visits: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcare.llm.digests import EMPTY_DIGEST, chained_digests, joined
-from reelcare.llm.suffix_automaton import DEFAULT_COSTS, UNUSABLE, Costs, cheapest_audits
-from reelcare.llm.turns import OrderedTurns, conversation
-from reelcare.operators.joins import skew_join
+from reelcare.llm.part_audits import with_audits
+from reelcare.llm.suffix_automaton import DEFAULT_COSTS, UNUSABLE, Costs
+from reelcare.llm.turns import PART_ROWS, OrderedTurns, conversation, parts_in_order
 from reelcare.workspace import materialize
 
 FAULTS = ("blank", "duplicate", "truncated")
@@ -33,7 +33,7 @@ class Repair(NamedTuple):
         of the cheapest edits; and their initials as ``audit`` (Keep, Rerole, Delete, Insert).
     :ivar turns: the repaired rows as ``conv_id``, ``turn`` from 0 without gaps, ``role``, ``text``,
         the ``edit`` that gave the row, and the ``source_turn`` that it had unless it is inserted.
-        ``part`` groups about a thousand consecutive rows, by which they are partitioned.
+        ``part`` groups consecutive rows, by which they are partitioned.
     """
 
     report: DataFrame
@@ -41,7 +41,10 @@ class Repair(NamedTuple):
 
 
 def repair_conversations(
-    rows: DataFrame, conversations: DataFrame | None = None, costs: Costs = DEFAULT_COSTS
+    rows: DataFrame,
+    conversations: DataFrame | None = None,
+    costs: Costs = DEFAULT_COSTS,
+    part_rows: int = PART_ROWS,
 ) -> Repair:
     """Find and apply the cheapest edits to rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -51,13 +54,15 @@ def repair_conversations(
 
     A null role or text is empty, a null turn comes first, and rows without an id are one
     conversation. Rows of one turn number go by role and text, so a repeated row is a duplicate.
-    Texts count whole, and those of a thousand turn numbers must fit in a task. An empty table gives
-    empty results, and further columns are ignored whatever their names.
+    An empty table gives empty results, and further columns are ignored whatever their names.
+
+    Texts count whole, and ``part_rows`` of them must fit in a task. A longer conversation is solved
+    and repaired by many tasks, with the same result; only the report joins its audit into one text.
     """
-    ordered = OrderedTurns(rows)
-    found = materialize(_diagnose(_marked_rows(ordered)))
-    planned = materialize(skew_join(found, cheapest_audits(found, costs), ["signature"]))
-    report = planned.select("conv_id", *COUNTS, "audit")
+    ordered = OrderedTurns(rows, part_rows)
+    parts = materialize(_diagnose(_marked_rows(ordered)))
+    planned = materialize(_lined_up(with_audits(parts, costs)))
+    report = _report(planned)
     if conversations is not None:
         listed = conversations.select(conversation()).distinct()
         rowless = listed.join(report.select(conversation()), "conversation", "left_anti")
@@ -96,48 +101,57 @@ def _marked_rows(ordered: OrderedTurns) -> DataFrame:
         .when(F.col("repeats") | repeats("content", "conv_id", salt), "duplicate")
         .when(~F.col("ending").isin(".", "!", "?"), "truncated")
     )
-    return rows.select("part", "position", "turn", "initial", fault.alias("fault"))
+    return rows.select("part", "position", "n_turns", "turn", "initial", fault.alias("fault"))
 
 
 def _diagnose(marked: DataFrame) -> DataFrame:
-    """Per conversation the counts of faults, the ``signature``, and where its ``parts`` lie."""
+    """Per part its ``signature``, the counts of its faults, and the range of its turn numbers."""
     letter = F.expr(
         "CASE WHEN fault IS NULL THEN initial WHEN fault = 'truncated' THEN upper(initial)"
         f" ELSE '{UNUSABLE}' END"
     )
-    parts = marked.groupBy("part").agg(
+    return marked.groupBy("part").agg(
         joined(letter, ["position"]).alias("signature"),
         joined("initial", ["position"]).alias("initials"),
-        F.expr("collect_set(turn) AS turns"),
-        F.expr("int(min(position)) AS start"),
+        F.expr("count(*) = max(n_turns) AS is_whole"),
+        F.expr("min(turn) AS least_turn"),
+        F.expr("max(turn) AS greatest_turn"),
+        F.expr("size(collect_set(turn)) AS turns"),
         *(F.expr(f"count_if(fault = '{fault}') AS {fault}") for fault in FAULTS),
     )
-    span = "try_subtract(max(array_max(turns)), min(array_min(turns)))"
-    whole = parts.groupBy(F.col("part.conv_id").alias("conv_id")).agg(
-        joined("signature", ["start"]).alias("signature"),
-        joined("initials", ["start"]).alias("initials"),
-        F.expr("collect_list(struct(part, start, length(signature) AS size)) AS parts"),
-        F.expr(f"if(sum(size(turns)) = 0, 0, {span} - sum(size(turns)) + 1) AS gaps"),
-        *(F.sum(fault).alias(fault) for fault in FAULTS),
+
+
+def _lined_up(parts: DataFrame) -> DataFrame:
+    """Settle what a part's counts and repaired turn numbers owe to the parts around it."""
+    in_order, size = parts_in_order(), F.expr("length(replace(audit, 'D'))")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shares_a_turn = F.lag("greatest_turn").over(in_order) == F.col("least_turn")
+    around = {
+        "initials": F.concat(F.lag(F.expr("right(initials, 1)"), 1, "").over(in_order), "initials"),
+        "turns": F.col("turns") - F.when(shares_a_turn, 1).otherwise(0),
+        "earlier": F.sum(size).over(in_order) - size,
+        # The turns alternate from a user to an assistant, so an odd number has a system turn.
+        "system_turns": F.sum(size).over(whole) % 2,
+    }
+    illegal = F.expr("length(initials) - 1 - regexp_count(initials, '[sa](?=u)|u(?=a)')")
+    return parts.withColumns(around).withColumn("illegal", illegal).drop("signature", "initials")
+
+
+def _report(planned: DataFrame) -> DataFrame:
+    span = "try_subtract(max(greatest_turn), min(least_turn))"
+    return planned.groupBy(F.col("part.conv_id").alias("conv_id")).agg(
+        F.expr(f"if(sum(turns) = 0, 0, {span} - sum(turns) + 1) AS gaps"),
+        *(F.sum(name).alias(name) for name in COUNTS if name != "gaps"),
+        joined("audit", ["part.number"]).alias("audit"),
     )
-    illegal = "bigint(length(initials) - 1 - regexp_count(initials, '[sa](?=u)|u(?=a)'))"
-    return whole.withColumn("illegal", F.expr(illegal)).drop("initials")
 
 
 def _apply(ordered: OrderedTurns, planned: DataFrame) -> DataFrame:
-    """Hand each part its share of the audit, and each row its edit with the inserts beside it."""
-    # The turns alternate from a user to an assistant, so an odd number of them has a system turn.
-    shares = (
-        planned.withColumn("system_turns", F.expr("length(replace(audit, 'D')) % 2"))
-        .withColumn("steps", F.expr("regexp_extract_all(audit, 'I*[KRD](?:I+$)?', 0)"))
-        .selectExpr("steps", "system_turns", "inline(parts)")
-        .selectExpr("part", "system_turns", "slice(steps, start + 1, size) AS steps")
-    )
-    size = F.expr("length(replace(array_join(steps, ''), 'D'))")
-    earlier = F.sum(size).over(Window.partitionBy("part.conv_id").orderBy("part.number")) - size
+    """Hand each row its edit from its part's audit, with the inserts beside it."""
+    steps = "regexp_extract_all(audit, 'I*[KRD](?:I+$)?', 0) AS steps"
     edits = (
         ordered.numbered("turn", "role", "text")
-        .join(shares.withColumn("earlier", earlier), "part")
+        .join(planned.selectExpr("part", "system_turns", "earlier", steps), "part")
         .withColumn("step", F.expr("steps[int(position - start)]"))
         .selectExpr("*", "posexplode(regexp_extract_all(step, '[KRI]', 0)) AS (at, edit)")
     )

@@ -13,21 +13,28 @@ its letter and the next node alone. An audit is a linked list, so its ending is
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from os.path import commonprefix
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_type
 
 KEEP, REROLE, DELETE, INSERT = "KRDI"
 UNUSABLE = "x"
 
-_START, _AFTER_SYSTEM, _AFTER_USER, _AFTER_ASSISTANT = _STATES = range(4)
-_COMPLETE = (_START, _AFTER_ASSISTANT)
+START, _AFTER_SYSTEM, _AFTER_USER, _AFTER_ASSISTANT = _STATES = range(4)
+_COMPLETE = (START, _AFTER_ASSISTANT)
 # Per state, the role that an inserted or reroled turn takes, and the state that follows it.
 _DUE = (("u", _AFTER_USER), ("u", _AFTER_USER), ("a", _AFTER_ASSISTANT), ("u", _AFTER_USER))
 
+_LETTERS = f"suaoSUAO{UNUSABLE}"
+_WAYS = pa.list_(pa.struct({"cost": pa.int64(), "audit": pa.string(), "exit": pa.int32()}))
+# Dearer than any audit of a part, yet a million of these still add up within 64 bits.
+_IMPOSSIBLE = 1 << 42
+
 
 class Costs(NamedTuple):
     """What each edit costs. Keeping is free; ``truncated`` is added for such a row that stays."""
@@ -42,23 +49,29 @@ DEFAULT_COSTS = Costs()
 
 
 class _Audit(NamedTuple):
-    """No two ways on from a state start with the same edit, so that edit alone breaks a tie."""
+    """No two ways on from a state start with the same edit, so that edit alone breaks a tie.
+
+    The last link has no edit, and in place of a rest the state in which the rows are left.
+    """
 
     cost: int
     edit: str
-    rest: _Audit | None
+    rest: _Audit | int
 
 
 class SuffixAutomaton:
     """Grows from signatures that come sorted from their end.
 
-    All users of a node are then neighbours, so only the latest signature's nodes are kept.
+    All users of a node are then neighbours, so only the latest signature's nodes are kept. If the
+    signatures are followed by more rows, ``ending`` holds those rows' cost to go from each state.
     """
 
-    def __init__(self, costs: Costs = DEFAULT_COSTS) -> None:
+    def __init__(self, costs: Costs = DEFAULT_COSTS, ending: Sequence[int] = ()) -> None:
+        self.ending = list(ending)
         self._costs = costs
         self._letters = ""
-        self._path = [self._node("", ())]
+        going_on = tuple(_Audit(cost, "", state) for state, cost in enumerate(ending))
+        self._path = [going_on or self._node("", ())]
         self.nodes_built = 0
 
     def add(self, backwards: str) -> tuple[int, str]:
@@ -69,17 +82,25 @@ class SuffixAutomaton:
             self._path.append(self._node(letter, self._path[-1]))
         self._letters = backwards
         self.nodes_built += len(backwards) - shared
-        audit = best = self._path[-1][_START]
+        return self.way(START)[:2]
+
+    def way(self, state: int) -> tuple[int, str, int]:
+        """The latest signature's own cost and audit from a state, and the state that it leaves."""
+        audit = best = self._path[-1][state]
         edits = []
-        while audit:
+        while audit.edit:
             edits.append(audit.edit)
             audit = audit.rest
-        return best.cost, "".join(edits)
+        return best.cost - audit.cost, "".join(edits), audit.rest
+
+    def costs_to_go(self) -> list[int]:
+        """From each state, the least cost of the latest signature and of all that follows it."""
+        return [audit.cost for audit in self._path[-1]]
 
     def _node(self, letter: str, after: tuple[_Audit, ...]) -> tuple[_Audit, ...]:
         ways = [list(self._ways(state, letter, after)) for state in _STATES]
         # A second insert in a row can pay off only after the start or the system turn.
-        for state in (_AFTER_USER, _AFTER_ASSISTANT, _AFTER_SYSTEM, _START):
+        for state in (_AFTER_USER, _AFTER_ASSISTANT, _AFTER_SYSTEM, START):
             rest = min(ways[_DUE[state][1]])
             ways[state].append(_Audit(rest.cost + self._costs.insert, INSERT, rest))
         return tuple(map(min, ways))
@@ -89,7 +110,7 @@ class SuffixAutomaton:
         costs, (due, following) = self._costs, _DUE[state]
         if not letter:
             if state in _COMPLETE:
-                yield _Audit(0, "", None)
+                yield _Audit(0, "", state)
             return
         yield _Audit(after[state].cost + costs.delete, DELETE, after[state])
         if letter == UNUSABLE:
@@ -98,25 +119,48 @@ class SuffixAutomaton:
         yield _Audit(after[following].cost + extra + costs.rerole, REROLE, after[following])
         if letter.lower() == due:
             yield _Audit(after[following].cost + extra, KEEP, after[following])
-        elif letter.lower() == "s" and state == _START:
+        elif letter.lower() == "s" and state == START:
             yield _Audit(after[_AFTER_SYSTEM].cost + extra, KEEP, after[_AFTER_SYSTEM])
 
 
+def closing_costs(costs: Costs) -> list[int]:
+    """What it costs to end a conversation from each state."""
+    return SuffixAutomaton(costs).costs_to_go()
+
+
+def letter_crossings(costs: Costs) -> dict[str, np.ndarray]:
+    """Per letter, the least cost of getting past such a row from each state into each state."""
+
+    def into(letter: str, target: int) -> list[int]:
+        automaton = SuffixAutomaton(costs, [_IMPOSSIBLE * (state != target) for state in _STATES])
+        automaton.add(letter)
+        return automaton.costs_to_go()
+
+    return {letter: np.array([into(letter, state) for state in _STATES]).T for letter in _LETTERS}
+
+
 def cheapest_audits(signatures: DataFrame, costs: Costs = DEFAULT_COSTS) -> DataFrame:
-    """Each distinct ``signature`` with its least ``cost``, and the first such ``audit`` by ASCII.
+    """Each distinct ``signature`` and ``ending`` with its ``ways``, one from each state.
 
-    The automaton is divided by sorting the signatures from their end into ranges. Only the nodes
-    on the one path between two neighbouring ranges are built by both.
+    A way is the least ``cost``, the first such ``audit`` by ASCII, and the ``exit`` state. The
+    automaton is divided by sorting the signatures from their end into ranges. Only the nodes on the
+    one path between two neighbouring ranges are built by both.
     """
     if min(costs) < 0 or not costs.insert:
         raise ValueError("no cost may be negative, and an insert must cost something")
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = SuffixAutomaton(costs)
-        for batch in filter(len, batches):
-            least, audits = zip(*map(automaton.add, batch["backwards"].to_pylist()))
-            yield pa.record_batch({"backwards": batch["backwards"], "cost": least, "audit": audits})
-
-    ordered = signatures.selectExpr("reverse(signature) AS backwards").distinct().sort("backwards")
-    solved = ordered.mapInArrow(solve, "backwards string, cost long, audit string")
-    return solved.selectExpr("reverse(backwards) AS signature", "cost", "audit")
+        for batch in batches:
+            ways = []
+            for ending, backwards in zip(*batch.to_pydict().values()):
+                if ending != automaton.ending:
+                    automaton = SuffixAutomaton(costs, ending)
+                automaton.add(backwards)
+                ways.append(list(map(automaton.way, _STATES)))
+            yield batch.append_column("ways", pa.array(ways, _WAYS))
+
+    distinct = signatures.selectExpr("ending", "reverse(signature) AS backwards").distinct()
+    schema = distinct.schema.toNullable().add("ways", from_arrow_type(_WAYS))
+    solved = distinct.sort("ending", "backwards").mapInArrow(solve, schema)
+    return solved.selectExpr("reverse(backwards) AS signature", "ending", "ways")

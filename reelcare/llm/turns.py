@@ -1,19 +1,26 @@
 """Putting conversations in order without bringing any of them whole into one task.
 
-A conversation is cut into parts by its turn numbers. Texts are sorted within a part only, and the
-parts are lined up by their sizes.
+A conversation is handled in parts of at most ``PART_ROWS`` consecutive rows. Nearly all have just
+one, and are sorted where they meet. The longer ones are first numbered by a range sort, so their
+parts are even whatever the turn numbers are: repeated, null or far apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelcare.operators.joins import skew_join
-from reelcare.workspace import materialize_all
+from reelcare.operators.ordering import with_place
+from reelcare.workspace import materialize, materialize_all
 
-# A part spans 1,024 turn numbers. The rows without a number come first, in a part of their own.
-_PART = f"struct(conv_id, coalesce(shiftright(turn, 10), {-(2**62)}L) AS number)"
+PART_ROWS = 1024
 
 
 def conversation() -> Column:
@@ -21,59 +28,89 @@ def conversation() -> Column:
     return F.struct("conv_id").alias("conversation")
 
 
-def plain_turns(rows: DataFrame) -> DataFrame:
-    """Only ``conv_id``, ``turn``, ``role``, ``text`` and ``part``. A null role or text is empty."""
-    texts = (f"coalesce({name}, '') AS {name}" for name in ("role", "text"))
-    typed = rows.selectExpr("conv_id", "bigint(turn) AS turn", *texts)
-    return typed.withColumn("part", F.expr(_PART))
+def parts_in_order(backwards: bool = False) -> WindowSpec:
+    """A window over rows that each stand for one ``part`` of a conversation."""
+    number = F.col("part.number")
+    return Window.partitionBy("part.conv_id").orderBy(number.desc() if backwards else number)
 
 
 class OrderedTurns:
-    """The rows of conversations by turn number, nulls first, and then by role and text."""
-
-    def __init__(self, rows: DataFrame) -> None:
-        self._turns = plain_turns(rows)
-        whole = Window.partitionBy("part.conv_id")
-        reached = F.sum("count").over(whole.orderBy("part.number"))
-        long_parts = (
-            self._turns.groupBy("part")
-            .count()
-            .select(
-                "part",
-                (reached - F.col("count")).alias("start"),
-                F.sum("count").over(whole).alias("total"),
-                "count",
-            )
-            .where("total > count")
-            .drop("count")
-        )
-        ties = (
-            self._turns.groupBy(self._slot())
-            .agg(F.expr("min(xxhash64(text)) <> max(xxhash64(text)) AS is_tied"))
-            .where("is_tied")
-        )
+    """The rows of conversations by turn number, nulls first, and then by role and text.
+
+    They have only ``conv_id``, ``turn``, ``role`` and ``text``. A null role or text is empty.
+    ``has_long`` says whether any conversation has more than one part.
+    """
+
+    def __init__(self, rows: DataFrame, part_rows: int = PART_ROWS) -> None:
+        texts = (f"coalesce({name}, '') AS {name}" for name in ("role", "text"))
+        turns = rows.selectExpr("conv_id", "bigint(turn) AS turn", *texts)
+        turns = turns.select("*", conversation(), F.expr("xxhash64(conv_id, turn, role) AS slot"))
+        sizes = turns.groupBy("conversation").agg(F.count("*").alias("total"))
+        is_tied = F.expr("min(xxhash64(text)) <> max(xxhash64(text)) AS is_tied")
+        ties = turns.groupBy("slot").agg(is_tied)
         # Both are nearly always small. Once Spark knows that, it joins them without moving texts.
-        self._long_parts, self._ties = materialize_all(long_parts, ties)
+        long, ties = materialize_all(sizes.where(f"total > {part_rows}"), ties.where("is_tied"))
+        order = F.expr("struct(turn, role, if(is_tied, text, '') AS text)")
+        turns = skew_join(turns, ties, ["slot"], "left").withColumn("order", order)
+        turns = turns.drop("slot", "is_tied")
+
+        self.part_rows = part_rows
+        self.has_long = not long.isEmpty()
+        short = skew_join(turns, long, ["conversation"], "left_anti") if self.has_long else turns
+        self._turns = short.selectExpr("*", "bigint(NULL) AS total", "0L AS number")
+        if self.has_long:
+            cut = self._cut(skew_join(turns, long, ["conversation"]))
+            self._turns = self._turns.unionByName(cut)
 
     def numbered(self, *columns: Column | str) -> DataFrame:
-        """The given columns of ``plain_turns``, partitioned by ``part``, with each row's place.
+        """The given columns of the rows, partitioned by ``part``, with each row's place.
 
         ``position`` counts a conversation's rows from 0 up to ``n_turns``, and ``start`` is that of
         the part's first row. A text is shuffled only if it is asked for or has to break a tie.
         """
-        slotted = self._turns.select("*", self._slot())
-        tie_break = F.expr("struct(turn, role, if(is_tied, text, '')) AS order")
-        rows = skew_join(slotted, self._ties, ["slot"], "left")
-        rows = rows.select("conv_id", "part", tie_break, *columns)
-        part, start = Window.partitionBy("part"), F.coalesce("start", F.lit(0))
+        key = F.struct("conv_id", "number").alias("part")
+        rows = self._turns.select("conv_id", key, "order", "total", *columns)
+        part, start = Window.partitionBy("part"), F.col("part.number") * self.part_rows
         places = {
             "start": start,
             "position": start + F.row_number().over(part.orderBy("order")) - 1,
             "n_turns": F.coalesce("total", F.count("*").over(part)),
         }
-        placed = rows.join(self._long_parts, "part", "left").withColumns(places)
-        return placed.drop("order", "total")
+        return rows.withColumns(places).drop("order", "total")
+
+    def _cut(self, turns: DataFrame) -> DataFrame:
+        """Add the ``number`` of each row's part. Stored ids let the sort part equal rows too."""
+        turns = materialize(turns.withColumn("row_id", F.monotonically_increasing_id()))
+        placed = with_place(turns, ["conv_id"], ["order", "row_id"])
+        number = F.expr(f"(place - 1) div {self.part_rows}")
+        return placed.withColumn("number", number).drop("place", "row_id")
+
+
+def with_carried(
+    rows: DataFrame,
+    window: WindowSpec,
+    field: str,
+    first: Any,
+    step: Callable[[Any, Any], Any],
+    value: str,
+) -> DataFrame:
+    """Add ``field``, a name and a type: the state in which each row of a window is reached.
+
+    The first row gets ``first``, and each later one ``step`` of the state and the ``value`` of the
+    row before. The rows stream through their task, which holds only one state.
+    """
+    added = StructType.fromDDL(field)
+    (column,) = to_arrow_schema(added)
+
+    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = first
+        for batch in batches:
+            states = []
+            for is_first, own in zip(batch["is_first"].to_pylist(), batch[value].to_pylist()):
+                states.append(first if is_first else state)
+                state = step(states[-1], own)
+            carried = pa.array(states, column.type)
+            yield batch.drop_columns("is_first").append_column(column, carried)
 
-    @staticmethod
-    def _slot() -> Column:
-        return F.xxhash64("conv_id", "turn", "role").alias("slot")
+    ordered = rows.withColumn("is_first", F.row_number().over(window) == 1)
+    return ordered.mapInArrow(carry, StructType([*rows.schema, *added]))

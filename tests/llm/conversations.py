@@ -40,7 +40,7 @@ def turns_frame(spark: SparkSession, turns: Iterable[tuple]) -> DataFrame:
 
 
 def random_turns(count: int, texts: list[str], roles: list[str], longest: int = 7) -> list[tuple]:
-    """Short conversations, half of them with turn numbers so far apart that they span parts."""
+    """Short conversations, half of them with wide gaps between their turn numbers."""
     draw = random.Random(3)
     return [
         (conv_id, turn * (1 + conv_id % 2 * 600), draw.choice(roles), draw.choice(texts))

@@ -27,12 +27,13 @@ def test_a_list_in_any_order_is_ranked(spark, size, block_size):
     assert rows(rank_list(links, block_size), "rank", "item") == list(enumerate(items))
 
 
-def test_the_trie_agrees_with_plain_recursion(shuffling_spark):
+@pytest.mark.parametrize("part_rows", [2, 1024])
+def test_the_trie_agrees_with_plain_recursion(shuffling_spark, part_rows):
     turns = [*random_turns(250, ["é", "bb", None], ["user", "user", None], 5), *ODD_TURNS]
     turnless = [-9, 5000, 9000, 10_000]
     listed = frame(shuffling_spark, "conv_id long", zip([*turnless, 0, 5000]))
     with checking_stored_plans(shuffling_spark):
-        trie = prefix_trie(turns_frame(shuffling_spark, turns), listed, block_size=64)
+        trie = prefix_trie(turns_frame(shuffling_spark, turns), listed, 64, part_rows)
     nodes = trie.collect()
     plain = {key: [t[1:] for t in own] for key, own in by_conversation(turns, turnless).items()}
     assert in_order(node[:8] for node in nodes) == in_order(plain_trie(plain))

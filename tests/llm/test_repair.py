@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from itertools import product
 
 import pytest
@@ -37,12 +38,14 @@ def test_the_automaton_finds_the_first_cheapest_audit_of_every_short_signature()
     assert automaton.nodes_built == len(words) - 1
 
 
-def test_reports_and_turns_agree_with_the_search(shuffling_spark):
+@pytest.mark.parametrize("part_rows", [2, 1024])
+def test_reports_and_turns_agree_with_the_search(shuffling_spark, part_rows):
     texts = [*(f"{word}." for word in "abcdefgh"), "cut", "off", " \n", "", None]
     turns = [*random_turns(300, texts, ["user", "assistant"] * 3 + ["system", "x"]), *ODD_TURNS]
     listed = frame(shuffling_spark, "conv_id long", [(5000,), (5000,), (0,), (None,)])
     with checking_stored_plans(shuffling_spark):
-        repair = repair_conversations(turns_frame(shuffling_spark, turns), listed)
+        table = turns_frame(shuffling_spark, turns)
+        repair = repair_conversations(table, listed, part_rows=part_rows)
     expected = {key: plain_repair(own) for key, own in by_conversation(turns, [5000]).items()}
     report = digested_report(repair)
     assert rows(report) == in_order((key, *found) for key, (found, _) in expected.items())
@@ -81,6 +84,21 @@ def test_one_conversation_may_hold_most_rows(spark):
     assert max(count for _, count in repair.turns.groupBy("part").count().collect()) <= 1024
 
 
+def test_a_long_conversation_in_parts_gets_the_audit_of_its_whole_signature(spark):
+    draw, costs = random.Random(5), Costs(rerole=2, delete=2, insert=1, truncated=1)
+    signatures = ["".join(draw.choices("suuaaoUAx", k=400 + size)) for size in range(8)]
+    turns = [
+        (conv_id, at, ROLES[letter.lower()], f"{at}{'.' * letter.islower()}" * (letter != "x"))
+        for conv_id, signature in enumerate(signatures)
+        for at, letter in enumerate(signature)
+    ]
+    report = repair_conversations(turns_frame(spark, turns), costs=costs, part_rows=7).report
+    assert rows(report, "conv_id", "cost", "audit") == [
+        (conv_id, *SuffixAutomaton(costs).add(signature[::-1]))
+        for conv_id, signature in enumerate(signatures)
+    ]
+
+
 def test_an_empty_table_gives_empty_results(spark):
     repair = repair_conversations(turns_frame(spark, []))
     assert rows(digested_report(repair)) == rows(repair.turns) == []
