@@ -5,11 +5,13 @@ both beat the web pages. Remakes that share a title collapse into one row.
 
 Each stage runs the one before it unless that one's hand-off is complete. The hand-offs are the CSV
 folders ``catalog_flat``, with an unnamed index column, and ``catalog_merged``. The last stage
-publishes three tables together:
+publishes five tables together:
 
     catalog              CSV
     catalog_snapshot     Parquet copy of ``catalog``, with types and ``row_pos``
     catalog_row_counts   the rows left after each step, as counted while it ran
+    unreadable_cells     the lists and ids of the nested files that could not be read
+    page_gaps            the pages that lack a quarterly table or one of its headers
 """
 
 from __future__ import annotations
@@ -34,14 +36,24 @@ from reelcare.plans.films.handoff import HANDOFF_ORDER, Handoff, StageCounts
 from reelcare.plans.films.nested import (
     NESTED_ORDER,
     NESTED_TABLES,
+    UNREADABLE,
     last_nested_rows,
     read_nested,
-    report_unreadable,
+    refuse_unreadable,
+    unreadable_cells,
 )
 from reelcare.plans.films.rules import CATALOG_COLUMNS, DEFAULT_RULES, TEXT_COLUMNS, CatalogRules
-from reelcare.plans.films.scraped import SCRAPED_ORDER, film_catalog_scraped, read_scraped
+from reelcare.plans.films.scraped import (
+    PAGE_GAPS,
+    SCRAPED_ORDER,
+    page_gaps,
+    read_quarterly_tables,
+    read_scraped,
+    scraped_rows,
+    title_genre_lookup,
+)
 from reelcare.sources.csv import csv_writer
-from reelcare.sources.releases import Release
+from reelcare.sources.releases import Release, release_table
 from reelcare.sources.tables import fingerprint
 from reelcare.workspace import (
     materialize,
@@ -149,20 +161,17 @@ class CatalogBuild:
 
     @cached_property
     def nested(self) -> DataFrame:
-        """Each nested film's row with its last usable credits. Unreadable cells are reported."""
+        """Each nested film's row with its last usable credits."""
+        refuse_unreadable(unreadable_cells(*self.parsed), self._folder, self._rules)
         counts, rows = RowCounts(), last_nested_rows(*self.parsed, self._rules)
-        stored, _ = run_together(
-            self._spark,
-            lambda: self._store("film_credits", counts.watch(rows, joined=True), counts),
-            lambda: report_unreadable(*self.parsed, self._folder, self._rules),
-        )
-        return stored
+        return self._store("film_credits", counts.watch(rows, joined=True), counts)
 
     @cached_property
     def scraped(self) -> DataFrame:
         """The catalog rows of the web pages, complete or not."""
         counts = RowCounts()
-        rows = film_catalog_scraped(self._spark, self._data_dir, self._folder, self._rules)
+        genres = title_genre_lookup(self._spark, self._data_dir, self._rules)
+        rows = scraped_rows(self._page_tables, genres)
         rows = counts.watch(rows, read=True, complete=is_complete_row())
         return self._store("film_pages", rows, counts)
 
@@ -189,10 +198,11 @@ class CatalogBuild:
         stays_whole = is_complete_row() & ~F.lit("").isin(*map(F.col, TEXT_COLUMNS))
         self._merged_handoff.write(counts.watch(catalog, titles=True, complete=stays_whole))
         self._report("merged", counts)
+        self._merged_handoff.attach(UNREADABLE, unreadable_cells(*self.parsed))
         self._merged_handoff.seal({stage: self._counts[stage] for stage in _STAGES[:4]})
 
     def add_to(self, release: Release) -> DataFrame:
-        """Run all stages that are due, add the three tables, and return the snapshot's rows."""
+        """Run all stages that are due, add the five tables, and return the snapshot's rows."""
 
         def merged_stage() -> OrderedRows:
             if not self._merged_handoff.is_complete():
@@ -203,10 +213,12 @@ class CatalogBuild:
         spark, counts = self._spark, RowCounts()
         catalog = merge_pages(*run_together(spark, lambda: self.scraped, merged_stage)).numbered()
         plain = catalog.drop("row_pos")
-        snapshot, _ = run_together(
+        snapshot, *_ = run_together(
             spark,
             lambda: release.add(SNAPSHOT, counts.watch(catalog, titles=True)),
             lambda: csv_writer(plain).save(release.new_path("catalog", plain.schema)),
+            lambda: release.add(UNREADABLE, self._merged_handoff.attached(UNREADABLE)),
+            lambda: release.add(PAGE_GAPS, page_gaps(self._page_tables)),
         )
         complete = sum(self._counts[stage]["complete"] for stage in ("merged", "film_pages"))
         self._report("final", counts, complete=complete)
@@ -219,6 +231,10 @@ class CatalogBuild:
         release.add("catalog_row_counts", small_table(spark, steps, schema))
         return snapshot
 
+    @cached_property
+    def _page_tables(self) -> DataFrame:
+        return materialize(read_quarterly_tables(self._spark, self._data_dir, self._rules))
+
     @cached_property
     def _flat_handoff(self) -> Handoff:
         origin = self._fingerprint("films_flat")
@@ -263,8 +279,10 @@ def film_catalog_merged(
     rules: CatalogRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Append the nested films to the stored flat catalog and keep the last row per title."""
-    build = CatalogBuild(spark, data_dir, output_folder(spark, output_dir), rules)
+    folder = output_folder(spark, output_dir)
+    build = CatalogBuild(spark, data_dir, folder, rules)
     build.hand_off_merged(catalog := build.merge().numbered())
+    release_table(unreadable_cells(*build.parsed), folder, UNREADABLE)
     return catalog
 
 

@@ -11,6 +11,8 @@ from reelcare.sources import files
 from reelcare.sources.csv import read_back, write_csv
 
 HANDOFF_ORDER = "handoff_order"
+# A folder that was sealed with another layout is written again.
+_LAYOUT = 2
 _CATALOG_TYPES = {**dict.fromkeys(TEXT_COLUMNS, "string"), "title_year": "int"}
 
 # The rows left after each step, by stage and step name.
@@ -23,13 +25,14 @@ class Handoff:
     The seal is written last, and is named after ``origin``: a fingerprint of the stage's inputs
     and rules. A restarted job thus reuses neither a half-written folder nor an outdated one. The
     seal holds the row counts of the steps so far, which a restarted job would otherwise not know.
+    For the same reason the stage's reports lie in the folder too, hidden from CSV readers.
     """
 
     def __init__(self, spark: SparkSession, path: str, origin: str, indexed: bool = False) -> None:
         self._spark = spark
         self._path = path
         self._indexed = indexed
-        self._seal = f"{path}/_SEALED-{origin}"
+        self._seal = f"{path}/_SEALED-{_LAYOUT}-{origin}"
 
     def is_complete(self) -> bool:
         """Whether the folder was written to the end, from the present inputs and rules."""
@@ -46,6 +49,14 @@ class Handoff:
         else:
             write_csv(catalog.drop("row_pos"), self._path)
 
+    def attach(self, name: str, report: DataFrame) -> None:
+        """Store a report with the written rows, before they are sealed."""
+        report.write.parquet(f"{self._path}/_reports/{name}")
+
+    def attached(self, name: str) -> DataFrame:
+        """A report that was stored with the rows."""
+        return self._spark.read.parquet(f"{self._path}/_reports/{name}")
+
     def seal(self, counts: StageCounts) -> None:
         """Declare the written folder complete."""
         files.publish_text(self._spark, self._seal, json.dumps(counts))

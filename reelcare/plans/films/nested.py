@@ -6,6 +6,8 @@ once and never shuffled by the join.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,13 @@ from reelcare.plans.films.rules import (
     PEOPLE_COLUMNS,
     CatalogRules,
 )
-from reelcare.sources.tables import read_table, replace_table
+from reelcare.sources.releases import release_table
+from reelcare.sources.tables import read_table
 from reelcare.workspace import materialize_all, output_folder
 
+logger = logging.getLogger(__name__)
+
+UNREADABLE = "unreadable_cells"
 NESTED_TABLES = ("films_nested", "film_credits")
 NESTED_ORDER = ("film_row", "credit_row")
 _METADATA_COLUMNS = (
@@ -210,15 +216,13 @@ def unreadable_cells(films: DataFrame, credits: DataFrame) -> DataFrame:
     )
 
 
-def report_unreadable(
-    films: DataFrame, credits: DataFrame, folder: str, rules: CatalogRules
-) -> None:
-    """Store the table ``unreadable_cells`` in the folder. Under strict rules it must be empty."""
-    report = replace_table(unreadable_cells(films, credits), folder, "unreadable_cells")
-    if rules.strict and (fault := report.first()):
+def refuse_unreadable(cells: DataFrame, folder: str, rules: CatalogRules) -> None:
+    """Under strict rules, publish any ``unreadable_cells`` on their own, and fail."""
+    if rules.strict and (fault := cells.first()):
+        release_table(cells, folder, UNREADABLE)
         raise UnreadableInputError(
             f"{fault.column_name} of {fault.source_table} row {fault.row_no} cannot be read;"
-            f" {folder}/unreadable_cells lists all such cells"
+            f" the table {UNREADABLE} of {folder} lists all such cells"
         )
 
 
@@ -231,10 +235,14 @@ def film_catalog_nested(
     """Filter the nested metadata, join its credits and extract genres, actors and directors.
 
     A pair with an unreadable list, or a missing name where one is needed, is left out.
-    Unreadable lists and ids are reported in ``unreadable_cells``.
+    Unreadable lists and ids are reported in ``unreadable_cells``, and the rows left after each
+    filter are logged.
     """
-    films, credits = materialize_all(*read_nested(spark, data_dir, rules))
-    report_unreadable(films, credits, output_folder(spark, output_dir), rules)
+    counts, folder = RowCounts(), output_folder(spark, output_dir)
+    films, credits = materialize_all(*read_nested(spark, data_dir, rules, counts))
+    logger.info("rows left after each step of films_nested: %s", counts.result())
+    refuse_unreadable(cells := unreadable_cells(films, credits), folder, rules)
+    release_table(cells, folder, UNREADABLE)
     return nested_rows(films, credits, rules)
 
 

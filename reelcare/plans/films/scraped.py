@@ -20,9 +20,11 @@ from reelcare.plans.films.rules import (
     CatalogRules,
 )
 from reelcare.sources.html import WIDEST_CELL, page_grids, page_tables, table_cells
+from reelcare.sources.releases import release_table
 from reelcare.sources.tables import read_table, replace_table
 from reelcare.workspace import materialize, output_folder
 
+PAGE_GAPS = "page_gaps"
 SCRAPED_ORDER = ("title_year", "page_id", "table_idx", "row_idx")
 
 # A credit usually reads "A (director); B (screenplay); C, D, E".
@@ -161,5 +163,5 @@ def film_catalog_scraped(
     Pages that lack a table or header are reported in ``page_gaps``, and the job goes on.
     """
     tables = materialize(read_quarterly_tables(spark, data_dir, rules))
-    replace_table(page_gaps(tables), output_folder(spark, output_dir), "page_gaps")
+    release_table(page_gaps(tables), output_folder(spark, output_dir), PAGE_GAPS)
     return scraped_rows(tables, title_genre_lookup(spark, data_dir, rules))

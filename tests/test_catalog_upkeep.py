@@ -62,6 +62,23 @@ def test_the_running_job_counts_what_the_separate_reports_count(
     ]
 
 
+def test_the_fault_reports_are_those_of_the_published_catalog(spark, tmp_path, monkeypatch):
+    def sizes():
+        published = Published(spark, out)
+        return [published.read(n).count() for n in (SNAPSHOT, "unreadable_cells", "page_gaps")]
+
+    out, page = f"{tmp_path}/out", {"page_id": 1, "url": "list", "list_year": 2019, "html": ""}
+    film_catalog_final(spark, write_tables(tmp_path / "sound", films_flat=[flat(1, "A")]), out)
+    cut = [nested(1, "Cut", genres="[")]
+    faulty = write_tables(tmp_path / "faulty", films_nested=cut, film_pages=[page])
+    with stopping_at(monkeypatch, catalog, "merge_pages"), pytest.raises(Stopped):
+        film_catalog_final(spark, faulty, out)
+    assert sizes() == [1, 0, 0]
+    with stopping_at(monkeypatch, catalog, "read_nested"):
+        film_catalog_final(spark, faulty, out)
+    assert sizes() == [0, 1, 4]
+
+
 def test_counting_reads_a_source_only_once(spark, tmp_path):
     data = write_tables(tmp_path, films_flat=[flat(n, "A", duration=float(n)) for n in range(99)])
     build = CatalogBuild(spark, data, f"{tmp_path}/out", DEFAULT_RULES)

@@ -194,7 +194,7 @@ def test_nested_repeats_multiply_and_faults_are_reported(spark, tmp_path):
     ]
     with pytest.raises(UnreadableInputError):
         film_catalog_nested(spark, data, f"{tmp_path}/out", replace(rules, strict=True))
-    assert rows(spark.read.parquet(f"{tmp_path}/out/unreadable_cells")) == [
+    assert rows(Published(spark, f"{tmp_path}/out").read("unreadable_cells")) == [
         ("film_credits", 4, "crew_list"),
         ("films_nested", 4, "genres"),
         ("films_nested", 5, "film_id"),
@@ -223,7 +223,7 @@ def test_table_positions_are_a_setting_and_gaps_are_reported(spark, sources, tmp
     rules = CatalogRules(table_positions={2019: (2, 3, 4)}, title_years={2019: 2020})
     result = film_catalog_scraped(spark, sources, f"{tmp_path}/out", rules)
     assert rows(result, "page_id", "movie_title", "title_year") == [(2, "page only", 2020)]
-    gaps = rows(spark.read.parquet(f"{tmp_path}/out/page_gaps"), "table_idx", "gap")
+    gaps = rows(Published(spark, f"{tmp_path}/out").read("page_gaps"), "table_idx", "gap")
     assert gaps == [(2, "no_credit_header"), (2, "no_title_header"), (4, "no_table")]
 
 
