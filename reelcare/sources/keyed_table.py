@@ -167,10 +167,22 @@ class KeyedTable:
         return _visible(found)
 
     def _overlaid(self, commit: dict, changes: DataFrame | None) -> DataFrame:
-        """The base with changes on top. Only the rows that these may replace are ranked."""
+        """The base with changes on top.
+
+        Where a slot stands for one key, the base is scanned once, and a reader's filter reaches
+        that scan. Otherwise the rows that share a slot with a change are fetched again and ranked.
+        """
         base = self._base(commit)
         if changes is None:
             return base
+        if self._lookup == self._keys:
+            key = F.struct(*self._keys)
+            changed = changes.select(F.col(_SLOT).alias("_changed_slot"), key.alias("_changed"))
+            changed = changed.repartition(commit["buckets"], "_changed_slot").distinct()
+            # An equality would become a further join key, by which the base is not bucketed.
+            is_same = key.between(F.col("_changed"), F.col("_changed"))
+            kept = base.join(changed, F.expr(f"{_SLOT} = _changed_slot") & is_same, "left_anti")
+            return kept.unionByName(self._latest(changes))
         slots = self._slots(commit, changes)
         touched = self._latest(base.join(slots, _SLOT, "left_semi").unionByName(changes))
         return base.join(slots, _SLOT, "left_anti").unionByName(touched)

@@ -28,6 +28,7 @@ from tests.support import (
     in_order,
     query,
     rows,
+    scanned_rows,
     shuffled_rows,
     stopping_at,
     write_tables,
@@ -337,6 +338,16 @@ def test_a_merge_of_one_key_reads_one_bucket(spark, tmp_path):
     assert rows(table.read(entries(spark, ("7", 0)))) == [("7", 1), ("7", 5)]
 
 
+def test_a_read_scans_the_base_once_and_only_where_its_filter_can_hold(shuffling_spark, tmp_path):
+    spark = shuffling_spark
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert(spark.range(5000).selectExpr("nullif(string(id), '0') AS key", "1 AS n"), "base")
+    table.upsert(entries(spark, ("7", 5), (None, 6)), "two")
+    assert scanned_rows(spark, table.read().collect) < 5010 and table.read().count() == 5000
+    assert scanned_rows(spark, table.read().where("n > 1").collect) < 10
+    assert rows(table.read().where("n > 1")) == [(None, 6), ("7", 5)]
+
+
 def test_the_stored_size_stays_bounded_over_many_writes(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_folders=8), {}
     for number in range(50):
