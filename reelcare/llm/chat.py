@@ -24,12 +24,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcare.operators.joins import skew_join
+from reelcare.operators.ordering import with_place
 from reelcare.workspace import materialize
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
 _PART = ("conv_id", "part")
+# A part is crowded if it has more events than this for each turn number that it spans.
+_EVENTS_PER_TURN = 64
 _RESTARTS = "('message', 'edit', 'regenerate', 'delete')"
 
 
@@ -47,29 +50,46 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
 
     An event that was delivered twice applies once. Null ``seq`` comes first, and ties are settled
     by kind, with deltas last, and then by text. A null text is empty, the role is the last that
-    is not null or else empty, and an unknown or null kind changes no text. Null turns form the
-    last part, null ids are a value like any other, and other columns are ignored. One part must fit
-    in a task, however long its texts are, and an empty log gives no messages.
+    is not null or else empty, and an unknown or null kind changes no text. Null turns come
+    last, null ids are a value like any other, and other columns are ignored. One part must fit in a
+    task, however long its texts are, and an empty log gives no messages.
+
+    A part spans ``turns_per_part`` turn numbers. Where null or repeated numbers would crowd one,
+    the conversation's messages are instead counted off into parts by a range sort.
     """
     event = "struct(seq, kind <=> 'delta' AS is_delta, kind, coalesce(text, '') AS text, role)"
+    part = f"coalesce(turn div {turns_per_part}, {2**63 - 1}) AS part"
+    logged = events.selectExpr("conv_id", part, "turn", "message_id", f"{event} AS event")
+    crowded = logged.groupBy(*_PART).count().where(f"count > {_EVENTS_PER_TURN * turns_per_part}")
+    crowded = materialize(crowded.select("conv_id").distinct())
+    if crowded.isEmpty():
+        return _folded(logged.repartition(*_PART)).drop("message_id")
+
+    usual, unusual = (
+        skew_join(logged, crowded, ["conv_id"], how, match_nulls=True)
+        for how in ("left_anti", "left_semi")
+    )
+    placed = with_place(materialize(_folded(unusual)), ["conv_id"], [*_order(), "message_id"])
+    recut = placed.withColumn("part", F.expr(f"(place - 1) div {turns_per_part}")).drop("place")
+    return _folded(usual.repartition(*_PART)).union(recut.repartition(*_PART)).drop("message_id")
+
+
+def _order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
+
+
+def _folded(logged: DataFrame) -> DataFrame:
     last_restart = f"array_max(transform(log, (e, at) -> if(e.kind IN {_RESTARTS}, at, NULL)))"
     current = "filter(log, (e, at) -> at = restart OR e.is_delta AND at > coalesce(restart, -1))"
     return (
-        events.selectExpr(
-            "conv_id",
-            f"coalesce(turn div {turns_per_part}, {2**63 - 1}) AS part",
-            "turn",
-            "message_id",
-            f"{event} AS event",
-        )
-        .repartition(*_PART)
-        .groupBy(*_PART, "turn", "message_id")
+        logged.groupBy(*_PART, "turn", "message_id")
         .agg(F.sort_array(F.collect_set("event")).alias("log"))
         .withColumn("restart", F.expr(last_restart))
         .where("get(log, restart).kind IS DISTINCT FROM 'delete'")
         .selectExpr(
             *_PART,
             "turn",
+            "message_id",
             "coalesce(try_element_at(array_compact(log.role), -1), '') AS role",
             f"array_join({current}.text, '') AS text",
         )
@@ -83,8 +103,7 @@ def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
     points from 0, of one text of the trained role within its part. Messages that share a turn all
     stay, ordered by role and text.
     """
-    order = ("turn", "role", "text")
-    so_far = Window.partitionBy(*_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*_PART).orderBy(*_order()).rowsBetween(Window.unboundedPreceding, 0)
     header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
     turns = (
         messages.withColumn("body", escape(F.col("text")))

@@ -90,6 +90,16 @@ def test_nulls_and_ties(spark):
     assert [turn.text for piece in pieces for turn in piece.turns] == ["", "ab", "ab", "no turn"]
 
 
+def test_null_or_repeated_turns_do_not_crowd_one_part(spark):
+    turns = [(1, None), (None, 3)] * 150 + [(1, 5), (2, 0), (2, None)]
+    events = [(*place, at, 0, "message", "user", f"{at % 40}") for at, place in enumerate(turns)]
+    messages = fold_events(log(spark, events), turns_per_part=2)
+    assert max(row[-1] for row in rows(messages.groupBy("conv_id", "part").count())) == 2
+    uncut = fold_events(log(spark, events))
+    assert rows(transcript_digests(render(messages))) == rows(transcript_digests(render(uncut)))
+    assert "Python" not in executed_plan(messages)
+
+
 def test_an_empty_log(spark):
     assert rows(transcript_digests(render(fold_events(log(spark, []))))) == []
 
