@@ -99,6 +99,22 @@ def test_a_long_conversation_in_parts_gets_the_audit_of_its_whole_signature(spar
     ]
 
 
+def test_a_third_of_all_rows_may_share_one_conversation_and_have_no_turn(spark):
+    size = 200_000
+    turns = spark.range(3 * size).selectExpr(
+        f"if(id < {size}, -1, id div 4) AS conv_id",
+        f"if(id < {size}, NULL, id % 4) AS turn",
+        f"if(id < {size} OR id % 2 = 0, 'user', 'assistant') AS role",
+        "concat(id, '.') AS text",
+    )
+    repair = repair_conversations(turns)
+    pairs = size // 2
+    assert rows(repair.report.where("cost > 0")) == [
+        (-1, 0, 0, 0, 0, size - 1, 3 * pairs, "KR" * pairs)
+    ]
+    assert repair.turns.groupBy("part").count().where("count > 1024").isEmpty()
+
+
 def test_an_empty_table_gives_empty_results(spark):
     repair = repair_conversations(turns_frame(spark, []))
     assert rows(digested_report(repair)) == rows(repair.turns) == []
