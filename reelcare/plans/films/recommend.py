@@ -209,7 +209,7 @@ def _best_by_genres(films: DataFrame, seeds: DataFrame, count: int, weights: Wei
     seeds = seeds.withColumn("profile", F.unhex(F.md5(F.to_json(F.struct(*_PROFILE)))))
     profiles = _as_seed(seeds.select("profile", *_PROFILE).distinct(), "profile")
     kinds = _promising_kinds(films, seeds, count, weights)
-    visits = skew_join(profiles, kinds, ["seed_genres", "seed_size"])
+    visits = materialize(skew_join(profiles, kinds, ["seed_genres", "seed_size"]))
     visits = visits.repartition(shuffle_partitions(films.sparkSession), "profile")
     leaders = films.select("movie_title", *_PROFILE)
     leaders = top_per_group(leaders, _PROFILE, ["movie_title"], count)
