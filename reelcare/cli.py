@@ -19,7 +19,15 @@ from reelcare.plans.films.nested import UnreadableInputError
 from reelcare.plans.films.recommend import DEFAULT_WEIGHTS, Weights, similar_films
 from reelcare.plans.loading import load_csv
 from reelcare.session import build_session
-from reelcare.sources.csv_records import ENCODINGS, UTF_8, MalformedCsvError
+from reelcare.sources.csv_records import (
+    COMMAS,
+    DELIMITERS,
+    ENCODINGS,
+    LINE_ENDS,
+    UTF_8,
+    Dialect,
+    MalformedCsvError,
+)
 from reelcare.sources.releases import Published
 from reelcare.sources.schemas import SCHEMAS, MissingColumnsError
 from reelcare.sources.tables import read_table, replace_table
@@ -108,8 +116,17 @@ def _recommend(options: argparse.Namespace) -> None:
 
 
 def _load(options: argparse.Namespace) -> None:
-    settings = {"strict": options.strict, "encoding": options.encoding}
-    load_csv(build_session("load"), options.path, options.table, options.output, **settings)
+    delimiter, line_end = DELIMITERS[options.delimiter], LINE_ENDS[options.line_end]
+    load_csv(
+        build_session("load"),
+        options.path,
+        options.table,
+        options.output,
+        strict=options.strict,
+        encoding=options.encoding,
+        dialect=Dialect(delimiter, line_end, options.longest_record),
+        mend=options.mend,
+    )
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -159,7 +176,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("table", choices=SCHEMAS, metavar="TABLE")
     load.add_argument("path", metavar="PATH", help="a CSV file, or a folder of them")
     load.add_argument("--output", required=True, help="folder for the table and its quarantine")
-    load.add_argument("--strict", action="store_true", help="fail on the first damaged record")
+    on_damage = load.add_mutually_exclusive_group()
+    on_damage.add_argument("--strict", action="store_true", help="fail on the first damaged record")
+    on_damage.add_argument("--mend", action="store_true", help="rejoin fields that fell apart")
+    load.add_argument("--delimiter", choices=DELIMITERS, default="comma")
+    load.add_argument("--line-end", choices=LINE_ENDS, default="lf", help="lf covers CRLF too")
+    load.add_argument("--longest-record", type=int, default=COMMAS.longest_record, metavar="BYTES")
     load.add_argument("--encoding", choices=ENCODINGS, default=UTF_8, help="that of the files")
 
     sql = commands.add_parser("sql", help=f"query the input tables and {FUNCTION_NAME}(...)")

@@ -9,14 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcare.operators.observing import RowCounts
-from reelcare.sources.csv import OK, SHORT, VERDICTS, judge_records
-from reelcare.sources.csv_records import UTF_8, MalformedCsvError, read_records
+from reelcare.sources.csv import OK, SHORT, SURPLUS, VERDICTS, judge_records
+from reelcare.sources.csv_mending import mend_surplus
+from reelcare.sources.csv_records import (
+    COMMAS,
+    UTF_8,
+    CsvRecords,
+    Dialect,
+    MalformedCsvError,
+    read_records,
+)
 from reelcare.sources.releases import Release
 from reelcare.sources.schemas import SCHEMAS
 from reelcare.workspace import materialize, output_folder, run_together, small_table
 
 logger = logging.getLogger(__name__)
 
+# The verdict on a record whose surplus fields were joined again.
+MENDED = "mended"
+
 
 def load_csv(
     spark: SparkSession,
@@ -26,6 +37,8 @@ def load_csv(
     strict: bool = False,
     schema: Mapping[str, str] | None = None,
     encoding: str = UTF_8,
+    dialect: Dialect = COMMAS,
+    mend: bool = False,
 ) -> DataFrame:
     """Load a CSV file or folder as a declared table, or as one with the given ``schema``.
 
@@ -39,12 +52,16 @@ def load_csv(
 
     A file that was cut off inside quotes still gives all records before the one that it ends in.
     If ``strict``, the first record that is not 'ok' is named in an error, and nothing is published.
+
+    With ``mend``, a record with surplus fields is loaded as 'mended' if the other records leave no
+    doubt which column fell apart and all its values then fit their types. The rows get a further
+    column, ``mended_column``. A delivery with surplus fields is then read once more.
     """
-    counts, verdict = RowCounts(), F.col("verdict")
-    records = read_records(spark, path, encoding, keep_unclosed=not strict)
+    counts, verdict, schema = RowCounts(), F.col("verdict"), schema or SCHEMAS[table]
+    records = read_records(spark, path, encoding, dialect, keep_unclosed=not strict)
     raw = F.when(verdict != OK, F.col("raw"))
     raw_bytes = F.when(~F.is_valid_utf8(raw), raw.cast("binary"))
-    judged = judge_records(records, schema or SCHEMAS[table])
+    judged = judge_records(records, schema)
     judged = judged.withColumns({"raw": F.make_valid_utf8(raw), "raw_bytes": raw_bytes})
     judged = materialize(counts.watch(judged, **{name: verdict == name for name in VERDICTS}))
     tally = counts.result()
@@ -56,14 +73,39 @@ def load_csv(
             f" with {first.field_count} fields: {first.raw[:200]!r}"
         )
 
-    rows = judged.select("record_no", "field_count", "verdict", "values.*")
-    is_usable = verdict.isin(OK, SHORT)
+    columns = ["record_no", "field_count", "verdict", "values.*"]
+    if mend:
+        columns.append("mended_column")
+        judged, tally = _with_mended(judged, tally, records, schema)
+    rows, is_usable = judged.select(*columns), verdict.isin(OK, SHORT, MENDED)
+    unusable = judged.where(~is_usable).drop("values", "mended_column")
     report = small_table(spark, tally.items(), "verdict string, record_count long")
     with Release(spark, output_folder(spark, output_dir)) as release:
         run_together(
             spark,
             lambda: release.add(table, rows.where(is_usable)),
-            lambda: release.add(f"{table}_quarantine", judged.where(~is_usable).drop("values")),
+            lambda: release.add(f"{table}_quarantine", unusable),
             lambda: release.add(f"{table}_verdicts", report),
         )
     return rows
+
+
+def _with_mended(
+    judged: DataFrame, tally: dict[str, int], records: CsvRecords, schema: Mapping[str, str]
+) -> tuple[DataFrame, dict[str, int]]:
+    """The judged records and their tally, after mending those with surplus fields that allow it."""
+    judged = judged.withColumn("mended_column", F.lit(None).cast("string"))
+    if not tally[SURPLUS]:
+        return judged, tally | {MENDED: 0}
+    is_surplus = F.col("verdict") == SURPLUS
+    damaged = judged.where(is_surplus).selectExpr("file", "record_no", "raw", "field_count AS found")
+    retried = records._replace(rows=mend_surplus(damaged, records), unclosed=None)
+    fitting = judge_records(retried, schema).where(F.col("verdict") == OK)
+    outcome = {"verdict": F.lit(MENDED), "field_count": F.col("found")}
+    mended = materialize(fitting.withColumns(outcome).drop("raw", "found"))
+    count = mended.count()
+    logger.info("mended %d of %d records with surplus fields", count, tally[SURPLUS])
+    doubtful = judged.where(is_surplus).join(mended, "record_no", "left_anti")
+    others = judged.where(~is_surplus).unionByName(doubtful)
+    tally = tally | {SURPLUS: tally[SURPLUS] - count, MENDED: count}
+    return others.unionByName(mended, allowMissingColumns=True), tally

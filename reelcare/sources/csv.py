@@ -13,14 +13,14 @@ from reelcare.functions.rules import any_holds, first_match
 from reelcare.functions.sql import quoted
 from reelcare.operators.mapping import compute_once
 from reelcare.sources import files
-from reelcare.sources.csv_records import UTF_8, CsvRecords, read_records
+from reelcare.sources.csv_records import COMMAS, UTF_8, CsvRecords, Dialect, read_records
 from reelcare.sources.schemas import ddl, match_columns
 
 # Whole fields that spreadsheet and data-frame exports use for "no value".
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 
 # What a record can be: of the header's width, narrower, wider, holding text where a number or a
-# date belongs, holding bytes of another encoding, or a line within a quote that is never closed.
+# date belongs, holding bytes of another encoding, or a line within a quote that stays open.
 # The first two give a row of values.
 VERDICTS = ("ok", "short", "surplus", "unfit", "undecodable", "unclosed")
 OK, SHORT, SURPLUS, UNFIT, UNDECODABLE, UNCLOSED = VERDICTS
@@ -38,7 +38,7 @@ _DIALECT = {
 _PART_ORDER = (
     "struct(length(_metadata.file_name), _metadata.file_name, monotonically_increasing_id())"
 )
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
+_IN_QUOTES = '"(?:[^"]++|"")*+"'
 # Spark's record parser takes the non-character U+FFFF for a line end, so it is escaped first.
 _ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
 
@@ -80,6 +80,7 @@ def read_csv(
     order: str | None = None,
     strict: bool = True,
     encoding: str = UTF_8,
+    dialect: Dialect = COMMAS,
 ) -> DataFrame:
     """Read headed CSV files into typed columns. Even one file is read by many tasks.
 
@@ -92,9 +93,10 @@ def read_csv(
     :param missing: whole fields that mean null, quoted or not.
     :param order: name for an extra column that numbers the rows from 0 as the files hold them.
     :param strict: fail on text that does not fit its type, instead of reading it as null.
-    :param encoding: 'utf-8' or 'iso-8859-1'.
+    :param encoding: 'utf-8', 'iso-8859-1' or 'windows-1252'.
+    :param dialect: the delimiter, the line end, and how long a quote may stay open.
     """
-    records = read_records(spark, path, encoding)
+    records = read_records(spark, path, encoding, dialect)
     return typed_rows(records, schema, missing=missing, order=order, strict=strict)
 
 
@@ -108,7 +110,7 @@ def typed_rows(
 ) -> DataFrame:
     """As ``read_csv``, for records that are already found."""
     expected = F.lit(f" fields instead of {len(records.header)}: ")
-    complaint = _complaint(F.lit("has "), _field_count(), expected, "raw")
+    complaint = _complaint(F.lit("has "), F.size(written_fields(records.dialect)), expected, "raw")
     fields = F.col("fields")
     foreign = _complaint(F.lit(f"is not {UTF_8}: "), F.make_valid_utf8("raw"))
     checked = (
@@ -146,9 +148,9 @@ def judge_records(
     """
     width, count = len(records.header), F.col("field_count")
     is_corrupt, positions = F.isnotnull("fields.corrupt"), _positions(records, schema)
-    counted = F.when(is_corrupt, _field_count()).otherwise(width).alias("field_count")
+    counted = F.when(is_corrupt, F.size(written_fields(records.dialect))).otherwise(width)
     texts = (_text(at, missing).alias(f"text{at}") for at in positions.values())
-    rows = _with_fields(records).select("*", counted, *texts)
+    rows = _with_fields(records).select("*", counted.alias("field_count"), *texts)
 
     values, unfit = {}, [is_corrupt & (count == width)]
     for name, at in positions.items():
@@ -174,10 +176,17 @@ def judge_records(
     return judged.unionByName(unclosed, allowMissingColumns=True)
 
 
+def written_fields(dialect: Dialect) -> Column:
+    """The fields of ``raw`` as they are written, with their quotes, however many they are."""
+    comma = dialect.delimiter
+    field = f"((?:{_IN_QUOTES})?+[^{comma}]*+)[{comma}]"
+    return F.regexp_extract_all(F.concat("raw", F.lit(comma)), F.lit(field), 1)
+
+
 def _with_fields(records: CsvRecords) -> DataFrame:
     """Add the ``fields`` as text. Their member ``corrupt`` is set if they are too many or few."""
     raw, names = F.col("raw"), [*(f"f{at}" for at in range(len(records.header))), "corrupt"]
-    options = {**_QUOTING, "columnNameOfCorruptRecord": "corrupt"}
+    options = {**_QUOTING, "sep": records.dialect.delimiter, "columnNameOfCorruptRecord": "corrupt"}
 
     def parsed(text: Column) -> Column:
         return F.from_csv(text, ddl(dict.fromkeys(names, "string")), options)
@@ -194,10 +203,6 @@ def _with_fields(records: CsvRecords) -> DataFrame:
     return compute_once(records.rows, fields=fields)
 
 
-def _field_count() -> Column:
-    return F.regexp_count(F.regexp_replace("raw", _QUOTED_FIELD, ""), F.lit(",")) + 1
-
-
 def _positions(records: CsvRecords, schema: Mapping[str, str] | None) -> dict[str, int]:
     header = records.header
     names = [n if n and header.index(n) == at else f"_c{at}" for at, n in enumerate(header)]

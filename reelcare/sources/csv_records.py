@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import codecs
 import csv
+import re
 import sys
-from bisect import bisect_left
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -35,20 +35,22 @@ from reelcare.workspace import materialize
 # Executors get this code with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The encodings that Spark decodes, and in which commas, quotes and line ends are single bytes.
-UTF_8, LATIN_1 = ENCODINGS = ("utf-8", "iso-8859-1")
+# The encodings in which delimiters, quotes and line ends are single bytes.
+UTF_8, LATIN_1, WINDOWS_1252 = ENCODINGS = ("utf-8", "iso-8859-1", "windows-1252")
+DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "bar": "|"}
+LINE_ENDS = {"lf": "\n", "cr": "\r"}
 
 # A longer first line means that the file has other line ends, or is no CSV at all.
 _LONGEST_HEADER = 1 << 20
-_IN_QUOTES = r'(?:[^"]|"")*'
-_UNQUOTED = r'(?:[^",][^,]*)?'
-_OPENS = rf'(?:(?:"{_IN_QUOTES}")?{_UNQUOTED},)*"{_IN_QUOTES}'
-# The lines that end inside quotes if they start outside, and those that do if they start inside.
-_ENDS_INSIDE = (rf"\A{_OPENS}\z", rf'\A{_IN_QUOTES}(?:"{_UNQUOTED},{_OPENS})?\z')
+# Windows-1252 is Latin-1 with printable characters in place of most control codes from 128 on.
+_WINDOWS_CHARACTERS = {
+    chr(code): bytes([code]).decode(WINDOWS_1252, "ignore") or chr(code) for code in range(128, 160)
+}
 
 _RECORD = "file string, record_no long, raw binary"
 _COURSE = pa.struct(
-    dict(inside=pa.bool_(), records=pa.int64(), body_start=pa.int64(), body_stop=pa.int64())
+    dict(inside=pa.bool_(), overlong=pa.list_(pa.list_(pa.int64())))
+    | dict.fromkeys(["records", "body_start", "body_stop", "head_bytes", "open_bytes"], pa.int64())
 )
 _SURVEY = pa.schema(
     dict(file=pa.string(), header=pa.binary(), courses=pa.list_(_COURSE))
@@ -60,15 +62,48 @@ class MalformedCsvError(ValueError):
     """A file cannot be cut into records under one header."""
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How a file's text is cut into records and fields.
+
+    :ivar delimiter: one of the ``DELIMITERS``.
+    :ivar line_end: a line feed, which a carriage return may precede, or a carriage return alone.
+    :ivar longest_record: the most bytes of a record of several lines, line ends included. A longer
+        one is taken for a stray quote that some later quote happens to close.
+    """
+
+    delimiter: str = ","
+    line_end: str = "\n"
+    longest_record: int = 64 << 20
+
+    def __post_init__(self) -> None:
+        for name, known in (("delimiter", DELIMITERS), ("line_end", LINE_ENDS)):
+            if getattr(self, name) not in known.values():
+                raise ValueError(f"the {name} must be one of {list(known.values())}")
+
+    def moves(self, lines: pa.Array) -> list[np.ndarray]:
+        """Per line, whether it ends inside quotes: if it starts outside, and if it starts inside."""
+        comma, in_quotes = re.escape(self.delimiter), '(?:[^"]|"")*'
+        unquoted = f'(?:[^"{comma}][^{comma}]*)?'
+        opens = f'(?:(?:"{in_quotes}")?{unquoted}{comma})*"{in_quotes}'
+        patterns = (rf"\A{opens}\z", rf'\A{in_quotes}(?:"{unquoted}{comma}{opens})?\z')
+        matches = (pc.match_substring_regex(lines, pattern) for pattern in patterns)
+        return [match.to_numpy(zero_copy_only=False) for match in matches]
+
+
+COMMAS = Dialect()
+
+
 class CsvRecords(NamedTuple):
     """What was read, its column names, and each record's ``file``, ``record_no`` and ``raw``.
 
-    ``unclosed`` has the same columns, for the lines of records whose quote is never closed.
+    ``unclosed`` has the same columns, for the lines of records whose quote is not closed in time.
     """
 
     path: str
     header: list[str]
     rows: DataFrame
+    dialect: Dialect
     unclosed: DataFrame | None = None
 
 
@@ -77,17 +112,100 @@ class _Course:
     """How a split reads under one assumption about its start.
 
     The lines from ``body_start`` up to ``body_stop`` hold whole records; both are -1 until one has
-    ended. ``records`` counts those that start in the split, and ``inside`` is its state so far.
+    ended. ``head_bytes`` lie before that body and ``open_bytes`` after it. ``records`` counts those
+    that start in the split, and ``inside`` is its state so far. Each ``overlong`` record of the
+    body is given by its first line, the line after its last, and the records before it.
     """
 
     inside: bool
-    records: int
     body_start: int
     body_stop: int
+    records: int = 0
+    head_bytes: int = 0
+    open_bytes: int = 0
+    overlong: list[list[int]] = field(default_factory=list)
+
+    def advance(self, run: pa.RecordBatch, moves: list[np.ndarray], longest: int) -> None:
+        """Go on through the split's next lines."""
+        starts, inside = _follow(run["value"], moves, self.inside)
+        begun = self.records + np.cumsum(starts)
+        passed = self.open_bytes + np.cumsum(pc.binary_length(run["value"]).to_numpy() + 1)
+        self.inside, self.records, self.open_bytes = (a[-1].item() for a in (inside, begun, passed))
+        if inside.all():
+            return
+        stops, sizes = run["line"].to_numpy()[~inside] + 1, np.diff(passed[~inside], prepend=0)
+        firsts = np.concatenate([[self.body_stop], stops[:-1]])
+        if self.body_start < 0:
+            self.body_start, self.head_bytes = int(stops[0]), int(sizes[0])
+        is_overlong = (sizes > longest) & (firsts >= 0) & (stops - firsts > 1)
+        self.overlong += np.stack([firsts, stops, begun[~inside] - 1], 1)[is_overlong].tolist()
+        self.body_stop, self.open_bytes = int(stops[-1]), self.open_bytes - int(sizes.sum())
+
+
+class _Stretches:
+    """The runs of lines of all splits, by what they hold.
+
+    ``bodies`` hold whole records, ``crossings`` parts of records that cross a border, and ``tails``
+    parts of unclosed ones. Each run is its first line, the line after its last, and the number of
+    its first record.
+    """
+
+    def __init__(self, splits: list[Row], longest: int, keep_unclosed: bool) -> None:
+        self.bodies, self.crossings, self.tails = [], [], []
+        self._number, self._longest, self._keep_unclosed = 0, longest, keep_unclosed
+        for file, own in groupby(splits, itemgetter("file")):
+            self._add_file(file, own)
+
+    def _add_file(self, file: str, splits: Iterator[Row]) -> None:
+        begun, size = [], 0
+        for split in splits:
+            course = split.courses[bool(begun)]
+            if course.body_start < 0:
+                begun.append((split.first, split.stop))
+                size += course.open_bytes
+                continue
+            if begun:
+                begun.append((split.first, course.body_start))
+                self._add_crossing(file, begun, size + course.head_bytes)
+            first, counted = course.body_start, 0
+            for start, stop, earlier in course.overlong:
+                self._add_body(first, start, earlier - counted)
+                self._add_overlong(file, [(start, stop)])
+                first, counted = stop, earlier + 1
+            self._add_body(first, course.body_stop, course.records - course.inside - counted)
+            begun = [(course.body_stop, split.stop)] if course.inside else []
+            size = course.open_bytes
+        if begun:
+            self._add_tails(file, begun, "never closes its quote")
+
+    def _add_body(self, first: int, stop: int, records: int) -> None:
+        self.bodies.append((first, stop, self._number))
+        self._number += records
+
+    def _add_crossing(self, file: str, runs: list[tuple], size: int) -> None:
+        if size > self._longest:
+            self._add_overlong(file, runs)
+        else:
+            self.crossings += [(*run, self._number) for run in runs]
+            self._number += 1
+
+    def _add_overlong(self, file: str, runs: list[tuple]) -> None:
+        self._add_tails(file, runs, f"does not close its quote within {self._longest} bytes")
+
+    def _add_tails(self, file: str, runs: list[tuple], complaint: str) -> None:
+        if not self._keep_unclosed:
+            raise MalformedCsvError(f"record {self._number} of {file} {complaint}")
+        for first, stop in runs:
+            self.tails.append((first, stop, self._number))
+            self._number += stop - first
 
 
 def read_records(
-    spark: SparkSession, path: str, encoding: str = UTF_8, keep_unclosed: bool = False
+    spark: SparkSession,
+    path: str,
+    encoding: str = UTF_8,
+    dialect: Dialect = COMMAS,
+    keep_unclosed: bool = False,
 ) -> CsvRecords:
     """The records of a headed file, or of a folder of files with the same header.
 
@@ -95,29 +213,41 @@ def read_records(
     files are split. Empty lines are no records. A file's line ending is that of its header. The
     call itself scans the files once, and a second time if a record crosses a border.
 
-    A file that ends inside quotes is an error unless ``keep_unclosed``. That last record may have
-    swallowed any share of the file, so its lines are never joined; each gets a number of its own.
+    A quote that is still open at the end of its file, or after the dialect's ``longest_record``, is
+    an error unless ``keep_unclosed``. Such a record may have swallowed any share of the file, so
+    its lines are never joined; each gets a number of its own.
     """
     if encoding not in ENCODINGS:
-        raise ValueError(f"the encoding must be {' or '.join(ENCODINGS)}, not {encoding}")
-    lines = _pinned_lines(spark, path)
-    splits = lines.mapInArrow(_survey, from_arrow_schema(_SURVEY)).collect()
+        raise ValueError(f"the encoding must be one of {', '.join(ENCODINGS)}, not {encoding}")
+    lines = _pinned_lines(spark, path, dialect.line_end)
+    splits = lines.mapInArrow(partial(_survey, dialect), from_arrow_schema(_SURVEY)).collect()
     splits.sort(key=_file_order)
-    header = _common_header(path, splits, encoding)
-    bodies, crossings, tails = _stretches(splits, keep_unclosed)
-    if not (crossings or tails) and all(s.courses[0].records == s.stop - s.first for s in splits):
-        records = _one_per_line(lines, splits, bodies)
+    header = _common_header(path, splits, encoding, dialect)
+    runs = _Stretches(splits, dialect.longest_record, keep_unclosed)
+    is_plain = all(split.courses[0].records == split.stop - split.first for split in splits)
+    if is_plain and not (runs.crossings or runs.tails):
+        records = _one_per_line(lines, splits, runs.bodies)
     else:
-        records = lines.mapInArrow(partial(_whole_records, np.array(sorted(bodies))), _RECORD)
-    if crossings:
-        records = records.union(materialize(_crossing_records(lines, crossings)))
-    # A cast keeps bytes that are no UTF-8 as they are, so that their record can be told and saved.
-    raw = F.col("raw").cast("string") if encoding == UTF_8 else F.decode("raw", encoding)
-    found = CsvRecords(path, header, _without_returns(records, splits).withColumn("raw", raw))
-    if not tails:
-        return found
-    unclosed = lines.mapInArrow(partial(_single_lines, np.array(sorted(tails))), _RECORD)
-    return found._replace(unclosed=unclosed.withColumn("raw", raw))
+        join_lines = partial(_whole_records, np.array(sorted(runs.bodies)), dialect)
+        records = lines.mapInArrow(join_lines, _RECORD)
+    if runs.crossings:
+        records = records.union(materialize(_crossing_records(lines, runs.crossings, dialect)))
+    raw = _decoded(F.col("raw"), encoding)
+    records = _without_returns(records, splits).withColumn("raw", raw)
+    if not runs.tails:
+        return CsvRecords(path, header, records, dialect)
+    unclosed = lines.mapInArrow(partial(_single_lines, np.array(sorted(runs.tails))), _RECORD)
+    return CsvRecords(path, header, records, dialect, unclosed.withColumn("raw", raw))
+
+
+def _decoded(raw: Column, encoding: str) -> Column:
+    if encoding == UTF_8:
+        # A cast keeps bytes that are no UTF-8 as they are, so their record can be told and saved.
+        return raw.cast("string")
+    text = F.decode(raw, LATIN_1)
+    if encoding == LATIN_1:
+        return text
+    return F.translate(text, "".join(_WINDOWS_CHARACTERS), "".join(_WINDOWS_CHARACTERS.values()))
 
 
 def _without_returns(records: DataFrame, splits: list[Row]) -> DataFrame:
@@ -130,13 +260,13 @@ def _without_returns(records: DataFrame, splits: list[Row]) -> DataFrame:
     return records.withColumn("raw", F.substr("raw", F.lit(1), F.length("raw") - surplus))
 
 
-def _pinned_lines(spark: SparkSession, path: str) -> DataFrame:
+def _pinned_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
     """Every line with its split and a number that rises by one within the split.
 
     Spark sizes splits anew for each action, by the cores that are alive then. Going through the
     scan's RDD, inside the JVM, fixes them for all passes.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
+    lines = spark.read.text(path, lineSep=line_end).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS start",
         "monotonically_increasing_id() AS line",
@@ -152,9 +282,9 @@ def _file_order(split: Row) -> tuple:
     return folder, len(name) if name.startswith("part-") else 0, name, split.start
 
 
-def _common_header(path: str, splits: list[Row], encoding: str) -> list[str]:
+def _common_header(path: str, splits: list[Row], encoding: str, dialect: Dialect) -> list[str]:
     lines = {bytes(split.header): split.file for split in splits if not split.start}
-    headers = {_column_names(line, file, encoding): file for line, file in lines.items()}
+    headers = {_column_names(line, file, encoding, dialect): file for line, file in lines.items()}
     if len(headers) > 1:
         first, second, *_ = headers.values()
         raise MalformedCsvError(f"in {second} the header does not conform to that of {first}")
@@ -163,49 +293,18 @@ def _common_header(path: str, splits: list[Row], encoding: str) -> list[str]:
     return list(*headers)
 
 
-def _column_names(line: bytes, file: str, encoding: str) -> tuple[str, ...]:
+def _column_names(line: bytes, file: str, encoding: str, dialect: Dialect) -> tuple[str, ...]:
     line = line.removeprefix(codecs.BOM_UTF8)
-    if len(line) > _LONGEST_HEADER or _moves(pa.array([line]))[0][0]:
+    if len(line) > _LONGEST_HEADER or dialect.moves(pa.array([line]))[0][0]:
         raise MalformedCsvError(f"the header of {file} does not end on its first line")
     try:
-        return tuple(next(csv.reader([line.decode(encoding)])))
+        return tuple(next(csv.reader([line.decode(encoding)], delimiter=dialect.delimiter)))
     except UnicodeDecodeError:
         raise MalformedCsvError(f"the header of {file} is not {encoding}") from None
     except csv.Error:
         raise MalformedCsvError(f"the lines of {file} do not end in line feeds") from None
 
 
-def _stretches(splits: list[Row], keep_unclosed: bool) -> tuple[list[tuple], ...]:
-    """The runs of lines with whole records, of records that cross a border, and of unclosed ones.
-
-    Each is its first line, the line after its last, and the number of its first record.
-    """
-    bodies, crossings, tails, number = [], [], [], 0
-    for file, own in groupby(splits, itemgetter("file")):
-        inside = False
-        for split in own:
-            course = split.courses[inside]
-            if course.body_start < 0:
-                crossings.append((split.first, split.stop, number - 1))
-                continue
-            if inside:
-                crossings.append((split.first, course.body_start, number - 1))
-            bodies.append((course.body_start, course.body_stop, number))
-            number, inside = number + course.records, course.inside
-            if inside:
-                crossings.append((course.body_stop, split.stop, number - 1))
-        if inside:
-            number -= 1
-            if not keep_unclosed:
-                raise MalformedCsvError(f"record {number} of {file} never closes its quote")
-            closed = bisect_left(crossings, number, key=itemgetter(2))
-            for first, stop, _ in crossings[closed:]:
-                tails.append((first, stop, number))
-                number += stop - first
-            del crossings[closed:]
-    return bodies, crossings, tails
-
-
 def _one_per_line(lines: DataFrame, splits: list[Row], bodies: list[tuple]) -> DataFrame:
     """Where every line is a record, nothing has to be joined and no Python is needed."""
     first, _, number = zip(*bodies)
@@ -218,7 +317,7 @@ def _one_per_line(lines: DataFrame, splits: list[Row], bodies: list[tuple]) -> D
     return numbered.selectExpr("file", "n + line - first AS record_no", "value AS raw")
 
 
-def _crossing_records(lines: DataFrame, crossings: list[tuple]) -> DataFrame:
+def _crossing_records(lines: DataFrame, crossings: list[tuple], dialect: Dialect) -> DataFrame:
     stretches = np.array(sorted(crossings))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,14 +325,9 @@ def _crossing_records(lines: DataFrame, crossings: list[tuple]) -> DataFrame:
             yield run.append_column("record_no", pa.array(np.full(len(run), stretches[at, 2])))
 
     picked = lines.mapInArrow(pick, f"{lines.schema.toNullable().toDDL()}, record_no long")
-    raw = "binary(array_join(sort_array(collect_list(struct(line, string(value) AS v))).v, '\\n'))"
-    return picked.groupBy("file", "record_no").agg(F.expr(raw).alias("raw"))
-
-
-def _moves(values: pa.Array) -> list[np.ndarray]:
-    """Per line, whether it ends inside quotes: if it starts outside, and if it starts inside."""
-    matches = (pc.match_substring_regex(values, pattern) for pattern in _ENDS_INSIDE)
-    return [match.to_numpy(zero_copy_only=False) for match in matches]
+    in_order = F.expr("sort_array(collect_list(struct(line, string(value) AS text))).text")
+    raw = F.array_join(in_order, dialect.line_end).cast("binary")
+    return picked.groupBy("file", "record_no").agg(raw.alias("raw"))
 
 
 def _follow(values: pa.Array, moves: list[np.ndarray], inside: bool) -> tuple[np.ndarray, ...]:
@@ -247,7 +341,7 @@ def _follow(values: pa.Array, moves: list[np.ndarray], inside: bool) -> tuple[np
     return ~states[:-1] & ~is_empty, states[1:]
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _survey(dialect: Dialect, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per split, with its lines after any header and its course from either state."""
     for (file, start), runs in groupby(_runs_by_split(batches), itemgetter(0)):
         found = None
@@ -256,17 +350,12 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 first = run["line"][0].as_py() + (start == 0)
                 header = b"" if start else run["value"][0].as_py()[: 2 * _LONGEST_HEADER]
                 found = dict(file=file, start=start, first=first, stop=first, header=header)
-                courses = _Course(False, 0, first, first), _Course(True, 0, -1, -1)
+                courses = _Course(False, first, first), _Course(True, -1, -1)
                 run = run.slice(start == 0)
             found["stop"] += len(run)
-            moves = _moves(run["value"])
+            moves = dialect.moves(run["value"])
             for course in courses if len(run) else ():
-                starts, inside = _follow(run["value"], moves, course.inside)
-                course.inside, course.records = bool(inside[-1]), course.records + int(starts.sum())
-                if len(ends := run["line"].to_numpy()[~inside] + 1):
-                    course.body_stop = int(ends[-1])
-                    if course.body_start < 0:
-                        course.body_start = int(ends[0])
+                course.advance(run, moves, dialect.longest_record)
         found["courses"] = list(map(asdict, courses))
         yield pa.RecordBatch.from_pylist([found], _SURVEY)
 
@@ -299,13 +388,13 @@ def _single_lines(tails: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _whole_records(
-    bodies: np.ndarray, batches: Iterator[pa.RecordBatch]
+    bodies: np.ndarray, dialect: Dialect, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for at, runs in groupby(_runs_within(bodies, batches), itemgetter(0)):
         number, unfinished = bodies[at, 2], []
         for _, run in runs:
             values = run["value"]
-            _, inside = _follow(values, _moves(values), bool(unfinished))
+            _, inside = _follow(values, dialect.moves(values), bool(unfinished))
             ends = np.flatnonzero(~inside) + 1
             if not len(ends):
                 unfinished.append(values)
@@ -313,7 +402,7 @@ def _whole_records(
             bounds = np.concatenate([[0], ends + sum(map(len, unfinished))])
             lists = pa.ListArray.from_arrays(bounds, pa.concat_arrays([*unfinished, values]))
             unfinished = [values[ends[-1] :]] if inside[-1] else []
-            raw = pc.binary_join(lists, pa.scalar(b"\n", values.type))
+            raw = pc.binary_join(lists, pa.scalar(dialect.line_end.encode(), values.type))
             raw = raw.filter(pc.invert(pc.is_in(raw, pa.array([b"", b"\r"]))))
             columns = [run["file"][: len(raw)], number + np.arange(len(raw)), raw]
             number += len(raw)

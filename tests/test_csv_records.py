@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelcare.plans.loading import load_csv
 from reelcare.sources.csv import read_csv
-from reelcare.sources.csv_records import MalformedCsvError
+from reelcare.sources.csv_records import Dialect, MalformedCsvError, read_records
 from reelcare.sources.releases import Published
 from reelcare.sources.tables import read_table
 from tests.support import executed_plan, rows, scanned_rows, shuffled_rows
@@ -52,6 +52,55 @@ def test_any_split_gives_the_records_of_the_standard_reader(
     assert rows(read, "at", "x", "y") == [(at, *record) for at, record in enumerate(expected)]
 
 
+@pytest.mark.parametrize("dialect", [Dialect(";", "\r"), Dialect("\t"), Dialect("|")])
+def test_other_delimiters_and_line_ends_give_back_what_was_written(spark, tmp_path, dialect):
+    draw, parts = random.Random(1), ["a", ",", ";", "\t", "|", '"', "\n", "\r", "\r\n", " ", "é"]
+    written = [
+        (at, *("".join(draw.choices(parts, k=draw.randint(0, 6))) for _ in "xy")) for at in range(90)
+    ]
+    with open(tmp_path / "in.csv", "w", encoding="utf-8", newline="") as file:
+        writer = csv.writer(file, delimiter=dialect.delimiter, lineterminator=dialect.line_end)
+        writer.writerows(["xy", *(record[1:] for record in written)])
+    settings = {"missing": [], "order": "at", "dialect": dialect}
+    read = read_csv(splitting(spark, 150), str(tmp_path), dict.fromkeys("xy", "string"), **settings)
+    assert rows(read, "at", "x", "y") == written
+
+
+@pytest.mark.parametrize("settings", [{"delimiter": '"'}, {"delimiter": ", "}, {"line_end": ""}])
+def test_an_unknown_dialect_is_refused(settings):
+    with pytest.raises(ValueError, match="must be one of"):
+        Dialect(**settings)
+
+
+def test_a_spreadsheet_export_keeps_its_typographic_characters(spark, tmp_path):
+    title = "“Café” – 5 €, d’Œuvre…"
+    (tmp_path / "in.csv").write_bytes(f"id;title;year\r\n1;{title};2\r\n".encode("cp1252"))
+    read = read_csv(spark, str(tmp_path), FILMS, encoding="windows-1252", dialect=Dialect(";"))
+    assert rows(read) == [(1, title, 2)]
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [(45, 10_000), (250, 3), (10**6, 5)])
+def test_an_overlong_record_is_never_joined_however_the_file_is_split(
+    spark, tmp_path, split_bytes, batch_rows
+):
+    draw, dialect = random.Random(3), Dialect(longest_record=61)
+    # With its line end, the record of 28 inner lines is exactly as long as allowed.
+    choices = ["1,a", "2," + "b" * 90, *('3,"' + "c\n" * lines + '"' for lines in (1, 28, 29, 50))]
+    written = [choices[-1], *choices, *draw.choices(choices, k=8), choices[-1]]
+    (tmp_path / "in.csv").write_text("\n".join(["x,y", *written]))
+    expected = []
+    for record in written:
+        is_overlong = record in choices[-2:]
+        expected += [(raw, is_overlong) for raw in (record.split("\n") if is_overlong else [record])]
+
+    session = splitting(spark, split_bytes, batch_rows)
+    found = read_records(session, str(tmp_path), dialect=dialect, keep_unclosed=True)
+    both = found.rows.selectExpr("*", "false").union(found.unclosed.selectExpr("*", "true"))
+    assert rows(both.drop("file")) == [(at, *record) for at, record in enumerate(expected)]
+    with pytest.raises(MalformedCsvError, match="record 0 of .* quote within 61 bytes"):
+        read_records(session, str(tmp_path), dialect=dialect)
+
+
 def test_one_multi_line_file_is_read_by_many_tasks_and_hardly_shuffled(spark, tmp_path):
     lines = "".join(f'{number},"one\ntwo\nthree"\n' for number in range(20_000))
     (tmp_path / "in.csv").write_text(f"id,title\n{lines}")
