@@ -18,6 +18,7 @@ from reelcare.plans.claims import (
     payers,
     reports,
     reruns,
+    validated,
 )
 from reelcare.plans.films import (
     browse,
@@ -104,6 +105,7 @@ SUBJECTS = {
         eligibility.patient_profile,
         eligibility.patient_eligibility,
         evidence.eligibility_evidence,
+        validated.validated_eligibility,
     ),
     "Claims reports": (
         reports.eligibility_funnel_counts,
@@ -131,6 +133,7 @@ SUBJECTS = {
     ),
     "Claims data quality": (
         intake.claims_load_validation,
+        validated.quarantine_impact,
         intake.claims_upsert,
         audits.claims_window_coverage,
         audits.claims_feed_overlap,

@@ -100,7 +100,7 @@ def counted_profile(
     data_dir: str,
     study: Study,
     scratch: Scratch | None = None,
-    feeds: Feeds | None = None,
+    feeds: Feeds | DataFrame | None = None,
     flags: DataFrame | None = None,
 ) -> DataFrame:
     """``PROFILE_COLUMNS``, and ``copies`` for how many rows of the profile each row stands for.
@@ -151,6 +151,15 @@ def with_eligibility(profile: DataFrame) -> DataFrame:
     return chained_flags(profile, ELIGIBILITY_RULES)
 
 
+def standings(flags: DataFrame, traits: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Per study patient, whether any of their rows is ``final_eligible``. No plan has a say."""
+    patient = [*scope, "patient_id"]
+    others = ever_flagged(flags, patient, COMORBIDITY_COHORTS).join(traits, "patient_id", "left")
+    members = flags.where(_IS_MEMBER).select(*patient, *STUDY_COHORTS).distinct()
+    rows = members.join(others, patient).fillna(NO_MATCH, ["age_band", "bmi_band"])
+    return ever_flagged(with_eligibility(rows), patient, ["final_eligible"])
+
+
 def patient_profile(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Assemble each study patient's cohorts, plan, coverage, demographics and comorbidities."""
     return repeat_rows(counted_profile(spark, data_dir, study), "copies")
@@ -179,7 +188,7 @@ def add_monthly_tables(
     scratch: Scratch,
     data_dir: str,
     study: Study,
-    feeds: Feeds | None = None,
+    feeds: Feeds | DataFrame | None = None,
     flags: DataFrame | None = None,
 ) -> DataFrame:
     """Add the monthly job's three tables to a release, and return the patients' stored rows."""

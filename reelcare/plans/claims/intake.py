@@ -48,7 +48,16 @@ def claims_load_validation(
     published together. In a folder without ``claims``, the other jobs read the accepted ones, and
     only the months that they need.
     """
-    release = Release(spark, output_folder(spark, output_dir))
+    with Release(spark, output_folder(spark, output_dir)) as release:
+        stored = stack(add_judged_claims(release, data_dir, study))
+    return stored.groupBy("feed", "verdict").agg(
+        F.expr("count(*) AS row_count"), F.expr("count(DISTINCT claim_id) AS claim_count")
+    )
+
+
+def add_judged_claims(release: Release, data_dir: str, study: Study) -> list[DataFrame]:
+    """Add ``accepted_claims`` and ``quarantined_claims`` to a release, and return their rows."""
+    spark = release.spark
     claims, plans = (read_table(spark, data_dir, name) for name in ("claims", "payer_plans"))
     judged = with_verdict(claims, plans, study)
     is_accepted = F.col("verdict") == ACCEPTED
@@ -65,11 +74,7 @@ def claims_load_validation(
     def store_rejected() -> DataFrame:
         return release.add("quarantined_claims", judged.where(~is_accepted))
 
-    with release:
-        stored = stack(run_together(spark, store_accepted, store_rejected))
-    return stored.groupBy("feed", "verdict").agg(
-        F.expr("count(*) AS row_count"), F.expr("count(DISTINCT claim_id) AS claim_count")
-    )
+    return run_together(spark, store_accepted, store_rejected)
 
 
 def current_lines(lines: DataFrame) -> DataFrame:

@@ -80,13 +80,19 @@ def most_claimed(counts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def read_claims(
-    spark: SparkSession, data_dir: str, feeds: Feeds | None, study: Study
+    spark: SparkSession, data_dir: str, feeds: Feeds | DataFrame | None, study: Study
 ) -> tuple[DataFrame, DataFrame]:
-    """The claims of the feeds, or else of the stacked table: plain, and with payment methods."""
-    if feeds:
+    """The claims plain, and with payment methods.
+
+    ``feeds`` may hold them apart or stacked in one frame. Without it the input table is read.
+    """
+    if isinstance(feeds, DataFrame):
+        claims = feeds
+    elif feeds:
         lines = {name: claims.drop("feed") for name, (claims, _) in feeds.items()}
         return labelled(lines, "feed"), pool_feeds(feeds)
-    claims = read_table(spark, data_dir, "claims", months=True)
+    else:
+        claims = read_table(spark, data_dir, "claims", months=True)
     return claims, with_payment_methods(claims, read_table(spark, data_dir, "payer_plans"), study)
 
 

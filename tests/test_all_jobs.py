@@ -38,6 +38,8 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "cohort_flags_monthly_merge",
     "frequent_diagnosis_sets",
     "claims_load_validation",
+    "validated_eligibility",
+    "quarantine_impact",
     "claims_upsert",
     "stream_patient_cohorts",
     "stream_distinct_claims",
