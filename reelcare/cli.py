@@ -15,6 +15,7 @@ from typing import Any
 
 from reelcare.jobs import JOBS, SUBJECTS
 from reelcare.plans.claims.cohort_sql import FUNCTION_NAME, open_cohort_function
+from reelcare.plans.claims.validated import DamagedFeedError
 from reelcare.plans.films.nested import UnreadableInputError
 from reelcare.plans.films.recommend import DEFAULT_WEIGHTS, Weights, similar_films
 from reelcare.plans.loading import load_csv
@@ -28,11 +29,13 @@ from reelcare.sources.csv_records import (
     Dialect,
     MalformedCsvError,
 )
-from reelcare.sources.releases import Published
+from reelcare.sources.releases import Published, restore_release
 from reelcare.sources.schemas import SCHEMAS, MissingColumnsError
 from reelcare.sources.tables import read_table, replace_table
 
-_INPUT_ERRORS = (MissingColumnsError, UnreadableInputError, MalformedCsvError)
+logger = logging.getLogger(__name__)
+
+_INPUT_ERRORS = (MissingColumnsError, UnreadableInputError, MalformedCsvError, DamagedFeedError)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -143,11 +146,16 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _tables(options: argparse.Namespace) -> None:
-    published = Published(build_session("tables"), options.output)
+    published = Published(build_session("tables"), options.output, options.release)
+    logger.info("the tables as of release %d", published.number)
     for name in sorted(published.tables):
         print(f"{name:<30}{published.path(name)}")
 
 
+def _restore(options: argparse.Namespace) -> None:
+    print(*restore_release(build_session("restore"), options.output, options.release), sep="\n")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelcare", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -194,4 +202,10 @@ def _parser() -> argparse.ArgumentParser:
     tables = commands.add_parser("tables", help="say where the released tables of a folder lie")
     tables.set_defaults(command=_tables)
     tables.add_argument("output", metavar="FOLDER")
+    tables.add_argument("--release", type=int, metavar="N", help="as they were after that release")
+
+    restore = commands.add_parser("restore", help="make an earlier release's tables current again")
+    restore.set_defaults(command=_restore)
+    restore.add_argument("output", metavar="FOLDER")
+    restore.add_argument("release", type=int, metavar="N")
     return parser

@@ -27,15 +27,19 @@ _DIGITS = 10
 class Published:
     """The tables of an output location. In a folder, later releases do not change this view.
 
-    Tables that were replaced on their own, outside any release, are found too.
+    Tables that were replaced on their own, outside any release, are found too. ``number`` opens
+    the released tables of a folder as they were after that release, counted from 1.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, number: int | None = None) -> None:
         self._spark, self._location = spark, location.rstrip("/")
         self._database = files.database_of(location)
-        pattern = f"{self._location}/{RELEASES}/{'[0-9]' * _DIGITS}.json"
-        newest = None if self._database else files.last_match(spark, pattern)
-        manifest = json.loads(files.read_text(spark, newest)) if newest else {}
+        if number is None:
+            pattern = f"{self._location}/{RELEASES}/{'[0-9]' * _DIGITS}.json"
+            path = None if self._database else files.last_match(spark, pattern)
+        elif not files.exists(spark, path := _manifest_path(self._location, number)):
+            raise FileNotFoundError(f"{self._location} has no release {number}")
+        manifest = json.loads(files.read_text(spark, path)) if path else {}
         self.number: int = manifest.get("number", 0)
         self.tables: dict[str, dict] = manifest.get("tables", {})
 
@@ -126,9 +130,7 @@ class Release:
             }
             for name, schema in self._schemas.items()
         }
-        manifest = {"number": now.number + 1, "tables": now.tables | added}
-        path = f"{self._location}/{RELEASES}/{manifest['number']:0{_DIGITS}d}.json"
-        files.publish_text(self.spark, path, json.dumps(manifest, indent=1, sort_keys=True))
+        _add_manifest(self.spark, self._location, now.number + 1, now.tables | added)
 
     def _switch_views(self) -> None:
         spark, switch = self.spark, f"{self._database}.release_{self._version}"
@@ -153,11 +155,35 @@ def release_table(frame: DataFrame, location: str, name: str) -> DataFrame:
         return release.add(name, frame)
 
 
+def restore_release(spark: SparkSession, location: str, number: int) -> list[str]:
+    """Make the tables that a release of a folder published current again, and name them.
+
+    This is a new release that points to the old files, so it copies nothing, takes effect in one
+    step, and can itself be undone. The folder's other tables stay as they are.
+    """
+    now, then = Published(spark, location), Published(spark, location, number)
+    before = Published(spark, location, number - 1).tables if number > 1 else {}
+    own = {name: entry for name, entry in then.tables.items() if entry != before.get(name)}
+    if gone := [name for name in own if not files.exists(spark, then.path(name))]:
+        raise FileNotFoundError(f"release {number} no longer has the files of {', '.join(gone)}")
+    _add_manifest(spark, location.rstrip("/"), now.number + 1, now.tables | own)
+    return sorted(own)
+
+
 def define_view(spark: SparkSession, name: str, select: str) -> None:
     """Create a view or redefine it. Unlike replacing, altering leaves no moment without one."""
     spark.sql(f"{'ALTER' if _view_text(spark, name) else 'CREATE'} VIEW {name} AS {select}")
 
 
+def _manifest_path(folder: str, number: int) -> str:
+    return f"{folder}/{RELEASES}/{number:0{_DIGITS}d}.json"
+
+
+def _add_manifest(spark: SparkSession, folder: str, number: int, tables: dict[str, dict]) -> None:
+    text = json.dumps({"number": number, "tables": tables}, indent=1, sort_keys=True)
+    files.publish_text(spark, _manifest_path(folder, number), text)
+
+
 def _view_text(spark: SparkSession, name: str) -> str | None:
     """A view's query, if there is one. A table of that name is first put behind such a view."""
     if not spark.catalog.tableExists(name):
