@@ -2,12 +2,13 @@
 
 A walk around the tree enters and leaves every node once. Each of these arcs knows the next one
 from the node's first child, next sibling and parent alone. Ranking that linked list gives every
-arc its position, and a subtree is then the stretch between its top's two arcs.
+arc its position and the prefix sums at that position. A subtree lies between its top's two arcs, so
+its totals are the differences of their prefix sums.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.operators.joins import skew_join
-from reelcare.operators.ordering import with_position, with_running_totals
+from reelcare.operators.ordering import with_position
 from reelcare.workspace import materialize
 
 # Up to this many arcs with neighbouring numbers are ranked together, before any pointer jumps.
@@ -53,61 +54,77 @@ def subtree_totals(
         2 * node_id, coalesce(2 * first_child, 2 * node_id + 1),
         2 * node_id + 1, coalesce(2 * next_sibling, 2 * parent_id + 1)) AS (item, next)"""
     is_entry = F.col("item") % 2 == 0
-    own = {f"own_{name}": F.when(is_entry, weight).otherwise(0) for name, weight in weights.items()}
-    tour = tree.selectExpr("*", arcs).withColumns(own).select("item", "next", *own)
-    summed = with_running_totals(rank_list(tour, block_size), ["rank"], dict(zip(weights, own)))
+    own = (F.when(is_entry, weight).otherwise(0).alias(name) for name, weight in weights.items())
+    tour = tree.selectExpr("*", arcs).select("item", "next", *own)
+    ranked = rank_list(tour, block_size, list(weights))
 
     def total(name: str) -> Column:
-        before_entry = F.col(name) - F.col(f"own_{name}")
-        return F.sum(F.when(is_entry, -before_entry).otherwise(F.col(name))).alias(name)
+        return F.sum(F.when(is_entry, -F.col(name)).otherwise(F.col(name))).alias(name)
 
-    return summed.groupBy(F.expr("item div 2 AS node_id")).agg(
+    return ranked.groupBy(F.expr("item div 2 AS node_id")).agg(
         F.min("rank").alias("enter_at"), F.max("rank").alias("exit_at"), *map(total, weights)
     )
 
 
-def rank_list(links: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Replace ``next`` by ``rank``: the position from 0 of each ``item`` of one linked list.
+def rank_list(
+    links: DataFrame, block_size: int = BLOCK_SIZE, weights: Sequence[str] = ()
+) -> DataFrame:
+    """The ``rank`` from 0 of each ``item`` of one list that is linked by ``next``.
+
+    Each integer column of ``weights`` becomes its prefix sum: its total over the items of lower
+    rank. The rank is itself such a sum, of ones, so all of them are found in the same steps.
 
     Stretches of the list that stay within a block of item numbers are ranked there, and shrink to
     one weighted link each. Pointer jumping ranks those, in steps that grow with the logarithm of
     their number. The result does not depend on how local the list is; only the time does.
     """
-    carried = links.drop("next").columns
-    typed = links.withColumns({name: F.lit(0).cast("long") for name in ("stretch", "offset")})
-    blocks = links.groupBy(F.expr(f"item div {block_size}"))
-    ranked = materialize(blocks.applyInArrow(_rank_block, typed.schema.toNullable()))
-    stretches = ranked.groupBy("stretch").agg(F.max("next").alias("next"), F.count("*").alias("n"))
-    starts = _jump(stretches.where("next IS NOT NULL").toDF("back", "stretch", "start"))
-    placed = ranked.join(starts, "stretch", "left")
-    return placed.select(*carried, F.expr("coalesce(start, 0) + offset AS rank"))
-
-
-def _rank_block(block: pa.Table) -> pa.Table:
-    """Name each item's ``stretch`` by its first item. Only a stretch's last item keeps ``next``."""
+    sums = ["rank", *weights]
+
+    def rank_block(block: pa.Table) -> pa.Table:
+        return _rank_block(block, sums)
+
+    items = links.selectExpr("item", "next", "1L AS rank", *weights)
+    columns = ["item", "next", "stretch", *sums, *(f"{name}_within" for name in sums)]
+    blocks = items.groupBy(F.expr(f"item div {block_size}"))
+    ranked = materialize(blocks.applyInArrow(rank_block, ", ".join(f"{c} long" for c in columns)))
+    lengths = (f"{name}_within + {name} AS {name}" for name in sums)
+    ends = ranked.where("next IS NOT NULL").selectExpr("stretch back", "next stretch", *lengths)
+    placed = ranked.drop(*sums).join(_jump(ends, sums), "stretch", "left")
+    return placed.selectExpr("item", *(f"coalesce({n}, 0) + {n}_within AS {n}" for n in sums))
+
+
+def _rank_block(block: pa.Table, sums: Sequence[str]) -> pa.Table:
+    """Add each item's ``stretch``, named by its first item, and the prefix sums within it.
+
+    Only a stretch's last item keeps ``next``.
+    """
     block = block.sort_by("item")
-    items, following = block["item"].to_numpy(), block["next"].fill_null(-1).to_numpy()
+    items, following, *own = (
+        block[name].cast(pa.int64()).fill_null(absent).to_numpy()
+        for name, absent in {"item": -1, "next": -1, **dict.fromkeys(sums, 0)}.items()
+    )
     slots = np.searchsorted(items, following).clip(max=len(items) - 1)
-    is_local = items[slots] == following
-    back, offset = np.arange(len(items)), np.zeros(len(items), np.int64)
-    back[slots[is_local]], offset[slots[is_local]] = np.flatnonzero(is_local), 1
+    is_local, own = items[slots] == following, np.stack(own, 1)
+    back, within = np.arange(len(items)), np.zeros_like(own)
+    back[slots[is_local]], within[slots[is_local]] = np.flatnonzero(is_local), own[is_local]
     for _ in range(len(items).bit_length()):
-        back, offset = back[back], offset + offset[back]
+        back, within = back[back], within + within[back]
     leaving = pa.array(following, mask=is_local | (following < 0))
-    block = block.set_column(block.column_names.index("next"), "next", leaving)
-    return block.append_column("stretch", [items[back]]).append_column("offset", [offset])
+    names = ["item", "next", "stretch", *sums, *(f"{name}_within" for name in sums)]
+    return pa.table([items, leaving, items[back], *own.T, *within.T], names)
 
 
-def _jump(links: DataFrame) -> DataFrame:
-    """The ``start`` of every ``stretch`` but the first, from its distance to the one ``back``."""
+def _jump(links: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """The ``sums`` before every ``stretch`` but the first, from those since the one ``back``."""
 
     def doubled(links: DataFrame) -> DataFrame:
-        targets = links.selectExpr("stretch AS target", "back AS further", "start AS more")
+        more = (f"{name} AS more_{name}" for name in sums)
+        targets = links.selectExpr("stretch AS target", "back AS further", *more)
         # A finished link looks itself up and ignores the answer, so that nulls make no hot key.
         asking = links.withColumn("target", F.coalesce("back", "stretch"))
-        return skew_join(asking, targets, ["target"], "left").selectExpr(
-            "stretch", "further AS back", "start + nvl2(back, coalesce(more, 0), 0) AS start"
-        )
+        added = (f"{name} + nvl2(back, coalesce(more_{name}, 0), 0) AS {name}" for name in sums)
+        jumped = skew_join(asking, targets, ["target"], "left")
+        return jumped.selectExpr("stretch", "further AS back", *added)
 
     links = materialize(links)
     # Four to the power of 32 steps outreach any list whose items are 64-bit numbers.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pytest
 
@@ -27,6 +27,16 @@ def test_a_list_in_any_order_is_ranked(spark, size, block_size):
     assert rows(rank_list(links, block_size), "rank", "item") == list(enumerate(items))
 
 
+@pytest.mark.parametrize("block_size", [16, 1000])
+def test_weights_are_summed_along_the_list(spark, block_size):
+    draw = random.Random(block_size)
+    items, weights = draw.sample(range(60), 60), draw.choices([0, 1, -7, 2**55 + 1, None], k=60)
+    links = frame(spark, "item int, next int, size long", zip(items, [*items[1:], None], weights))
+    before = accumulate((weight or 0 for weight in weights), initial=0)
+    ranked = rank_list(links, block_size, ["size"])
+    assert rows(ranked, "rank", "item", "size") == list(zip(range(60), items, before))
+
+
 @pytest.mark.parametrize("part_rows", [2, 1024])
 def test_the_trie_agrees_with_plain_recursion(shuffling_spark, part_rows):
     turns = [*random_turns(250, ["é", "bb", None], ["user", "user", None], 5), *ODD_TURNS]
