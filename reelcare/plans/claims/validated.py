@@ -25,6 +25,8 @@ from reelcare.sources.releases import Release
 from reelcare.sources.tables import read_table
 from reelcare.workspace import Scratch, materialize, output_folder
 
+_RUNS = ("raw", "validated")
+
 
 class DamagedFeedError(ValueError):
     """Too many of a feed's rows are unusable for a month to be published."""
@@ -51,29 +53,19 @@ def validated_eligibility(
         return add_monthly_tables(release, scratch, data_dir, study, accepted)
 
 
-def quarantine_impact(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def quarantine_impact(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """List the patients whose eligibility changes when the quarantined claims are left out.
 
     ``raw_standing`` and ``validated_standing`` are 'eligible', 'in_study' or 'absent'. ``reasons``
-    joins the verdicts of the patient's quarantined claims that had counted for a cohort. It is empty
-    if there are none; the change then comes from the window, which ends on the anchor feed's latest
-    accepted claim. Both runs share one pass over the claims, after one that finds their windows.
+    joins the verdicts of the patient's quarantined claims that had counted for a cohort. It is
+    empty if there are none; the change then comes from the window, which ends on the anchor feed's
+    latest accepted claim. Both runs share one pass over the claims, after one to find the windows.
     """
     claims, plans = (read_table(spark, data_dir, name) for name in ("claims", "payer_plans"))
-    judged, is_accepted = with_verdict(claims, plans, study), F.col("verdict") == ACCEPTED
-    date, anchor = F.col("service_date"), judged.where(F.col("feed") == study.anchor_feed)
-    ends = anchor.agg(F.max(date), F.max(F.when(is_accepted, date))).first()
-    in_raw, in_validated = (date.between(*ClaimsWindow(e, study.window_days).bounds()) for e in ends)
-    runs = {"raw": in_raw, "validated": in_validated & is_accepted}
-
-    recent = judged.where(F.isnotnull("patient_id") & (in_raw | in_validated))
     codes = all_codes(read_table(spark, data_dir, "code_lists"), study)
-    hits = flag_claims(recent, codes, ALL_COHORTS, None)
-    flags = hits.groupBy(*IDENTITY, "verdict", *(test.alias(run) for run, test in runs.items())).agg(
-        *(F.max(cohort).alias(cohort) for cohort in ALL_COHORTS)
-    )
-    each_run = F.explode(matching_labels({run: F.col(run) for run in runs}))
-    flags = materialize(flags).withColumn("run", each_run)
+    flags = _flags_by_run(with_verdict(claims, plans, study), codes, study)
 
     def standing(run: str) -> Column:
         eligible = f"max(if(run = '{run}', final_eligible, NULL))"
@@ -82,13 +74,26 @@ def quarantine_impact(spark: SparkSession, data_dir: str, study: Study = DEFAULT
 
     identities = ever_flagged(flags, ["run", *IDENTITY], ALL_COHORTS)
     by_run = standings(identities, patient_traits(spark, data_dir), ["run"])
-    compared = by_run.groupBy("patient_id").agg(*map(standing, runs))
+    compared = by_run.groupBy("patient_id").agg(*map(standing, _RUNS))
     verdicts = F.expr("array_join(sort_array(collect_set(verdict)), ',') AS reasons")
-    reasons = flags.where(~is_accepted).groupBy("patient_id").agg(verdicts)
+    reasons = flags.where(F.col("verdict") != ACCEPTED).groupBy("patient_id").agg(verdicts)
     changed = compared.where("raw_standing <> validated_standing")
     return changed.join(reasons, "patient_id", "left").fillna("", ["reasons"])
 
 
+def _flags_by_run(judged: DataFrame, codes: DataFrame, study: Study) -> DataFrame:
+    """The cohort flags of each identity's claims of one ``verdict``, per ``run`` they count in."""
+    date, is_accepted = F.col("service_date"), F.col("verdict") == ACCEPTED
+    anchor = judged.where(F.col("feed") == study.anchor_feed)
+    ends = anchor.agg(F.max(date), F.max(F.when(is_accepted, date))).first()
+    raw, validated = (date.between(*ClaimsWindow(end, study.window_days).bounds()) for end in ends)
+    recent = judged.where(F.isnotnull("patient_id") & (raw | validated))
+    marked = recent.withColumns(dict(zip(_RUNS, (raw, validated & is_accepted))))
+    hits = flag_claims(marked, codes, ALL_COHORTS, None)
+    flags = materialize(ever_flagged(hits, [*IDENTITY, "verdict", *_RUNS], ALL_COHORTS))
+    return flags.withColumn("run", F.explode(matching_labels({run: F.col(run) for run in _RUNS})))
+
+
 def _check_feeds(judged: DataFrame, most_rejected: float) -> None:
     shares = judged.groupBy("feed").agg(F.expr(f"avg(int(verdict <> '{ACCEPTED}')) AS share"))
     worst = shares.orderBy(F.desc("share"), "feed").first()
