@@ -98,7 +98,7 @@ def _with_mended(
     if not tally[SURPLUS]:
         return judged, tally | {MENDED: 0}
     is_surplus = F.col("verdict") == SURPLUS
-    damaged = judged.where(is_surplus).selectExpr("file", "record_no", "raw", "field_count AS found")
+    damaged = judged.where(is_surplus).selectExpr("file", "record_no", "raw", "field_count found")
     retried = records._replace(rows=mend_surplus(damaged, records), unclosed=None)
     fitting = judge_records(retried, schema).where(F.col("verdict") == OK)
     outcome = {"verdict": F.lit(MENDED), "field_count": F.col("found")}

@@ -3,7 +3,7 @@
 Such a record has one reading per column: the surplus fields all belong to that column. The sound
 records of the same delivery show what each column's values look like, and a reading is as likely as
 its values' shapes are common in their columns. A record is mended only if one reading is far ahead
-of all others and holds no unheard-of shape. Everything runs in the JVM, and only counts are shuffled.
+of all others and holds no unheard-of shape. All this runs in the JVM, and shuffles only counts.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ def mend_surplus(
 
     Their ``raw`` becomes a record of the header's width, and ``mended_column`` names the column
     whose parts were joined. The shapes are counted over all ``records`` of that width; without any,
-    nothing is mended.
+    nothing is mended. Nor is a value that would start or end in a delimiter, as that delimiter is
+    more likely a stray one.
     """
     comma, width = records.dialect.delimiter, len(records.header)
     rows = compute_once(damaged, _written=written_fields(records.dialect))
@@ -64,13 +65,15 @@ def mend_surplus(
     rows = compute_once(rows, _readings=F.sort_array(F.transform("_merged", reading), False))
     best, rival = F.get("_readings", 0), F.get("_readings", 1)
     is_clear = rival.isNull() | (best["score"] - rival["score"] > math.log(least_odds))
+    chosen, value = best["at"], joined(best["at"], surplus + 1)
+    is_plausible = (best["rarest"] >= 1) & ~value.startswith(comma) & ~value.endswith(comma)
     fields = F.concat(
-        F.slice("_written", 1, best["at"]),
-        F.array(_in_quotes(joined(best["at"], surplus + 1))),
-        F.slice("_written", best["at"] + surplus + 2, width),
+        F.slice("_written", 1, chosen),
+        F.array(_in_quotes(value)),
+        F.slice("_written", chosen + surplus + 2, width),
     )
-    mended = {"raw": F.array_join(fields, comma), "mended_column": F.lit(records.header)[best["at"]]}
-    rows = rows.where(is_clear & (best["rarest"] >= 1)).withColumns(mended)
+    mended = {"raw": F.array_join(fields, comma), "mended_column": F.lit(records.header)[chosen]}
+    rows = rows.where(is_clear & is_plausible).withColumns(mended)
     return rows.select(*damaged.drop("mended_column").columns, "mended_column")
 
 

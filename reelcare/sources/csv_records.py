@@ -82,7 +82,7 @@ class Dialect:
                 raise ValueError(f"the {name} must be one of {list(known.values())}")
 
     def moves(self, lines: pa.Array) -> list[np.ndarray]:
-        """Per line, whether it ends inside quotes: if it starts outside, and if it starts inside."""
+        """Per line, whether it ends inside quotes: if it starts outside, and if inside."""
         comma, in_quotes = re.escape(self.delimiter), '(?:[^"]|"")*'
         unquoted = f'(?:[^"{comma}][^{comma}]*)?'
         opens = f'(?:(?:"{in_quotes}")?{unquoted}{comma})*"{in_quotes}'

@@ -6,10 +6,12 @@ import random
 
 import pytest
 
+from reelcare.cli import main
 from reelcare.plans.loading import load_csv
 from reelcare.sources.csv_mending import mend_surplus
 from reelcare.sources.csv_records import Dialect, read_records
 from reelcare.sources.releases import Published
+from reelcare.sources.tables import read_table
 from tests.support import checking_stored_plans, executed_plan, rows, shuffled_rows
 
 FILMS = {"id": "bigint", "title": "string", "language": "string", "year": "int", "plot": "string"}
@@ -59,6 +61,7 @@ def test_only_records_that_leave_no_doubt_are_mended(spark, tmp_path):
         [2002, "The tin, kite", "en", "soon", "The long winter"],
         [2003, "The tin kite", "en", "soon", "The long winter"],
         [2004, "The tin, kite", "en", 1999, "???"],
+        [2005, "The tin kite", "en", 1999, "The long winter,"],
     ]
     path = write(tmp_path, films(400) + damaged)
     loaded = load_csv(spark, path, "films", f"{tmp_path}/out", schema=FILMS, mend=True)
@@ -68,6 +71,7 @@ def test_only_records_that_leave_no_doubt_are_mended(spark, tmp_path):
         (2002, "surplus", 6, None, None),
         (2003, "unfit", 5, "The tin kite", "The long winter"),
         (2004, "surplus", 6, None, None),
+        (2005, "surplus", 6, None, None),
     ]
     aside = Published(spark, f"{tmp_path}/out").read("films_quarantine")
     assert rows(aside, "raw") == [(",".join(map(str, film)),) for film in damaged[1:]]
@@ -79,6 +83,14 @@ def test_columns_that_cannot_be_told_apart_are_not_guessed(spark, tmp_path, soun
     assert rows(mend_surplus(records.rows, records)) == []
 
 
+def test_a_sheet_mended_from_the_command_line_feeds_other_jobs(spark, tmp_path):
+    sheet = [(name, "PLAN", "OPT-IN") for name in ["North Star Group"] * 50 + ["Oak; Elm and Ash"]]
+    path = write(tmp_path, sheet, ["Plan name", "relation", "opt_in"], ";")
+    options = ["--output", f"{tmp_path}/out", "--delimiter", "semicolon", "--mend"]
+    main(["load", "opt_in_sheet", path, *options])
+    assert rows(read_table(spark, f"{tmp_path}/out", "opt_in_sheet")) == sheet
+
+
 def test_a_sound_delivery_has_nothing_to_mend(spark, tmp_path):
     loaded = load_csv(spark, write(tmp_path, films(2)), "films", schema=FILMS, mend=True)
     assert rows(loaded, "verdict", "mended_column") == [("ok", None)] * 2

@@ -55,9 +55,8 @@ def test_any_split_gives_the_records_of_the_standard_reader(
 @pytest.mark.parametrize("dialect", [Dialect(";", "\r"), Dialect("\t"), Dialect("|")])
 def test_other_delimiters_and_line_ends_give_back_what_was_written(spark, tmp_path, dialect):
     draw, parts = random.Random(1), ["a", ",", ";", "\t", "|", '"', "\n", "\r", "\r\n", " ", "é"]
-    written = [
-        (at, *("".join(draw.choices(parts, k=draw.randint(0, 6))) for _ in "xy")) for at in range(90)
-    ]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 6))) for _ in range(180)]
+    written = list(zip(range(90), texts[::2], texts[1::2]))
     with open(tmp_path / "in.csv", "w", encoding="utf-8", newline="") as file:
         writer = csv.writer(file, delimiter=dialect.delimiter, lineterminator=dialect.line_end)
         writer.writerows(["xy", *(record[1:] for record in written)])
@@ -90,8 +89,8 @@ def test_an_overlong_record_is_never_joined_however_the_file_is_split(
     (tmp_path / "in.csv").write_text("\n".join(["x,y", *written]))
     expected = []
     for record in written:
-        is_overlong = record in choices[-2:]
-        expected += [(raw, is_overlong) for raw in (record.split("\n") if is_overlong else [record])]
+        is_long = record in choices[-2:]
+        expected += [(raw, is_long) for raw in (record.split("\n") if is_long else [record])]
 
     session = splitting(spark, split_bytes, batch_rows)
     found = read_records(session, str(tmp_path), dialect=dialect, keep_unclosed=True)
