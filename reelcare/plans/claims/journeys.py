@@ -9,11 +9,11 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcare.operators.intervals import merge_intervals
+from reelcare.operators.itemsets import frequent_sets
 from reelcare.operators.joins import skew_join
 from reelcare.operators.ranking import first_per_group
 from reelcare.operators.stacking import stack
@@ -164,13 +164,11 @@ def frequent_diagnosis_sets(
     baskets = materialize(per_patient.select("items").repartition(tasks))
     patients = max(baskets.count(), 1)
     needed = max(min_patients, math.ceil(Fraction(str(min_support)) * patients))
-    # Half a patient less keeps floating-point error from raising the miner's threshold.
-    miner = FPGrowth(minSupport=min((needed - 0.5) / patients, 1.0))
     return (
-        miner.fit(baskets)
-        .freqItemsets.where(f"size(items) > 1 AND freq >= {needed}")
+        frequent_sets(baskets, needed)
+        .where("size(items) > 1")
         .selectExpr(
-            "array_join(sort_array(items), ',') AS code_set",
+            "array_join(items, ',') AS code_set",
             "size(items) AS set_size",
             "freq AS patient_count",
             f"freq / {patients} AS support",
