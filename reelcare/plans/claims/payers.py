@@ -73,10 +73,14 @@ def counted_claims(claims: DataFrame, since: dt.date) -> DataFrame:
     return claims.where(f"patient_id IS NOT NULL AND {is_recent}")
 
 
+def guess_order() -> list[Column | str]:
+    """The order of a patient's counted plans and methods in which the guess comes first."""
+    return [F.expr("-claim_count"), *nulls_last("plan_id", "payment_method")]
+
+
 def most_claimed(counts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each patient's plan and method with the highest ``claim_count``; null loses only a tie."""
-    order = [F.expr("-claim_count"), *nulls_last("plan_id", "payment_method")]
-    return first_per_group(counts, [*scope, "patient_id"], order)
+    return first_per_group(counts, [*scope, "patient_id"], guess_order())
 
 
 def read_claims(

@@ -1,15 +1,16 @@
 """The monthly job under other circumstances: as of past months, or without one of its feeds.
 
 The runs are not computed one by one. Claims are first reduced per patient and per set of runs that
-they count in, and only those few rows are copied to each ``run``.
+they count in. Past months in which nothing changes for a patient are worked out together, as one
+stretch from ``first_run`` to before ``stop_run``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcare.operators.joins import skew_join
@@ -26,6 +27,7 @@ from reelcare.plans.claims.payers import (
     PLAN_CHOICE,
     Feeds,
     counted_claims,
+    guess_order,
     most_claimed,
     plan_opt_in,
     read_claims,
@@ -35,6 +37,8 @@ from reelcare.plans.claims.study import DEFAULT_STUDY, NO_MATCH, OPTED_IN, Study
 from reelcare.sources.tables import read_table, replace_partitions
 from reelcare.workspace import materialize, materialize_all, output_folder
 
+_STRETCH = ("first_run", "stop_run")
+
 
 def effective_access_history(
     spark: SparkSession,
@@ -66,21 +70,45 @@ def effective_access_history(
         .join(opted_in, "plan_id")
         .withColumn("run", F.array_position(_dates(snapshots.values()), F.col("snapshot_month")))
         .selectExpr("int(run - 1) AS run", "plan_id AS final_plan", "brand")
+        .groupBy("final_plan")
+        .agg(
+            *(
+                F.collect_set(F.when(F.col("brand") == brand, F.col("run"))).alias(name)
+                for name, brand in brands.items()
+            )
+        )
     )
     eligible = _past_runs(spark, data_dir, list(snapshots), study).where("final_eligible = 1")
+    runs = F.expr("sequence(first_run, stop_run - 1)")
     access = (
-        skew_join(eligible, open_plans, ["run", "final_plan"], "left")
-        .groupBy("patient_id", months[F.col("run")].alias("run_month"))
-        .agg(*(F.max(F.col("brand").eqNullSafe(b)).alias(name) for name, b in brands.items()))
+        skew_join(eligible, open_plans, ["final_plan"], "left")
+        .groupBy("patient_id", *_STRETCH)
+        .agg(*(F.flatten(F.collect_set(F.array_intersect(n, runs))).alias(n) for n in brands))
+        .withColumn("run", F.explode(runs))
+        .select(
+            "patient_id",
+            months[F.col("run")].alias("run_month"),
+            *(F.array_contains(name, F.col("run")).alias(name) for name in brands),
+        )
     )
     folder = output_folder(spark, output_dir)
     history = replace_partitions(access, folder, "access_history", "run_month", due)
     history = history.where(F.array_contains(months, F.col("run_month")))
 
-    has_access = F.create_map(*(part for name, b in brands.items() for part in (F.lit(b), name)))
     run = (F.array_position(months, F.col("run_month")) - 1).alias("at")
-    # Each stored row tells of its own run, and of the state before the next.
-    states = "stack(2, at, true, has, false, at + 1, false, false, has)"
+    in_turn = Window.partitionBy("patient_id").orderBy("at")
+    follows = F.lag("at").over(in_turn).eqNullSafe(F.col("at") - 1)
+    linked = history.select("patient_id", run, *brands).select(
+        "*",
+        F.lead("at").over(in_turn).eqNullSafe(F.col("at") + 1).alias("stays"),
+        *((follows & F.lag(name).over(in_turn)).alias(f"had_{name}") for name in brands),
+    )
+    by_brand = [
+        F.struct(F.lit(brand).alias("brand"), F.col(n).alias("has"), F.col(f"had_{n}").alias("had"))
+        for n, brand in brands.items()
+    ]
+    # Each stored row tells of its own run, and of the next if the patient is missing from that.
+    states = "stack(2, at, true, has, had, at + 1, false, false, has AND NOT stays)"
     tests = {
         "eligible_count": "eligible",
         "access_count": "now",
@@ -89,10 +117,8 @@ def effective_access_history(
         "lost_ineligible_count": "was AND NOT eligible",
     }
     counts = (
-        history.select("patient_id", run, F.explode(has_access).alias("brand", "has"))
-        .selectExpr("patient_id", "brand", f"{states} AS (run, eligible, now, was)")
-        .groupBy("run", "brand", "patient_id")
-        .agg(*(F.max(name).alias(name) for name in ("eligible", "now", "was")))
+        linked.select("at", "stays", F.inline(F.array(*by_brand)))
+        .selectExpr("brand", f"{states} AS (run, eligible, now, was)")
         .groupBy("run", "brand")
         .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()))
     )
@@ -125,8 +151,11 @@ def eligibility_feed_impact(
     by_claim = counted_claims(paid, study.plans_since).groupBy(*PLAN_CHOICE, "claim_id")
     flags = ever_flagged(hits, [*IDENTITY, "feed"], ALL_COHORTS)
     counts = by_claim.agg(only_feed).groupBy(*PLAN_CHOICE, "feed").count()
+    counts = in_runs(counts).groupBy("run", *PLAN_CHOICE).agg(F.expr("sum(count) AS claim_count"))
+    flags = in_runs(flags).where("patient_id IS NOT NULL")
+    flags = ever_flagged(flags, ["run", *IDENTITY], ALL_COHORTS)
     outcomes = materialize(
-        _run_rows(in_runs(flags), in_runs(counts), data_dir, study)
+        _run_rows(flags, most_claimed(counts, ["run"]), ["run"], data_dir, study)
         .groupBy("patient_id", F.expr("get(run, 0) AS feed"))
         .agg(
             F.expr("max(final_eligible) AS eligible"),
@@ -156,6 +185,12 @@ def _dates(dates: Iterable[dt.date | None]) -> Column:
     return F.lit([date and date.isoformat() for date in dates]).cast("array<date>")
 
 
+def _dates_before(dates: Sequence[dt.date | None], column: str) -> Column:
+    """How many of some rising dates lie before a column's. Unknown ones come first, and count."""
+    cases = (f"WHEN {column} <= DATE '{date}' THEN {at}" for at, date in enumerate(dates) if date)
+    return F.expr(f"CASE WHEN {column} IS NULL THEN 0 {' '.join(cases)} ELSE {len(dates)} END")
+
+
 def _past_runs(
     spark: SparkSession, data_dir: str, months: list[dt.date], study: Study
 ) -> DataFrame:
@@ -164,44 +199,98 @@ def _past_runs(
     loaded = F.trunc(F.col("loaded_at").cast("date"), "month")
     anchor = claims.where(F.col("feed") == study.anchor_feed).where("service_date IS NOT NULL")
     reached = anchor.groupBy(loaded).agg(F.max("service_date")).collect()
-    ends = _dates([max((end for at, end in reached if at <= m), default=None) for m in months])
-
-    def runs_ending_before(date: Column) -> Column:
-        return F.size(F.filter(ends, lambda end: end.isNull() | (end < date)))
+    ends = [max((end for at, end in reached if at <= m), default=None) for m in months]
 
-    known_from = F.size(F.filter(_dates(months), lambda month: month < loaded))
-    date, stretch = F.col("service_date"), ("first_run", "stop_run")
+    known_from = _dates_before(months, "load_month")
     codes = all_codes(read_table(spark, data_dir, "code_lists"), study)
-    hits = flag_claims(claims.where(date.isNotNull()), codes, ALL_COHORTS, None).withColumns(
-        {
-            "first_run": F.greatest(known_from, runs_ending_before(date)),
-            "stop_run": runs_ending_before(date + (study.window_days + 1)),
-        }
+    dated = claims.where("patient_id IS NOT NULL AND service_date IS NOT NULL")
+    hits = (
+        flag_claims(dated, codes, ALL_COHORTS, None)
+        .withColumn("load_month", loaded)
+        .withColumn("first_run", F.greatest(known_from, _dates_before(ends, "service_date")))
+        .withColumn("stop_run", _dates_before(ends, f"service_date + {study.window_days + 1}"))
     )
     counts = (
         counted_claims(paid, study.plans_since)
+        .withColumn("load_month", loaded)
         .groupBy(*PLAN_CHOICE, "claim_id")
-        .agg(F.min(known_from).alias("first_run"), F.lit(len(months)).alias("stop_run"))
-        .groupBy(*PLAN_CHOICE, *stretch)
+        .agg(F.min(known_from).alias("first_run"))
+        .groupBy(*PLAN_CHOICE, "first_run")
         .count()
     )
+    parts = materialize_all(_steady_flags(hits, len(months)), _steady_guesses(counts, len(months)))
+    return _run_rows(*_cut_alike(*parts), _STRETCH, data_dir, study)
 
-    def in_runs(rows: DataFrame) -> DataFrame:
-        run = "explode(sequence(first_run, stop_run - 1)) AS run"
-        return rows.where("first_run < stop_run").selectExpr("*", run)
 
-    flags = ever_flagged(hits, [*IDENTITY, *stretch], ALL_COHORTS)
-    return _run_rows(in_runs(flags), in_runs(counts), data_dir, study)
+def _steady_flags(hits: DataFrame, runs: int) -> DataFrame:
+    """Each identity's flags, once for every stretch in which it has some and they stay the same."""
+    bits = " + ".join(f"{name} * {1 << at}" for at, name in enumerate(ALL_COHORTS))
+    # No flag is set before the first run or after the last.
+    states = (f"bit_or(if(first_run <= {n} AND {n} < stop_run, bits, 0))" for n in range(runs))
+    turns = f"filter(sequence(0, {runs}), run -> states[run] <> states[run + 1])"
+    return (
+        hits.withColumn("bits", F.expr(bits))
+        .groupBy(*IDENTITY)
+        .agg(F.expr(f"array({', '.join(['0', *states, '0'])}) AS states"))
+        .withColumn("turns", F.expr(turns))
+        .transform(_between_turns)
+        .withColumn("bits", F.expr("states[first_run + 1]"))
+        .where("bits <> 0")
+        .selectExpr(
+            *IDENTITY,
+            *_STRETCH,
+            *(f"int(getbit(bits, {at})) AS {name}" for at, name in enumerate(ALL_COHORTS)),
+        )
+    )
+
+
+def _steady_guesses(counts: DataFrame, runs: int) -> DataFrame:
+    """Each patient's guess, once for every stretch in which it stays the same.
+
+    ``counts`` has the claims that are new in ``first_run``. Totals only ever grow, so a run's guess
+    is the best of the totals that were reached until then.
+    """
+    in_turn = Window.partitionBy("patient_id").orderBy("first_run")
+    total = F.sum("count").over(Window.partitionBy(*PLAN_CHOICE).orderBy("first_run"))
+    totals = counts.repartition("patient_id").withColumn("claim_count", total).drop("count")
+    best = F.min_by(F.struct("plan_id", "payment_method"), F.struct(*guess_order()))
+    return (
+        most_claimed(totals, ["first_run"])
+        .withColumn("guess", best.over(in_turn))
+        .withColumn("earlier", F.lag("guess").over(in_turn))
+        .where(f"NOT guess <=> earlier AND first_run < {runs}")
+        .withColumn("stop_run", F.lead("first_run", 1, runs).over(in_turn))
+        .select("patient_id", *_STRETCH, "guess.*")
+    )
+
 
+def _cut_alike(flags: DataFrame, guesses: DataFrame) -> list[DataFrame]:
+    """Cut a patient's stretches wherever one of them starts or stops, so that they join as keys."""
+    edges = flags.select("patient_id", *_STRETCH).union(guesses.select("patient_id", *_STRETCH))
+    turns = F.expr("sort_array(array_union(collect_set(first_run), collect_set(stop_run)))")
+    per_patient = materialize(edges.groupBy("patient_id").agg(turns.alias("turns")))
+    within = F.expr("filter(turns, run -> run >= first_run AND run <= stop_run)")
+    joined = (skew_join(rows, per_patient, ["patient_id"]) for rows in (flags, guesses))
+    return [_between_turns(rows.withColumn("turns", within)) for rows in joined]
 
-def _run_rows(flags: DataFrame, counts: DataFrame, data_dir: str, study: Study) -> DataFrame:
-    """Each run's known patients with plans and eligibility, from partial flags and claim counts."""
+
+def _between_turns(rows: DataFrame) -> DataFrame:
+    """Copy each row to every stretch between two of its rising ``turns``."""
+    return (
+        rows.drop(*_STRETCH)
+        .selectExpr("*", "posexplode(turns) AS (turn, first_run)")
+        .withColumn("stop_run", F.expr("get(turns, turn + 1)"))
+        .where("stop_run IS NOT NULL")
+        .drop("turn", "turns")
+    )
+
+
+def _run_rows(
+    flags: DataFrame, guesses: DataFrame, scope: Sequence[str], data_dir: str, study: Study
+) -> DataFrame:
+    """The known patients with plans and eligibility, in the runs that ``scope`` tells apart."""
     spark = flags.sparkSession
-    counts = counts.groupBy("run", *PLAN_CHOICE).agg(F.expr("sum(count) AS claim_count"))
     parts = materialize_all(
-        ever_flagged(flags.where("patient_id IS NOT NULL"), ["run", *IDENTITY], ALL_COHORTS),
-        most_claimed(counts, ["run"]),
-        read_recorded_plans(spark, data_dir, study),
-        patient_traits(spark, data_dir),
+        flags, guesses, read_recorded_plans(spark, data_dir, study), patient_traits(spark, data_dir)
     )
-    return with_eligibility(member_rows(*parts, study, ["run"]))
+    return with_eligibility(member_rows(*parts, study, scope))

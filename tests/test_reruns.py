@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 from collections import defaultdict
 
@@ -11,7 +12,7 @@ import pytest
 
 from reelcare.definitions import duckdb_sql
 from reelcare.plans.claims.reruns import effective_access_history, eligibility_feed_impact
-from tests.support import connect, query, rows
+from tests.support import claim, connect, query, rows, shuffled_rows, write_tables
 
 COLUMNS = "patient_id, final_eligible, final_plan, opt_in, focus_status, rival_status"
 
@@ -43,6 +44,25 @@ def test_the_history_equals_one_run_per_month(spark, request, folder):
     assert rows(effective_access_history(spark, data)) == expected
 
 
+def test_months_in_which_nothing_changes_are_worked_out_together(spark, tmp_path):
+    patients = [str(number) for number in range(300)]
+    months = [dt.date(2022 + at // 12, at % 12 + 1, 1) for at in range(70)]
+    line = {"plan_id": "1", "loaded_at": dt.datetime(2022, 2, 1)}
+    data = write_tables(
+        tmp_path,
+        claims=[claim(patient, "2022-01-01", **line) for patient in patients],
+        patient_bmi=[{"patient_id": patient, "bmi_band": "BMI 40+"} for patient in patients],
+        code_lists=[{"code": "E66", "list_name": n} for n in ("diagnosis_list", "diagnosis_dim")],
+        formulary=[{"snapshot_month": month} for month in months],
+    )
+
+    def rerun():
+        counts = rows(effective_access_history(spark, data), "eligible_count")
+        assert counts == [(0,)] * 2 + [(300,)] * 138
+
+    assert shuffled_rows(spark, rerun) < 2 * len(patients) * len(months)
+
+
 def test_rerunning_one_month_leaves_the_others(shuffling_spark, odd_dir, tmp_path):
     def stored():
         return set(tmp_path.glob("access_history/run_month=*/part-*"))
