@@ -83,15 +83,18 @@ def current_lines(lines: DataFrame) -> DataFrame:
     Rows loaded at the same moment are ranked by their values. The result therefore does not
     depend on the order or grouping in which rows are merged.
     """
-    newest_first = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - loaded_at")
-    rank = F.struct(newest_first, *nulls_last(*_LINE_VALUES))
+    epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    # The rank holds the whole row, which therefore need not be shuffled a second time beside it.
+    rank = F.struct(F.expr(f"{epoch} - loaded_at AS age"), *nulls_last(*_LINE_VALUES))
     return (
         lines.groupBy(*LINE_KEY)
-        .agg(
-            F.min_by(F.struct(*_LINE_VALUES, "loaded_at"), rank).alias("latest"),
-            F.expr("min(first_loaded_at) AS first_loaded_at"),
+        .agg(F.min(rank).alias("latest"), F.expr("min(first_loaded_at) AS first_loaded_at"))
+        .selectExpr(
+            *LINE_KEY,
+            *(f"latest.{name}" for name in _LINE_VALUES),
+            f"{epoch} - latest.age AS loaded_at",
+            "first_loaded_at",
         )
-        .select(*LINE_KEY, "latest.*", "first_loaded_at")
     )
 
 

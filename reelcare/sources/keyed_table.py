@@ -7,12 +7,13 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelcare.operators.joins import skew_join
 from reelcare.operators.ranking import top_with_ties
+from reelcare.operators.stacking import stack
 from reelcare.sources import files
 from reelcare.sources.bucketed import few_values, read_bucketed, write_bucketed
 from reelcare.workspace import shuffle_partitions
@@ -27,7 +28,8 @@ class KeyedTable:
     """Parquet folders in which the latest write for a key replaces all rows of that key.
 
     The first folder is the base, which is bucketed: a read or a merge never shuffles it, and one of
-    few keys opens only their buckets.
+    few keys opens only their buckets. A merge of many keys stores its changes in the same buckets,
+    so that later merges do not shuffle those either.
 
     A write adds one folder with only the changed keys, and then a commit file that lists the
     folders in force. Readers follow the newest commit file, so they never see half a write.
@@ -81,13 +83,34 @@ class KeyedTable:
         if wanted is None:
             return _visible(self._overlaid(commit, self._changes(commit)))
         keys = wanted.select(*self._lookup).distinct()
-        rows = self._in_slots_of(commit, keys)
+        rows = self._in_slots_of(commit, keys, self._few_slots(commit, keys))
         return skew_join(rows, keys, self._lookup, "left_semi", match_nulls=True)
 
     def upsert(self, rows: DataFrame, label: str, note: str | None = None) -> None:
         """Replace the stored rows of every key that occurs in ``rows``."""
+        if not self.has_applied(label):
+            self._write(rows, label, note, is_large=False)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        label: str,
+        note: str | None = None,
+    ) -> None:
+        """Upsert ``combine`` of the changes and the stored rows that have their keys.
+
+        ``changes`` is read more than once. ``combine`` must leave a key without changes as it is.
+        """
         if self.has_applied(label):
             return
+        few = None
+        if commit := self._latest_commit():
+            few = self._few_slots(commit, changes)
+            changes = self._in_slots_of(commit, changes, few).unionByName(changes)
+        self._write(combine(changes), label, note, is_large=few is None)
+
+    def _write(self, rows: DataFrame, label: str, note: str | None, is_large: bool) -> None:
         commit = self._latest_commit()
         version, earlier = (commit["version"] + 1, commit["folders"]) if commit else (0, [])
         marks = {REMOVED: F.lit(False), _VERSION: F.lit(version), _SLOT: F.xxhash64(*self._lookup)}
@@ -97,14 +120,19 @@ class KeyedTable:
 
         folder = f"rows-{version:010d}-{uuid.uuid4().hex}"
         buckets = commit["buckets"] if kept else shuffle_partitions(rows.sparkSession)
-        if kept:
+        bucketed = [name for name in kept if name in commit.get("bucketed", ())]
+        if kept and not is_large:
             rows.write.parquet(f"{self._path}/{folder}")
         else:
-            rows = rows.repartition(buckets, _SLOT)
-            write_bucketed(rows, f"{self._path}/{folder}", _SLOT, buckets)
+            # Hashes do not compress, so the slot is worked out anew after the shuffle.
+            dealt = rows.drop(_SLOT).repartition(buckets, marks[_SLOT])
+            dealt = dealt.withColumn(_SLOT, marks[_SLOT])
+            write_bucketed(dealt, f"{self._path}/{folder}", _SLOT, buckets)
+            bucketed.append(folder)
         content = {
             "version": version,
             "folders": [*kept, folder],
+            "bucketed": bucketed,
             "buckets": buckets,
             "schema": rows.schema.jsonValue(),
             "note": note,
@@ -115,21 +143,6 @@ class KeyedTable:
         if folds:
             self._expire_all_but({*earlier, folder})
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        label: str,
-        note: str | None = None,
-    ) -> None:
-        """Upsert ``combine`` of the changes and the stored rows that have their keys.
-
-        ``changes`` is read more than once. ``combine`` must leave a key without changes as it is.
-        """
-        if commit := self._latest_commit():
-            changes = self._in_slots_of(commit, changes).unionByName(changes)
-        self.upsert(combine(changes), label, note)
-
     def _commit_file(self, label: str) -> str | None:
         return files.last_match(self._spark, f"{self._path}/commits/{'[0-9]' * 10}-{label}")
 
@@ -137,14 +150,23 @@ class KeyedTable:
         path = self._commit_file("*")
         return json.loads(files.read_text(self._spark, path)) if path else None
 
-    def _base(self, commit: dict) -> DataFrame:
-        path, schema = f"{self._path}/{commit['folders'][0]}", StructType.fromJson(commit["schema"])
+    def _bucketed(self, commit: dict, folder: str) -> DataFrame:
+        path, schema = f"{self._path}/{folder}", StructType.fromJson(commit["schema"])
         return read_bucketed(self._spark, path, schema, _SLOT, commit["buckets"])
 
-    def _changes(self, commit: dict) -> DataFrame | None:
-        paths = [f"{self._path}/{folder}" for folder in commit["folders"][1:]]
+    def _base(self, commit: dict) -> DataFrame:
+        return self._bucketed(commit, commit["folders"][0])
+
+    def _changes(self, commit: dict) -> list[DataFrame]:
+        """The folders after the base: each bucketed one by itself, and the others as one frame."""
+        folders, bucketed = commit["folders"][1:], commit.get("bucketed", ())
+        parts = [self._bucketed(commit, folder) for folder in folders if folder in bucketed]
+        paths = [f"{self._path}/{folder}" for folder in folders if folder not in bucketed]
         reader = self._spark.read.schema(StructType.fromJson(commit["schema"]))
-        return reader.parquet(*paths) if paths else None
+        return [*parts, reader.parquet(*paths)] if paths else parts
+
+    def _few_slots(self, commit: dict, rows: DataFrame) -> list | None:
+        return few_values(rows.select(F.xxhash64(*self._lookup)), commit["buckets"])
 
     def _slots(self, commit: dict, rows: DataFrame) -> DataFrame:
         slots = rows.select(F.xxhash64(*self._lookup).alias(_SLOT)).distinct()
@@ -153,47 +175,55 @@ class KeyedTable:
     def _latest(self, rows: DataFrame) -> DataFrame:
         return top_with_ties(rows, self._keys, [F.desc(_VERSION)])
 
-    def _in_slots_of(self, commit: dict, rows: DataFrame) -> DataFrame:
-        few = few_values(rows.select(F.xxhash64(*self._lookup)), commit["buckets"])
-
+    def _in_slots_of(self, commit: dict, rows: DataFrame, few: list | None) -> DataFrame:
         def narrowed(stored: DataFrame) -> DataFrame:
             if few is None:
                 return stored.join(self._slots(commit, rows), _SLOT, "left_semi")
             return stored.where(F.col(_SLOT).isin(few))
 
-        found, changes = narrowed(self._base(commit)), self._changes(commit)
-        if changes is not None:
-            found = self._latest(found.unionByName(narrowed(changes)))
-        return _visible(found)
+        found = [narrowed(part) for part in (self._base(commit), *self._changes(commit))]
+        return _visible(self._latest(stack(found)) if len(found) > 1 else found[0])
 
-    def _overlaid(self, commit: dict, changes: DataFrame | None) -> DataFrame:
+    def _overlaid(self, commit: dict, parts: list[DataFrame]) -> DataFrame:
         """The base with changes on top.
 
-        Where a slot stands for one key, the base is scanned once, and a reader's filter reaches
-        that scan. Otherwise the rows that share a slot with a change are fetched again and ranked.
+        Where a slot stands for one key, the base is scanned once, a reader's filter reaches that
+        scan, and of bucketed changes only the keys are shuffled. Otherwise the rows that share a
+        slot with a change are fetched again and ranked.
         """
         base = self._base(commit)
-        if changes is None:
+        if not parts:
             return base
+        changes = stack(parts)
         if self._lookup == self._keys:
             key = F.struct(*self._keys)
-            changed = changes.select(F.col(_SLOT).alias("_changed_slot"), key.alias("_changed"))
-            changed = changed.repartition(commit["buckets"], "_changed_slot").distinct()
-            # An equality would become a further join key, by which the base is not bucketed.
+            writes = changes.groupBy(*self._keys).agg(
+                F.min(_VERSION).alias("_first"), F.max(_VERSION).alias("_last")
+            )
+            # An equality would become a further join key, by which the rows are not bucketed.
             is_same = key.between(F.col("_changed"), F.col("_changed"))
-            kept = base.join(changed, F.expr(f"{_SLOT} = _changed_slot") & is_same, "left_anti")
-            return kept.unionByName(self._latest(changes))
+            is_replaced = F.expr(f"{_SLOT} = _changed_slot AND {_VERSION} < _last") & is_same
+
+            def kept(rows: DataFrame, matters: Column) -> DataFrame:
+                changed = writes.where(matters).select(
+                    F.xxhash64(*self._keys).alias("_changed_slot"), key.alias("_changed"), "_last"
+                )
+                changed = changed.repartition(commit["buckets"], "_changed_slot")
+                return rows.join(changed, is_replaced, "left_anti")
+
+            rewritten = F.expr("_first < _last")
+            return stack([kept(base, F.lit(True)), *(kept(part, rewritten) for part in parts)])
         slots = self._slots(commit, changes)
         touched = self._latest(base.join(slots, _SLOT, "left_semi").unionByName(changes))
         return base.join(slots, _SLOT, "left_anti").unionByName(touched)
 
     def _folded(self, commit: dict, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows of a write that takes the place of many folders, and the folders that stay."""
-        changes = self._changes(commit).unionByName(rows)
+        changes = [*self._changes(commit), rows]
         paths = (f"{self._path}/{folder}" for folder in commit["folders"])
         base_size, *sizes = (files.extent(self._spark, path).size for path in paths)
         if 2 * sum(sizes) < base_size:
-            return self._latest(changes), commit["folders"][:1]
+            return self._latest(stack(changes)), commit["folders"][:1]
         return self._overlaid(commit, changes).where(f"NOT {REMOVED}"), []
 
     def _expire_all_but(self, recent: set[str]) -> None:

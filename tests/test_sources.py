@@ -325,6 +325,24 @@ def test_neither_a_merge_nor_a_read_shuffles_the_stored_base(shuffling_spark, tm
     assert shuffled_rows(shuffling_spark, merge_and_read) < 100
 
 
+def test_large_deliveries_are_not_shuffled_again_by_later_merges(shuffling_spark, tmp_path):
+    spark = shuffling_spark
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+
+    def add(values):
+        return values.groupBy("key").agg(F.sum("n").cast("int").alias("n"))
+
+    def deliver(start, stop):
+        keys = spark.range(start, stop).selectExpr("nullif(string(id), '50') AS key", "1 AS n")
+        table.merge(keys, add, f"{start}-{stop}")
+
+    for span in ((0, 60), (40, 10_000), (50, 51), (9_990, 20_000)):
+        deliver(*span)
+    assert shuffled_rows(spark, lambda: deliver(50, 150)) < 1000
+    assert rows(table.read().groupBy("n").count()) == [(1, 19_880), (2, 110), (3, 9), (4, 1)]
+    assert rows(table.read().where("key IS NULL")) == [(None, 4)]
+
+
 def test_a_merge_of_one_key_reads_one_bucket(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(spark.range(800).selectExpr("string(id) AS key", "1 AS n"), "base")
