@@ -1,7 +1,7 @@
 """Dense vectors for items: learning them from sparse features, and finding near ones.
 
-Spark does the sparse products and forms the blocks. NumPy only sees one batch or one block of
-bounded size at a time.
+Spark does the sparse products and forms the regions. NumPy only sees one batch, one region or one
+sample of bounded size at a time.
 """
 
 from __future__ import annotations
@@ -18,15 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcare.operators.joins import skew_join
-from reelcare.operators.ordering import with_place
 from reelcare.operators.ranking import top_per_group
 from reelcare.workspace import materialize
 
 # Executors get the NumPy helpers with the task, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SIGNATURE_BITS = 48
-_ORDERINGS_PER_PASS = 6
+# A pass shuffles each vector once per dealing. Ordering a region anew costs no further shuffle.
+_DEALINGS_PER_PASS = 2
+_ORDERINGS_PER_DEALING = 3
+_BLOCKS_PER_REGION = 32
+_SAMPLED_PER_REGION = 256
+_MOST_SAMPLED = 1 << 17
 
 
 class Neighbours(NamedTuple):
@@ -51,9 +54,11 @@ def latent_vectors(entries: DataFrame, dimensions: int, passes: int = 1) -> Data
         return vectors.groupBy(key).agg(F.expr(f"array({sums}) AS vector"))
 
     start = ", ".join(f"hash(feature, {at}) / {2**31}" for at in range(dimensions))
-    items = product(entries.selectExpr("*", f"array({start}) AS vector"), "id")
+    # Entries are far smaller than partial sums of their vectors, so they are shuffled instead.
+    by_item = entries.where("id IS NOT NULL").repartition("id")
+    items = product(by_item.selectExpr("*", f"array({start}) AS vector"), "id")
     for _ in range(passes):
-        directions = materialize(product(skew_join(entries, items, ["id"]), "feature"))
+        directions = materialize(product(by_item.join(items, "id"), "feature"))
         basis = directions.select("feature", _times(_whitening(directions, dimensions)))
         items = product(skew_join(entries, basis, ["feature"]), "id")
     length = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"
@@ -66,23 +71,31 @@ def nearest_vectors(
 ) -> Neighbours:
     """About the ``k`` nearest of each unit vector in a stored table.
 
-    Items are sorted by the sides of random hyperplanes that they lie on, which brings near ones
-    together, and searched in blocks of equal size; so no crowd of like items makes a large block.
+    Items are halved again and again along random directions in which they differ much, which keeps
+    near ones together, and searched in blocks of equal size; so no crowd of like items makes a
+    large block. The first cuts are fitted on a sample and deal all items into regions, one per
+    group of a shuffle. The later ones are made within a region.
     A sample of ``probes`` items is also searched exactly, and orderings are added until its recall
     exceeds ``min_recall`` by two standard errors.
     """
     if not 0 <= min_recall <= 1:
         raise ValueError("min_recall must lie between 0 and 1")
     truth, found, passes = _exact_cosines(items, k, probes), None, 0
+    size = items.count()
+    depth = _halvings(size, block_size * _BLOCKS_PER_REGION)
+    stride = max(math.ceil(size / min(_SAMPLED_PER_REGION << depth, _MOST_SAMPLED)), 1)
+    # The lot tells equal vectors apart, so that a cut can pass through a crowd of them.
+    items = items.selectExpr("id", "vector", "hash(id) AS lot")
+    sample = items.where(f"pmod(xxhash64(id), {stride}) = 0").toArrow()
     while True:
-        pairs = _block_neighbours(items, k, block_size, seed=passes)
+        pairs = _block_neighbours(_dealt(items, sample, depth, passes), k, block_size, passes)
         pairs = pairs if found is None else pairs.unionByName(found.drop("place"))
         pairs = pairs.groupBy("id", "other_id").agg(F.expr("max(cosine) AS cosine"))
         found = materialize(top_per_group(pairs, ["id"], [F.desc("cosine"), "other_id"], k))
         passes += 1
         recall, error = _recall(found, truth)
         if recall - 2 * error >= min_recall:
-            return Neighbours(found, recall, passes * _ORDERINGS_PER_PASS)
+            return Neighbours(found, recall, passes * _DEALINGS_PER_PASS * _ORDERINGS_PER_DEALING)
 
 
 def _exact_cosines(items: DataFrame, k: int, probes: int) -> DataFrame:
@@ -118,35 +131,91 @@ def _pair_schema(items: DataFrame) -> str:
     return f"id {id_type}, other_id {id_type}, cosine double"
 
 
-def _block_neighbours(items: DataFrame, k: int, block_size: int, seed: int) -> DataFrame:
-    """Each item's nearest within its block, for one set of orderings."""
-
-    def search(block: pa.Table) -> pa.Table:
-        block = block.sort_by("id")
-        vectors = _to_matrix(block["vector"].combine_chunks())
-        cosines = vectors @ vectors.T
-        np.fill_diagonal(cosines, -np.inf)
-        own = np.arange(len(vectors))
-        others, found = np.empty((2, min(k, len(own) - 1), len(own)))
-        for place in range(len(others)):
-            others[place] = best = cosines.argmax(axis=1)
-            found[place] = cosines[own, best]
-            cosines[own, best] = -np.inf
-        return pa.table(
-            {
-                "id": block["id"].take(np.tile(own, len(others))),
-                "other_id": block["id"].take(others.ravel().astype(int)),
-                "cosine": found.ravel().round(9),
-            }
-        )
-
-    signed = items.select("*", F.posexplode(_signatures(seed)).alias("ordering", "signature"))
-    return (
-        with_place(signed, ["ordering"], ["signature", "id"])
-        .selectExpr("id", "vector", "ordering", f"(place - 1) DIV {block_size} AS block")
-        .groupBy("ordering", "block")
-        .applyInArrow(search, _pair_schema(items))
-    )
+def _dealt(items: DataFrame, sample: pa.Table, depth: int, seed: int) -> DataFrame:
+    """Each item once per ``dealing``, with the ``region`` that cuts through the sample give it."""
+    rng = np.random.default_rng(seed)
+    points = _to_points(sample["vector"], sample["lot"]) if len(sample) else None
+    trees = [[] if points is None else _cuts(points, depth, rng) for _ in range(_DEALINGS_PER_PASS)]
+
+    @F.arrow_udf("array<bigint>")
+    def regions(vectors: pa.Array, lots: pa.Array) -> pa.Array:
+        rows = _to_points(vectors, lots)
+        return _to_lists(np.column_stack([_leaves(rows, tree) for tree in trees]))
+
+    return items.select("*", F.posexplode(regions("vector", "lot")).alias("dealing", "region"))
+
+
+def _block_neighbours(dealt: DataFrame, k: int, block_size: int, seed: int) -> DataFrame:
+    """Each item's nearest within its blocks, for several orderings of every region."""
+
+    def search(region: pa.Table) -> pa.Table:
+        region = region.sort_by("id")
+        rng = np.random.default_rng([seed, region["dealing"][0].as_py(), len(region)])
+        points, found = _to_points(region["vector"], region["lot"]), []
+        for _ in range(_ORDERINGS_PER_DEALING):
+            leaves = _leaves(points, _cuts(points, _halvings(len(points), block_size), rng))
+            blocks = (np.flatnonzero(leaves == leaf) for leaf in np.unique(leaves))
+            found += [_nearest_within(points[block, :-1], block, k) for block in blocks]
+        own, others, cosines = map(np.concatenate, zip(*found))
+        _, kept = np.unique(own * len(points) + others, return_index=True)
+        kept = kept[np.lexsort((-cosines[kept], own[kept]))]
+        kept = kept[np.arange(len(kept)) - np.searchsorted(own[kept], own[kept]) < k]
+        ids = region["id"].take(own[kept]), region["id"].take(others[kept])
+        return pa.table([*ids, cosines[kept]], ["id", "other_id", "cosine"])
+
+    return dealt.groupBy("dealing", "region").applyInArrow(search, _pair_schema(dealt))
+
+
+def _nearest_within(vectors: np.ndarray, names: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Every row's name, those of its ``k`` nearest rows, and their cosines."""
+    cosines = vectors @ vectors.T.copy()
+    np.fill_diagonal(cosines, -np.inf)
+    own = np.arange(len(vectors))
+    others, found = np.empty((2, min(k, len(own) - 1), len(own)))
+    for place in range(len(others)):
+        others[place] = best = cosines.argmax(axis=1)
+        found[place] = cosines[own, best]
+        cosines[own, best] = -np.inf
+    return np.tile(names, len(others)), names[others.ravel().astype(int)], found.ravel().round(9)
+
+
+def _halvings(size: int, most: int) -> int:
+    return (max(math.ceil(size / most), 1) - 1).bit_length()
+
+
+def _cuts(points: np.ndarray, depth: int, rng: np.random.Generator) -> list[np.ndarray]:
+    """A balanced tree: per level and node, a direction and then its points' median along that."""
+    levels, nodes = [], np.zeros(len(points), np.int64)
+    for level in range(depth):
+        cuts = np.zeros((1 << level, points.shape[1] + 1))
+        ends = np.bincount(nodes, minlength=len(cuts)).cumsum()
+        for cut, members in zip(cuts, np.split(points[nodes.argsort(kind="stable")], ends)):
+            if len(members):
+                some = members[rng.integers(len(members), size=_SAMPLED_PER_REGION), :-1]
+                some -= some.mean(axis=0)
+                direction = some.T @ (some @ rng.normal(size=some.shape[1]))
+                cut[:-1] = *direction / (np.linalg.norm(direction) or 1), 1
+                cut[-1] = np.median(members @ cut[:-1])
+        levels.append(cuts)
+        nodes = _children(points, nodes, cuts)
+    return levels
+
+
+def _children(points: np.ndarray, nodes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    return 2 * nodes + (np.einsum("ij,ij->i", points, cuts[nodes, :-1]) > cuts[nodes, -1])
+
+
+def _leaves(points: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
+    nodes = np.zeros(len(points), np.int64)
+    for cuts in levels:
+        nodes = _children(points, nodes, cuts)
+    return nodes
+
+
+def _to_points(vectors: pa.Array | pa.ChunkedArray, lots: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The vectors, with their lots as a last component that is too small to decide but a tie."""
+    whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return np.column_stack([_to_matrix(whole), lots.to_numpy() * 1e-15])
 
 
 def _to_matrix(vectors: pa.Array) -> np.ndarray:
@@ -182,14 +251,3 @@ def _whitening(directions: DataFrame, dimensions: int) -> np.ndarray:
     strengths, axes = np.linalg.eigh(gram)
     is_real = strengths > strengths.max() * 1e-12
     return axes[:, is_real] / np.sqrt(strengths[is_real]) @ axes[:, is_real].T
-
-
-def _signatures(seed: int) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def sign(vectors: pa.Array) -> pa.Array:
-        rows, count = _to_matrix(vectors), _ORDERINGS_PER_PASS * _SIGNATURE_BITS
-        planes = np.random.default_rng(seed).normal(size=(rows.shape[1], count))
-        sides = (rows @ planes > 0).reshape(len(rows), -1, _SIGNATURE_BITS)
-        return _to_lists(sides @ (1 << np.arange(_SIGNATURE_BITS)))
-
-    return sign("vector")

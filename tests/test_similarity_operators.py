@@ -13,7 +13,7 @@ from reelcare.operators.neighbours import nearest_neighbours
 from reelcare.operators.overlap import jaccard_pairs
 from reelcare.operators.spelling import edit_distance_join
 from reelcare.operators.vectors import latent_vectors, nearest_vectors
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, frame, rows, shuffled_bytes
 
 
 def test_neighbours_are_exact_when_blocks_are_crowded(spark):
@@ -110,6 +110,17 @@ def test_the_vector_search_goes_on_until_its_recall_is_reached(spark):
     assert found.recall == pytest.approx(recall, abs=0.02)
 
 
+def test_a_vector_is_shuffled_less_than_once_per_ordering_also_in_a_crowd(spark):
+    vectors = np.random.default_rng(7).normal(size=(21, 200)).repeat([100] * 20 + [3000], axis=0)
+    vectors[:2000] += np.random.default_rng(8).normal(scale=0.1, size=(2000, 200))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    items, results = frame(spark, "id int, vector array<double>", enumerate(vectors.tolist())), []
+    moved = shuffled_bytes(spark, lambda: results.append(nearest_vectors(items, 5, block_size=128)))
+    (found,) = results
+    assert moved < found.orderings * vectors[:2000].nbytes
+    assert rows(found.rows.where("id >= 2000"), "cosine") == [(1.0,)] * 15_000
+
+
 def test_latent_vectors_bring_items_together_that_share_nothing(spark):
     rng = random.Random(5)
     features = {
