@@ -15,22 +15,25 @@ from pyspark.sql import functions as F
 from reelcare.sources import files
 from reelcare.sources.arrivals import read_arrivals
 from reelcare.sources.keyed_table import KeyedTable
-from reelcare.workspace import output_folder
+from reelcare.workspace import output_folder, shuffle_partitions
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+# A task's share of a batch. Its rows take some twenty times their stored size in an aggregation.
+_TASK_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
 class StreamSettings:
     """How a stream divides its work. None of this changes its rows.
 
-    :ivar batch_bytes: the input of one batch, which is all that a stop can lose.
+    :ivar batch_bytes: the input of one batch, which is all that a stop can lose. Without it, a
+        batch takes 16 MB per state partition, so a longer backlog needs no more memory per task.
     :ivar replay_batches: the fewest batches for a table that is not a folder of Parquet files.
     :ivar state_partitions: fixed by a stream's first run. Without it, the session's own number
         of shuffle partitions holds if one is set, and else there is one per core.
     """
 
-    batch_bytes: int = 8 << 30
+    batch_bytes: int | None = None
     replay_batches: int = 3
     state_partitions: int | None = None
 
@@ -60,7 +63,8 @@ class StreamJob:
 
     def source(self, data_dir: str, table: str, *columns: str) -> DataFrame:
         """The job's one streaming input."""
-        sizes = self._settings.batch_bytes, self._settings.replay_batches
+        fitting = _TASK_BYTES * shuffle_partitions(self._streaming)
+        sizes = self._settings.batch_bytes or fitting, self._settings.replay_batches
         return read_arrivals(self._streaming, data_dir, table, columns, self.folder, *sizes)
 
     def table(self, name: str, keys: Sequence[str], lookup: Sequence[str] = ()) -> KeyedTable:

@@ -13,6 +13,7 @@ from reelcare.definitions import duckdb_sql
 from reelcare.jobs import JOBS
 from reelcare.sources import files
 from reelcare.sources.schemas import SCHEMAS
+from reelcare.streaming import runner
 from reelcare.streaming.patient_streams import (
     stream_fills_after_diagnosis,
     stream_patient_cohorts,
@@ -125,6 +126,19 @@ def test_a_single_file_is_streamed_in_batches_and_must_not_change(spark, tmp_pat
         stream_distinct_claims(session, data, str(tmp_path))
 
 
+@pytest.mark.parametrize(("partitions", "batches"), [(1, 4), (2, 2)])
+def test_a_backlog_is_cut_into_batches_that_fit_the_state_partitions(
+    spark, tmp_path, monkeypatch, partitions, batches
+):
+    landing = Landing(tmp_path, "claims")
+    paths = [landing.deliver(claim(str(number % 3), "2024-01-01")) for number in range(4)]
+    monkeypatch.setattr(runner, "_TASK_BYTES", paths[0].stat().st_size + 100)
+    settings = StreamSettings(state_partitions=partitions)
+    guesses = JOBS["stream_best_guess_plan"](spark, landing.data, landing.out, settings=settings)
+    assert rows(guesses, "patient_id", "claim_count") == [("0", 1), ("1", 1), ("2", 1)]
+    assert len(list(tmp_path.glob("out/best_guess_plan/progress/commits/[0-9]*"))) == batches
+
+
 def test_memberships_follow_the_moving_window(spark, tmp_path):
     landing = Landing(tmp_path, "claims", code_lists=CODES)
 
