@@ -7,15 +7,21 @@ from collections.abc import Mapping
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    # Joins count on adaptive execution to split hot keys and to broadcast by measured size.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Stream state never expires, so it belongs on disk.
+# Stream state never expires, so it belongs on disk.
+STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored keys costs a read before every write, and serves only a metric.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+DEFAULTS = {
+    # Joins count on adaptive execution to split hot keys and to broadcast by measured size.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    **STATE_STORE,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The longer jobs compile more than the default of 100 classes, and would evict their own.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -1,7 +1,7 @@
 """What all streaming jobs share: their folder, their trigger and exactly-once batches.
 
 No job sets a watermark. Claims arrive years late and must still count, so state is kept for
-good; ``build_session`` puts it in RocksDB, off the heap.
+good. It lies in RocksDB, off the heap, unless the session names another store.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcare.session import STATE_STORE
 from reelcare.sources import files
 from reelcare.sources.arrivals import read_arrivals
 from reelcare.sources.keyed_table import KeyedTable
@@ -20,6 +21,8 @@ from reelcare.workspace import output_folder, shuffle_partitions
 _PARTITIONS = "spark.sql.shuffle.partitions"
 # A task's share of a batch. Its rows take some twenty times their stored size in an aggregation.
 _TASK_BYTES = 16 << 20
+# What holds unless the caller's session sets it. A task that scans also aggregates what it reads.
+_DEFAULTS = {**STATE_STORE, "spark.sql.files.maxPartitionBytes": _TASK_BYTES}
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,8 @@ class StreamJob:
         self._spark, self._streaming = spark, spark.newSession()
         own = spark.conf.getAll
         inherited = own.get(_PARTITIONS, spark.sparkContext.defaultParallelism)
-        for setting, value in {**own, _PARTITIONS: settings.state_partitions or inherited}.items():
+        chosen = {**_DEFAULTS, **own, _PARTITIONS: settings.state_partitions or inherited}
+        for setting, value in chosen.items():
             if spark.conf.isModifiable(setting):
                 self._streaming.conf.set(setting, value)
 

@@ -39,7 +39,10 @@ def shuffling_spark(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    session.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+    )
     return session
 
 

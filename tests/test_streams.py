@@ -139,6 +139,24 @@ def test_a_backlog_is_cut_into_batches_that_fit_the_state_partitions(
     assert len(list(tmp_path.glob("out/best_guess_plan/progress/commits/[0-9]*"))) == batches
 
 
+def test_a_foreign_session_gets_bounded_scans_and_state_on_disk(spark, tmp_path):
+    session, landing = spark.newSession(), Landing(tmp_path, "claims")
+    session.conf.unset(store := "spark.sql.streaming.stateStore.providerClass")
+    landing.deliver(claim("1", "2024-01-01"))
+    assert stream_distinct_claims(session, landing.data, landing.out).count() == 1
+    assert "RocksDBStateStore" in (tmp_path / "out/distinct_claims/progress/offsets/0").read_text()
+    assert "HDFSBacked" in session.conf.get(store)
+
+    def scan_bytes():
+        job = runner.StreamJob(session, "scan", landing.out, StreamSettings())
+        streaming = job.source(landing.data, "claims").sparkSession
+        return streaming.conf.get("spark.sql.files.maxPartitionBytes")
+
+    assert scan_bytes() == str(16 << 20)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    assert scan_bytes() == "1m"
+
+
 def test_memberships_follow_the_moving_window(spark, tmp_path):
     landing = Landing(tmp_path, "claims", code_lists=CODES)
 
