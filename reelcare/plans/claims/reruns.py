eligibility_feed_impact: work out a patient's runs together

Symptom: eligibility_feed_impact shuffled 547 MB for 0.05 GB of input.
Evidence: Plan counts and cohort flags were copied to every run and then regrouped, in three shuffles of 81, 130 and 30 MB; the runs were then stored and joined to themselves.
Fix: Runs are numbered, and rows are copied to them only after they are gathered by patient or identity, so each run's flags and guess need no further shuffle. A window compares a patient's runs in place of the self-join. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 940 -> 839 s, shuffle 5.43 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.68 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 671 -> 570 MB; at 6 GB of input CPU 4070 -> 2752 s, shuffle 38.29 -> 20.06 GB, spill 1.53 -> 0.00 GB, read 4.64 -> 4.06 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 1195 -> 604 MB; with hot keys, at 1 GB of input CPU 1132 -> 800 s, shuffle 5.56 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.68 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 671 -> 570 MB.

@@ -35,7 +35,7 @@ from reelcare.plans.claims.payers import (
 )
 from reelcare.plans.claims.study import DEFAULT_STUDY, NO_MATCH, OPTED_IN, Study
 from reelcare.sources.tables import read_table, replace_partitions
-from reelcare.workspace import materialize, materialize_all, output_folder
+from reelcare.workspace import materialize, materialize_all, output_folder, shuffle_partitions
 
 _STRETCH = ("first_run", "stop_run")
 
@@ -138,47 +138,75 @@ def eligibility_feed_impact(
     """
     claims, paid = read_claims(spark, data_dir, feeds, study)
     names = materialize(claims.select("feed").distinct())
-    absent = names.agg(F.collect_list("feed")).scalar()
-    # A run is named by the feed that it lacks, and the full run by an empty list.
-    runs = F.expr("array(array()) || transform(array_except(absent, array(feed)), f -> array(f))")
-
-    def in_runs(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("absent", absent).withColumn("run", F.explode(runs))
+    listed = [name for (name,) in names.dropna().collect()]
+    # Feeds are numbered from 1. A run has the number of the feed that it lacks, the full run 0.
+    number = F.array_position(F.lit(listed).cast("array<string>"), F.col("feed")).cast("int")
+    runs = list(range(len(listed) + 1))
 
     codes = all_codes(read_table(spark, data_dir, "code_lists"), study)
     hits = flag_claims(claims, codes, ALL_COHORTS, claims_window(claims, study))
+    counted = counted_claims(paid, study.plans_since)
+    flags = _flags_by_run(hits.withColumn("feed", number), runs)
+    guesses = _guesses_by_run(counted.withColumn("feed", number), runs)
+    totals = materialize(_run_totals(_run_rows(flags, guesses, ["run"], data_dir, study)))
+
+    def shortfall(count: str) -> Column:
+        in_full = totals.where("run = 0").select(count).scalar()
+        return F.coalesce(in_full, F.lit(0)) - F.col(count)
+
+    by_feed = names.withColumn("run", number).join(totals, "run", "left").fillna(0)
+    return by_feed.select(
+        "feed",
+        "patient_count",
+        "eligible_count",
+        shortfall("patient_count").alias("lost_patients"),
+        (shortfall("eligible_count") + F.col("gained_eligible")).alias("lost_eligible"),
+        "gained_eligible",
+        "plan_changed",
+    )
+
+
+def _flags_by_run(hits: DataFrame, runs: list[int]) -> DataFrame:
+    """Each known identity's flags in each run. Rows are copied to runs after the last shuffle."""
+    by_feed = ever_flagged(hits.where("patient_id IS NOT NULL"), [*IDENTITY, "feed"], ALL_COHORTS)
+    copies = _gathered(by_feed, *IDENTITY).withColumn("run", F.explode(F.lit(runs)))
+    return ever_flagged(copies.where("NOT run <=> feed"), ["run", *IDENTITY], ALL_COHORTS)
+
+
+def _guesses_by_run(claims: DataFrame, runs: list[int]) -> DataFrame:
+    """As ``_flags_by_run``, for guesses. A run lacks only the claims that no other feed has."""
     only_feed = F.expr("if(min(feed) = max(feed), min(feed), NULL) AS feed")
-    by_claim = counted_claims(paid, study.plans_since).groupBy(*PLAN_CHOICE, "claim_id")
-    flags = ever_flagged(hits, [*IDENTITY, "feed"], ALL_COHORTS)
-    counts = by_claim.agg(only_feed).groupBy(*PLAN_CHOICE, "feed").count()
-    counts = in_runs(counts).groupBy("run", *PLAN_CHOICE).agg(F.expr("sum(count) AS claim_count"))
-    flags = in_runs(flags).where("patient_id IS NOT NULL")
-    flags = ever_flagged(flags, ["run", *IDENTITY], ALL_COHORTS)
-    outcomes = materialize(
-        _run_rows(flags, most_claimed(counts, ["run"]), ["run"], data_dir, study)
-        .groupBy("patient_id", F.expr("get(run, 0) AS feed"))
-        .agg(
-            F.expr("max(final_eligible) AS eligible"),
-            F.expr(f"sort_array(collect_set(coalesce(final_plan, '{NO_MATCH}'))) AS plans"),
-        )
+    in_runs = F.array(*(F.expr(f"count_if(NOT feed <=> {run})") for run in runs))
+    by_claim = claims.groupBy(*PLAN_CHOICE, "claim_id").agg(only_feed)
+    counts = _gathered(by_claim.groupBy(*PLAN_CHOICE).agg(in_runs.alias("counts")), "patient_id")
+    copies = counts.selectExpr(*PLAN_CHOICE, "posexplode(counts) AS (run, claim_count)")
+    return most_claimed(copies.where("claim_count > 0"), ["run"])
+
+
+def _gathered(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply, into partitions that are not merged by size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def _run_totals(rows: DataFrame) -> DataFrame:
+    """Count each run's patients, and those of them who fare otherwise than in the full run."""
+    outcomes = rows.groupBy("patient_id", "run").agg(
+        F.expr("max(final_eligible) AS eligible"),
+        F.expr(f"sort_array(collect_set(coalesce(final_plan, '{NO_MATCH}'))) AS plans"),
     )
-    full = outcomes.where("feed IS NULL").toDF("patient_id", "feed", "was_eligible", "full_plans")
-    tests = {
-        "patient_count": "eligible IS NOT NULL",
-        "eligible_count": "eligible = 1",
-        "lost_patients": "eligible IS NULL",
-        "lost_eligible": "was_eligible > coalesce(eligible, 0)",
-        "gained_eligible": "eligible > was_eligible",
-        "plan_changed": "plans <> full_plans",
-    }
-    impact = (
-        full.withColumn("absent", absent)
-        .withColumn("feed", F.explode("absent"))
-        .join(outcomes, ["patient_id", "feed"], "left")
-        .groupBy("feed")
-        .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()))
+    # A patient of any run is also in the full run, which sorts first.
+    by_run = Window.partitionBy("patient_id").orderBy("run")
+    compared = outcomes.select(
+        "*",
+        F.first("eligible").over(by_run).alias("was_eligible"),
+        F.first("plans").over(by_run).alias("full_plans"),
+    )
+    return compared.groupBy("run").agg(
+        F.expr("count(*) AS patient_count"),
+        F.expr("count_if(eligible = 1) AS eligible_count"),
+        F.expr("count_if(eligible > was_eligible) AS gained_eligible"),
+        F.expr("count_if(plans <> full_plans) AS plan_changed"),
     )
-    return names.join(impact, "feed", "left").fillna(0)
 
 
 def _dates(dates: Iterable[dt.date | None]) -> Column:

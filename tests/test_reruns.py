@@ -12,9 +12,11 @@ import pytest
 
 from reelcare.definitions import duckdb_sql
 from reelcare.plans.claims.reruns import effective_access_history, eligibility_feed_impact
+from reelcare.plans.claims.study import Study
 from tests.support import claim, connect, query, rows, shuffled_rows, write_tables
 
 COLUMNS = "patient_id, final_eligible, final_plan, opt_in, focus_status, rival_status"
+OBESITY_LIST = [{"code": "E66", "list_name": "diagnosis_list"}]
 
 
 def monthly_run(data, **views):
@@ -101,3 +103,50 @@ def test_the_impact_equals_one_run_per_absent_feed(spark, request, folder):
         groups = plans, eligible, full.keys() - plans, lost, gained, changed
         expected.append((feed, *map(len, groups)))
     assert rows(eligibility_feed_impact(spark, data)) == expected
+
+
+def test_plan_counts_are_not_shuffled_once_per_absent_feed(shuffling_spark, tmp_path):
+    # Made-up claims: each patient has one under each of 100 plans, from ten feeds.
+    feeds = ["pharmacy_a", *(f"other_{number}" for number in range(9))]
+    claims = [
+        claim(str(patient), "2024-01-01", claim_id=n, plan_id=f"{n:03d}", feed=feeds[n % 10])
+        for patient in range(20)
+        for n in range(100)
+    ]
+    data = write_tables(tmp_path, claims=claims, code_lists=OBESITY_LIST)
+
+    def measure():
+        impact = rows(eligibility_feed_impact(shuffling_spark, data))
+        assert impact == [(f, 20, 0, 0, 0, 0, 20 * (f == feeds[0])) for f in sorted(feeds)]
+
+    # Two lookups without broadcasts and three steps of counting move each claim five times.
+    assert shuffled_rows(shuffling_spark, measure) < 7 * len(claims)
+
+
+@pytest.mark.parametrize("anchor", ["pharmacy_a", "unknown"])
+def test_the_impact_with_nulls_repeats_and_a_run_without_patients(spark, tmp_path, anchor):
+    # Made-up claims. The medical one is in no cohort, but decides the guessed plan.
+    claims = [
+        claim("1", "2024-01-01", plan_id="B"),
+        claim("1", "2024-01-01", plan_id="A", claim_id=2, feed="medical_a", code=None),
+        claim("2", "2024-01-01", claim_id=3),
+        claim(None, "2024-01-01", claim_id=4, feed=""),
+    ]
+    data = write_tables(
+        tmp_path,
+        claims=claims * 2,
+        code_lists=OBESITY_LIST,
+        patient_bmi=[{"patient_id": "2", "bmi_band": "BMI 40+"}] * 2,
+    )
+    expected = [
+        ("", 2, 1, 0, 0, 0, 0),
+        ("medical_a", 2, 1, 0, 0, 0, 1),
+        ("pharmacy_a", 0, 0, 2, 1, 0, 0),
+    ]
+    if anchor == "unknown":
+        expected = [(feed, *[0] * 6) for feed, *_ in expected]
+    assert rows(eligibility_feed_impact(spark, data, study=Study(anchor_feed=anchor))) == expected
+
+
+def test_no_claims_give_no_impact(spark, empty_dir):
+    assert rows(eligibility_feed_impact(spark, empty_dir)) == []
