profile_fanout_audit: summarize rows before shuffling them

Symptom: profile_fanout_audit shuffled 266 MB for 0.05 GB of input.
Evidence: The plan guess shuffled 3.0 million claim lines (69 MB) only to match them to the population, and six distinct counts copied each profile row seven times into two more shuffles (38 MB).
Fix: guess_plans picks each patient's plan first and matches only the guesses to the population. The audit counts values per patient and person id after one shuffle, and passes on only the counts. Nothing new is broadcast.
Effect: at 1 GB of input CPU 809 -> 538 s, shuffle 2.18 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 503 -> 524 MB; at 6 GB of input CPU 2627 -> 1878 s, shuffle 18.50 -> 11.01 GB, spill 0.04 -> 0.00 GB, read 3.74 -> 3.75 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 1075 -> 570 MB; with hot keys, at 1 GB of input CPU 677 -> 766 s, shuffle 2.39 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 503 -> 524 MB.

@@ -8,6 +8,7 @@ built from ordinary expressions. Each key sets five bits of one 64-bit word, whi
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,17 +26,26 @@ _PAGE_WORDS = 4096
 
 
 def semi_join(
-    left: DataFrame, right: DataFrame, key: str, most_bytes: int = MOST_FILTER_BYTES
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    most_bytes: int = MOST_FILTER_BYTES,
+    *,
+    summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """The left rows whose key occurs on the right. Null never matches.
 
     ``right`` should be a stored table: its size is then known, and it may be read three times. If
     Spark can broadcast it, nothing is shuffled and no filter is built.
+
+    ``summarize`` turns each key's rows into fewer, without regard to other keys. It runs before a
+    join that needs a shuffle, which then moves only the summaries.
     """
     keys = right.select(key).distinct()
-    if not _fits_broadcast(keys):
-        left = left.where(may_occur_in(right, key, most_bytes))
-    return skew_join(left, keys, [key], "left_semi")
+    if _fits_broadcast(keys):
+        return summarize(skew_join(left, keys, [key], "left_semi"))
+    likely = left.where(may_occur_in(right, key, most_bytes))
+    return skew_join(summarize(likely), keys, [key], "left_semi")
 
 
 def may_occur_in(rows: DataFrame, key: str, most_bytes: int = MOST_FILTER_BYTES) -> Column:

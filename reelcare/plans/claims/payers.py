@@ -107,9 +107,13 @@ def guess_plans(paid: DataFrame, population: DataFrame, since: dt.date) -> DataF
     counts once. The population should be stored. Other patients' claims are dropped at the scan,
     even if it is too large to broadcast.
     """
-    claims = semi_join(counted_claims(paid, since), population, "patient_id")
-    counted = claims.groupBy(*PLAN_CHOICE).agg(F.expr("count(DISTINCT claim_id) AS claim_count"))
-    return most_claimed(counted)
+
+    def guess(claims: DataFrame) -> DataFrame:
+        counts = claims.groupBy(*PLAN_CHOICE).agg(F.expr("count(DISTINCT claim_id) AS claim_count"))
+        # A patient has one row per plan and method by now, which is smaller than a partial choice.
+        return most_claimed(counts.repartition("patient_id"))
+
+    return semi_join(counted_claims(paid, since), population, "patient_id", summarize=guess)
 
 
 def read_recorded_plans(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelcare.functions.rules import flag
 from reelcare.plans.claims.cohorts import (
     COMORBIDITY_COHORTS,
+    IDENTITY,
     STUDY_COHORTS,
     claim_cohort_flags,
     ever_flagged,
@@ -28,9 +29,8 @@ from reelcare.plans.claims.eligibility import (
 )
 from reelcare.plans.claims.study import DEFAULT_STUDY, OPTED_IN, Study
 
-# The attributes on which a patient's rows can disagree.
+# The attributes, besides the person id, on which a patient's rows can disagree.
 _ATTRIBUTES = {
-    "person_ids": "person_id",
     "plans": "final_plan, final_method",
     "statuses": "focus_status, rival_status",
     "demographics": "age_band, gender",
@@ -146,17 +146,29 @@ def cohort_overlap(spark: SparkSession, data_dir: str, study: Study = DEFAULT_ST
 def profile_fanout_audit(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """List the patients with several profile rows, and how many values each attribute has."""
+    """List the patients with several profile rows, and how many values each attribute has.
+
+    Nothing is looked up by the person id, so each of a patient's person ids has all the patient's
+    values. They are counted per person id, which spreads a much shared patient id over many tasks.
+    """
     variants = (
-        F.expr(f"count(DISTINCT struct({columns})) AS {name}")
+        F.expr(f"bigint(size(collect_set(struct({columns})))) AS {name}")
         for name, columns in _ATTRIBUTES.items()
     )
     return (
         _known_patients(spark, data_dir, study)
+        .repartition(*IDENTITY)
         .groupBy(*PROFILE_COLUMNS)
         .agg(F.expr("sum(copies) AS copies"))
-        .groupBy("patient_id")
+        .groupBy(*IDENTITY)
         .agg(F.expr("sum(copies) AS row_count"), F.expr("count(*) AS distinct_rows"), *variants)
+        .groupBy("patient_id")
+        .agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("sum(distinct_rows) AS distinct_rows"),
+            F.expr("count(*) AS person_ids"),
+            *(F.max(name).alias(name) for name in _ATTRIBUTES),
+        )
         .where("row_count > 1")
     )
 
